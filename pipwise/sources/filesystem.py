@@ -1,0 +1,72 @@
+"""The few file operations that jobs need, through the Hadoop client of the Spark session. None of them deletes."""
+
+from __future__ import annotations
+
+import uuid
+
+from pyspark.sql import SparkSession
+
+from pipwise.errors import MissingSourceError
+
+
+def _resolve(spark: SparkSession, location: str):
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
+
+
+def exists(spark: SparkSession, location: str) -> bool:
+    """Whether there is a file or folder at `location`."""
+    filesystem, path = _resolve(spark, location)
+    return filesystem.exists(path)
+
+
+def require(spark: SparkSession, location: str) -> str:
+    """Return `location`, or stop if nothing is there."""
+    if not exists(spark, location):
+        raise MissingSourceError(f"no input at {location}")
+    return location
+
+
+def names_in(spark: SparkSession, folder: str, prefix: str = "") -> list[str]:
+    """The sorted names in `folder` that start with `prefix`; none if the folder doesn't exist."""
+    filesystem, path = _resolve(spark, folder)
+    if not filesystem.exists(path):
+        return []
+    names = (status.getPath().getName() for status in filesystem.listStatus(path))
+    return sorted(name for name in names if name.startswith(prefix))
+
+
+def is_parquet(spark: SparkSession, location: str) -> bool:
+    """Whether `location`, or the first data file below it, is named as Parquet."""
+    if location.rstrip("/").endswith(".parquet"):
+        return True
+    filesystem, path = _resolve(spark, location)
+    files = filesystem.listFiles(path, True)
+    while files.hasNext():
+        name = files.next().getPath().getName()
+        if not name.startswith(("_", ".")):
+            return name.endswith(".parquet")
+    return False
+
+
+def read_text(spark: SparkSession, location: str) -> str:
+    """The content of a small file."""
+    filesystem, path = _resolve(spark, location)
+    stream = filesystem.open(path)
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()
+
+
+def publish_text(spark: SparkSession, location: str, text: str) -> None:
+    """Create a small file that appears whole or not at all. An existing file is an error and stays as it is."""
+    filesystem, path = _resolve(spark, location)
+    _, draft = _resolve(spark, f"{location.rpartition('/')[0]}/.draft-{uuid.uuid4().hex}")
+    stream = filesystem.create(draft, False)
+    try:
+        stream.write(text.encode())
+    finally:
+        stream.close()
+    if filesystem.exists(path) or not filesystem.rename(draft, path):
+        raise FileExistsError(f"{location} was written by another run")
