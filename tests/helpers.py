@@ -7,6 +7,7 @@ from pathlib import Path
 import duckdb
 import pandas as pd
 import pyarrow as pa
+import pyarrow.parquet as pq
 
 from pipwise.queries.catalog import expand_sql
 from pipwise.schemas import TABLE_SCHEMAS
@@ -32,7 +33,8 @@ def run_sql(data_dir, sql):
     """The result of DuckDB SQL over the tables of a data folder, as an Arrow table."""
     with duckdb.connect() as database:
         for table in TABLE_SCHEMAS:
-            database.execute(f"CREATE VIEW {table} AS SELECT * FROM '{data_dir}/{table}.parquet'")
+            # DuckDB trusts Parquet statistics, which leave out NaN, so it is given the rows instead of the file.
+            database.from_arrow(pq.read_table(f"{data_dir}/{table}.parquet")).create(table)
         return database.sql(expand_sql(sql)).to_arrow_table()
 
 
