@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pipwise.functions.labels import trimmed
 from pipwise.functions.numbers import INFINITY
-from pipwise.functions.sql import literal, one_of
+from pipwise.functions.sql import is_among, literal
 from pipwise.schemas import MISSING_MARKERS
 
 _BYTE_ORDER_MARK = "\ufeff"
@@ -49,7 +49,7 @@ def header_names(line: str) -> str:
 
 def cell_text(cell: str) -> str:
     """A cell's text, or null if it is one of the markers for a missing value."""
-    return f"IF({one_of(cell, MISSING_MARKERS)}, NULL, {cell})"
+    return f"IF({is_among(cell, MISSING_MARKERS)}, NULL, {cell})"
 
 
 def parsed(text: str, dtype: str) -> str:

@@ -6,6 +6,8 @@ column varies is decided exactly, from its extremes, and not from a variance tha
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pipwise.functions.sql import literal
 
 # Shocks are fractions, so this is a shock of one percent.
@@ -21,25 +23,43 @@ def varies(value: str) -> str:
     return f"coalesce(min({value}) < max({value}), false)"
 
 
-def correlation(x: str, y: str) -> str:
-    """Pearson's r; null unless both columns vary."""
-    ratio = f"try_divide(covar_pop({x}, {y}), sqrt(var_pop({x})) * sqrt(var_pop({y})))"
-    return f"IF({varies(x)} AND {varies(y)}, IF(abs({ratio}) > 1, sign({ratio}), {ratio}), NULL)"
-
-
-def slope(x: str, y: str) -> str:
-    """The slope of `y` on `x`: null for constant `x`, exactly 0 for constant `y`."""
-    return f"IF({varies(x)}, IF({varies(y)}, try_divide(covar_pop({x}, {y}), var_pop({x})), 0D), NULL)"
-
-
-def intercept(x: str, y: str) -> str:
-    """The fitted `y` where `x` is 0; null for constant `x`."""
-    return f"(IF({varies(y)}, avg({y}), min({y})) - {slope(x, y)} * avg({x}))"
-
-
-def sensitivity(x: str, y: str, shock: float = ONE_PERCENT) -> str:
-    """The fitted change of `y` when `x` moves by `shock`."""
-    return f"({slope(x, y)} * {literal(float(shock))})"
+class LineFit(NamedTuple):
+    """The least-squares line of y on x. The fields are its ingredients, by default as columns of the same names."""
+
+    x_varies: str = "x_varies"
+    y_varies: str = "y_varies"
+    x_mean: str = "x_mean"
+    y_mean: str = "y_mean"
+    y_least: str = "y_least"
+    x_variance: str = "x_variance"
+    y_variance: str = "y_variance"
+    covariance: str = "covariance"
+
+    @classmethod
+    def of(cls, x: str, y: str) -> LineFit:
+        """The ingredients as aggregates over two columns."""
+        means = (f"avg({x})", f"avg({y})", f"min({y})")
+        return cls(varies(x), varies(y), *means, f"var_pop({x})", f"var_pop({y})", f"covar_pop({x}, {y})")
+
+    @property
+    def correlation(self) -> str:
+        """Pearson's r; null unless both columns vary."""
+        ratio = f"try_divide({self.covariance}, sqrt({self.x_variance}) * sqrt({self.y_variance}))"
+        return f"IF({self.x_varies} AND {self.y_varies}, IF(abs({ratio}) > 1, sign({ratio}), {ratio}), NULL)"
+
+    @property
+    def slope(self) -> str:
+        """Null for constant x, and exactly 0 for constant y."""
+        return f"IF({self.x_varies}, IF({self.y_varies}, try_divide({self.covariance}, {self.x_variance}), 0D), NULL)"
+
+    @property
+    def intercept(self) -> str:
+        """The fitted y where x is 0; null for constant x."""
+        return f"(IF({self.y_varies}, {self.y_mean}, {self.y_least}) - {self.slope} * {self.x_mean})"
+
+    def sensitivity(self, shock: float = ONE_PERCENT) -> str:
+        """The fitted change of y when x moves by `shock`."""
+        return f"({self.slope} * {literal(float(shock))})"
 
 
 def classify_relationship(r: str) -> dict[str, str]:

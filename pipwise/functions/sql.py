@@ -42,6 +42,11 @@ def one_of(value: str, allowed: Iterable[str]) -> str:
     return f"({value} IN ({constants}))" if constants else "false"
 
 
+def is_among(value: str, allowed: Sequence[str]) -> str:
+    """`one_of` in a form that generates far less code but can't reach the scan. For tests repeated on every row."""
+    return f"array_contains(array({', '.join(map(literal, allowed))}), {value})"
+
+
 def all_of(conditions: Iterable[str]) -> str:
     """True if every condition holds."""
     return "(" + (" AND ".join(f"({condition})" for condition in conditions) or "true") + ")"

@@ -9,7 +9,7 @@ from pipwise.operators.versions import apply_corrections, uncorrected
 from pipwise.sources.stored import StoredTable, id_ranges
 
 # Trade ids per partition of a table that is changed by id. Choose about the ids of one day of trading.
-TRADE_ID_SPAN = 2**22
+TRADE_ID_SPAN = 2**18
 
 _LOG_LOADED = 0
 

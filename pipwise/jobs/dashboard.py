@@ -14,6 +14,9 @@ from pipwise.runtime import together
 from pipwise.schemas import NET, PORTFOLIO
 from pipwise.sources.releases import Release, latest, publish
 
+# The tables that `refresh` takes, in order.
+SOURCE_TABLES = ("trade_log", "price_bars", "risk_scenarios", "session_hours")
+
 FOLDERS = ("pair_key", "period")
 
 # The column that each model table is checked by.

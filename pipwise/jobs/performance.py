@@ -12,6 +12,8 @@ from pipwise.runtime import cached, freeze, together
 from pipwise.sources.csv_tables import screen_normalized
 from pipwise.sources.releases import Release, publish
 
+EQUITY_CURVE = "equity_curve"
+
 
 def run(spark: SparkSession, normalized_log: str, output: str) -> Release:
     """Publish the performance tables, the equity curve, the profit distribution and a report.
@@ -25,12 +27,17 @@ def run(spark: SparkSession, normalized_log: str, output: str) -> Release:
             together(
                 spark,
                 tables=lambda: _write_tables(release, trades),
-                curve=lambda: release.write("equity_curve", equity_curve(trades), ["trade_number"]),
+                curve=lambda: write_equity_curve(release, trades),
                 histogram=lambda: release.write_small("pnl_histogram", pnl_histogram(trades), ["bin_number"]),
             )
     return release
 
 
+def write_equity_curve(release: Release, trades: DataFrame) -> DataFrame:
+    """Write the whole book's curve in trade order, starting with its origin row."""
+    return release.write(EQUITY_CURVE, equity_curve(trades), ["trade_number"])
+
+
 def _write_tables(release: Release, trades: DataFrame) -> None:
     together(
         release.spark,

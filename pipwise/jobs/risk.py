@@ -10,7 +10,7 @@ from pipwise.errors import ConstantFactorError
 from pipwise.jobs.common import BY_POSITION, write_report
 from pipwise.operators import quality, sensitivity
 from pipwise.operators.distributions import tail_histogram
-from pipwise.operators.risk import risk_metrics, risk_profile
+from pipwise.operators.risk import metric_rows, risk_profile
 from pipwise.operators.screening import screen_scenarios
 from pipwise.plans.joins import side_by_side
 from pipwise.runtime import cached, freeze, together
@@ -55,7 +55,7 @@ def run(spark: SparkSession, scenarios: str, output: str, strict: bool = False)
 
 def _write_metrics(release: Release, scenarios: DataFrame) -> None:
     profile = release.tables["risk_profile"] = freeze(risk_profile(scenarios))
-    release.write_small("risk_metrics", risk_metrics(profile), decimals=DECIMALS, **BY_POSITION)
+    release.write_small("risk_metrics", metric_rows(profile), decimals=DECIMALS, **BY_POSITION)
 
 
 def _write_sensitivity(release: Release, scenarios: DataFrame, strict: bool) -> None:

@@ -11,7 +11,7 @@ from pipwise.functions.cells import cell_text, parsed
 from pipwise.functions.labels import WHITESPACE, clean_label
 from pipwise.functions.sql import extend, literal, named, quoted
 
-# After `coerce_types`, a struct with the text that each converted column held; null where the cell was missing.
+# After `coerce_types`, a struct with the text that each converted column held.
 SOURCE_TEXT = "_source_text"
 
 
@@ -60,10 +60,10 @@ def coerce_types(df: DataFrame, types: Mapping[str, str], errors: str = "coerce"
         for name, text in texts.items():
             failure = f"raise_error(concat({literal(f'malformed {name}: ')}, {text}))"
             values[name] = f"coalesce({values[name]}, IF({text} IS NULL, NULL, {failure}))"
+    row = {name: values.get(name, quoted(name)) for name in df.columns}
+    row[SOURCE_TEXT] = f"struct({', '.join(map(quoted, types))})"
     # A one-row generator keeps later filters from being pushed below the parsing, where each would repeat it.
-    converted = df.selectExpr("*", f"explode_outer(array(struct({', '.join(named(values))}))) AS _typed")
-    columns = {name: f"_typed.{quoted(name)}" if name in types else quoted(name) for name in df.columns}
-    return converted.selectExpr(*named(columns), f"struct({', '.join(named(texts))}) AS {SOURCE_TEXT}")
+    return df.selectExpr(f"explode_outer(array(struct({', '.join(named(row))}))) AS row").select("row.*")
 
 
 def converted_columns(df: DataFrame) -> list[str]:
@@ -73,7 +73,7 @@ def converted_columns(df: DataFrame) -> list[str]:
 
 def was_missing(column: str) -> str:
     """True if the cell behind a converted column held no value."""
-    return f"({SOURCE_TEXT}.{quoted(column)} IS NULL)"
+    return f"({cell_text(f'{SOURCE_TEXT}.{quoted(column)}')} IS NULL)"
 
 
 def was_malformed(column: str) -> str:

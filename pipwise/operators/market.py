@@ -101,7 +101,8 @@ def market_days(bars: DataFrame, trades: DataFrame) -> DataFrame:
 def price_gaps(bars: DataFrame) -> DataFrame:
     """The holes in each series: neighbouring bars more than an hour apart, and whether a Saturday lies between."""
     times = Blocks.split(bars.select(*SERIES, "bar_time"), ["bar_time"], SERIES, keep_ties=True)
-    times = times.collapse({"statements": "count(*)"})
+    if times.has_hot_ties:
+        times = times.collapse({"copies": "count(*)"})
     steps = with_lookback(times, 1, lambda rows: extend(rows, {"last_bar_time": f"lag(bar_time) {times.within()}"}))
     return steps.filter(f"bar_time - last_bar_time > {BAR_LENGTH}").selectExpr(
         *SERIES,

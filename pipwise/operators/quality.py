@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pipwise.functions.labels import clean_label
 from pipwise.functions.numbers import FLOAT_TYPES, is_finite, is_missing, nan_to_null, percent
 from pipwise.functions.sql import aggregate, aggregate_rows, all_of, as_rows, extend, literal, named, one_of, quoted
-from pipwise.operators.cleaning import was_malformed, was_missing
+from pipwise.operators.cleaning import clean_labels, was_malformed, was_missing
 from pipwise.plans.joins import side_by_side, stack
 from pipwise.plans.quantiles import as_probability, quantiles
 from pipwise.schemas import COMPONENTS, DIRECTIONS, PORTFOLIO, SUPPORTED_PAIRS
@@ -24,6 +24,9 @@ RECONCILIATION_TOLERANCE = 0.01
 # A distinct-count sketch of 2**14 registers has a standard error below 1%.
 _SKETCH_BITS = 14
 
+# The tasks' sketches are merged in this many groups first, so that no task receives them all.
+_SKETCH_MERGERS = 512
+
 
 def verdict(passes: str, otherwise: str = "FAILED") -> str:
     """'PASSED' if the condition holds."""
@@ -56,16 +59,23 @@ def null_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
 def approx_distinct_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Per column of each named table, the filled cells and an estimate of their distinct values, in one scan."""
 
-    def line(name: str, dtype: str) -> dict[str, str]:
-        missing = is_missing(quoted(name), dtype)
-        sketch = f"hll_sketch_agg(IF({missing}, NULL, xxhash64({quoted(name)})), {_SKETCH_BITS})"
-        return {
-            "column_name": literal(name),
-            "filled_cells": f"count_if(NOT {missing})",
-            "distinct_estimate": f"hll_sketch_estimate({sketch})",
-        }
-
-    return _per_table({name: aggregate_rows(df, [], (line(*cell) for cell in df.dtypes)) for name, df in tables.items()})
+    def profile(df: DataFrame) -> DataFrame:
+        hashes, parts, lines = {}, {}, []
+        for index, (name, dtype) in enumerate(df.dtypes):
+            hashes[f"hash{index}"] = f"IF({is_missing(quoted(name), dtype)}, NULL, xxhash64({quoted(name)}))"
+            parts[f"filled{index}"] = f"count(hash{index})"
+            parts[f"sketch{index}"] = f"hll_sketch_agg(hash{index}, {_SKETCH_BITS})"
+            lines.append(
+                {
+                    "column_name": literal(name),
+                    "filled_cells": f"coalesce(sum(filled{index}), 0)",
+                    "distinct_estimate": f"hll_sketch_estimate(hll_union_agg(sketch{index}))",
+                }
+            )
+        rows = df.selectExpr(*named(hashes), f"spark_partition_id() % {_SKETCH_MERGERS} AS merger")
+        return aggregate_rows(aggregate(rows, ["merger"], parts), [], lines)
+
+    return _per_table({name: profile(df) for name, df in tables.items()})
 
 
 def summary_statistics(tables: Mapping[str, DataFrame], percentiles: Sequence[int] = (25, 50, 75)) -> DataFrame:
@@ -103,14 +113,20 @@ def _moments(value: str) -> dict[str, str]:
     }
 
 
-def _with_copies(df: DataFrame) -> DataFrame:
-    """Each distinct row once, with its `_copies`. Copies are counted before the shuffle, however many there are."""
-    return aggregate(without_nan(df), [quoted(name) for name in df.columns], {"_copies": "count(*)"})
+def duplicate_rows(df: DataFrame) -> DataFrame:
+    """The rows that occur more than once, with their `extra_copies`. Copies are counted before the shuffle."""
+    distinct = aggregate(without_nan(df), [quoted(name) for name in df.columns], {"extra_copies": "count(*) - 1"})
+    return distinct.filter("extra_copies > 0")
 
 
-def duplicate_rows(df: DataFrame) -> DataFrame:
-    """The rows that occur more than once, with their number of `extra_copies`."""
-    return extend(_with_copies(df).filter("_copies > 1"), {"extra_copies": "_copies - 1"}).drop("_copies")
+def _count_copies(df: DataFrame, traits: Mapping[str, str]) -> DataFrame:
+    """Per distinct row, the named `traits` of it and its `_copies`.
+
+    Rows are told apart by a 128-bit fingerprint, so the shuffle moves a small fraction of the table.
+    """
+    cells = ", ".join(f"{quoted(name)} IS NULL, {quoted(name)}" for name in df.columns)
+    keys = {f"_fingerprint{seed}": f"xxhash64({seed}, {cells})" for seed in (1, 2)} | dict(traits)
+    return aggregate(without_nan(df).selectExpr(*named(keys)), list(keys), {"_copies": "count(*)"})
 
 
 def duplicate_keys(df: DataFrame, keys: Sequence[str], arrival: str | None = None) -> DataFrame:
@@ -120,24 +136,31 @@ def duplicate_keys(df: DataFrame, keys: Sequence[str], arrival: str | None = Non
     """
     counts = {"row_count": "sum(_copies)", "extra_rows": "sum(_copies) - 1", "versions": "count(*)"}
     span = {f"first_{arrival}": f"min({arrival})", f"last_{arrival}": f"max({arrival})"} if arrival else {}
-    return aggregate(_with_copies(df), keys, counts | span).filter("row_count > 1")
+    versions = _count_copies(df, {name: name for name in [*keys, arrival] if name})
+    return aggregate(versions, keys, counts | span).filter("row_count > 1")
 
 
 def table_profile(df: DataFrame) -> DataFrame:
     """One row: the table's rows, columns, missing cells and surplus copies of whole rows."""
-    missing = " + ".join(f"int({quoted(name)} IS NULL)" for name in df.columns)
     return aggregate(
-        _with_copies(df),
+        _count_copies(df, {"_gaps": " + ".join(f"int({quoted(name)} IS NULL)" for name in df.columns)}),
         [],
         {
             "row_count": "coalesce(sum(_copies), 0)",
             "column_count": str(len(df.columns)),
-            "missing_values": f"coalesce(sum(_copies * ({missing})), 0)",
+            "missing_values": "coalesce(sum(_copies * _gaps), 0)",
             "duplicate_rows": "coalesce(sum(_copies - 1), 0)",
         },
     )
 
 
+def label_spellings(df: DataFrame, columns: Sequence[str] = tuple(TRADE_DOMAINS)) -> DataFrame:
+    """Every spelling found in the label columns, with its frequency and what cleaning makes of it."""
+    labels = df.selectExpr(as_rows({"column_name": literal(name), "as_logged": quoted(name)} for name in columns))
+    spellings = aggregate(labels, ["column_name", "as_logged"], {"row_count": "count(*)"})
+    return clean_labels(extend(spellings, {"cleaned": "as_logged"}), ["cleaned"])
+
+
 def domain_violations(df: DataFrame, domains: Mapping[str, Sequence[str]] = TRADE_DOMAINS) -> DataFrame:
     """The labels that are not allowed even after cleaning, with their frequency. Null is never allowed."""
     suspects = df.filter(f"{all_of(one_of(quoted(name), allowed) for name, allowed in domains.items())} IS NOT TRUE")

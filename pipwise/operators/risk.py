@@ -85,7 +85,7 @@ def scenario_statistics(scenarios: DataFrame, pnl: str = PORTFOLIO, by: Sequence
     return risk_profile(scenarios, pnl, (), by)
 
 
-def risk_metrics(profile: DataFrame, levels: Sequence[float] = LEVELS, by: Sequence[str] = ()) -> DataFrame:
+def metric_rows(profile: DataFrame, levels: Sequence[float] = LEVELS, by: Sequence[str] = ()) -> DataFrame:
     """A `risk_profile` as numbered, labelled rows."""
     lines = (
         {"position": str(position), "metric": literal(label), "metric_value": f"double({column})"}
@@ -94,6 +94,13 @@ def risk_metrics(profile: DataFrame, levels: Sequence[float] = LEVELS, by: Seque
     return profile.selectExpr(*by, as_rows(lines))
 
 
+def risk_metrics(
+    scenarios: DataFrame, pnl: str = PORTFOLIO, levels: Sequence[float] = LEVELS, by: Sequence[str] = ()
+) -> DataFrame:
+    """The risk metrics table: one numbered, labelled row per figure of the `risk_profile`."""
+    return metric_rows(risk_profile(scenarios, pnl, levels, by), levels, by)
+
+
 def tail_risk(
     scenarios: DataFrame, pnl: str = PORTFOLIO, levels: Sequence[float] = LEVELS, by: Sequence[str] = ()
 ) -> DataFrame:
@@ -112,7 +119,21 @@ def tail_risk(
     return tails.selectExpr(*by, as_rows(lines))
 
 
-def standalone_risk(scenarios: DataFrame, pnls: Sequence[str], levels: Sequence[float] = LEVELS) -> DataFrame:
+def tail_quantiles(
+    scenarios: DataFrame, pnl: str = PORTFOLIO, levels: Sequence[float] = LEVELS, by: Sequence[str] = ()
+) -> DataFrame:
+    """The cut-offs of `tail_risk` and the VaR they imply. Spark then skips the tail sums."""
+    return tail_risk(scenarios, pnl, levels, by).select(*by, "confidence_pct", "cutoff_usd", "var_usd")
+
+
+def expected_shortfall(
+    scenarios: DataFrame, pnl: str = PORTFOLIO, levels: Sequence[float] = LEVELS, by: Sequence[str] = ()
+) -> DataFrame:
+    """The size of each tail of `tail_risk` and its mean loss."""
+    return tail_risk(scenarios, pnl, levels, by).select(*by, "confidence_pct", "tail_scenarios", "cvar_usd")
+
+
+def value_at_risk(scenarios: DataFrame, pnls: Sequence[str], levels: Sequence[float] = LEVELS) -> DataFrame:
     """`tail_risk` of each profit column on its own, all in the same passes."""
     profits = scenarios.selectExpr(as_rows({"pnl_column": literal(pnl), "pnl": pnl} for pnl in pnls))
     return tail_risk(profits, "pnl", levels, ["pnl_column"])
@@ -159,9 +180,8 @@ def approx_tail_risk(
 
     A cut-off is off by about 1 / `accuracy` of the ranks at most.
     """
-    probabilities = ", ".join(literal(float(tail_probability(level))) for level in levels)
-    sketch = f"percentile_approx({pnl}, array({probabilities}), {int(accuracy)})"
-    estimates = scenarios.selectExpr(sketch).collect()[0][0] or [None] * len(levels)
+    probabilities = [float(tail_probability(level)) for level in levels]
+    estimates = scenarios.approxQuantile(pnl, probabilities, 1 / accuracy) or [None] * len(levels)
     lines = []
     for level, estimate in zip(levels, estimates):
         cutoff = f"double({literal(estimate)})"
@@ -178,9 +198,13 @@ def approx_tail_risk(
     return aggregate_rows(scenarios, [], lines).filter("scenarios > 0")
 
 
+def _has_id_in(from_id: int | None, to_id: int | None) -> str:
+    return f"scenario_id >= {literal(from_id)} AND scenario_id <= {literal(to_id)}"
+
+
 def slice_scenarios(scenarios: DataFrame, from_id: int, to_id: int) -> DataFrame:
     """The scenarios with an id from `from_id` to `to_id`, both included. The range reaches the scan."""
-    return scenarios.filter(f"scenario_id >= {literal(from_id)} AND scenario_id <= {literal(to_id)}")
+    return scenarios.filter(_has_id_in(from_id, to_id))
 
 
 def id_halves(scenarios: DataFrame) -> dict[str, tuple[int | None, int | None]]:
@@ -198,7 +222,7 @@ def scenario_kpis(
     """Mean, maximum and minimum profit in each named range of scenario ids, all in one scan."""
     lines = []
     for name, (from_id, to_id) in ranges.items():
-        chosen = f"IF(scenario_id >= {literal(from_id)} AND scenario_id <= {literal(to_id)}, {pnl}, NULL)"
+        chosen = f"IF({_has_id_in(from_id, to_id)}, {pnl}, NULL)"
         lines.append(
             {
                 "range_name": literal(name),

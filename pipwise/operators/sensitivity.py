@@ -7,8 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 
 from pipwise.errors import ConstantFactorError
-from pipwise.functions import regression
-from pipwise.functions.regression import ONE_PERCENT
+from pipwise.functions.regression import ONE_PERCENT, LineFit, classify_relationship, varies
 from pipwise.functions.sql import aggregate, aggregate_rows, extend, literal, quoted
 from pipwise.plans.blocks import over
 from pipwise.schemas import PORTFOLIO, RISK_FACTORS
@@ -16,6 +15,9 @@ from pipwise.schemas import PORTFOLIO, RISK_FACTORS
 # Correlations that agree to this many decimals tie for dominance.
 _TIE_DECIMALS = 9
 
+# Differences beyond this many decimals are rounding noise, which would order factors differently from run to run.
+_NOISE_DECIMALS = 12
+
 
 def constant_factors(
     scenarios: DataFrame, factors: Mapping[str, str] = RISK_FACTORS, by: Sequence[str] = ()
@@ -27,7 +29,7 @@ def constant_factors(
             "scenarios": "count(*)",
             "min_shock": f"min({factor})",
             "max_shock": f"max({factor})",
-            "is_constant": f"NOT {regression.varies(factor)}",
+            "is_constant": f"NOT {varies(factor)}",
         }
         for factor, label in factors.items()
     )
@@ -50,24 +52,19 @@ def factor_regression(
 ) -> DataFrame:
     """Correlation, sensitivity to `shock` and intercept of every profit column on every factor, in one aggregation."""
     lines = (
-        {
-            "risk_factor": literal(label),
-            "pnl_column": literal(pnl),
-            "correlation": regression.correlation(factor, pnl),
-            "sensitivity_per_1pct_usd": regression.sensitivity(factor, pnl, shock),
-            "intercept_usd": regression.intercept(factor, pnl),
-        }
+        {"risk_factor": literal(label), "pnl_column": literal(pnl)} | LineFit.of(factor, pnl)._asdict()
         for factor, label in factors.items()
         for pnl in pnls
     )
+    fit = LineFit()
     return aggregate_rows(scenarios, by, lines).selectExpr(
         *by,
         "risk_factor",
         "pnl_column",
-        "correlation",
-        "correlation * correlation AS r_squared",
-        "sensitivity_per_1pct_usd",
-        "intercept_usd",
+        f"{fit.correlation} AS correlation",
+        f"pow({fit.correlation}, 2) AS r_squared",
+        f"{fit.sensitivity(shock)} AS sensitivity_per_1pct_usd",
+        f"{fit.intercept} AS intercept_usd",
     )
 
 
@@ -79,9 +76,9 @@ def factor_correlation(
 
 
 def rank_factors(fits: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Put `position` first: by absolute correlation, undefined ones last, ties by name. A group has a row per factor."""
-    position = f"row_number() {over(by, ['abs(correlation) DESC NULLS LAST', 'risk_factor'])} AS position"
-    return fits.selectExpr(position, *map(quoted, fits.columns))
+    """Put `position` first: by absolute correlation, undefined ones last, ties by name."""
+    strength = f"round(abs(correlation), {_NOISE_DECIMALS}) DESC NULLS LAST"
+    return fits.selectExpr(f"row_number() {over(by, [strength, 'risk_factor'])} AS position", *map(quoted, fits.columns))
 
 
 def stress_sensitivity(
@@ -94,7 +91,7 @@ def stress_sensitivity(
     """The factors ranked and labelled by their hold on `pnl`. A constant factor gets nulls, or stops a `strict` run."""
     if strict:
         require_varying_factors(scenarios, factors)
-    fits = extend(factor_regression(scenarios, factors, [pnl], by), regression.classify_relationship("correlation"))
+    fits = extend(factor_regression(scenarios, factors, [pnl], by), classify_relationship("correlation"))
     table = fits.select(
         *by,
         "risk_factor",
@@ -117,9 +114,9 @@ def dominant_factor(
     scenarios: DataFrame, factors: Mapping[str, str] = RISK_FACTORS, pnl: str = PORTFOLIO, by: Sequence[str] = ()
 ) -> DataFrame:
     """The factor most correlated with `pnl`, for each group in which any correlation is defined."""
-    correlations = {f"_r_{factor}": regression.correlation(factor, pnl) for factor in factors}
+    correlations = {f"_r_{factor}": LineFit.of(factor, pnl).correlation for factor in factors}
     candidates = ", ".join(
-        f"IF({r} IS NULL, NULL, struct(-round(abs({r}), {_TIE_DECIMALS}) AS weakness, {literal(label)} AS label, {r} AS r))"
+        f"IF({r} IS NULL, NULL, struct(-round(abs({r}), {_TIE_DECIMALS}), {literal(label)} AS label, {r} AS r))"
         for r, label in zip(correlations, factors.values())
     )
     return (
@@ -136,12 +133,13 @@ def regression_line(
     """The fitted profit at evenly spaced shocks from the factor's least to its greatest; nothing if it is constant."""
     if points < 2:
         raise ValueError("a line needs at least two points")
+    line = LineFit.of(factor, pnl)
     fit = {
         "low": f"min({factor})",
         "high": f"max({factor})",
-        "slope": regression.slope(factor, pnl),
-        "intercept": regression.intercept(factor, pnl),
-        "correlation": regression.correlation(factor, pnl),
+        "slope": line.slope,
+        "intercept": line.intercept,
+        "correlation": line.correlation,
     }
     last = int(points) - 1
     shock = f"IF(point_number = {last}, high, low + point_number * ((high - low) / {last}))"

@@ -13,14 +13,17 @@ from pipwise.plans.blocks import over
 from pipwise.plans.joins import join_lookup, stack
 
 
-def latest_trades(log: DataFrame) -> DataFrame:
-    """Per trade id, the distinct rows that were logged last. Rows without an id are left out.
+def latest_trades(log: DataFrame, known: DataFrame | None = None) -> DataFrame:
+    """Per trade id, the distinct rows that were logged last, also counting an earlier result `known`.
 
     Copies are combined, and superseded rows dropped, in each task before the rows of an id are brought together.
+    Rows without an id are left out.
     """
-    distinct = without_nan(log.filter("trade_id IS NOT NULL")).distinct()
-    aged = extend(distinct, {"_age": f"rank() {over(['trade_id'], ['logged_at DESC'])}"})
-    return aged.filter("_age = 1").drop("_age")
+    versions = without_nan(log.filter("trade_id IS NOT NULL")).distinct()
+    if known is not None:
+        versions = versions.unionByName(known)
+    aged = extend(versions, {"_age": f"rank() {over(['trade_id'], ['logged_at DESC'])}"})
+    return aged.filter("_age = 1").drop("_age").distinct()
 
 
 def uncorrected(log: DataFrame) -> DataFrame:

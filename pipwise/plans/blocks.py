@@ -10,6 +10,7 @@ task that is run again puts every row into the same block.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from typing import NamedTuple
@@ -18,20 +19,24 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from pipwise.functions.sql import aggregate, extend, literal, named
-from pipwise.runtime import cores, freeze
+from pipwise.runtime import Setting, cores, freeze
 
 BLOCK = "_block"
 UP_TO_HERE = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
 BEFORE_HERE = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 ALL_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
 
-# Blocks hold about this many rows, or more once there are `MAX_BLOCKS` of them.
-BLOCK_ROWS_SETTING = "spark.pipwise.blockRows"
-DEFAULT_BLOCK_ROWS = 2048
+# There are several blocks per core, as long as their sizes stay between these two settings.
+MIN_BLOCK_ROWS = Setting("spark.pipwise.minBlockRows", 2**11)
+MAX_BLOCK_ROWS = Setting("spark.pipwise.maxBlockRows", 2**21)
 MAX_BLOCKS = 2**15
 
+# Grouped rows stay uncut unless some series would fill more than this many of the smallest blocks.
+_SHORT_SERIES_BLOCKS = 32
+
 _SAMPLES_PER_BLOCK = 16
 _SAMPLE_TASKS = 64
+_EXACT_TIMES = r"map('timestampNTZFormat', 'yyyy-MM-dd\'T\'HH:mm:ss.SSSSSS')"
 _PLACE = "_place"
 _TIE = "_tie"
 
@@ -75,7 +80,9 @@ class Blocks:
         return cls(extend(df, computed), tuple(names), tuple(by), tuple(computed))
 
     @classmethod
-    def split(cls, df: DataFrame, order: Sequence[str], by: Sequence[str] = (), keep_ties: bool = False) -> Blocks:
+    def split(
+        cls, df: DataFrame, order: Sequence[str], by: Sequence[str] = (), keep_ties: bool = False, per_core: int = 8
+    ) -> Blocks:
         """Sample `df` now and cut its long series. `order` holds ascending SQL expressions, nulls first.
 
         `df` is read more than once and must give the same rows each time; `freeze` sums of doubles first.
@@ -86,14 +93,15 @@ class Blocks:
         series = f"xxhash64({', '.join(by)})" if by else "0"
         place = {"series": series} | {f"key{index}": key for index, key in enumerate(blocks.order)}
         placed = extend(blocks.rows, {_PLACE: f"struct({', '.join(named(place))})"})
-        boundaries = _sample_boundaries(placed)
-        if len({boundary.series for boundary in boundaries}) == len(boundaries):
+        boundaries = _sample_boundaries(placed, per_core)
+        short_enough = _SHORT_SERIES_BLOCKS * MIN_BLOCK_ROWS.of(df.sparkSession) if by else 0
+        if _longest_series(boundaries) <= short_enough:
             return blocks
 
         has_hot_ties = len(set(boundaries)) < len(boundaries)
         if has_hot_ties and not keep_ties:
             distinct = freeze(extend(df, {_TIE: "monotonically_increasing_id()"}))
-            blocks = cls.split(distinct, [*order, _TIE], by)
+            blocks = cls.split(distinct, [*order, _TIE], by, per_core=per_core)
             return replace(blocks, helpers=(*blocks.helpers, _TIE))
         rows = _find_blocks(placed, [boundary.json for boundary in boundaries])
         return replace(blocks, rows=rows, helpers=(*blocks.helpers, BLOCK), is_split=True, has_hot_ties=has_hot_ties)
@@ -145,24 +153,37 @@ class Blocks:
         return extend(joined, {name: f"coalesce({name}, {carry.default})" for name, carry in carries.items()})
 
 
-def _sample_boundaries(placed: DataFrame) -> list[Row]:
-    """Up to `MAX_BLOCKS` - 1 evenly spaced sort keys in order, one less than a power of two, found in one pass."""
+def _longest_series(boundaries: Sequence[Row]) -> float:
+    """Roughly how many rows lie between the first and the last boundary of the series that has most of them."""
+    if not boundaries:
+        return 0
+    return (max(Counter(boundary.series for boundary in boundaries).values()) - 1) * boundaries[0].block_rows
+
+
+def _sample_boundaries(placed: DataFrame, per_core: int) -> list[Row]:
+    """Up to `MAX_BLOCKS` - 1 evenly spaced sort keys in order, one less than a power of two, found in one pass.
+
+    The sample is capped by keeping its lowest random draws, and the highest draw kept tells how large it was.
+    """
     spark = placed.sparkSession
-    block_rows = int(spark.conf.get(BLOCK_ROWS_SETTING, str(DEFAULT_BLOCK_ROWS)))
-    per_block = min(_SAMPLES_PER_BLOCK, block_rows)
-    sample = (
-        placed.sample(per_block / block_rows, seed=1)
-        .selectExpr(_PLACE, "rand(1000003) AS draw")
+    per_block = min(_SAMPLES_PER_BLOCK, MIN_BLOCK_ROWS.of(spark))
+    share = per_block / MIN_BLOCK_ROWS.of(spark)
+    all_rows = f"(count(*) / max(draw) / {literal(share)})"
+    enough = f"greatest({per_core * cores(spark)}, ceil(2 * {all_rows} / {MAX_BLOCK_ROWS.of(spark)}))"
+    blocks = f"shiftleft(1L, length(bin(least(count(*) DIV {per_block}, {enough}))) - 1)"
+    cuts = "transform(array_remove(sequence(0L, blocks - 1), 0L), i -> places[int(i * size(places) DIV blocks)])"
+    return (
+        placed.sample(share, seed=1)
+        .selectExpr(_PLACE, "1 - rand(1000003) AS draw")
         .repartition(min(_SAMPLE_TASKS, cores(spark)), "draw")
         .orderBy("draw")
         .limit(MAX_BLOCKS * per_block)
-        .selectExpr(f"sort_array(collect_list({_PLACE})) AS places")
+        .selectExpr(f"collect_list({_PLACE}) AS drawn", f"{blocks} AS blocks", f"{all_rows} / {blocks} AS block_rows")
+        .selectExpr("*", f"sort_array(slice(drawn, 1, int(blocks) * {4 * _SAMPLES_PER_BLOCK})) AS places")
+        .selectExpr("block_rows", f"explode({cuts}) AS cut")
+        .selectExpr("block_rows", "cut.series", f"to_json(cut, {_EXACT_TIMES}) AS json")
+        .collect()
     )
-    blocks = f"shiftleft(1L, length(bin(size(places) DIV {per_block})) - 1)"
-    cuts = f"transform(array_remove(sequence(0L, {blocks} - 1), 0L), i -> places[int(i * size(places) DIV {blocks})])"
-    exact_times = "map('timestampNTZFormat', 'yyyy-MM-dd\\'T\\'HH:mm:ss.SSSSSS')"
-    boundaries = sample.selectExpr(f"explode({cuts}) AS cut")
-    return boundaries.selectExpr("cut.series", f"to_json(cut, {exact_times}) AS json").collect()
 
 
 def _find_blocks(placed: DataFrame, boundaries: Sequence[str]) -> DataFrame:
@@ -172,8 +193,8 @@ def _find_blocks(placed: DataFrame, boundaries: Sequence[str]) -> DataFrame:
     stride = len(boundaries) + 1
     while stride > 1:
         pivots = literal("[" + ",".join(boundaries[stride // 2 - 1 :: stride]) + "]")
-        is_above = f"{_PLACE} > from_json({pivots}, {pivots_type})[{block}]"
-        placed = extend(placed, {BLOCK: f"2 * {block} + IF({is_above}, 1, 0)"})
+        is_above = f"{_PLACE} > get(from_json({pivots}, {pivots_type}), {block})"
+        placed = extend(placed, {BLOCK: f"shiftleft({block}, 1) | IF({is_above}, 1, 0)"})
         block = BLOCK
         stride //= 2
     return placed.drop(_PLACE)

@@ -11,11 +11,10 @@ from pyspark.sql.types import AtomicType, BinaryType, StringType, StructField
 
 from pipwise.functions.sql import aggregate, extend, quoted
 from pipwise.plans.blocks import UP_TO_HERE, Blocks, Carry
-from pipwise.runtime import cores, freeze
+from pipwise.runtime import Setting, cores, freeze
 
 # A lookup table is broadcast only if it measures at most this many bytes.
-BROADCAST_BYTES_SETTING = "spark.pipwise.broadcastBytes"
-DEFAULT_BROADCAST_BYTES = 32 * 2**20
+BROADCAST_BYTES = Setting("spark.pipwise.broadcastBytes", 32 * 2**20)
 
 # A key is hot if it holds this share of a sample, so there are at most 1 / share hot keys.
 _HOT_SHARE = 0.001
@@ -43,7 +42,7 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     spark = rows.sparkSession
     lookup = freeze(lookup)
     size = lookup.selectExpr(f"coalesce(sum({' + '.join(map(_cell_bytes, lookup.schema))}), 0)").collect()[0][0]
-    if size <= int(spark.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES))):
+    if size <= BROADCAST_BYTES.of(spark):
         return rows.join(F.broadcast(lookup), list(keys), how)
 
     key_hash = f"xxhash64({', '.join(keys)})"
@@ -86,7 +85,8 @@ def as_of_join(events: DataFrame, states: DataFrame, time: str, valid_from: str,
             states.selectExpr(*by, *values, f"{valid_from} AS _time", "false AS _is_event"),
         ]
     )
-    blocks = Blocks.split(timeline, ["_time", "_is_event"], by)
+    # The hash lets a crowd of events at one instant be cut into blocks.
+    blocks = Blocks.split(timeline, ["_time", "_is_event", f"hash({', '.join(map(quoted, events.columns))})"], by)
     local = extend(blocks.rows, {name: f"last({name}, true) {blocks.within(UP_TO_HERE)}" for name in values})
     summary = {f"_last_{name}": f"max_by({name}, IF(_is_event, NULL, _time))" for name in values}
     carries = {f"_old_{name}": Carry(f"last(_last_{name}, true) {blocks.across()}", "NULL") for name in values}

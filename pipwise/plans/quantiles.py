@@ -11,12 +11,16 @@ from fractions import Fraction
 
 from pyspark.sql import DataFrame
 
+from pipwise.functions.numbers import nan_to_null
 from pipwise.functions.sql import aggregate, extend
-from pipwise.plans.blocks import ALL_ROWS, UP_TO_HERE, Blocks, Carry
+from pipwise.plans.blocks import ALL_ROWS, Blocks, Carry
 from pipwise.plans.scans import row_counts
 
 MEDIAN = Fraction(1, 2)
 
+# The finer the blocks, the fewer rows share one with a wanted rank.
+_BLOCKS_PER_CORE = 32
+
 
 def as_probability(percentile: float) -> Fraction:
     """A percentile from 0 to 100 as an exact fraction, so that no rank is missed by a rounding error."""
@@ -38,23 +42,18 @@ def interpolate(below: str, above: str, count: str, probability: Fraction) -> st
 
 
 def quantiles(
-    df: DataFrame,
-    value: str,
-    probabilities: Mapping[str, Fraction],
-    by: Sequence[str] = (),
-    sums: Sequence[str] = (),
-    bounded: bool = False,
+    df: DataFrame, value: str, probabilities: Mapping[str, Fraction], by: Sequence[str] = (), sums: Sequence[str] = ()
 ) -> DataFrame:
     """One row per group: `value_count` and one struct for each named probability. Nulls and NaN are skipped.
 
     A struct holds `cutoff`, the linearly interpolated percentile; `last`, the greatest value not above it; `rows`,
     the number of rows at or below it, ties included; and under `sum_<column>` their total of each column in `sums`.
-    Pass `bounded` if groups are known to be short, to save the sampling pass.
     """
-    values = df.filter(f"{value} IS NOT NULL AND NOT isnan({value})").select(*dict.fromkeys([*by, value, *sums]))
-    blocks = Blocks.whole(values, [value], by) if bounded else Blocks.split(values, [value], by, keep_ties=True)
+    values = extend(df.select(*dict.fromkeys([*by, value, *sums])), {value: nan_to_null(value)})
+    blocks = Blocks.split(values, [value], by, keep_ties=True, per_core=_BLOCKS_PER_CORE)
 
-    totals = {"_rows": "count(*)"} | {f"_sum_{column}": f"sum({column})" for column in sums}
+    totals = {"_rows": f"count({value})"}
+    totals |= {f"_sum_{column}": f"sum(IF({value} IS NULL, 0D, {column}))" for column in sums}
     carries = row_counts(blocks) | {"_rows_in_block": Carry("_rows", "bigint(NULL)")}
     carries |= {f"_sum_{column}_before": Carry(f"sum(_sum_{column}) {blocks.across()}", "0D") for column in sums}
     holds_rank = " OR ".join(
@@ -62,12 +61,15 @@ def quantiles(
         for probability in probabilities.values()
     )
     wanted = blocks.carry_in(blocks.rows, totals, carries).filter(f"_rows_in_all IS NULL OR {holds_rank}")
-    distinct = blocks.with_rows(wanted).collapse(totals, keep=list(carries)).rows
+    if blocks.has_hot_ties:
+        wanted = blocks.with_rows(wanted).collapse(totals, keep=list(carries)).rows
+        totals = {name: f"sum({name})" for name in totals}
 
-    running = {name: f"{name}_before + sum({name}) {blocks.within(UP_TO_HERE)}" for name in totals}
-    ranked = extend(distinct, running | {"_count": f"coalesce(_rows_in_all, sum(_rows) {blocks.within(ALL_ROWS)})"})
+    # The default frame of an ordered window ends with the current row's last tie.
+    running = {name: f"{name}_before + {total} {blocks.within()}" for name, total in totals.items()}
+    running["_count"] = f"coalesce(_rows_in_all, {totals['_rows']} {blocks.within(ALL_ROWS)})"
     picks = {name: _pick(value, probability, sums) for name, probability in probabilities.items()}
-    return aggregate(ranked, by, {"value_count": "coalesce(max(_count), 0)"} | picks)
+    return aggregate(extend(wanted, running), by, {"value_count": "coalesce(max(_count), 0)"} | picks)
 
 
 def _pick(value: str, probability: Fraction, sums: Sequence[str]) -> str:

@@ -131,8 +131,8 @@ def chain_paths(pieces: DataFrame, order: Sequence[str], by: Sequence[str] = ())
 def with_lookback(blocks: Blocks, lookback: int, compute: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Apply `compute`, whose `blocks.within` windows together reach at most `lookback` rows back.
 
-    Each block borrows that many rows from the blocks before it and gives them up again afterwards. Sort keys must be
-    unique within a series.
+    Each block borrows that many rows from the blocks before it and gives them up again afterwards. Rows of a series
+    with equal sort keys must be equal throughout.
     """
     if not blocks.is_split:
         return compute(blocks.rows).drop(*blocks.helpers)

@@ -4,17 +4,35 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pipwise.jobs.performance import EQUITY_CURVE, write_equity_curve
 from pipwise.operators import equity, risk
+from pipwise.operators.normalization import normalize_trades
 from pipwise.operators.performance import by_breakdown, with_keys
+from pipwise.runtime import scratch_folder
+from pipwise.schemas import NET
 from pipwise.sources import tables
+from pipwise.sources.releases import publish
 
 PAIR = ("pair_name",)
 STRATEGY = ("strategy_name",)
 
 
 def equity_curve(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The whole book's equity, peak and drawdown, trade by trade. The performance job publishes it as CSV."""
-    return equity.equity_curve(tables.trades(spark, data_dir))
+    """The whole book's equity, peak and drawdown, trade by trade: published as CSV and read back from there."""
+    with publish(spark, scratch_folder(spark, "equity")) as release:
+        curve = write_equity_curve(release, tables.trades(spark, data_dir))
+    return release.read(EQUITY_CURVE, dict(curve.dtypes))
+
+
+def order_trades(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which trade stands behind each number of the equity curve, with its exit time in whole seconds."""
+    trades = normalize_trades(tables.load(spark, data_dir, "trade_log"))
+    return equity.order_trades(trades.select("trade_id", "exit_time", NET))
+
+
+def drawdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each pair's cumulative profit, running peak and drawdown after every trade."""
+    return equity.running_equity(tables.trades(spark, data_dir), PAIR)
 
 
 def strategy_equity_curves(spark: SparkSession, data_dir: str) -> DataFrame:

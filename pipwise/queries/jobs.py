@@ -78,7 +78,7 @@ def trade_files_to_performance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dashboard_model_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the dashboard's four tables and return their control totals."""
-    sources = [tables.load(spark, data_dir, table) for table in (*tables.SOURCE_TABLES, "session_hours")]
+    sources = [tables.load(spark, data_dir, table) for table in dashboard.SOURCE_TABLES]
     return dashboard.control_totals(dashboard.refresh(spark, *sources, scratch_folder(spark, "dashboard")))
 
 

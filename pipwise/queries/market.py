@@ -24,6 +24,12 @@ def price_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     return market.price_kpis(tables.bars(spark, data_dir))
 
 
+def order_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All closes in one numbered sequence, by pair and then by time."""
+    closes = tables.bars(spark, data_dir).select("pair_name", "bar_time", "feed_id", "received_at", "close_price")
+    return market.order_prices(closes)
+
+
 def price_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """The numbered series of closing prices of each pair."""
     return market.price_trend(tables.bars(spark, data_dir))

@@ -6,15 +6,47 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pipwise.functions import pnl
 from pipwise.functions.sql import extend
 from pipwise.functions.times import month_start
-from pipwise.operators import distributions, performance
+from pipwise.operators import distributions, normalization, performance
+from pipwise.schemas import NET
 from pipwise.sources import tables
 
 STRATEGY = ("strategy_name",)
 STRONG_SIGNALS = ("STRONG_BUY", "STRONG_SELL")
 
 
+def normalize_trades(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The valid trades with every step from price move to net USD profit, computed on the fly."""
+    return normalization.normalize_trades(tables.load(spark, data_dir, "trade_log"))
+
+
+def trade_outcome(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each trade won, lost or broke even after commission."""
+    return tables.trades(spark, data_dir).selectExpr("trade_id", "pair_name", NET, f"{pnl.trade_outcome()} AS outcome")
+
+
+def win_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each signal wins."""
+    return performance.win_rate(tables.trades(spark, data_dir), ["signal_type"])
+
+
+def profit_factor(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each signal wins for every dollar it loses."""
+    return performance.profit_factor(tables.trades(spark, data_dir), ["signal_type"])
+
+
+def performance_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sixteen headline figures of the performance report, for each pair."""
+    return performance.performance_summary(tables.trades(spark, data_dir), ["pair_name"])
+
+
+def group_performance(spark: SparkSession, data_dir: str, by: Sequence[str] = ("pair_name", "direction")) -> DataFrame:
+    """The scorecard of long and of short trades in each pair, or of any other grouping."""
+    return performance.group_performance(tables.trades(spark, data_dir), by)
+
+
 def pair_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which currency pairs made money in USD after commission."""
     return performance.pair_performance(tables.trades(spark, data_dir))

@@ -33,6 +33,11 @@ def duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.duplicate_keys(tables.load(spark, data_dir, "trade_log"), ["trade_id"], arrival="logged_at")
 
 
+def clean_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every spelling of a pair or direction in the log, and what cleaning makes of it."""
+    return quality.label_spellings(tables.load(spark, data_dir, "trade_log"))
+
+
 def domain_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unsupported pairs and directions, with their frequency."""
     return quality.domain_violations(tables.load(spark, data_dir, "trade_log"))
@@ -48,6 +53,11 @@ def reconcile_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.reconcile_components(tables.scenarios(spark, data_dir), by=["run_id"])
 
 
+def preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five valid scenarios with the lowest ids."""
+    return quality.preview(tables.scenarios(spark, data_dir), "scenario_id")
+
+
 def booked_pnl_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per pair, the logged profit against the profit that the prices imply."""
     return normalization.booked_pnl_audit(tables.trades(spark, data_dir))

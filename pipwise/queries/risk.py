@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from pipwise.operators import distributions, risk, sensitivity
@@ -11,6 +13,16 @@ from pipwise.sources import tables
 RUN = ("run_id",)
 
 
+def scenario_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The mean, median, volatility, odds and extremes of portfolio profit over all runs."""
+    return risk.scenario_statistics(tables.scenarios(spark, data_dir))
+
+
+def risk_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twelve portfolio risk metrics over all runs, computed on the fly."""
+    return risk.risk_metrics(tables.scenarios(spark, data_dir))
+
+
 def risk_metrics_by_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twelve portfolio risk metrics of each risk run."""
     return risk.risk_profile(tables.scenarios(spark, data_dir), by=RUN)
@@ -18,7 +30,17 @@ def risk_metrics_by_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def value_at_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact value at risk and expected shortfall of the portfolio and of each position alone."""
-    return risk.standalone_risk(tables.scenarios(spark, data_dir), SCENARIO_PNLS)
+    return risk.value_at_risk(tables.scenarios(spark, data_dir), SCENARIO_PNLS)
+
+
+def tail_quantiles(spark: SparkSession, data_dir: str, levels: Sequence[float] = (90, 95, 99)) -> DataFrame:
+    """Each risk run's loss cut-off and value at risk at a ladder of confidence levels."""
+    return risk.tail_quantiles(tables.scenarios(spark, data_dir), levels=levels, by=RUN)
+
+
+def expected_shortfall(spark: SparkSession, data_dir: str, levels: Sequence[float] = (97.5,)) -> DataFrame:
+    """Each risk run's expected shortfall, by default at the 97.5% level that bank regulation uses."""
+    return risk.expected_shortfall(tables.scenarios(spark, data_dir), levels=levels, by=RUN)
 
 
 def approx_value_at_risk(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,6 +92,16 @@ def stress_sensitivity(spark: SparkSession, data_dir: str, strict: bool = False)
     return sensitivity.stress_sensitivity(tables.scenarios(spark, data_dir), strict=strict)
 
 
+def factor_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The correlation of each factor with portfolio profit over all runs."""
+    return sensitivity.factor_correlation(tables.scenarios(spark, data_dir))
+
+
+def rank_factors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stress factors ranked and labelled within each risk run."""
+    return sensitivity.stress_sensitivity(tables.scenarios(spark, data_dir), by=RUN)
+
+
 def dominant_factor(spark: SparkSession, data_dir: str) -> DataFrame:
     """The factor that drives each risk run most."""
     return sensitivity.dominant_factor(tables.scenarios(spark, data_dir), by=RUN)

@@ -1,7 +1,3 @@
-WITH fits AS (
-  SELECT run_id, risk_factor, count(*) AS scenarios, @line_fit
-  FROM (SELECT *, portfolio_pnl AS y FROM @shocks) GROUP BY run_id, risk_factor
-)
 SELECT run_id, risk_factor, r AS correlation, r * r AS r_squared, scenarios
-FROM fits WHERE r IS NOT NULL
+FROM @run_fits WHERE r IS NOT NULL
 QUALIFY row_number() OVER (PARTITION BY run_id ORDER BY round(abs(r), 9) DESC, risk_factor) = 1

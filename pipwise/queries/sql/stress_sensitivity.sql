@@ -1,5 +1,2 @@
-WITH fits AS (SELECT risk_factor, @line_fit FROM (SELECT *, portfolio_pnl AS y FROM @shocks) GROUP BY risk_factor)
-SELECT (row_number() OVER (ORDER BY abs(r) DESC NULLS LAST, risk_factor))::INTEGER AS position, risk_factor,
-       r AS correlation, @relationship, slope * 1e-2 AS sensitivity_per_1pct_usd, intercept AS intercept_usd,
-       r * r AS r_squared
-FROM (SELECT unnest(['ParallelShift', 'VolShock', 'CorrShock']) AS risk_factor) LEFT JOIN fits USING (risk_factor)
+SELECT (row_number() OVER (ORDER BY round(abs(r), 12) DESC NULLS LAST, risk_factor))::INTEGER AS position, @sensitivity
+FROM @pooled_fits

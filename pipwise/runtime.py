@@ -7,7 +7,7 @@ import uuid
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from typing import TypeVar
+from typing import NamedTuple, TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -16,12 +16,26 @@ from pipwise.errors import PipwiseError
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# Long-running streams checkpoint in every batch, so Spark should clear the checkpoints it no longer needs.
+_SESSION_DEFAULTS = {"spark.ui.enabled": "false", "spark.cleaner.referenceTracking.cleanCheckpoints": "true"}
+
 T = TypeVar("T")
 
 
+class Setting(NamedTuple):
+    """A whole number that can be tuned in the Spark configuration."""
+
+    key: str
+    default: int
+
+    def of(self, spark: SparkSession) -> int:
+        """Its value in a session."""
+        return int(spark.conf.get(self.key, str(self.default)))
+
+
 def get_spark(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session for this library. Without `master`, spark-submit or Spark's defaults decide where it runs."""
-    builder = SparkSession.builder.appName("pipwise").config("spark.ui.enabled", "false")
+    builder = SparkSession.builder.appName("pipwise").config(map=_SESSION_DEFAULTS)
     if master:
         builder = builder.master(master)
     return builder.config(map=dict(settings or {})).getOrCreate()

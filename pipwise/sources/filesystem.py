@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import time
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
@@ -49,6 +51,13 @@ def is_parquet(spark: SparkSession, location: str) -> bool:
     return False
 
 
+def date_in_order(spark: SparkSession, locations: Sequence[str]) -> None:
+    """Give files rising modification times, which is the order in which a file stream takes them."""
+    for second, location in enumerate(locations, start=int(time.time()) - len(locations)):
+        filesystem, path = _resolve(spark, location)
+        filesystem.setTimes(path, 1000 * second, -1)
+
+
 def read_text(spark: SparkSession, location: str) -> str:
     """The content of a small file."""
     filesystem, path = _resolve(spark, location)

@@ -11,6 +11,7 @@ from contextlib import contextmanager
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pipwise.errors import MissingSourceError
 from pipwise.sources import filesystem
@@ -35,7 +36,9 @@ class Release:
 
     def write(self, name: str, df: DataFrame, order: Sequence[str] = (), hide: Sequence[str] = ()) -> DataFrame:
         """Write a table of any size as CSV, sorted by `order` and without the columns in `hide`. Returns `df`."""
-        write_table((df.orderBy(*order) if order else df).drop(*hide), self.location(name))
+        # The last key lets the sort share out a mass of equal rows.
+        rows = df.orderBy(*order, F.spark_partition_id()) if order else df
+        write_table(rows.drop(*hide), self.location(name))
         self.tables[name] = df
         return df
 

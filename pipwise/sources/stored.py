@@ -86,6 +86,10 @@ class StoredTable:
         """The partitions that `rows` belong to."""
         return [row[0] for row in rows.selectExpr(f"string({self._state['partition']})").distinct().collect()]
 
+    def read_near(self, rows: DataFrame) -> DataFrame:
+        """The stored rows of the partitions that `rows` belong to. A lone partition is read without checking."""
+        return self.read(self.partitions_of(rows) if len(self._state["folders"]) > 1 else None)
+
     def append(self, rows: DataFrame, position: int) -> None:
         """Add rows, unless the table has reached `position` before."""
         if self.has_reached(position):
@@ -100,15 +104,20 @@ class StoredTable:
     ) -> None:
         """Replace the partitions that `changes` touch by `combine(their rows, changes)`.
 
-        Nothing happens if the table has reached `position`. Without one, `combine` must be safe to apply twice.
+        A lone partition counts as touched, which saves a pass. Nothing happens if the table has reached `position`.
+        Without one, `combine` must be safe to apply twice.
         """
         if self.has_reached(position):
             return
         folders = self._state["folders"]
-        # Spark can fail to plan over a cached micro-batch that claims a sort order. The shuffle drops that claim.
-        with cached(changes.repartition(cores(self.spark))) as changes:
-            touched = set(self.partitions_of(changes)) if folders else set()
-            written = self._write(combine(self.read(touched), changes))
+        if len(folders) <= 1:
+            touched = set(folders)
+            written = self._write(combine(self.read(), changes))
+        else:
+            # Spark can fail to plan over a cached micro-batch that claims a sort order. The shuffle drops that claim.
+            with cached(changes.repartition(cores(self.spark))) as changes:
+                touched = set(self.partitions_of(changes))
+                written = self._write(combine(self.read(touched), changes))
         kept = {partition: names for partition, names in folders.items() if partition not in touched}
         self._commit(kept | written, self.position if position is None else position)
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from pipwise.functions.measures import scenario_measures, trade_measures
-from pipwise.functions.regression import sensitivity
+from pipwise.functions.regression import LineFit
 from pipwise.functions.sql import aggregate, extend
 from pipwise.functions.times import hour_start, month_start
 from pipwise.operators import market
@@ -46,6 +46,7 @@ def price_kpis(bars: DataFrame, folder: str, every: str | None = None) -> LiveJo
 
 def scenario_risk(scenarios: DataFrame, folder: str, every: str | None = None) -> LiveJob:
     """Keep each risk run's profit statistics and its sensitivity to a parallel shift of one percent."""
-    measures = scenario_measures(PORTFOLIO) | {"shift_sensitivity_usd": sensitivity("parallel_shift", PORTFOLIO)}
+    measures = scenario_measures(PORTFOLIO)
+    measures["shift_sensitivity_usd"] = LineFit.of("parallel_shift", PORTFOLIO).sensitivity()
     board = aggregate(screen_scenarios(scenarios).accepted, ["run_id"], measures)
     return keep_current(board, ["run_id"], id_ranges("run_id", _IDS_PER_PARTITION), folder, every)

@@ -15,10 +15,10 @@ from pipwise.operators.normalization import price_trades
 from pipwise.operators.performance import with_keys
 from pipwise.plans.joins import join_lookup
 from pipwise.plans.scans import chain_paths, summarize_path
-from pipwise.runtime import cached, freeze, together
+from pipwise.runtime import freeze, together
 from pipwise.schemas import NET
 from pipwise.sources.stored import StoredTable
-from pipwise.streaming.sinks import LiveJob, by_hash, start
+from pipwise.streaming.sinks import LiveJob, by_hash, each_batch
 
 _STRATEGY = ["strategy_name"]
 _STRATEGY_DAY = ["strategy_name", "exit_day"]
@@ -44,17 +44,12 @@ def monitor(log: DataFrame, folder: str, every: str | None = None, days_per_part
     states = StoredTable.open_or_create(spark, f"{folder}/table", _STATE_SCHEMA, by_hash(spark, "strategy_name"))
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch.select(*_STRATEGY_DAY).distinct()) as touched:
-            found = together(
-                spark,
-                store=lambda: history.append(batch, batch_id),
-                periods=lambda: history.partitions_of(touched),
-                buckets=lambda: days.partitions_of(touched),
-            )
-            replayed = join_lookup(history.read(found["periods"]), touched, _STRATEGY_DAY, "left_semi")
+        touched = batch.select(*_STRATEGY_DAY).distinct()
+        done = together(spark, store=lambda: history.append(batch, batch_id), periods=lambda: history.partitions_of(batch))
+        replayed = join_lookup(history.read(done["periods"]), touched, _STRATEGY_DAY, "left_semi")
         new_days = freeze(summarize_path(in_closing_order(replayed, _STRATEGY_DAY), NET))
         other_days = (
-            days.read(found["buckets"])
+            days.read_near(new_days)
             .join(new_days.select(*_STRATEGY), _STRATEGY, "left_semi")
             .join(new_days.select(*_STRATEGY_DAY), _STRATEGY_DAY, "left_anti")
         )
@@ -64,7 +59,7 @@ def monitor(log: DataFrame, folder: str, every: str | None = None, days_per_part
             states=lambda: states.upsert(_states(other_days.unionByName(new_days)), _STRATEGY),
         )
 
-    return LiveJob([start(spark, trades.writeStream.foreachBatch(update), f"{folder}/checkpoint", every)], states.read)
+    return each_batch(trades, update, states, folder, every)
 
 
 def _states(days: DataFrame) -> DataFrame:

@@ -6,10 +6,9 @@ import math
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pipwise.functions.sql import extend, literal
-from pipwise.jobs.arrivals import batch_ends
+from pipwise.runtime import cores
 from pipwise.schemas import TABLE_SCHEMAS
-from pipwise.sources import tables
+from pipwise.sources import filesystem, tables
 
 # The column that tells in which order each table's rows arrived.
 ARRIVAL_ORDER = {
@@ -30,12 +29,17 @@ def watch(spark: SparkSession, landing: str, table: str, files_per_batch: int |
 
 
 def replay(spark: SparkSession, data_dir: str, table: str, landing: str, batches: int = 3) -> DataFrame:
-    """A whole stored table as a stream of about `batches` batches, to backfill a live job from history.
+    """A whole stored table as a stream of at least `batches` batches, to backfill a live job from history.
 
-    The rows are written unchanged into the new folder `landing`, in separate files per period of arrival.
+    A table with enough files is streamed where it lies. Otherwise its rows are first dealt, unchanged and in order of
+    arrival, into files in the new folder `landing`.
     """
-    rows, arrival = tables.load(spark, data_dir, table), ARRIVAL_ORDER[table]
-    passed = [f"IF({arrival} > {literal(end)}, 1, 0)" for end in batch_ends(rows, arrival, batches)]
-    extend(rows, {"period": " + ".join(passed) or "0"}).write.partitionBy("period").parquet(landing)
-    files = len(spark.read.schema(rows.schema).parquet(landing).inputFiles())
-    return watch(spark, landing, table, math.ceil(files / batches))
+    rows = tables.load(spark, data_dir, table)
+    if (files := len(rows.inputFiles())) >= max(batches, 2):
+        return watch(spark, tables.location(data_dir, table), table, files // batches)
+    pieces = batches * math.ceil(cores(spark) / batches)
+    numbered = rows.selectExpr("*", "_metadata.row_index AS _row")
+    numbered.repartitionByRange(pieces, ARRIVAL_ORDER[table], "_row").drop("_row").write.parquet(landing)
+    names = filesystem.names_in(spark, landing, "part-")
+    filesystem.date_in_order(spark, [f"{landing}/{name}" for name in names])
+    return watch(spark, landing, table, max(1, len(names) // batches))

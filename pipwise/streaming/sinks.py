@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -13,7 +14,10 @@ from pipwise.runtime import cores
 from pipwise.sources.stored import StoredTable, hash_buckets
 
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
-_CORES_PER_BUCKET = 4
+_CORES_PER_BUCKET = 8
+
+# Setting up a stream touches state that the whole session shares, so jobs take turns at it.
+_STARTING = threading.Lock()
 
 
 @dataclass(frozen=True)
@@ -39,12 +43,21 @@ class LiveJob:
 
 
 def start(spark: SparkSession, writer: DataStreamWriter, checkpoint: str, every: str | None) -> StreamingQuery:
-    """Start a query that runs a batch `every` so often, such as '1 minute', or without it ends once it has caught up."""
+    """Start a query that runs a batch `every` so often, such as '1 minute', or else ends once it has caught up."""
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    with _state_sized_to_cluster(spark):
+    with _STARTING, _state_sized_to_cluster(spark):
         return writer.option("checkpointLocation", checkpoint).start()
 
 
+def each_batch(
+    stream: DataFrame, apply: Callable[[DataFrame, int], None], table: StoredTable, folder: str, every: str | None
+) -> LiveJob:
+    """Call `apply` with the new or changed rows and the number of each batch. `table` is the one it maintains."""
+    with _STARTING:
+        writer = stream.writeStream.outputMode("update").foreachBatch(apply)
+    return LiveJob([start(stream.sparkSession, writer, f"{folder}/checkpoint", every)], table.read)
+
+
 @contextmanager
 def _state_sized_to_cluster(spark: SparkSession) -> Iterator[None]:
     """A stream's partition count is fixed at its first start. Unless one is configured, use one per core."""
@@ -68,7 +81,5 @@ def keep_current(totals: DataFrame, keys: Sequence[str], partition: str, folder:
 
     Spark's state store holds the running totals, and a repeated batch yields the same rows, so a restart is harmless.
     """
-    spark = totals.sparkSession
-    table = StoredTable.open_or_create(spark, f"{folder}/table", totals.schema, partition)
-    writer = totals.writeStream.outputMode("update").foreachBatch(lambda changed, _: table.upsert(changed, keys))
-    return LiveJob([start(spark, writer, f"{folder}/checkpoint", every)], table.read)
+    table = StoredTable.open_or_create(totals.sparkSession, f"{folder}/table", totals.schema, partition)
+    return each_batch(totals, lambda changed, _: table.upsert(changed, keys), table, folder, every)

@@ -18,7 +18,7 @@ from pipwise.schemas import NET, TRADES
 from pipwise.sources.deliveries import TableDelivery, is_complete
 from pipwise.sources.readers import incomplete_files, typed_records
 from pipwise.sources.stored import StoredTable
-from pipwise.streaming.sinks import LiveJob, by_hash, start
+from pipwise.streaming.sinks import LiveJob, by_hash, each_batch
 
 _FINGERPRINT = "sha2(concat(sha2(file_name, 256), coalesce(sha2(csv_text, 256), '')), 256)"
 _ENTRY = ("file_id", "file_name", "fingerprint")
@@ -50,7 +50,7 @@ def ingest(source_files: DataFrame, folder: str, every: str | None = None) -> Li
         if ledger.has_reached(batch_id):
             return
         arrivals = freeze(extend(batch, {"fingerprint": _FINGERPRINT}).select(*_ENTRY))
-        known = ledger.read(ledger.partitions_of(arrivals)).filter("status != 'RESENT'").select("fingerprint")
+        known = ledger.read_near(arrivals).filter("status != 'RESENT'").select("fingerprint")
         firsts = aggregate(arrivals, ["fingerprint"], {"file_id": "min(file_id)"})
         unseen = firsts.join(known, "fingerprint", "left_anti").select("file_id")
         delivery = TableDelivery.read(join_lookup(batch, unseen, ["file_id"], "left_semi"))
@@ -63,8 +63,7 @@ def ingest(source_files: DataFrame, folder: str, every: str | None = None) -> Li
         ledger.merge(entries, _settle, batch_id)
 
     trade_files = source_files.filter(f"dataset_name = {literal(TRADES.name)}")
-    writer = trade_files.writeStream.foreachBatch(load)
-    return LiveJob([start(spark, writer, f"{folder}/checkpoint", every)], ledger.read)
+    return each_batch(trade_files, load, ledger, folder, every)
 
 
 def _outputs(delivery: TableDelivery, records: DataFrame) -> dict[str, DataFrame]:

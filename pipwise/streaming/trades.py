@@ -10,7 +10,7 @@ from pipwise.operators.screening import screen_trades
 from pipwise.operators.versions import latest_trades
 from pipwise.runtime import together
 from pipwise.sources.stored import StoredTable, id_ranges
-from pipwise.streaming.sinks import LiveJob, start
+from pipwise.streaming.sinks import LiveJob, each_batch, start
 
 
 def normalize(log: DataFrame, folder: str, every: str | None = None) -> LiveJob:
@@ -37,7 +37,7 @@ def keep_latest(log: DataFrame, folder: str, every: str | None = None, id_span:
     unidentified = StoredTable.open_or_create(spark, f"{folder}/unidentified", log.schema)
 
     def newest(stored: DataFrame, new: DataFrame) -> DataFrame:
-        return latest_trades(stored.unionByName(new))
+        return latest_trades(new, known=stored)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         together(
@@ -46,4 +46,4 @@ def keep_latest(log: DataFrame, folder: str, every: str | None = None, id_span:
             set_aside=lambda: unidentified.append(batch.filter("trade_id IS NULL"), batch_id),
         )
 
-    return LiveJob([start(spark, log.writeStream.foreachBatch(upsert), f"{folder}/checkpoint", every)], table.read)
+    return each_batch(log, upsert, table, folder, every)

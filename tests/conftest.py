@@ -1,53 +1,52 @@
-"""The Spark session and the data folders that all tests share."""
+"""The Spark sessions and the data folders that all tests share."""
 
 import os
 from pathlib import Path
 
 import pytest
 
-from pipwise.plans.blocks import BLOCK_ROWS_SETTING
-from pipwise.plans.joins import BROADCAST_BYTES_SETTING
+from pipwise.plans.blocks import MIN_BLOCK_ROWS
+from pipwise.plans.joins import BROADCAST_BYTES
 from pipwise.runtime import get_spark
 from tests import made_up
-from tests.helpers import settings
+
+# A zone with daylight saving makes any use of the session's zone show up.
+SETTINGS = {
+    "spark.sql.session.timeZone": "America/New_York",
+    "spark.sql.shuffle.partitions": "8",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.ui.explainMode": "simple",
+    "spark.sql.ui.retainedExecutions": "10",
+    "spark.ui.showConsoleProgress": "false",
+    "spark.driver.memory": "4g",
+    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+}
 
 
 @pytest.fixture(scope="session")
 def spark():
-    """A session in a zone with daylight saving, so that any use of the session's zone shows up."""
-    session = get_spark(
-        "local[*]",
-        {
-            "spark.sql.shuffle.partitions": "8",
-            "spark.sql.session.timeZone": "America/New_York",
-            "spark.ui.showConsoleProgress": "false",
-            "spark.sql.ui.retainedExecutions": "10",
-        },
-    )
+    session = get_spark("local[*]", SETTINGS)
     session.sparkContext.setLogLevel("ERROR")
     return session
 
 
-@pytest.fixture
-def as_if_huge(spark):
-    """Make a handful of rows take the paths meant for large inputs: many blocks, and no broadcast lookups."""
-    with settings(spark, {BLOCK_ROWS_SETTING: "4", BROADCAST_BYTES_SETTING: "0"}):
-        yield
-
-
 @pytest.fixture(scope="session")
-def data_root():
-    return Path(os.environ["TEST_DATA_DIR"])
+def strained(spark):
+    """A session in which a handful of rows take the paths meant for huge inputs: many blocks, no broadcast lookups."""
+    session = spark.newSession()
+    session.conf.set(MIN_BLOCK_ROWS.key, 2)
+    session.conf.set(BROADCAST_BYTES.key, 0)
+    return session
 
 
 @pytest.fixture(scope="session")
-def desk_dir(data_root):
-    return str(data_root / "sf0.01")
+def desk_dir():
+    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
 @pytest.fixture(scope="session")
-def small_dir(data_root):
-    return str(data_root / "sf0.001")
+def small_dir():
+    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
 
 
 @pytest.fixture(scope="session")
@@ -58,3 +57,10 @@ def awkward_dir(tmp_path_factory):
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory):
     return made_up.write_folder(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(params=["desk", "awkward"])
+def data(request):
+    """A session and a data folder: the desk's tables, then awkward and skewed ones under strain."""
+    session = request.getfixturevalue("strained" if request.param == "awkward" else "spark")
+    return session, request.getfixturevalue(f"{request.param}_dir")

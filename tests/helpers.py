@@ -44,6 +44,17 @@ def read_csv_folder(folder, **options):
     return pd.concat([pd.read_csv(file, float_precision="round_trip", **options) for file in files], ignore_index=True)
 
 
+def plan_of(df, mode="formatted"):
+    """What `explain` would print."""
+    return df.sparkSession._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), mode)
+
+
+def only(df):
+    """The one row of a DataFrame, as a dictionary."""
+    (row,) = df.collect()
+    return row.asDict()
+
+
 def tuples(df, *columns):
     """The rows of a DataFrame in a fixed order."""
     return sorted((tuple(row) for row in (df.select(*columns) if columns else df).collect()), key=_sort_key)
@@ -51,15 +62,23 @@ def tuples(df, *columns):
 
 def assert_same_table(actual: pa.Table, expected: pa.Table):
     """The same columns, types and rows in any order, with floating-point numbers equal up to summation error."""
-    assert dict(zip(actual.column_names, actual.schema.types)) == dict(zip(expected.column_names, expected.schema.types))
+    assert _types(actual) == _types(expected)
     assert actual.num_rows == expected.num_rows
     names = sorted(actual.column_names, key=lambda name: pa.types.is_floating(actual.schema.field(name).type))
-    found, wanted = (sorted(zip(*(table[name].to_pylist() for name in names)), key=_sort_key) for table in (actual, expected))
+    found, wanted = _sorted_rows(actual, names), _sorted_rows(expected, names)
     for found_row, wanted_row in zip(found, wanted):
         wrong = {name: pair for name, *pair in zip(names, found_row, wanted_row) if not _same(*pair)}
         assert not wrong, f"(found, wanted) {wrong} in {dict(zip(names, wanted_row))}"
 
 
+def _types(table):
+    return dict(zip(table.column_names, table.schema.types))
+
+
+def _sorted_rows(table, names):
+    return sorted(zip(*(table[name].to_pylist() for name in names)), key=_sort_key)
+
+
 def _same(found, wanted):
     if isinstance(found, float) and isinstance(wanted, float):
         return math.isclose(found, wanted, rel_tol=1e-9, abs_tol=1e-7) or (math.isnan(found) and math.isnan(wanted))

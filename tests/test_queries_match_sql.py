@@ -1,31 +1,41 @@
-"""Every query that SQL can state returns what that SQL returns."""
+"""Every query that SQL can state returns what that SQL returns, through a plan without known bottlenecks."""
+
+import re
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from pipwise.queries.catalog import all_queries, sql_definitions
-from tests.helpers import assert_same_table, run_sql
+from tests.helpers import assert_same_table, plan_of, run_sql
 
 QUERIES = all_queries()
 SQL = sql_definitions()
 
-each_query = pytest.mark.parametrize("name", sorted(SQL))
+SLOW_OPERATORS = re.compile("CartesianProduct|BroadcastNestedLoopJoin|EvalPython|InPandas|InArrow")
 
 
-def check(spark, data_dir, name):
-    assert_same_table(QUERIES[name](spark, data_dir).toArrow(), run_sql(data_dir, SQL[name]))
+@pytest.fixture(scope="module")
+def inputs(spark, strained, desk_dir, awkward_dir, empty_dir):
+    return {"desk": (spark, desk_dir), "awkward": (strained, awkward_dir), "empty": (spark, empty_dir)}
 
 
-@each_query
-def test_on_desk_data(spark, desk_dir, name):
-    check(spark, desk_dir, name)
+@pytest.fixture(scope="module")
+def outcomes(request, inputs):
+    """The selected cases, run a few at a time: on small tables most of the time goes into planning, on one core."""
 
+    def run(tables, name):
+        result = QUERIES[name](*inputs[tables])
+        return result.toArrow(), plan_of(result)
 
-@each_query
-@pytest.mark.usefixtures("as_if_huge")
-def test_on_awkward_and_skewed_rows(spark, awkward_dir, name):
-    check(spark, awkward_dir, name)
+    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(max_workers=5)
+    yield {(case["tables"], case["name"]): pool.submit(run, case["tables"], case["name"]) for case in cases}
+    pool.shutdown(cancel_futures=True)
 
 
-@each_query
-def test_on_empty_tables(spark, empty_dir, name):
-    check(spark, empty_dir, name)
+@pytest.mark.parametrize("name", sorted(SQL))
+@pytest.mark.parametrize("tables", ["desk", "awkward", "empty"])
+def test_query_matches_its_sql(inputs, outcomes, tables, name):
+    result, plan = outcomes[tables, name].result()
+    assert_same_table(result, run_sql(inputs[tables][1], SQL[name]))
+    assert not SLOW_OPERATORS.search(plan)
