@@ -40,6 +40,11 @@ def percent(part: str, whole: str) -> str:
     return f"try_divide(100D * ({part}), {whole})"
 
 
+def clamp(value: str, low: int, high: int) -> str:
+    """`value` limited to a range; `low` for null."""
+    return f"least({high}, greatest({low}, {value}))"
+
+
 def to_cents(amount: str) -> str:
     """An amount rounded to cents, so that floating-point noise doesn't decide a comparison."""
     return f"round({amount}, 2)"

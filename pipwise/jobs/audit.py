@@ -55,11 +55,12 @@ def run(spark: SparkSession, inputs: Inputs, output: str, strict: bool = False)
     if strict:
         bars.require_clean()
     closes = usable_bars(bars.rows).select("pair_name", "bar_time", "close_price")
+    summary = source_quality(sources.values())
 
     with publish(spark, output) as release:
         together(
             spark,
-            summary=lambda: release.write_small("source_quality", freeze(source_quality(sources.values())), ["dataset"]),
+            summary=lambda: release.write_small("source_quality", freeze(summary), ["dataset"]),
             coverage=lambda: release.write_small("price_coverage", freeze(market.price_coverage(bars.accepted))),
             trend=lambda: release.write("price_trend", closes, order=closes.columns),
             rejected=lambda: release.write_parquet("rejected_bars", bars.rejected),

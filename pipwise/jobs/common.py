@@ -26,6 +26,7 @@ class Inputs:
         return cls(*(tables.location(data_dir, table) for table in tables.SOURCE_TABLES))
 
 
-def write_report(release: Release) -> None:
-    """Write the figures of the release's tables, formatted and in reading order, as its `report`."""
-    release.write("report", report_facts(release.tables), order=FACT_ORDER, hide=FACT_NUMBERS)
+def write_report(release: Release, grows: bool = False) -> None:
+    """Write the figures of the release's tables, in reading order. Pass `grows` if more input makes it longer."""
+    write = release.write if grows else release.write_small
+    write("report", report_facts(release.tables), order=FACT_ORDER, hide=FACT_NUMBERS)

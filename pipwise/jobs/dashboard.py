@@ -63,7 +63,8 @@ def control_totals(release: Release) -> DataFrame:
 
     def totals(name: str, control: str) -> DataFrame:
         table = release.tables[name]
-        rows = extend(table, {"model_table": literal(name), "period": "period" if "period" in table.columns else "'none'"})
+        period = "period" if "period" in table.columns else "'none'"
+        rows = extend(table, {"model_table": literal(name), "period": period})
         return aggregate(rows, ["model_table", "period"], {"row_count": "count(*)", "control_total": f"sum({control})"})
 
     return stack(totals(name, control) for name, control in CONTROL_COLUMNS.items())

@@ -26,23 +26,25 @@ def run(spark: SparkSession, normalized_log: str, output: str) -> Release:
         with publish(spark, output) as release:
             together(
                 spark,
-                tables=lambda: _write_tables(release, trades),
-                curve=lambda: write_equity_curve(release, trades),
+                summary=lambda: _write_curve_and_summary(release, trades),
+                pairs=lambda: release.write_small("pair_performance", freeze(pair_performance(trades)), **BY_POSITION),
+                strategies=lambda: release.write("strategy_performance", strategy_performance(trades), **BY_POSITION),
                 histogram=lambda: release.write_small("pnl_histogram", pnl_histogram(trades), ["bin_number"]),
             )
+            write_report(release, grows=True)
     return release
 
 
-def write_equity_curve(release: Release, trades: DataFrame) -> DataFrame:
-    """Write the whole book's curve in trade order, starting with its origin row."""
-    return release.write(EQUITY_CURVE, equity_curve(trades), ["trade_number"])
+def write_equity_curve(release: Release, curve: DataFrame) -> DataFrame:
+    """Write a curve in trade order, so that it starts with its origin row."""
+    return release.write(EQUITY_CURVE, curve, ["trade_number"])
 
 
-def _write_tables(release: Release, trades: DataFrame) -> None:
-    together(
-        release.spark,
-        summary=lambda: release.write_small("performance_summary", freeze(performance_summary(trades))),
-        pairs=lambda: release.write_small("pair_performance", freeze(pair_performance(trades)), **BY_POSITION),
-        strategies=lambda: release.write("strategy_performance", strategy_performance(trades), **BY_POSITION),
-    )
-    write_report(release)
+def _write_curve_and_summary(release: Release, trades: DataFrame) -> None:
+    with cached(equity_curve(trades)) as curve:
+        summary = together(
+            release.spark,
+            curve=lambda: write_equity_curve(release, curve),
+            summary=lambda: freeze(performance_summary(trades, curve=curve)),
+        )["summary"]
+    release.write_small("performance_summary", summary)

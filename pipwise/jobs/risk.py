@@ -40,24 +40,25 @@ def run(spark: SparkSession, scenarios: str, output: str, strict: bool = False)
         screening.require_clean()
 
     with cached(screening.accepted.select(*SCENARIOS.types)) as valid, publish(spark, output) as release:
+        validation = scenario_validation(source.stored, valid)
         together(
             spark,
             rejected=lambda: release.write_parquet("rejected_scenarios", screening.rejected),
-            checks=lambda: release.write_small("scenario_validation", freeze(scenario_validation(source.stored, valid))),
+            validation=lambda: release.write_small("scenario_validation", freeze(validation)),
             preview=lambda: release.write_small("preview", quality.preview(valid, "scenario_id"), ["scenario_id"]),
-            metrics=lambda: _write_metrics(release, valid),
-            histogram=lambda: release.write_small("tail_histogram", tail_histogram(valid), ["bin_number"]),
+            profile=lambda: release.note("risk_profile", freeze(risk_profile(valid))),
             sensitivity=lambda: _write_sensitivity(release, valid, strict),
         )
-        write_report(release)
+        profile = release.tables["risk_profile"]
+        together(
+            spark,
+            metrics=lambda: release.write_small("risk_metrics", metric_rows(profile), decimals=DECIMALS, **BY_POSITION),
+            bins=lambda: release.write_small("tail_histogram", tail_histogram(valid, profile=profile), ["bin_number"]),
+            report=lambda: write_report(release),
+        )
     return release
 
 
-def _write_metrics(release: Release, scenarios: DataFrame) -> None:
-    profile = release.tables["risk_profile"] = freeze(risk_profile(scenarios))
-    release.write_small("risk_metrics", metric_rows(profile), decimals=DECIMALS, **BY_POSITION)
-
-
 def _write_sensitivity(release: Release, scenarios: DataFrame, strict: bool) -> None:
     try:
         factors = freeze(sensitivity.stress_sensitivity(scenarios, strict=True))
@@ -68,6 +69,6 @@ def _write_sensitivity(release: Release, scenarios: DataFrame, strict: bool) ->
         constant = sensitivity.constant_factors(scenarios).filter("is_constant")
         release.write_small("constant_factors", freeze(constant), ["risk_factor"])
         return
-    release.tables["dominant_factor"] = sensitivity.top_factor(factors)
+    release.note("dominant_factor", sensitivity.top_factor(factors))
     release.write_small("stress_sensitivity", factors, decimals=DECIMALS, **BY_POSITION)
     release.write_small("regression_line", sensitivity.regression_line(scenarios), ["point_number"])

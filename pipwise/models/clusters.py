@@ -8,12 +8,13 @@ real points finish them.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 
 from pipwise.errors import ConvergenceError
+from pipwise.functions.numbers import clamp
 from pipwise.functions.regression import varies
 from pipwise.functions.sql import aggregate, extend, literal, named
 from pipwise.operators.risk import tail_scenarios
@@ -51,51 +52,53 @@ def nearest_centre(axes: Sequence[str], centres: np.ndarray) -> str:
     return f"int(array_position({distances}, array_min({distances})) - 1)"
 
 
+class _Groups(NamedTuple):
+    """The groups that some centres make, one row each, and the share of points that changed group."""
+
+    means: np.ndarray
+    lows: np.ndarray
+    highs: np.ndarray
+    moved_share: float
+
+
 def k_means(rows: DataFrame, axes: Sequence[str], clusters: int, seed: int = 0) -> np.ndarray:
     """Centres that split the rows into `clusters` groups, none empty; fewer only for want of distinct points."""
-    names = [f"x{index}" for index in range(len(axes))]
-    points = rows.selectExpr(*named(dict(zip(names, axes))))
-    spread = f"sqrt({' + '.join(f'var_pop({name})' for name in names)})"
-    spread, *mean = points.selectExpr(spread, *(f"avg({name})" for name in names)).collect()[0]
+    points = rows.selectExpr(*named({f"x{index}": axis for index, axis in enumerate(axes)}))
+    variance = " + ".join(f"var_pop({name})" for name in points.columns)
+    spread, *mean = points.selectExpr(f"sqrt({variance})", *(f"avg({name})" for name in points.columns)).collect()[0]
     if not spread:
         return np.zeros((1, len(axes)))
 
-    centres = means = _grid_centres(points, mean, spread, clusters, np.random.default_rng(seed))
+    previous, centres = None, _grid_centres(points, mean, spread, clusters, np.random.default_rng(seed))
     for _ in range(MAX_PASSES):
-        # `means` are the means of the groups that `centres` make, except right after a fresh start.
-        moved_share, groups = _assign(points, centres, means)
-        regrouped = _split_widest(groups, names) if len(groups) < clusters else None
-        if regrouped is not None or len(groups) < len(means):
-            centres = means = groups[names].to_numpy() if regrouped is None else regrouped
-        elif means is not centres and moved_share <= _SETTLED_SHARE:
-            return centres
+        groups = _regroup(points, centres if previous is None else previous, centres)
+        if len(groups.means) < clusters and (groups.lows < groups.highs).any():
+            previous, centres = None, _split_widest(groups)
+        elif len(groups.means) < len(centres):
+            previous, centres = None, groups.means
+        elif previous is not None and groups.moved_share <= _SETTLED_SHARE:
+            return previous
         else:
-            centres, means = means, groups[names].to_numpy()
+            previous, centres = centres, groups.means
     raise ConvergenceError(f"the clusters have not settled after {MAX_PASSES} passes")
 
 
-def _assign(points: DataFrame, old: np.ndarray, new: np.ndarray) -> tuple[float, pd.DataFrame]:
-    """One pass: the share of points that change group from `old` to `new`, and each new group's mean and extent."""
+def _regroup(points: DataFrame, old: np.ndarray, new: np.ndarray) -> _Groups:
+    """One pass that gives every point to its nearest `new` centre."""
     names = points.columns
     labelled = extend(points, {"old": nearest_centre(names, old), "new": nearest_centre(names, new)})
-    how = {"size": "sum"} | {f"{kind}_{name}": kind for name in names for kind in ("sum", "min", "max")}
-    sums = {"size": "count(*)"} | {f"{kind}_{name}": f"{kind}({name})" for name in names for kind in ("sum", "min", "max")}
-    moves = aggregate(labelled, ["old", "new"], sums).toArrow().to_pandas()
-    groups = moves.groupby("new").agg(how)
-    for name in names:
-        groups[name] = groups[f"sum_{name}"] / groups["size"]
-    return moves.loc[moves["old"] != moves["new"], "size"].sum() / moves["size"].sum(), groups
-
-
-def _split_widest(groups: pd.DataFrame, names: Sequence[str]) -> np.ndarray | None:
-    """The groups' means with the widest group's replaced by its two ends; None if every group is a single point."""
-    lows, highs = (groups[[f"{kind}_{name}" for name in names]].to_numpy() for kind in ("min", "max"))
-    if (lows == highs).all():
-        return None
-    group, axis = np.unravel_index(np.argmax(highs - lows), lows.shape)
-    centres = groups[list(names)].to_numpy()
-    centres = np.vstack([centres, centres[group]])
-    centres[group, axis], centres[-1, axis] = lows[group, axis], highs[group, axis]
+    extents = {kind: f"array({', '.join(f'{kind}({name})' for name in names)})" for kind in ("avg", "min", "max")}
+    counts = {"size": "count(*)", "moved": "count_if(old != new)"}
+    groups = sorted(aggregate(labelled, ["new"], extents | counts).collect())
+    moved_share = sum(group.moved for group in groups) / sum(group.size for group in groups)
+    return _Groups(*(np.array([group[kind] for group in groups]) for kind in extents), moved_share)
+
+
+def _split_widest(groups: _Groups) -> np.ndarray:
+    """The groups' means, with that of the widest group replaced by two centres at its ends."""
+    widest = np.unravel_index(np.argmax(groups.highs - groups.lows), groups.means.shape)
+    centres = np.vstack([groups.means, groups.means[widest[0]]])
+    centres[widest], centres[-1, widest[1]] = groups.lows[widest], groups.highs[widest]
     return centres
 
 
@@ -103,9 +106,10 @@ def _grid_centres(
     points: DataFrame, mean: Sequence[float], spread: float, clusters: int, random: np.random.Generator
 ) -> np.ndarray:
     """The best centres of many k-means runs on the weighted cells of a grid."""
-    names = points.columns
-    steps = (f"floor({_CELLS_PER_SPREAD} * asinh(({x} - {literal(m)}) / {literal(spread)}))" for x, m in zip(names, mean))
-    cell = {f"cell{index}": f"least({_GRID_REACH}, greatest({-_GRID_REACH}, {step}))" for index, step in enumerate(steps)}
+    names, cell = points.columns, {}
+    for name, middle in zip(names, mean):
+        step = f"floor({_CELLS_PER_SPREAD} * asinh(({name} - {literal(middle)}) / {literal(spread)}))"
+        cell[f"cell_{name}"] = clamp(step, -_GRID_REACH, _GRID_REACH)
     means = {"size": "count(*)"} | {name: f"avg({name})" for name in names}
     cells = aggregate(extend(points, cell), list(cell), means).toArrow().to_pandas().sort_values(list(cell))
     places, sizes = cells[names].to_numpy(), cells["size"].to_numpy(dtype=float)

@@ -28,8 +28,11 @@ def price_forecast(
         return extend(extend(closes, {"bar_return": bar_return(series)}), predecessors)
 
     train_count = f"(bar_count - {warm_up}) * {train_share.numerator} DIV {train_share.denominator}"
-    examples = extend(with_lookback(series, warm_up, add_returns), {"is_test": f"bar_number - {warm_up} > {train_count}"})
-    examples = examples.filter(f"bar_number > {warm_up} AND bar_count - {warm_up} >= {int(min_examples)}")
+    examples = (
+        with_lookback(series, warm_up, add_returns)
+        .filter(f"bar_number > {warm_up} AND bar_count - {warm_up} >= {int(min_examples)}")
+        .selectExpr("*", f"bar_number - {warm_up} > {train_count} AS is_test")
+    )
 
     variables = [*predecessors, "bar_return"]
     newest = {f"last_{name}": f"max_by({name}, bar_number)" for name in ["bar_return", *predecessors][:lags]}

@@ -17,7 +17,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 from pipwise.errors import ConvergenceError
-from pipwise.functions.numbers import weighted_sum
+from pipwise.functions.numbers import clamp, weighted_sum
 from pipwise.functions.sql import aggregate, named
 from pipwise.runtime import cached
 
@@ -64,8 +64,8 @@ def _cell_totals(points: DataFrame, candidates: Sequence[np.ndarray]) -> np.ndar
     margins = [weighted_sum([*candidate, -1.0], columns) for candidate in candidates]
     cell = {
         "sides": " + ".join(f"IF({margin} > 0, {1 << index}L, 0L)" for index, margin in enumerate(margins)),
-        "band": f"least({_WIDEST_BAND}, greatest({_FINEST_BAND}, floor(log2(abs({margins[-1]})))))",
-        **{f"grid_{name}": f"least({_GRID_REACH - 1}, greatest({-_GRID_REACH}, floor({name})))" for name in columns[:-1]},
+        "band": clamp(f"floor(log2(abs({margins[-1]})))", _FINEST_BAND, _WIDEST_BAND),
+        **{f"grid_{name}": clamp(f"floor({name})", -_GRID_REACH, _GRID_REACH - 1) for name in columns[:-1]},
     }
     sums = {"size": "double(count(*))"} | {name: f"sum({name})" for name in columns}
     table = aggregate(points.selectExpr("*", *named(cell)), list(cell), sums).select(*sums).toArrow()

@@ -31,9 +31,9 @@ def moments(columns: Sequence[str], prefix: str, where: str = "true") -> dict[st
 def solve(df: DataFrame, predictors: int, prefix: str) -> DataFrame:
     """Add `coef0`, `coef1`, ... and `intercept` from the `moments` of the predictors followed by the target.
 
-    They are null where the fit is not unique.
+    This is Gaussian elimination on the upper triangle. The results are null where the fit is not unique.
     """
-    entry = {pair: f"{prefix}_cov{pair[0]}_{pair[1]}" for pair in combinations_with_replacement(range(predictors + 1), 2)}
+    entry = {(i, j): f"{prefix}_cov{i}_{j}" for i, j in combinations_with_replacement(range(predictors + 1), 2)}
     pivots = []
     for step in range(predictors):
         floor = f"{literal(_COLLINEAR)} * {prefix}_cov{step}_{step} + {literal(_NOISE)} * pow({prefix}_mean{step}, 2)"

@@ -9,50 +9,50 @@ from collections.abc import Mapping, Sequence
 from itertools import accumulate
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from pipwise.functions.measures import scenario_measures
 from pipwise.functions.numbers import is_finite
-from pipwise.functions.sql import aggregate, constant_table, extend, literal, named, quoted
-from pipwise.operators.risk import tail_risk
+from pipwise.functions.sql import aggregate, constant_table, extend, literal, quoted
+from pipwise.operators.risk import level_column, risk_profile
 from pipwise.plans.blocks import UP_TO_HERE, over
-from pipwise.plans.joins import side_by_side, with_group_values
-from pipwise.runtime import together
 from pipwise.schemas import NET, PORTFOLIO
 
+Span = tuple[float | None, float | None]
+
 # Rows are hashed into this many lots for sampling; only the lots that hold a drawn row are shuffled.
 _SAMPLING_LOTS = 2**15
 
 
 def histogram(
-    df: DataFrame,
-    value: str,
-    bins: int,
-    count: str,
-    per_bin: Mapping[str, str] | None = None,
-    overall: Mapping[str, str] | None = None,
+    df: DataFrame, value: str, bins: int, count: str, per_bin: Mapping[str, str] | None = None, span: Span | None = None
 ) -> DataFrame:
-    """Equal-width bins from the least to the greatest finite `value`, empty ones too; no rows without values.
+    """Equal-width bins from the least to the greatest `value`, empty ones too; no rows without values.
 
     A bin includes its left edge, and the last one the maximum as well. A single value gets a range of 0.5 either
-    side. `count` names the row count, `per_bin` adds aggregates per bin, and `overall` doubles that all rows repeat.
+    side. `count` names the row count and `per_bin` adds aggregates. Passing the extremes as `span` saves a scan.
     """
-    if bins < 1:
-        raise ValueError("a histogram needs at least one bin")
-    per_bin, overall = per_bin or {}, overall or {}
-    rows = df.filter(is_finite(value))
-    low, high, *markers = rows.selectExpr(f"min({value})", f"max({value})", *overall.values()).collect()[0]
+    low, high = span or df.selectExpr(*_extremes(value)).collect()[0]
     edges = _edges(low or 0.0, high or 0.0, bins)
     edge = f"array({', '.join(map(literal, edges))})"
     frame = df.sparkSession.range(0 if low is None else bins, numPartitions=1).selectExpr(
         "int(id + 1) AS bin_number", f"{edge}[id] AS left_edge", f"{edge}[id + 1] AS right_edge"
     )
-    binned = extend(rows, {"bin_number": _bin_number(value, edges, 1, bins)})
-    table = side_by_side([frame, aggregate(binned, ["bin_number"], {count: "count(*)", **per_bin})], ["bin_number"])
-    constants = {name: f"double({literal(marker)})" for name, marker in zip(overall, markers)}
-    return extend(table, {count: f"coalesce({count}, 0)"} | constants)
+    binned = extend(df, {"bin_number": f"IF({is_finite(value)}, {_bin_number(value, edges, 1, bins)}, 0)"})
+    filled = aggregate(binned, ["bin_number"], {count: "count(*)", **(per_bin or {})})
+    return extend(frame.join(F.broadcast(filled), "bin_number", "left"), {count: f"coalesce({count}, 0)"})
+
+
+def _extremes(value: str) -> list[str]:
+    return [f"{extreme}(IF({is_finite(value)}, {value}, NULL))" for extreme in ("min", "max")]
+
+
+def _constants(values: Mapping[str, float | None]) -> dict[str, str]:
+    return {name: f"double({literal(value)})" for name, value in values.items()}
 
 
 def _edges(low: float, high: float, bins: int) -> list[float]:
+    if bins < 1:
+        raise ValueError("a histogram needs at least one bin")
     if low == high:
         low, high = low - 0.5, high + 0.5
     return [low + index * ((high - low) / bins) for index in range(bins)] + [float(high)]
@@ -69,27 +69,26 @@ def _bin_number(value: str, edges: Sequence[float], first: int, last: int) -> st
 
 def pnl_histogram(trades: DataFrame, bins: int = 20) -> DataFrame:
     """The distribution of net profit per trade, with its mean."""
-    return histogram(trades, NET, bins, "trades", overall={"mean_net_pnl_usd": f"avg({NET})"})
+    low, high, mean = trades.selectExpr(*_extremes(NET), f"avg({NET})").collect()[0]
+    return extend(histogram(trades, NET, bins, "trades", span=(low, high)), _constants({"mean_net_pnl_usd": mean}))
 
 
-def tail_histogram(scenarios: DataFrame, pnl: str = PORTFOLIO, bins: int = 40, level: int = 95) -> DataFrame:
-    """The distribution of scenario profit with its risk markers. Bins that start at or below the cut-off are tail."""
-    markers = {name: scenario_measures(pnl)[name] for name in ("expected_pnl_usd", "loss_probability_pct")}
-    parts = together(
-        scenarios.sparkSession,
-        bins=lambda: histogram(scenarios, pnl, bins, "scenarios", overall=markers),
-        tail=lambda: tail_risk(scenarios, pnl, [level]).select("cutoff_usd", "cvar_usd"),
-    )
-    return with_group_values(parts["bins"], parts["tail"]).selectExpr(
-        "bin_number",
-        "left_edge",
-        "right_edge",
-        "scenarios",
-        "left_edge <= cutoff_usd AS is_tail",
-        *markers,
-        "cutoff_usd",
-        *named({f"cvar_{level}_usd": "cvar_usd"}),
-    )
+def tail_histogram(
+    scenarios: DataFrame, pnl: str = PORTFOLIO, bins: int = 40, level: float = 95, profile: DataFrame | None = None
+) -> DataFrame:
+    """The distribution of scenario profit with its risk markers. Bins that start at or below the cut-off are tail.
+
+    Given the scenarios' `risk_profile`, this takes a single scan.
+    """
+    figures = (risk_profile(scenarios, pnl, [level]) if profile is None else profile).collect()[0]
+    markers = {
+        "expected_pnl_usd": figures.expected_pnl_usd,
+        "loss_probability_pct": figures.loss_probability_pct,
+        "cutoff_usd": figures[level_column("cutoff", level)],
+        level_column("cvar", level): figures[level_column("cvar", level)],
+    }
+    table = histogram(scenarios, pnl, bins, "scenarios", span=(figures.worst_pnl_usd, figures.best_pnl_usd))
+    return extend(table, {"is_tail": f"left_edge <= {literal(markers['cutoff_usd'])}"} | _constants(markers))
 
 
 def risk_return(scenarios: DataFrame, risk: str = "vol_shock", pnl: str = PORTFOLIO, bins: int = 20) -> DataFrame:
@@ -114,7 +113,7 @@ def uniform_sample(df: DataFrame, size: int, seed: int = 0) -> DataFrame:
         drawn[sizes["_lot"][index]].append(place - starts[index])
 
     draws = constant_table(df.sparkSession, drawn.items(), {"_lot": "int", "_places": "array<bigint>"})
-    distinct = aggregate(rows.join(draws, "_lot"), ["_lot", "_places", *columns], {"_copies": "count(*)"})
+    distinct = aggregate(rows.join(F.broadcast(draws), "_lot"), ["_lot", "_places", *columns], {"_copies": "count(*)"})
     placed = extend(distinct, {"_end": f"sum(_copies) {over(['_lot'], columns, UP_TO_HERE)}"})
     hits = "filter(_places, place -> place >= _end - _copies AND place < _end)"
     return placed.selectExpr(*columns, f"explode({hits}) AS _place").drop("_place")

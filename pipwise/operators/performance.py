@@ -66,14 +66,16 @@ def pnl_statistics(trades: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return side_by_side([sums, _median(trades, by)], by).select(*by, *_OUTCOMES, *totals, "median_net_pnl_usd", *_SIDES)
 
 
-def performance_summary(trades: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """The sixteen headline figures, from trade counts to maximum drawdown."""
+def performance_summary(trades: DataFrame, by: Sequence[str] = (), curve: DataFrame | None = None) -> DataFrame:
+    """The sixteen headline figures, from trade counts to maximum drawdown. A finished equity `curve` saves a sort."""
+
+    def deepest_fall() -> DataFrame:
+        if curve is None:
+            return max_drawdown(trades, by).select(*by, "max_drawdown_usd")
+        return aggregate(curve, by, {"max_drawdown_usd": "abs(min(drawdown_usd))"})
+
     sums = aggregate(trades, by, trade_measures(*_OUTCOMES, "win_rate_pct", *_SIDES, "profit_factor", **_TOTALS))
-    ordered = together(
-        trades.sparkSession,
-        median=lambda: _median(trades, by),
-        drawdown=lambda: max_drawdown(trades, by).select(*by, "max_drawdown_usd"),
-    )
+    ordered = together(trades.sparkSession, median=lambda: _median(trades, by), drawdown=deepest_fall)
     return side_by_side([sums, *ordered.values()], by).select(
         *by, *_OUTCOMES, "win_rate_pct", *_TOTALS, "median_net_pnl_usd", *_SIDES, "profit_factor", "max_drawdown_usd"
     )
@@ -162,7 +164,7 @@ def rolling_performance(trades: DataFrame, by: Sequence[str], days: int = 30) ->
 def approx_pnl_quantiles(
     trades: DataFrame, by: Sequence[str], percentiles: Sequence[int] = (5, 25, 50, 75, 95), accuracy: int = 1000
 ) -> DataFrame:
-    """Percentiles of net profit from a sketch, in one pass. Each is off by about 1 / `accuracy` of the ranks at most."""
+    """Percentiles of net profit from a sketch, in one pass. Each is off by at most 1 / `accuracy` of the ranks."""
     probabilities = ", ".join(literal(percentile / 100) for percentile in percentiles)
     sketch = f"percentile_approx({NET}, array({probabilities}), {int(accuracy)})"
     estimates = aggregate(with_keys(trades, by), by, {"_trades": "count(*)", "_estimates": sketch})

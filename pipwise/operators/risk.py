@@ -42,12 +42,13 @@ def tail_probability(level: float) -> Fraction:
     return 1 - as_probability(level)
 
 
-def _suffix(level: float) -> str:
-    return f"{level:g}".replace(".", "_")
+def level_column(measure: str, level: float) -> str:
+    """The name of a measure's column at a level, such as var_95_usd or cvar_97_5_usd."""
+    return f"{measure}_{level:g}_usd".replace(".", "_")
 
 
 def _tail(level: float) -> str:
-    return f"tail_{_suffix(level)}"
+    return level_column("tail", level)
 
 
 def _tail_probabilities(levels: Sequence[float]) -> dict[str, Fraction]:
@@ -59,25 +60,26 @@ def _tail_mean(level: float, column: str) -> str:
 
 
 def metric_labels(levels: Sequence[float] = LEVELS) -> dict[str, str]:
-    """The columns of `risk_profile` in order, with their labels in reports."""
+    """The metrics of `risk_profile` in order, with their labels in reports."""
     labels = dict(_METRIC_LABELS)
     for level in levels:
-        labels[f"var_{_suffix(level)}_usd"] = f"VaR {level:g} Percent USD"
-        labels[f"cvar_{_suffix(level)}_usd"] = f"CVaR {level:g} Percent USD"
+        labels[level_column("var", level)] = f"VaR {level:g} Percent USD"
+        labels[level_column("cvar", level)] = f"CVaR {level:g} Percent USD"
     return labels
 
 
 def risk_profile(
     scenarios: DataFrame, pnl: str = PORTFOLIO, levels: Sequence[float] = LEVELS, by: Sequence[str] = ()
 ) -> DataFrame:
-    """All risk metrics side by side: the statistics of `pnl`, then VaR and CVaR at each level."""
-    figures = {"median_pnl_usd": "middle.cutoff"}
+    """All risk metrics side by side: the statistics of `pnl`, VaR and CVaR at each level, then the cut-offs."""
+    cutoffs = {level_column("cutoff", level): f"{_tail(level)}.cutoff" for level in levels}
+    figures = {"median_pnl_usd": "middle.cutoff"} | cutoffs
     for level in levels:
-        figures[f"var_{_suffix(level)}_usd"] = as_loss(f"{_tail(level)}.cutoff")
-        figures[f"cvar_{_suffix(level)}_usd"] = as_loss(_tail_mean(level, pnl))
+        figures[level_column("var", level)] = as_loss(f"{_tail(level)}.cutoff")
+        figures[level_column("cvar", level)] = as_loss(_tail_mean(level, pnl))
     ranks = quantiles(scenarios, pnl, {"middle": MEDIAN} | _tail_probabilities(levels), by, sums=[pnl])
     parts = [aggregate(scenarios, by, scenario_measures(pnl)), ranks.selectExpr(*by, *named(figures))]
-    return side_by_side(parts, by).select(*by, *metric_labels(levels))
+    return side_by_side(parts, by).select(*by, *metric_labels(levels), *cutoffs)
 
 
 def scenario_statistics(scenarios: DataFrame, pnl: str = PORTFOLIO, by: Sequence[str] = ()) -> DataFrame:
@@ -265,15 +267,15 @@ def historical_var(trades: DataFrame, by: Sequence[str], levels: Sequence[float]
     for level in levels:
         tail = f"filter(_days, profit -> profit <= {_tail(level)})"
         tail_mean = f"try_divide(aggregate({tail}, 0D, (so_far, profit) -> so_far + profit), size({tail}))"
-        figures[f"var_{_suffix(level)}_usd"] = as_loss(_tail(level))
-        figures[f"cvar_{_suffix(level)}_usd"] = as_loss(tail_mean)
+        figures[level_column("var", level)] = as_loss(_tail(level))
+        figures[level_column("cvar", level)] = as_loss(tail_mean)
     return history.selectExpr(*by, *statistics, *named(figures))
 
 
 def var_backtest(trades: DataFrame, by: Sequence[str], level: float = 95, days: int = 20) -> DataFrame:
     """Each day's profit against the VaR of the `days` trading days before it. A breach is a greater loss, in cents."""
     window = over(by, ["exit_date"], f"ROWS BETWEEN {int(days)} PRECEDING AND 1 PRECEDING")
-    var = f"var_{_suffix(level)}_usd"
+    var = level_column("var", level)
     return (
         extend(_daily_profit(trades, by), {"_days": f"sort_array(collect_list({NET}) {window})"})
         .filter(f"size(_days) = {int(days)}")

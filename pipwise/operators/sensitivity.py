@@ -10,6 +10,7 @@ from pipwise.errors import ConstantFactorError
 from pipwise.functions.regression import ONE_PERCENT, LineFit, classify_relationship, varies
 from pipwise.functions.sql import aggregate, aggregate_rows, extend, literal, quoted
 from pipwise.plans.blocks import over
+from pipwise.runtime import freeze
 from pipwise.schemas import PORTFOLIO, RISK_FACTORS
 
 # Correlations that agree to this many decimals tie for dominance.
@@ -36,13 +37,6 @@ def constant_factors(
     return aggregate_rows(scenarios, by, lines)
 
 
-def require_varying_factors(scenarios: DataFrame, factors: Mapping[str, str] = RISK_FACTORS) -> None:
-    """Stop if a factor has fewer than two distinct values."""
-    constant = [row.risk_factor for row in constant_factors(scenarios, factors).filter("is_constant").collect()]
-    if constant:
-        raise ConstantFactorError(f"too few distinct values to fit a sensitivity to {', '.join(constant)}")
-
-
 def factor_regression(
     scenarios: DataFrame,
     factors: Mapping[str, str] = RISK_FACTORS,
@@ -78,7 +72,8 @@ def factor_correlation(
 def rank_factors(fits: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Put `position` first: by absolute correlation, undefined ones last, ties by name."""
     strength = f"round(abs(correlation), {_NOISE_DECIMALS}) DESC NULLS LAST"
-    return fits.selectExpr(f"row_number() {over(by, [strength, 'risk_factor'])} AS position", *map(quoted, fits.columns))
+    position = f"row_number() {over(by, [strength, 'risk_factor'])} AS position"
+    return fits.selectExpr(position, *map(quoted, fits.columns))
 
 
 def stress_sensitivity(
@@ -88,9 +83,7 @@ def stress_sensitivity(
     by: Sequence[str] = (),
     strict: bool = False,
 ) -> DataFrame:
-    """The factors ranked and labelled by their hold on `pnl`. A constant factor gets nulls, or stops a `strict` run."""
-    if strict:
-        require_varying_factors(scenarios, factors)
+    """The factors ranked and labelled by their hold on `pnl`. A constant one gets nulls, or stops a `strict` run."""
     fits = extend(factor_regression(scenarios, factors, [pnl], by), classify_relationship("correlation"))
     table = fits.select(
         *by,
@@ -102,7 +95,13 @@ def stress_sensitivity(
         "intercept_usd",
         "r_squared",
     )
-    return rank_factors(table, by)
+    ranked = rank_factors(table, by)
+    if strict:
+        ranked = freeze(ranked)
+        unfitted = ranked.filter("intercept_usd IS NULL").selectExpr("collect_set(risk_factor)").collect()[0][0]
+        if constant := [label for label in factors.values() if label in unfitted]:
+            raise ConstantFactorError(f"too few distinct values to fit a sensitivity to {', '.join(constant)}")
+    return ranked
 
 
 def top_factor(ranked: DataFrame) -> DataFrame:

@@ -20,7 +20,7 @@ STRATEGY = ("strategy_name",)
 def equity_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole book's equity, peak and drawdown, trade by trade: published as CSV and read back from there."""
     with publish(spark, scratch_folder(spark, "equity")) as release:
-        curve = write_equity_curve(release, tables.trades(spark, data_dir))
+        curve = write_equity_curve(release, equity.equity_curve(tables.trades(spark, data_dir)))
     return release.read(EQUITY_CURVE, dict(curve.dtypes))
 
 

@@ -4,7 +4,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pipwise.jobs import analysis, audit, corrections, daily_profit, dashboard, normalize, performance, risk, trade_files
+from pipwise.jobs import (
+    analysis,
+    audit,
+    corrections,
+    daily_profit,
+    dashboard,
+    normalize,
+    performance,
+    risk,
+    trade_files,
+)
 from pipwise.jobs.arrivals import batch_ends
 from pipwise.jobs.common import Inputs
 from pipwise.operators import reporting

@@ -25,7 +25,7 @@ def risk_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def risk_metrics_by_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twelve portfolio risk metrics of each risk run."""
-    return risk.risk_profile(tables.scenarios(spark, data_dir), by=RUN)
+    return risk.risk_profile(tables.scenarios(spark, data_dir), by=RUN).select(*RUN, *risk.metric_labels())
 
 
 def value_at_risk(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -26,8 +26,8 @@ def stream_trade_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_normalize_trades(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trades normalized to USD as they are logged."""
-    normalized = _backfill(spark, data_dir, "trade_log", trades.normalize)
-    return normalized.select("trade_id", "pair_name", "strategy_name", "direction", "exit_time", "logged_at", *USD_AMOUNTS)
+    table = _backfill(spark, data_dir, "trade_log", trades.normalize)
+    return table.select("trade_id", "pair_name", "strategy_name", "direction", "exit_time", "logged_at", *USD_AMOUNTS)
 
 
 def stream_latest_trades(spark: SparkSession, data_dir: str) -> DataFrame:

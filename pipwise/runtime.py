@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import NamedTuple, TypeVar
@@ -16,8 +16,15 @@ from pipwise.errors import PipwiseError
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-# Long-running streams checkpoint in every batch, so Spark should clear the checkpoints it no longer needs.
-_SESSION_DEFAULTS = {"spark.ui.enabled": "false", "spark.cleaner.referenceTracking.cleanCheckpoints": "true"}
+_SESSION_DEFAULTS = {
+    "spark.ui.enabled": "false",
+    # Live jobs checkpoint in every batch, so Spark should clear the checkpoints it no longer needs.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A job or a micro-batch generates several hundred classes, and most of them recur.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+}
+
+_LOTS_PER_FOLDER = 8
 
 T = TypeVar("T")
 
@@ -83,10 +90,25 @@ def cores(spark: SparkSession) -> int:
     return spark.sparkContext.defaultParallelism
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Give every core a share of a scan that has fewer splits than cores. Larger inputs aren't shuffled."""
+def file_count(df: DataFrame) -> int:
+    """How many files `df` reads. Unlike `inputFiles`, this doesn't fetch their names one by one."""
+    return len(df._jdf.inputFiles())
+
+
+def spread(df: DataFrame, splits_per_core: int = 1) -> DataFrame:
+    """Share out the rows of a file scan that has too few splits to keep the cores busy. Others aren't shuffled."""
     slots = cores(df.sparkSession)
-    return df.repartition(slots) if df.rdd.getNumPartitions() < slots else df
+    is_small_scan = file_count(df) > 0 and df.rdd.getNumPartitions() < splits_per_core * slots
+    return df.repartition(slots) if is_small_scan else df
+
+
+def gather(df: DataFrame, folders: Sequence[str]) -> DataFrame:
+    """Arrange rows for a write partitioned by the columns `folders`, so that each folder gets few files.
+
+    Every folder is dealt into a few lots. Adaptive execution then merges small lots and splits large ones.
+    """
+    dealt = df.selectExpr("*", f"pmod(hash(*), {_LOTS_PER_FOLDER}) AS _lot")
+    return dealt.hint("rebalance", *folders, "_lot").drop("_lot")
 
 
 def together(spark: SparkSession, **steps: Callable[[], T]) -> dict[str, T]:

@@ -20,6 +20,11 @@ from pipwise.runtime import freeze, spread
 from pipwise.schemas import Dataset
 from pipwise.sources import filesystem
 
+# In a table of fewer splits per core, one file could be a large share of all lines, so the lines are shared out.
+_SPLITS_PER_CORE = 8
+
+_OWN_PATH = "_metadata.file_path"
+
 
 def absent_headers(dataset: Dataset) -> str:
     """The required names that a file's `header` lacks."""
@@ -70,7 +75,8 @@ class TableDelivery(Delivery):
         """Split the texts into lines, and the lines into cells."""
         files = self.files.selectExpr("file_id", "content", *named(per_file))
         lines = files.selectExpr("file_id", *per_file, f"posexplode({cells.lines('content')}) AS (line_index, line)")
-        return spread(lines.filter("line_index > 0")).selectExpr("file_id", *per_file, f"{cells.cells('line')} AS cells")
+        records = spread(lines.filter("line_index > 0"), _SPLITS_PER_CORE)
+        return records.selectExpr("file_id", *per_file, f"{cells.cells('line')} AS cells")
 
 
 @dataclass(frozen=True)
@@ -84,11 +90,11 @@ class FolderDelivery(Delivery):
         """Find the header of every file at `location`. Files are numbered from 1 in the order of their paths."""
         text = spark.read.option("recursiveFileLookup", True).text(filesystem.require(spark, location))
         first_split = text.filter(r"_metadata.file_block_start = 0 AND value RLIKE '[^\\x00-\\x20]'").selectExpr(
-            f"{_file_key('_metadata.file_path')} AS content", "value", "monotonically_increasing_id() AS line_order"
+            _as_content(_OWN_PATH), "value", "monotonically_increasing_id() AS line_order"
         )
         first_lines = aggregate(first_split, ["content"], {"first_line": "min_by(value, line_order)"})
         paths = constant_table(spark, ([path] for path in text.inputFiles()), {"path": "string"})
-        listed = freeze(side_by_side([paths.selectExpr(f"{_file_key('path')} AS content"), first_lines], ["content"]))
+        listed = freeze(side_by_side([paths.selectExpr(_as_content("path")), first_lines], ["content"]))
         files = number_rows(listed, ["content"], name="file_id").selectExpr(
             "file_id",
             f"{literal(dataset.name)} AS dataset_name",
@@ -104,11 +110,11 @@ class FolderDelivery(Delivery):
         columns = [f"cell{index}" for index in range(width)]
         reader = self.files.sparkSession.read.options(header=True, escape='"', recursiveFileLookup=True)
         rows = reader.schema(", ".join(f"{name} string" for name in columns)).csv(self.location)
-        rows = rows.selectExpr(f"{_file_key('_metadata.file_path')} AS content", f"array({', '.join(columns)}) AS cells")
+        rows = rows.selectExpr(_as_content(_OWN_PATH), f"array({', '.join(columns)}) AS cells")
         files = self.files.selectExpr("content", "file_id", *named(per_file))
         return join_lookup(rows, files, ["content"]).select("file_id", *per_file, "cells")
 
 
-def _file_key(uri: str) -> str:
-    """One spelling for 'file:/a' and 'file:///a'."""
-    return f"replace({uri}, ':///', ':/')"
+def _as_content(uri: str) -> str:
+    """A file's path as its `content`, with one spelling for 'file:/a' and 'file:///a'."""
+    return f"replace({uri}, ':///', ':/') AS content"

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pipwise.errors import MissingSourceError
+from pipwise.runtime import gather
 from pipwise.sources import filesystem
 from pipwise.sources.csv_tables import read_table, write_table
 
@@ -24,7 +25,7 @@ _FINISHED = "_FINISHED"
 
 @dataclass(frozen=True)
 class Release:
-    """The folder of one run. `tables` holds what this process wrote there, by name and at full precision."""
+    """The folder of one run. `tables` holds the results of the job that wrote it, by name and at full precision."""
 
     spark: SparkSession
     folder: str
@@ -34,29 +35,31 @@ class Release:
         """Where the output `name` lies."""
         return f"{self.folder}/{name}"
 
+    def note(self, name: str, df: DataFrame) -> DataFrame:
+        """Add `df` to `tables` without writing it, and return it."""
+        self.tables[name] = df
+        return df
+
     def write(self, name: str, df: DataFrame, order: Sequence[str] = (), hide: Sequence[str] = ()) -> DataFrame:
         """Write a table of any size as CSV, sorted by `order` and without the columns in `hide`. Returns `df`."""
         # The last key lets the sort share out a mass of equal rows.
         rows = df.orderBy(*order, F.spark_partition_id()) if order else df
         write_table(rows.drop(*hide), self.location(name))
-        self.tables[name] = df
-        return df
+        return self.note(name, df)
 
     def write_small(
         self, name: str, df: DataFrame, order: Sequence[str] = (), hide: Sequence[str] = (), decimals: int | None = None
     ) -> DataFrame:
-        """Like `write`, but into one file, for a table whose size doesn't grow with the input."""
-        rows = df.repartition(1)
+        """Like `write`, but into one file, for an aggregate whose size doesn't grow with the input."""
+        rows = df.coalesce(1)
         write_table((rows.sortWithinPartitions(*order) if order else rows).drop(*hide), self.location(name), decimals)
-        self.tables[name] = df
-        return df
+        return self.note(name, df)
 
     def write_parquet(self, name: str, df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-        """Write Parquet and return it read back. Rebalancing gives a folder few files, and a large one many tasks."""
-        rows = df.hint("rebalance", *partition_by) if partition_by else df
+        """Write Parquet and return it read back."""
+        rows = gather(df, partition_by) if partition_by else df
         rows.write.partitionBy(*partition_by).parquet(self.location(name))
-        self.tables[name] = self.spark.read.schema(df.schema).parquet(self.location(name))
-        return self.tables[name]
+        return self.note(name, self.spark.read.schema(df.schema).parquet(self.location(name)))
 
     def read(self, name: str, types: Mapping[str, str]) -> DataFrame:
         """Read columns of a CSV output back from its files."""

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from bisect import bisect_left
 from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,11 +17,10 @@ from pyspark.sql.types import StructType
 
 from pipwise.errors import MissingSourceError
 from pipwise.functions.sql import aggregate, empty_table, extend, quoted
-from pipwise.runtime import cached, cores
+from pipwise.runtime import cached, cores, gather
 from pipwise.sources import filesystem
 
 _PART = "part"
-_COMMIT = "commit-"
 _DATA = "data-"
 
 
@@ -40,10 +40,10 @@ class StoredTable:
     def __init__(self, spark: SparkSession, location: str) -> None:
         self.spark = spark
         self.location = str(location)
-        commits = filesystem.names_in(spark, self.location, _COMMIT)
+        commits = _count_commits(spark, self.location)
         if not commits:
             raise MissingSourceError(f"no table at {location}")
-        self._state = json.loads(filesystem.read_text(spark, f"{location}/{commits[-1]}"))
+        self._state = json.loads(filesystem.read_text(spark, _commit_file(self.location, commits - 1)))
 
     @classmethod
     def open_or_create(
@@ -140,7 +140,7 @@ class StoredTable:
     def _write(self, rows: DataFrame) -> dict[str, list[str]]:
         folder = f"{_DATA}{uuid.uuid4().hex}"
         rows = extend(rows, {_PART: self._state["partition"]})
-        rows = rows.repartition(cores(self.spark), _PART) if self._state["small"] else rows.hint("rebalance", _PART)
+        rows = rows.repartition(cores(self.spark), _PART) if self._state["small"] else gather(rows, [_PART])
         rows.write.partitionBy(_PART).parquet(f"{self.location}/{folder}")
         written = filesystem.names_in(self.spark, f"{self.location}/{folder}", f"{_PART}=")
         return {name.removeprefix(f"{_PART}="): [folder] for name in written}
@@ -152,4 +152,16 @@ class StoredTable:
 
 
 def _commit_file(location: str, number: int) -> str:
-    return f"{location}/{_COMMIT}{number:012d}.json"
+    return f"{location}/commit-{number:012d}.json"
+
+
+def _count_commits(spark: SparkSession, location: str) -> int:
+    """Commits are numbered from 0 without gaps, so a search finds the end without listing a long history."""
+
+    def is_absent(number: int) -> bool:
+        return not filesystem.exists(spark, _commit_file(location, number))
+
+    reach = 1
+    while not is_absent(reach):
+        reach *= 2
+    return bisect_left(range(reach), True, key=is_absent)

@@ -45,8 +45,10 @@ def monitor(log: DataFrame, folder: str, every: str | None = None, days_per_part
 
     def update(batch: DataFrame, batch_id: int) -> None:
         touched = batch.select(*_STRATEGY_DAY).distinct()
-        done = together(spark, store=lambda: history.append(batch, batch_id), periods=lambda: history.partitions_of(batch))
-        replayed = join_lookup(history.read(done["periods"]), touched, _STRATEGY_DAY, "left_semi")
+        periods = together(
+            spark, store=lambda: history.append(batch, batch_id), periods=lambda: history.partitions_of(batch)
+        )["periods"]
+        replayed = join_lookup(history.read(periods), touched, _STRATEGY_DAY, "left_semi")
         new_days = freeze(summarize_path(in_closing_order(replayed, _STRATEGY_DAY), NET))
         other_days = (
             days.read_near(new_days)

@@ -6,14 +6,13 @@ import math
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pipwise.runtime import cores
+from pipwise.runtime import cores, file_count
 from pipwise.schemas import TABLE_SCHEMAS
 from pipwise.sources import filesystem, tables
 
 # The column that tells in which order each table's rows arrived.
 ARRIVAL_ORDER = {
     "trade_log": "logged_at",
-    "trade_corrections": "logged_at",
     "price_bars": "received_at",
     "risk_scenarios": "scenario_id",
     "source_files": "received_at",
@@ -21,8 +20,8 @@ ARRIVAL_ORDER = {
 
 
 def watch(spark: SparkSession, landing: str, table: str, files_per_batch: int | None = None) -> DataFrame:
-    """The Parquet files that appear below `landing`, as a stream with the declared schema of `table`."""
-    reader = spark.readStream.schema(TABLE_SCHEMAS[table]).option("recursiveFileLookup", True)
+    """The Parquet files that appear in `landing`, as a stream with the declared schema of `table`."""
+    reader = spark.readStream.schema(TABLE_SCHEMAS[table])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(str(landing))
@@ -35,7 +34,7 @@ def replay(spark: SparkSession, data_dir: str, table: str, landing: str, batches
     arrival, into files in the new folder `landing`.
     """
     rows = tables.load(spark, data_dir, table)
-    if (files := len(rows.inputFiles())) >= max(batches, 2):
+    if (files := file_count(rows)) >= max(batches, 2):
         return watch(spark, tables.location(data_dir, table), table, files // batches)
     pieces = batches * math.ceil(cores(spark) / batches)
     numbered = rows.selectExpr("*", "_metadata.row_index AS _row")

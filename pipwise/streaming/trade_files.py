@@ -59,8 +59,8 @@ def ingest(source_files: DataFrame, folder: str, every: str | None = None) -> Li
                 name: lambda name=name, rows=rows: tables[name].append(rows, batch_id)
                 for name, rows in _outputs(delivery, records).items()
             }
-            entries = together(spark, entries=lambda: freeze(_entries(arrivals, delivery, records)), **appends)["entries"]
-        ledger.merge(entries, _settle, batch_id)
+            done = together(spark, entries=lambda: freeze(_entries(arrivals, delivery, records)), **appends)
+        ledger.merge(done["entries"], _settle, batch_id)
 
     trade_files = source_files.filter(f"dataset_name = {literal(TRADES.name)}")
     return each_batch(trade_files, load, ledger, folder, every)

@@ -41,7 +41,8 @@ def run_sql(data_dir, sql):
 def read_csv_folder(folder, **options):
     """The files of a written table in name order, read by pandas."""
     files = sorted(Path(str(folder).removeprefix("file:")).glob("*.csv"))
-    return pd.concat([pd.read_csv(file, float_precision="round_trip", **options) for file in files], ignore_index=True)
+    parts = [pd.read_csv(file, float_precision="round_trip", **options) for file in files]
+    return pd.concat([part for part in parts if len(part)], ignore_index=True)
 
 
 def plan_of(df, mode="formatted"):

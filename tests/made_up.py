@@ -25,7 +25,7 @@ _ARROW_TYPES = {
 
 AWKWARD_NAMES = [
     "", " ", "NA", "null", " padded ", "a,b", 'say "hi"', "back\\slash\\", "two\nlines", "cr\r\nlf", "#hash", "it's",
-    "${env:HOME}", "Marée", "Marée", "Ｋite", "Kite \U0001fa81", "x" * 5000, None,
+    "${env:HOME}", "Mar\u00e9e", "Mare\u0301e", "\uff2bite", "Kite \U0001fa81", "x" * 5000, None,
 ]
 
 
@@ -119,7 +119,8 @@ def csv_text(dataset, rows, columns=None, line_end="\n"):
         return '"' + text.replace('"', '""') + '"' if set(text) & set(',"') else text
 
     columns = columns or list(dataset.headers)
-    lines = [[dataset.headers.get(name, name) for name in columns], *([row.get(name) for name in columns] for row in rows)]
+    lines = [[dataset.headers.get(name, name) for name in columns]]
+    lines += [[row.get(name) for name in columns] for row in rows]
     return "".join(",".join(map(cell, line)) + line_end for line in lines)
 
 
@@ -153,10 +154,10 @@ def _random_trade(rng, trade_id):
     row = trade(
         trade_id,
         minute=rng.choice([rng.uniform(-70000, 30000), rng.uniform(0, 600), 150 + rng.random() / 60]),
-        pair_name=rng.choice([pair, pair, pair.lower(), f" {pair}\t　"]),
+        pair_name=rng.choice([pair, pair, pair.lower(), f"\u00a0{pair}\t\u3000"]),
         strategy_name=rng.choice(["Hot", "Hot", f"S{rng.randrange(25)}", rng.choice(AWKWARD_NAMES)]),
         signal_type=rng.choice(["BUY", "STRONG_BUY", "SELL", "STRONG_SELL", "SELL ", None]),
-        direction=rng.choice(["LONG", "SHORT", " long\n", "ſhort"]),
+        direction=rng.choice(["LONG", "SHORT", " long\n", "\u017fhort"]),
         entry_price=price,
         exit_price=price * (1 + rng.gauss(0.0002, 0.002)),
         position_size=rng.choice([1e3, 1e5]),
@@ -171,7 +172,7 @@ def _trades(rng):
     numbers = [None, NAN, INF, -INF, 0.0, -0.0, -1.0]
     faults = dict.fromkeys(["entry_price", "exit_price", "position_size", "commission"], numbers)
     faults |= dict.fromkeys(["trade_id", "entry_time", "exit_time"], [None])
-    faults |= {"pair_name": ["EUR/GBP", "eur / usd", " ", None], "direction": ["FLAT", "flät", None]}
+    faults |= {"pair_name": ["EUR/GBP", "eur / usd", " ", None], "direction": ["FLAT", "fl\u00e4t", None]}
     faults |= {"pnl": [None, NAN, INF], "pnl_pips": [NAN], "holding_days": [NAN]}
     rows = _spoil(rng, [_random_trade(rng, rng.choice([7, *rng.sample(range(300), 5)])) for _ in range(420)], faults)
     rows += [trade(900 + n, net=-7, strategy_name=f"Tied{n}", signal_type="STRONG_BUY") for n in range(20)]
@@ -196,7 +197,8 @@ def _corrections(rng):
 
 def _bars(rng):
     rows = []
-    for feed, pair, count in [(1, "EUR/USD", 260), (2, "EUR/USD", 70), (1, "USD/JPY", 60), (2, "eur/usd　", 5), (3, "", 2)]:
+    series = [(1, "EUR/USD", 260), (2, "EUR/USD", 70), (1, "USD/JPY", 60), (2, "eur/usd\u3000", 5), (3, "", 2)]
+    for feed, pair, count in series:
         hour, close = -rng.randrange(300), 1.25 if pair != "USD/JPY" else 128.0
         for _ in range(count):
             hour += rng.choice([1] * 12 + [0.25, 1.0001, 2, 49])
@@ -204,7 +206,8 @@ def _bars(rng):
             rows.append(bar(hour, close, feed_id=feed, pair_name=pair, volume=float(rng.randrange(500))))
             if rng.random() < 0.15:
                 later = rows[-1]["received_at"] + timedelta(days=rng.choice([0, 30]))
-                rows.append(rows[-1] | {"close_price": close * rng.choice([1, 1.001]), "open_price": close, "received_at": later})
+                restated = {"close_price": close * rng.choice([1, 1.001]), "open_price": close, "received_at": later}
+                rows.append(rows[-1] | restated)
     faults = {"bar_time": [None], "pair_name": [None], "close_price": [0.0, -1.0, NAN], "volume": [None, INF]}
     rows = _spoil(rng, rows, faults) + [bar(hour, 0.5, feed_id=4, pair_name="AUD/USD") for hour in range(40)]
     rows += [bar(2)] * 200
@@ -234,7 +237,9 @@ def _scenarios(rng):
 
 def _files(rng, log, bars, scenarios):
     garbled = {
-        "double": ["1d", "Infinity", "1e999", "0x10", "1,5", " NA", " ", "NA", "nan", " 1.5 ", "+.5e1", "2.", "\t1", "١"],
+        "double": [
+            "1d", "Infinity", "1e999", "0x10", "1,5", " NA", " ", "NA", "nan", " 1.5 ", "+.5e1", "2.", "\t1", "\u0661",
+        ],
         "bigint": ["1.0", "9223372036854775808", "+12", " -3 ", "N/A"],
         "boolean": ["yes", "1", "TRUE", " false ", "null"],
         "timestamp_ntz": [
@@ -250,13 +255,14 @@ def _files(rng, log, bars, scenarios):
         names = list(dataset.headers)
 
         def text(columns=None, line_end="\n", rows=rows, faults=faults, dataset=dataset):
-            return csv_text(dataset, _spoil(rng, [dict(row) for row in rng.sample(rows, 40)], faults, 0.06), columns, line_end)
+            records = _spoil(rng, [dict(row) for row in rng.sample(rows, 40)], faults, 0.06)
+            return csv_text(dataset, records, columns, line_end)
 
         first = dataset.fields[0].header
         variants = [
             text(),
             text([*rng.sample(names, len(names)), "Desk"]),
-            "﻿\r\n" + text(line_end="\r\n\r\n"),
+            "\ufeff\r\n" + text(line_end="\r\n\r\n"),
             text([*names, first]).replace(first, f'" {first}\t"', 1) + '1,2\n,,,\n"","NA"\n \n' + "9," * 40,
             text() + text(),
             text(names[1:]),
@@ -268,6 +274,7 @@ def _files(rng, log, bars, scenarios):
         ]
         texts += [(variant, dataset.name) for variant in variants]
     files = [delivered(10 + index, *text) for index, text in enumerate(texts)]
-    files += [files[0] | {"file_id": 1, "received_at": START + timedelta(days=9)}, files[0] | {"file_id": 2, "file_name": "b"}]
+    files += [files[0] | {"file_id": 1, "received_at": START + timedelta(days=9)}]
+    files += [files[0] | {"file_id": 2, "file_name": "b"}]
     files += [files[index] | {"file_id": 100 + copy} for copy, index in enumerate([1] * 15 + [5, 10])]
     return [*files, delivered(200, csv_text(TRADES, [trade()] * 2), "Trades")]

@@ -41,8 +41,8 @@ def test_sketched_profit_quantiles(data):
 
 
 def test_distinct_estimates(data):
-    exact = run_sql(data[1], "SELECT table_name, column_name, count(text), count(DISTINCT text) FROM @source_cells GROUP BY ALL")
-    wanted = sorted(tuple(row.values()) for row in exact.to_pylist())
+    exact = "SELECT table_name, column_name, count(text), count(DISTINCT text) FROM @source_cells GROUP BY ALL"
+    wanted = sorted(tuple(row.values()) for row in run_sql(data[1], exact).to_pylist())
     found = tuples(quality.approx_distinct_profile(*data))
     assert [row[:3] for row in found] == [row[:3] for row in wanted]
     assert [row[3] for row in found] == pytest.approx([row[3] for row in wanted], rel=0.05, abs=2)

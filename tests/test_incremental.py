@@ -77,9 +77,7 @@ def test_a_daily_refresh_revises_only_the_dates_of_late_trades(spark, tmp_path):
 
 def test_corrections_may_come_late_twice_and_around_a_stop(spark, tmp_path):
     def batch(*issued):
-        rows = [
-            trade(trade_id, net or 0, correction_id=number, is_cancelled=net is None) for number, trade_id, net in issued
-        ]
+        rows = [trade(key, net or 0, correction_id=number, is_cancelled=net is None) for number, key, net in issued]
         return frame(spark, "trade_corrections", rows)
 
     def book():
@@ -101,7 +99,7 @@ GOOD_FILE = csv_text(TRADES, [trade(1, 5), trade(2, pnl="tbd")])
 DELIVERIES = {
     "trade_log": (
         [trade(1, 10), trade(2, -4, 9 * DAY), trade(3, 7, 20 * DAY), trade(4, 1, strategy_name="Other"), trade(None)],
-        [trade(5, -30, 5), trade(2, 3, 9 * DAY - 1), trade(1, 10), trade(6, exit_time=None), trade(None, direction="?")],
+        [trade(5, -30, 5), trade(2, 3, 8 * DAY), trade(1, 10), trade(6, exit_time=None), trade(None, direction="?")],
     ),
     "price_bars": ([bar(5, 1.5), bar(1, feed_id=2**20)], [bar(1, 9.0), bar(5, 1.25), bar(2, feed_id=3)]),
     "risk_scenarios": (

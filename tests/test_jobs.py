@@ -28,7 +28,8 @@ TRADE_ROWS = [
     trade(5, pair_name="EUR/GBP"),
 ]
 BAR_ROWS = [bar(2, 1.3), bar(1, 1.2), bar(1, 1.2), bar(0, 0.6, pair_name="AUD/USD"), bar(3, volume=None)]
-SCENARIO_ROWS = [scenario(7 - n, 100 - 40 * n, (n / 100, n % 2, n % 3)) for n in range(7)] + [scenario(0, vol_shock="?")]
+SCENARIO_ROWS = [scenario(7 - n, 100 - 40 * n, (n / 100, n % 2, n % 3)) for n in range(7)]
+SCENARIO_ROWS += [scenario(0, vol_shock="?")]
 
 
 def write_csv_inputs(folder, trades=TRADE_ROWS, bars=BAR_ROWS, scenarios=SCENARIO_ROWS):
@@ -180,7 +181,7 @@ def test_the_trade_file_job_sets_aside_what_it_cannot_use(spark, tmp_path):
 def test_a_dashboard_refresh_leaves_no_stale_rows_and_reads_by_pair_and_month(spark, tmp_path):
     def refresh(*trades):
         sessions = [{"session_name": "Early", "open_hour": 0, "close_hour": 2}]
-        rows = (trades, [bar(), bar(pair_name="eur/usd　")], [scenario()], sessions)
+        rows = (trades, [bar(), bar(pair_name="eur/usd\u3000")], [scenario()], sessions)
         sources = [frame(spark, table, content) for table, content in zip(dashboard.SOURCE_TABLES, rows)]
         return dashboard.refresh(spark, *sources, str(tmp_path))
 
@@ -189,7 +190,7 @@ def test_a_dashboard_refresh_leaves_no_stale_rows_and_reads_by_pair_and_month(sp
     march = dashboard.read_month(spark, str(tmp_path), "trades", "EUR/USD", "2024-03")
     assert tuples(march, "trade_id") == [(1,)]
     assert "EURUSD" in next(line for line in plan_of(march).splitlines() if "PartitionFilters" in line)
-    assert dashboard.read_month(spark, str(tmp_path), "prices", "eur/usd　", "2024-03").count() == 1
+    assert dashboard.read_month(spark, str(tmp_path), "prices", "eur/usd\u3000", "2024-03").count() == 1
     linked = model["trades"].join(model["time_dimension"], "time_key", "left")
     assert tuples(linked, "trade_id", "hour_of_day", "session_name") == [(1, 0, "Early"), (2, 2, None), (3, None, None)]
 

@@ -124,13 +124,13 @@ def test_least_shortfall_is_as_good_as_a_grid_search(data):
     check_weights(models.min_cvar_weights(*data), valid_scenarios(data[1])[list(COMPONENTS)].to_numpy())
 
 
-@pytest.mark.parametrize("case", ["only gains", "idle position", "perfect hedge", "unlike sizes", "one row", "all zero"])
+@pytest.mark.parametrize("case", ["only gains", "idle position", "hedge", "unlike sizes", "one row", "all zero"])
 def test_least_shortfall_in_corner_cases(spark, case):
     noise = np.random.default_rng(4).normal(size=(90, 3))
     profits = {
         "only gains": noise + [9, 10, 10],
         "idle position": noise * [1, 0, 1],
-        "perfect hedge": noise[:, [0, 0, 1]] * [1, -2, 1] + 1,
+        "hedge": noise[:, [0, 0, 1]] * [1, -2, 1] + 1,
         "unlike sizes": noise * [1e6, 1, 1e3],
         "one row": noise[:1],
         "all zero": 0 * noise,
@@ -166,7 +166,8 @@ def test_tail_clusters_are_settled_and_near_the_best_of_many_restarts(data):
 @pytest.mark.parametrize("shifts", [[0.1], [0.1, 0.2, 0.7], [0, 1e-9, 2e-9, 5], [0, 1e-9, 5, 5 + 1e-9, 5 + 3e-9]])
 def test_there_are_four_clusters_unless_points_run_out(spark, shifts):
     shocks = [(shift, 0.1, 0.1) for shift in shifts] * 3
-    found = set(tuples(tail_scenario_clusters(scenarios_of(spark, shocks, [-1] * len(shocks))), SHOCKS[0], "cluster_id"))
+    clustered = tail_scenario_clusters(scenarios_of(spark, shocks, [-1] * len(shocks)))
+    found = set(tuples(clustered, "parallel_shift", "cluster_id"))
     assert len(found) == len(shifts)
     assert {cluster for _, cluster in found} == set(range(min(4, len(shifts))))
 
@@ -189,7 +190,8 @@ def test_win_model_ranks_later_trades_at_least_as_well_as_raw_win_rates(spark, d
 
 def test_scored_outcomes_never_reach_the_win_model(strained):
     def scores(later_net):
-        past = [trade(n, 1, strategy_name="Good") for n in range(9)] + [trade(n, -1, strategy_name=None) for n in range(9)]
+        past = [trade(n, 1, strategy_name="Good") for n in range(9)]
+        past += [trade(n, -1, strategy_name=None) for n in range(9)]
         later = [trade(n, later_net, 9000, strategy_name=name) for n, name in enumerate(["Good", "New", None])]
         scored = score_later_trades(price_trades(frame(strained, "trade_log", past + later)), START + timedelta(days=1))
         return [probability for _, probability in tuples(scored, "trade_id", "win_probability")]
@@ -201,5 +203,11 @@ def test_scored_outcomes_never_reach_the_win_model(strained):
 
 def test_models_of_nothing(spark, empty_dir):
     assert tuples(models.multi_factor_model(spark, empty_dir)) == [(0, 0, *[None] * 6)]
-    for name in ("tail_quantile_model", "tail_scenario_clusters", "min_cvar_weights", "trade_win_model", "price_forecast"):
-        assert getattr(models, name)(spark, empty_dir).isEmpty()
+    for query in (
+        models.tail_quantile_model,
+        models.tail_scenario_clusters,
+        models.min_cvar_weights,
+        models.trade_win_model,
+        models.price_forecast,
+    ):
+        assert query(spark, empty_dir).isEmpty()

@@ -7,7 +7,7 @@ from pipwise.errors import ConstantFactorError
 from pipwise.functions.regression import classify_relationship
 from pipwise.functions.sql import extend
 from pipwise.operators import distributions, risk, sensitivity
-from tests.helpers import only, tuples
+from tests.helpers import tuples
 from tests.made_up import frame, scenario
 
 

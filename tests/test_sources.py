@@ -30,7 +30,10 @@ def texts(spark, *values):
         ("boolean", {"tRuE": True, " false": False}, ["yes", "1", "t"]),
         (
             "timestamp_ntz",
-            {"2024-02-29": datetime(2024, 2, 29), "2024-03-10T02:30:59.999999999": datetime(2024, 3, 10, 2, 30, 59, 999999)},
+            {
+                "2024-02-29": datetime(2024, 2, 29),
+                "2024-03-10T02:30:59.999999999": datetime(2024, 3, 10, 2, 30, 59, 999999),
+            },
             ["2023-02-29", "2024", "2024-03-10 24:00:00", "2024-03-10 10:00:00+01:00", "today"],
         ),
     ],
@@ -53,7 +56,8 @@ def test_headers_are_trimmed_and_the_first_of_two_counts(spark):
 
 
 @pytest.mark.parametrize(
-    ("dataset", "read"), [(TRADES, readers.read_trades), (PRICES, readers.read_prices), (SCENARIOS, readers.read_scenarios)]
+    ("dataset", "read"),
+    [(TRADES, readers.read_trades), (PRICES, readers.read_prices), (SCENARIOS, readers.read_scenarios)],
 )
 def test_a_folder_reads_like_a_table_of_the_same_files(strained, tmp_path, dataset, read):
     """Lines of only spaces are left out: in a folder, Spark's CSV reader skips them."""
@@ -72,7 +76,8 @@ def test_one_large_file_is_read_by_many_tasks(spark, tmp_path):
     columns = list(reversed(TRADES.headers))
     (tmp_path / "log.csv").write_text(csv_text(TRADES, [trade(number) for number in range(1000)], columns))
     with settings(spark, {"spark.sql.files.maxPartitionBytes": 16384}):
-        rows = tuples(readers.read_trades(spark, str(tmp_path / "log.csv")).rows.selectExpr("trade_id", "spark_partition_id()"))
+        reading = readers.read_trades(spark, str(tmp_path / "log.csv"))
+        rows = tuples(reading.rows.selectExpr("trade_id", "spark_partition_id()"))
     assert [trade_id for trade_id, _ in rows] == list(range(1000))
     assert len({task for _, task in rows}) > 4
 
@@ -110,7 +115,7 @@ def test_a_csv_source_keeps_its_extra_columns(spark, tmp_path):
 
 def test_any_text_and_number_survive_a_written_table(spark, tmp_path):
     rng = random.Random(0)
-    pieces = ["a", " ", ",", '"', "'", "\\", "\n", "\r", "\t", "\0", "#", "﻿", " ", "é"]
+    pieces = ["a", " ", ",", '"', "'", "\\", "\n", "\r", "\t", "\0", "#", "\ufeff", " ", "\u00e9"]
     names = [*made_up.AWKWARD_NAMES, *("".join(rng.choices(pieces, k=rng.randrange(6))) for _ in range(3000))]
     rows = [(name, rng.uniform(-1, 1) * 10 ** rng.randint(-300, 300)) for name in names]
     df = spark.createDataFrame(pa.table(dict(zip(("strategy_name", "net_pnl_usd"), zip(*rows)))))

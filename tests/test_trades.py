@@ -24,7 +24,7 @@ def netting(spark, *nets):
     ("pair", "direction", "entry", "exit_price", "pips", "quote", "net"),
     [
         ("EUR/USD", "LONG", 1.10, 1.101, 10, 100, 93),
-        (" eur/usd\t", "short　", 1.10, 1.101, -10, -100, -107),
+        (" eur/usd\t", "short\u3000", 1.10, 1.101, -10, -100, -107),
         ("USD/JPY", "SHORT", 150.5, 150.0, 50, 50_000, 50_000 / 150 - 7),
         ("USD/INR", "LONG", 79.99, 80.0, 100, 1000, 5.5),
     ],
@@ -66,7 +66,8 @@ def test_a_rejected_trade_names_every_fault(spark):
 
 
 def test_unknown_labels_get_full_unicode_upper_case(spark):
-    assert tuples(quality.domain_violations(log(spark, trade(direction=" straße")))) == [("direction", "STRASSE", 1)]
+    violations = quality.domain_violations(log(spark, trade(direction=" stra\u00dfe")))
+    assert tuples(violations) == [("direction", "STRASSE", 1)]
 
 
 def test_rows_that_differ_only_in_where_the_gap_is_are_not_copies(spark):
