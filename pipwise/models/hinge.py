@@ -28,7 +28,7 @@ _GRID_REACH = 3
 _FINEST_BAND = -40
 _WIDEST_BAND = 8
 _LIMIT_PENALTY = 1e3
-_NEGLIGIBLE_LOSS = 1e-10
+_NEGLIGIBLE_LOSS = 1e-12
 
 
 def minimize_hinge(
