@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import argparse
+import logging
+import re
 import sys
 from collections.abc import Callable, Sequence
 
@@ -23,7 +25,9 @@ from pipwise.jobs import (
 from pipwise.jobs.common import Inputs
 from pipwise.queries.catalog import all_queries
 from pipwise.runtime import get_spark
+from pipwise.schemas import SUPPORTED_PAIRS
 from pipwise.sources import csv_tables, tables
+from pipwise.sources.stored import StoredTable
 from pipwise.streaming import boards, drawdowns, feeds, trades
 from pipwise.streaming.trade_files import ingest
 
@@ -37,6 +41,7 @@ _LOCATIONS = {
     "files": "a folder of delivered trade CSV files",
     "data": "a data folder of Parquet tables",
     "landing": "the folder in which new Parquet files arrive",
+    "table": "the folder of a stored table",
     "output": "the folder to write to",
 }
 
@@ -55,7 +60,8 @@ _STREAMS = {
 
 def _analyze(spark: SparkSession, args: Arguments) -> None:
     """Run audit, normalization, performance and risk, in that order."""
-    releases = analysis.run(spark, Inputs(args.trades, args.prices, args.scenarios), args.output, args.strict)
+    inputs = Inputs(args.trades, args.prices, args.scenarios)
+    releases = analysis.run(spark, inputs, args.output, args.strict, args.pairs, args.parquet_log)
     print(*(release.folder for release in releases.values()), sep="\n")
     analysis.control_totals(spark, args.output).show(vertical=True)
 
@@ -67,7 +73,7 @@ def _audit(spark: SparkSession, args: Arguments) -> None:
 
 def _normalize(spark: SparkSession, args: Arguments) -> None:
     """Restate every trade's profit in USD."""
-    print(normalize.run(spark, args.trades, args.output, args.strict).folder)
+    print(normalize.run(spark, args.trades, args.output, args.strict, args.pairs, args.parquet_log).folder)
 
 
 def _performance(spark: SparkSession, args: Arguments) -> None:
@@ -123,6 +129,18 @@ def _query(spark: SparkSession, args: Arguments) -> None:
         result.show()
 
 
+def _unused(spark: SparkSession, args: Arguments) -> None:
+    """List the folders of a stored table that it no longer needs."""
+    for folder in StoredTable(spark, args.table).unused_folders():
+        print(folder)
+
+
+def _usd_pair(pair: str) -> str:
+    if not re.fullmatch("[A-Z]{3}/USD|USD/[A-Z]{3}", pair):
+        raise argparse.ArgumentTypeError(f"{pair} is not a pair with USD on one side, such as USD/CHF")
+    return pair
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="pipwise", description="Trade performance and portfolio risk on Spark.")
     commands = parser.add_subparsers(required=True, metavar="command")
@@ -135,10 +153,13 @@ def _parser() -> argparse.ArgumentParser:
             options.add_argument(f"--{location}", required=True, help=_LOCATIONS[location])
         return options
 
+    normalizing = command(_analyze, "trades", "prices", "scenarios", "output"), command(_normalize, "trades", "output")
+    for options in normalizing:
+        options.add_argument("--pairs", nargs="+", type=_usd_pair, default=SUPPORTED_PAIRS, help="the pairs to accept")
+        options.add_argument("--parquet-log", action="store_true", help="write the normalized log as Parquet, not CSV")
     for options in (
-        command(_analyze, "trades", "prices", "scenarios", "output"),
+        *normalizing,
         command(_audit, "trades", "prices", "scenarios", "output"),
-        command(_normalize, "trades", "output"),
         command(_risk, "scenarios", "output"),
         command(_trade_files, "files", "output"),
     ):
@@ -146,6 +167,7 @@ def _parser() -> argparse.ArgumentParser:
     command(_performance, "normalized", "output")
     for run in (_dashboard, _daily_profit, _corrections):
         command(run, "data", "output")
+    command(_unused, "table")
 
     stream = command(_stream, "landing", "output")
     stream.add_argument("name", choices=_STREAMS)
@@ -165,6 +187,8 @@ def _parser() -> argparse.ArgumentParser:
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command. The exit code is 1 if a job stopped on its input."""
     args = _parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("pipwise").setLevel(logging.INFO)
     try:
         args.run(get_spark(), args)
     except PipwiseError as error:

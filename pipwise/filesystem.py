@@ -29,6 +29,12 @@ def require(spark: SparkSession, location: str) -> str:
     return location
 
 
+def is_in(spark: SparkSession, location: str, folder: str) -> bool:
+    """Whether `location` lies directly in `folder`, however the two are spelt."""
+    inner, outer = (system.makeQualified(path) for system, path in (_resolve(spark, location), _resolve(spark, folder)))
+    return outer.equals(inner.getParent())
+
+
 def names_in(spark: SparkSession, folder: str, prefix: str = "") -> list[str]:
     """The sorted names in `folder` that start with `prefix`; none if the folder doesn't exist."""
     filesystem, path = _resolve(spark, folder)

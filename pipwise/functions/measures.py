@@ -67,6 +67,16 @@ SCORECARD = trade_measures(
     "profit_factor",
 )
 
+# The scorecard of a union of groups follows from their `SCORECARD_PARTS`, without going back to the trades.
+SCORECARD_PARTS = SCORECARD | trade_measures("winning_pnl_usd", "losing_pnl_usd")
+COMBINED_SCORECARD = {name: f"sum({name})" for name in SCORECARD} | {
+    "win_rate_pct": win_rate_pct("sum(winning_trades)", "sum(total_trades)"),
+    "average_trade_usd": f"try_divide(sum({NET}), sum(total_trades))",
+    "best_trade_usd": "max(best_trade_usd)",
+    "worst_trade_usd": "min(worst_trade_usd)",
+    "profit_factor": profit_ratio("sum(winning_pnl_usd)", "sum(losing_pnl_usd)"),
+}
+
 
 def scenario_measures(pnl: str) -> dict[str, str]:
     """Count, mean, sample standard deviation, odds of loss and profit, and extremes of a scenario profit."""

@@ -36,6 +36,11 @@ def literal(value: str | float | date | None) -> str:
     raise TypeError(f"no SQL literal for {type(value).__name__}")
 
 
+def double(value: float | None) -> str:
+    """A number as a SQL constant that is a double even if it is null."""
+    return "double(NULL)" if value is None else literal(float(value))
+
+
 def one_of(value: str, allowed: Iterable[str]) -> str:
     """True if `value` is among the constants `allowed`."""
     constants = ", ".join(map(literal, allowed))
@@ -78,6 +83,11 @@ def aggregate_rows(df: DataFrame, by: Sequence[str], records: Iterable[Mapping[s
     return df.groupBy(*by).agg(F.expr(as_rows(records)))
 
 
+def one_row(spark: SparkSession, *expressions: str) -> DataFrame:
+    """Constant expressions, evaluated once."""
+    return spark.range(1, numPartitions=1).selectExpr(*expressions)
+
+
 def constant_table(spark: SparkSession, rows: Iterable[Sequence], types: Mapping[str, str]) -> DataFrame:
     """A few rows of numbers, text or lists as a constant of the plan, which needs no Python worker to be read."""
     text = json.dumps([dict(zip(types, row, strict=True)) for row in rows])

@@ -19,9 +19,14 @@ def whole_seconds(time: str) -> str:
     return f"({_ORIGIN} + CAST({second_number(time)} AS INTERVAL SECOND))"
 
 
+def hour_number(time: str) -> str:
+    """Whole hours since the start of year 1."""
+    return f"({second_number(time)} DIV 3600)"
+
+
 def hour_start(time: str) -> str:
     """The start of the clock hour that holds `time`."""
-    return f"({_ORIGIN} + CAST({second_number(time)} DIV 3600 AS INTERVAL HOUR))"
+    return f"({_ORIGIN} + CAST({hour_number(time)} AS INTERVAL HOUR))"
 
 
 def date_of(time: str) -> str:

@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-import logging
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,20 +17,28 @@ from pipwise.operators.risk import metric_labels, risk_profile
 from pipwise.operators.screening import screen_bars, screen_scenarios
 from pipwise.plans.joins import side_by_side
 from pipwise.runtime import freeze, together
+from pipwise.schemas import SUPPORTED_PAIRS
+from pipwise.sources.csv_tables import screen_normalized
 from pipwise.sources.releases import Release, latest
 
-logger = logging.getLogger(__name__)
 
-
-def run(spark: SparkSession, inputs: Inputs, output: str, strict: bool = False) -> dict[str, Release]:
+def run(
+    spark: SparkSession,
+    inputs: Inputs,
+    output: str,
+    strict: bool = False,
+    pairs: Sequence[str] = SUPPORTED_PAIRS,
+    parquet_log: bool = False,
+) -> dict[str, Release]:
     """Run the four stages, each publishing its tables and report in a folder of its name below `output`.
 
-    The first stage that fails ends the run with a `StageFailedError`. Running again is always safe.
+    The first stage that fails ends the run with a `StageFailedError`. Running again is always safe. `pairs` and
+    `parquet_log` are passed on to normalization.
     """
     releases: dict[str, Release] = {}
     stages: dict[str, Callable[[str], Release]] = {
         "audit": lambda folder: audit.run(spark, inputs, folder, strict),
-        "normalize": lambda folder: normalize.run(spark, inputs.trades, folder, strict),
+        "normalize": lambda folder: normalize.run(spark, inputs.trades, folder, strict, pairs, parquet_log),
         "performance": lambda folder: performance.run(
             spark, releases["normalize"].location(normalize.NORMALIZED_LOG), folder
         ),
@@ -42,7 +49,6 @@ def run(spark: SparkSession, inputs: Inputs, output: str, strict: bool = False)
             releases[name] = stage(f"{output}/{name}")
         except Exception as error:
             raise StageFailedError(name, error) from error
-        logger.info("stage '%s' published %s", name, releases[name].folder)
     return releases
 
 
@@ -55,11 +61,11 @@ def control_totals(spark: SparkSession, output: str) -> DataFrame:
     def metric(column: str) -> str:
         return f"max(IF(metric = {literal(metric_labels()[column])}, metric_value, NULL))"
 
-    net = "total_net_pnl_usd"
+    net, log = "total_net_pnl_usd", latest(spark, f"{output}/normalize").location(normalize.NORMALIZED_LOG)
     figures = together(
         spark,
         audit=read("audit", "source_quality", {"row_count": "bigint"}, audited_rows="sum(row_count)"),
-        log=read("normalize", normalize.NORMALIZED_LOG, {"trade_id": "bigint"}, normalized_trades="count(*)"),
+        log=lambda: aggregate(screen_normalized(spark, log).rows, [], {"normalized_trades": "count(*)"}),
         summary=read("performance", "performance_summary", {net: "double"}, total_net_pnl_usd=f"max({net})"),
         pairs=read("performance", "pair_performance", {"pair_name": "string"}, pair_rows="count(*)"),
         strategies=read("performance", "strategy_performance", {"strategy_name": "string"}, strategy_rows="count(*)"),

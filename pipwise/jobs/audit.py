@@ -51,20 +51,26 @@ def run(spark: SparkSession, inputs: Inputs, output: str, strict: bool = False)
     Bars with an invalid time or number go to `rejected_bars`, or stop a `strict` run.
     """
     sources = open_sources(spark, inputs)
-    bars = screen_bars(sources["prices"].typed)
-    if strict:
-        bars.require_clean()
-    closes = usable_bars(bars.rows).select("pair_name", "bar_time", "close_price")
-    summary = source_quality(sources.values())
-
-    with publish(spark, output) as release:
-        together(
-            spark,
-            summary=lambda: release.write_small("source_quality", freeze(summary), ["dataset"]),
-            coverage=lambda: release.write_small("price_coverage", freeze(market.price_coverage(bars.accepted))),
-            trend=lambda: release.write("price_trend", closes, order=closes.columns),
-            rejected=lambda: release.write_parquet("rejected_bars", bars.rejected),
-        )
-        release.write_small("data_volumes", data_volumes(release.tables["source_quality"]), ["dataset"])
-        write_report(release)
+    with sources["prices"].parsed_once() as prices:
+        bars = screen_bars(prices)
+        if strict:
+            bars.require_clean()
+        closes = usable_bars(prices).select("pair_name", "bar_time", "close_price")
+        with publish(spark, output) as release:
+            together(
+                spark,
+                report=lambda: _write_findings(release, source_quality(sources.values()), bars.accepted),
+                trend=lambda: release.write("price_trend", closes, order=closes.columns),
+                rejected=lambda: release.write_parquet("rejected_bars", bars.rejected),
+            )
     return release
+
+
+def _write_findings(release: Release, summary: DataFrame, bars: DataFrame) -> None:
+    summary = together(
+        release.spark,
+        summary=lambda: release.write_small("source_quality", freeze(summary), ["dataset"]),
+        coverage=lambda: release.write_small("price_coverage", freeze(market.price_coverage(bars))),
+    )["summary"]
+    release.write_small("data_volumes", data_volumes(summary), ["dataset"])
+    write_report(release)

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
 
 from pipwise.jobs.common import BY_POSITION, write_report
 from pipwise.operators.normalization import normalization_totals, normalize_trades, pair_audit, price_trades
 from pipwise.operators.screening import screen_trades
 from pipwise.runtime import freeze, spread, together
-from pipwise.schemas import TRADES
+from pipwise.schemas import SUPPORTED_PAIRS, TRADES
 from pipwise.sources.readers import open_source
 from pipwise.sources.releases import Release, publish
 
@@ -16,33 +18,49 @@ NORMALIZED_LOG = "normalized_trades"
 QUARANTINE = "rejected_trades"
 
 
-def run(spark: SparkSession, trade_log: str, output: str, strict: bool = False) -> Release:
+def run(
+    spark: SparkSession,
+    trade_log: str,
+    output: str,
+    strict: bool = False,
+    pairs: Sequence[str] = SUPPORTED_PAIRS,
+    parquet_log: bool = False,
+) -> Release:
     """Publish the normalized log, its control totals, USD totals per pair and a report.
 
-    Invalid trades go to the quarantine with their reasons, or stop a `strict` run.
+    Invalid trades go to the quarantine with their reasons, or stop a `strict` run. The log is CSV unless
+    `parquet_log` is set, which spares a large desk the cost of printing and parsing every number.
     """
-    log = open_source(spark, trade_log, TRADES).typed
-    screening = screen_trades(log)
-    if strict:
-        screening.require_clean()
-    priced = price_trades(log)
+    with open_source(spark, trade_log, TRADES).parsed_once() as log:
+        screening = screen_trades(log, pairs)
+        if strict:
+            screening.require_clean()
+        with publish(spark, output) as release:
+            together(
+                spark,
+                log=lambda: _write_log(release, log, pairs, parquet_log),
+                rejected=lambda: release.write_parquet(QUARANTINE, screening.rejected),
+                audit=lambda: _write_audit(release, price_trades(log, pairs)),
+            )
+    return release
 
-    def write_audit() -> None:
-        together(
-            spark,
-            totals=lambda: release.write_small("normalization_totals", freeze(normalization_totals(priced))),
-            pairs=lambda: release.write_small("pair_audit", freeze(pair_audit(priced)), **BY_POSITION),
-        )
-        write_report(release)
 
-    with publish(spark, output) as release:
-        together(
-            spark,
-            log=lambda: release.write(NORMALIZED_LOG, normalize_trades(spread(log))),
-            rejected=lambda: release.write_parquet(QUARANTINE, screening.rejected),
-            audit=write_audit,
-        )
-    return release
+def _write_log(release: Release, log: DataFrame, pairs: Sequence[str], as_parquet: bool) -> None:
+    if as_parquet:
+        release.write_parquet(NORMALIZED_LOG, normalize_trades(log, pairs))
+    else:
+        # Only the printing is worth sharing out a small log for, so later readers get it without that shuffle.
+        release.write(NORMALIZED_LOG, normalize_trades(spread(log), pairs))
+        release.note(NORMALIZED_LOG, normalize_trades(log, pairs))
+
+
+def _write_audit(release: Release, priced: DataFrame) -> None:
+    together(
+        release.spark,
+        totals=lambda: release.write_small("normalization_totals", freeze(normalization_totals(priced))),
+        pairs=lambda: release.write_small("pair_audit", freeze(pair_audit(priced)), **BY_POSITION),
+    )
+    write_report(release)
 
 
 def quarantine(spark: SparkSession, trade_log: str, output: str, strict: bool = False) -> Release:

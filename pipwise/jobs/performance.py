@@ -36,8 +36,8 @@ def run(spark: SparkSession, normalized_log: str, output: str) -> Release:
 
 
 def write_equity_curve(release: Release, curve: DataFrame) -> DataFrame:
-    """Write a curve in trade order, so that it starts with its origin row."""
-    return release.write(EQUITY_CURVE, curve, ["trade_number"])
+    """Write the whole book's `equity_curve` in trade order. Its partitions are in that order, which saves a shuffle."""
+    return release.write(EQUITY_CURVE, curve.sortWithinPartitions("trade_number"))
 
 
 def _write_curve_and_summary(release: Release, trades: DataFrame) -> None:

@@ -14,10 +14,10 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 from pipwise.functions.numbers import weighted_sum
-from pipwise.functions.sql import aggregate, as_rows, literal, named
+from pipwise.functions.sql import aggregate, literal, named
 from pipwise.models.hinge import minimize_hinge
 from pipwise.operators.risk import tail_probability
-from pipwise.plans.quantiles import floor_rank, quantiles
+from pipwise.plans.quantiles import column_quantiles, floor_rank
 from pipwise.schemas import COMPONENTS
 
 # Weights are rounded to this many decimals, which puts a position that was sold off at exactly 0.
@@ -56,11 +56,11 @@ def tail_losses(
     scenarios: DataFrame, components: Sequence[str], mixes: Mapping[str, Sequence[float]], probability: Fraction
 ) -> DataFrame:
     """Per named mix, minus the mean of its k lowest profits, where k = floor((n - 1) * probability) + 1."""
-    rows = ({"mix": literal(name), "profit": weighted_sum(weights, components)} for name, weights in mixes.items())
-    tails = quantiles(scenarios.selectExpr(as_rows(rows)), "profit", {"tail": probability}, ["mix"], sums=["profit"])
+    profits = {name: weighted_sum(weights, components) for name, weights in mixes.items()}
+    tails = column_quantiles(scenarios, profits, {"tail": probability})
     worst = f"({floor_rank('value_count', probability)} + 1)"
-    loss = f"((tail.rows - {worst}) * tail.last - tail.sum_profit) / {worst}"
-    return tails.selectExpr("mix", "value_count AS scenarios", f"{loss} AS tail_loss_usd")
+    loss = f"((tail.rows - {worst}) * tail.last - tail.sum_value) / {worst}"
+    return tails.selectExpr("column_name AS mix", "value_count AS scenarios", f"{loss} AS tail_loss_usd")
 
 
 def _fit(scenarios: DataFrame, components: Sequence[str], probability: Fraction, tolerance: float) -> np.ndarray:

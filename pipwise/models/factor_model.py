@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from pipwise.functions.regression import ONE_PERCENT, varies
-from pipwise.functions.sql import aggregate, literal
+from pipwise.functions.sql import aggregate, double, literal
 from pipwise.models import linear
 from pipwise.schemas import PORTFOLIO, SHOCKS
 
@@ -23,7 +23,7 @@ def multi_factor_model(
     training = aggregate(scenarios.filter(f"NOT {is_test}"), [], linear.moments([*factors, pnl], "train"))
     names = ["intercept", *(f"coef{index}" for index in range(len(factors)))]
     fitted = linear.solve(training, len(factors), "train").select(*names).collect()[0]
-    intercept, *slopes = (f"double({literal(value)})" for value in fitted)
+    intercept, *slopes = map(double, fitted)
 
     predicted = " + ".join([intercept, *(f"{slope} * {factor}" for slope, factor in zip(slopes, factors))])
     test_pnl = f"IF({is_test}, {pnl}, NULL)"

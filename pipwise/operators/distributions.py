@@ -5,72 +5,76 @@ from __future__ import annotations
 import random
 from bisect import bisect_right
 from collections import defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from itertools import accumulate
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pipwise.functions.numbers import is_finite
-from pipwise.functions.sql import aggregate, constant_table, extend, literal, quoted
+from pipwise.functions.sql import aggregate, constant_table, extend, named, quoted
 from pipwise.operators.risk import level_column, risk_profile
 from pipwise.plans.blocks import UP_TO_HERE, over
+from pipwise.plans.joins import side_by_side, with_group_values
+from pipwise.runtime import freeze
 from pipwise.schemas import NET, PORTFOLIO
 
-Span = tuple[float | None, float | None]
-
 # Rows are hashed into this many lots for sampling; only the lots that hold a drawn row are shuffled.
 _SAMPLING_LOTS = 2**15
 
 
 def histogram(
-    df: DataFrame, value: str, bins: int, count: str, per_bin: Mapping[str, str] | None = None, span: Span | None = None
+    df: DataFrame,
+    value: str,
+    bins: int,
+    count: str,
+    by: Sequence[str] = (),
+    per_bin: Mapping[str, str] | None = None,
+    ranges: DataFrame | None = None,
 ) -> DataFrame:
-    """Equal-width bins from the least to the greatest `value`, empty ones too; no rows without values.
+    """Equal-width bins from each group's least to its greatest finite `value`, empty ones too.
 
     A bin includes its left edge, and the last one the maximum as well. A single value gets a range of 0.5 either
-    side. `count` names the row count and `per_bin` adds aggregates. Passing the extremes as `span` saves a scan.
+    side, and a group without values no rows. `count` names the row count and `per_bin` adds aggregates. `ranges` may
+    give the groups' extremes as `_low` and `_high`; its other columns are repeated in every bin.
     """
-    low, high = span or df.selectExpr(*_extremes(value)).collect()[0]
-    edges = _edges(low or 0.0, high or 0.0, bins)
-    edge = f"array({', '.join(map(literal, edges))})"
-    frame = df.sparkSession.range(0 if low is None else bins, numPartitions=1).selectExpr(
-        "int(id + 1) AS bin_number", f"{edge}[id] AS left_edge", f"{edge}[id + 1] AS right_edge"
-    )
-    binned = extend(df, {"bin_number": f"IF({is_finite(value)}, {_bin_number(value, edges, 1, bins)}, 0)"})
-    filled = aggregate(binned, ["bin_number"], {count: "count(*)", **(per_bin or {})})
-    return extend(frame.join(F.broadcast(filled), "bin_number", "left"), {count: f"coalesce({count}, 0)"})
-
-
-def _extremes(value: str) -> list[str]:
-    return [f"{extreme}(IF({is_finite(value)}, {value}, NULL))" for extreme in ("min", "max")]
+    if bins < 1:
+        raise ValueError("a histogram needs at least one bin")
+    ranges = aggregate(df, by, _extremes(value)) if ranges is None else ranges
+    markers = [name for name in ranges.columns if name not in (*by, "_low", "_high")]
+    widened = {"_low": "IF(_low = _high, _low - 0.5D, _low)", "_high": "IF(_low = _high, _high + 0.5D, _high)"}
+    ranges = freeze(extend(ranges.filter("_low IS NOT NULL"), widened))
 
+    def edge(index: int | str) -> str:
+        return f"IF({index} = {bins}, _high, _low + ({index}) * ((_high - _low) / {bins}))"
 
-def _constants(values: Mapping[str, float | None]) -> dict[str, str]:
-    return {name: f"double({literal(value)})" for name, value in values.items()}
+    measures = {count: "count(*)", **(per_bin or {})}
+    rows = with_group_values(df.filter(is_finite(value)), ranges.drop(*markers), by)
+    filled = aggregate(extend(rows, {"bin_number": _bin_number(value, edge, 1, bins)}), [*by, "bin_number"], measures)
+    edges = {"left_edge": edge("bin_number - 1"), "right_edge": edge("bin_number")}
+    frame = extend(ranges.selectExpr("*", f"explode(sequence(1, {bins})) AS bin_number"), edges)
+    table = side_by_side([frame, filled], [*by, "bin_number"]).select(*by, "bin_number", *edges, *measures, *markers)
+    return extend(table, {count: f"coalesce({count}, 0)"})
 
 
-def _edges(low: float, high: float, bins: int) -> list[float]:
-    if bins < 1:
-        raise ValueError("a histogram needs at least one bin")
-    if low == high:
-        low, high = low - 0.5, high + 0.5
-    return [low + index * ((high - low) / bins) for index in range(bins)] + [float(high)]
+def _extremes(value: str) -> dict[str, str]:
+    finite = f"IF({is_finite(value)}, {value}, NULL)"
+    return {"_low": f"min({finite})", "_high": f"max({finite})"}
 
 
-def _bin_number(value: str, edges: Sequence[float], first: int, last: int) -> str:
+def _bin_number(value: str, edge: Callable[[int], str], first: int, last: int) -> str:
     """A binary search among the edges themselves. Dividing by the width would misplace values that lie on an edge."""
     if first == last:
         return str(first)
     middle = (first + last) // 2
-    below, above = _bin_number(value, edges, first, middle), _bin_number(value, edges, middle + 1, last)
-    return f"IF({value} < {literal(edges[middle])}, {below}, {above})"
+    below, above = _bin_number(value, edge, first, middle), _bin_number(value, edge, middle + 1, last)
+    return f"IF({value} < {edge(middle)}, {below}, {above})"
 
 
-def pnl_histogram(trades: DataFrame, bins: int = 20) -> DataFrame:
-    """The distribution of net profit per trade, with its mean."""
-    low, high, mean = trades.selectExpr(*_extremes(NET), f"avg({NET})").collect()[0]
-    return extend(histogram(trades, NET, bins, "trades", span=(low, high)), _constants({"mean_net_pnl_usd": mean}))
+def pnl_histogram(trades: DataFrame, bins: int = 20, by: Sequence[str] = ()) -> DataFrame:
+    """The distribution of net profit per trade, with its mean. Each group has bins of its own."""
+    ranges = aggregate(trades, by, _extremes(NET) | {"mean_net_pnl_usd": f"avg({NET})"})
+    return histogram(trades, NET, bins, "trades", by, ranges=ranges)
 
 
 def tail_histogram(
@@ -80,15 +84,13 @@ def tail_histogram(
 
     Given the scenarios' `risk_profile`, this takes a single scan.
     """
-    figures = (risk_profile(scenarios, pnl, [level]) if profile is None else profile).collect()[0]
-    markers = {
-        "expected_pnl_usd": figures.expected_pnl_usd,
-        "loss_probability_pct": figures.loss_probability_pct,
-        "cutoff_usd": figures[level_column("cutoff", level)],
-        level_column("cvar", level): figures[level_column("cvar", level)],
-    }
-    table = histogram(scenarios, pnl, bins, "scenarios", span=(figures.worst_pnl_usd, figures.best_pnl_usd))
-    return extend(table, {"is_tail": f"left_edge <= {literal(markers['cutoff_usd'])}"} | _constants(markers))
+    profile = risk_profile(scenarios, pnl, [level]) if profile is None else profile
+    profile = profile.withColumnRenamed(level_column("cutoff", level), "cutoff_usd")
+    markers = ["expected_pnl_usd", "loss_probability_pct", "cutoff_usd", level_column("cvar", level)]
+    ranges = profile.selectExpr(*named({"_low": "worst_pnl_usd", "_high": "best_pnl_usd"}), *markers)
+    return histogram(scenarios, pnl, bins, "scenarios", ranges=ranges).selectExpr(
+        "bin_number", "left_edge", "right_edge", "scenarios", "left_edge <= cutoff_usd AS is_tail", *markers
+    )
 
 
 def risk_return(scenarios: DataFrame, risk: str = "vol_shock", pnl: str = PORTFOLIO, bins: int = 20) -> DataFrame:

@@ -11,13 +11,14 @@ from pyspark.sql import DataFrame
 
 from pipwise.functions.measures import trade_measures
 from pipwise.functions.numbers import whole_cents
-from pipwise.functions.sql import aggregate, extend, named, quoted
+from pipwise.functions.sql import aggregate, extend, named, one_row, quoted
 from pipwise.functions.times import date_of, second_number
 from pipwise.plans.blocks import Blocks, nulls_last, over
 from pipwise.plans.scans import number_rows, running_totals, summarize_path
 from pipwise.schemas import NET
 
 _AFTER_ALL_TIMES = 2**63 - 1
+_BLOCKS_PER_CORE = 3
 
 # Trades close in order of their exit second, then id, with missing ones last. Net profit settles repeated ids.
 TRADE_ORDER = (f"coalesce({second_number('exit_time')}, {_AFTER_ALL_TIMES})", *nulls_last("trade_id"), NET)
@@ -31,7 +32,8 @@ _CURVE_AMOUNTS = {
 
 def in_closing_order(trades: DataFrame, by: Sequence[str] = ()) -> Blocks:
     """The net profits of each group as an ordered series."""
-    return Blocks.split(trades.select(*dict.fromkeys([*by, "exit_time", "trade_id", NET])), TRADE_ORDER, by)
+    profits = trades.select(*dict.fromkeys([*by, "exit_time", "trade_id", NET]))
+    return Blocks.split(profits, TRADE_ORDER, by, per_core=_BLOCKS_PER_CORE).one_per_task()
 
 
 def order_trades(trades: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -43,7 +45,7 @@ def with_origin(curve: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Give each curve a first row in which every column but `by` is 0. An ungrouped curve gets it even if empty."""
     zeros = {name: f"CAST(0 AS {dtype})" for name, dtype in curve.dtypes if name not in by}
     if not by:
-        return curve.sparkSession.range(1, numPartitions=1).selectExpr(*named(zeros)).unionByName(curve)
+        return one_row(curve.sparkSession, *named(zeros)).unionByName(curve)
     doubled = curve.selectExpr("*", "explode(IF(trade_number = 1, array(true, false), array(false))) AS _is_origin")
     zeroed = extend(doubled, {name: f"IF(_is_origin, {zero}, {quoted(name)})" for name, zero in zeros.items()})
     return zeroed.drop("_is_origin")
@@ -56,7 +58,7 @@ def running_equity(trades: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 
 def equity_curve(trades: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """`running_equity` with its origin row."""
+    """`running_equity` with its origin row. The partitions of an ungrouped curve are in trade order."""
     return with_origin(running_equity(trades, by), by)
 
 

@@ -9,13 +9,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pipwise.functions import pnl
+from pipwise.functions.ids import id_bit, id_word
 from pipwise.functions.measures import PRICE_MEASURES, trade_measures
 from pipwise.functions.sql import aggregate, all_of, extend, literal, one_of
-from pipwise.functions.times import date_of, hours_between
+from pipwise.functions.times import date_of, hour_number, hours_between
 from pipwise.operators.normalization import with_clean_labels
 from pipwise.operators.screening import trade_checks
 from pipwise.plans.blocks import Blocks
-from pipwise.plans.joins import as_of_join, join_lookup, side_by_side
+from pipwise.plans.joins import as_of_join, join_lookup, side_by_side, stack
 from pipwise.plans.scans import number_rows, with_lookback
 from pipwise.schemas import NET, SUPPORTED_PAIRS
 
@@ -26,20 +27,21 @@ BAR_LENGTH = "INTERVAL 1 HOUR"
 _SATURDAY = 5
 
 
-def price_coverage(bars: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """First and last bar time, bar count and the pair names as spelt. Bars without a pair count too."""
+def price_coverage(bars: DataFrame, by: Sequence[str] = (), with_total: bool = False) -> DataFrame:
+    """First and last bar time, bar count and the pair names as spelt. Bars without a pair count too.
+
+    `with_total` adds a row for all bars, with null keys, from the same scan.
+    """
     span = {"first_time": "min(bar_time)", "last_time": "max(bar_time)", "price_rows": "count(*)"}
-    return aggregate(
-        aggregate(bars, [*by, "pair_name"], span),
-        by,
-        {
-            "first_time": "min(first_time)",
-            "last_time": "max(last_time)",
-            "price_rows": "coalesce(sum(price_rows), 0)",
-            "pair_count": "count(pair_name)",
-            "pairs": "array_join(sort_array(collect_list(pair_name)), ', ')",
-        },
-    )
+    per_pair = aggregate(bars, [*by, "pair_name"], span)
+    coverage = {
+        "first_time": "min(first_time)",
+        "last_time": "max(last_time)",
+        "price_rows": "coalesce(sum(price_rows), 0)",
+        "pair_count": "bigint(size(collect_set(pair_name)))",
+        "pairs": "array_join(sort_array(collect_set(pair_name)), ', ')",
+    }
+    return stack(aggregate(per_pair, keys, coverage) for keys in ([by, ()] if with_total else [by]))
 
 
 def price_kpis(bars: DataFrame, by: Sequence[str] = ("pair_name",)) -> DataFrame:
@@ -144,17 +146,19 @@ def trade_market_prices(trades: DataFrame, bars: DataFrame, pairs: Sequence[str]
         "pair_name", f"bar_time + {BAR_LENGTH} AS finished_at", "bar_time AS market_bar_time", "market_close"
     )
     exits = trades.select("trade_id", "pair_name", "exit_time", "exit_price")
-    matched = as_of_join(exits, closes, "exit_time", "finished_at", ["pair_name"])
+    matched = as_of_join(exits, closes, "exit_time", "finished_at", ["pair_name"], slot=hour_number)
     return extend(matched, {"deviation_pips": pnl.pnl_pips("exit_price - market_close", pnl.pip_size())})
 
 
 def open_trades(log: DataFrame, pairs: Sequence[str] = SUPPORTED_PAIRS) -> DataFrame:
     """The raw log's open trades whose id was never logged as closed. They need no exit price to be valid."""
     checks = [check for column, check in trade_checks(pairs).items() if column != "exit_price"]
+    log, bit = extend(log, {"_word": id_word("trade_id")}), id_bit("trade_id")
     candidates = with_clean_labels(log.filter(all_of(["is_open", *checks])), pairs)
-    states = {"was_open": "bool_or(is_open)", "was_closed": "bool_or(NOT is_open)"}
-    closed_since = aggregate(log.filter("trade_id IS NOT NULL"), ["trade_id"], states).filter("was_open AND was_closed")
-    return join_lookup(candidates, closed_since.select("trade_id"), ["trade_id"], "left_anti")
+    both_states = f"bit_or(IF(is_open, {bit}, 0L)) & bit_or(IF(NOT is_open, {bit}, 0L))"
+    closed_since = aggregate(log, ["_word"], {"_closed": both_states}).filter("_closed != 0")
+    marked = join_lookup(candidates, closed_since, ["_word"], "left")
+    return marked.filter(f"coalesce(_closed & {bit}, 0) = 0").drop("_word", "_closed")
 
 
 def open_trade_valuation(log: DataFrame, bars: DataFrame, pairs: Sequence[str] = SUPPORTED_PAIRS) -> DataFrame:

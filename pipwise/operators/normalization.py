@@ -10,11 +10,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from pipwise.functions import pnl
+from pipwise.functions.ids import id_bit, id_word
 from pipwise.functions.labels import known_label
 from pipwise.functions.measures import trade_measures
 from pipwise.functions.numbers import FLOAT_TYPES, is_finite, nan_to_null, total
 from pipwise.functions.sql import aggregate, extend, literal, quoted
-from pipwise.functions.times import whole_seconds
+from pipwise.functions.times import hours_between, whole_seconds
 from pipwise.operators.ranking import rank_groups
 from pipwise.operators.screening import screen_trades
 from pipwise.schemas import DIRECTIONS, SUPPORTED_PAIRS, USD_AMOUNTS
@@ -22,6 +23,9 @@ from pipwise.schemas import DIRECTIONS, SUPPORTED_PAIRS, USD_AMOUNTS
 # Logged and recomputed profit agree if they are this close, in the quote currency.
 BOOKING_TOLERANCE = 0.01
 
+# Holding times are logged in days with two decimals.
+HOLDING_TOLERANCE = 0.01
+
 _GROSS_USD = pnl.gross_usd_at("exit_price")
 _USD_COLUMNS = {"gross_pnl_usd": _GROSS_USD, "commission_usd": "commission", "net_pnl_usd": pnl.net_pnl_usd(_GROSS_USD)}
 
@@ -58,9 +62,10 @@ def normalization_totals(priced: DataFrame) -> DataFrame:
     """One row of control totals. Null ids count as one id, and the logged total mixes currencies."""
     amounts = {"original_pnl_total": f"IF({is_finite('pnl')}, pnl, NULL)"} | {name: name for name in USD_AMOUNTS}
     sums = {name: f"sum({amount})" for name, amount in amounts.items()}
-    per_id = aggregate(priced, ["trade_id"], {"copies": "count(*)"} | sums)
-    counts = {"rows_processed": "coalesce(sum(copies), 0)", "duplicate_trade_ids": "coalesce(sum(copies - 1), 0)"}
-    return aggregate(per_id, [], counts | {name: total(name) for name in amounts})
+    ids = {"trades": "count(*)", "ids": f"coalesce(bit_count(bit_or({id_bit('trade_id')})), 1)"}
+    per_word = aggregate(extend(priced, {"_word": id_word("trade_id")}), ["_word"], ids | sums)
+    counts = {"rows_processed": "coalesce(sum(trades), 0)", "duplicate_trade_ids": "coalesce(sum(trades - ids), 0)"}
+    return aggregate(per_word, [], counts | {name: total(name) for name in amounts})
 
 
 def pair_audit(priced: DataFrame) -> DataFrame:
@@ -83,3 +88,24 @@ def booked_pnl_audit(priced: DataFrame, tolerance: float = BOOKING_TOLERANCE) ->
             "scale_ratio": f"try_divide(sum(abs(pnl)), sum(abs({quote})))",
         },
     )
+
+
+def holding_time_audit(priced: DataFrame, tolerance: float = HOLDING_TOLERANCE) -> DataFrame:
+    """Per pair, whether the trades' times can be trusted, as the equity curve and the sessions rely on them.
+
+    `mismatches` counts logged holding times that the entry and exit contradict. Like the two durations, it leaves
+    out the trades that lack a time or exit before their entry.
+    """
+    days = f"IF(exit_time >= entry_time, {hours_between('entry_time', 'exit_time')} / 24, NULL)"
+    return aggregate(
+        extend(priced, {"_days": days}),
+        ["pair_name"],
+        {
+            "trades": "count(*)",
+            "untimed_trades": "count_if(entry_time IS NULL OR exit_time IS NULL)",
+            "exits_before_entry": "count_if(exit_time < entry_time)",
+            "mismatches": f"count_if(abs({nan_to_null('holding_days')} - _days) > {literal(tolerance)})",
+            "average_days": "avg(_days)",
+            "longest_days": "max(_days)",
+        },
+    )

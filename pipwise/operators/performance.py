@@ -10,7 +10,14 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pipwise.functions.measures import SCORECARD, profit_ratio, trade_measures, win_rate_pct
+from pipwise.functions.measures import (
+    COMBINED_SCORECARD,
+    SCORECARD,
+    SCORECARD_PARTS,
+    profit_ratio,
+    trade_measures,
+    win_rate_pct,
+)
 from pipwise.functions.numbers import percent
 from pipwise.functions.sql import aggregate, all_of, as_rows, literal, named, one_of
 from pipwise.operators.equity import max_drawdown, with_exit_date
@@ -55,15 +62,18 @@ def profit_factor(trades: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return aggregate(trades, by, trade_measures("winning_pnl_usd", "losing_pnl_usd", "profit_factor"))
 
 
-def _median(trades: DataFrame, by: Sequence[str]) -> DataFrame:
-    return quantiles(trades, NET, {"middle": MEDIAN}, by).selectExpr(*by, "middle.cutoff AS median_net_pnl_usd")
+def _profit_summary(trades: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The headline figures that don't depend on the order of the trades."""
+    measures = trade_measures(*_OUTCOMES, "win_rate_pct", *_SIDES, "profit_factor", **_TOTALS)
+    return quantiles(trades, NET, {"middle": MEDIAN}, by, measures=measures).selectExpr(
+        *by, *_OUTCOMES, "win_rate_pct", *_TOTALS, "middle.cutoff AS median_net_pnl_usd", *_SIDES, "profit_factor"
+    )
 
 
 def pnl_statistics(trades: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Outcome counts with the total, mean, exact median, best and worst net profit."""
-    totals = {name: _TOTALS[name] for name in ("total_net_pnl_usd", "average_net_pnl_usd")}
-    sums = aggregate(trades, by, trade_measures(*_OUTCOMES, *_SIDES, **totals))
-    return side_by_side([sums, _median(trades, by)], by).select(*by, *_OUTCOMES, *totals, "median_net_pnl_usd", *_SIDES)
+    averages = ("total_net_pnl_usd", "average_net_pnl_usd", "median_net_pnl_usd")
+    return _profit_summary(trades, by).select(*by, *_OUTCOMES, *averages, *_SIDES)
 
 
 def performance_summary(trades: DataFrame, by: Sequence[str] = (), curve: DataFrame | None = None) -> DataFrame:
@@ -74,11 +84,8 @@ def performance_summary(trades: DataFrame, by: Sequence[str] = (), curve: DataFr
             return max_drawdown(trades, by).select(*by, "max_drawdown_usd")
         return aggregate(curve, by, {"max_drawdown_usd": "abs(min(drawdown_usd))"})
 
-    sums = aggregate(trades, by, trade_measures(*_OUTCOMES, "win_rate_pct", *_SIDES, "profit_factor", **_TOTALS))
-    ordered = together(trades.sparkSession, median=lambda: _median(trades, by), drawdown=deepest_fall)
-    return side_by_side([sums, *ordered.values()], by).select(
-        *by, *_OUTCOMES, "win_rate_pct", *_TOTALS, "median_net_pnl_usd", *_SIDES, "profit_factor", "max_drawdown_usd"
-    )
+    parts = together(trades.sparkSession, profit=lambda: _profit_summary(trades, by), drawdown=deepest_fall)
+    return side_by_side(list(parts.values()), by)
 
 
 def group_performance(trades: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -113,10 +120,12 @@ def net_pnl_bars(trades: DataFrame, breakdowns: Mapping[str, str] = BREAKDOWNS)
 def performance_cube(trades: DataFrame, dimensions: Sequence[str]) -> DataFrame:
     """The scorecard for every subset of `dimensions`, null meaning "all".
 
-    A trade that lacks a dimension counts only where that dimension is "all".
+    A trade that lacks a dimension counts only where that dimension is "all". Trades are summed by all dimensions
+    first, so the subtotals multiply those sums and not the trades.
     """
     is_labelled = all_of(f"grouping({name}) = 1 OR {name} IS NOT NULL" for name in dimensions)
-    cube = trades.cube(*dimensions).agg(*map(F.expr, named(SCORECARD | {"_is_labelled": is_labelled})))
+    finest = aggregate(trades, dimensions, SCORECARD_PARTS)
+    cube = finest.cube(*dimensions).agg(*map(F.expr, named(COMBINED_SCORECARD | {"_is_labelled": is_labelled})))
     return cube.filter("_is_labelled").drop("_is_labelled")
 
 

@@ -3,21 +3,43 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pipwise.functions.labels import clean_label
 from pipwise.functions.numbers import FLOAT_TYPES, is_finite, is_missing, nan_to_null, percent
-from pipwise.functions.sql import aggregate, aggregate_rows, all_of, as_rows, extend, literal, named, one_of, quoted
+from pipwise.functions.sql import (
+    aggregate,
+    aggregate_rows,
+    all_of,
+    as_rows,
+    double,
+    extend,
+    literal,
+    named,
+    one_of,
+    quoted,
+)
 from pipwise.operators.cleaning import clean_labels, was_malformed, was_missing
-from pipwise.plans.joins import side_by_side, stack
-from pipwise.plans.quantiles import as_probability, quantiles
+from pipwise.plans.joins import stack
+from pipwise.plans.quantiles import as_probability
+from pipwise.plans.selection import select_percentiles
+from pipwise.runtime import together
 from pipwise.schemas import COMPONENTS, DIRECTIONS, PORTFOLIO, SUPPORTED_PAIRS
 
 TRADE_DOMAINS = {"pair_name": SUPPORTED_PAIRS, "direction": DIRECTIONS}
 TRADE_POSITIVES = ("entry_price", "exit_price", "position_size")
 
+BAR_FAULTS = {
+    "inverted_ranges": "high_price < low_price",
+    "stray_opens": "open_price NOT BETWEEN low_price AND high_price",
+    "stray_closes": "close_price NOT BETWEEN low_price AND high_price",
+    "non_positive_prices": "least(open_price, high_price, low_price, close_price) <= 0",
+    "negative_volumes": "volume < 0",
+}
+
 # A portfolio's profit may differ from the sum of its components by this many USD.
 RECONCILIATION_TOLERANCE = 0.01
 
@@ -80,37 +102,31 @@ def approx_distinct_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 def summary_statistics(tables: Mapping[str, DataFrame], percentiles: Sequence[int] = (25, 50, 75)) -> DataFrame:
     """Count, mean, deviation, extremes and exact percentiles of the finite values of every floating-point column."""
-    moments, values = [], []
-    first_id = 0
-    for table, df in tables.items():
-        columns = dict(enumerate((name for name, dtype in df.dtypes if dtype in FLOAT_TYPES), start=first_id))
-        if not columns:
-            continue
-        first_id += len(columns)
-        finite = {key: f"IF({is_finite(quoted(name))}, double({quoted(name)}), NULL)" for key, name in columns.items()}
+    probabilities = {f"p{percentile}": as_probability(percentile) for percentile in percentiles}
+
+    def profile(df: DataFrame) -> DataFrame:
+        values = {name: f"IF({is_finite(quoted(name))}, double({quoted(name)}), NULL)" for name in _float_columns(df)}
+        found = select_percentiles(df, list(values.values()), probabilities)
         lines = (
-            {"column_id": str(key), "table_name": literal(table), "column_name": literal(name)} | _moments(finite[key])
-            for key, name in columns.items()
+            {
+                "column_name": literal(name),
+                "value_count": f"count({value})",
+                "mean_value": f"avg({value})",
+                "std_dev": f"stddev_samp({value})",
+                "min_value": f"min({value})",
+                **{label: double(percentile.cutoff) for label, percentile in ranks.items()},
+                "max_value": f"max({value})",
+            }
+            for (name, value), ranks in zip(values.items(), found)
         )
-        moments.append(aggregate_rows(df, [], lines))
-        values.append(df.selectExpr(as_rows({"column_id": str(key), "value": value} for key, value in finite.items())))
+        return aggregate_rows(df, [], lines)
 
-    probabilities = {f"p{percentile}": as_probability(percentile) for percentile in percentiles}
-    ranks = quantiles(stack(values), "value", probabilities, ["column_id"])
-    cutoffs = ranks.selectExpr("column_id", *named({name: f"{name}.cutoff" for name in probabilities}))
-    return side_by_side([stack(moments), cutoffs], ["column_id"]).select(
-        "table_name", "column_name", "value_count", "mean_value", "std_dev", "min_value", *probabilities, "max_value"
-    )
+    profiles = {name: partial(profile, df) for name, df in tables.items() if _float_columns(df)}
+    return _per_table(together(next(iter(tables.values())).sparkSession, **profiles))
 
 
-def _moments(value: str) -> dict[str, str]:
-    return {
-        "value_count": f"count({value})",
-        "mean_value": f"avg({value})",
-        "std_dev": f"stddev_samp({value})",
-        "min_value": f"min({value})",
-        "max_value": f"max({value})",
-    }
+def _float_columns(df: DataFrame) -> list[str]:
+    return [name for name, dtype in df.dtypes if dtype in FLOAT_TYPES]
 
 
 def duplicate_rows(df: DataFrame) -> DataFrame:
@@ -119,7 +135,7 @@ def duplicate_rows(df: DataFrame) -> DataFrame:
     return distinct.filter("extra_copies > 0")
 
 
-def _count_copies(df: DataFrame, traits: Mapping[str, str]) -> DataFrame:
+def count_copies(df: DataFrame, traits: Mapping[str, str]) -> DataFrame:
     """Per distinct row, the named `traits` of it and its `_copies`.
 
     Rows are told apart by a 128-bit fingerprint, so the shuffle moves a small fraction of the table.
@@ -136,14 +152,14 @@ def duplicate_keys(df: DataFrame, keys: Sequence[str], arrival: str | None = Non
     """
     counts = {"row_count": "sum(_copies)", "extra_rows": "sum(_copies) - 1", "versions": "count(*)"}
     span = {f"first_{arrival}": f"min({arrival})", f"last_{arrival}": f"max({arrival})"} if arrival else {}
-    versions = _count_copies(df, {name: name for name in [*keys, arrival] if name})
+    versions = count_copies(df, {name: name for name in [*keys, arrival] if name})
     return aggregate(versions, keys, counts | span).filter("row_count > 1")
 
 
 def table_profile(df: DataFrame) -> DataFrame:
     """One row: the table's rows, columns, missing cells and surplus copies of whole rows."""
     return aggregate(
-        _count_copies(df, {"_gaps": " + ".join(f"int({quoted(name)} IS NULL)" for name in df.columns)}),
+        count_copies(df, {"_gaps": " + ".join(f"int({quoted(name)} IS NULL)" for name in df.columns)}),
         [],
         {
             "row_count": "coalesce(sum(_copies), 0)",
@@ -192,6 +208,13 @@ def range_violations(df: DataFrame, positive: Sequence[str] = TRADE_POSITIVES) -
     return aggregate_rows(df, [], lines)
 
 
+def bar_violations(bars: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Counts of the bars whose numbers contradict each other. Such bars pass screening, so a finding is a warning."""
+    faulty = f"count_if({' OR '.join(BAR_FAULTS.values())})"
+    counts = {"bars": "count(*)"} | {name: f"count_if({fault})" for name, fault in BAR_FAULTS.items()}
+    return aggregate(bars, by, counts | {"faulty_bars": faulty, "status": verdict(f"{faulty} = 0", "WARNING")})
+
+
 def type_violations(converted: DataFrame, columns: Mapping[str, str]) -> DataFrame:
     """Missing and malformed cells in the result of `coerce_types`, for `columns` under the names they map to."""
     lines = (

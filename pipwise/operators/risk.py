@@ -14,11 +14,11 @@ from pyspark.sql import DataFrame
 
 from pipwise.functions.measures import as_loss, scenario_measures, trade_measures
 from pipwise.functions.numbers import percent, to_cents
-from pipwise.functions.sql import aggregate, aggregate_rows, as_rows, extend, literal, named
+from pipwise.functions.sql import aggregate, aggregate_rows, as_rows, double, extend, literal, named
 from pipwise.operators.equity import with_exit_date
 from pipwise.plans.blocks import over
-from pipwise.plans.joins import side_by_side, with_group_values
-from pipwise.plans.quantiles import MEDIAN, as_probability, floor_rank, interpolate, quantiles
+from pipwise.plans.joins import with_group_values
+from pipwise.plans.quantiles import MEDIAN, as_probability, column_quantiles, floor_rank, interpolate, quantiles
 from pipwise.schemas import COMPONENTS, NET, PORTFOLIO
 
 # Confidence levels in percent.
@@ -77,9 +77,9 @@ def risk_profile(
     for level in levels:
         figures[level_column("var", level)] = as_loss(f"{_tail(level)}.cutoff")
         figures[level_column("cvar", level)] = as_loss(_tail_mean(level, pnl))
-    ranks = quantiles(scenarios, pnl, {"middle": MEDIAN} | _tail_probabilities(levels), by, sums=[pnl])
-    parts = [aggregate(scenarios, by, scenario_measures(pnl)), ranks.selectExpr(*by, *named(figures))]
-    return side_by_side(parts, by).select(*by, *metric_labels(levels), *cutoffs)
+    probabilities = {"middle": MEDIAN} | _tail_probabilities(levels)
+    profile = quantiles(scenarios, pnl, probabilities, by, sums=[pnl], measures=scenario_measures(pnl))
+    return extend(profile, figures).select(*by, *metric_labels(levels), *cutoffs)
 
 
 def scenario_statistics(scenarios: DataFrame, pnl: str = PORTFOLIO, by: Sequence[str] = ()) -> DataFrame:
@@ -107,7 +107,10 @@ def tail_risk(
     scenarios: DataFrame, pnl: str = PORTFOLIO, levels: Sequence[float] = LEVELS, by: Sequence[str] = ()
 ) -> DataFrame:
     """One row per group and level: the cut-off, the size of the tail, VaR and CVaR."""
-    tails = quantiles(scenarios, pnl, _tail_probabilities(levels), by, sums=[pnl]).filter("value_count > 0")
+    return _tail_rows(quantiles(scenarios, pnl, _tail_probabilities(levels), by, sums=[pnl]), pnl, levels, by)
+
+
+def _tail_rows(tails: DataFrame, pnl: str, levels: Sequence[float], by: Sequence[str]) -> DataFrame:
     lines = (
         {
             "confidence_pct": literal(level),
@@ -118,7 +121,7 @@ def tail_risk(
         }
         for level in levels
     )
-    return tails.selectExpr(*by, as_rows(lines))
+    return tails.filter("value_count > 0").selectExpr(*by, as_rows(lines))
 
 
 def tail_quantiles(
@@ -137,8 +140,8 @@ def expected_shortfall(
 
 def value_at_risk(scenarios: DataFrame, pnls: Sequence[str], levels: Sequence[float] = LEVELS) -> DataFrame:
     """`tail_risk` of each profit column on its own, all in the same passes."""
-    profits = scenarios.selectExpr(as_rows({"pnl_column": literal(pnl), "pnl": pnl} for pnl in pnls))
-    return tail_risk(profits, "pnl", levels, ["pnl_column"])
+    tails = column_quantiles(scenarios, {pnl: pnl for pnl in pnls}, _tail_probabilities(levels))
+    return _tail_rows(tails.withColumnRenamed("column_name", "pnl_column"), "value", levels, ["pnl_column"])
 
 
 def tail_scenarios(
@@ -186,7 +189,7 @@ def approx_tail_risk(
     estimates = scenarios.approxQuantile(pnl, probabilities, 1 / accuracy) or [None] * len(levels)
     lines = []
     for level, estimate in zip(levels, estimates):
-        cutoff = f"double({literal(estimate)})"
+        cutoff = double(estimate)
         lines.append(
             {
                 "confidence_pct": literal(level),

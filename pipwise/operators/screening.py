@@ -38,8 +38,9 @@ class Screening:
 
     def require_clean(self) -> None:
         """Stop if any row is rejected."""
-        for (columns,) in self.rejected.select("failed_columns").take(1):
-            raise InvalidDataError(f"invalid {self.subject}; the first one found fails on {columns}")
+        count, example = self.rejected.selectExpr("count(*)", "min(failed_columns)").collect()[0]
+        if count:
+            raise InvalidDataError(f"invalid {self.subject}: {count}, of which one fails on {example}")
 
 
 def trade_checks(pairs: Sequence[str] = SUPPORTED_PAIRS) -> dict[str, str]:

@@ -68,7 +68,7 @@ class Blocks:
     order: tuple[str, ...]
     by: tuple[str, ...]
     helpers: tuple[str, ...] = ()
-    is_split: bool = False
+    count: int = 1
     has_hot_ties: bool = False
 
     @classmethod
@@ -103,8 +103,13 @@ class Blocks:
             distinct = freeze(extend(df, {_TIE: "monotonically_increasing_id()"}))
             blocks = cls.split(distinct, [*order, _TIE], by, per_core=per_core)
             return replace(blocks, helpers=(*blocks.helpers, _TIE))
-        rows = _find_blocks(placed, [boundary.json for boundary in boundaries])
-        return replace(blocks, rows=rows, helpers=(*blocks.helpers, BLOCK), is_split=True, has_hot_ties=has_hot_ties)
+        rows, count = _find_blocks(placed, [boundary.json for boundary in boundaries]), len(boundaries) + 1
+        return replace(blocks, rows=rows, helpers=(*blocks.helpers, BLOCK), count=count, has_hot_ties=has_hot_ties)
+
+    @property
+    def is_split(self) -> bool:
+        """Whether the rows carry a block number."""
+        return self.count > 1
 
     @property
     def partition(self) -> tuple[str, ...]:
@@ -123,6 +128,10 @@ class Blocks:
         """The same blocks with other columns."""
         return replace(self, rows=rows)
 
+    def one_per_task(self) -> Blocks:
+        """Do the windows' shuffle by block number: tasks get even shares, and partitions follow the order of rows."""
+        return self.with_rows(self.rows.repartitionById(self.count, BLOCK)) if self.is_split else self
+
     def collapse(self, measures: Mapping[str, str], keep: Sequence[str] = ()) -> Blocks:
         """Aggregate rows with equal keys into one.
 

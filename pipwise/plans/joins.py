@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType, BinaryType, StringType, StructField
+from pyspark.sql.types import AtomicType, BinaryType, StringType
 
-from pipwise.functions.sql import aggregate, extend, quoted
-from pipwise.plans.blocks import UP_TO_HERE, Blocks, Carry
+from pipwise.functions.sql import aggregate, all_of, extend, quoted
+from pipwise.plans.blocks import UP_TO_HERE, Blocks, Carry, over
 from pipwise.runtime import Setting, cores, freeze
 
 # A lookup table is broadcast only if it measures at most this many bytes.
@@ -21,6 +21,13 @@ _HOT_SHARE = 0.001
 _HOT_SAMPLE = 0.01
 _SALT = "_salt"
 
+# What a value takes in a broadcast table, apart from its text.
+_FIXED_BYTES = 16
+
+# In an as-of lookup an event is compared with every state of its slot.
+_MAX_STATES_PER_SLOT = 64
+_SLOT = "_slot"
+
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, matched by column name; a column that a frame lacks is null in its rows."""
@@ -41,7 +48,7 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     """
     spark = rows.sparkSession
     lookup = freeze(lookup)
-    size = lookup.selectExpr(f"coalesce(sum({' + '.join(map(_cell_bytes, lookup.schema))}), 0)").collect()[0][0]
+    size = lookup.selectExpr(f"coalesce(sum({_row_bytes(lookup)}), 0)").collect()[0][0]
     if size <= BROADCAST_BYTES.of(spark):
         return rows.join(F.broadcast(lookup), list(keys), how)
 
@@ -55,11 +62,14 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     return dealt.join(repeated.hint("merge"), [*keys, _SALT], how).drop(_SALT)
 
 
-def _cell_bytes(field: StructField) -> str:
-    """Roughly the memory that one value takes in a broadcast table."""
-    if isinstance(field.dataType, (StringType, BinaryType)) or not isinstance(field.dataType, AtomicType):
-        return f"16L + coalesce(octet_length(CAST({quoted(field.name)} AS STRING)), 0)"
-    return "16L"
+def _row_bytes(df: DataFrame) -> str:
+    """Roughly the memory that a row of `df` takes in a broadcast table."""
+    lengths = (
+        f" + coalesce(octet_length(CAST({quoted(field.name)} AS STRING)), 0)"
+        for field in df.schema
+        if isinstance(field.dataType, (StringType, BinaryType)) or not isinstance(field.dataType, AtomicType)
+    )
+    return f"{_FIXED_BYTES * len(df.columns)}L{''.join(lengths)}"
 
 
 def with_group_values(rows: DataFrame, values: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -72,12 +82,53 @@ def with_group_values(rows: DataFrame, values: DataFrame, by: Sequence[str] = ()
     return join_lookup(rows.selectExpr("*", group), values.selectExpr(group, *names), ["_group"], "left").drop("_group")
 
 
-def as_of_join(events: DataFrame, states: DataFrame, time: str, valid_from: str, by: Sequence[str] = ()) -> DataFrame:
+def as_of_join(
+    events: DataFrame,
+    states: DataFrame,
+    time: str,
+    valid_from: str,
+    by: Sequence[str] = (),
+    slot: Callable[[str], str] | None = None,
+) -> DataFrame:
     """Give each event the other columns of the newest state with `valid_from` at or before its `time`, or nulls.
 
-    `states` has one row per group and `valid_from`, without nulls. Both sides are merged into one timeline and each
-    state is carried forward, so an event is never compared with more than one state.
+    `states` has one row per group and `valid_from`, without nulls. `slot` turns a time into the number of a span
+    about as long as a state lasts. With it the states are computed and measured now, and if a table of them by slot
+    is small it is broadcast, so the events stay where they are. Otherwise both sides are sorted into one timeline.
     """
+    if slot:
+        states = freeze(states)
+        last_slot = _last_slot_if_small(states, slot(valid_from), by)
+        if last_slot is not None:
+            return _look_up_states(events, states, time, valid_from, by, lambda at: f"least({slot(at)}, {last_slot}L)")
+    return _carry_states(events, states, time, valid_from, by)
+
+
+def _last_slot_if_small(states: DataFrame, slot: str, by: Sequence[str]) -> int | None:
+    """The slot of the newest state; None if a table of states by slot is empty, crowded or too large to broadcast."""
+    sizes = {"_states": "count(*)", "_bytes": f"max({_row_bytes(states)})"}
+    slots = aggregate(extend(states, {_SLOT: slot}), [*by, _SLOT], sizes)
+    groups = f"count(DISTINCT {', '.join(by)})" if by else "1"
+    size = f"(sum(_states) + {groups} * (1D + max({_SLOT}) - min({_SLOT}))) * (max(_bytes) + {2 * _FIXED_BYTES})"
+    is_small = f"{size} <= {BROADCAST_BYTES.of(states.sparkSession)} AND max(_states) <= {_MAX_STATES_PER_SLOT}"
+    return slots.selectExpr(f"IF({is_small}, max({_SLOT}), NULL)").collect()[0][0]
+
+
+def _look_up_states(
+    events: DataFrame, states: DataFrame, time: str, valid_from: str, by: Sequence[str], slot: Callable[[str], str]
+) -> DataFrame:
+    """List each state under every slot in which it holds. `slot` gives the last one for later times and for null."""
+    keys = {key: f"_state_key{index}" for index, key in enumerate(by)}
+    spans = extend(states, {"_until": f"lead({valid_from}) {over(by, [valid_from])}"})
+    spans = spans.withColumnsRenamed(keys | {valid_from: "_since"})
+    lookup = spans.selectExpr("*", f"explode(sequence({slot('_since')}, {slot('_until')})) AS {_SLOT}")
+    same_slot = [f"{slot(time)} = {_SLOT}", *(f"{key} = {name}" for key, name in keys.items())]
+    holds = all_of([*same_slot, f"_since <= {time}", f"_until IS NULL OR {time} < _until"])
+    return events.join(F.broadcast(lookup), F.expr(holds), "left").drop(_SLOT, "_since", "_until", *keys.values())
+
+
+def _carry_states(events: DataFrame, states: DataFrame, time: str, valid_from: str, by: Sequence[str]) -> DataFrame:
+    """Merge both sides in time order and carry each state forward, so that no event meets more than one."""
     values = [name for name in states.columns if name not in (*by, valid_from)]
     timeline = stack(
         [

@@ -2,6 +2,7 @@
 
 Spark's `percentile` gathers all distinct values of a group in one task. Here the rows are first counted per ordered
 block. The counts tell which blocks hold the wanted ranks, and of a long series only those are shuffled and sorted.
+Percentiles of whole columns need no sort at all and are left to `selection`.
 """
 
 from __future__ import annotations
@@ -12,9 +13,11 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 
 from pipwise.functions.numbers import nan_to_null
-from pipwise.functions.sql import aggregate, extend
+from pipwise.functions.sql import aggregate, as_rows, double, extend, literal, named, one_row
 from pipwise.plans.blocks import ALL_ROWS, Blocks, Carry
+from pipwise.plans.joins import side_by_side
 from pipwise.plans.scans import row_counts
+from pipwise.plans.selection import VALUE, Percentile, select_percentiles
 
 MEDIAN = Fraction(1, 2)
 
@@ -42,15 +45,52 @@ def interpolate(below: str, above: str, count: str, probability: Fraction) -> st
 
 
 def quantiles(
-    df: DataFrame, value: str, probabilities: Mapping[str, Fraction], by: Sequence[str] = (), sums: Sequence[str] = ()
+    df: DataFrame,
+    value: str,
+    probabilities: Mapping[str, Fraction],
+    by: Sequence[str] = (),
+    sums: Sequence[str] = (),
+    measures: Mapping[str, str] | None = None,
 ) -> DataFrame:
-    """One row per group: `value_count` and one struct for each named probability. Nulls and NaN are skipped.
+    """One row per group: `value_count`, one struct for each named probability, and any other aggregate `measures`.
 
     A struct holds `cutoff`, the linearly interpolated percentile; `last`, the greatest value not above it; `rows`,
     the number of rows at or below it, ties included; and under `sum_<column>` their total of each column in `sums`.
+    Nulls and NaN are skipped.
     """
-    values = extend(df.select(*dict.fromkeys([*by, value, *sums])), {value: nan_to_null(value)})
-    blocks = Blocks.split(values, [value], by, keep_ties=True, per_core=_BLOCKS_PER_CORE)
+    values = extend(df, {value: nan_to_null(value)})
+    if by:
+        return _group_quantiles(values, value, probabilities, by, sums, measures or {})
+    (found,) = select_percentiles(df, [value], probabilities, sums)
+    constants = _as_constants(found, sums)
+    return aggregate(values, [], constants | measures) if measures else one_row(df.sparkSession, *named(constants))
+
+
+def column_quantiles(df: DataFrame, columns: Mapping[str, str], probabilities: Mapping[str, Fraction]) -> DataFrame:
+    """The `quantiles` of each named expression over all rows, under `column_name`. The structs hold `sum_value`."""
+    found = select_percentiles(df, list(columns.values()), probabilities, [VALUE])
+    lines = ({"column_name": literal(name)} | _as_constants(ranks, ["value"]) for name, ranks in zip(columns, found))
+    return one_row(df.sparkSession, as_rows(lines))
+
+
+def _as_constants(found: Mapping[str, Percentile], sums: Sequence[str]) -> dict[str, str]:
+    constants = {}
+    for name, percentile in found.items():
+        fields = {"cutoff": double(percentile.cutoff), "last": double(percentile.last), "rows": f"{percentile.rows}L"}
+        fields |= {f"sum_{column}": double(total) for column, total in zip(sums, percentile.sums)}
+        constants |= {"value_count": f"{percentile.count}L", name: f"struct({', '.join(named(fields))})"}
+    return constants
+
+
+def _group_quantiles(
+    df: DataFrame,
+    value: str,
+    probabilities: Mapping[str, Fraction],
+    by: Sequence[str],
+    sums: Sequence[str],
+    measures: Mapping[str, str],
+) -> DataFrame:
+    blocks = Blocks.split(df, [value], by, keep_ties=True, per_core=_BLOCKS_PER_CORE)
 
     totals = {"_rows": f"count({value})"}
     totals |= {f"_sum_{column}": f"sum(IF({value} IS NULL, 0D, {column}))" for column in sums}
@@ -69,7 +109,10 @@ def quantiles(
     running = {name: f"{name}_before + {total} {blocks.within()}" for name, total in totals.items()}
     running["_count"] = f"coalesce(_rows_in_all, {totals['_rows']} {blocks.within(ALL_ROWS)})"
     picks = {name: _pick(value, probability, sums) for name, probability in probabilities.items()}
-    return aggregate(extend(wanted, running), by, {"value_count": "coalesce(max(_count), 0)"} | picks)
+    ranked, ranks = extend(wanted, running), {"value_count": "coalesce(max(_count), 0)"} | picks
+    if blocks.is_split and measures:
+        return side_by_side([aggregate(ranked, by, ranks), aggregate(df, by, measures)], by)
+    return aggregate(ranked, by, ranks | measures)
 
 
 def _pick(value: str, probability: Fraction, sums: Sequence[str]) -> str:

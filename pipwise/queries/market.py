@@ -9,14 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pipwise.operators import market
 from pipwise.operators.screening import screen_bars
-from pipwise.plans.joins import stack
 from pipwise.sources import tables
 
 
 def price_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The period and pairs that the prices cover, per feed and, under a null feed, overall."""
     bars = screen_bars(tables.load(spark, data_dir, "price_bars")).accepted
-    return stack([market.price_coverage(bars, ["feed_id"]), market.price_coverage(bars)])
+    return market.price_coverage(bars, ["feed_id"], with_total=True)
 
 
 def price_kpis(spark: SparkSession, data_dir: str) -> DataFrame:

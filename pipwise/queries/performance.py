@@ -82,6 +82,11 @@ def pnl_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     return distributions.pnl_histogram(tables.trades(spark, data_dir))
 
 
+def pair_pnl_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Net profit per trade in 20 bins for each pair, whose profits differ too much in size to share bins."""
+    return distributions.pnl_histogram(tables.trades(spark, data_dir), by=["pair_name"])
+
+
 def net_pnl_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bars of the profit charts by pair and by strategy."""
     return performance.net_pnl_bars(tables.trades(spark, data_dir))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from pipwise.operators import normalization, quality
+from pipwise.operators.screening import screen_bars
 from pipwise.sources import tables
 
 
@@ -48,6 +49,16 @@ def range_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.range_violations(tables.load(spark, data_dir, "trade_log"))
 
 
+def bar_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per feed, the bars with impossible prices, such as a close outside the low and the high."""
+    return quality.bar_violations(screen_bars(tables.load(spark, data_dir, "price_bars")).accepted, ["feed_id"])
+
+
+def holding_time_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per pair, the trades whose times are missing, reversed or at odds with their logged holding days."""
+    return normalization.holding_time_audit(tables.trades(spark, data_dir))
+
+
 def reconcile_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per risk run, whether portfolio profit equals the sum of its components."""
     return quality.reconcile_components(tables.scenarios(spark, data_dir), by=["run_id"])

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+import threading
 import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
@@ -12,6 +13,7 @@ from typing import NamedTuple, TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from pipwise import filesystem
 from pipwise.errors import PipwiseError
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -26,6 +28,11 @@ _SESSION_DEFAULTS = {
 
 _LOTS_PER_FOLDER = 8
 
+# A cluster that grows on demand may have no executors yet. It is taken to have at least this many cores.
+_ELASTIC_CORES = 200
+
+_CHOOSING_FOLDER = threading.Lock()
+
 T = TypeVar("T")
 
 
@@ -54,14 +61,16 @@ def shared_folder(spark: SparkSession) -> str:
     A temporary folder stands in only when the setting is absent and Spark runs on one machine.
     """
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        folder = spark.conf.get(CHECKPOINT_SETTING, None)
-        if not folder:
+    with _CHOOSING_FOLDER:
+        configured, current = spark.conf.get(CHECKPOINT_SETTING, None), context.getCheckpointDir()
+        if configured:
+            if not (current and filesystem.is_in(spark, current, configured)):
+                context.setCheckpointDir(configured)
+        elif not current:
             if context.master.partition("[")[0] != "local":
                 raise PipwiseError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-            folder = tempfile.mkdtemp(prefix="pipwise-")
-        context.setCheckpointDir(folder)
-    return context.getCheckpointDir()
+            context.setCheckpointDir(tempfile.mkdtemp(prefix="pipwise-"))
+        return context.getCheckpointDir()
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
@@ -86,8 +95,9 @@ def cached(df: DataFrame) -> Iterator[DataFrame]:
 
 
 def cores(spark: SparkSession) -> int:
-    """How many tasks the cluster runs at once."""
-    return spark.sparkContext.defaultParallelism
+    """How many tasks the cluster runs at once. `spark.default.parallelism` overrides what Spark sees."""
+    is_elastic = spark.conf.get("spark.dynamicAllocation.enabled", "false").lower() == "true"
+    return max(spark.sparkContext.defaultParallelism, _ELASTIC_CORES if is_elastic else 1)
 
 
 def file_count(df: DataFrame) -> int:
@@ -114,8 +124,15 @@ def gather(df: DataFrame, folders: Sequence[str]) -> DataFrame:
 def together(spark: SparkSession, **steps: Callable[[], T]) -> dict[str, T]:
     """Run independent Spark actions side by side and return their results by name.
 
-    All steps end before the first failure is raised, so none is left writing in the background.
+    Spark's logs describe each step's jobs by its name. All steps end before the first failure is raised, so none is
+    left writing in the background.
     """
+
+    def run(name: str) -> T:
+        outer = spark.sparkContext.getLocalProperty("spark.job.description")
+        spark.sparkContext.setJobDescription(f"{outer} / {name}" if outer else name)
+        return steps[name]()
+
     with ThreadPoolExecutor(max_workers=len(steps)) as pool:
-        futures = {name: pool.submit(inheritable_thread_target(spark)(step)) for name, step in steps.items()}
+        futures = {name: pool.submit(inheritable_thread_target(spark)(run), name) for name in steps}
     return {name: future.result() for name, future in futures.items()}

@@ -6,13 +6,13 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pipwise import filesystem
 from pipwise.functions.cells import cell_text, parsed
 from pipwise.functions.numbers import FLOAT_TYPES, is_finite
 from pipwise.functions.sql import extend, literal, named, quoted
 from pipwise.operators.cleaning import clean_headers, require_columns
 from pipwise.operators.screening import Screening
 from pipwise.schemas import DATASETS, NORMALIZED_TRADES
-from pipwise.sources import filesystem
 
 # The header names that the desk's spreadsheets and dashboards expect, where the rule in `header_name` gives others.
 _HEADERS = {field.name: field.header for dataset in (*DATASETS, NORMALIZED_TRADES) for field in dataset.fields} | {
@@ -81,8 +81,13 @@ def read_table(spark: SparkSession, location: str, types: Mapping[str, str]) ->
 
 
 def screen_normalized(spark: SparkSession, location: str) -> Screening:
-    """What performance needs of a written normalized log, with the check that its money is valid."""
-    trades = read_table(spark, str(location), NORMALIZED_TRADES.types)
+    """What performance needs of a normalized log in CSV or Parquet, with the check that its money is valid."""
+    location, types = filesystem.require(spark, str(location)), NORMALIZED_TRADES.types
+    if filesystem.is_parquet(spark, location):
+        stored = require_columns(spark.read.parquet(location), types, location)
+        trades = stored.selectExpr(*named({name: f"try_cast({name} AS {dtype})" for name, dtype in types.items()}))
+    else:
+        trades = read_table(spark, location, types)
     return Screening(NORMALIZED_TRADES.name, trades, {name: is_finite(name) for name in NORMALIZED_TRADES.checked})
 
 

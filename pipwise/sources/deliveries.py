@@ -12,13 +12,13 @@ from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pipwise import filesystem
 from pipwise.functions import cells
 from pipwise.functions.sql import aggregate, constant_table, extend, literal, named
 from pipwise.plans.joins import join_lookup, side_by_side
 from pipwise.plans.scans import number_rows
 from pipwise.runtime import freeze, spread
 from pipwise.schemas import Dataset
-from pipwise.sources import filesystem
 
 # In a table of fewer splits per core, one file could be a large share of all lines, so the lines are shared out.
 _SPLITS_PER_CORE = 8

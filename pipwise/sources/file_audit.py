@@ -44,14 +44,14 @@ def file_profiles(delivery: Delivery, datasets: Sequence[Dataset] = DATASETS) ->
     records = delivery.records({"width": "size(header)"}).selectExpr(
         "file_id", f"transform(sequence(0, width - 1), index -> {cell_text('get(cells, index)')}) AS cells"
     )
+    # No cell holds a line break, so equal lines mean equal cells.
+    lines = records.selectExpr(
+        "file_id", r"array_join(cells, '\n', '') AS line", "size(cells) - size(array_compact(cells)) AS gaps"
+    )
     counts = aggregate(
-        aggregate(records, ["file_id", "cells"], {"copies": "count(*)"}),
+        quality.count_copies(lines, {"file_id": "file_id", "gaps": "gaps"}),
         ["file_id"],
-        {
-            "row_count": "sum(copies)",
-            "missing_values": "sum(copies * (size(cells) - size(array_compact(cells))))",
-            "duplicate_rows": "sum(copies - 1)",
-        },
+        {"row_count": "sum(_copies)", "missing_values": "sum(_copies * gaps)", "duplicate_rows": "sum(_copies - 1)"},
     )
     headers = delivery.files.selectExpr(
         "file_id",

@@ -3,17 +3,19 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from contextlib import AbstractContextManager, nullcontext
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pipwise import filesystem
 from pipwise.errors import InvalidDataError, MissingColumnsError, MissingSourceError
 from pipwise.functions.cells import cell_text
 from pipwise.functions.sql import extend, quoted
-from pipwise.operators.cleaning import clean_headers, coerce_types, require_columns, was_malformed
+from pipwise.operators.cleaning import clean_headers, coerce_types, converted_columns, require_columns, was_malformed
 from pipwise.operators.screening import Screening, screen_bars, screen_scenarios
+from pipwise.runtime import cached
 from pipwise.schemas import PRICES, SCENARIOS, TRADES, Dataset
-from pipwise.sources import filesystem
 from pipwise.sources.deliveries import Delivery, FolderDelivery, TableDelivery, absent_headers, is_complete
 
 # More distinct header names than this in one source mean that its files are not one table.
@@ -111,6 +113,10 @@ class Source:
         """The last part of the location."""
         return self.location.rstrip("/").rpartition("/")[2]
 
+    def parsed_once(self) -> AbstractContextManager[DataFrame]:
+        """`typed` for a `with` block that reads it several times. Rows parsed from text are cached, Parquet is not."""
+        return cached(self.typed) if converted_columns(self.typed) else nullcontext(self.typed)
+
 
 def open_source(spark: SparkSession, location: str, dataset: Dataset) -> Source:
     """Open Parquet or headed CSV as one table. Stops if the location or a required column is absent."""

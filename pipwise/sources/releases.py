@@ -6,6 +6,7 @@ replaces the earlier outputs all at once, a run that stops midway changes nothin
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
@@ -13,15 +14,17 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pipwise import filesystem
 from pipwise.errors import MissingSourceError
 from pipwise.runtime import gather
-from pipwise.sources import filesystem
 from pipwise.sources.csv_tables import read_table, write_table
 
 _PREFIX = "run-"
 _STARTED = "_STARTED"
 _FINISHED = "_FINISHED"
 
+logger = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Release:
@@ -74,6 +77,7 @@ def publish(spark: SparkSession, output: str) -> Iterator[Release]:
     filesystem.publish_text(spark, release.location(_STARTED), "")
     yield release
     filesystem.publish_text(spark, release.location(_FINISHED), "")
+    logger.info("published %s", release.folder)
 
 
 def latest(spark: SparkSession, output: str) -> Release:

@@ -8,6 +8,7 @@ loading has come, so a batch that is replayed after a stop is recognised. There
 from __future__ import annotations
 
 import json
+import logging
 import uuid
 from bisect import bisect_left
 from collections.abc import Callable, Iterable, Sequence
@@ -15,14 +16,19 @@ from collections.abc import Callable, Iterable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from pipwise import filesystem
 from pipwise.errors import MissingSourceError
 from pipwise.functions.sql import aggregate, empty_table, extend, quoted
 from pipwise.runtime import cached, cores, gather
-from pipwise.sources import filesystem
+
+# A partition lies in at most this many folders.
+MAX_FOLDERS = 64
 
 _PART = "part"
 _DATA = "data-"
 
+logger = logging.getLogger(__name__)
+
 
 def id_ranges(column: str, span: int, partitions: int = 1024) -> str:
     """Partition by runs of `span` ids, so that a batch of recent ids touches few of at most `partitions` folders."""
@@ -91,10 +97,15 @@ class StoredTable:
         return self.read(self.partitions_of(rows) if len(self._state["folders"]) > 1 else None)
 
     def append(self, rows: DataFrame, position: int) -> None:
-        """Add rows, unless the table has reached `position` before."""
+        """Add rows, unless the table has reached `position` before.
+
+        A partition that many appends have scattered is rewritten along with them, so reading it stays cheap.
+        """
         if self.has_reached(position):
             return
-        folders = dict(self._state["folders"])
+        folders = {partition: names for partition, names in self._state["folders"].items() if len(names) < MAX_FOLDERS}
+        if scattered := self._state["folders"].keys() - folders.keys():
+            rows = rows.unionByName(self.read(scattered))
         for partition, added in self._write(rows).items():
             folders[partition] = folders.get(partition, []) + added
         self._commit(folders, position)
@@ -149,6 +160,7 @@ class StoredTable:
         state = self._state | {"number": self._state["number"] + 1, "position": position, "folders": folders}
         filesystem.publish_text(self.spark, _commit_file(self.location, state["number"]), json.dumps(state))
         self._state = state
+        logger.info("committed change %d to %s", state["number"], self.location)
 
 
 def _commit_file(location: str, number: int) -> str:

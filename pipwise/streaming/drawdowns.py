@@ -15,7 +15,7 @@ from pipwise.operators.normalization import price_trades
 from pipwise.operators.performance import with_keys
 from pipwise.plans.joins import join_lookup
 from pipwise.plans.scans import chain_paths, summarize_path
-from pipwise.runtime import freeze, together
+from pipwise.runtime import together
 from pipwise.schemas import NET
 from pipwise.sources.stored import StoredTable
 from pipwise.streaming.sinks import LiveJob, by_hash, each_batch
@@ -26,6 +26,8 @@ _STRATEGY_DAY = ["strategy_name", "exit_day"]
 # Trades without an exit time close after all others, on a day of their own.
 _EXIT_DAY = f"coalesce({second_number('exit_time')} DIV 86400, {2**31 - 1})"
 
+_SUMMARY_DAYS_PER_PARTITION = 91
+
 _DAY_SCHEMA = "strategy_name string, exit_day bigint, steps bigint, final double, high double, low double, fall double"
 _STATE_SCHEMA = (
     "strategy_name string, total_trades bigint, equity_usd double, peak_usd double, drawdown_usd double,"
@@ -38,9 +40,8 @@ def monitor(log: DataFrame, folder: str, every: str | None = None, days_per_part
     spark = log.sparkSession
     trades = with_keys(price_trades(log), _STRATEGY)
     trades = trades.selectExpr(*_STRATEGY, f"{_EXIT_DAY} AS exit_day", "exit_time", "trade_id", NET)
-    by_period = f"exit_day DIV {int(days_per_partition)}"
-    history = StoredTable.open_or_create(spark, f"{folder}/trades", trades.schema, by_period)
-    days = StoredTable.open_or_create(spark, f"{folder}/days", _DAY_SCHEMA, by_hash(spark, "strategy_name"))
+    history = StoredTable.open_or_create(spark, f"{folder}/trades", trades.schema, _periods_of(days_per_partition))
+    days = StoredTable.open_or_create(spark, f"{folder}/days", _DAY_SCHEMA, _periods_of(_SUMMARY_DAYS_PER_PARTITION))
     states = StoredTable.open_or_create(spark, f"{folder}/table", _STATE_SCHEMA, by_hash(spark, "strategy_name"))
 
     def update(batch: DataFrame, batch_id: int) -> None:
@@ -49,21 +50,17 @@ def monitor(log: DataFrame, folder: str, every: str | None = None, days_per_part
             spark, store=lambda: history.append(batch, batch_id), periods=lambda: history.partitions_of(batch)
         )["periods"]
         replayed = join_lookup(history.read(periods), touched, _STRATEGY_DAY, "left_semi")
-        new_days = freeze(summarize_path(in_closing_order(replayed, _STRATEGY_DAY), NET))
-        other_days = (
-            days.read_near(new_days)
-            .join(new_days.select(*_STRATEGY), _STRATEGY, "left_semi")
-            .join(new_days.select(*_STRATEGY_DAY), _STRATEGY_DAY, "left_anti")
-        )
-        together(
-            spark,
-            days=lambda: days.upsert(new_days, _STRATEGY_DAY),
-            states=lambda: states.upsert(_states(other_days.unionByName(new_days)), _STRATEGY),
-        )
+        days.upsert(summarize_path(in_closing_order(replayed, _STRATEGY_DAY), NET), _STRATEGY_DAY)
+        changed = days.read().join(touched.select(*_STRATEGY), _STRATEGY, "left_semi")
+        states.upsert(_states(changed), _STRATEGY)
 
     return each_batch(trades, update, states, folder, every)
 
 
+def _periods_of(days: int) -> str:
+    return f"exit_day DIV {int(days)}"
+
+
 def _states(days: DataFrame) -> DataFrame:
     return chain_paths(days, ["exit_day"], _STRATEGY).selectExpr(
         *_STRATEGY,

@@ -6,17 +6,10 @@ import math
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pipwise import filesystem
 from pipwise.runtime import cores, file_count
 from pipwise.schemas import TABLE_SCHEMAS
-from pipwise.sources import filesystem, tables
-
-# The column that tells in which order each table's rows arrived.
-ARRIVAL_ORDER = {
-    "trade_log": "logged_at",
-    "price_bars": "received_at",
-    "risk_scenarios": "scenario_id",
-    "source_files": "received_at",
-}
+from pipwise.sources import tables
 
 
 def watch(spark: SparkSession, landing: str, table: str, files_per_batch: int | None = None) -> DataFrame:
@@ -30,15 +23,14 @@ def watch(spark: SparkSession, landing: str, table: str, files_per_batch: int |
 def replay(spark: SparkSession, data_dir: str, table: str, landing: str, batches: int = 3) -> DataFrame:
     """A whole stored table as a stream of at least `batches` batches, to backfill a live job from history.
 
-    A table with enough files is streamed where it lies. Otherwise its rows are first dealt, unchanged and in order of
-    arrival, into files in the new folder `landing`.
+    A table with enough files is streamed where it lies. A file stream can't divide a file among batches, so any other
+    table is first cut into smaller files in the new folder `landing`, with its rows unchanged and in stored order.
     """
     rows = tables.load(spark, data_dir, table)
     if (files := file_count(rows)) >= max(batches, 2):
         return watch(spark, tables.location(data_dir, table), table, files // batches)
-    pieces = batches * math.ceil(cores(spark) / batches)
-    numbered = rows.selectExpr("*", "_metadata.row_index AS _row")
-    numbered.repartitionByRange(pieces, ARRIVAL_ORDER[table], "_row").drop("_row").write.parquet(landing)
+    pieces = max(batches * batches, cores(spark))
+    rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / pieces)).parquet(landing)
     names = filesystem.names_in(spark, landing, "part-")
     filesystem.date_in_order(spark, [f"{landing}/{name}" for name in names])
-    return watch(spark, landing, table, max(1, len(names) // batches))
+    return watch(spark, landing, table, math.ceil(len(names) / batches))

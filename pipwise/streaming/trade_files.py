@@ -17,9 +17,12 @@ from pipwise.runtime import cached, freeze, together
 from pipwise.schemas import NET, TRADES
 from pipwise.sources.deliveries import TableDelivery, is_complete
 from pipwise.sources.readers import incomplete_files, typed_records
-from pipwise.sources.stored import StoredTable
+from pipwise.sources.stored import StoredTable, id_ranges
 from pipwise.streaming.sinks import LiveJob, by_hash, each_batch
 
+# Files per partition of the tables that are appended to.
+_FILE_ID_SPAN = 2**16
+
 _FINGERPRINT = "sha2(concat(sha2(file_name, 256), coalesce(sha2(csv_text, 256), '')), 256)"
 _ENTRY = ("file_id", "file_name", "fingerprint")
 
@@ -41,7 +44,7 @@ def ingest(source_files: DataFrame, folder: str, every: str | None = None) -> Li
     spark = source_files.sparkSession
     no_files = TableDelivery.read(empty_table(spark, source_files.schema))
     tables = {
-        name: StoredTable.open_or_create(spark, f"{folder}/{name}", rows.schema)
+        name: StoredTable.open_or_create(spark, f"{folder}/{name}", rows.schema, id_ranges("file_id", _FILE_ID_SPAN))
         for name, rows in _outputs(no_files, typed_records(no_files, TRADES)).items()
     }
     ledger = StoredTable.open_or_create(spark, f"{folder}/table", _LEDGER_SCHEMA, by_hash(spark, "fingerprint"))

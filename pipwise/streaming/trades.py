@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from pipwise.functions.times import month_start
 from pipwise.jobs.corrections import TRADE_ID_SPAN
 from pipwise.operators.normalization import normalize_trades
 from pipwise.operators.screening import screen_trades
@@ -34,7 +35,7 @@ def keep_latest(log: DataFrame, folder: str, every: str | None = None, id_span:
     """
     spark = log.sparkSession
     table = StoredTable.open_or_create(spark, f"{folder}/table", log.schema, id_ranges("trade_id", id_span))
-    unidentified = StoredTable.open_or_create(spark, f"{folder}/unidentified", log.schema)
+    unidentified = StoredTable.open_or_create(spark, f"{folder}/unidentified", log.schema, month_start("logged_at"))
 
     def newest(stored: DataFrame, new: DataFrame) -> DataFrame:
         return latest_trades(new, known=stored)

@@ -63,6 +63,15 @@ def test_an_upsert_rewrites_only_the_partitions_it_touches(spark, tmp_path):
         reopened.upsert(rows((0, 1), "stale"), ["id"])
 
 
+def test_many_appends_do_not_scatter_a_partition(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("pipwise.sources.stored.MAX_FOLDERS", 2)
+    table = StoredTable.open_or_create(spark, str(tmp_path), "id bigint")
+    for position in (0, 1, 2, 2, 3):
+        table.append(spark.range(position, position + 1), position)
+    assert tuples(table.read()) == [(0,), (1,), (2,), (3,)]
+    assert (len(table.read().inputFiles()), len(table.unused_folders())) == (2, 2)
+
+
 def test_a_daily_refresh_revises_only_the_dates_of_late_trades(spark, tmp_path):
     late = trade(3, 100, logged_at=START + timedelta(days=20))
     log = frame(spark, "trade_log", [trade(1, 1), trade(2, 10, minute=DAY), late])

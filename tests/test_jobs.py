@@ -16,6 +16,7 @@ from pipwise.jobs import analysis, audit, dashboard, normalize, performance, ris
 from pipwise.jobs.common import Inputs
 from pipwise.queries import jobs
 from pipwise.schemas import PRICES, SCENARIOS, TRADES
+from pipwise.sources.csv_tables import screen_normalized
 from pipwise.sources.releases import latest, publish
 from tests.helpers import only, plan_of, read_csv_folder, run_sql, tuples
 from tests.made_up import bar, csv_text, frame, scenario, trade, write_file
@@ -108,6 +109,17 @@ def test_risk_outputs(spark, analysed):
     assert (report["Risk factor"], report["Reconciliation"]) == ("ParallelShift", "PASSED")
 
 
+def test_a_parquet_log_with_other_pairs_reaches_the_performance_job(spark, tmp_path):
+    source = write_file(tmp_path / "log.parquet", "trade_log", [trade(1, 7, pair_name="usd/chf"), trade(2)])
+    options = ["--trades", source, "--output", str(tmp_path / "out"), "--parquet-log", "--pairs"]
+    assert cli.main(["normalize", *options, "USD/CHF", "NZD/USD"]) == 0
+    log = latest(spark, str(tmp_path / "out")).location(normalize.NORMALIZED_LOG)
+    assert list(Path(log).glob("*.parquet"))
+    assert tuples(screen_normalized(spark, log).accepted, "pair_name", "net_pnl_usd") == [("USD/CHF", 7)]
+    with pytest.raises(SystemExit):
+        cli.main(["normalize", *options, "EUR/GBP"])
+
+
 def test_strict_jobs_stop_and_publish_nothing(spark, tmp_path):
     inputs, output = write_csv_inputs(tmp_path), str(tmp_path / "out")
     for job, source in [

@@ -12,14 +12,17 @@ from hypothesis import given
 from hypothesis import settings as hypothesis_settings
 from hypothesis import strategies as st
 
+from pipwise.jobs.performance import EQUITY_CURVE, write_equity_curve
 from pipwise.operators import equity, market, performance
+from pipwise.plans import selection
 from pipwise.plans.blocks import BLOCK, MAX_BLOCK_ROWS, MAX_BLOCKS, MIN_BLOCK_ROWS, Blocks, nulls_last
 from pipwise.plans.joins import as_of_join, join_lookup, side_by_side, with_group_values
 from pipwise.plans.quantiles import quantiles
 from pipwise.plans.scans import number_rows, ranked, running_totals, summarize_path, with_lookback
 from pipwise.queries import market as market_queries
 from pipwise.sources import tables
-from tests.helpers import only, plan_of, settings, tuples
+from pipwise.sources.releases import publish
+from tests.helpers import only, plan_of, read_csv_folder, settings, tuples
 
 
 def table(spark, **columns):
@@ -163,13 +166,21 @@ def test_null_keys_form_a_group(spark):
     assert tuples(with_group_values(left, right, ["key"])) == [("a", 1, None), (None, 2, 3)]
 
 
-def test_as_of_join_equals_pandas(strained):
-    rng = np.random.default_rng(5)
-    events = pd.DataFrame({"book": rng.choice(list("aaaabc"), 400), "time": np.sort(rng.integers(0, 200, 400))})
-    states = pd.DataFrame({"book": list("abaa"), "since": [10, 20, 30, 170], "price": [1.0, 2.0, 3.0, 4.0]})
-    joined = as_of_join(table(strained, **events), table(strained, **states), "time", "since", ["book"])
+@pytest.mark.parametrize(
+    ("session", "newest", "crowd", "is_looked_up"),
+    [("spark", 170, 0, True), ("strained", 170, 0, False), ("spark", 10**12, 0, False), ("spark", 170, 70, False)],
+    ids=["few states", "no room to broadcast", "a far-off state", "a crowded slot"],
+)
+def test_as_of_join_equals_pandas(request, session, newest, crowd, is_looked_up):
+    spark, rng = request.getfixturevalue(session), np.random.default_rng(5)
+    events = pd.DataFrame({"book": rng.choice(list("aaaabc"), 400), "time": np.sort(rng.integers(0, 400, 400))})
+    since = [10, 20, 30, *range(80, 80 + crowd), newest]
+    states = pd.DataFrame({"book": list("aba" + "b" * crowd + "a"), "since": since, "price": rng.random(len(since))})
+    sides = table(spark, **events), table(spark, **states)
+    joined = as_of_join(*sides, "time", "since", ["book"], slot=lambda time: f"{time} DIV 80")
     wanted = pd.merge_asof(events, states, left_on="time", right_on="since", by="book").fillna({"price": -1.0})
     assert tuples(joined.fillna(-1.0)) == sorted(zip(wanted.book, wanted.time, wanted.price))
+    assert ("Union" not in plan_of(joined)) == is_looked_up
 
 
 def test_pair_performance_reads_six_columns_and_filters_in_the_scan(spark, desk_dir):
@@ -199,3 +210,35 @@ def test_the_equity_curve_shuffles_trades_once(spark, desk_dir):
 
 def test_restatements_and_returns_share_one_shuffle(spark, desk_dir):
     assert plan_of(market.rolling_volatility(tables.bars(spark, desk_dir)), "simple").count("Exchange") == 1
+
+
+@pytest.mark.parametrize("divisions", [selection.DIVISIONS, 8])
+def test_selected_percentiles_equal_a_full_sort(spark, monkeypatch, divisions):
+    monkeypatch.setattr(selection, "DIVISIONS", divisions)
+    rng = np.random.default_rng(4)
+    samples = {
+        "wide": rng.standard_t(2, 900) * 10.0 ** rng.integers(-300, 300, 900),
+        "narrow": 150 + rng.random(900) * 1e-9,
+        "tied": np.concatenate([np.full(300, -1.001), np.zeros(100), -np.zeros(100), -1 - rng.random(400) / 500]),
+        "tiny": rng.integers(-40, 40, 900) * 5e-324,
+    }
+    df = table(spark, **{name: [*values, None, np.nan] for name, values in samples.items()})
+    shares = {f"p{percent}": Fraction(percent, 100) for percent in (0, 1, 50, 51, 100)}
+    *found, absent = selection.select_percentiles(df, [*samples, "NULL"], shares, [selection.VALUE])
+    assert absent["p50"] == (0, None, None, 0, (None,))
+    for values, percentiles in zip(samples.values(), found):
+        for name, share in shares.items():
+            last = np.sort(values)[int(899 * share)]
+            tail, percentile = values[values <= last], percentiles[name]
+            assert (percentile.count, percentile.last, percentile.rows) == (900, last, len(tail))
+            wanted = pytest.approx((np.quantile(values, float(share)), tail.sum()), rel=1e-12, abs=1e-323)
+            assert (percentile.cutoff, *percentile.sums) == wanted
+
+
+def test_the_equity_curve_is_written_in_order_without_another_shuffle(strained, awkward_dir, tmp_path):
+    trades = tables.trades(strained, awkward_dir)
+    with publish(strained, str(tmp_path)) as release:
+        curve = write_equity_curve(release, equity.equity_curve(trades))
+    assert "rangepartitioning" not in plan_of(curve)
+    assert len(list(tmp_path.rglob("*.csv"))) > 2
+    assert list(read_csv_folder(release.location(EQUITY_CURVE)).TradeNumber) == list(range(trades.count() + 1))

@@ -6,7 +6,8 @@ from unittest.mock import Mock
 import pytest
 
 from pipwise.errors import PipwiseError
-from pipwise.runtime import CHECKPOINT_SETTING, scratch_folder, shared_folder, together
+from pipwise.runtime import CHECKPOINT_SETTING, cores, scratch_folder, shared_folder, together
+from tests.helpers import settings
 
 
 def session_on(master, settings):
@@ -29,6 +30,21 @@ def test_a_cluster_never_gets_a_local_folder(master):
         shared_folder(session_on(master, {}))
 
 
+def test_a_folder_configured_later_takes_over(spark, tmp_path):
+    shared_folder(spark)
+    with settings(spark, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}):
+        with settings(spark, {CHECKPOINT_SETTING: f"{tmp_path}/"}):
+            first = shared_folder(spark)
+            assert first.startswith(f"file:{tmp_path}/")
+            assert shared_folder(spark) == first
+
+
+def test_a_cluster_that_has_not_grown_yet_is_not_taken_for_small():
+    spark = session_on("yarn", {"spark.dynamicAllocation.enabled": "true"})
+    spark.sparkContext.defaultParallelism = 2
+    assert cores(spark) == 200
+
+
 def test_scratch_folders_are_new_and_shared(spark):
     first, second = scratch_folder(spark, "job"), scratch_folder(spark, "job")
     assert first != second

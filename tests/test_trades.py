@@ -5,8 +5,8 @@ from datetime import datetime, timedelta
 import pytest
 
 from pipwise.errors import InvalidDataError
-from pipwise.operators import distributions, equity, performance, quality
-from pipwise.operators.normalization import normalize_trades, price_trades
+from pipwise.operators import distributions, equity, market, performance, quality
+from pipwise.operators.normalization import normalization_totals, normalize_trades, price_trades
 from pipwise.operators.screening import screen_trades
 from tests.helpers import only, plan_of, tuples
 from tests.made_up import INF, NAN, START, frame, trade
@@ -76,6 +76,14 @@ def test_rows_that_differ_only_in_where_the_gap_is_are_not_copies(spark):
     assert profile == {"row_count": 3, "column_count": 16, "missing_values": 3, "duplicate_rows": 1}
 
 
+def test_ids_are_told_apart_at_the_ends_of_a_word(spark):
+    ids = [-(2**63), -65, -64, -1, 0, 1, 63, 64, 2**63 - 1, None]
+    opened = [trade(trade_id, is_open=True) for trade_id in ids]
+    rows = log(spark, *opened, *(trade(trade_id) for trade_id in (-1, 63, 2, None)))
+    assert tuples(normalization_totals(price_trades(rows)), "rows_processed", "duplicate_trade_ids") == [(14, 3)]
+    assert tuples(market.open_trades(rows), "trade_id") == [(key,) for key in ids if key not in (-1, 63)]
+
+
 def test_a_breakeven_is_a_trade_but_neither_win_nor_loss(spark):
     summary = only(performance.performance_summary(netting(spark, 10, 0, -5, 1)))
     assert list(summary.values()) == [4, 2, 1, 1, 50, 0, -6, 6, 1.5, 0.5, 10, -5, 11, 5, 2.2, 5]
