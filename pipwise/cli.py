@@ -103,9 +103,9 @@ def _daily_profit(spark: SparkSession, args: Arguments) -> None:
 
 
 def _corrections(spark: SparkSession, args: Arguments) -> None:
-    """Merge corrections into the stored trade book, storing the log first if there is no book yet."""
+    """Merge new corrections into the stored trade book, storing the log first if there is no book yet."""
     book = corrections.open_book(tables.load(spark, args.data, "trade_log"), args.output)
-    corrections.merge(book, tables.load(spark, args.data, "trade_corrections"))
+    corrections.catch_up(book, tables.load(spark, args.data, "trade_corrections"))
     print(book.location)
 
 

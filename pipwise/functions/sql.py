@@ -41,7 +41,7 @@ def double(value: float | None) -> str:
     return "double(NULL)" if value is None else literal(float(value))
 
 
-def one_of(value: str, allowed: Iterable[str]) -> str:
+def one_of(value: str, allowed: Iterable[str | int]) -> str:
     """True if `value` is among the constants `allowed`."""
     constants = ", ".join(map(literal, allowed))
     return f"({value} IN ({constants}))" if constants else "false"

@@ -6,30 +6,30 @@ from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 
-from pipwise.functions.sql import literal
+from pipwise.functions.sql import all_of, literal
 
 _TICK = timedelta(microseconds=1)
 
 
-def batch_ends(df: DataFrame, arrival: str, batches: int) -> list:
-    """The upper bounds of up to `batches` equally long spans that cover a time or integer column; none without rows."""
+def batch_ends(df: DataFrame, arrival: str, batches: int) -> list[datetime]:
+    """The upper bounds of up to `batches` equally long spans that cover a time column; none without rows."""
     first, last = df.selectExpr(f"min({arrival})", f"max({arrival})").collect()[0]
     if first is None:
         return []
     return sorted({first + (last - first) * batch // batches for batch in range(1, batches + 1)})
 
 
-def arrived(df: DataFrame, arrival: str, after: datetime | None, until: datetime) -> DataFrame:
+def arrived(df: DataFrame, arrival: str, after: datetime | None, until: datetime | None = None) -> DataFrame:
     """The rows that arrived after one time, up to and including another. The range reaches the scan."""
-    rows = df.filter(f"{arrival} <= {literal(until)}")
-    return rows if after is None else rows.filter(f"{arrival} > {literal(after)}")
+    bounds = {">": after, "<=": until}
+    return df.filter(all_of(f"{arrival} {test} {literal(time)}" for test, time in bounds.items() if time is not None))
 
 
 def as_position(time: datetime) -> int:
-    """A time as a table's loading position."""
-    return (time - datetime.min) // _TICK
+    """A time as a table's loading position, counted from 1."""
+    return (time - datetime.min) // _TICK + 1
 
 
 def as_time(position: int | None) -> datetime | None:
-    """The inverse of `as_position`."""
-    return None if position is None else datetime.min + position * _TICK
+    """The inverse of `as_position`; None before anything has been loaded by time."""
+    return datetime.min + (position - 1) * _TICK if position else None

@@ -4,20 +4,28 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from pipwise.jobs.arrivals import arrived, batch_ends
+from pipwise.jobs.arrivals import arrived, as_position, as_time, batch_ends
 from pipwise.operators.versions import apply_corrections, uncorrected
+from pipwise.runtime import Setting
 from pipwise.sources.stored import StoredTable, id_ranges
 
-# Trade ids per partition of a table that is changed by id. Choose about the ids of one day of trading.
-TRADE_ID_SPAN = 2**18
+# Trade ids per partition of a new table that is changed by id. Choose about the ids of one day of trading.
+TRADE_ID_SPAN = Setting("spark.pipwise.tradeIdSpan", 2**18)
+
+# The span is widened if the log would fill more partitions than this, so that recent ids stay together.
+_LOG_PARTITIONS = 512
 
 _LOG_LOADED = 0
 
 
-def open_book(log: DataFrame, location: str, id_span: int = TRADE_ID_SPAN) -> StoredTable:
+def open_book(log: DataFrame, location: str, id_span: int | None = None) -> StoredTable:
     """The book at `location`. The first call stores `log` there; later calls find it and load nothing."""
-    rows = uncorrected(log)
-    book = StoredTable.open_or_create(log.sparkSession, location, rows.schema, id_ranges("trade_id", id_span))
+    spark, rows = log.sparkSession, uncorrected(log)
+    if StoredTable.exists(spark, location):
+        book = StoredTable(spark, location)
+    else:
+        id_span = id_span or max(TRADE_ID_SPAN.of(spark), log.count() // _LOG_PARTITIONS)
+        book = StoredTable.open_or_create(spark, location, rows.schema, id_ranges("trade_id", id_span))
     book.append(rows, _LOG_LOADED)
     return book
 
@@ -27,8 +35,11 @@ def merge(book: StoredTable, corrections: DataFrame) -> None:
     book.merge(corrections, apply_corrections)
 
 
-def catch_up(book: StoredTable, corrections: DataFrame, batches: int) -> None:
-    """Work off a backlog of corrections in `batches` steps, in order of arrival."""
-    ends = batch_ends(corrections, "logged_at", batches)
-    for after, until in zip([None, *ends], ends):
-        merge(book, arrived(corrections, "logged_at", after, until))
+def catch_up(book: StoredTable, corrections: DataFrame, batches: int = 1) -> None:
+    """Merge the corrections logged since the last call, in `batches` steps by arrival. A restart skips finished steps.
+
+    A correction that appears afterwards with an earlier `logged_at` is not picked up; hand that one to `merge`.
+    """
+    for until in batch_ends(arrived(corrections, "logged_at", as_time(book.position)), "logged_at", batches):
+        batch = arrived(corrections, "logged_at", as_time(book.position), until)
+        book.merge(batch, apply_corrections, as_position(until))

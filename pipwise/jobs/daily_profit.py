@@ -31,9 +31,9 @@ def refresh(log: DataFrame, location: str, until: datetime | None = None) -> Sto
     `until`: a row that appears afterwards with an earlier `logged_at` is not picked up.
     """
     table = StoredTable.open_or_create(log.sparkSession, location, daily_profit(log).schema, "exit_date", small=True)
-    for end in batch_ends(log, "logged_at", 1) if until is None else [until]:
-        new_trades = arrived(log, "logged_at", as_time(table.position), end)
-        table.merge(daily_profit(new_trades), _add_up, as_position(end))
+    waiting = arrived(log, "logged_at", as_time(table.position))
+    for end in batch_ends(waiting, "logged_at", 1) if until is None else [until]:
+        table.merge(daily_profit(arrived(waiting, "logged_at", None, end)), _add_up, as_position(end))
     return table
 
 

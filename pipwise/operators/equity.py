@@ -32,8 +32,19 @@ _CURVE_AMOUNTS = {
 
 def in_closing_order(trades: DataFrame, by: Sequence[str] = ()) -> Blocks:
     """The net profits of each group as an ordered series."""
-    profits = trades.select(*dict.fromkeys([*by, "exit_time", "trade_id", NET]))
-    return Blocks.split(profits, TRADE_ORDER, by, per_core=_BLOCKS_PER_CORE).one_per_task()
+    return Blocks.split(_profits(trades, by), TRADE_ORDER, by, per_core=_BLOCKS_PER_CORE).one_per_task()
+
+
+def equity_paths(trades: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The `summarize_path` of each group's equity."""
+    # The blocks are read only once here, so copies of one trade can be told apart by the task that reads them.
+    order = [*TRADE_ORDER, "spark_partition_id()"]
+    series = Blocks.split(_profits(trades, by), order, by, keep_ties=True, per_core=_BLOCKS_PER_CORE)
+    return summarize_path(series.one_per_task(), NET)
+
+
+def _profits(trades: DataFrame, by: Sequence[str]) -> DataFrame:
+    return trades.select(*dict.fromkeys([*by, "exit_time", "trade_id", NET]))
 
 
 def order_trades(trades: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -64,7 +75,7 @@ def equity_curve(trades: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 def max_drawdown(trades: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Per group: trades, final equity, highest equity and the deepest fall from a peak, as a positive amount."""
-    return summarize_path(in_closing_order(trades, by), NET).selectExpr(
+    return equity_paths(trades, by).selectExpr(
         *by, "steps AS total_trades", f"final AS {NET}", "high AS peak_usd", "fall AS max_drawdown_usd"
     )
 

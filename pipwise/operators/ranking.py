@@ -34,4 +34,8 @@ def compare_groups(totals: DataFrame, key: str, bounded: bool = False) -> DataFr
 
 def _by_profit(totals: DataFrame, key: str, by: Sequence[str], ascending: bool, bounded: bool) -> Blocks:
     order = [to_cents(NET if ascending else f"-{NET}"), key]
-    return Blocks.whole(totals, order, by) if bounded else Blocks.split(freeze(totals), order, by)
+    if bounded:
+        return Blocks.whole(totals, order, by)
+    # Totals that Spark has measured and put into one partition are too few to be worth a sample.
+    totals = freeze(totals)
+    return Blocks.split(totals, order, by) if totals.rdd.getNumPartitions() > 1 else Blocks.whole(totals, order, by)

@@ -10,20 +10,23 @@ from pyspark.sql import DataFrame
 from pipwise.functions.sql import aggregate, extend, quoted
 from pipwise.operators.quality import without_nan
 from pipwise.plans.blocks import over
-from pipwise.plans.joins import join_lookup, stack
+from pipwise.plans.joins import split_by_id, stack
 
 
-def latest_trades(log: DataFrame, known: DataFrame | None = None) -> DataFrame:
-    """Per trade id, the distinct rows that were logged last, also counting an earlier result `known`.
+def latest_trades(log: DataFrame) -> DataFrame:
+    """Per trade id, the distinct rows that were logged last. Rows without an id are left out.
 
     Copies are combined, and superseded rows dropped, in each task before the rows of an id are brought together.
-    Rows without an id are left out.
     """
     versions = without_nan(log.filter("trade_id IS NOT NULL")).distinct()
-    if known is not None:
-        versions = versions.unionByName(known)
     aged = extend(versions, {"_age": f"rank() {over(['trade_id'], ['logged_at DESC'])}"})
-    return aged.filter("_age = 1").drop("_age").distinct()
+    return aged.filter("_age = 1").drop("_age")
+
+
+def update_latest(latest: DataFrame, log: DataFrame) -> DataFrame:
+    """Bring a result of `latest_trades` up to date. Only the trades that `log` mentions are compared again."""
+    mentioned, untouched = split_by_id(latest, log, "trade_id")
+    return untouched.unionByName(latest_trades(log.unionByName(mentioned)))
 
 
 def uncorrected(log: DataFrame) -> DataFrame:
@@ -37,10 +40,9 @@ def apply_corrections(book: DataFrame, corrections: DataFrame) -> DataFrame:
     A cancellation stays in the book as a marker, so that an older correction arriving later can't revive the trade.
     """
     details = ", ".join(quoted(name) for name in book.columns if name != "trade_id")
-    candidates = stack([book.filter("correction_id IS NOT NULL"), corrections])
+    corrected, untouched = split_by_id(book, corrections, "trade_id")
+    candidates = stack([corrected.filter("correction_id IS NOT NULL"), corrections])
     newest = aggregate(candidates, ["trade_id"], {"_newest": f"max_by(struct({details}), correction_id)"})
-    corrected_ids = corrections.select("trade_id").distinct()
-    untouched = join_lookup(book.filter("correction_id IS NULL"), corrected_ids, ["trade_id"], "left_anti")
     return untouched.unionByName(newest.select("trade_id", "_newest.*"))
 
 

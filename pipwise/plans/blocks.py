@@ -35,7 +35,15 @@ MAX_BLOCKS = 2**15
 _SHORT_SERIES_BLOCKS = 32
 
 _SAMPLES_PER_BLOCK = 16
+_MOST_SAMPLES_PER_BLOCK = 64
+
+# Above 0, and independent of the draws that chose the sample.
+_DRAW = "1 - rand(1000003)"
+
+# On more than a few cores, one task that caps the whole sample would hold up the rest, so several share the work.
+_FEW_CORES = 16
 _SAMPLE_TASKS = 64
+
 _EXACT_TIMES = r"map('timestampNTZFormat', 'yyyy-MM-dd\'T\'HH:mm:ss.SSSSSS')"
 _PLACE = "_place"
 _TIE = "_tie"
@@ -172,29 +180,37 @@ def _longest_series(boundaries: Sequence[Row]) -> float:
 def _sample_boundaries(placed: DataFrame, per_core: int) -> list[Row]:
     """Up to `MAX_BLOCKS` - 1 evenly spaced sort keys in order, one less than a power of two, found in one pass.
 
-    The sample is capped by keeping its lowest random draws, and the highest draw kept tells how large it was.
+    Each comes with its `series`, its `json` text and the estimated `block_rows`.
     """
     spark = placed.sparkSession
     per_block = min(_SAMPLES_PER_BLOCK, MIN_BLOCK_ROWS.of(spark))
-    share = per_block / MIN_BLOCK_ROWS.of(spark)
-    all_rows = f"(count(*) / max(draw) / {literal(share)})"
-    enough = f"greatest({per_core * cores(spark)}, ceil(2 * {all_rows} / {MAX_BLOCK_ROWS.of(spark)}))"
-    blocks = f"shiftleft(1L, length(bin(least(count(*) DIV {per_block}, {enough}))) - 1)"
+    sample = _capped_sample(placed, share=per_block / MIN_BLOCK_ROWS.of(spark), cap=MAX_BLOCKS * per_block)
+
+    wanted = f"greatest({per_core * cores(spark)}, ceil(2 * all_rows / {MAX_BLOCK_ROWS.of(spark)}))"
+    possible = f"size(drawn) DIV {per_block}"
+    down_to_power_of_two = f"shiftleft(1L, length(bin(least({wanted}, {possible}))) - 1)"
     cuts = "transform(array_remove(sequence(0L, blocks - 1), 0L), i -> places[int(i * size(places) DIV blocks)])"
     return (
-        placed.sample(share, seed=1)
-        .selectExpr(_PLACE, "1 - rand(1000003) AS draw")
-        .repartition(min(_SAMPLE_TASKS, cores(spark)), "draw")
-        .orderBy("draw")
-        .limit(MAX_BLOCKS * per_block)
-        .selectExpr(f"collect_list({_PLACE}) AS drawn", f"{blocks} AS blocks", f"{all_rows} / {blocks} AS block_rows")
-        .selectExpr("*", f"sort_array(slice(drawn, 1, int(blocks) * {4 * _SAMPLES_PER_BLOCK})) AS places")
-        .selectExpr("block_rows", f"explode({cuts}) AS cut")
+        sample.selectExpr("*", f"{down_to_power_of_two} AS blocks")
+        .selectExpr("*", f"sort_array(slice(drawn, 1, int(blocks) * {_MOST_SAMPLES_PER_BLOCK})) AS places")
+        .selectExpr("all_rows / blocks AS block_rows", f"explode({cuts}) AS cut")
         .selectExpr("block_rows", "cut.series", f"to_json(cut, {_EXACT_TIMES}) AS json")
         .collect()
     )
 
 
+def _capped_sample(placed: DataFrame, share: float, cap: int) -> DataFrame:
+    """One row: up to `cap` sort keys `drawn` in random order, and an estimate of the number of `all_rows`.
+
+    The cap keeps the lowest random draws, and the highest draw kept tells how large the sample was before.
+    """
+    sample, slots = placed.sample(share, seed=1).selectExpr(_PLACE, f"{_DRAW} AS draw"), cores(placed.sparkSession)
+    if slots > _FEW_CORES:
+        sample = sample.repartition(min(_SAMPLE_TASKS, slots), "draw")
+    kept = sample.orderBy("draw").limit(cap)
+    return kept.selectExpr(f"collect_list({_PLACE}) AS drawn", f"count(*) / max(draw) / {literal(share)} AS all_rows")
+
+
 def _find_blocks(placed: DataFrame, boundaries: Sequence[str]) -> DataFrame:
     """Add each row's block number by binary search, one projection per step so that it stays in generated code."""
     pivots_type = literal(f"array<{placed.schema[_PLACE].dataType.simpleString()}>")

@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType
 
-from pipwise.functions.sql import aggregate, all_of, extend, quoted
+from pipwise.functions.ids import id_bit, id_word
+from pipwise.functions.sql import aggregate, all_of, extend, one_of, quoted
 from pipwise.plans.blocks import UP_TO_HERE, Blocks, Carry, over
 from pipwise.runtime import Setting, cores, freeze
 
@@ -55,7 +56,7 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     key_hash = f"xxhash64({', '.join(keys)})"
     sample = rows.sample(_HOT_SAMPLE, seed=1).selectExpr(f"{key_hash} AS key_hash")
     hot_hashes = sample.freqItems(["key_hash"], _HOT_SHARE).collect()[0][0]
-    is_hot = f"{key_hash} IN ({', '.join(f'{value}L' for value in hot_hashes)})" if hot_hashes else "false"
+    is_hot = one_of(key_hash, hot_hashes)
     salts = cores(spark)
     dealt = extend(rows, {_SALT: f"IF({is_hot}, spark_partition_id() % {salts}, 0)"})
     repeated = lookup.selectExpr("*", f"explode(sequence(0, IF({is_hot}, {salts - 1}, 0))) AS {_SALT}")
@@ -82,6 +83,18 @@ def with_group_values(rows: DataFrame, values: DataFrame, by: Sequence[str] = ()
     return join_lookup(rows.selectExpr("*", group), values.selectExpr(group, *names), ["_group"], "left").drop("_group")
 
 
+def split_by_id(rows: DataFrame, others: DataFrame, column: str) -> tuple[DataFrame, DataFrame]:
+    """The rows whose integer id also occurs in `others`, and the rest. A null id occurs nowhere.
+
+    The ids are looked up as bits, so even tens of millions of them can be broadcast if they lie close together.
+    """
+    word, bit = {"_word": id_word(column)}, id_bit(column)
+    words = aggregate(extend(others, word), ["_word"], {"_ids": f"bit_or({bit})"})
+    marked = join_lookup(extend(rows, word), words, ["_word"], "left")
+    occurs = f"(coalesce(_ids & {bit}, 0) != 0)"
+    return marked.filter(occurs).drop("_word", "_ids"), marked.filter(f"NOT {occurs}").drop("_word", "_ids")
+
+
 def as_of_join(
     events: DataFrame,
     states: DataFrame,

@@ -20,10 +20,14 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
+    # Spark prints a query's plan anew after every stage, whether or not anyone reads it.
+    "spark.sql.ui.explainMode": "simple",
     # Live jobs checkpoint in every batch, so Spark should clear the checkpoints it no longer needs.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # A job or a micro-batch generates several hundred classes, and most of them recur.
     "spark.sql.codegen.cache.maxEntries": "1000",
+    # Without a class loader per session, streams and tasks share those classes too. The library ships no artifacts.
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 _LOTS_PER_FOLDER = 8
@@ -115,9 +119,10 @@ def spread(df: DataFrame, splits_per_core: int = 1) -> DataFrame:
 def gather(df: DataFrame, folders: Sequence[str]) -> DataFrame:
     """Arrange rows for a write partitioned by the columns `folders`, so that each folder gets few files.
 
-    Every folder is dealt into a few lots. Adaptive execution then merges small lots and splits large ones.
+    Every folder is dealt into a few lots, by the task that a row comes from, so that copies of one row are shared out
+    too. Adaptive execution then merges small lots and splits large ones.
     """
-    dealt = df.selectExpr("*", f"pmod(hash(*), {_LOTS_PER_FOLDER}) AS _lot")
+    dealt = df.selectExpr("*", f"spark_partition_id() % {_LOTS_PER_FOLDER} AS _lot")
     return dealt.hint("rebalance", *folders, "_lot").drop("_lot")
 
 

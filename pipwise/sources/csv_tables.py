@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from pipwise import filesystem
 from pipwise.functions.cells import cell_text, parsed
@@ -72,6 +73,11 @@ def write_table(df: DataFrame, location: str, decimals: int | None = None) -> No
     writer.options(**_DIALECT, timestampNTZFormat=_TIME_FORMAT, maxRecordsPerFile=_ROWS_PER_FILE).csv(location)
 
 
+def read_back(spark: SparkSession, location: str, schema: StructType) -> DataFrame:
+    """A table of numbers that `write_table` wrote with this schema. Its files need no checks and are read in splits."""
+    return spark.read.schema(schema).options(**_DIALECT, mode="FAILFAST").csv(location)
+
+
 def read_table(spark: SparkSession, location: str, types: Mapping[str, str]) -> DataFrame:
     """Some columns of a written table, found by name. An absent column is an error; a malformed cell becomes null."""
     reader = spark.read.options(**_DIALECT, multiLine=True, enforceSchema=False, nullValue=_NEVER_WRITTEN)

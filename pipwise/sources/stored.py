@@ -11,7 +11,7 @@ import json
 import logging
 import uuid
 from bisect import bisect_left
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Collection, Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -51,6 +51,11 @@ class StoredTable:
             raise MissingSourceError(f"no table at {location}")
         self._state = json.loads(filesystem.read_text(spark, _commit_file(self.location, commits - 1)))
 
+    @staticmethod
+    def exists(spark: SparkSession, location: str) -> bool:
+        """Whether a table has been created at `location`."""
+        return filesystem.exists(spark, _commit_file(location, 0))
+
     @classmethod
     def open_or_create(
         cls, spark: SparkSession, location: str, schema: StructType | str, partition: str = "0", small: bool = False
@@ -60,7 +65,7 @@ class StoredTable:
         `partition` is a SQL expression that gives an integer or a date, never null. Pass `small` if each partition
         is known to fit into one file; otherwise a large partition is written by many tasks.
         """
-        if not filesystem.exists(spark, _commit_file(location, 0)):
+        if not cls.exists(spark, location):
             schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
             layout = {"schema": schema.toNullable().jsonValue(), "partition": partition, "small": small}
             state = layout | {"number": 0, "position": None, "folders": {}}
@@ -120,17 +125,19 @@ class StoredTable:
         """
         if self.has_reached(position):
             return
-        folders = self._state["folders"]
-        if len(folders) <= 1:
-            touched = set(folders)
-            written = self._write(combine(self.read(), changes))
-        else:
-            # Spark can fail to plan over a cached micro-batch that claims a sort order. The shuffle drops that claim.
-            with cached(changes.repartition(cores(self.spark))) as changes:
-                touched = set(self.partitions_of(changes))
-                written = self._write(combine(self.read(touched), changes))
-        kept = {partition: names for partition, names in folders.items() if partition not in touched}
-        self._commit(kept | written, self.position if position is None else position)
+        if len(self._state["folders"]) <= 1:
+            self.replace(self._state["folders"], combine(self.read(), changes), position)
+            return
+        # Spark can fail to plan over a cached micro-batch that claims a sort order. The shuffle drops that claim.
+        with cached(changes.repartition(cores(self.spark))) as changes:
+            touched = self.partitions_of(changes)
+            self.replace(touched, combine(self.read(touched), changes), position)
+
+    def replace(self, partitions: Collection[str], rows: DataFrame, position: int | None = None) -> None:
+        """Let `rows` take the place of whatever `partitions` hold."""
+        dropped = set(partitions)
+        kept = {partition: names for partition, names in self._state["folders"].items() if partition not in dropped}
+        self._commit(kept | self._write(rows), self.position if position is None else position)
 
     def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Insert rows with unique keys, replacing the stored rows that have the same."""

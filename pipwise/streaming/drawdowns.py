@@ -7,14 +7,16 @@ chains the day summaries of the strategies it changed. No strategy's trades are
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame
 
+from pipwise.functions.sql import one_of
 from pipwise.functions.times import second_number
-from pipwise.operators.equity import in_closing_order
+from pipwise.operators.equity import equity_paths
 from pipwise.operators.normalization import price_trades
 from pipwise.operators.performance import with_keys
-from pipwise.plans.joins import join_lookup
-from pipwise.plans.scans import chain_paths, summarize_path
+from pipwise.plans.scans import chain_paths
 from pipwise.runtime import together
 from pipwise.schemas import NET
 from pipwise.sources.stored import StoredTable
@@ -40,25 +42,38 @@ def monitor(log: DataFrame, folder: str, every: str | None = None, days_per_part
     spark = log.sparkSession
     trades = with_keys(price_trades(log), _STRATEGY)
     trades = trades.selectExpr(*_STRATEGY, f"{_EXIT_DAY} AS exit_day", "exit_time", "trade_id", NET)
-    history = StoredTable.open_or_create(spark, f"{folder}/trades", trades.schema, _periods_of(days_per_partition))
-    days = StoredTable.open_or_create(spark, f"{folder}/days", _DAY_SCHEMA, _periods_of(_SUMMARY_DAYS_PER_PARTITION))
+    history = StoredTable.open_or_create(spark, f"{folder}/trades", trades.schema, _period(days_per_partition))
+    days = StoredTable.open_or_create(spark, f"{folder}/days", _DAY_SCHEMA, _period(_SUMMARY_DAYS_PER_PARTITION))
     states = StoredTable.open_or_create(spark, f"{folder}/table", _STATE_SCHEMA, by_hash(spark, "strategy_name"))
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        touched = batch.select(*_STRATEGY_DAY).distinct()
-        periods = together(
-            spark, store=lambda: history.append(batch, batch_id), periods=lambda: history.partitions_of(batch)
-        )["periods"]
-        replayed = join_lookup(history.read(periods), touched, _STRATEGY_DAY, "left_semi")
-        days.upsert(summarize_path(in_closing_order(replayed, _STRATEGY_DAY), NET), _STRATEGY_DAY)
-        changed = days.read().join(touched.select(*_STRATEGY), _STRATEGY, "left_semi")
+        exit_days = together(
+            spark, store=lambda: history.append(batch, batch_id), days=lambda: _exit_days(batch)
+        )["days"]
+        is_touched = one_of("exit_day", exit_days)
+        replayed = history.read(_periods(exit_days, days_per_partition)).filter(is_touched)
+        periods = _periods(exit_days, _SUMMARY_DAYS_PER_PARTITION)
+        kept = days.read(periods).filter(f"NOT {is_touched}")
+        days.replace(periods, kept.unionByName(equity_paths(replayed, _STRATEGY_DAY)))
+        changed = days.read().join(batch.select(*_STRATEGY).distinct(), _STRATEGY, "left_semi")
         states.upsert(_states(changed), _STRATEGY)
 
     return each_batch(trades, update, states, folder, every)
 
 
-def _periods_of(days: int) -> str:
-    return f"exit_day DIV {int(days)}"
+def _exit_days(trades: DataFrame) -> list[int]:
+    """The days on which the trades closed. The calendar bounds their number."""
+    return [day for (day,) in trades.select("exit_day").distinct().collect()]
+
+
+def _period(length: int) -> str:
+    """The partitioning of a table into periods of `length` days."""
+    return f"exit_day DIV {int(length)}"
+
+
+def _periods(exit_days: Iterable[int], length: int) -> set[str]:
+    """The partitions that hold these days under `_period`."""
+    return {str(day // length) for day in exit_days}
 
 
 def _states(days: DataFrame) -> DataFrame:

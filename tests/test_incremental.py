@@ -103,6 +103,15 @@ def test_corrections_may_come_late_twice_and_around_a_stop(spark, tmp_path):
     assert standing == [(2, -60, 6), (4, -70, 7), (8, -10, None), (None, -10, None)]
 
 
+def test_catching_up_takes_only_new_corrections(spark, tmp_path):
+    issued = [trade(1, net, minute=net, correction_id=net, is_cancelled=False) for net in (1, 2)]
+    book = corrections.open_book(frame(spark, "trade_log", [trade(1)]), str(tmp_path))
+    for known in (issued[:1], issued[:1], issued):
+        corrections.catch_up(book, frame(spark, "trade_corrections", known))
+    assert tuples(standing_trades(book.read()), "correction_id") == [(2,)]
+    assert len(book.unused_folders()) == 2
+
+
 # Two deliveries per table. The second holds rows that belong before, between and on top of those of the first.
 GOOD_FILE = csv_text(TRADES, [trade(1, 5), trade(2, pnl="tbd")])
 DELIVERIES = {

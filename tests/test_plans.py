@@ -14,6 +14,7 @@ from hypothesis import strategies as st
 
 from pipwise.jobs.performance import EQUITY_CURVE, write_equity_curve
 from pipwise.operators import equity, market, performance
+from pipwise.operators.ranking import compare_groups, rank_groups
 from pipwise.plans import selection
 from pipwise.plans.blocks import BLOCK, MAX_BLOCK_ROWS, MAX_BLOCKS, MIN_BLOCK_ROWS, Blocks, nulls_last
 from pipwise.plans.joins import as_of_join, join_lookup, side_by_side, with_group_values
@@ -80,6 +81,14 @@ def test_ties_share_a_rank_across_blocks(strained):
     assert tuples(ranked(blocks, "place").rows, "score", "place") == wanted
 
 
+def test_a_long_league_table_is_ranked_in_blocks(strained):
+    totals = strained.range(0, 300, 1, 4).selectExpr("id AS name", "id DIV 3 + 0.001D * (id % 3) AS net_pnl_usd")
+    positions, ranks = rank_groups(totals, "name"), compare_groups(totals, "name")
+    assert BLOCK in plan_of(positions)
+    assert tuples(positions, "name", "position") == [(n, 298 - n // 3 * 3 + n % 3) for n in range(300)]
+    assert tuples(ranks, "name", "net_rank") == [(n, 298 - n // 3 * 3) for n in range(300)]
+
+
 def test_boundaries_survive_awkward_keys(strained):
     # Made-up keys that need escaping on their way into a plan.
     texts = ["${java:user.dir}", "it's", 'a"b', "back\\", "line\n", "", "\U0001fa81", None]
@@ -91,8 +100,10 @@ def test_boundaries_survive_awkward_keys(strained):
     assert [row.position for row in numbered] == list(range(1, len(keys) + 1))
 
 
+@pytest.mark.parametrize("cores", [8, 32])
 @pytest.mark.parametrize("time", ["id", "IF(id % 3 = 0, 7, id)"], ids=["hot group", "hot copies"])
-def test_no_block_holds_a_large_share(spark, time):
+def test_no_block_holds_a_large_share(spark, monkeypatch, time, cores):
+    monkeypatch.setattr("pipwise.plans.blocks.cores", lambda spark: cores)
     rows = 600_000
     df = spark.range(rows).selectExpr("IF(id % 3 = 0, 0, id % 1000) AS book", f"{time} AS time")
     sizes = Blocks.split(df, ["time"], ["book"], per_core=64).rows.groupBy(BLOCK, "book").count()

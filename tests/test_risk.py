@@ -36,6 +36,15 @@ def test_tail_risk(spark, pnls, level, wanted):
     assert tuples(risk.tail_risk(earning(spark, *pnls), levels=[level]))[0][1:] == pytest.approx(wanted)
 
 
+def test_the_positions_share_the_whole_tail_loss(spark):
+    shares = risk.tail_contributions(earning(spark, -100, -100, -40, 50, 200), levels=[50])
+    assert [row[1:] for row in tuples(shares)] == [
+        ("eurusd_pnl", 3, 40, 50),
+        ("gbpusd_pnl", 3, 20, 25),
+        ("usdjpy_pnl", 3, 20, 25),
+    ]
+
+
 def test_a_level_outside_0_to_100_is_refused(spark):
     with pytest.raises(ValueError, match="between 0 and 100"):
         risk.tail_risk(earning(spark, 1), levels=[101])
