@@ -27,6 +27,7 @@ from pipwise.queries.catalog import all_queries
 from pipwise.runtime import get_spark
 from pipwise.schemas import SUPPORTED_PAIRS
 from pipwise.sources import csv_tables, tables
+from pipwise.sources.releases import superseded
 from pipwise.sources.stored import StoredTable
 from pipwise.streaming import boards, drawdowns, feeds, trades
 from pipwise.streaming.trade_files import ingest
@@ -41,7 +42,7 @@ _LOCATIONS = {
     "files": "a folder of delivered trade CSV files",
     "data": "a data folder of Parquet tables",
     "landing": "the folder in which new Parquet files arrive",
-    "table": "the folder of a stored table",
+    "folder": "a job's output folder, or that of a stored table",
     "output": "the folder to write to",
 }
 
@@ -121,17 +122,21 @@ def _stream(spark: SparkSession, args: Arguments) -> None:
 
 
 def _query(spark: SparkSession, args: Arguments) -> None:
-    """Show the first rows of a ready-made query, or write all of them as CSV."""
+    """Show the first rows of a ready-made query, or write all of them."""
     result = all_queries()[args.name](spark, args.data)
-    if args.output:
-        csv_tables.write_table(result, args.output)
-    else:
+    if not args.output:
         result.show()
+    elif args.format == "parquet":
+        result.write.parquet(args.output)
+    else:
+        csv_tables.write_table(result, args.output)
 
 
 def _unused(spark: SparkSession, args: Arguments) -> None:
-    """List the folders of a stored table that it no longer needs."""
-    for folder in StoredTable(spark, args.table).unused_folders():
+    """List the folders that a job's output or a stored table no longer needs. Nothing is removed."""
+    is_table = StoredTable.exists(spark, args.folder)
+    folders = StoredTable(spark, args.folder).unused_folders() if is_table else superseded(spark, args.folder)
+    for folder in folders:
         print(folder)
 
 
@@ -167,7 +172,7 @@ def _parser() -> argparse.ArgumentParser:
     command(_performance, "normalized", "output")
     for run in (_dashboard, _daily_profit, _corrections):
         command(run, "data", "output")
-    command(_unused, "table")
+    command(_unused, "folder")
 
     stream = command(_stream, "landing", "output")
     stream.add_argument("name", choices=_STREAMS)
@@ -178,7 +183,8 @@ def _parser() -> argparse.ArgumentParser:
     queries = all_queries()
     query = command(_query, "data")
     query.add_argument("name", choices=queries, metavar="name")
-    query.add_argument("--output", help="a new folder for the CSV files")
+    query.add_argument("--output", help="a new folder for the result")
+    query.add_argument("--format", choices=("csv", "parquet"), default="csv", help="the format of the files written")
     query.formatter_class = argparse.RawDescriptionHelpFormatter
     query.epilog = "queries:\n" + "\n".join(f"  {name:30}{function.__doc__}" for name, function in queries.items())
     return parser

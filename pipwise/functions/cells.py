@@ -7,7 +7,7 @@ is cast only if it has the right shape.
 from __future__ import annotations
 
 from pipwise.functions.labels import trimmed
-from pipwise.functions.numbers import INFINITY
+from pipwise.functions.numbers import finite_or_null
 from pipwise.functions.sql import is_among, literal
 from pipwise.schemas import MISSING_MARKERS
 
@@ -60,6 +60,4 @@ def parsed(text: str, dtype: str) -> str:
     if dtype not in _SHAPES:
         return value
     is_well_formed = f"{text} RLIKE " + literal(rf"\A *+{_SHAPES[dtype]} *+\z")
-    if dtype == "double":
-        is_well_formed += f" AND abs({value}) < {INFINITY}"
-    return f"IF({is_well_formed}, {value}, NULL)"
+    return f"IF({is_well_formed}, {finite_or_null(value) if dtype == 'double' else value}, NULL)"

@@ -25,6 +25,11 @@ def nan_to_null(value: str, dtype: str = "double") -> str:
     return f"nanvl({value}, CAST(NULL AS {dtype}))" if dtype in FLOAT_TYPES else value
 
 
+def finite_or_null(value: str) -> str:
+    """`value` if it is finite, evaluating it only once: the remainder by infinity is the number itself, or NaN."""
+    return nan_to_null(f"({value}) % {INFINITY}")
+
+
 def is_missing(value: str, dtype: str) -> str:
     """Null or NaN. Blank text is a value."""
     return f"({nan_to_null(value, dtype)} IS NULL)"

@@ -61,7 +61,7 @@ def run(spark: SparkSession, scenarios: str, output: str, strict: bool = False)
 
 def _write_sensitivity(release: Release, scenarios: DataFrame, strict: bool) -> None:
     try:
-        factors = freeze(sensitivity.stress_sensitivity(scenarios, strict=True))
+        factors = sensitivity.stress_sensitivity(scenarios, strict=True)
     except ConstantFactorError as error:
         if strict:
             raise

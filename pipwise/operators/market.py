@@ -61,10 +61,15 @@ def price_trend(bars: DataFrame) -> DataFrame:
     return order_prices(bars, ["pair_name"]).select("pair_name", "position", *details)
 
 
+def _in_time_order(bars: DataFrame) -> Blocks:
+    """Each series by bar time, with all statements of one bar in the same block."""
+    return Blocks.split(bars, ["bar_time"], SERIES, keep_ties=True)
+
+
 def daily_bars(bars: DataFrame) -> DataFrame:
     """Daily bars per series, from the latest statement of each hour."""
     latest = "max(struct(received_at, close_price, open_price, high_price, low_price, volume))"
-    hours = aggregate(bars, [*SERIES, "bar_time"], {"bar": latest})
+    hours = _in_time_order(bars).collapse({"bar": latest}).rows
     return aggregate(
         extend(hours, {"bar_date": date_of("bar_time")}),
         [*SERIES, "bar_date"],
@@ -102,7 +107,7 @@ def market_days(bars: DataFrame, trades: DataFrame) -> DataFrame:
 
 def price_gaps(bars: DataFrame) -> DataFrame:
     """The holes in each series: neighbouring bars more than an hour apart, and whether a Saturday lies between."""
-    times = Blocks.split(bars.select(*SERIES, "bar_time"), ["bar_time"], SERIES, keep_ties=True)
+    times = _in_time_order(bars.select(*SERIES, "bar_time"))
     if times.has_hot_ties:
         times = times.collapse({"copies": "count(*)"})
     steps = with_lookback(times, 1, lambda rows: extend(rows, {"last_bar_time": f"lag(bar_time) {times.within()}"}))
@@ -118,8 +123,7 @@ def price_gaps(bars: DataFrame) -> DataFrame:
 def close_series(bars: DataFrame) -> Blocks:
     """Each series' positive closes in time order, one per bar time: the latest to arrive, then the highest."""
     quotes = bars.filter("close_price > 0").select(*SERIES, "bar_time", "received_at", "close_price")
-    series = Blocks.split(quotes, ["bar_time"], SERIES, keep_ties=True)
-    return series.collapse({"close_price": "max(struct(received_at, close_price)).close_price"})
+    return _in_time_order(quotes).collapse({"close_price": "max(struct(received_at, close_price)).close_price"})
 
 
 def bar_return(series: Blocks) -> str:

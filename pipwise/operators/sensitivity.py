@@ -83,7 +83,10 @@ def stress_sensitivity(
     by: Sequence[str] = (),
     strict: bool = False,
 ) -> DataFrame:
-    """The factors ranked and labelled by their hold on `pnl`. A constant one gets nulls, or stops a `strict` run."""
+    """The factors ranked and labelled by their hold on `pnl`. A constant one gets nulls.
+
+    A `strict` run computes and keeps the table now, and stops if a factor is constant.
+    """
     fits = extend(factor_regression(scenarios, factors, [pnl], by), classify_relationship("correlation"))
     table = fits.select(
         *by,

@@ -89,6 +89,12 @@ def latest(spark: SparkSession, output: str) -> Release:
     raise MissingSourceError(f"no finished run at {output}")
 
 
+def superseded(spark: SparkSession, output: str) -> list[str]:
+    """The folders of the runs before the latest finished one. They may be archived once nothing reads them."""
+    folders = [_run_folder(output, number) for number in sorted(_run_numbers(spark, output))]
+    return folders[: folders.index(latest(spark, output).folder)]
+
+
 def _run_folder(output: str, number: int) -> str:
     return f"{output}/{_PREFIX}{number:06d}"
 

@@ -167,7 +167,7 @@ def test_the_risk_job_stops_short_of_sensitivities_to_a_constant_factor(spark, t
     assert latest(spark, output).folder == release.folder
 
 
-def test_only_a_finished_rerun_replaces_the_earlier_output(spark, tmp_path):
+def test_only_a_finished_rerun_replaces_the_earlier_output(spark, tmp_path, capsys):
     def run(rows, finish):
         with publish(spark, str(tmp_path)) as release:
             release.write("numbers", spark.range(rows).toDF("trade_id"))
@@ -178,6 +178,8 @@ def test_only_a_finished_rerun_replaces_the_earlier_output(spark, tmp_path):
     with pytest.raises(ZeroDivisionError):
         run(9, lambda: 1 / 0)
     assert tuples(latest(spark, str(tmp_path)).read("numbers", {"trade_id": "bigint"})) == [(0,), (1,)]
+    assert cli.main(["unused", "--folder", str(tmp_path)]) == 0
+    assert capsys.readouterr().out == f"{tmp_path}/run-000001\n"
 
 
 def test_the_trade_file_job_sets_aside_what_it_cannot_use(spark, tmp_path):
