@@ -94,19 +94,19 @@ def _trade_files(spark: SparkSession, args: Arguments) -> None:
 
 def _dashboard(spark: SparkSession, args: Arguments) -> None:
     """Refresh the dashboard's data model."""
-    sources = [tables.load(spark, args.data, table) for table in dashboard.SOURCE_TABLES]
+    sources = [tables.load_checked(spark, args.data, table) for table in dashboard.SOURCE_TABLES]
     print(dashboard.refresh(spark, *sources, args.output).folder)
 
 
 def _daily_profit(spark: SparkSession, args: Arguments) -> None:
     """Add newly logged trades to the table of daily profit."""
-    print(daily_profit.refresh(tables.load(spark, args.data, "trade_log"), args.output).location)
+    print(daily_profit.refresh(tables.load_checked(spark, args.data, "trade_log"), args.output).location)
 
 
 def _corrections(spark: SparkSession, args: Arguments) -> None:
     """Merge new corrections into the stored trade book, storing the log first if there is no book yet."""
-    book = corrections.open_book(tables.load(spark, args.data, "trade_log"), args.output)
-    corrections.catch_up(book, tables.load(spark, args.data, "trade_corrections"))
+    book = corrections.open_book(tables.load_checked(spark, args.data, "trade_log"), args.output)
+    corrections.catch_up(book, tables.load_checked(spark, args.data, "trade_corrections"))
     print(book.location)
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import string
 from collections.abc import Sequence
 
-from pipwise.functions.sql import is_among, literal
+from pipwise.functions.sql import is_among, literal, one_of
 
 # Every character with the Unicode White_Space property. Spark's own trim removes only the plain space.
 WHITESPACE = (
@@ -33,9 +33,13 @@ def known_label(text: str, labels: Sequence[str]) -> str:
 
     Values that are already clean skip the work, and the others need no Unicode case tables.
     """
-    return f"IF({is_among(text, labels)}, {text}, translate({trimmed(text)}, {literal(_LOWER)}, {literal(_UPPER)}))"
+    return f"IF({one_of(text, labels)}, {text}, {_ascii_label(text)})"
 
 
 def is_known_label(text: str, labels: Sequence[str]) -> str:
     """True if `text`, once cleaned, is one of `labels`."""
-    return is_among(known_label(text, labels), labels)
+    return f"({one_of(text, labels)} OR {is_among(_ascii_label(text), labels)})"
+
+
+def _ascii_label(text: str) -> str:
+    return f"translate({trimmed(text)}, {literal(_LOWER)}, {literal(_UPPER)})"

@@ -9,6 +9,11 @@ from __future__ import annotations
 _ORIGIN = "TIMESTAMP_NTZ'0001-01-01 00:00:00'"
 
 
+def utc_time(instant: str) -> str:
+    """A timestamp with a zone as the time it was in UTC."""
+    return f"timestampadd(MICROSECOND, unix_micros({instant}), TIMESTAMP_NTZ'1970-01-01 00:00:00')"
+
+
 def second_number(time: str) -> str:
     """Whole seconds since the start of year 1: equal for all times within one second."""
     return f"CAST(CAST({time} AS TIMESTAMP_NTZ) - {_ORIGIN} AS BIGINT)"

@@ -2,7 +2,7 @@
 
 The first pass counts the values in cells on a logarithmic scale, and the counts tell which cell holds a wanted rank.
 Each later pass divides only such cells, until the value at the rank is one that a cell reports as its extreme.
-Millions of rows take two passes, trillions about four. The number of cells doesn't depend on the number of rows.
+Millions of rows take two passes, trillions about four. The number of cells in a pass has a fixed bound.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from typing import NamedTuple
 import pandas as pd
 from pyspark.sql import DataFrame
 
-from pipwise.functions.sql import aggregate, all_of, extend, literal
+from pipwise.functions.sql import aggregate, extend, literal
 
 # In `sums`, the column whose percentile is being found.
 VALUE = "_value"
@@ -51,6 +51,18 @@ class _Cell(NamedTuple):
     rows: int = 0
     sums: tuple[float, ...] = ()
 
+    @property
+    def condition(self) -> str:
+        """True for the cell's rows."""
+        return f"(_column = {self.column} AND {VALUE} >= {literal(self.low)} AND {VALUE} <= {literal(self.high)})"
+
+    @property
+    def part(self) -> str:
+        """What tells the parts of the cell apart."""
+        if self.rows <= DIVISIONS:
+            return VALUE
+        return f"rint(({VALUE} - {literal(self.low)}) / {literal(self.high - self.low)} * {DIVISIONS})"
+
     def settles(self, rank: int) -> bool:
         """Whether the value at the zero-based `rank` is known to be `high`."""
         return self.low == self.high or rank == self.rows_before + self.rows - 1
@@ -99,30 +111,23 @@ def select_percentiles(
         for (column, name), rank in ranks.items()
     }
     while unsettled := {key: cell for key, cell in cells.items() if not cell.settles(int(ranks[key]))}:
-        parts = _divide(rows, list(dict.fromkeys(map(_extent, unsettled.values()))), sums)
-        cells |= {key: cell.part_with(int(ranks[key]), parts[_extent(cell)]) for key, cell in unsettled.items()}
+        for key, parts in zip(unsettled, _divide(rows, list(unsettled.values()), sums)):
+            cells[key] = cells[key].part_with(int(ranks[key]), parts)
 
     found = {key: cell.percentile(counts[cell.column], ranks[key]) for key, cell in cells.items()}
     nothing = Percentile(0, None, None, 0, (None,) * len(sums))
     return [{name: found.get((column, name), nothing) for name in probabilities} for column in range(len(values))]
 
 
-def _extent(cell: _Cell) -> tuple[int, float, float, int]:
-    return cell.column, cell.low, cell.high, cell.rows
-
-
-def _divide(rows: DataFrame, extents: Sequence[tuple], sums: Sequence[str]) -> dict[tuple, pd.DataFrame]:
-    """One pass that counts the parts of several cells. For a stored column, their ranges reach the scan."""
-    insides, cases, parts = [], [], []
-    for number, (column, low, high, size) in enumerate(extents):
-        inside = all_of([f"_column = {column}", f"{VALUE} >= {literal(low)}", f"{VALUE} <= {literal(high)}"])
-        step = f"rint(({VALUE} - {literal(low)}) / {literal(high - low)} * {DIVISIONS})"
-        insides.append(inside)
-        cases.append(f"WHEN {inside} THEN {number}")
-        parts.append(f"WHEN {number} THEN {step if size > DIVISIONS else VALUE}")
-    wanted = extend(rows.filter(" OR ".join(insides)), {"_cell": f"CASE {' '.join(cases)} END"})
-    counted = _count_parts(wanted, "_cell", f"CASE _cell {' '.join(parts)} END", sums)
-    return {extent: counted[number] for number, extent in enumerate(extents)}
+def _divide(rows: DataFrame, cells: Sequence[_Cell], sums: Sequence[str]) -> list[pd.DataFrame]:
+    """The parts of each cell, counted in one pass. For a stored column, the cells' ranges reach the scan."""
+    parts = {cell.condition: cell.part for cell in cells}
+    numbers = {condition: number for number, condition in enumerate(parts)}
+    which_cell = " ".join(f"WHEN {condition} THEN {number}" for condition, number in numbers.items())
+    which_part = " ".join(f"WHEN {numbers[condition]} THEN {part}" for condition, part in parts.items())
+    wanted = extend(rows.filter(" OR ".join(parts)), {"_cell": f"CASE {which_cell} END"})
+    counted = _count_parts(wanted, "_cell", f"CASE _cell {which_part} END", sums)
+    return [counted[numbers[cell.condition]] for cell in cells]
 
 
 def _count_parts(rows: DataFrame, whole: str, part: str, sums: Sequence[str]) -> dict[int, pd.DataFrame]:

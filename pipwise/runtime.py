@@ -10,6 +10,7 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import NamedTuple, TypeVar
 
+import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
@@ -109,6 +110,14 @@ def file_count(df: DataFrame) -> int:
     return len(df._jdf.inputFiles())
 
 
+def file_paths(df: DataFrame) -> DataFrame:
+    """The `path` of every file behind `df`, empty files too, which no scan reports. Spark has them listed already."""
+    spark = df.sparkSession
+    # The paths are URIs, so none holds a space. Joined, they cross over from the JVM in one call.
+    listing = spark._jvm.org.apache.hadoop.util.StringUtils.join(" ", df._jdf.inputFiles())
+    return spark.createDataFrame(pa.table({"path": pa.array(listing.split(), pa.string())}))
+
+
 def spread(df: DataFrame, splits_per_core: int = 1) -> DataFrame:
     """Share out the rows of a file scan that has too few splits to keep the cores busy. Others aren't shuffled."""
     slots = cores(df.sparkSession)
@@ -119,10 +128,10 @@ def spread(df: DataFrame, splits_per_core: int = 1) -> DataFrame:
 def gather(df: DataFrame, folders: Sequence[str]) -> DataFrame:
     """Arrange rows for a write partitioned by the columns `folders`, so that each folder gets few files.
 
-    Every folder is dealt into a few lots, by the task that a row comes from, so that copies of one row are shared out
-    too. Adaptive execution then merges small lots and splits large ones.
+    Every folder is dealt into a few lots. The task that a row comes from counts too, so that copies of one row are
+    shared out. Adaptive execution then merges small lots and splits large ones.
     """
-    dealt = df.selectExpr("*", f"spark_partition_id() % {_LOTS_PER_FOLDER} AS _lot")
+    dealt = df.selectExpr("*", f"pmod(hash(spark_partition_id(), *), {_LOTS_PER_FOLDER}) AS _lot")
     return dealt.hint("rebalance", *folders, "_lot").drop("_lot")
 
 

@@ -14,10 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pipwise import filesystem
 from pipwise.functions import cells
-from pipwise.functions.sql import aggregate, constant_table, extend, literal, named
+from pipwise.functions.sql import aggregate, extend, literal, named
 from pipwise.plans.joins import join_lookup, side_by_side
 from pipwise.plans.scans import number_rows
-from pipwise.runtime import freeze, spread
+from pipwise.runtime import file_paths, freeze, spread
 from pipwise.schemas import Dataset
 
 # In a table of fewer splits per core, one file could be a large share of all lines, so the lines are shared out.
@@ -93,8 +93,7 @@ class FolderDelivery(Delivery):
             _as_content(_OWN_PATH), "value", "monotonically_increasing_id() AS line_order"
         )
         first_lines = aggregate(first_split, ["content"], {"first_line": "min_by(value, line_order)"})
-        paths = constant_table(spark, ([path] for path in text.inputFiles()), {"path": "string"})
-        listed = freeze(side_by_side([paths.selectExpr(_as_content("path")), first_lines], ["content"]))
+        listed = freeze(side_by_side([file_paths(text).selectExpr(_as_content("path")), first_lines], ["content"]))
         files = number_rows(listed, ["content"], name="file_id").selectExpr(
             "file_id",
             f"{literal(dataset.name)} AS dataset_name",

@@ -12,6 +12,7 @@ from pipwise import filesystem
 from pipwise.errors import InvalidDataError, MissingColumnsError, MissingSourceError
 from pipwise.functions.cells import cell_text
 from pipwise.functions.sql import extend, quoted
+from pipwise.functions.times import utc_time
 from pipwise.operators.cleaning import clean_headers, coerce_types, converted_columns, require_columns, was_malformed
 from pipwise.operators.screening import Screening, screen_bars, screen_scenarios
 from pipwise.runtime import cached
@@ -128,7 +129,8 @@ def open_source(spark: SparkSession, location: str, dataset: Dataset) -> Source:
     held_as = dict(stored.dtypes)
     mistyped = {name: dtype for name, dtype in dataset.types.items() if held_as[name] != dtype}
     texts = {name: dtype for name, dtype in mistyped.items() if held_as[name] == "string"}
-    typed = extend(stored, {name: f"CAST({name} AS {dtype})" for name, dtype in mistyped.items() if name not in texts})
+    casts = {name: f"CAST({name} AS {dtype})" for name, dtype in mistyped.items() if name not in texts}
+    typed = extend(stored, casts | {name: utc_time(name) for name in casts if held_as[name] == "timestamp"})
     return Source(dataset, location, stored, coerce_types(typed, texts) if texts else typed)
 
 

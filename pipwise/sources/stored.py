@@ -11,7 +11,7 @@ import json
 import logging
 import uuid
 from bisect import bisect_left
-from collections.abc import Callable, Collection, Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -108,12 +108,8 @@ class StoredTable:
         """
         if self.has_reached(position):
             return
-        folders = {partition: names for partition, names in self._state["folders"].items() if len(names) < MAX_FOLDERS}
-        if scattered := self._state["folders"].keys() - folders.keys():
-            rows = rows.unionByName(self.read(scattered))
-        for partition, added in self._write(rows).items():
-            folders[partition] = folders.get(partition, []) + added
-        self._commit(folders, position)
+        scattered = [partition for partition, names in self._state["folders"].items() if len(names) >= MAX_FOLDERS]
+        self.replace(scattered, rows.unionByName(self.read(scattered)) if scattered else rows, position)
 
     def merge(
         self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], position: int | None = None
@@ -133,11 +129,14 @@ class StoredTable:
             touched = self.partitions_of(changes)
             self.replace(touched, combine(self.read(touched), changes), position)
 
-    def replace(self, partitions: Collection[str], rows: DataFrame, position: int | None = None) -> None:
-        """Let `rows` take the place of whatever `partitions` hold."""
-        dropped = set(partitions)
-        kept = {partition: names for partition, names in self._state["folders"].items() if partition not in dropped}
-        self._commit(kept | self._write(rows), self.position if position is None else position)
+    def replace(self, partitions: Iterable[str], rows: DataFrame, position: int | None = None) -> None:
+        """Empty `partitions` and add `rows`, in one commit."""
+        emptied = set(partitions)
+        folders = {partition: names for partition, names in self._state["folders"].items() if partition not in emptied}
+        folder = f"{_DATA}{uuid.uuid4().hex}"
+        for partition in self._write(rows, f"{self.location}/{folder}"):
+            folders[partition] = [*folders.get(partition, []), folder]
+        self._commit(folders, self.position if position is None else position)
 
     def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Insert rows with unique keys, replacing the stored rows that have the same."""
@@ -155,13 +154,12 @@ class StoredTable:
         names = filesystem.names_in(self.spark, self.location, _DATA)
         return [f"{self.location}/{name}" for name in names if name not in used]
 
-    def _write(self, rows: DataFrame) -> dict[str, list[str]]:
-        folder = f"{_DATA}{uuid.uuid4().hex}"
+    def _write(self, rows: DataFrame, folder: str) -> list[str]:
+        """Write rows to a new folder, and say which partitions they fell into."""
         rows = extend(rows, {_PART: self._state["partition"]})
         rows = rows.repartition(cores(self.spark), _PART) if self._state["small"] else gather(rows, [_PART])
-        rows.write.partitionBy(_PART).parquet(f"{self.location}/{folder}")
-        written = filesystem.names_in(self.spark, f"{self.location}/{folder}", f"{_PART}=")
-        return {name.removeprefix(f"{_PART}="): [folder] for name in written}
+        rows.write.partitionBy(_PART).parquet(folder)
+        return [name.removeprefix(f"{_PART}=") for name in filesystem.names_in(self.spark, folder, f"{_PART}=")]
 
     def _commit(self, folders: dict[str, list[str]], position: int | None) -> None:
         state = self._state | {"number": self._state["number"] + 1, "position": position, "folders": folders}

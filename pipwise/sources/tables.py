@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pipwise import filesystem
+from pipwise.operators.cleaning import require_columns
 from pipwise.operators.normalization import price_trades
 from pipwise.operators.screening import screen_scenarios, usable_bars
 from pipwise.runtime import together
@@ -22,6 +24,14 @@ def load(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.schema(TABLE_SCHEMAS[table]).parquet(location(data_dir, table))
 
 
+def load_checked(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    """`load`, but stop if the table or one of its columns is absent. `load` would read such a column as nulls."""
+    place = filesystem.require(spark, location(data_dir, table))
+    rows = load(spark, data_dir, table)
+    require_columns(spark.read.parquet(place), rows.columns, place)
+    return rows
+
+
 def as_stored(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     """The three source tables with whatever columns their files have, for profiling."""
     readers = {table: lambda table=table: spark.read.parquet(location(data_dir, table)) for table in SOURCE_TABLES}

@@ -8,9 +8,10 @@ import pytest
 from pyspark.errors import PySparkException
 
 from pipwise.errors import InvalidDataError, MissingColumnsError, MissingSourceError
+from pipwise.functions.sql import extend
 from pipwise.operators.cleaning import clean_headers, coerce_types, missing_columns
 from pipwise.schemas import PRICES, SCENARIOS, TRADES
-from pipwise.sources import csv_tables, readers
+from pipwise.sources import csv_tables, readers, tables
 from tests import made_up
 from tests.helpers import read_csv_folder, settings, tuples
 from tests.made_up import bar, csv_text, frame, trade
@@ -105,6 +106,21 @@ def test_absent_inputs_and_columns_are_errors(spark, tmp_path):
         readers.open_source(spark, str(tmp_path / "bars"), TRADES)
 
 
+def test_a_checked_table_needs_all_its_columns(spark, tmp_path):
+    made_up.write_file(tmp_path / "trade_corrections.parquet", "trade_log", [trade()])
+    with pytest.raises(MissingSourceError):
+        tables.load_checked(spark, str(tmp_path), "trade_log")
+    with pytest.raises(MissingColumnsError, match="correction_id, is_cancelled"):
+        tables.load_checked(spark, str(tmp_path), "trade_corrections")
+
+
+def test_times_with_a_zone_are_read_as_utc(spark, tmp_path):
+    zoned = extend(frame(spark, "price_bars", [bar()]), {"bar_time": "TIMESTAMP'2024-03-10 04:30:00.25+02:00'"})
+    zoned.write.parquet(str(tmp_path / "bars"))
+    typed = readers.open_source(spark, str(tmp_path / "bars"), PRICES).typed
+    assert tuples(typed, "bar_time") == [(datetime(2024, 3, 10, 2, 30, 0, 250000),)]
+
+
 def test_a_csv_source_keeps_its_extra_columns(spark, tmp_path):
     extras = {"Desk.Name": "north", "volume ": "NA"}
     (tmp_path / "bars.csv").write_text(csv_text(PRICES, [bar() | extras], [*extras, *PRICES.headers]))
