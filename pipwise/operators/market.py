@@ -17,6 +17,7 @@ from pipwise.operators.normalization import with_clean_labels
 from pipwise.operators.screening import trade_checks
 from pipwise.plans.blocks import Blocks
 from pipwise.plans.joins import as_of_join, join_lookup, side_by_side, stack
+from pipwise.plans.quantiles import MEDIAN, quantiles
 from pipwise.plans.scans import number_rows, with_lookback
 from pipwise.schemas import NET, SUPPORTED_PAIRS
 
@@ -24,6 +25,12 @@ from pipwise.schemas import NET, SUPPORTED_PAIRS
 SERIES = ("feed_id", "pair_name")
 BAR_LENGTH = "INTERVAL 1 HOUR"
 
+# Feed, arrival and close settle the order of a pair's bars for the same hour.
+PRICE_ORDER = ("pair_name", "bar_time", "feed_id", "received_at", "close_price")
+
+# A median of fewer quotes can't tell which of them is off.
+MIN_QUOTES = 3
+
 _SATURDAY = 5
 
 
@@ -50,15 +57,15 @@ def price_kpis(bars: DataFrame, by: Sequence[str] = ("pair_name",)) -> DataFrame
 
 
 def order_prices(bars: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """The bars with their `position` by pair and time. Feed, arrival and close settle bars of the same hour."""
-    keys = ("pair_name", "bar_time", "feed_id", "received_at", "close_price")
-    return number_rows(bars, [key for key in keys if key in bars.columns and key not in by], by)
+    """The bars with their `position` in `PRICE_ORDER`."""
+    return number_rows(bars, [key for key in PRICE_ORDER if key in bars.columns and key not in by], by)
 
 
 def price_trend(bars: DataFrame) -> DataFrame:
     """Each pair's closing prices as a numbered series across all feeds."""
     details = [name for name in ("bar_time", "feed_id", "close_price") if name in bars.columns]
-    return order_prices(bars, ["pair_name"]).select("pair_name", "position", *details)
+    closes = bars.select(*(name for name in PRICE_ORDER if name in bars.columns))
+    return order_prices(closes, ["pair_name"]).select("pair_name", "position", *details)
 
 
 def _in_time_order(bars: DataFrame) -> Blocks:
@@ -120,6 +127,27 @@ def price_gaps(bars: DataFrame) -> DataFrame:
     )
 
 
+def feed_divergence(bars: DataFrame, outlier_bps: float = 50) -> DataFrame:
+    """How far each series' positive closes lie from the median of all that were delivered for the same pair and hour.
+
+    Gaps are in basis points. A wide average points to a biased feed, and `outliers` to one that spikes.
+    """
+    same_bar = ["pair_name", "bar_time"]
+    closes = bars.filter("close_price > 0")
+    medians = quantiles(closes, "close_price", {"middle": MEDIAN}, same_bar).filter(f"value_count >= {MIN_QUOTES}")
+    gap = "1e4 * abs(close_price / _median - 1)"
+    return aggregate(
+        join_lookup(closes, medians.selectExpr(*same_bar, "middle.cutoff AS _median"), same_bar),
+        SERIES,
+        {
+            "compared_bars": "count(*)",
+            "average_gap_bps": f"avg({gap})",
+            "largest_gap_bps": f"max({gap})",
+            "outliers": f"count_if({gap} > {literal(outlier_bps)})",
+        },
+    )
+
+
 def close_series(bars: DataFrame) -> Blocks:
     """Each series' positive closes in time order, one per bar time: the latest to arrive, then the highest."""
     quotes = bars.filter("close_price > 0").select(*SERIES, "bar_time", "received_at", "close_price")

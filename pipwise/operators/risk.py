@@ -14,11 +14,13 @@ from pyspark.sql import DataFrame
 
 from pipwise.functions.measures import as_loss, scenario_measures, trade_measures
 from pipwise.functions.numbers import percent, to_cents
+from pipwise.functions.regression import varies
 from pipwise.functions.sql import aggregate, aggregate_rows, as_rows, double, extend, literal, named
 from pipwise.operators.equity import with_exit_date
-from pipwise.plans.blocks import over
+from pipwise.plans.blocks import Blocks, over
 from pipwise.plans.joins import with_group_values
 from pipwise.plans.quantiles import MEDIAN, as_probability, column_quantiles, floor_rank, interpolate, quantiles
+from pipwise.plans.scans import running_totals
 from pipwise.schemas import COMPONENTS, NET, PORTFOLIO
 
 # Confidence levels in percent.
@@ -275,6 +277,28 @@ def historical_var(trades: DataFrame, by: Sequence[str], levels: Sequence[float]
     return history.selectExpr(*by, *statistics, *named(figures))
 
 
+def risk_adjusted_returns(trades: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Each group's profit per unit of risk, over the days on which it closed trades. Nothing is annualized.
+
+    The Sharpe ratio sets the mean day against the volatility of all days, the Sortino ratio against losses alone, and
+    the recovery factor the total against the deepest end-of-day drawdown. A ratio is null if its risk is nil.
+    """
+    days = running_totals(Blocks.whole(_daily_profit(trades, by), ["exit_date"], by), NET)
+    drawdown = "max(running_peak - running_total)"
+    return aggregate(
+        days,
+        by,
+        {
+            "trading_days": "count(*)",
+            NET: f"sum({NET})",
+            "sharpe_ratio": f"IF({varies(to_cents(NET))}, try_divide(avg({NET}), stddev_samp({NET})), NULL)",
+            "sortino_ratio": f"try_divide(avg({NET}), sqrt(avg(pow(least(0, {NET}), 2))))",
+            "max_drawdown_usd": drawdown,
+            "recovery_factor": f"try_divide(sum({NET}), {drawdown})",
+        },
+    )
+
+
 def var_backtest(trades: DataFrame, by: Sequence[str], level: float = 95, days: int = 20) -> DataFrame:
     """Each day's profit against the VaR of the `days` trading days before it. A breach is a greater loss, in cents."""
     window = over(by, ["exit_date"], f"ROWS BETWEEN {int(days)} PRECEDING AND 1 PRECEDING")

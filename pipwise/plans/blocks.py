@@ -136,6 +136,10 @@ class Blocks:
         """The same blocks with other columns."""
         return replace(self, rows=rows)
 
+    def shuffle(self, rows: DataFrame) -> DataFrame:
+        """Bring the rows of each block together. Spark can unite two such results without moving them again."""
+        return rows.repartition(self.count, *self.partition) if self.is_split else rows.repartition(*self.partition)
+
     def one_per_task(self) -> Blocks:
         """Do the windows' shuffle by block number: tasks get even shares, and partitions follow the order of rows."""
         return self.with_rows(self.rows.repartitionById(self.count, BLOCK)) if self.is_split else self
@@ -146,7 +150,7 @@ class Blocks:
         This shares its shuffle with the windows that follow, unless copies are so many that they must be combined
         before they move.
         """
-        rows = self.rows if self.has_hot_ties or not self.partition else self.rows.repartition(*self.partition)
+        rows = self.rows if self.has_hot_ties or not self.partition else self.shuffle(self.rows)
         return self.with_rows(aggregate(rows, [*self.partition, *self.order, *keep], measures))
 
     def carry_in(

@@ -146,6 +146,6 @@ def with_lookback(blocks: Blocks, lookback: int, compute: Callable[[DataFrame],
     earlier = f"flatten(collect_list(_end) {blocks.across(f'ROWS BETWEEN {lookback} PRECEDING AND 1 PRECEDING')})"
     borrowed = ends.selectExpr(*blocks.partition, f"slice(sort_array({earlier}, false), 1, {lookback}) AS _past")
     padded = blocks.rows.selectExpr("*", "true AS _is_own").unionByName(
-        borrowed.selectExpr(*blocks.partition, "inline(_past)", "false AS _is_own")
+        blocks.shuffle(borrowed.selectExpr(*blocks.partition, "inline(_past)", "false AS _is_own"))
     )
     return compute(padded).filter("_is_own").drop("_is_own", *blocks.helpers)

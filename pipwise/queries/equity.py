@@ -61,6 +61,11 @@ def strategy_historical_var(spark: SparkSession, data_dir: str) -> DataFrame:
     return risk.historical_var(with_keys(tables.trades(spark, data_dir), STRATEGY), STRATEGY)
 
 
+def risk_adjusted_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each strategy earns for the risk it takes: Sharpe and Sortino ratio and recovery factor."""
+    return risk.risk_adjusted_returns(with_keys(tables.trades(spark, data_dir), STRATEGY), STRATEGY)
+
+
 def var_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each pair's daily profit against the 95% value at risk of its previous 20 trading days."""
     return risk.var_backtest(tables.trades(spark, data_dir), PAIR)

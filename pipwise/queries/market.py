@@ -25,8 +25,7 @@ def price_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def order_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """All closes in one numbered sequence, by pair and then by time."""
-    closes = tables.bars(spark, data_dir).select("pair_name", "bar_time", "feed_id", "received_at", "close_price")
-    return market.order_prices(closes)
+    return market.order_prices(tables.bars(spark, data_dir).select(*market.PRICE_ORDER))
 
 
 def price_trend(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,6 +56,11 @@ def price_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return market.price_gaps(tables.bars(spark, data_dir))
 
 
+def feed_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each feed's closes stray from those of all feeds, to find the ones that can't be trusted."""
+    return market.feed_divergence(tables.bars(spark, data_dir))
+
+
 def rolling_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly returns and their trailing 24-bar volatility, per feed and pair."""
     return market.rolling_volatility(tables.bars(spark, data_dir))

@@ -121,7 +121,7 @@ def file_paths(df: DataFrame) -> DataFrame:
 def spread(df: DataFrame, splits_per_core: int = 1) -> DataFrame:
     """Share out the rows of a file scan that has too few splits to keep the cores busy. Others aren't shuffled."""
     slots = cores(df.sparkSession)
-    is_small_scan = file_count(df) > 0 and df.rdd.getNumPartitions() < splits_per_core * slots
+    is_small_scan = file_count(df) > 0 and df.select().rdd.getNumPartitions() < splits_per_core * slots
     return df.repartition(slots) if is_small_scan else df
 
 

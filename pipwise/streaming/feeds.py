@@ -30,7 +30,9 @@ def replay(spark: SparkSession, data_dir: str, table: str, landing: str, batches
     if (files := file_count(rows)) >= max(batches, 2):
         return watch(spark, tables.location(data_dir, table), table, files // batches)
     pieces = max(batches * batches, cores(spark))
-    rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / pieces)).parquet(landing)
+    # The pieces are read once, so dictionaries would cost more to build than they save.
+    writer = rows.write.option("parquet.enable.dictionary", False)
+    writer.option("maxRecordsPerFile", math.ceil(rows.count() / pieces)).parquet(landing)
     names = filesystem.names_in(spark, landing, "part-")
     filesystem.date_in_order(spark, [f"{landing}/{name}" for name in names])
     return watch(spark, landing, table, math.ceil(len(names) / batches))

@@ -24,6 +24,7 @@ from pipwise.queries import market as market_queries
 from pipwise.sources import tables
 from pipwise.sources.releases import publish
 from tests.helpers import only, plan_of, read_csv_folder, settings, tuples
+from tests.made_up import bar, frame
 
 
 def table(spark, **columns):
@@ -223,6 +224,15 @@ def test_restatements_and_returns_share_one_shuffle(spark, desk_dir):
     assert plan_of(market.rolling_volatility(tables.bars(spark, desk_dir)), "simple").count("Exchange") == 1
 
 
+def test_rows_borrowed_from_earlier_blocks_cost_no_second_shuffle(strained):
+    bars = frame(strained, "price_bars", [bar(hour, 1 + hour % 7) for hour in range(200)])
+    volatility = market.rolling_volatility(bars, window=3)
+    wanted = pd.Series([1 + hour % 7 for hour in range(200)]).pct_change().rolling(3).std()
+    found = volatility.toArrow().sort_by("bar_time")["volatility_3"].to_numpy()
+    assert found == pytest.approx(wanted.to_numpy(), nan_ok=True)
+    assert "Exchange" not in plan_of(volatility, "simple").partition("Union")[0]
+
+
 @pytest.mark.parametrize("divisions", [selection.DIVISIONS, 8])
 def test_selected_percentiles_equal_a_full_sort(spark, monkeypatch, divisions):
     monkeypatch.setattr(selection, "DIVISIONS", divisions)
