@@ -18,7 +18,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from pipwise.functions.sql import aggregate, extend, literal, named
+from pipwise.functions.sql import aggregate, extend, literal, named, one_of
 from pipwise.runtime import Setting, cores, freeze
 
 BLOCK = "_block"
@@ -70,13 +70,18 @@ class Carry(NamedTuple):
 
 @dataclass(frozen=True)
 class Blocks:
-    """Rows that form one ordered series per value of `by`, and the windows to scan them with."""
+    """Rows that form one ordered series per value of `by`, and the windows to scan them with.
+
+    `helpers` are the columns that were added for this, `count` is the number of blocks, and `is_cut` a condition for
+    the rows of those series that hold a boundary. `has_hot_ties` tells that equal keys fill more than a block.
+    """
 
     rows: DataFrame
     order: tuple[str, ...]
     by: tuple[str, ...]
     helpers: tuple[str, ...] = ()
     count: int = 1
+    is_cut: str = "false"
     has_hot_ties: bool = False
 
     @classmethod
@@ -111,8 +116,14 @@ class Blocks:
             distinct = freeze(extend(df, {_TIE: "monotonically_increasing_id()"}))
             blocks = cls.split(distinct, [*order, _TIE], by, per_core=per_core)
             return replace(blocks, helpers=(*blocks.helpers, _TIE))
-        rows, count = _find_blocks(placed, [boundary.json for boundary in boundaries]), len(boundaries) + 1
-        return replace(blocks, rows=rows, helpers=(*blocks.helpers, BLOCK), count=count, has_hot_ties=has_hot_ties)
+        return replace(
+            blocks,
+            rows=_find_blocks(placed, [boundary.json for boundary in boundaries]),
+            helpers=(*blocks.helpers, BLOCK),
+            count=len(boundaries) + 1,
+            is_cut=one_of(series, sorted({boundary.series for boundary in boundaries})),
+            has_hot_ties=has_hot_ties,
+        )
 
     @property
     def is_split(self) -> bool:
@@ -124,6 +135,10 @@ class Blocks:
         """The columns that identify one block of one series."""
         return (BLOCK, *self.by) if self.is_split else self.by
 
+    def cut_rows(self) -> DataFrame:
+        """The rows of the series that may span several blocks. Only these need block summaries."""
+        return self.rows.filter(self.is_cut)
+
     def within(self, frame: str = "") -> str:
         """A window over the rows of one block."""
         return over(self.partition, self.order, frame)

@@ -154,6 +154,6 @@ def _carry_states(events: DataFrame, states: DataFrame, time: str, valid_from: s
     local = extend(blocks.rows, {name: f"last({name}, true) {blocks.within(UP_TO_HERE)}" for name in values})
     summary = {f"_last_{name}": f"max_by({name}, IF(_is_event, NULL, _time))" for name in values}
     carries = {f"_old_{name}": Carry(f"last(_last_{name}, true) {blocks.across()}", "NULL") for name in values}
-    carried = blocks.carry_in(local.filter("_is_event"), summary, carries, source=blocks.rows)
+    carried = blocks.carry_in(local.filter("_is_event"), summary, carries, source=blocks.cut_rows())
     filled = extend(carried, {name: f"coalesce({name}, _old_{name})" for name in values})
     return filled.drop("_time", "_is_event", *carries, *blocks.helpers)

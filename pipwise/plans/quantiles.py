@@ -100,7 +100,8 @@ def _group_quantiles(
         f"{floor_rank('_rows_in_all', probability)} + 1 - _rows_before BETWEEN 0 AND _rows_in_block"
         for probability in probabilities.values()
     )
-    wanted = blocks.carry_in(blocks.rows, totals, carries).filter(f"_rows_in_all IS NULL OR {holds_rank}")
+    counted = blocks.carry_in(blocks.rows, totals, carries, source=blocks.cut_rows())
+    wanted = counted.filter(f"_rows_in_all IS NULL OR {holds_rank}")
     if blocks.has_hot_ties:
         wanted = blocks.with_rows(wanted).collapse(totals, keep=list(carries)).rows
         totals = {name: f"sum({name})" for name in totals}

@@ -21,7 +21,7 @@ def row_counts(blocks: Blocks) -> dict[str, Carry]:
 def numbered(blocks: Blocks, number: str, length: str | None = None) -> Blocks:
     """Add each row's place in its series, counted from 1, and on request the length of the series."""
     carries = row_counts(blocks)
-    rows = blocks.carry_in(blocks.rows, {"_rows": "count(*)"}, carries)
+    rows = blocks.carry_in(blocks.rows, {"_rows": "count(*)"}, carries, source=blocks.cut_rows())
     columns = {number: f"_rows_before + row_number() {blocks.within()}"}
     if length:
         columns[length] = f"coalesce(_rows_in_all, count(*) {blocks.within(ALL_ROWS)})"

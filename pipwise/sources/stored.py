@@ -77,6 +77,11 @@ class StoredTable:
         """How far loading has come: the `position` of the last change that gave one."""
         return self._state["position"]
 
+    @property
+    def partition(self) -> str:
+        """The SQL expression for the name of a row's partition."""
+        return f"string({self._state['partition']})"
+
     def has_reached(self, position: int | None) -> bool:
         """Whether the change with this position is already in the table."""
         return position is not None and self.position is not None and position <= self.position
@@ -95,7 +100,7 @@ class StoredTable:
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The partitions that `rows` belong to."""
-        return [row[0] for row in rows.selectExpr(f"string({self._state['partition']})").distinct().collect()]
+        return [row[0] for row in rows.selectExpr(self.partition).distinct().collect()]
 
     def read_near(self, rows: DataFrame) -> DataFrame:
         """The stored rows of the partitions that `rows` belong to. A lone partition is read without checking."""

@@ -7,8 +7,6 @@ chains the day summaries of the strategies it changed. No strategy's trades are
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-
 from pyspark.sql import DataFrame
 
 from pipwise.functions.sql import one_of
@@ -47,12 +45,13 @@ def monitor(log: DataFrame, folder: str, every: str | None = None, days_per_part
     states = StoredTable.open_or_create(spark, f"{folder}/table", _STATE_SCHEMA, by_hash(spark, "strategy_name"))
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        exit_days = together(
-            spark, store=lambda: history.append(batch, batch_id), days=lambda: _exit_days(batch)
-        )["days"]
-        is_touched = one_of("exit_day", exit_days)
-        replayed = history.read(_periods(exit_days, days_per_partition)).filter(is_touched)
-        periods = _periods(exit_days, _SUMMARY_DAYS_PER_PARTITION)
+        # One row per exit day of the batch, so the calendar bounds their number.
+        exit_days = batch.select("exit_day").distinct()
+        places = exit_days.selectExpr("exit_day", f"{history.partition} AS of_trades", f"{days.partition} AS of_days")
+        touched = together(spark, store=lambda: history.append(batch, batch_id), days=places.collect)["days"]
+        is_touched, periods = one_of("exit_day", (day.exit_day for day in touched)), {day.of_days for day in touched}
+
+        replayed = history.read({day.of_trades for day in touched}).filter(is_touched)
         kept = days.read(periods).filter(f"NOT {is_touched}")
         days.replace(periods, kept.unionByName(equity_paths(replayed, _STRATEGY_DAY)))
         changed = days.read().join(batch.select(*_STRATEGY).distinct(), _STRATEGY, "left_semi")
@@ -61,21 +60,11 @@ def monitor(log: DataFrame, folder: str, every: str | None = None, days_per_part
     return each_batch(trades, update, states, folder, every)
 
 
-def _exit_days(trades: DataFrame) -> list[int]:
-    """The days on which the trades closed. The calendar bounds their number."""
-    return [day for (day,) in trades.select("exit_day").distinct().collect()]
-
-
 def _period(length: int) -> str:
     """The partitioning of a table into periods of `length` days."""
     return f"exit_day DIV {int(length)}"
 
 
-def _periods(exit_days: Iterable[int], length: int) -> set[str]:
-    """The partitions that hold these days under `_period`."""
-    return {str(day // length) for day in exit_days}
-
-
 def _states(days: DataFrame) -> DataFrame:
     return chain_paths(days, ["exit_day"], _STRATEGY).selectExpr(
         *_STRATEGY,

@@ -193,6 +193,14 @@ def test_resumed_streams_set_each_row_aside_once(spark, resumed):
     assert (1, "LOADED", 5) in stored("stream_trade_files/table", "file_id", "status", "parsed_file_id")
 
 
+def test_a_monitor_resumed_with_other_partitions_still_finds_its_trades(spark, tmp_path):
+    for number, (net, days) in enumerate([(-5, 7), (-6, 1)]):
+        made_up.write_file(tmp_path / "landing" / f"{number}.parquet", "trade_log", [trade(number, net)])
+        log = feeds.watch(spark, tmp_path / "landing", "trade_log")
+        states = drawdowns.monitor(log, str(tmp_path), days_per_partition=days).result()
+    assert tuples(states, "total_trades", "max_drawdown_usd") == [(2, 11)]
+
+
 @pytest.mark.parametrize("files", [1, 4])
 def test_a_replay_gives_every_row_once_in_several_batches(spark, tmp_path, files):
     for number in range(files):
