@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
+from pipwise import filesystem
 from pipwise.jobs.common import BY_POSITION, write_report
 from pipwise.operators.distributions import pnl_histogram
 from pipwise.operators.equity import equity_curve
-from pipwise.operators.performance import pair_performance, performance_summary, strategy_performance
-from pipwise.runtime import cached, freeze, together
-from pipwise.sources.csv_tables import screen_normalized
+from pipwise.operators.performance import pair_performance, profit_summary, strategy_performance
+from pipwise.plans.joins import side_by_side
+from pipwise.runtime import freeze, together
+from pipwise.sources.csv_tables import read_back, screen_normalized
 from pipwise.sources.releases import Release, publish
 
 EQUITY_CURVE = "equity_curve"
@@ -18,33 +22,40 @@ EQUITY_CURVE = "equity_curve"
 def run(spark: SparkSession, normalized_log: str, output: str) -> Release:
     """Publish the performance tables, the equity curve, the profit distribution and a report.
 
+    A CSV log is parsed once, into the Parquet table `parsed_trades`, from which each result reads only its columns.
     Stops if the log or one of its columns is absent, or if it holds an invalid amount.
     """
     screening = screen_normalized(spark, normalized_log)
-    with cached(screening.rows) as trades:
+    with publish(spark, output) as release:
+        if not filesystem.is_parquet(spark, str(normalized_log)):
+            screening = replace(screening, rows=release.write_parquet("parsed_trades", screening.rows))
         screening.require_clean()
-        with publish(spark, output) as release:
-            together(
-                spark,
-                summary=lambda: _write_curve_and_summary(release, trades),
-                pairs=lambda: release.write_small("pair_performance", freeze(pair_performance(trades)), **BY_POSITION),
-                strategies=lambda: release.write("strategy_performance", strategy_performance(trades), **BY_POSITION),
-                histogram=lambda: release.write_small("pnl_histogram", pnl_histogram(trades), ["bin_number"]),
-            )
-            write_report(release, grows=True)
+        trades = screening.rows
+        together(
+            spark,
+            summary=lambda: _write_curve_and_summary(release, trades),
+            pairs=lambda: release.write_small("pair_performance", freeze(pair_performance(trades)), **BY_POSITION),
+            strategies=lambda: release.write("strategy_performance", strategy_performance(trades), **BY_POSITION),
+            histogram=lambda: release.write_small("pnl_histogram", pnl_histogram(trades), ["bin_number"]),
+        )
+        write_report(release, grows=True)
     return release
 
 
-def write_equity_curve(release: Release, curve: DataFrame) -> DataFrame:
-    """Write the whole book's `equity_curve` in trade order. Its partitions are in that order, which saves a shuffle."""
-    return release.write(EQUITY_CURVE, curve.sortWithinPartitions("trade_number"))
+def write_equity_curve(release: Release, trades: DataFrame) -> DataFrame:
+    """Write the whole book's curve in trade order, and return it read back.
+
+    The curve's partitions are in that order already, so the write needs no shuffle of its own.
+    """
+    curve = release.write(EQUITY_CURVE, equity_curve(trades).sortWithinPartitions("trade_number"))
+    return read_back(release.spark, release.location(EQUITY_CURVE), curve.schema)
 
 
 def _write_curve_and_summary(release: Release, trades: DataFrame) -> None:
-    with cached(equity_curve(trades)) as curve:
-        summary = together(
-            release.spark,
-            curve=lambda: write_equity_curve(release, curve),
-            summary=lambda: freeze(performance_summary(trades, curve=curve)),
-        )["summary"]
-    release.write_small("performance_summary", summary)
+    """The maximum drawdown is taken from the written curve, which saves sorting the trades again."""
+    parts = together(
+        release.spark,
+        profit=lambda: profit_summary(trades),
+        curve=lambda: write_equity_curve(release, trades).selectExpr("abs(min(drawdown_usd)) AS max_drawdown_usd"),
+    )
+    release.write_small("performance_summary", freeze(side_by_side(list(parts.values()))))

@@ -62,7 +62,7 @@ def profit_factor(trades: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return aggregate(trades, by, trade_measures("winning_pnl_usd", "losing_pnl_usd", "profit_factor"))
 
 
-def _profit_summary(trades: DataFrame, by: Sequence[str]) -> DataFrame:
+def profit_summary(trades: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The headline figures that don't depend on the order of the trades."""
     measures = trade_measures(*_OUTCOMES, "win_rate_pct", *_SIDES, "profit_factor", **_TOTALS)
     return quantiles(trades, NET, {"middle": MEDIAN}, by, measures=measures).selectExpr(
@@ -73,18 +73,16 @@ def _profit_summary(trades: DataFrame, by: Sequence[str]) -> DataFrame:
 def pnl_statistics(trades: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Outcome counts with the total, mean, exact median, best and worst net profit."""
     averages = ("total_net_pnl_usd", "average_net_pnl_usd", "median_net_pnl_usd")
-    return _profit_summary(trades, by).select(*by, *_OUTCOMES, *averages, *_SIDES)
+    return profit_summary(trades, by).select(*by, *_OUTCOMES, *averages, *_SIDES)
 
 
-def performance_summary(trades: DataFrame, by: Sequence[str] = (), curve: DataFrame | None = None) -> DataFrame:
-    """The sixteen headline figures, from trade counts to maximum drawdown. A finished equity `curve` saves a sort."""
-
-    def deepest_fall() -> DataFrame:
-        if curve is None:
-            return max_drawdown(trades, by).select(*by, "max_drawdown_usd")
-        return aggregate(curve, by, {"max_drawdown_usd": "abs(min(drawdown_usd))"})
-
-    parts = together(trades.sparkSession, profit=lambda: _profit_summary(trades, by), drawdown=deepest_fall)
+def performance_summary(trades: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The sixteen headline figures, from trade counts to maximum drawdown."""
+    parts = together(
+        trades.sparkSession,
+        profit=lambda: profit_summary(trades, by),
+        drawdown=lambda: max_drawdown(trades, by).select(*by, "max_drawdown_usd"),
+    )
     return side_by_side(list(parts.values()), by)
 
 

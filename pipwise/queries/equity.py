@@ -4,13 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pipwise.jobs.performance import EQUITY_CURVE, write_equity_curve
+from pipwise.jobs.performance import write_equity_curve
 from pipwise.operators import equity, risk
 from pipwise.operators.normalization import normalize_trades
 from pipwise.operators.performance import by_breakdown, with_keys
 from pipwise.runtime import scratch_folder
 from pipwise.schemas import NET
-from pipwise.sources import csv_tables, tables
+from pipwise.sources import tables
 from pipwise.sources.releases import publish
 
 PAIR = ("pair_name",)
@@ -20,8 +20,7 @@ STRATEGY = ("strategy_name",)
 def equity_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole book's equity, peak and drawdown, trade by trade: published as CSV and read back from there."""
     with publish(spark, scratch_folder(spark, "equity")) as release:
-        curve = write_equity_curve(release, equity.equity_curve(tables.trades(spark, data_dir)))
-    return csv_tables.read_back(spark, release.location(EQUITY_CURVE), curve.schema)
+        return write_equity_curve(release, tables.trades(spark, data_dir))
 
 
 def order_trades(spark: SparkSession, data_dir: str) -> DataFrame:

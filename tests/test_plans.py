@@ -259,7 +259,7 @@ def test_selected_percentiles_equal_a_full_sort(spark, monkeypatch, divisions):
 def test_the_equity_curve_is_written_in_order_without_another_shuffle(strained, awkward_dir, tmp_path):
     trades = tables.trades(strained, awkward_dir)
     with publish(strained, str(tmp_path)) as release:
-        curve = write_equity_curve(release, equity.equity_curve(trades))
-    assert "rangepartitioning" not in plan_of(curve)
+        write_equity_curve(release, trades)
+    assert "rangepartitioning" not in plan_of(release.tables[EQUITY_CURVE])
     assert len(list(tmp_path.rglob("*.csv"))) > 2
     assert list(read_csv_folder(release.location(EQUITY_CURVE)).TradeNumber) == list(range(trades.count() + 1))
