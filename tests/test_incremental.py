@@ -7,6 +7,7 @@ from functools import partial
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from pipwise import cli
 from pipwise.errors import MissingSourceError
 from pipwise.jobs import corrections, daily_profit
 from pipwise.operators.versions import standing_trades
@@ -210,3 +211,19 @@ def test_a_replay_gives_every_row_once_in_several_batches(spark, tmp_path, files
     assert tuples(job.result(), "trade_id") == [(n,) for n in range(40)]
     assert len(job.queries[0].recentProgress) >= 3
     assert (tmp_path / "landing").exists() == (files == 1)
+
+
+def test_the_command_line_keeps_tables_current(spark, tmp_path):
+    restated = trade(1, 3, correction_id=1, is_cancelled=False)
+    data = made_up.write_folder(tmp_path / "data", trade_log=[trade(1, 5)], trade_corrections=[restated])
+    made_up.write_file(tmp_path / "landing" / "first.parquet", "price_bars", [bar(close=1.5)])
+    for command in (["daily-profit", "--data", data], ["corrections", "--data", data]):
+        assert cli.main([*command, "--output", str(tmp_path / command[0])]) == 0
+    assert cli.main(["stream", "price-kpis", "--landing", str(tmp_path / "landing"), "--output", str(tmp_path)]) == 0
+
+    def stored(folder, column):
+        return tuples(StoredTable(spark, str(tmp_path / folder)).read(), column)
+
+    assert stored("daily-profit", "net_pnl_usd") == [(5,)]
+    assert stored("corrections", "commission") == [(-3,)]
+    assert stored("table", "current_price") == [(1.5,)]
