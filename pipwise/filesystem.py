@@ -1,10 +1,11 @@
-"""The few file operations that jobs need, through the Hadoop client of the Spark session. None of them deletes."""
+"""The few file operations that jobs need, through the Hadoop client of the Spark session."""
 
 from __future__ import annotations
 
 import time
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -85,3 +86,15 @@ def publish_text(spark: SparkSession, location: str, text: str) -> None:
         stream.close()
     if filesystem.exists(path) or not filesystem.rename(draft, path):
         raise FileExistsError(f"{location} was written by another run")
+
+
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str, label: str) -> Iterator[str]:
+    """Make a new folder in `parent` for the length of a `with` block. Such folders are all the library ever removes."""
+    folder = f"{parent}/{label}-{uuid.uuid4().hex}"
+    filesystem, path = _resolve(spark, folder)
+    filesystem.mkdirs(path)
+    try:
+        yield folder
+    finally:
+        filesystem.delete(path, True)

@@ -40,6 +40,9 @@ _CHOOSING_FOLDER = threading.Lock()
 
 T = TypeVar("T")
 
+# Computes a DataFrame into a table and returns that table.
+Stage = Callable[[DataFrame], DataFrame]
+
 
 class Setting(NamedTuple):
     """A whole number that can be tuned in the Spark configuration."""
@@ -89,6 +92,23 @@ def freeze(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+@contextmanager
+def staging(spark: SparkSession, label: str) -> Iterator[Stage]:
+    """A way to keep steps as Parquet in the shared folder, for the length of a `with` block.
+
+    Unlike checkpoints, such tables are read column by column and tell Spark their size. `freeze` whatever is needed
+    after the block.
+    """
+    with filesystem.temporary_folder(spark, shared_folder(spark), label) as folder:
+
+        def stage(df: DataFrame) -> DataFrame:
+            location = f"{folder}/{uuid.uuid4().hex}"
+            df.write.parquet(location)
+            return spark.read.schema(df.schema).parquet(location)
+
+        yield stage
+
+
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
     """Keep `df` in the executors' cache for the length of a `with` block."""
