@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pipwise.errors import MissingSourceError
-from pipwise.llm import bpe, language, mixing, quality, sharding
+from pipwise.llm import bpe, jaccard, language, licenses, line_dedup, mixing, quality, sharding
 from pipwise.llm.columns import text_or_empty
 from pipwise.runtime import spread
 from pipwise.sources import tables
@@ -54,6 +54,11 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return plan.select("doc_id", "size", "source_size", "target", "taken", "source")
 
 
+def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licenses that each document states, and where and how exactly it states them."""
+    return licenses.scan_licenses(documents(spark, data_dir)).select("doc_id", "licenses", "notices")
+
+
 def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's token count, with digests of its token ids and of the bytes that they decode to."""
     vocabulary = standard_vocabulary()
@@ -66,6 +71,18 @@ def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document without the lines that repeat earlier ones within a few edits, and which lines those repeat."""
+    cleaned = line_dedup.dedup_lines(documents(spark, data_dir))
+    n_removed_lines = F.size("removed_lines").cast("long").alias("n_removed_lines")
+    return cleaned.select("doc_id", "n_lines", n_removed_lines, "removed_lines", "clean_text")
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near copies: those linked by sharing 80% of their five-word shingles."""
+    return jaccard.near_duplicate_groups(documents(spark, data_dir))
+
+
 def shard_assignments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's place among eight shards of equal row count that all match the mixture of sources."""
     content = text_or_empty().cast("binary")
