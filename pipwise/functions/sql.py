@@ -73,6 +73,14 @@ def extend(df: DataFrame, columns: Mapping[str, str]) -> DataFrame:
     return df.withColumns({name: F.expr(expression) for name, expression in columns.items()}) if columns else df
 
 
+def spare_name(df: DataFrame, stem: str) -> str:
+    """A name for a working column that no column of `df` has."""
+    taken, name = {column.lower() for column in df.columns}, f"_{stem}"
+    while name in taken:
+        name += "_"
+    return name
+
+
 def aggregate(df: DataFrame, by: Sequence[str], measures: Mapping[str, str]) -> DataFrame:
     """One row per group with the named aggregates; one row in all when `by` is empty."""
     return df.groupBy(*by).agg(*map(F.expr, named(measures)))

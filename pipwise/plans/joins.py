@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType
 
 from pipwise.functions.ids import id_bit, id_word
-from pipwise.functions.sql import aggregate, all_of, extend, one_of, quoted
+from pipwise.functions.sql import aggregate, all_of, extend, one_of, quoted, spare_name
 from pipwise.plans.blocks import UP_TO_HERE, Blocks, Carry, over
 from pipwise.runtime import Setting, cores, freeze
 
@@ -20,7 +20,6 @@ BROADCAST_BYTES = Setting("spark.pipwise.broadcastBytes", 32 * 2**20)
 # A key is hot if it holds this share of a sample, so there are at most 1 / share hot keys.
 _HOT_SHARE = 0.001
 _HOT_SAMPLE = 0.01
-_SALT = "_salt"
 
 # What a value takes in a broadcast table, apart from its text.
 _FIXED_BYTES = 16
@@ -57,10 +56,10 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     sample = rows.sample(_HOT_SAMPLE, seed=1).selectExpr(f"{key_hash} AS key_hash")
     hot_hashes = sample.freqItems(["key_hash"], _HOT_SHARE).collect()[0][0]
     is_hot = one_of(key_hash, hot_hashes)
-    salts = cores(spark)
-    dealt = extend(rows, {_SALT: f"IF({is_hot}, spark_partition_id() % {salts}, 0)"})
-    repeated = lookup.selectExpr("*", f"explode(sequence(0, IF({is_hot}, {salts - 1}, 0))) AS {_SALT}")
-    return dealt.join(repeated.hint("merge"), [*keys, _SALT], how).drop(_SALT)
+    salts, salt = cores(spark), spare_name(rows, "salt")
+    dealt = extend(rows, {salt: f"IF({is_hot}, spark_partition_id() % {salts}, 0)"})
+    repeated = lookup.selectExpr("*", f"explode(sequence(0, IF({is_hot}, {salts - 1}, 0))) AS {salt}")
+    return dealt.join(repeated.hint("merge"), [*keys, salt], how).drop(salt)
 
 
 def _row_bytes(df: DataFrame) -> str:
