@@ -7,6 +7,7 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pipwise.functions.sql import spare_name
 from pipwise.plans.joins import join_lookup
 
 SPACE = r"[\x20\x09-\x0D]"
@@ -65,14 +66,6 @@ def random_fraction(seed: int, *columns: Column | str) -> Column:
     return F.shiftrightunsigned(F.xxhash64(F.lit(seed), *columns), 11) / float(2**53)
 
 
-def spare_name(df: DataFrame, stem: str) -> str:
-    """A name for a working column that no column of `df` has."""
-    taken, name = {column.lower() for column in df.columns}, f"_{stem}"
-    while name in taken:
-        name += "_"
-    return name
-
-
 def with_findings(
     docs: DataFrame, key: Column, findings: DataFrame, columns: Callable[[Column], Mapping[str, Column]]
 ) -> DataFrame:

@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pipwise.errors import InvalidDataError
+from pipwise.functions.sql import spare_name
 from pipwise.llm.batches import bounds_of, code_points, count_cells, decoded, lots, text_function
-from pipwise.llm.columns import spare_name
 
 UNDETERMINED = "und"
 

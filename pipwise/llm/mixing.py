@@ -7,7 +7,8 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pipwise.llm.columns import NOT_SPACE, SPACE, random_fraction, spare_name, with_findings, word_count
+from pipwise.functions.sql import spare_name
+from pipwise.llm.columns import NOT_SPACE, SPACE, random_fraction, with_findings, word_count
 from pipwise.llm.ranges import prefix_sums
 from pipwise.plans.blocks import nulls_last
 from pipwise.plans.scans import number_rows

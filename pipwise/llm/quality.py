@@ -10,17 +10,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pipwise.llm.columns import (
-    NOT_SPACE,
-    let,
-    lines_of,
-    spare_name,
-    text_or_empty,
-    total,
-    with_findings,
-    without_lines,
-    words_of,
-)
+from pipwise.functions.sql import spare_name
+from pipwise.llm.columns import NOT_SPACE, let, lines_of, text_or_empty, total, with_findings, without_lines, words_of
 from pipwise.plans.joins import join_lookup
 from pipwise.runtime import freeze
 

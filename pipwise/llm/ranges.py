@@ -12,7 +12,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pipwise.llm.columns import spare_name, with_findings
+from pipwise.functions.sql import spare_name
+from pipwise.llm.columns import with_findings
 from pipwise.runtime import freeze
 
 _RANGES_PER_TASK = 8

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pipwise.llm.columns import random_fraction, spare_name
+from pipwise.functions.sql import spare_name
+from pipwise.llm.columns import random_fraction
 from pipwise.llm.ranges import prefix_sums
 
 
