@@ -1,7 +1,7 @@
 """Find license notices by conditional compression.
 
-A block of text compresses better with a template as its dictionary the more of that template's wording it holds. The
-templates that save most are then compared with the block word by word.
+The candidates are the blocks of text around cue words. A block compresses better with a template as its dictionary the
+more of that template's wording it holds. The templates that save most are then compared with the block word by word.
 """
 
 from __future__ import annotations
@@ -9,6 +9,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator, Sequence
 from difflib import SequenceMatcher
+from itertools import takewhile
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -21,13 +22,13 @@ from pipwise.llm.license_texts import CUES, DECISIVE_WORDS, DENIALS, SPELLINGS,
 
 _WORD = re.compile(r"\d+(?:\.\d+)*|[^\W\d_]+(?:['’]t\b)?")
 
-# A block reaches this many words to both sides of a cue.
-_REACH = 32
 _DENIAL_REACH = 3
-_WINNERS = 8
+
+# The ranking is followed down to the templates that save this share of what they save on themselves.
+_LEAST_SAVING = 0.4
 
 # With these settings zstandard leaves unmatched bytes as they are, so only matches with the template save anything.
-_COMPRESSION = {"strategy": zstandard.STRATEGY_FAST, "target_length": 1, "min_match": 5, "hash_log": 14}
+_COMPRESSION = {"strategy": zstandard.STRATEGY_FAST, "target_length": 1, "min_match": 6, "hash_log": 14}
 
 _NOTICE = pa.struct(
     {
@@ -52,6 +53,9 @@ class _Match(NamedTuple):
     missing: list[str]
     added: list[str]
 
+    def words_explained(self) -> int:
+        return self.last + 1 - self.first - 2 * len(self.added) - len(self.missing)
+
 
 def scan_licenses(
     docs: DataFrame, templates: Sequence[Template] = TEMPLATES, cues: Sequence[str] = CUES, tolerance: float = 0.2
@@ -85,7 +89,6 @@ class Scanner:
         self._plain = _compressor(None)
         self._wordings = [_Wording(template, self._plain, tolerance) for template in templates]
         self._cues = tuple(cues)
-        self._stride = _REACH + max(len(wording.words) + wording.allowance for wording in self._wordings)
 
     def notices(self, text: bytes) -> list[dict]:
         """The notices of one text, in order."""
@@ -94,42 +97,21 @@ class Scanner:
             return []
         spans = list(_WORD.finditer(decoded(text)))
         words, found = [_normal(span[0]) for span in spans], []
-        for start, end, next_start in self._blocks(words):
-            while (match := self._best_match(words, start, end, next_start)) is not None:
+        for cue in (place for place, word in enumerate(words) if word.startswith(self._cues)):
+            matches = (wording.confirm(words, cue, saving) for saving, wording in self._winners(words, cue))
+            if match := max(filter(None, matches), key=_Match.words_explained, default=None):
                 if DENIALS.isdisjoint(words[max(match.first - _DENIAL_REACH, 0) : match.first]):
-                    found.append(match._asdict() | {"start": spans[match.first].start(), "end": spans[match.last].end()})
+                    found.append(match)
                 words[match.first : match.last + 1] = [""] * (match.last + 1 - match.first)
-        return sorted(found, key=lambda notice: notice["start"])
-
-    def _blocks(self, words: Sequence[str]) -> Iterator[tuple[int, int, int]]:
-        """The stretches around cues. Long ones are cut into blocks that overlap by more than any template."""
-        stretches: list[list[int]] = []
-        for place in (place for place, word in enumerate(words) if word.startswith(self._cues)):
-            if not stretches or place - _REACH > stretches[-1][1]:
-                stretches.append([max(place - _REACH, 0), 0])
-            stretches[-1][1] = place + _REACH + 1
-        for first, end in stretches:
-            for start in range(first, end, self._stride):
-                yield start, min(start + 2 * self._stride, end), start + self._stride
-
-    def _best_match(self, words: Sequence[str], start: int, end: int, next_start: int) -> _Match | None:
-        """Of the templates that save most and are confirmed, the one that explains most words.
-
-        A match that begins where the next block does is left to that block, which sees all of it.
-        """
-        block = list(words[start:end])
-        while any(word.startswith(self._cues) for word in block):
-            content = _spelt(block)
-            size = len(self._plain.compress(content))
-            ranked = sorted(((wording.saving(content, size), wording) for wording in self._wordings), key=lambda r: -r[0])
-            matches = [match for saving, wording in ranked[:_WINNERS] if (match := wording.confirm(block, saving))]
-            if not matches:
-                break
-            best = max(matches, key=lambda match: match.last - match.first - 2 * len(match.added) - len(match.missing))
-            if start + best.first < next_start:
-                return best._replace(first=start + best.first, last=start + best.last)
-            block[best.first : best.last + 1] = [""] * (best.last + 1 - best.first)
-        return None
+        return [one._asdict() | {"start": spans[one.first].start(), "end": spans[one.last].end()} for one in found]
+
+    def _winners(self, words: Sequence[str], cue: int) -> Iterator[tuple[float, _Wording]]:
+        """The templates by their saving, each on the block that reaches as far from the cue as it could itself."""
+        reaches = {wording.reach for wording in self._wordings}
+        blocks = {reach: _spelt(words[max(cue - reach, 0) : cue + reach + 1]) for reach in reaches}
+        sizes = {reach: len(self._plain.compress(block)) for reach, block in blocks.items()}
+        savings = [(wording.saving(blocks[wording.reach], sizes[wording.reach]), wording) for wording in self._wordings]
+        return takewhile(lambda entry: entry[0] >= _LEAST_SAVING, sorted(savings, key=lambda entry: -entry[0]))
 
 
 class _Wording:
@@ -137,30 +119,29 @@ class _Wording:
 
     def __init__(self, template: Template, plain: zstandard.ZstdCompressor, tolerance: float) -> None:
         self.license, self.words = template.license, _words(template.text)
-        self.allowance = int(tolerance * len(self.words))
+        self._allowance = int(tolerance * len(self.words))
+        self.reach = len(self.words) + self._allowance
         self._needed = DECISIVE_WORDS | {*_words(self.license), *(word for word in self.words if word[0].isdigit())}
         content = _spelt(self.words)
         self._compressor = _compressor(zstandard.ZstdCompressionDict(content, zstandard.DICT_TYPE_RAWCONTENT))
         self._own_saving = max(len(plain.compress(content)) - len(self._compressor.compress(content)), 1)
 
-    def saving(self, content: bytes, plain_size: int) -> float:
-        return (plain_size - len(self._compressor.compress(content))) / self._own_saving
-
-    def confirm(self, block: Sequence[str], saving: float) -> _Match | None:
-        """Align the template around the longest run of words that it shares with the block."""
-        run = SequenceMatcher(None, self.words, block, autojunk=False).find_longest_match()
-        offset = max(run.b - run.a - self.allowance, 0)
-        near = block[offset : run.b - run.a + len(self.words) + self.allowance]
-        runs = SequenceMatcher(None, self.words, near, autojunk=False).get_matching_blocks()[:-1]
-        pairs = {own + step: theirs + step for own, theirs, size in runs for step in range(size)}
-        if not pairs:
-            return None
-        shared = set(pairs.values())
-        missing = [word for place, word in enumerate(self.words) if place not in pairs]
-        added = [near[place] for place in range(min(shared), max(shared)) if place not in shared]
-        if len(missing + added) > self.allowance or self._needed & {*missing} or DECISIVE_WORDS & {*added}:
-            return None
-        return _Match(self.license, offset + min(shared), offset + max(shared), saving, missing, added)
+    def saving(self, block: bytes, plain_size: int) -> float:
+        return (plain_size - len(self._compressor.compress(block))) / self._own_saving
+
+    def confirm(self, words: Sequence[str], cue: int, saving: float) -> _Match | None:
+        """Lay the template over the text so that the cue meets the same word in it, and list the differences."""
+        for start in (cue - place for place, word in enumerate(self.words) if word == words[cue]):
+            offset = max(start - self._allowance, 0)
+            runs = SequenceMatcher(None, self.words, words[offset : start + self.reach], False).get_matching_blocks()
+            pairs = {own + step: offset + theirs + step for own, theirs, size in runs for step in range(size)}
+            shared = set(pairs.values())
+            missing = [word for place, word in enumerate(self.words) if place not in pairs]
+            added = [words[place] for place in range(min(shared), max(shared)) if place not in shared]
+            is_harmless = self._needed.isdisjoint(missing) and DECISIVE_WORDS.isdisjoint(added)
+            if cue in shared and is_harmless and len(missing + added) <= self._allowance:
+                return _Match(self.license, min(shared), max(shared), saving, missing, added)
+        return None
 
 
 def _compressor(dictionary: zstandard.ZstdCompressionDict | None) -> zstandard.ZstdCompressor:
