@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from importlib import resources
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,6 +33,11 @@ def standard_vocabulary(folder: str | None = None) -> bpe.Vocabulary:
     return bpe.read_vocabulary(Path(folder) / RANK_FILE)
 
 
+def sql_definition(query: str) -> str:
+    """DuckDB SQL over `documents` that states what the query of that name returns. Clear, not fast."""
+    return (resources.files(__package__) / "sql" / f"{query}.sql").read_text("utf-8")
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's measures, how much of it is its source's boilerplate, and whether it is kept."""
     judged = quality.apply_quality_rules(documents(spark, data_dir))
