@@ -34,7 +34,8 @@ def shared_postings(items: DataFrame, key_count: int) -> DataFrame:
         return (_parcels(batch, buckets) for batch in batches)
 
     limit_batches(spark)
-    parcels = items.select("node", "keys").mapInArrow(deal, _PARCELS)
+    # In this order, a task that is run again packs the same batches into the same parcels.
+    parcels = items.select("node", "keys").sortWithinPartitions("node").mapInArrow(deal, _PARCELS)
     return parcels.groupBy("bucket").applyInArrow(_shared, _POSTINGS)
 
 
@@ -57,8 +58,8 @@ def _shared(parcels: pa.Table) -> pa.Table:
 
 
 def _repeats(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Two masks: all but one of each set of equal keys, and all of each such set."""
-    order = np.argsort(keys)
+    """Two masks: all but the first of each set of equal keys, and all of each such set."""
+    order = np.argsort(keys, kind="stable")
     same = np.flatnonzero(np.diff(keys[order]) == 0)
     is_repeat = np.zeros(len(keys), bool)
     is_repeat[order[same + 1]] = True
