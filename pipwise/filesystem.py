@@ -7,10 +7,13 @@ import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from pipwise.errors import MissingSourceError
 
+_HIDDEN_CSV = "[_.]*.[cC][sS][vV]"
+_VISIBLE = "[!_.]*"
+
 
 def _resolve(spark: SparkSession, location: str):
     path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
@@ -45,6 +48,12 @@ def names_in(spark: SparkSession, folder: str, prefix: str = "") -> list[str]:
     return sorted(name for name in names if name.startswith(prefix))
 
 
+def size(spark: SparkSession, location: str) -> int:
+    """The bytes of all files at or below `location`."""
+    filesystem, path = _resolve(spark, location)
+    return filesystem.getContentSummary(path).getLength()
+
+
 def is_parquet(spark: SparkSession, location: str) -> bool:
     """Whether `location`, or the first data file below it, is named as Parquet."""
     if location.rstrip("/").endswith(".parquet"):
@@ -58,6 +67,32 @@ def is_parquet(spark: SparkSession, location: str) -> bool:
     return False
 
 
+def file_uris(df: DataFrame) -> DataFrame:
+    """The URI (`value`) of every file behind `df`, empty files too, which no scan reports."""
+    return _as_table(df.sparkSession, df._jdf.inputFiles())
+
+
+def hidden_csv_files(spark: SparkSession, location: str) -> Iterator[DataFrame]:
+    """Level by level, the paths (`value`) of the CSV files that Spark skips as their names start with _ or a dot."""
+    filesystem, path = _resolve(spark, location)
+    is_hidden_itself = path.getName().startswith(("_", ".")) and filesystem.isFile(path)
+    level = location
+    while filesystem.globStatus(_resolve(spark, level)[1]):
+        if found := filesystem.globStatus(path if is_hidden_itself else _resolve(spark, f"{level}/{_HIDDEN_CSV}")[1]):
+            yield _as_table(spark, getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(found))
+        level += f"/{_VISIBLE}"
+
+
+def _as_table(spark: SparkSession, java_array) -> DataFrame:
+    """An array in the JVM as a column of text. Its items are never sent to Python."""
+    jvm = spark._jvm
+    items = spark.sparkContext._gateway.new_array(jvm.Object, len(java_array))
+    jvm.System.arraycopy(java_array, 0, items, 0, len(items))
+    texts = getattr(jvm, "org.apache.commons.lang3.ArrayUtils").toStringArray(items)
+    rows = getattr(jvm, "scala.collection.immutable.ArraySeq").unsafeWrapArray(texts)
+    return DataFrame(spark._jsparkSession.createDataset(rows, jvm.org.apache.spark.sql.Encoders.STRING()).toDF(), spark)
+
+
 def date_in_order(spark: SparkSession, locations: Sequence[str]) -> None:
     """Give files rising modification times, which is the order in which a file stream takes them."""
     for second, location in enumerate(locations, start=int(time.time()) - len(locations)):

@@ -10,6 +10,7 @@ from pipwise.errors import MissingColumnsError
 from pipwise.functions.cells import cell_text, parsed
 from pipwise.functions.labels import WHITESPACE, clean_label
 from pipwise.functions.sql import extend, literal, named, quoted
+from pipwise.schemas import header_name
 
 # After `coerce_types`, a struct with the text that each converted column held.
 SOURCE_TEXT = "_source_text"
@@ -42,6 +43,12 @@ def require_columns(df: DataFrame, required: Iterable[str], source: str) -> Data
     return df
 
 
+def without_stale(df: DataFrame, computed: Iterable[str]) -> DataFrame:
+    """Drop the columns that stand for one of `computed` under its CSV header, as those of an earlier export do."""
+    own_names = {header_name(name).lower(): name for name in computed}
+    return df.drop(*(column for column in df.columns if own_names.get(header_name(column).lower(), column) != column))
+
+
 def clean_labels(df: DataFrame, columns: Sequence[str] = ("pair_name", "direction")) -> DataFrame:
     """Trim Unicode whitespace from label columns and put them in upper case."""
     return extend(df, {name: clean_label(quoted(name)) for name in columns})
@@ -60,10 +67,11 @@ def coerce_types(df: DataFrame, types: Mapping[str, str], errors: str = "coerce"
         for name, text in texts.items():
             failure = f"raise_error(concat({literal(f'malformed {name}: ')}, {text}))"
             values[name] = f"coalesce({values[name]}, IF({text} IS NULL, NULL, {failure}))"
-    row = {name: values.get(name, quoted(name)) for name in df.columns}
-    row[SOURCE_TEXT] = f"struct({', '.join(map(quoted, types))})"
+    values[SOURCE_TEXT] = f"struct({', '.join(map(quoted, types))})"
     # A one-row generator keeps later filters from being pushed below the parsing, where each would repeat it.
-    return df.selectExpr(f"explode_outer(array(struct({', '.join(named(row))}))) AS row").select("row.*")
+    both = df.selectExpr("*", f"explode_outer(array(struct({', '.join(named(values))}))) AS _converted")
+    row = {name: quoted(name) for name in df.columns} | {name: f"_converted.{quoted(name)}" for name in values}
+    return both.selectExpr(*named(row))
 
 
 def converted_columns(df: DataFrame) -> list[str]:

@@ -14,10 +14,11 @@ from pipwise.functions.ids import id_bit, id_word
 from pipwise.functions.labels import known_label
 from pipwise.functions.measures import trade_measures
 from pipwise.functions.numbers import FLOAT_TYPES, is_finite, nan_to_null, total
-from pipwise.functions.sql import aggregate, extend, literal, quoted
+from pipwise.functions.sql import aggregate, all_of, extend, literal, quoted
 from pipwise.functions.times import hours_between, whole_seconds
+from pipwise.operators.cleaning import without_stale
 from pipwise.operators.ranking import rank_groups
-from pipwise.operators.screening import screen_trades
+from pipwise.operators.screening import screen_trades, trade_checks
 from pipwise.schemas import DIRECTIONS, SUPPORTED_PAIRS, USD_AMOUNTS
 
 # Logged and recomputed profit agree if they are this close, in the quote currency.
@@ -36,13 +37,23 @@ def with_clean_labels(trades: DataFrame, pairs: Sequence[str] = SUPPORTED_PAIRS)
     return extend(trades, {column: known_label(column, known) for column, known in labels.items()})
 
 
+def positions(log: DataFrame, needing: Sequence[str] = (), pairs: Sequence[str] = SUPPORTED_PAIRS) -> DataFrame:
+    """The rows with a valid pair, direction and size, with clean labels. The columns in `needing` are checked too."""
+    checks = trade_checks(pairs)
+    is_valid = all_of(checks[column] for column in ("pair_name", "direction", "position_size", *needing))
+    return with_clean_labels(log.filter(is_valid), pairs)
+
+
 def price_trades(trades: DataFrame, pairs: Sequence[str] = SUPPORTED_PAIRS) -> DataFrame:
     """The valid trades with clean labels and their gross profit, commission and net profit in USD. No shuffle."""
     return extend(with_clean_labels(screen_trades(trades, pairs).accepted, pairs), _USD_COLUMNS)
 
 
 def normalize_trades(trades: DataFrame, pairs: Sequence[str] = SUPPORTED_PAIRS) -> DataFrame:
-    """The normalized log: `price_trades` with every step of the calculation, whole-second times and null for NaN."""
+    """The normalized log: `price_trades` with every step of the calculation, whole-second times and null for NaN.
+
+    Each computed column replaces any input column that has its name or its header.
+    """
     valid = with_clean_labels(screen_trades(trades, pairs).accepted, pairs)
     tidy = {name: nan_to_null(quoted(name), dtype) for name, dtype in valid.dtypes if dtype in FLOAT_TYPES}
     tidy |= {name: whole_seconds(name) for name in ("entry_time", "exit_time")}
@@ -55,7 +66,8 @@ def normalize_trades(trades: DataFrame, pairs: Sequence[str] = SUPPORTED_PAIRS)
         "gross_pnl_quote": pnl.gross_pnl_quote(pnl.signed_move()),
         "quote_to_usd_divisor": pnl.usd_divisor(),
     }
-    return extend(valid, tidy | steps | _USD_COLUMNS | {"pnl_unit": "'USD'"})
+    computed = steps | _USD_COLUMNS | {"pnl_unit": "'USD'"}
+    return extend(without_stale(valid, computed), tidy | computed)
 
 
 def normalization_totals(priced: DataFrame) -> DataFrame:

@@ -215,18 +215,17 @@ def bar_violations(bars: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return aggregate(bars, by, counts | {"faulty_bars": faulty, "status": verdict(f"{faulty} = 0", "WARNING")})
 
 
+def cell_counts(column: str, among: str = "true") -> dict[str, str]:
+    """Aggregates over the rows `among`: all, the missing and the malformed cells of a converted column."""
+    missing, malformed = (f"count_if({among} AND {test(column)})" for test in (was_missing, was_malformed))
+    counts = {"cells": f"count_if({among})", "missing_cells": missing, "malformed_cells": malformed}
+    return counts | {"status": verdict(f"{missing} + {malformed} = 0")}
+
+
 def type_violations(converted: DataFrame, columns: Mapping[str, str]) -> DataFrame:
-    """Missing and malformed cells in the result of `coerce_types`, for `columns` under the names they map to."""
-    lines = (
-        {
-            "column_name": literal(label),
-            "cells": "count(*)",
-            "missing_cells": f"count_if({was_missing(name)})",
-            "malformed_cells": f"count_if({was_malformed(name)})",
-        }
-        for name, label in columns.items()
-    )
-    return extend(aggregate_rows(converted, [], lines), {"status": verdict("missing_cells + malformed_cells = 0")})
+    """The `cell_counts` of `columns` in the result of `coerce_types`, under the names they map to."""
+    lines = ({"column_name": literal(label)} | cell_counts(name) for name, label in columns.items())
+    return aggregate_rows(converted, [], lines)
 
 
 def reconcile_components(

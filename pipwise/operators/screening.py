@@ -34,7 +34,7 @@ class Screening:
         faults = ", ".join(f"IF({check}, NULL, {literal(column)})" for column, check in self.checks.items())
         as_delivered = {name: f"{SOURCE_TEXT}.{quoted(name)}" for name in converted_columns(self.rows)}
         failing = self.rows.filter(f"{all_of(self.checks.values())} IS NOT TRUE")
-        return extend(failing, as_delivered | {"failed_columns": f"concat_ws(',', {faults})"}).drop(SOURCE_TEXT)
+        return extend(failing, as_delivered | {"failed_columns": f"concat_ws(',', array({faults}))"}).drop(SOURCE_TEXT)
 
     def require_clean(self) -> None:
         """Stop if any row is rejected."""

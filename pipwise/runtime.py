@@ -10,7 +10,6 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import NamedTuple, TypeVar
 
-import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
@@ -33,6 +32,9 @@ _SESSION_DEFAULTS = {
 
 _LOTS_PER_FOLDER = 8
 
+# About what a row of the desk's tables takes in Parquet.
+_STORED_ROW_BYTES = 32
+
 # A cluster that grows on demand may have no executors yet. It is taken to have at least this many cores.
 _ELASTIC_CORES = 200
 
@@ -130,12 +132,14 @@ def file_count(df: DataFrame) -> int:
     return len(df._jdf.inputFiles())
 
 
-def file_paths(df: DataFrame) -> DataFrame:
-    """The `path` of every file behind `df`, empty files too, which no scan reports. Spark has them listed already."""
-    spark = df.sparkSession
-    # The paths are URIs, so none holds a space. Joined, they cross over from the JVM in one call.
-    listing = spark._jvm.org.apache.hadoop.util.StringUtils.join(" ", df._jdf.inputFiles())
-    return spark.createDataFrame(pa.table({"path": pa.array(listing.split(), pa.string())}))
+def estimated_rows(df: DataFrame) -> int:
+    """Roughly the rows behind `df`: by the size of its files, or counted if it comes from a checkpoint or memory."""
+    if not file_count(df):
+        return df.count()
+    leaves = df._jdf.queryExecution().analyzed().collectLeaves()
+    sources = map(leaves.apply, range(leaves.size()))
+    files = (source.relation().sizeInBytes() for source in sources if source.nodeName() == "LogicalRelation")
+    return sum(files) // _STORED_ROW_BYTES
 
 
 def spread(df: DataFrame, splits_per_core: int = 1) -> DataFrame:

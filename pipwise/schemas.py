@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import NamedTuple
 
 # The pairs whose profit can be converted to USD from the trade's own prices, and the two sides of a trade.
@@ -26,7 +26,7 @@ USD_AMOUNTS = ("gross_pnl_usd", "commission_usd", NET)
 
 
 class Field(NamedTuple):
-    """A required column: its name in tables, its name in CSV headers and its Spark type."""
+    """A column: its name in tables, its name in CSV headers and its Spark type."""
 
     name: str
     header: str
@@ -35,18 +35,27 @@ class Field(NamedTuple):
 
 @dataclass(frozen=True)
 class Dataset:
-    """A kind of input. `checked` names the columns in which a malformed cell spoils the whole record."""
+    """A kind of input. `checked` names the columns in which a malformed cell spoils the whole record.
+
+    An input must have all `fields` but those that are `optional`, which are null where it lacks them.
+    """
 
     name: str
     title: str
     fields: tuple[Field, ...]
     checked: tuple[str, ...]
+    optional: tuple[str, ...] = ()
 
     @property
     def headers(self) -> dict[str, str]:
         """Header name by column name."""
         return {field.name: field.header for field in self.fields}
 
+    @property
+    def required(self) -> dict[str, str]:
+        """The `headers` that are not optional."""
+        return {name: header for name, header in self.headers.items() if name not in self.optional}
+
     @property
     def types(self) -> dict[str, str]:
         """Spark type by column name."""
@@ -81,6 +90,13 @@ TRADES = Dataset(
     checked=("entry_price", "exit_price", "position_size", "pnl", "pnl_pips", "commission", "entry_time", "exit_time"),
 )
 
+# A trade log that needs only the eleven columns from which profit is recomputed and audited.
+MINIMAL_TRADES = replace(
+    TRADES,
+    fields=tuple(field for field in TRADES.fields if field.name not in ("signal_type", "holding_days", "is_open")),
+    optional=("strategy_name",),
+)
+
 PRICES = Dataset(
     name="prices",
     title="Forex Price Data",
@@ -139,3 +155,28 @@ TABLE_SCHEMAS = {
     "source_files": "file_id bigint, dataset_name string, file_name string, received_at timestamp_ntz, csv_text string",
     "session_hours": "session_name string, open_hour int, close_hour int",
 }
+
+# The header names that the desk's spreadsheets and dashboards expect, where the rule in `header_name` gives others.
+_HEADERS = {field.name: field.header for dataset in (*DATASETS, NORMALIZED_TRADES) for field in dataset.fields} | {
+    "original_pnl_pips": "OriginalPnL_Pips",
+    "corrected_pnl_pips": "CorrectedPnL_Pips",
+    "gross_pnl_quote": "GrossPnL_QuoteCurrency",
+    "quote_to_usd_divisor": "QuoteToUSD_Divisor",
+    "pnl_unit": "PnL_Unit",
+    "row_count": "Rows",
+    "column_count": "Columns",
+    "metric_value": "Value",
+    "correlation": "CorrelationWithPortfolioPnL",
+    "sensitivity_per_1pct_usd": "SensitivityPer1PctShock_USD",
+    "intercept_usd": "RegressionIntercept_USD",
+    "r_squared": "R_Squared",
+}
+_HEADER_WORDS = {"id": "ID", "pnl": "PnL", "usd": "_USD", "pct": "_Pct", "var": "VaR", "cvar": "CVaR"}
+
+
+def header_name(column: str) -> str:
+    """A column's name in CSV headers: 'total_net_pnl_usd' becomes 'TotalNetPnL_USD'. Foreign names stay as they are."""
+    words = column.split("_")
+    if column in _HEADERS or not column.islower() or not all(words):
+        return _HEADERS.get(column, column)
+    return "".join(_HEADER_WORDS.get(word, word.capitalize()) for word in words)

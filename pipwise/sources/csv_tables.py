@@ -2,35 +2,22 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections import Counter
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from pipwise import filesystem
+from pipwise.errors import InvalidDataError, MissingColumnsError
 from pipwise.functions.cells import cell_text, parsed
 from pipwise.functions.numbers import FLOAT_TYPES, is_finite
-from pipwise.functions.sql import extend, literal, named, quoted
-from pipwise.operators.cleaning import clean_headers, require_columns
+from pipwise.functions.sql import aggregate, extend, literal, named, quoted
+from pipwise.operators.cleaning import require_columns
 from pipwise.operators.screening import Screening
-from pipwise.schemas import DATASETS, NORMALIZED_TRADES
-
-# The header names that the desk's spreadsheets and dashboards expect, where the rule in `header_name` gives others.
-_HEADERS = {field.name: field.header for dataset in (*DATASETS, NORMALIZED_TRADES) for field in dataset.fields} | {
-    "original_pnl_pips": "OriginalPnL_Pips",
-    "corrected_pnl_pips": "CorrectedPnL_Pips",
-    "gross_pnl_quote": "GrossPnL_QuoteCurrency",
-    "quote_to_usd_divisor": "QuoteToUSD_Divisor",
-    "pnl_unit": "PnL_Unit",
-    "row_count": "Rows",
-    "column_count": "Columns",
-    "metric_value": "Value",
-    "correlation": "CorrelationWithPortfolioPnL",
-    "sensitivity_per_1pct_usd": "SensitivityPer1PctShock_USD",
-    "intercept_usd": "RegressionIntercept_USD",
-    "r_squared": "R_Squared",
-}
-_HEADER_WORDS = {"id": "ID", "pnl": "PnL", "usd": "_USD", "pct": "_Pct", "var": "VaR", "cvar": "CVaR"}
+from pipwise.plans.joins import join_lookup, stack
+from pipwise.schemas import NORMALIZED_TRADES, header_name
+from pipwise.sources.deliveries import OWN_FILE, cells_at_positions, positions_of, read_lines, survey_files
 
 # Quotes are doubled, padding is kept, and line breaks inside a cell stay as they are.
 _DIALECT = {
@@ -50,25 +37,21 @@ _ROWS_PER_FILE = 1_000_000
 _NEVER_WRITTEN = "\uffff"
 
 
-def header_name(column: str) -> str:
-    """A column's name in CSV headers: 'total_net_pnl_usd' becomes 'TotalNetPnL_USD'. Foreign names stay as they are."""
-    if column in _HEADERS or not column.islower():
-        return _HEADERS.get(column, column)
-    return "".join(_HEADER_WORDS.get(word, word.capitalize()) for word in column.split("_"))
-
-
 def write_table(df: DataFrame, location: str, decimals: int | None = None) -> None:
     """Write a new folder of headed CSV files, which sort by name into the order of `df`.
 
-    Times are cut to whole seconds. Numbers keep their full precision unless `decimals` is given.
+    Times are cut to whole seconds. Numbers keep their full precision unless `decimals` is given. Two columns that
+    would get the same header are an error, as a reader could take the wrong one.
     """
+    uses = Counter(header_name(name).lower() for name in df.columns)
+    if clashing := [name for name in df.columns if uses[header_name(name).lower()] > 1]:
+        raise InvalidDataError(f"the columns {', '.join(clashing)} can't be told apart in a CSV header")
     columns = {}
     for name, dtype in df.dtypes:
         value = quoted(name)
         if decimals is not None and dtype in FLOAT_TYPES:
             value = f"IF({value} IS NULL, NULL, format_string('%.{int(decimals)}f', {value}))"
-        header = header_name(name)
-        columns[name if header in columns else header] = value
+        columns[header_name(name)] = value
     writer = df.selectExpr(*named(columns)).write
     writer.options(**_DIALECT, timestampNTZFormat=_TIME_FORMAT, maxRecordsPerFile=_ROWS_PER_FILE).csv(location)
 
@@ -79,31 +62,72 @@ def read_back(spark: SparkSession, location: str, schema: StructType) -> DataFra
 
 
 def read_table(spark: SparkSession, location: str, types: Mapping[str, str]) -> DataFrame:
-    """Some columns of a written table, found by name. An absent column is an error; a malformed cell becomes null."""
-    reader = spark.read.options(**_DIALECT, multiLine=True, enforceSchema=False, nullValue=_NEVER_WRITTEN)
-    text = clean_headers(reader.csv(filesystem.require(spark, location)), {name: header_name(name) for name in types})
-    values = {name: parsed(quoted(name), dtype) for name, dtype in types.items()}
-    return require_columns(text, types, location).selectExpr(*named(values))
+    """Some columns of headed CSV files, found by name in each. An absent column is an error; a malformed cell is null.
+
+    Lines end in LF or CRLF, and quoted cells may hold line breaks. A file is read in splits unless it, or a larger
+    one, has such a cell.
+    """
+    names = [header_name(name) for name in types]
+    files = extend(survey_files(read_lines(spark, location), names), {"positions": positions_of(names)})
+    files = extend(files, {"last": "IF(ends_in_crlf, size(header) - 1, -1)"})
+    overall = {
+        "width": "max(size(header))",
+        "largest_unsplit": "max(IF(has_line_break, size, 0))",
+        "layout": "min(struct(positions, last))",
+        "other_layout": "max(struct(positions, last))",
+    }
+    present = {name: f"min(positions[{index}]) >= 0" for index, name in enumerate(types)}
+    found = aggregate(files, [], overall | {"present": f"struct({', '.join(named(present))})"}).collect()[0]
+    if absent := [name for name in types if not found.present[name]]:
+        raise MissingColumnsError(f"{location} lacks the columns {', '.join(absent)}")
+
+    records = _records(spark, location, found.width, found.largest_unsplit)
+    if found.layout == found.other_layout:
+        positions = f"array({', '.join(map(literal, found.layout.positions))})"
+        records = extend(records, {"positions": positions, "last": literal(found.layout.last)})
+    else:
+        records = join_lookup(records, files.select("content", "positions", "last"), ["content"])
+    texts = {
+        name: rf"IF(positions[{index}] = last, regexp_replace({cell}, '\\r\\z', ''), {cell})"
+        for index, (name, cell) in enumerate(cells_at_positions(types).items())
+    }
+    filled = records.filter(r"last < 0 OR NOT (cells[0] <=> '\r' AND get(cells, 1) IS NULL)").selectExpr(*named(texts))
+    return extend(filled, {name: parsed(quoted(name), dtype) for name, dtype in types.items()})
+
+
+def _records(spark: SparkSession, location: str, width: int, largest_unsplit: int) -> DataFrame:
+    """The `cells` of every record by position. A filter on the size of files picks them before any is opened."""
+    columns = [f"cell{index}" for index in range(width)]
+
+    def read(sizes: str, whole_files: bool) -> DataFrame:
+        reader = spark.read.options(**_DIALECT, multiLine=whole_files, nullValue=_NEVER_WRITTEN)
+        rows = reader.csv(location, ", ".join(f"{name} string" for name in columns), recursiveFileLookup=True)
+        chosen = rows.filter(f"_metadata.file_size {sizes} {largest_unsplit}")
+        return chosen.selectExpr(f"{OWN_FILE} AS content", *columns)
+
+    parts = [read(">", False), read("<=", True)] if largest_unsplit else [read(">", False)]
+    return stack(parts).selectExpr("content", f"array({', '.join(columns)}) AS cells")
 
 
 def screen_normalized(spark: SparkSession, location: str) -> Screening:
-    """What performance needs of a normalized log in CSV or Parquet, with the check that its money is valid."""
+    """What performance needs of a normalized log in CSV or Parquet, with the check that its money is valid.
+
+    A strategy that is empty or a marker such as 'NA' is no strategy, as in delivered files.
+    """
     location, types = filesystem.require(spark, str(location)), NORMALIZED_TRADES.types
     if filesystem.is_parquet(spark, location):
         stored = require_columns(spark.read.parquet(location), types, location)
         trades = stored.selectExpr(*named({name: f"try_cast({name} AS {dtype})" for name, dtype in types.items()}))
     else:
         trades = read_table(spark, location, types)
+    trades = extend(trades, {"strategy_name": cell_text("strategy_name")})
     return Screening(NORMALIZED_TRADES.name, trades, {name: is_finite(name) for name in NORMALIZED_TRADES.checked})
 
 
-def read_normalized(spark: SparkSession, location: str, markers_in: Sequence[str] = ("strategy_name",)) -> DataFrame:
-    """A written normalized log. An unreadable exit time becomes null, while invalid money fails whatever reads it.
-
-    In the text columns `markers_in`, markers such as 'NA' mean that there is no value, as in delivered files.
-    """
+def read_normalized(spark: SparkSession, location: str) -> DataFrame:
+    """A written normalized log. An unreadable exit time becomes null, while invalid money fails whatever reads it."""
     money = {
         name: f"coalesce({name}, raise_error({literal(f'invalid {name} in {location}')}))"
         for name in NORMALIZED_TRADES.checked
     }
-    return extend(screen_normalized(spark, location).rows, money | {name: cell_text(name) for name in markers_in})
+    return extend(screen_normalized(spark, location).rows, money)

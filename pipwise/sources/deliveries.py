@@ -6,8 +6,9 @@ every file's header says where its columns are. The files may lie in a folder or
 
 from __future__ import annotations
 
+import re
 from abc import ABC, abstractmethod
-from collections.abc import Mapping
+from collections.abc import Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,20 +16,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pipwise import filesystem
 from pipwise.functions import cells
 from pipwise.functions.sql import aggregate, extend, literal, named
+from pipwise.plans.blocks import ALL_ROWS, over
 from pipwise.plans.joins import join_lookup, side_by_side
 from pipwise.plans.scans import number_rows
-from pipwise.runtime import file_paths, freeze, spread
+from pipwise.runtime import freeze, spread
 from pipwise.schemas import Dataset
 
 # In a table of fewer splits per core, one file could be a large share of all lines, so the lines are shared out.
 _SPLITS_PER_CORE = 8
 
-_OWN_PATH = "_metadata.file_path"
+# The URI of the file that a row is read from, with one spelling for 'file:/a' and 'file:///a'.
+_ONE_SPELLING = "replace({}, ':///', ':/')"
+OWN_FILE = _ONE_SPELLING.format("_metadata.file_path")
 
 
 def absent_headers(dataset: Dataset) -> str:
     """The required names that a file's `header` lacks."""
-    return f"array_except(array({', '.join(map(literal, dataset.headers.values()))}), header)"
+    return f"array_except(array({', '.join(map(literal, dataset.required.values()))}), header)"
 
 
 def is_complete(dataset: Dataset) -> str:
@@ -36,9 +40,57 @@ def is_complete(dataset: Dataset) -> str:
     return f"(size({absent_headers(dataset)}) = 0)"
 
 
+def positions_of(names: Iterable[str]) -> str:
+    """Where each of `names` stands in a file's `header`, counted from 0; -1 if it is absent."""
+    return f"transform(array({', '.join(map(literal, names))}), name -> int(array_position(header, name)) - 1)"
+
+
+def cells_at_positions(columns: Iterable[str]) -> dict[str, str]:
+    """For each of `columns` in turn, the one of a record's `cells` that its file's `positions` point to."""
+    return {name: f"get(cells, positions[{index}])" for index, name in enumerate(columns)}
+
+
+def read_lines(spark: SparkSession, location: str) -> DataFrame:
+    """Every `line` that isn't empty and whether it `ends_in_crlf`, with its file as `content`, `size` and `split`."""
+    text = spark.read.options(recursiveFileLookup=True, lineSep="\n").text(filesystem.require(spark, location))
+    ends_in_crlf = r"endswith(value, '\r')"
+    line = {"line": f"IF({ends_in_crlf}, left(value, length(value) - 1), value)", "ends_in_crlf": ends_in_crlf}
+    about = {"content": OWN_FILE, "size": "_metadata.file_size", "split": "_metadata.file_block_start"}
+    return text.filter(r"value NOT IN ('', '\r')").selectExpr(*named(about | line))
+
+
+def survey_files(lines: DataFrame, names: Collection[str]) -> DataFrame:
+    """One row per file of `read_lines`: its `content` and `size`, and what it takes to read its records.
+
+    That is the `header`, its `header_line` and the number of `header_copies`, whether any line `ends_in_crlf`, and
+    whether a quoted cell `has_line_break`. Only lines with a cell among the wanted `names` are kept as text, so each
+    split sends on about two rows. A first line without any of them counts as no header.
+    """
+    mentions_a_name = " OR ".join(f"contains(line, {literal(name)})" for name in names)
+    a_cell_is_a_name = rf"(?:^|,)\W*(?:{'|'.join(map(re.escape, names))})\W*(?:,|$)"
+    names_a_column = f"({mentions_a_name}) AND line RLIKE {literal(a_cell_is_a_name)}"
+    leaves_quote_open = """contains(line, '"') AND (octet_length(line) - octet_length(replace(line, '"'))) % 2 = 1"""
+    marks = {"text": f"IF({names_a_column}, line, NULL)", "has_line_break": leaves_quote_open}
+    traits = {name: f"bool_or({name})" for name in ("ends_in_crlf", "has_line_break")}
+    splits = aggregate(
+        extend(lines, marks | {"place": "monotonically_increasing_id()"}),
+        ["content", "size", "split", "text"],
+        {"place": "min(place)", "copies": "count(*)"} | traits,
+    )
+    files = aggregate(
+        extend(splits, {"header_line": f"first(text) {over(['content'], ['split', 'place'], ALL_ROWS)}"}),
+        ["content", "size", "header_line"],
+        {"header_copies": "sum(IF(text = header_line, copies, 0))"} | traits,
+    )
+    return extend(files, {"header": cells.header_names("header_line")})
+
+
 @dataclass(frozen=True)
 class Delivery(ABC):
-    """A set of CSV files. `files` has `file_id`, `dataset_name`, `file_name`, `header` and an opaque `content`."""
+    """A set of CSV files. `files` has `file_id`, `dataset_name`, `file_name`, `header` and an opaque `content`.
+
+    A file that `is_hidden` from Spark by its name can't be read, and has no header.
+    """
 
     files: DataFrame
 
@@ -54,11 +106,10 @@ class Delivery(ABC):
         """The files that were delivered as `dataset`."""
         return self.where(f"dataset_name = {literal(dataset.name)}")
 
-    def text_columns(self, headers: Mapping[str, str]) -> DataFrame:
-        """One row per record: `file_id` and, under each key of `headers`, the cell below that header name."""
-        positions = ", ".join(f"int(array_position(header, {literal(header)})) - 1" for header in headers.values())
-        picks = {name: f"get(cells, positions[{index}])" for index, name in enumerate(headers)}
-        return self.records({"positions": f"array({positions})"}).selectExpr("file_id", *named(picks))
+    def text_columns(self, headers: Mapping[str, str], of_file: Sequence[str] = ()) -> DataFrame:
+        """One row per record: `file_id`, the columns `of_file`, and by the keys of `headers` their cells."""
+        records = self.records({"positions": positions_of(headers.values())} | {name: name for name in of_file})
+        return records.selectExpr("file_id", *of_file, *named(cells_at_positions(headers)))
 
 
 @dataclass(frozen=True)
@@ -69,7 +120,7 @@ class TableDelivery(Delivery):
     def read(cls, source_files: DataFrame) -> TableDelivery:
         """Take the files of a table with `file_id`, `dataset_name`, `file_name` and `csv_text`."""
         files = source_files.withColumnRenamed("csv_text", "content")
-        return cls(extend(files, {"header": cells.header_names(cells.header_line("content"))}))
+        return cls(extend(files, {"header": cells.header_names(cells.header_line("content")), "is_hidden": "false"}))
 
     def records(self, per_file: Mapping[str, str]) -> DataFrame:
         """Split the texts into lines, and the lines into cells."""
@@ -83,37 +134,34 @@ class TableDelivery(Delivery):
 class FolderDelivery(Delivery):
     """Files on a file system. They are read in splits, so one huge file is shared among many tasks."""
 
-    location: str
+    lines: DataFrame
 
     @classmethod
     def read(cls, spark: SparkSession, location: str, dataset: Dataset) -> FolderDelivery:
         """Find the header of every file at `location`. Files are numbered from 1 in the order of their paths."""
-        text = spark.read.option("recursiveFileLookup", True).text(filesystem.require(spark, location))
-        first_split = text.filter(r"_metadata.file_block_start = 0 AND value RLIKE '[^\\x00-\\x20]'").selectExpr(
-            _as_content(_OWN_PATH), "value", "monotonically_increasing_id() AS line_order"
-        )
-        first_lines = aggregate(first_split, ["content"], {"first_line": "min_by(value, line_order)"})
-        listed = freeze(side_by_side([file_paths(text).selectExpr(_as_content("path")), first_lines], ["content"]))
-        files = number_rows(listed, ["content"], name="file_id").selectExpr(
-            "file_id",
-            f"{literal(dataset.name)} AS dataset_name",
-            "url_decode(replace(substring_index(content, '/', -1), '+', '%2B')) AS file_name",
-            f"{cells.header_names('first_line')} AS header",
-            "content",
-        )
-        return cls(files, location)
+        lines = read_lines(spark, location)
+        visible = filesystem.file_uris(lines).selectExpr(f"{_ONE_SPELLING.format('value')} AS content")
+        hidden = [
+            paths.selectExpr("replace(value, '%', '%25') AS content", "true AS is_hidden")
+            for paths in filesystem.hidden_csv_files(spark, location)
+        ]
+        surveyed = extend(survey_files(lines, dataset.required.values()), {"is_hidden": "false"})
+        listed = freeze(side_by_side([visible, surveyed, *hidden], ["content"]))
+        described = {
+            "dataset_name": literal(dataset.name),
+            "file_name": "url_decode(replace(substring_index(content, '/', -1), '+', '%2B'))",
+            "header": "coalesce(header, array())",
+            "is_hidden": "is_hidden IS TRUE",
+        }
+        return cls(extend(number_rows(listed, ["content"], name="file_id"), described), lines)
 
     def records(self, per_file: Mapping[str, str]) -> DataFrame:
-        """Read the cells by position with Spark's CSV reader, and join each record to its file."""
-        width = self.files.selectExpr("greatest(max(size(header)), 1)").collect()[0][0]
-        columns = [f"cell{index}" for index in range(width)]
-        reader = self.files.sparkSession.read.options(header=True, escape='"', recursiveFileLookup=True)
-        rows = reader.schema(", ".join(f"{name} string" for name in columns)).csv(self.location)
-        rows = rows.selectExpr(_as_content(_OWN_PATH), f"array({', '.join(columns)}) AS cells")
-        files = self.files.selectExpr("content", "file_id", *named(per_file))
-        return join_lookup(rows, files, ["content"]).select("file_id", *per_file, "cells")
-
-
-def _as_content(uri: str) -> str:
-    """A file's path as its `content`, with one spelling for 'file:/a' and 'file:///a'."""
-    return f"replace({uri}, ':///', ':/') AS content"
+        """Join each line to its file, and split it into cells.
+
+        A line doesn't know its number, so all that equal the header are dropped, and all but one are put back.
+        """
+        files = self.files.selectExpr("content", "file_id", "header_line", "header_copies", *named(per_file))
+        others = join_lookup(self.lines.select("content", "line"), files, ["content"])
+        repeats = files.selectExpr("*", "explode(array_repeat(header_line, int(header_copies) - 1)) AS line")
+        records = others.filter("NOT line <=> header_line").unionByName(repeats)
+        return records.selectExpr("file_id", *per_file, f"{cells.cells('line')} AS cells")

@@ -7,12 +7,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from pipwise.functions.cells import cell_text
-from pipwise.functions.sql import aggregate, literal
+from pipwise.functions.sql import aggregate, aggregate_rows, literal
 from pipwise.operators import quality
 from pipwise.operators.cleaning import coerce_types
-from pipwise.plans.joins import side_by_side, stack
+from pipwise.plans.joins import side_by_side
 from pipwise.schemas import DATASETS, Dataset
-from pipwise.sources.deliveries import Delivery, absent_headers, is_complete
+from pipwise.sources.deliveries import Delivery, absent_headers
 
 
 def _absent_by_dataset(datasets: Sequence[Dataset]) -> str:
@@ -28,15 +28,22 @@ def missing_headers(delivery: Delivery, datasets: Sequence[Dataset] = DATASETS)
 
 
 def cell_violations(delivery: Delivery, datasets: Sequence[Dataset] = DATASETS) -> DataFrame:
-    """Per dataset and checked column, the cells of complete files that are missing or don't convert."""
-
-    def violations(dataset: Dataset) -> DataFrame:
-        headers = {name: dataset.headers[name] for name in dataset.checked}
-        records = delivery.of(dataset).where(is_complete(dataset)).text_columns(headers)
-        converted = coerce_types(records, {name: dataset.types[name] for name in headers})
-        return quality.type_violations(converted, headers).selectExpr(f"{literal(dataset.name)} AS dataset_name", "*")
-
-    return stack(map(violations, datasets))
+    """Per dataset and checked column, the cells of complete files that are missing or don't convert, in one scan."""
+    fields = {
+        f"{dataset.name}_{field.name}": (dataset.name, field)
+        for dataset in datasets
+        for field in dataset.fields
+        if field.name in dataset.checked
+    }
+    complete = delivery.where(f"size({_absent_by_dataset(datasets)}) = 0")
+    records = complete.text_columns({name: field.header for name, (_, field) in fields.items()}, ["dataset_name"])
+    converted = coerce_types(records, {name: field.dtype for name, (_, field) in fields.items()})
+    lines = (
+        {"dataset_name": literal(dataset), "column_name": literal(field.header)}
+        | quality.cell_counts(name, f"dataset_name = {literal(dataset)}")
+        for name, (dataset, field) in fields.items()
+    )
+    return aggregate_rows(converted, [], lines)
 
 
 def file_profiles(delivery: Delivery, datasets: Sequence[Dataset] = DATASETS) -> DataFrame:

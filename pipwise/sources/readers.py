@@ -9,18 +9,25 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from pipwise import filesystem
-from pipwise.errors import InvalidDataError, MissingColumnsError, MissingSourceError
+from pipwise.errors import MissingColumnsError, MissingSourceError
 from pipwise.functions.cells import cell_text
-from pipwise.functions.sql import extend, quoted
+from pipwise.functions.sql import extend, literal, named, quoted
 from pipwise.functions.times import utc_time
-from pipwise.operators.cleaning import clean_headers, coerce_types, converted_columns, require_columns, was_malformed
+from pipwise.operators.cleaning import (
+    clean_headers,
+    coerce_types,
+    converted_columns,
+    missing_columns,
+    require_columns,
+    was_malformed,
+    without_stale,
+)
 from pipwise.operators.screening import Screening, screen_bars, screen_scenarios
-from pipwise.runtime import cached
-from pipwise.schemas import PRICES, SCENARIOS, TRADES, Dataset
+from pipwise.runtime import cached, file_count
+from pipwise.schemas import PRICES, SCENARIOS, TRADES, Dataset, header_name
 from pipwise.sources.deliveries import Delivery, FolderDelivery, TableDelivery, absent_headers, is_complete
 
-# More distinct header names than this in one source mean that its files are not one table.
-MAX_SOURCE_COLUMNS = 2000
+_HIDDEN = "can't be read by Spark, as its name starts with an underscore or a dot"
 
 
 @dataclass(frozen=True)
@@ -42,20 +49,27 @@ class Reading:
 
 
 def incomplete_files(delivery: Delivery, dataset: Dataset) -> DataFrame:
-    """The files that lack required columns, with the names in `missing_columns`."""
+    """The files in which required columns can't be found, with the names in `missing_columns` and the `reason`."""
     lacking = delivery.files.filter(f"NOT {is_complete(dataset)}")
-    return lacking.selectExpr("file_id", "file_name", f"array_join({absent_headers(dataset)}, ',') AS missing_columns")
+    absent = f"array_join({absent_headers(dataset)}, ',')"
+    reason = f"IF(is_hidden, {literal(_HIDDEN)}, concat('lacks the columns ', {absent}))"
+    return lacking.selectExpr("file_id", "file_name", *named({"missing_columns": absent, "reason": reason}))
 
 
 def require_complete(delivery: Delivery, dataset: Dataset) -> None:
     """Stop if any file lacks a required column."""
     for file in incomplete_files(delivery, dataset).take(1):
-        raise MissingColumnsError(f"{dataset.name} file {file.file_name} lacks the columns {file.missing_columns}")
+        raise MissingColumnsError(f"{dataset.name} file {file.file_name} {file.reason}")
 
 
-def typed_records(delivery: Delivery, dataset: Dataset) -> DataFrame:
-    """The required columns of every record of the complete files, converted by `coerce_types`."""
-    return coerce_types(delivery.where(is_complete(dataset)).text_columns(dataset.headers), dataset.types)
+def typed_records(delivery: Delivery, dataset: Dataset, keep_extras: bool = False) -> DataFrame:
+    """The dataset's columns of every record of the complete files, converted by `coerce_types`.
+
+    With `keep_extras`, all their other columns follow as text.
+    """
+    complete = delivery.where(is_complete(dataset))
+    texts = complete.text_columns(_all_headers(complete, dataset) if keep_extras else dataset.headers)
+    return coerce_types(without_stale(texts, ["file_id"]), dataset.types)
 
 
 def read_delivery(
@@ -64,6 +78,7 @@ def read_delivery(
     dataset: Dataset,
     screen: Callable[[DataFrame], Screening],
     strict: bool = False,
+    keep_extras: bool = False,
 ) -> Reading:
     """Read a CSV file, a folder of them, or a table of delivered files.
 
@@ -73,7 +88,7 @@ def read_delivery(
         delivery = TableDelivery.read(source).of(dataset)
     else:
         delivery = FolderDelivery.read(spark, str(source), dataset)
-    screening = screen(typed_records(delivery, dataset))
+    screening = screen(typed_records(delivery, dataset, keep_extras))
     if strict:
         require_complete(delivery, dataset)
         screening.require_clean()
@@ -123,9 +138,11 @@ def open_source(spark: SparkSession, location: str, dataset: Dataset) -> Source:
     """Open Parquet or headed CSV as one table. Stops if the location or a required column is absent."""
     location = filesystem.require(spark, str(location))
     if filesystem.is_parquet(spark, location):
-        stored = require_columns(clean_headers(spark.read.parquet(location), dataset.headers), dataset.types, location)
+        stored = clean_headers(spark.read.parquet(location), dataset.headers)
+        absent = missing_columns(require_columns(stored, dataset.required, location), dataset.optional)
+        stored = extend(stored, {name: f"CAST(NULL AS {dataset.types[name]})" for name in absent})
     else:
-        stored = _all_text_columns(FolderDelivery.read(spark, location, dataset), dataset)
+        stored = _all_text_columns(spark, location, dataset)
     held_as = dict(stored.dtypes)
     mistyped = {name: dtype for name, dtype in dataset.types.items() if held_as[name] != dtype}
     texts = {name: dtype for name, dtype in mistyped.items() if held_as[name] == "string"}
@@ -134,21 +151,25 @@ def open_source(spark: SparkSession, location: str, dataset: Dataset) -> Source:
     return Source(dataset, location, stored, coerce_types(typed, texts) if texts else typed)
 
 
-def _all_text_columns(delivery: FolderDelivery, dataset: Dataset) -> DataFrame:
-    """The required columns and then every other name that a header has, as text, with null for missing cells."""
+def _all_text_columns(spark: SparkSession, location: str, dataset: Dataset) -> DataFrame:
+    """Every column of the CSV files at `location` as text, with null for missing cells."""
+    delivery = FolderDelivery.read(spark, location, dataset)
     require_complete(delivery, dataset)
-    names = delivery.files.selectExpr("explode(header) AS name").distinct().take(MAX_SOURCE_COLUMNS + 1)
-    if not names:
-        raise MissingSourceError(f"no files at {delivery.location}")
-    if len(names) > MAX_SOURCE_COLUMNS:
-        raise InvalidDataError(f"the files at {delivery.location} have over {MAX_SOURCE_COLUMNS} different columns")
-
-    headers = dataset.headers
-    for extra in sorted({row.name for row in names} - set(headers.values())):
+    if not file_count(delivery.lines):
+        raise MissingSourceError(f"no files at {location}")
+    headers = _all_headers(delivery, dataset)
+    return delivery.text_columns(headers).selectExpr(*named({name: cell_text(quoted(name)) for name in headers}))
+
+
+def _all_headers(delivery: Delivery, dataset: Dataset) -> dict[str, str]:
+    """Header name by column name: the dataset's own, and then every other that a file has."""
+    names = {row.name for row in delivery.files.selectExpr("explode(header) AS name").distinct().collect()}
+    headers, taken = dataset.headers, {"", "file_id", *dataset.headers}
+    for extra in sorted(names - set(headers.values())):
         # Spark matches names regardless of case, while headers are case-sensitive.
         name = extra
-        while name.lower() in ("", "file_id", *map(str.lower, headers)):
+        while name.lower() in taken or header_name(name).lower() in map(str.lower, dataset.headers.values()):
             name += "_"
         headers[name] = extra
-    records = delivery.text_columns(headers).drop("file_id")
-    return extend(records, {name: cell_text(quoted(name)) for name in headers})
+        taken.add(name.lower())
+    return headers
