@@ -4,22 +4,24 @@ A window puts each group into one task, and a window without groups puts everyth
 keys gives boundaries, and each row finds its block among them. Windows then run per block, and one summary row per
 block carries the past into the blocks that follow.
 
-The sample decides only how the work is shared, never a result. The boundaries become constants of the plan, so a
-task that is run again puts every row into the same block.
+The sample decides only how the work is shared, never a result. It is drawn at a rate that gives a few dozen keys per
+block. The boundaries become constants of the plan, or a checkpoint if they are very many, so a task that is run again
+puts every row into the same block.
 """
 
 from __future__ import annotations
 
+import math
 from collections import Counter
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from pipwise.functions.sql import aggregate, extend, literal, named, one_of
-from pipwise.runtime import Setting, cores, freeze
+from pipwise.functions.sql import aggregate, extend, literal, named, one_of, quoted
+from pipwise.runtime import Setting, cores, estimated_rows, freeze
 
 BLOCK = "_block"
 UP_TO_HERE = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
@@ -29,7 +31,12 @@ ALL_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
 # There are several blocks per core, as long as their sizes stay between these two settings.
 MIN_BLOCK_ROWS = Setting("spark.pipwise.minBlockRows", 2**11)
 MAX_BLOCK_ROWS = Setting("spark.pipwise.maxBlockRows", 2**21)
-MAX_BLOCKS = 2**15
+
+# The plan holds the boundaries of at most this many blocks. If they are too large, each is divided again.
+PLAN_BLOCKS = Setting("spark.pipwise.planBlocks", 2**13)
+
+# This many block summaries fill about two blocks themselves. It takes some ten trillion rows to get there.
+MAX_BLOCKS = 2**22
 
 # Grouped rows stay uncut unless some series would fill more than this many of the smallest blocks.
 _SHORT_SERIES_BLOCKS = 32
@@ -40,10 +47,6 @@ _MOST_SAMPLES_PER_BLOCK = 64
 # Above 0, and independent of the draws that chose the sample.
 _DRAW = "1 - rand(1000003)"
 
-# On more than a few cores, one task that caps the whole sample would hold up the rest, so several share the work.
-_FEW_CORES = 16
-_SAMPLE_TASKS = 64
-
 _EXACT_TIMES = r"map('timestampNTZFormat', 'yyyy-MM-dd\'T\'HH:mm:ss.SSSSSS')"
 _PLACE = "_place"
 _TIE = "_tie"
@@ -108,20 +111,27 @@ class Blocks:
         placed = extend(blocks.rows, {_PLACE: f"struct({', '.join(named(place))})"})
         boundaries = _sample_boundaries(placed, per_core)
         short_enough = _SHORT_SERIES_BLOCKS * MIN_BLOCK_ROWS.of(df.sparkSession) if by else 0
-        if _longest_series(boundaries) <= short_enough:
+        parts = _parts_per_block(boundaries, MAX_BLOCK_ROWS.of(df.sparkSession))
+        if parts == 1 and _longest_series(boundaries) <= short_enough:
             return blocks
 
+        rows = _find_blocks(placed, [boundary.json for boundary in boundaries])
+        is_cut = one_of(series, sorted({boundary.series for boundary in boundaries}))
         has_hot_ties = len(set(boundaries)) < len(boundaries)
+        if parts > 1:
+            cuts = _sample_cuts(rows, boundaries[0].block_rows, parts)
+            rows, is_cut = _divide_blocks(rows, cuts, parts), "true"
+            has_hot_ties |= not cuts.filter("size(array_distinct(_cuts)) < size(_cuts)").isEmpty()
         if has_hot_ties and not keep_ties:
             distinct = freeze(extend(df, {_TIE: "monotonically_increasing_id()"}))
             blocks = cls.split(distinct, [*order, _TIE], by, per_core=per_core)
             return replace(blocks, helpers=(*blocks.helpers, _TIE))
         return replace(
             blocks,
-            rows=_find_blocks(placed, [boundary.json for boundary in boundaries]),
+            rows=rows.drop(_PLACE),
             helpers=(*blocks.helpers, BLOCK),
-            count=len(boundaries) + 1,
-            is_cut=one_of(series, sorted({boundary.series for boundary in boundaries})),
+            count=(len(boundaries) + 1) * parts,
+            is_cut=is_cut,
             has_hot_ties=has_hot_ties,
         )
 
@@ -196,17 +206,41 @@ def _longest_series(boundaries: Sequence[Row]) -> float:
     return (max(Counter(boundary.series for boundary in boundaries).values()) - 1) * boundaries[0].block_rows
 
 
+def _parts_per_block(boundaries: Sequence[Row], most_rows: int) -> int:
+    """Into how many parts, a power of two, blocks must be divided to hold at most `most_rows` each."""
+    if not boundaries or boundaries[0].block_rows <= most_rows:
+        return 1
+    return min(2 ** math.ceil(math.log2(2 * boundaries[0].block_rows / most_rows)), MAX_BLOCKS // (len(boundaries) + 1))
+
+
+def sample_share(spark: SparkSession, rows: float, per_core: int) -> float:
+    """The share of about that many `rows` to draw for the boundaries in the plan. The sample has a bounded size."""
+    blocks = min(max(per_core * cores(spark), 2 * rows / MAX_BLOCK_ROWS.of(spark)), PLAN_BLOCKS.of(spark))
+    return min(1.0, _SAMPLES_PER_BLOCK / MIN_BLOCK_ROWS.of(spark), blocks * _MOST_SAMPLES_PER_BLOCK / max(rows, 1))
+
+
 def _sample_boundaries(placed: DataFrame, per_core: int) -> list[Row]:
-    """Up to `MAX_BLOCKS` - 1 evenly spaced sort keys in order, one less than a power of two, found in one pass.
+    """Fewer than `PLAN_BLOCKS` evenly spaced sort keys in order, one less than a power of two.
 
-    Each comes with its `series`, its `json` text and the estimated `block_rows`.
+    Each comes with its `series`, its `json` text and the estimated `block_rows`. One pass finds them, unless it shows
+    that there are far fewer rows than the size of the files suggested.
     """
+    spark = placed.sparkSession
+    share = sample_share(spark, estimated_rows(placed), per_core)
+    boundaries = _draw_boundaries(placed, per_core, share)
+    rows = boundaries[0].block_rows * (len(boundaries) + 1) if boundaries else _SAMPLES_PER_BLOCK / share
+    needed = sample_share(spark, rows, per_core)
+    is_too_thin = needed / share > _MOST_SAMPLES_PER_BLOCK / _SAMPLES_PER_BLOCK
+    return _draw_boundaries(placed, per_core, needed) if is_too_thin else boundaries
+
+
+def _draw_boundaries(placed: DataFrame, per_core: int, share: float) -> list[Row]:
     spark = placed.sparkSession
     per_block = min(_SAMPLES_PER_BLOCK, MIN_BLOCK_ROWS.of(spark))
-    sample = _capped_sample(placed, share=per_block / MIN_BLOCK_ROWS.of(spark), cap=MAX_BLOCKS * per_block)
+    sample = _capped_sample(placed, share, cap=PLAN_BLOCKS.of(spark) * _MOST_SAMPLES_PER_BLOCK)
 
     wanted = f"greatest({per_core * cores(spark)}, ceil(2 * all_rows / {MAX_BLOCK_ROWS.of(spark)}))"
-    possible = f"size(drawn) DIV {per_block}"
+    possible = f"least(size(drawn) DIV {per_block}, {PLAN_BLOCKS.of(spark)})"
     down_to_power_of_two = f"shiftleft(1L, length(bin(least({wanted}, {possible}))) - 1)"
     cuts = "transform(array_remove(sequence(0L, blocks - 1), 0L), i -> places[int(i * size(places) DIV blocks)])"
     return (
@@ -221,12 +255,10 @@ def _sample_boundaries(placed: DataFrame, per_core: int) -> list[Row]:
 def _capped_sample(placed: DataFrame, share: float, cap: int) -> DataFrame:
     """One row: up to `cap` sort keys `drawn` in random order, and an estimate of the number of `all_rows`.
 
-    The cap keeps the lowest random draws, and the highest draw kept tells how large the sample was before.
+    The cap bites only if the rows were underestimated. It keeps the lowest random draws, and the highest draw kept
+    tells how large the sample was before.
     """
-    sample, slots = placed.sample(share, seed=1).selectExpr(_PLACE, f"{_DRAW} AS draw"), cores(placed.sparkSession)
-    if slots > _FEW_CORES:
-        sample = sample.repartition(min(_SAMPLE_TASKS, slots), "draw")
-    kept = sample.orderBy("draw").limit(cap)
+    kept = placed.sample(share, seed=1).selectExpr(_PLACE, f"{_DRAW} AS draw").orderBy("draw").limit(cap)
     return kept.selectExpr(f"collect_list({_PLACE}) AS drawn", f"count(*) / max(draw) / {literal(share)} AS all_rows")
 
 
@@ -241,4 +273,22 @@ def _find_blocks(placed: DataFrame, boundaries: Sequence[str]) -> DataFrame:
         placed = extend(placed, {BLOCK: f"shiftleft({block}, 1) | IF({is_above}, 1, 0)"})
         block = BLOCK
         stride //= 2
-    return placed.drop(_PLACE)
+    return placed
+
+
+def _sample_cuts(rows: DataFrame, block_rows: float, parts: int) -> DataFrame:
+    """For each block, up to `parts` - 1 evenly spaced `_cuts`. Each block's sample is sorted by a task of its own."""
+    sample = rows.sample(min(1.0, _MOST_SAMPLES_PER_BLOCK * parts / block_rows), seed=2)
+    drawn = aggregate(sample, [BLOCK], {"places": f"sort_array(collect_list({_PLACE}))"})
+    starts_part = f"i > 0 AND i * {parts}L DIV size(places) > (i - 1) * {parts}L DIV size(places)"
+    return freeze(drawn.selectExpr(BLOCK, f"filter(places, (place, i) -> {starts_part}) AS _cuts"))
+
+
+def _divide_blocks(rows: DataFrame, cuts: DataFrame, parts: int) -> DataFrame:
+    """Go on with the binary search among the `cuts` of each row's block. They are under `MAX_BLOCKS` in all."""
+    searching = rows.join(F.broadcast(cuts), BLOCK, "left")
+    for step in range(parts.bit_length() - 1):
+        stride = parts >> step
+        is_above = f"{_PLACE} > get(_cuts, ({BLOCK} & {2**step - 1}) * {stride} + {stride // 2 - 1})"
+        searching = extend(searching, {BLOCK: f"shiftleft({BLOCK}, 1) | IF({is_above}, 1, 0)"})
+    return searching.selectExpr(*map(quoted, rows.columns))
