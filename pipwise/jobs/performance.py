@@ -4,15 +4,16 @@ from __future__ import annotations
 
 from dataclasses import replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from pipwise import filesystem
+from pipwise.functions.sql import aggregate, all_of, double, extend, named, one_row
 from pipwise.jobs.common import BY_POSITION, write_report
-from pipwise.operators.distributions import pnl_histogram
+from pipwise.operators.distributions import PNL_RANGE, pnl_histogram
 from pipwise.operators.equity import equity_curve
 from pipwise.operators.performance import pair_performance, profit_summary, strategy_performance
-from pipwise.plans.joins import side_by_side
-from pipwise.runtime import freeze, together
+from pipwise.runtime import Stage, freeze, staging, together
 from pipwise.sources.csv_tables import read_back, screen_normalized
 from pipwise.sources.releases import Release, publish
 
@@ -22,40 +23,54 @@ EQUITY_CURVE = "equity_curve"
 def run(spark: SparkSession, normalized_log: str, output: str) -> Release:
     """Publish the performance tables, the equity curve, the profit distribution and a report.
 
-    A CSV log is parsed once, into the Parquet table `parsed_trades`, from which each result reads only its columns.
     Stops if the log or one of its columns is absent, or if it holds an invalid amount.
     """
-    screening = screen_normalized(spark, normalized_log)
-    with publish(spark, output) as release:
-        if not filesystem.is_parquet(spark, str(normalized_log)):
-            screening = replace(screening, rows=release.write_parquet("parsed_trades", screening.rows))
-        screening.require_clean()
-        trades = screening.rows
-        together(
-            spark,
-            summary=lambda: _write_curve_and_summary(release, trades),
-            pairs=lambda: release.write_small("pair_performance", freeze(pair_performance(trades)), **BY_POSITION),
-            strategies=lambda: release.write("strategy_performance", strategy_performance(trades), **BY_POSITION),
-            histogram=lambda: release.write_small("pnl_histogram", pnl_histogram(trades), ["bin_number"]),
-        )
-        write_report(release, grows=True)
+    with staging(spark, "performance") as stage:
+        trades, span = _load(spark, str(normalized_log), stage)
+        with publish(spark, output) as release:
+            together(
+                spark,
+                summary=lambda: _write_curve_and_summary(release, trades),
+                pairs=lambda: release.write_small("pair_performance", freeze(pair_performance(trades)), **BY_POSITION),
+                strategies=lambda: release.write("strategy_performance", strategy_performance(trades), **BY_POSITION),
+                bins=lambda: _write_histogram(release, trades, span),
+            )
+            write_report(release, grows=True)
     return release
 
 
-def write_equity_curve(release: Release, trades: DataFrame) -> DataFrame:
-    """Write the whole book's curve in trade order, and return it read back.
+def write_equity_curve(release: Release, trades: DataFrame) -> float:
+    """Write the whole book's curve in trade order, and return the maximum drawdown seen on the way.
 
     The curve's partitions are in that order already, so the write needs no shuffle of its own.
     """
-    curve = release.write(EQUITY_CURVE, equity_curve(trades).sortWithinPartitions("trade_number"))
-    return read_back(release.spark, release.location(EQUITY_CURVE), curve.schema)
+    curve, seen = equity_curve(trades).sortWithinPartitions("trade_number"), Observation()
+    release.write(EQUITY_CURVE, curve.observe(seen, F.expr("abs(min(drawdown_usd)) AS deepest")))
+    release.note(EQUITY_CURVE, read_back(release.spark, release.location(EQUITY_CURVE), curve.schema))
+    return seen.get["deepest"]
+
+
+def _load(spark: SparkSession, normalized_log: str, stage: Stage) -> tuple[DataFrame, DataFrame]:
+    """The checked trades as Parquet, and their `PNL_RANGE`. A CSV log is parsed, checked and measured in one pass."""
+    screening = screen_normalized(spark, normalized_log)
+    measures = PNL_RANGE | {"invalid": f"count_if({all_of(screening.checks.values())} IS NOT TRUE)"}
+    if filesystem.is_parquet(spark, normalized_log):
+        figures = aggregate(screening.rows, [], measures).collect()[0]
+    else:
+        seen = Observation()
+        screening = replace(screening, rows=stage(screening.rows.observe(seen, *map(F.expr, named(measures)))))
+        figures = seen.get
+    if figures["invalid"]:
+        screening.require_clean()
+    return screening.rows, one_row(spark, *named({name: double(figures[name]) for name in PNL_RANGE}))
+
+
+def _write_histogram(release: Release, trades: DataFrame, span: DataFrame) -> None:
+    release.write_small("pnl_histogram", freeze(pnl_histogram(trades, span=span)), ["bin_number"])
 
 
 def _write_curve_and_summary(release: Release, trades: DataFrame) -> None:
-    """The maximum drawdown is taken from the written curve, which saves sorting the trades again."""
     parts = together(
-        release.spark,
-        profit=lambda: profit_summary(trades),
-        curve=lambda: write_equity_curve(release, trades).selectExpr("abs(min(drawdown_usd)) AS max_drawdown_usd"),
+        release.spark, profit=lambda: freeze(profit_summary(trades)), curve=lambda: write_equity_curve(release, trades)
     )
-    release.write_small("performance_summary", freeze(side_by_side(list(parts.values()))))
+    release.write_small("performance_summary", extend(parts["profit"], {"max_drawdown_usd": double(parts["curve"])}))

@@ -71,10 +71,17 @@ def _bin_number(value: str, edge: Callable[[int], str], first: int, last: int) -
     return f"IF({value} < {edge(middle)}, {below}, {above})"
 
 
-def pnl_histogram(trades: DataFrame, bins: int = 20, by: Sequence[str] = ()) -> DataFrame:
-    """The distribution of net profit per trade, with its mean. Each group has bins of its own."""
-    ranges = aggregate(trades, by, _extremes(NET) | {"mean_net_pnl_usd": f"avg({NET})"})
-    return histogram(trades, NET, bins, "trades", by, ranges=ranges)
+PNL_RANGE = _extremes(NET) | {"mean_net_pnl_usd": f"avg({NET})"}
+
+
+def pnl_histogram(
+    trades: DataFrame, bins: int = 20, by: Sequence[str] = (), span: DataFrame | None = None
+) -> DataFrame:
+    """The distribution of net profit per trade, with its mean. Each group has bins of its own.
+
+    Given the aggregates `PNL_RANGE` of each group as `span`, this takes a single scan.
+    """
+    return histogram(trades, NET, bins, "trades", by, ranges=aggregate(trades, by, PNL_RANGE) if span is None else span)
 
 
 def tail_histogram(
