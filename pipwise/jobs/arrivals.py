@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from datetime import datetime, timedelta
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
 from pipwise.functions.sql import all_of, literal
 
+# A position before that of any batch.
+NOTHING_LOGGED = [0, 0]
+
 _TICK = timedelta(microseconds=1)
 
 
@@ -19,17 +24,32 @@ def batch_ends(df: DataFrame, arrival: str, batches: int) -> list[datetime]:
     return sorted({first + (last - first) * batch // batches for batch in range(1, batches + 1)})
 
 
-def arrived(df: DataFrame, arrival: str, after: datetime | None, until: datetime | None = None) -> DataFrame:
-    """The rows that arrived after one time, up to and including another. The range reaches the scan."""
-    bounds = {">": after, "<=": until}
-    return df.filter(all_of(f"{arrival} {test} {literal(time)}" for test, time in bounds.items() if time is not None))
+class Batch(NamedTuple):
+    """The `rows` that arrived from `since` to `until`, both included, and the `position` of a table that has them."""
+
+    rows: DataFrame
+    since: datetime | None
+    until: datetime
+    position: list[int]
+
 
+def new_batches(
+    log: DataFrame, position: list[int] | None, batches: int = 1, until: datetime | None = None
+) -> Iterator[Batch]:
+    """What a table at `position` still has to load of a log, by `logged_at`; nothing if the log hasn't grown.
 
-def as_position(time: datetime) -> int:
-    """A time as a table's loading position, counted from 1."""
-    return (time - datetime.min) // _TICK + 1
+    More rows may have been logged at the very instant that was loaded last, so every batch takes that instant again.
+    Its loader must not count those rows twice. A position is that instant and how many rows it had.
+    """
+    since = datetime.min + (position[0] - 1) * _TICK if position and position > NOTHING_LOGGED else None
+    for end in batch_ends(_logged(log, since, until), "logged_at", batches):
+        reached = [(end - datetime.min) // _TICK + 1, _logged(log, end, end).count()]
+        if position is None or reached > position:
+            yield Batch(_logged(log, since, end), since, end, reached)
+        since = end
 
 
-def as_time(position: int | None) -> datetime | None:
-    """The inverse of `as_position`; None before anything has been loaded by time."""
-    return datetime.min + (position - 1) * _TICK if position else None
+def _logged(log: DataFrame, since: datetime | None, until: datetime | None) -> DataFrame:
+    """The range reaches the scan."""
+    bounds = {">=": since, "<=": until}
+    return log.filter(all_of(f"logged_at {test} {literal(time)}" for test, time in bounds.items() if time is not None))

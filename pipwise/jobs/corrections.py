@@ -4,35 +4,22 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from pipwise.jobs.arrivals import arrived, as_position, as_time, batch_ends
-from pipwise.operators.versions import apply_corrections, uncorrected
-from pipwise.runtime import Setting
-from pipwise.sources.stored import StoredTable, id_ranges
+from pipwise.jobs.arrivals import NOTHING_LOGGED, new_batches
+from pipwise.operators.versions import TRADE, latest_corrections, uncorrected
+from pipwise.sources.stored import StoredTable
 
-# Trade ids per partition of a new table that is changed by id. Choose about the ids of one day of trading.
-TRADE_ID_SPAN = Setting("spark.pipwise.tradeIdSpan", 2**18)
 
-# The span is widened if the log would fill more partitions than this, so that recent ids stay together.
-_LOG_PARTITIONS = 512
-
-_LOG_LOADED = 0
-
-
-def open_book(log: DataFrame, location: str, id_span: int | None = None) -> StoredTable:
+def open_book(log: DataFrame, location: str) -> StoredTable:
     """The book at `location`. The first call stores `log` there; later calls find it and load nothing."""
-    spark, rows = log.sparkSession, uncorrected(log)
-    if StoredTable.exists(spark, location):
-        book = StoredTable(spark, location)
-    else:
-        id_span = id_span or max(TRADE_ID_SPAN.of(spark), log.count() // _LOG_PARTITIONS)
-        book = StoredTable.open_or_create(spark, location, rows.schema, id_ranges("trade_id", id_span))
-    book.append(rows, _LOG_LOADED)
+    rows = uncorrected(log)
+    book = StoredTable.open_or_create(log.sparkSession, location, rows.schema, TRADE, version="correction_id")
+    book.append(rows, NOTHING_LOGGED)
     return book
 
 
 def merge(book: StoredTable, corrections: DataFrame) -> None:
-    """Apply one batch, rewriting only the id ranges it touches. Batches may come twice and in any order."""
-    book.merge(corrections, apply_corrections)
+    """Apply one batch, writing one row per trade that it corrects. Batches may come twice and in any order."""
+    book.append(latest_corrections(corrections))
 
 
 def catch_up(book: StoredTable, corrections: DataFrame, batches: int = 1) -> None:
@@ -40,6 +27,5 @@ def catch_up(book: StoredTable, corrections: DataFrame, batches: int = 1) -> Non
 
     A correction that appears afterwards with an earlier `logged_at` is not picked up; hand that one to `merge`.
     """
-    for until in batch_ends(arrived(corrections, "logged_at", as_time(book.position)), "logged_at", batches):
-        batch = arrived(corrections, "logged_at", as_time(book.position), until)
-        book.merge(batch, apply_corrections, as_position(until))
+    for batch in new_batches(corrections, book.position, batches):
+        book.append(latest_corrections(batch.rows), batch.position)

@@ -7,10 +7,12 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 
 from pipwise.functions.measures import trade_measures
-from pipwise.functions.sql import aggregate
-from pipwise.jobs.arrivals import arrived, as_position, as_time, batch_ends
+from pipwise.functions.sql import aggregate, extend, literal, named
+from pipwise.jobs.arrivals import Batch, new_batches
 from pipwise.operators.equity import with_exit_date
 from pipwise.operators.normalization import price_trades
+from pipwise.plans.joins import stack
+from pipwise.runtime import freeze
 from pipwise.schemas import USD_AMOUNTS
 from pipwise.sources.stored import StoredTable
 
@@ -27,15 +29,32 @@ def refresh(log: DataFrame, location: str, until: datetime | None = None) -> Sto
     """Add the trades logged since the last refresh, up to `until` or the end of the log.
 
     Every measure is a sum, so a late trade is added to its own exit date without reading older trades, and only the
-    dates that gain trades are rewritten. Rows and progress are committed in one step. The log must be complete up to
-    `until`: a row that appears afterwards with an earlier `logged_at` is not picked up.
+    rows that gain trades are written. Rows and progress are committed in one step. A row that appears afterwards with
+    an earlier `logged_at` than the last one loaded is not picked up; one with the same is.
     """
-    table = StoredTable.open_or_create(log.sparkSession, location, daily_profit(log).schema, "exit_date", small=True)
-    waiting = arrived(log, "logged_at", as_time(table.position))
-    for end in batch_ends(waiting, "logged_at", 1) if until is None else [until]:
-        table.merge(daily_profit(arrived(waiting, "logged_at", None, end)), _add_up, as_position(end))
+    schema = _new_totals(Batch(log, None, datetime.min, [])).schema
+    table = StoredTable.open_or_create(log.sparkSession, location, schema, KEYS, partition="exit_date")
+    for batch in new_batches(log, table.position, until=until):
+        table.append(_added_up(table, batch), batch.position)
     return table
 
 
-def _add_up(stored: DataFrame, new: DataFrame) -> DataFrame:
-    return aggregate(stored.unionByName(new), KEYS, {name: f"sum({name})" for name in MEASURES})
+def _new_totals(batch: Batch) -> DataFrame:
+    """The batch's daily profit. Each measure is also given as `_before_` its last instant, which is `_as_of`."""
+    trades = extend(with_exit_date(price_trades(batch.rows)), {"_is_last": f"logged_at = {literal(batch.until)}"})
+    sums = {name: f"sum({name})" for name in MEASURES}
+    sums |= {f"_before_{name}": f"sum(IF(_is_last, 0, {name}))" for name in MEASURES}
+    totals = aggregate(aggregate(trades, [*KEYS, "_is_last"], MEASURES), KEYS, sums)
+    return extend(totals, {"_as_of": literal(batch.until)})
+
+
+def _added_up(table: StoredTable, batch: Batch) -> DataFrame:
+    """The rows that change. The batch's first instant was loaded before, so what it gave then is left out."""
+    new = freeze(_new_totals(batch))
+    dates = {row[0] for row in new.selectExpr(table.partition).distinct().collect()}
+    stored = table.look_up(lambda rows: rows.join(new, list(KEYS), "left_semi"), dates)
+    kept = {name: f"IF(_as_of = {literal(batch.since)}, _before_{name}, {name})" for name in MEASURES}
+    kept |= {f"_before_{name}": value for name, value in kept.items()}
+    both = stack([stored.selectExpr(*KEYS, *named(kept), "total_trades AS _had"), new])
+    totals = aggregate(both, KEYS, {name: f"sum({name})" for name in (*kept, "_had")} | {"_as_of": "max(_as_of)"})
+    return totals.filter("NOT total_trades <=> _had").drop("_had")

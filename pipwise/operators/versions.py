@@ -1,49 +1,56 @@
 """Which version of a trade counts, after re-bookings and corrections.
 
-Both rules ignore the order and the repetition of their input, so they can be applied batch by batch.
+The rules ignore the order and the repetition of their input, so they can be applied batch by batch.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
-from pipwise.functions.sql import aggregate, extend, quoted
+from pipwise.functions.sql import extend
 from pipwise.operators.quality import without_nan
 from pipwise.plans.blocks import over
-from pipwise.plans.joins import split_by_id, stack
+from pipwise.plans.joins import split_by_id
 
+TRADE = ("trade_id",)
 
-def latest_trades(log: DataFrame) -> DataFrame:
-    """Per trade id, the distinct rows that were logged last. Rows without an id are left out.
 
-    Copies are combined, and superseded rows dropped, in each task before the rows of an id are brought together.
+def newest_rows(rows: DataFrame, keys: Sequence[str], version: str) -> DataFrame:
+    """Per key, the distinct rows with the highest `version`. Null is the lowest.
+
+    Copies are combined, and superseded rows dropped, in each task before the rows of a key are brought together.
     """
-    versions = without_nan(log.filter("trade_id IS NOT NULL")).distinct()
-    aged = extend(versions, {"_age": f"rank() {over(['trade_id'], ['logged_at DESC'])}"})
+    aged = extend(rows.distinct(), {"_age": f"rank() {over(keys, [f'{version} DESC'])}"})
     return aged.filter("_age = 1").drop("_age")
 
 
-def update_latest(latest: DataFrame, log: DataFrame) -> DataFrame:
-    """Bring a result of `latest_trades` up to date. Only the trades that `log` mentions are compared again."""
-    mentioned, untouched = split_by_id(latest, log, "trade_id")
-    return untouched.unionByName(latest_trades(log.unionByName(mentioned)))
+def revised(table: DataFrame, changes: DataFrame, keys: Sequence[str], version: str) -> DataFrame:
+    """`table` with the `newest_rows` for the keys that `changes` mention. Its other rows stay as and where they are."""
+    is_id = len(keys) == 1 and dict(table.dtypes)[keys[0]] == "bigint"
+    locator = {"_id": keys[0] if is_id else f"xxhash64({', '.join(keys)})"}
+    mentioned, untouched = split_by_id(extend(table, locator), extend(changes, locator), "_id")
+    return untouched.drop("_id").unionByName(newest_rows(changes.unionByName(mentioned.drop("_id")), keys, version))
+
+
+def latest_trades(log: DataFrame) -> DataFrame:
+    """Per trade id, the distinct rows that were logged last. Rows without an id are left out."""
+    return newest_rows(without_nan(log.filter("trade_id IS NOT NULL")), TRADE, "logged_at")
 
 
 def uncorrected(log: DataFrame) -> DataFrame:
-    """The trade log as a book that `apply_corrections` can work on."""
+    """The trade log as a book that corrections can revise."""
     return extend(log, {"correction_id": "bigint(NULL)", "is_cancelled": "false"})
 
 
-def apply_corrections(book: DataFrame, corrections: DataFrame) -> DataFrame:
-    """Let each trade's highest correction replace all rows with its id.
+def latest_corrections(corrections: DataFrame) -> DataFrame:
+    """Each trade's highest correction, once. It replaces all rows with that trade's id.
 
     A cancellation stays in the book as a marker, so that an older correction arriving later can't revive the trade.
     """
-    details = ", ".join(quoted(name) for name in book.columns if name != "trade_id")
-    corrected, untouched = split_by_id(book, corrections, "trade_id")
-    candidates = stack([corrected.filter("correction_id IS NOT NULL"), corrections])
-    newest = aggregate(candidates, ["trade_id"], {"_newest": f"max_by(struct({details}), correction_id)"})
-    return untouched.unionByName(newest.select("trade_id", "_newest.*"))
+    aged = extend(corrections, {"_age": f"row_number() {over(TRADE, ['correction_id DESC'])}"})
+    return aged.filter("_age = 1").drop("_age")
 
 
 def standing_trades(book: DataFrame) -> DataFrame:

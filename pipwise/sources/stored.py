@@ -1,8 +1,11 @@
-"""A partitioned Parquet table that incremental jobs and streams can change safely.
+"""A Parquet table that incremental jobs and streams can change safely, at the cost of the change alone.
 
-A change writes only the partitions it touches, into a new folder, and then publishes a small commit file that lists
-the current folders. Readers see the table before or after a change, never between. The commit also records how far
-loading has come, so a batch that is replayed after a stop is recognised. There must be one writer at a time.
+A change writes only its own rows, as a new layer, and then publishes a small commit file that lists the layers.
+Readers see the table before or after a change, never between. The commit also records how far loading has come, so a
+batch that is replayed after a stop is recognised. There must be one writer at a time.
+
+In a table with keys, reading gives each key's rows of the highest version. Now and then the newer layers are merged,
+with older ones only once they have grown to a fair share of their size.
 """
 
 from __future__ import annotations
@@ -11,33 +14,31 @@ import json
 import logging
 import uuid
 from bisect import bisect_left
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Collection, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from pipwise import filesystem
 from pipwise.errors import MissingSourceError
-from pipwise.functions.sql import aggregate, empty_table, extend, quoted
-from pipwise.runtime import cached, cores, gather
+from pipwise.functions.sql import empty_table, extend
+from pipwise.operators.versions import newest_rows, revised
+from pipwise.runtime import gather
+
+# Layers are merged when there are more than this many.
+MAX_LAYERS = 16
 
-# A partition lies in at most this many folders.
-MAX_FOLDERS = 64
+# A layer is merged with the newer ones unless it is more than this many times their size.
+_SIZE_RATIO = 4
 
 _PART = "part"
+_VERSION = "_version"
 _DATA = "data-"
 
-logger = logging.getLogger(__name__)
-
-
-def id_ranges(column: str, span: int, partitions: int = 1024) -> str:
-    """Partition by runs of `span` ids, so that a batch of recent ids touches few of at most `partitions` folders."""
-    return f"coalesce(pmod({column} DIV {int(span)}, {int(partitions)}), -1)"
+# How far loading has come: a batch number, or a list of numbers that are compared in turn.
+Position = int | list[int]
 
-
-def hash_buckets(column: str, partitions: int) -> str:
-    """Partition by a hash, for keys that have no useful order."""
-    return f"pmod(xxhash64({column}), {int(partitions)})"
+logger = logging.getLogger(__name__)
 
 
 class StoredTable:
@@ -58,116 +59,102 @@ class StoredTable:
 
     @classmethod
     def open_or_create(
-        cls, spark: SparkSession, location: str, schema: StructType | str, partition: str = "0", small: bool = False
+        cls,
+        spark: SparkSession,
+        location: str,
+        schema: StructType | str,
+        keys: Sequence[str] = (),
+        version: str | None = None,
+        partition: str | None = None,
     ) -> StoredTable:
         """Open the table, creating it empty if need be. An existing table keeps its own layout.
 
-        `partition` is a SQL expression that gives an integer or a date, never null. Pass `small` if each partition
-        is known to fit into one file; otherwise a large partition is written by many tasks.
+        `version` names the column that decides between rows with equal `keys`; by default the later change wins.
+        `partition` is a SQL expression that gives an integer or a date, never null, and the same for equal keys.
         """
         if not cls.exists(spark, location):
-            schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-            layout = {"schema": schema.toNullable().jsonValue(), "partition": partition, "small": small}
-            state = layout | {"number": 0, "position": None, "folders": {}}
-            filesystem.publish_text(spark, _commit_file(location, 0), json.dumps(state))
+            schema = (StructType.fromDDL(schema) if isinstance(schema, str) else schema).toNullable()
+            layout = {"keys": list(keys), "version": version or _VERSION, "partition": partition}
+            state = {"schema": schema.add(_VERSION, "long").jsonValue(), "number": 0, "position": None, "layers": []}
+            filesystem.publish_text(spark, _commit_file(location, 0), json.dumps(layout | state))
         return cls(spark, location)
 
     @property
-    def position(self) -> int | None:
+    def position(self) -> Position | None:
         """How far loading has come: the `position` of the last change that gave one."""
         return self._state["position"]
 
     @property
     def partition(self) -> str:
         """The SQL expression for the name of a row's partition."""
-        return f"string({self._state['partition']})"
+        return f"string({self._state['partition'] or 0})"
 
-    def has_reached(self, position: int | None) -> bool:
+    def has_reached(self, position: Position | None) -> bool:
         """Whether the change with this position is already in the table."""
         return position is not None and self.position is not None and position <= self.position
 
-    def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
-        """The rows of some partitions, or of all."""
-        schema, folders = StructType.fromJson(self._state["schema"]), self._state["folders"]
-        paths = [
-            f"{self.location}/{folder}/{_PART}={partition}"
-            for partition in (folders if partitions is None else partitions)
-            for folder in folders.get(partition, [])
-        ]
-        if not paths:
-            return empty_table(self.spark, schema)
-        return self.spark.read.schema(schema).parquet(*paths)
-
-    def partitions_of(self, rows: DataFrame) -> list[str]:
-        """The partitions that `rows` belong to."""
-        return [row[0] for row in rows.selectExpr(self.partition).distinct().collect()]
+    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
+        """The current rows of some partitions, or of all, without the working columns, whose names start with _."""
+        rows = self._current(self._state["layers"], partitions)
+        return rows.drop(*(name for name in rows.columns if name.startswith("_")))
 
-    def read_near(self, rows: DataFrame) -> DataFrame:
-        """The stored rows of the partitions that `rows` belong to. A lone partition is read without checking."""
-        return self.read(self.partitions_of(rows) if len(self._state["folders"]) > 1 else None)
+    def look_up(self, narrow: Callable[[DataFrame], DataFrame], partitions: Collection[str] | None = None) -> DataFrame:
+        """The current rows of a few keys, with all columns. `narrow` keeps all rows of the wanted keys."""
+        rows = narrow(self._scan(self._state["layers"], partitions))
+        return newest_rows(rows, self._state["keys"], self._state["version"]).drop(_VERSION)
 
-    def append(self, rows: DataFrame, position: int) -> None:
-        """Add rows, unless the table has reached `position` before.
-
-        A partition that many appends have scattered is rewritten along with them, so reading it stays cheap.
-        """
+    def append(self, rows: DataFrame, position: Position | None = None) -> None:
+        """Add rows, unless the table has reached `position` before. Rows with equal keys must be of one version."""
         if self.has_reached(position):
             return
-        scattered = [partition for partition, names in self._state["folders"].items() if len(names) >= MAX_FOLDERS]
-        self.replace(scattered, rows.unionByName(self.read(scattered)) if scattered else rows, position)
-
-    def merge(
-        self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], position: int | None = None
-    ) -> None:
-        """Replace the partitions that `changes` touch by `combine(their rows, changes)`.
-
-        A lone partition counts as touched, which saves a pass. Nothing happens if the table has reached `position`.
-        Without one, `combine` must be safe to apply twice.
-        """
-        if self.has_reached(position):
-            return
-        if len(self._state["folders"]) <= 1:
-            self.replace(self._state["folders"], combine(self.read(), changes), position)
-            return
-        # Spark can fail to plan over a cached micro-batch that claims a sort order. The shuffle drops that claim.
-        with cached(changes.repartition(cores(self.spark))) as changes:
-            touched = self.partitions_of(changes)
-            self.replace(touched, combine(self.read(touched), changes), position)
-
-    def replace(self, partitions: Iterable[str], rows: DataFrame, position: int | None = None) -> None:
-        """Empty `partitions` and add `rows`, in one commit."""
-        emptied = set(partitions)
-        folders = {partition: names for partition, names in self._state["folders"].items() if partition not in emptied}
-        folder = f"{_DATA}{uuid.uuid4().hex}"
-        for partition in self._write(rows, f"{self.location}/{folder}"):
-            folders[partition] = [*folders.get(partition, []), folder]
-        self._commit(folders, self.position if position is None else position)
-
-    def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
-        """Insert rows with unique keys, replacing the stored rows that have the same."""
-        values = f"struct({', '.join(quoted(name) for name in rows.columns if name not in keys)})"
-
-        def prefer_new(stored: DataFrame, new: DataFrame) -> DataFrame:
-            both = extend(stored, {"_is_new": "false"}).unionByName(extend(new, {"_is_new": "true"}))
-            return aggregate(both, keys, {"_kept": f"max_by({values}, _is_new)"}).select(*keys, "_kept.*")
-
-        self.merge(rows, prefer_new)
+        number = self._state["number"] if self._state["version"] == _VERSION else 0
+        layer = self._write(extend(rows, {_VERSION: f"{number}L"}))
+        self._commit([*self._state["layers"], layer], self.position if position is None else position)
+        if len(layers := self._state["layers"]) > MAX_LAYERS:
+            kept = len(layers) - 2
+            while kept and layers[kept - 1]["bytes"] <= _SIZE_RATIO * sum(layer["bytes"] for layer in layers[kept:]):
+                kept -= 1
+            self._commit([*layers[:kept], self._write(self._current(layers[kept:]))], self.position)
 
     def unused_folders(self) -> list[str]:
         """The data folders that the latest commit doesn't need. They may be archived while no job uses the table."""
-        used = {folder for folders in self._state["folders"].values() for folder in folders}
+        used = {layer["folder"] for layer in self._state["layers"]}
         names = filesystem.names_in(self.spark, self.location, _DATA)
         return [f"{self.location}/{name}" for name in names if name not in used]
 
-    def _write(self, rows: DataFrame, folder: str) -> list[str]:
-        """Write rows to a new folder, and say which partitions they fell into."""
-        rows = extend(rows, {_PART: self._state["partition"]})
-        rows = rows.repartition(cores(self.spark), _PART) if self._state["small"] else gather(rows, [_PART])
-        rows.write.partitionBy(_PART).parquet(folder)
-        return [name.removeprefix(f"{_PART}=") for name in filesystem.names_in(self.spark, folder, f"{_PART}=")]
+    def _current(self, layers: Sequence[dict], partitions: Collection[str] | None = None) -> DataFrame:
+        layers = [layer for layer in layers if self._paths([layer], partitions)]
+        if len(layers) < 2 or not self._state["keys"]:
+            return self._scan(layers, partitions)
+        oldest, newer = self._scan(layers[:1], partitions), self._scan(layers[1:], partitions)
+        if layers[0]["bytes"] > _SIZE_RATIO * sum(layer["bytes"] for layer in layers[1:]):
+            return revised(oldest, newer, self._state["keys"], self._state["version"])
+        return newest_rows(oldest.unionByName(newer), self._state["keys"], self._state["version"])
+
+    def _paths(self, layers: Sequence[dict], partitions: Collection[str] | None) -> list[str]:
+        return [
+            f"{self.location}/{layer['folder']}/{_PART}={partition}"
+            for layer in layers
+            for partition in layer["partitions"]
+            if partitions is None or partition in partitions
+        ]
 
-    def _commit(self, folders: dict[str, list[str]], position: int | None) -> None:
-        state = self._state | {"number": self._state["number"] + 1, "position": position, "folders": folders}
+    def _scan(self, layers: Sequence[dict], partitions: Collection[str] | None) -> DataFrame:
+        schema, paths = StructType.fromJson(self._state["schema"]), self._paths(layers, partitions)
+        return self.spark.read.schema(schema).parquet(*paths) if paths else empty_table(self.spark, schema)
+
+    def _write(self, rows: DataFrame) -> dict:
+        name = f"{_DATA}{uuid.uuid4().hex}"
+        folder, prefix = f"{self.location}/{name}", f"{_PART}="
+        if self._state["partition"]:
+            gather(extend(rows, {_PART: self.partition}), [_PART]).write.partitionBy(_PART).parquet(folder)
+        else:
+            rows.write.parquet(f"{folder}/{prefix}0")
+        partitions = [part.removeprefix(prefix) for part in filesystem.names_in(self.spark, folder, prefix)]
+        return {"folder": name, "partitions": partitions, "bytes": filesystem.size(self.spark, folder)}
+
+    def _commit(self, layers: list[dict], position: Position | None) -> None:
+        state = self._state | {"number": self._state["number"] + 1, "position": position, "layers": layers}
         filesystem.publish_text(self.spark, _commit_file(self.location, state["number"]), json.dumps(state))
         self._state = state
         logger.info("committed change %d to %s", state["number"], self.location)

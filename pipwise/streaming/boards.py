@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pipwise.functions.measures import scenario_measures, trade_measures
 from pipwise.functions.regression import LineFit
 from pipwise.functions.sql import aggregate, extend
-from pipwise.functions.times import hour_start, month_start
+from pipwise.functions.times import hour_start
 from pipwise.operators import market
 from pipwise.operators.normalization import price_trades
 from pipwise.operators.performance import group_performance
@@ -15,17 +15,13 @@ from pipwise.operators.screening import screen_scenarios, usable_bars
 from pipwise.operators.sessions import tag_sessions, time_dimension
 from pipwise.runtime import freeze
 from pipwise.schemas import NET, PORTFOLIO
-from pipwise.sources.stored import id_ranges
-from pipwise.streaming.sinks import LiveJob, by_hash, keep_current
-
-# Feeds or risk runs per partition of a board.
-_IDS_PER_PARTITION = 2**14
+from pipwise.streaming.sinks import LiveJob, keep_current
 
 
 def strategy_performance(log: DataFrame, folder: str, every: str | None = None) -> LiveJob:
     """Keep the scorecard of every strategy."""
     scorecards = group_performance(price_trades(log), ["strategy_name"])
-    return keep_current(scorecards, ["strategy_name"], by_hash(log.sparkSession, "strategy_name"), folder, every)
+    return keep_current(scorecards, ["strategy_name"], folder, every)
 
 
 def hourly_pnl(log: DataFrame, sessions: DataFrame, folder: str, every: str | None = None) -> LiveJob:
@@ -35,13 +31,13 @@ def hourly_pnl(log: DataFrame, sessions: DataFrame, folder: str, every: str | No
     exits = extend(price_trades(log).filter("exit_time IS NOT NULL"), {"window_start": hour_start("exit_time")})
     hours = tag_sessions(aggregate(exits, keys, measures), freeze(time_dimension(sessions)), "window_start")
     board = hours.select(*keys, "session_name", "is_overlap", *measures)
-    return keep_current(board, keys, month_start("window_start"), folder, every)
+    return keep_current(board, keys, folder, every)
 
 
 def price_kpis(bars: DataFrame, folder: str, every: str | None = None) -> LiveJob:
     """Keep the current, highest, lowest and average price per feed and pair. A late bar never becomes current."""
     board = market.price_kpis(usable_bars(bars), market.SERIES)
-    return keep_current(board, market.SERIES, id_ranges("feed_id", _IDS_PER_PARTITION), folder, every)
+    return keep_current(board, market.SERIES, folder, every)
 
 
 def scenario_risk(scenarios: DataFrame, folder: str, every: str | None = None) -> LiveJob:
@@ -49,4 +45,4 @@ def scenario_risk(scenarios: DataFrame, folder: str, every: str | None = None) -
     measures = scenario_measures(PORTFOLIO)
     measures["shift_sensitivity_usd"] = LineFit.of("parallel_shift", PORTFOLIO).sensitivity()
     board = aggregate(screen_scenarios(scenarios).accepted, ["run_id"], measures)
-    return keep_current(board, ["run_id"], id_ranges("run_id", _IDS_PER_PARTITION), folder, every)
+    return keep_current(board, ["run_id"], folder, every)

@@ -1,34 +1,44 @@
 """Each strategy's equity, peak and drawdown, live and exact even when trades arrive late.
 
-A late trade changes the whole path after it, so running totals are not enough. The monitor stores the trades, and a
-five-number summary of each strategy's path on each exit day. A batch replays only the days it touches, and then
-chains the day summaries of the strategies it changed. No strategy's trades are ever held in one piece of state.
+A late trade changes the whole path after it, so running totals are not enough. The monitor stores the trades, and
+five-number summaries of each strategy's path per slot, which is an exit day, and per period of slots. A batch replays
+only the slots in which a strategy gained trades, chains the slots of those periods, and then that strategy's periods.
+No strategy's trades are ever held in one piece of state.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import DataFrame
 
-from pipwise.functions.sql import one_of
+from pipwise.functions.sql import extend
 from pipwise.functions.times import second_number
 from pipwise.operators.equity import equity_paths
 from pipwise.operators.normalization import price_trades
 from pipwise.operators.performance import with_keys
+from pipwise.plans.joins import join_lookup
 from pipwise.plans.scans import chain_paths
-from pipwise.runtime import together
+from pipwise.runtime import freeze, together
 from pipwise.schemas import NET
 from pipwise.sources.stored import StoredTable
-from pipwise.streaming.sinks import LiveJob, by_hash, each_batch
+from pipwise.streaming.sinks import LiveJob, each_batch
 
 _STRATEGY = ["strategy_name"]
-_STRATEGY_DAY = ["strategy_name", "exit_day"]
+_PERIOD = [*_STRATEGY, "period"]
+_SLOT = [*_PERIOD, "slot"]
 
-# Trades without an exit time close after all others, on a day of their own.
-_EXIT_DAY = f"coalesce({second_number('exit_time')} DIV 86400, {2**31 - 1})"
+# Trades without an exit time close after all others, by id and failing that by profit. Their slots are ranges of those.
+_SLOT_NUMBER = (
+    f"coalesce({second_number('exit_time')} DIV 86400, {2**48} + shiftright(trade_id, 16),"
+    f" {2**50} + floor(1024 * atan({NET} / 100)))"
+)
+_SLOTS_PER_PERIOD = 64
 
-_SUMMARY_DAYS_PER_PARTITION = 91
+# Partition numbers wrap around, which for weeks takes twenty years.
+_PARTITIONS = 1024
 
-_DAY_SCHEMA = "strategy_name string, exit_day bigint, steps bigint, final double, high double, low double, fall double"
+_PATH = "steps bigint, final double, high double, low double, fall double"
 _STATE_SCHEMA = (
     "strategy_name string, total_trades bigint, equity_usd double, peak_usd double, drawdown_usd double,"
     " max_drawdown_usd double"
@@ -39,34 +49,38 @@ def monitor(log: DataFrame, folder: str, every: str | None = None, days_per_part
     """Keep one row per strategy in `table`, republishing the changed ones after each batch."""
     spark = log.sparkSession
     trades = with_keys(price_trades(log), _STRATEGY)
-    trades = trades.selectExpr(*_STRATEGY, f"{_EXIT_DAY} AS exit_day", "exit_time", "trade_id", NET)
-    history = StoredTable.open_or_create(spark, f"{folder}/trades", trades.schema, _period(days_per_partition))
-    days = StoredTable.open_or_create(spark, f"{folder}/days", _DAY_SCHEMA, _period(_SUMMARY_DAYS_PER_PARTITION))
-    states = StoredTable.open_or_create(spark, f"{folder}/table", _STATE_SCHEMA, by_hash(spark, "strategy_name"))
+    trades = trades.selectExpr(*_STRATEGY, f"{_SLOT_NUMBER} AS slot", "exit_time", "trade_id", NET)
+    trades = extend(trades, {"period": f"slot DIV {_SLOTS_PER_PERIOD}"})
+
+    def table(name: str, *layout, partition: str | None = None) -> StoredTable:
+        wrapped = partition and f"pmod({partition}, {_PARTITIONS})"
+        return StoredTable.open_or_create(spark, f"{folder}/{name}", *layout, partition=wrapped)
+
+    history = table("trades", trades.schema, partition=f"slot DIV {int(days_per_partition)}")
+    slots = table("slots", f"strategy_name string, period bigint, slot bigint, {_PATH}", _SLOT, partition="period")
+    periods = table("periods", f"strategy_name string, period bigint, {_PATH}", _PERIOD)
+    states = table("table", _STATE_SCHEMA, _STRATEGY)
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        # One row per exit day of the batch, so the calendar bounds their number.
-        exit_days = batch.select("exit_day").distinct()
-        places = exit_days.selectExpr("exit_day", f"{history.partition} AS of_trades", f"{days.partition} AS of_days")
-        touched = together(spark, store=lambda: history.append(batch, batch_id), days=places.collect)["days"]
-        is_touched, periods = one_of("exit_day", (day.exit_day for day in touched)), {day.of_days for day in touched}
-
-        replayed = history.read({day.of_trades for day in touched}).filter(is_touched)
-        kept = days.read(periods).filter(f"NOT {is_touched}")
-        days.replace(periods, kept.unionByName(equity_paths(replayed, _STRATEGY_DAY)))
-        changed = days.read().join(batch.select(*_STRATEGY).distinct(), _STRATEGY, "left_semi")
-        states.upsert(_states(changed), _STRATEGY)
+        touched = together(
+            spark, store=lambda: history.append(batch, batch_id), slots=lambda: freeze(batch.select(*_SLOT).distinct())
+        )["slots"]
+        places = (f"collect_set({stored.partition})" for stored in (history, slots))
+        of_trades, of_slots = touched.selectExpr(*places).collect()[0]
+
+        slots.append(equity_paths(join_lookup(history.read(of_trades), touched, _SLOT, "left_semi"), _SLOT))
+        periods.append(chain_paths(slots.look_up(_among(touched, _PERIOD), of_slots), ["slot"], _PERIOD))
+        states.append(_states(periods.look_up(_among(touched, _STRATEGY))))
 
     return each_batch(trades, update, states, folder, every)
 
 
-def _period(length: int) -> str:
-    """The partitioning of a table into periods of `length` days."""
-    return f"exit_day DIV {int(length)}"
+def _among(touched: DataFrame, keys: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
+    return lambda summaries: summaries.join(touched.select(*keys), list(keys), "left_semi")
 
 
-def _states(days: DataFrame) -> DataFrame:
-    return chain_paths(days, ["exit_day"], _STRATEGY).selectExpr(
+def _states(periods: DataFrame) -> DataFrame:
+    return chain_paths(periods, ["period"], _STRATEGY).selectExpr(
         *_STRATEGY,
         "steps AS total_trades",
         "final AS equity_usd",

@@ -11,10 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from pipwise.runtime import cores
-from pipwise.sources.stored import StoredTable, hash_buckets
+from pipwise.sources.stored import StoredTable
 
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
-_CORES_PER_BUCKET = 8
 
 # Setting up a stream touches state that the whole session shares, so jobs take turns at it.
 _STARTING = threading.Lock()
@@ -71,15 +70,10 @@ def _state_sized_to_cluster(spark: SparkSession) -> Iterator[None]:
         spark.conf.unset(_SHUFFLE_PARTITIONS)
 
 
-def by_hash(spark: SparkSession, key: str) -> str:
-    """The partitioning of a new table whose key has no useful order: more hash buckets on a larger cluster."""
-    return hash_buckets(key, max(1, cores(spark) // _CORES_PER_BUCKET))
-
-
-def keep_current(totals: DataFrame, keys: Sequence[str], partition: str, folder: str, every: str | None) -> LiveJob:
-    """Upsert the rows of a streaming aggregate that each batch changes.
+def keep_current(totals: DataFrame, keys: Sequence[str], folder: str, every: str | None) -> LiveJob:
+    """Store the rows of a streaming aggregate that each batch changes. They supersede the earlier ones of their keys.
 
     Spark's state store holds the running totals, and a repeated batch yields the same rows, so a restart is harmless.
     """
-    table = StoredTable.open_or_create(totals.sparkSession, f"{folder}/table", totals.schema, partition)
-    return each_batch(totals, lambda changed, _: table.upsert(changed, keys), table, folder, every)
+    table = StoredTable.open_or_create(totals.sparkSession, f"{folder}/table", totals.schema, keys)
+    return each_batch(totals, lambda changed, _: table.append(changed), table, folder, every)

@@ -17,11 +17,8 @@ from pipwise.runtime import cached, freeze, together
 from pipwise.schemas import NET, TRADES
 from pipwise.sources.deliveries import TableDelivery, is_complete
 from pipwise.sources.readers import incomplete_files, typed_records
-from pipwise.sources.stored import StoredTable, id_ranges
-from pipwise.streaming.sinks import LiveJob, by_hash, each_batch
-
-# Files per partition of the tables that are appended to.
-_FILE_ID_SPAN = 2**16
+from pipwise.sources.stored import StoredTable
+from pipwise.streaming.sinks import LiveJob, each_batch
 
 _FINGERPRINT = "sha2(concat(sha2(file_name, 256), coalesce(sha2(csv_text, 256), '')), 256)"
 _ENTRY = ("file_id", "file_name", "fingerprint")
@@ -44,17 +41,17 @@ def ingest(source_files: DataFrame, folder: str, every: str | None = None) -> Li
     spark = source_files.sparkSession
     no_files = TableDelivery.read(empty_table(spark, source_files.schema))
     tables = {
-        name: StoredTable.open_or_create(spark, f"{folder}/{name}", rows.schema, id_ranges("file_id", _FILE_ID_SPAN))
+        name: StoredTable.open_or_create(spark, f"{folder}/{name}", rows.schema)
         for name, rows in _outputs(no_files, typed_records(no_files, TRADES)).items()
     }
-    ledger = StoredTable.open_or_create(spark, f"{folder}/table", _LEDGER_SCHEMA, by_hash(spark, "fingerprint"))
+    ledger = StoredTable.open_or_create(spark, f"{folder}/table", _LEDGER_SCHEMA, ["file_id"])
 
     def load(batch: DataFrame, batch_id: int) -> None:
         if ledger.has_reached(batch_id):
             return
         arrivals = freeze(extend(batch, {"fingerprint": _FINGERPRINT}).select(*_ENTRY))
-        known = ledger.read_near(arrivals).filter("status != 'RESENT'").select("fingerprint")
         firsts = aggregate(arrivals, ["fingerprint"], {"file_id": "min(file_id)"})
+        known = ledger.look_up(lambda rows: rows.join(firsts, "fingerprint", "left_semi")).filter("status != 'RESENT'")
         unseen = firsts.join(known, "fingerprint", "left_anti").select("file_id")
         delivery = TableDelivery.read(join_lookup(batch, unseen, ["file_id"], "left_semi"))
         with cached(typed_records(delivery, TRADES)) as records:
@@ -63,7 +60,7 @@ def ingest(source_files: DataFrame, folder: str, every: str | None = None) -> Li
                 for name, rows in _outputs(delivery, records).items()
             }
             done = together(spark, entries=lambda: freeze(_entries(arrivals, delivery, records)), **appends)
-        ledger.merge(done["entries"], _settle, batch_id)
+        ledger.append(_settle(known, done["entries"]), batch_id)
 
     trade_files = source_files.filter(f"dataset_name = {literal(TRADES.name)}")
     return each_batch(trade_files, load, ledger, folder, every)
@@ -93,12 +90,16 @@ def _entries(arrivals: DataFrame, parsed: TableDelivery, records: DataFrame) ->
     return _or_resent(files)
 
 
-def _settle(stored: DataFrame, new: DataFrame) -> DataFrame:
-    """Move each content's outcome to its lowest file id. The join is on that id, so a mass of copies can't skew it."""
-    entries = stack([stored, new])
+def _settle(known: DataFrame, new: DataFrame) -> DataFrame:
+    """The `new` entries, and the `known` ones that lose their content's outcome to a lower file id.
+
+    The join is on that id, so a mass of copies can't skew it.
+    """
+    entries = stack([known, extend(new, {"is_new": "true"})])
     outcome = {name: f"max_by({name}, parsed_file_id)" for name in (*_OUTCOME, "parsed_file_id")}
     contents = aggregate(entries, ["fingerprint"], {"file_id": "min(file_id)"} | outcome).drop("fingerprint")
-    return _or_resent(entries.select(*_ENTRY).join(contents, "file_id", "left"))
+    settled = entries.select(*_ENTRY, "is_new").join(contents, "file_id", "left")
+    return _or_resent(settled.filter("is_new OR status IS NULL").drop("is_new"))
 
 
 def _or_resent(files: DataFrame) -> DataFrame:

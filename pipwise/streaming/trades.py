@@ -4,13 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from pipwise.functions.times import month_start
-from pipwise.jobs.corrections import TRADE_ID_SPAN
 from pipwise.operators.normalization import normalize_trades
 from pipwise.operators.screening import screen_trades
-from pipwise.operators.versions import update_latest
+from pipwise.operators.versions import TRADE, latest_trades
 from pipwise.runtime import together
-from pipwise.sources.stored import StoredTable, id_ranges
+from pipwise.sources.stored import StoredTable
 from pipwise.streaming.sinks import LiveJob, each_batch, start
 
 
@@ -28,20 +26,19 @@ def normalize(log: DataFrame, folder: str, every: str | None = None) -> LiveJob:
     return LiveJob(queries, lambda: spark.read.schema(normalized.schema).parquet(f"{folder}/table"))
 
 
-def keep_latest(log: DataFrame, folder: str, every: str | None = None, id_span: int | None = None) -> LiveJob:
+def keep_latest(log: DataFrame, folder: str, every: str | None = None) -> LiveJob:
     """Keep in `table` the last logged version of each trade. Rows without an id go to `unidentified`.
 
-    The table is its own state: a batch is merged with the stored rows of the id ranges it touches.
+    The table is its own state: a batch adds its own latest versions, and the later `logged_at` wins.
     """
     spark = log.sparkSession
-    by_id = id_ranges("trade_id", id_span or TRADE_ID_SPAN.of(spark))
-    table = StoredTable.open_or_create(spark, f"{folder}/table", log.schema, by_id)
-    unidentified = StoredTable.open_or_create(spark, f"{folder}/unidentified", log.schema, month_start("logged_at"))
+    table = StoredTable.open_or_create(spark, f"{folder}/table", log.schema, TRADE, version="logged_at")
+    unidentified = StoredTable.open_or_create(spark, f"{folder}/unidentified", log.schema)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         together(
             spark,
-            merge=lambda: table.merge(batch.filter("trade_id IS NOT NULL"), update_latest, batch_id),
+            merge=lambda: table.append(latest_trades(batch), batch_id),
             set_aside=lambda: unidentified.append(batch.filter("trade_id IS NULL"), batch_id),
         )
 

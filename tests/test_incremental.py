@@ -4,6 +4,7 @@ from contextlib import contextmanager
 from datetime import timedelta
 from functools import partial
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -15,7 +16,7 @@ from pipwise.queries.catalog import sql_definitions
 from pipwise.runtime import together
 from pipwise.schemas import TRADES
 from pipwise.sources import tables
-from pipwise.sources.stored import StoredTable, id_ranges
+from pipwise.sources.stored import StoredTable
 from pipwise.streaming import boards, drawdowns, feeds, trade_files, trades
 from tests import made_up
 from tests.helpers import assert_same_table, run_sql, tuples
@@ -33,10 +34,10 @@ def stopping(when, table=""):
     """Fail just 'before' or 'after' each commit to a table whose location ends as given."""
     commit = StoredTable._commit
 
-    def interrupted(self, folders, position):
+    def interrupted(self, layers, position):
         is_target = self.location.endswith(table)
         if when == "after" or not is_target:
-            commit(self, folders, position)
+            commit(self, layers, position)
         if is_target:
             raise Stopped
 
@@ -45,32 +46,49 @@ def stopping(when, table=""):
         yield
 
 
-def test_an_upsert_rewrites_only_the_partitions_it_touches(spark, tmp_path):
+def rows_written(folder):
+    return sum(pq.read_metadata(file).num_rows for file in folder.glob("**/data-*/*/*.parquet"))
+
+
+def test_a_change_writes_only_its_rows_and_the_later_one_wins(spark, tmp_path):
     def rows(ids, label):
-        return spark.range(*ids).selectExpr("id", f"'{label}' AS label")
+        return spark.range(*ids).selectExpr("string(id) AS name", f"concat('{label}', sha2(string(id), 256)) AS label")
 
     with pytest.raises(MissingSourceError):
         StoredTable(spark, str(tmp_path))
-    table = StoredTable.open_or_create(spark, str(tmp_path), "id bigint, label string", id_ranges("id", 2))
-    table.upsert(rows((0, 4), "old"), ["id"])
-    untouched = table.read(["0"]).inputFiles()
-    table.upsert(rows((3, 5), "new"), ["id"])
+    table = StoredTable.open_or_create(spark, str(tmp_path), "name string, label string", ["name"])
+    table.append(rows((0, 1000), "old"))
+    table.append(rows((999, 1001), "new").coalesce(1))
     reopened = StoredTable(spark, str(tmp_path))
-    assert [label for _, label in tuples(reopened.read())] == ["old", "old", "old", "new", "new"]
-    assert (reopened.read(["0"]).inputFiles(), reopened.unused_folders()) == (untouched, [])
-    table.upsert(rows((0, 1), "new"), ["id"])
-    assert len(table.unused_folders()) == 1
+    ages = reopened.read().selectExpr("left(label, 3) AS age")
+    assert tuples(ages.groupBy("age").count()) == [("new", 2), ("old", 999)]
+    assert (rows_written(tmp_path), reopened.unused_folders()) == (1002, [])
+    table.append(rows((0, 1), "new"))
     with pytest.raises(FileExistsError):
-        reopened.upsert(rows((0, 1), "stale"), ["id"])
+        reopened.append(rows((0, 1), "stale"))
+
 
+@pytest.mark.parametrize("keys", [["id"], []])
+def test_small_layers_are_merged_without_rewriting_a_large_one(spark, tmp_path, monkeypatch, keys):
+    monkeypatch.setattr("pipwise.sources.stored.MAX_LAYERS", 3)
+    table = StoredTable.open_or_create(spark, str(tmp_path), "id bigint, batch int", keys)
+    table.append(spark.range(10_000).selectExpr("id", "0 AS batch"), 0)
+    for position in (1, 2, 2, 3):
+        table.append(spark.range(1, numPartitions=1).selectExpr("id", f"{position} AS batch"), position)
+    assert tuples(table.read().filter("id = 0"), "batch") == [(0,), (1,), (2,), (3,)][3 if keys else 0 :]
+    assert (len(table.unused_folders()), rows_written(tmp_path)) == (3, 10_004 if keys else 10_006)
 
-def test_many_appends_do_not_scatter_a_partition(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr("pipwise.sources.stored.MAX_FOLDERS", 2)
-    table = StoredTable.open_or_create(spark, str(tmp_path), "id bigint")
-    for position in (0, 1, 2, 2, 3):
-        table.append(spark.range(position, position + 1), position)
-    assert tuples(table.read()) == [(0,), (1,), (2,), (3,)]
-    assert (len(table.read().inputFiles()), len(table.unused_folders())) == (2, 2)
+
+def test_rows_logged_at_the_last_loaded_instant_count_once(spark, tmp_path):
+    instant = {"logged_at": START + timedelta(days=3)}
+    rows = [trade(1, 1), trade(2, 10, **instant), trade(3, 100, **instant), trade(4, 1000, minute=4 * DAY)]
+    rows = [row | {"correction_id": row["trade_id"], "is_cancelled": False} for row in rows]
+    book = corrections.open_book(frame(spark, "trade_log", []), str(tmp_path / "book"))
+    for known in (2, 3, 3, 4):
+        days = daily_profit.refresh(frame(spark, "trade_log", rows[:known]), str(tmp_path / "days"))
+        corrections.catch_up(book, frame(spark, "trade_corrections", rows[:known]))
+        assert book.read().count() == known
+    assert tuples(days.read().drop(*daily_profit.KEYS)) == [(1, 1, 0, 0, -1000, 1000), (3, 3, 0, 0, -111, 111)]
 
 
 def test_a_daily_refresh_revises_only_the_dates_of_late_trades(spark, tmp_path):
@@ -91,7 +109,7 @@ def test_corrections_may_come_late_twice_and_around_a_stop(spark, tmp_path):
         return frame(spark, "trade_corrections", rows)
 
     def book():
-        return corrections.open_book(log, str(tmp_path), id_span=2)
+        return corrections.open_book(log, str(tmp_path))
 
     log = frame(spark, "trade_log", [trade(1), trade(1), trade(2), trade(8), trade(None)])
     newer, older = batch((5, 1, None), (6, 2, 60), (7, 4, 70)), batch((3, 1, 30), (4, 2, 40))
@@ -110,7 +128,7 @@ def test_catching_up_takes_only_new_corrections(spark, tmp_path):
     for known in (issued[:1], issued[:1], issued):
         corrections.catch_up(book, frame(spark, "trade_corrections", known))
     assert tuples(standing_trades(book.read()), "correction_id") == [(2,)]
-    assert len(book.unused_folders()) == 2
+    assert rows_written(tmp_path) == 3
 
 
 # Two deliveries per table. The second holds rows that belong before, between and on top of those of the first.
@@ -132,7 +150,7 @@ DELIVERIES = {
 }
 LIVE_JOBS = {
     "stream_normalize_trades": (trades.normalize, "trade_log"),
-    "stream_latest_trades": (partial(trades.keep_latest, id_span=2), "trade_log"),
+    "stream_latest_trades": (trades.keep_latest, "trade_log"),
     "stream_strategy_performance": (boards.strategy_performance, "trade_log"),
     "stream_hourly_pnl": (boards.hourly_pnl, "trade_log"),
     "stream_drawdown_monitor": (drawdowns.monitor, "trade_log"),
@@ -194,6 +212,32 @@ def test_resumed_streams_set_each_row_aside_once(spark, resumed):
     assert (1, "LOADED", 5) in stored("stream_trade_files/table", "file_id", "status", "parsed_file_id")
 
 
+def test_a_small_scattered_batch_writes_as_much_on_a_long_history_as_on_a_short_one(spark, tmp_path):
+    def rows(table, numbers):
+        if table == "source_files":
+            return [delivered(number, GOOD_FILE, name=str(abs(number))) for number in numbers]
+        as_correction = {"correction_id": 1, "is_cancelled": False}
+        return [trade(abs(n), n, 300 * abs(n), strategy_name=f"S{abs(n)}", **as_correction) for n in numbers]
+
+    def written_by_the_batch(name, history):
+        folder, counts = tmp_path / f"{name}{history}", []
+        for number, numbers in enumerate([range(1, history), [-3, -11, -19]]):
+            if name in LIVE_JOBS:
+                job, table = LIVE_JOBS[name]
+                made_up.write_file(folder / "landing" / f"{number}.parquet", table, rows(table, numbers))
+                job(feeds.watch(spark, folder / "landing", table), str(folder)).result()
+            elif number == 0:
+                book = corrections.open_book(frame(spark, "trade_log", rows(name, numbers)), str(folder))
+            else:
+                corrections.merge(book, frame(spark, "trade_corrections", rows(name, numbers)))
+            counts.append(rows_written(folder))
+        return counts[1] - counts[0]
+
+    names = ["stream_latest_trades", "stream_strategy_performance", "stream_drawdown_monitor", "stream_trade_files"]
+    runs = {f"{name}{n}": partial(written_by_the_batch, name, n) for name in (*names, "book") for n in (20, 200)}
+    assert list(together(spark, **runs).values()) == [3, 3, 3, 3, 12, 12, 6, 6, 3, 3]
+
+
 def test_a_monitor_resumed_with_other_partitions_still_finds_its_trades(spark, tmp_path):
     for number, (net, days) in enumerate([(-5, 7), (-6, 1)]):
         made_up.write_file(tmp_path / "landing" / f"{number}.parquet", "trade_log", [trade(number, net)])
