@@ -18,14 +18,16 @@ from pipwise.jobs import (
     daily_profit,
     dashboard,
     normalize,
+    open_book,
     performance,
+    restatement,
     risk,
     trade_files,
 )
 from pipwise.jobs.common import Inputs
 from pipwise.queries.catalog import all_queries
 from pipwise.runtime import get_spark
-from pipwise.schemas import SUPPORTED_PAIRS
+from pipwise.schemas import MINIMAL_TRADES, SUPPORTED_PAIRS, TRADES
 from pipwise.sources import csv_tables, tables
 from pipwise.sources.releases import superseded
 from pipwise.sources.stored import StoredTable
@@ -74,7 +76,13 @@ def _audit(spark: SparkSession, args: Arguments) -> None:
 
 def _normalize(spark: SparkSession, args: Arguments) -> None:
     """Restate every trade's profit in USD."""
-    print(normalize.run(spark, args.trades, args.output, args.strict, args.pairs, args.parquet_log).folder)
+    columns = MINIMAL_TRADES if args.minimal else TRADES
+    print(normalize.run(spark, args.trades, args.output, args.strict, args.pairs, args.parquet_log, columns).folder)
+
+
+def _normalize_files(spark: SparkSession, args: Arguments) -> None:
+    """Restate delivered trade files in USD, setting aside those without the eleven columns that this needs."""
+    print(normalize.run_on_delivery(spark, args.files, args.output, args.strict).folder)
 
 
 def _performance(spark: SparkSession, args: Arguments) -> None:
@@ -87,6 +95,23 @@ def _risk(spark: SparkSession, args: Arguments) -> None:
     print(risk.run(spark, args.scenarios, args.output, args.strict).folder)
 
 
+def _scenario_range(spark: SparkSession, args: Arguments) -> None:
+    """Extract a range of scenario ids with its mean, best and worst profit."""
+    print(risk.run_on_range(spark, args.scenarios, args.output, args.ids).folder)
+
+
+def _open_book(spark: SparkSession, args: Arguments) -> None:
+    """Compute the value at risk of the open positions from past hourly moves."""
+    log, bars = (tables.load(spark, args.data, table) for table in ("trade_log", "price_bars"))
+    print(open_book.run(log, bars, args.output).folder)
+
+
+def _restate(spark: SparkSession, args: Arguments) -> None:
+    """Restate profit after corrections, and list the trades that they removed and added."""
+    log, issued = (tables.load(spark, args.data, table) for table in ("trade_log", "trade_corrections"))
+    print(restatement.run(log, issued, args.output).folder)
+
+
 def _trade_files(spark: SparkSession, args: Arguments) -> None:
     """Go from delivered trade files to performance per pair."""
     print(trade_files.run(spark, args.files, args.output, args.strict).folder)
@@ -94,19 +119,19 @@ def _trade_files(spark: SparkSession, args: Arguments) -> None:
 
 def _dashboard(spark: SparkSession, args: Arguments) -> None:
     """Refresh the dashboard's data model."""
-    sources = [tables.load_checked(spark, args.data, table) for table in dashboard.SOURCE_TABLES]
+    sources = [tables.load(spark, args.data, table) for table in dashboard.SOURCE_TABLES]
     print(dashboard.refresh(spark, *sources, args.output).folder)
 
 
 def _daily_profit(spark: SparkSession, args: Arguments) -> None:
     """Add newly logged trades to the table of daily profit."""
-    print(daily_profit.refresh(tables.load_checked(spark, args.data, "trade_log"), args.output).location)
+    print(daily_profit.refresh(tables.load(spark, args.data, "trade_log"), args.output).location)
 
 
 def _corrections(spark: SparkSession, args: Arguments) -> None:
     """Merge new corrections into the stored trade book, storing the log first if there is no book yet."""
-    book = corrections.open_book(tables.load_checked(spark, args.data, "trade_log"), args.output)
-    corrections.catch_up(book, tables.load_checked(spark, args.data, "trade_corrections"))
+    book = corrections.open_book(tables.load(spark, args.data, "trade_log"), args.output)
+    corrections.catch_up(book, tables.load(spark, args.data, "trade_corrections"))
     print(book.location)
 
 
@@ -162,15 +187,19 @@ def _parser() -> argparse.ArgumentParser:
     for options in normalizing:
         options.add_argument("--pairs", nargs="+", type=_usd_pair, default=SUPPORTED_PAIRS, help="the pairs to accept")
         options.add_argument("--parquet-log", action="store_true", help="write the normalized log as Parquet, not CSV")
+    normalizing[1].add_argument("--minimal", action="store_true", help="ask only for the eleven columns that are used")
     for options in (
         *normalizing,
+        command(_normalize_files, "files", "output"),
         command(_audit, "trades", "prices", "scenarios", "output"),
         command(_risk, "scenarios", "output"),
         command(_trade_files, "files", "output"),
     ):
         options.add_argument("--strict", action="store_true", help="stop on invalid rows instead of setting them aside")
     command(_performance, "normalized", "output")
-    for run in (_dashboard, _daily_profit, _corrections):
+    ranged = command(_scenario_range, "scenarios", "output")
+    ranged.add_argument("--ids", nargs=2, type=int, metavar=("FROM", "TO"), help="by default the middle half")
+    for run in (_open_book, _restate, _dashboard, _daily_profit, _corrections):
         command(run, "data", "output")
     command(_unused, "folder")
 

@@ -29,9 +29,14 @@ def hour_number(time: str) -> str:
     return f"({second_number(time)} DIV 3600)"
 
 
+def hour_at(number: str) -> str:
+    """The start of the hour with that `hour_number`."""
+    return f"({_ORIGIN} + CAST({number} AS INTERVAL HOUR))"
+
+
 def hour_start(time: str) -> str:
     """The start of the clock hour that holds `time`."""
-    return f"({_ORIGIN} + CAST({hour_number(time)} AS INTERVAL HOUR))"
+    return hour_at(hour_number(time))
 
 
 def date_of(time: str) -> str:

@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pipwise.jobs.common import BY_POSITION, write_report
 from pipwise.operators.normalization import normalization_totals, normalize_trades, pair_audit, price_trades
 from pipwise.operators.screening import screen_trades
-from pipwise.runtime import freeze, spread, together
-from pipwise.schemas import SUPPORTED_PAIRS, TRADES
-from pipwise.sources.readers import open_source
+from pipwise.runtime import cached, freeze, spread, together
+from pipwise.schemas import MINIMAL_TRADES, SUPPORTED_PAIRS, TRADES, Dataset
+from pipwise.sources.readers import open_source, read_delivery
 from pipwise.sources.releases import Release, publish
 
 NORMALIZED_LOG = "normalized_trades"
@@ -25,13 +25,15 @@ def run(
     strict: bool = False,
     pairs: Sequence[str] = SUPPORTED_PAIRS,
     parquet_log: bool = False,
+    columns: Dataset = TRADES,
 ) -> Release:
     """Publish the normalized log, its control totals, USD totals per pair and a report.
 
     Invalid trades go to the quarantine with their reasons, or stop a `strict` run. The log is CSV unless
-    `parquet_log` is set, which spares a large desk the cost of printing and parsing every number.
+    `parquet_log` is set, which spares a large desk the cost of printing and parsing every number. With
+    `MINIMAL_TRADES` as `columns`, the log needs only the eleven columns that the calculation uses.
     """
-    with open_source(spark, trade_log, TRADES).parsed_once() as log:
+    with open_source(spark, trade_log, columns).parsed_once() as log:
         screening = screen_trades(log, pairs)
         if strict:
             screening.require_clean()
@@ -45,6 +47,23 @@ def run(
     return release
 
 
+def run_on_delivery(spark: SparkSession, files: str | DataFrame, output: str, strict: bool = False) -> Release:
+    """Publish the normalized log of a folder or table of trade files, with all their columns and each trade's file.
+
+    A file needs only the eleven columns that the calculation uses. Files without them and invalid records are set
+    aside with the reason, or stop a `strict` run.
+    """
+    reading = read_delivery(spark, files, MINIMAL_TRADES, screen_trades, strict, keep_extras=True)
+    with cached(reading.screening.rows) as records, publish(spark, output) as release:
+        together(
+            spark,
+            log=lambda: release.write(NORMALIZED_LOG, normalize_trades(records)),
+            records=lambda: release.write_parquet(QUARANTINE, reading.rejected_records),
+            files=lambda: release.write_parquet("rejected_files", reading.rejected_files),
+        )
+    return release
+
+
 def _write_log(release: Release, log: DataFrame, pairs: Sequence[str], as_parquet: bool) -> None:
     if as_parquet:
         release.write_parquet(NORMALIZED_LOG, normalize_trades(log, pairs))

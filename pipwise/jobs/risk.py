@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,7 +11,7 @@ from pipwise.errors import ConstantFactorError
 from pipwise.jobs.common import BY_POSITION, write_report
 from pipwise.operators import quality, sensitivity
 from pipwise.operators.distributions import tail_histogram
-from pipwise.operators.risk import metric_rows, risk_profile
+from pipwise.operators.risk import metric_rows, middle_ids, risk_profile, scenario_kpis, slice_scenarios
 from pipwise.operators.screening import screen_scenarios
 from pipwise.plans.joins import side_by_side
 from pipwise.runtime import cached, freeze, together
@@ -59,6 +60,19 @@ def run(spark: SparkSession, scenarios: str, output: str, strict: bool = False)
     return release
 
 
+def run_on_range(spark: SparkSession, scenarios: str, output: str, ids: Sequence[int] | None = None) -> Release:
+    """Publish the valid `scenarios` from one id to another, both included, and their mean, best and worst profit.
+
+    Without `ids` the range is the middle half of all ids. It reaches the scan, so a narrow one reads little.
+    """
+    stored = open_source(spark, scenarios, SCENARIOS).typed
+    from_id, to_id = ids or middle_ids(stored)
+    with publish(spark, output) as release:
+        chosen = release.write_parquet("scenarios", slice_scenarios(screen_scenarios(stored).accepted, from_id, to_id))
+        release.write_small("scenario_kpis", scenario_kpis(chosen, {"chosen": (from_id, to_id)}), decimals=DECIMALS)
+    return release
+
+
 def _write_sensitivity(release: Release, scenarios: DataFrame, strict: bool) -> None:
     try:
         factors = sensitivity.stress_sensitivity(scenarios, strict=True)

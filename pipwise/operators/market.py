@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 from pipwise.functions import pnl
 from pipwise.functions.ids import id_bit, id_word
 from pipwise.functions.measures import PRICE_MEASURES, trade_measures
-from pipwise.functions.sql import aggregate, all_of, extend, literal, one_of
+from pipwise.functions.regression import LineFit
+from pipwise.functions.sql import aggregate, extend, literal, one_of
 from pipwise.functions.times import date_of, hour_number, hours_between
-from pipwise.operators.normalization import with_clean_labels
-from pipwise.operators.screening import trade_checks
+from pipwise.operators.normalization import positions
 from pipwise.plans.blocks import Blocks
 from pipwise.plans.joins import as_of_join, join_lookup, side_by_side, stack
 from pipwise.plans.quantiles import MEDIAN, quantiles
@@ -31,6 +31,9 @@ PRICE_ORDER = ("pair_name", "bar_time", "feed_id", "received_at", "close_price")
 # A median of fewer quotes can't tell which of them is off.
 MIN_QUOTES = 3
 
+# Of several statements of a close, the latest to arrive counts, and then the highest.
+_LATEST_CLOSE = "max(struct(received_at, close_price)).close_price"
+
 _SATURDAY = 5
 
 
@@ -76,7 +79,7 @@ def _in_time_order(bars: DataFrame) -> Blocks:
 def daily_bars(bars: DataFrame) -> DataFrame:
     """Daily bars per series, from the latest statement of each hour."""
     latest = "max(struct(received_at, close_price, open_price, high_price, low_price, volume))"
-    hours = _in_time_order(bars).collapse({"bar": latest}).rows
+    hours = aggregate(bars, [*SERIES, "bar_time"], {"bar": latest})
     return aggregate(
         extend(hours, {"bar_date": date_of("bar_time")}),
         [*SERIES, "bar_date"],
@@ -151,7 +154,7 @@ def feed_divergence(bars: DataFrame, outlier_bps: float = 50) -> DataFrame:
 def close_series(bars: DataFrame) -> Blocks:
     """Each series' positive closes in time order, one per bar time: the latest to arrive, then the highest."""
     quotes = bars.filter("close_price > 0").select(*SERIES, "bar_time", "received_at", "close_price")
-    return _in_time_order(quotes).collapse({"close_price": "max(struct(received_at, close_price)).close_price"})
+    return _in_time_order(quotes).collapse({"close_price": _LATEST_CLOSE})
 
 
 def bar_return(series: Blocks) -> str:
@@ -171,9 +174,28 @@ def rolling_volatility(bars: DataFrame, window: int = 24) -> DataFrame:
     return with_lookback(series, window, add_volatility)
 
 
+def hourly_returns(bars: DataFrame, by: Sequence[str] = SERIES) -> DataFrame:
+    """The `hourly_return` of each positive close that has one exactly an hour before it, honouring restatements.
+
+    Restatements are combined first, so the join meets one row per key on either side.
+    """
+    closes = aggregate(bars.filter("close_price > 0"), [*by, "bar_time"], {"close_price": _LATEST_CLOSE})
+    earlier = closes.selectExpr(*by, f"bar_time + {BAR_LENGTH} AS bar_time", "close_price AS earlier_close")
+    steps = closes.join(earlier, [*by, "bar_time"])
+    return steps.selectExpr(*by, "bar_time", "close_price / earlier_close - 1 AS hourly_return")
+
+
+def return_correlation(bars: DataFrame) -> DataFrame:
+    """Within each feed, the correlation of the hourly returns of every two pairs, over the hours that both have."""
+    returns, hour = hourly_returns(bars), ["feed_id", "bar_time"]
+    one, other = (returns.selectExpr(*hour, f"pair_name AS pair_{s}", f"hourly_return AS return_{s}") for s in "ab")
+    measures = {"common_hours": "count(*)", "correlation": LineFit.of("return_a", "return_b").correlation}
+    return aggregate(one.join(other, hour).filter("pair_a < pair_b"), ["feed_id", "pair_a", "pair_b"], measures)
+
+
 def trade_market_prices(trades: DataFrame, bars: DataFrame, pairs: Sequence[str] = SUPPORTED_PAIRS) -> DataFrame:
     """Each exit price beside the close of the newest bar that had finished by then, and their distance in pips."""
-    newest = {"market_close": "max(struct(received_at, close_price)).close_price"}
+    newest = {"market_close": _LATEST_CLOSE}
     closes = aggregate(bars.filter(one_of("pair_name", pairs)), ["pair_name", "bar_time"], newest).selectExpr(
         "pair_name", f"bar_time + {BAR_LENGTH} AS finished_at", "bar_time AS market_bar_time", "market_close"
     )
@@ -182,17 +204,20 @@ def trade_market_prices(trades: DataFrame, bars: DataFrame, pairs: Sequence[str]
     return extend(matched, {"deviation_pips": pnl.pnl_pips("exit_price - market_close", pnl.pip_size())})
 
 
-def open_trades(log: DataFrame, pairs: Sequence[str] = SUPPORTED_PAIRS) -> DataFrame:
-    """The raw log's open trades whose id was never logged as closed. They need no exit price to be valid."""
-    checks = [check for column, check in trade_checks(pairs).items() if column != "exit_price"]
-    log, bit = extend(log, {"_word": id_word("trade_id")}), id_bit("trade_id")
-    candidates = with_clean_labels(log.filter(all_of(["is_open", *checks])), pairs)
+def never_closed(rows: DataFrame, log: DataFrame) -> DataFrame:
+    """Those `rows` of the raw `log` that are open, and whose id was never logged as closed. Null ids match nothing."""
+    word, bit = {"_word": id_word("trade_id")}, id_bit("trade_id")
     both_states = f"bit_or(IF(is_open, {bit}, 0L)) & bit_or(IF(NOT is_open, {bit}, 0L))"
-    closed_since = aggregate(log, ["_word"], {"_closed": both_states}).filter("_closed != 0")
-    marked = join_lookup(candidates, closed_since, ["_word"], "left")
+    closed_since = aggregate(extend(log, word), ["_word"], {"_closed": both_states}).filter("_closed != 0")
+    marked = join_lookup(extend(rows.filter("is_open"), word), closed_since, ["_word"], "left")
     return marked.filter(f"coalesce(_closed & {bit}, 0) = 0").drop("_word", "_closed")
 
 
+def open_trades(log: DataFrame, pairs: Sequence[str] = SUPPORTED_PAIRS) -> DataFrame:
+    """The raw log's trades that are `never_closed`. They need no exit price to be valid."""
+    return never_closed(positions(log, ["entry_price", "commission"], pairs), log)
+
+
 def open_trade_valuation(log: DataFrame, bars: DataFrame, pairs: Sequence[str] = SUPPORTED_PAIRS) -> DataFrame:
     """What each open trade would net in USD at its pair's newest positive close. One price per pair is broadcast."""
     quotes = bars.filter(f"{one_of('pair_name', pairs)} AND close_price > 0")

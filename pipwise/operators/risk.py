@@ -7,7 +7,7 @@ stated as amounts that are never negative.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from fractions import Fraction
 
 from pyspark.sql import DataFrame
@@ -146,6 +146,16 @@ def value_at_risk(scenarios: DataFrame, pnls: Sequence[str], levels: Sequence[fl
     return _tail_rows(tails.withColumnRenamed("column_name", "pnl_column"), "value", levels, ["pnl_column"])
 
 
+def book_risk(scenarios: DataFrame, books: Mapping[str, str], levels: Sequence[float] = LEVELS) -> DataFrame:
+    """One row per named profit column: its scenarios, its worst, and VaR and CVaR at each level; none without rows."""
+    tails = column_quantiles(scenarios, books, {"worst": Fraction(0)} | _tail_probabilities(levels))
+    figures = {"book": "column_name", "scenarios": "value_count", "worst_pnl_usd": "worst.cutoff"}
+    for level in levels:
+        figures[level_column("var", level)] = as_loss(f"{_tail(level)}.cutoff")
+        figures[level_column("cvar", level)] = as_loss(_tail_mean(level, "value"))
+    return tails.filter("value_count > 0").selectExpr(*named(figures))
+
+
 def tail_scenarios(
     scenarios: DataFrame, pnl: str = PORTFOLIO, level: float = 95, by: Sequence[str] = (), inner_level: float = 99
 ) -> DataFrame:
@@ -209,11 +219,17 @@ def _has_id_in(from_id: int | None, to_id: int | None) -> str:
     return f"scenario_id >= {literal(from_id)} AND scenario_id <= {literal(to_id)}"
 
 
-def slice_scenarios(scenarios: DataFrame, from_id: int, to_id: int) -> DataFrame:
+def slice_scenarios(scenarios: DataFrame, from_id: int | None, to_id: int | None) -> DataFrame:
     """The scenarios with an id from `from_id` to `to_id`, both included. The range reaches the scan."""
     return scenarios.filter(_has_id_in(from_id, to_id))
 
 
+def middle_ids(scenarios: DataFrame) -> tuple[int | None, int | None]:
+    """The middle half of the range of scenario ids; without ids its ends are None."""
+    low, high = id_halves(scenarios)["all"]
+    return (None, None) if low is None else (low + (high - low) // 4, high - (high - low) // 4)
+
+
 def id_halves(scenarios: DataFrame) -> dict[str, tuple[int | None, int | None]]:
     """The whole range of scenario ids and its lower and upper half; without ids their ends are None."""
     low, high = scenarios.selectExpr("min(scenario_id)", "max(scenario_id)").collect()[0]
@@ -226,7 +242,7 @@ def id_halves(scenarios: DataFrame) -> dict[str, tuple[int | None, int | None]]:
 def scenario_kpis(
     scenarios: DataFrame, ranges: dict[str, tuple[int | None, int | None]], pnl: str = PORTFOLIO
 ) -> DataFrame:
-    """Mean, maximum and minimum profit in each named range of scenario ids, all in one scan."""
+    """Mean, maximum and minimum profit in each named range of scenario ids, in one scan that the ranges reach."""
     lines = []
     for name, (from_id, to_id) in ranges.items():
         chosen = f"IF({_has_id_in(from_id, to_id)}, {pnl}, NULL)"
@@ -241,7 +257,8 @@ def scenario_kpis(
                 "min_pnl_usd": f"min({chosen})",
             }
         )
-    return aggregate_rows(scenarios, [], lines).filter("to_id IS NOT NULL")
+    in_any = " OR ".join(f"({_has_id_in(*ends)})" for ends in ranges.values())
+    return aggregate_rows(scenarios.filter(in_any), [], lines).filter("to_id IS NOT NULL")
 
 
 def _daily_profit(trades: DataFrame, by: Sequence[str]) -> DataFrame:

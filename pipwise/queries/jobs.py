@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from pipwise.jobs import (
@@ -11,7 +13,9 @@ from pipwise.jobs import (
     daily_profit,
     dashboard,
     normalize,
+    open_book,
     performance,
+    restatement,
     risk,
     trade_files,
 )
@@ -21,7 +25,7 @@ from pipwise.operators import reporting
 from pipwise.operators.normalization import normalize_trades
 from pipwise.operators.versions import standing_trades
 from pipwise.runtime import scratch_folder, spread
-from pipwise.schemas import NORMALIZED_TRADES
+from pipwise.schemas import MINIMAL_TRADES, NORMALIZED_TRADES, USD_AMOUNTS
 from pipwise.sources import csv_tables, tables
 
 
@@ -36,6 +40,14 @@ def normalize_trades_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return release.tables[normalize.NORMALIZED_LOG]
 
 
+def normalize_minimal_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish in USD the trades of all delivered files that have the eleven columns that the calculation needs."""
+    files = tables.load(spark, data_dir, "source_files")
+    log = normalize.run_on_delivery(spark, files, scratch_folder(spark, "minimal")).tables[normalize.NORMALIZED_LOG]
+    terms = (name for name in MINIMAL_TRADES.types if name not in ("pnl", "pnl_pips", "commission"))
+    return log.select("file_id", *terms, "original_pnl", "original_pnl_pips", "corrected_pnl_pips", *USD_AMOUNTS)
+
+
 def rejected_trades(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the trades that normalization refuses, and list them with the columns at fault."""
     release = normalize.quarantine(spark, tables.location(data_dir, "trade_log"), scratch_folder(spark, "quarantine"))
@@ -68,6 +80,24 @@ def scenario_risk_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return release.tables["risk_metrics"]
 
 
+def slice_scenarios(spark: SparkSession, data_dir: str, ids: Sequence[int] | None = None) -> DataFrame:
+    """Publish and return the scenarios in a range of ids, by default the middle half, with their key figures."""
+    source = tables.location(data_dir, "risk_scenarios")
+    return risk.run_on_range(spark, source, scratch_folder(spark, "range"), ids).tables["scenarios"]
+
+
+def open_book_risk_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish and return the value at risk of the open positions under every past hourly move."""
+    log, bars = (tables.load(spark, data_dir, table) for table in ("trade_log", "price_bars"))
+    return open_book.run(log, bars, scratch_folder(spark, "open-book")).tables[open_book.RISK_TABLE]
+
+
+def profit_restatement_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish and return the profit per strategy, pair and month before and after corrections."""
+    log, issued = (tables.load(spark, data_dir, table) for table in ("trade_log", "trade_corrections"))
+    return restatement.run(log, issued, scratch_folder(spark, "restatement")).tables[restatement.RESTATED_PROFIT]
+
+
 def full_analysis_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run all four stages and return control totals read back from their files."""
     output = scratch_folder(spark, "analysis")

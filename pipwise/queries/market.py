@@ -7,7 +7,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pipwise.operators import market
+from pipwise.operators import exposure, market
 from pipwise.operators.screening import screen_bars
 from pipwise.sources import tables
 
@@ -66,6 +66,16 @@ def rolling_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
     return market.rolling_volatility(tables.bars(spark, data_dir))
 
 
+def pair_return_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which pairs move together: the correlation of their hourly returns within each feed."""
+    return market.return_correlation(tables.bars(spark, data_dir))
+
+
+def hourly_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much the book held long and short in each pair, in USD, at every full hour."""
+    return exposure.hourly_exposure(tables.load(spark, data_dir, "trade_log"))
+
+
 def trade_market_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each trade's exit price against the last finished market bar."""
     return market.trade_market_prices(tables.trades(spark, data_dir), tables.bars(spark, data_dir))

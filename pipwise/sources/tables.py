@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from pipwise import filesystem
+from pipwise.functions.sql import named
+from pipwise.functions.times import utc_time
 from pipwise.operators.cleaning import require_columns
 from pipwise.operators.normalization import price_trades
 from pipwise.operators.screening import screen_scenarios, usable_bars
@@ -20,16 +23,12 @@ def location(data_dir: str, table: str) -> str:
 
 
 def load(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """A table under its declared schema, which saves reading a footer up front."""
-    return spark.read.schema(TABLE_SCHEMAS[table]).parquet(location(data_dir, table))
-
-
-def load_checked(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """`load`, but stop if the table or one of its columns is absent. `load` would read such a column as nulls."""
+    """A table under its declared schema. Stops if the table or one of its columns is absent."""
     place = filesystem.require(spark, location(data_dir, table))
-    rows = load(spark, data_dir, table)
-    require_columns(spark.read.parquet(place), rows.columns, place)
-    return rows
+    stored, declared = spark.read.parquet(place), StructType.fromDDL(TABLE_SCHEMAS[table])
+    typed = {field.name: f"CAST({field.name} AS {field.dataType.simpleString()})" for field in declared}
+    zoned = {name: utc_time(name) for name, dtype in stored.dtypes if name in typed and dtype == "timestamp"}
+    return require_columns(stored, typed, place).selectExpr(*named(typed | zoned))
 
 
 def as_stored(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:

@@ -15,11 +15,11 @@ from pipwise.errors import (
 from pipwise.jobs import analysis, audit, dashboard, normalize, performance, risk, trade_files
 from pipwise.jobs.common import Inputs
 from pipwise.queries import jobs
-from pipwise.schemas import PRICES, SCENARIOS, TRADES
+from pipwise.schemas import MINIMAL_TRADES, PRICES, SCENARIOS, SUPPORTED_PAIRS, TRADES
 from pipwise.sources.csv_tables import screen_normalized
 from pipwise.sources.releases import latest, publish
 from tests.helpers import only, plan_of, read_csv_folder, run_sql, tuples
-from tests.made_up import bar, csv_text, frame, scenario, trade, write_file
+from tests.made_up import bar, csv_text, frame, scenario, trade, write_file, write_folder
 
 TRADE_ROWS = [
     trade(1, 10, minute=3, strategy_name="Grid, wide"),
@@ -120,6 +120,77 @@ def test_a_parquet_log_with_other_pairs_reaches_the_performance_job(spark, tmp_p
         cli.main(["normalize", *options, "EUR/GBP"])
 
 
+def test_recomputed_profit_replaces_that_of_an_earlier_export(spark, tmp_path):
+    stale = {"NetPnL_USD": -999, "grosspnl_usd": -1}
+    row = trade(entry_price=1.0, exit_price=1.5, position_size=100.0, commission=2.0) | stale
+    inputs = write_csv_inputs(tmp_path)
+    Path(inputs.trades).write_text(csv_text(TRADES, [row], [*stale, *TRADES.headers]))
+    releases = analysis.run(spark, inputs, str(tmp_path / "out"))
+    summary = read_csv_folder(releases["performance"].location("performance_summary")).iloc[0]
+    assert (summary.TotalGrossPnL_USD, summary.TotalNetPnL_USD, summary.WinningTrades) == (50, 48, 1)
+    once = releases["normalize"].location(normalize.NORMALIZED_LOG)
+    twice = normalize.run(spark, once, str(tmp_path / "again")).location(normalize.NORMALIZED_LOG)
+    assert read_csv_folder(twice).equals(read_csv_folder(once))
+
+
+def test_a_log_of_eleven_columns_is_enough_on_request(spark, tmp_path):
+    source, output = str(tmp_path / "log.parquet"), str(tmp_path / "out")
+    frame(spark, "trade_log", [trade(1, 7)]).select(*MINIMAL_TRADES.required).write.parquet(source)
+    assert cli.main(["normalize", "--trades", source, "--output", output]) == 1
+    assert cli.main(["normalize", "--trades", source, "--output", output, "--minimal"]) == 0
+    log = screen_normalized(spark, latest(spark, output).location(normalize.NORMALIZED_LOG)).accepted
+    assert tuples(log, "strategy_name", "net_pnl_usd") == [(None, 7)]
+
+
+def test_delivered_files_need_eleven_columns_and_keep_the_others(spark, tmp_path):
+    eleven, extras = list(MINIMAL_TRADES.required), {"Desk": "north", "NetPnL_USD": -999, "FileID": 77}
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in/a.csv").write_text(csv_text(TRADES, [trade(1, 7) | extras, trade(2, pnl="?")], [*eleven, *extras]))
+    (tmp_path / "in/b.csv").write_text(csv_text(TRADES, [trade(3)], eleven[:-1]))
+    options = ["normalize-files", "--files", str(tmp_path / "in"), "--output", str(tmp_path / "out")]
+    assert (cli.main([*options, "--strict"]), cli.main(options)) == (1, 0)
+    release = latest(spark, str(tmp_path / "out"))
+    (row,) = read_csv_folder(release.location(normalize.NORMALIZED_LOG)).to_dict("records")
+    assert [row[name] for name in extras] == ["north", 7, 1]
+    assert tuples(spark.read.parquet(release.location("rejected_files")), "missing_columns") == [("Commission",)]
+    assert tuples(spark.read.parquet(release.location("rejected_trades")), "failed_columns") == [("pnl",)]
+
+
+def test_a_range_of_scenarios_is_published_with_its_key_figures(spark, tmp_path):
+    options = ["--scenarios", write_csv_inputs(tmp_path).scenarios, "--output", str(tmp_path / "out")]
+    assert cli.main(["scenario-range", *options, "--ids", "0", "3"]) == 0
+    figures = read_csv_folder(latest(spark, str(tmp_path / "out")).location("scenario_kpis"))
+    assert list(figures.iloc[0]) == ["chosen", 0, 3, 3, -100, -60, -140]
+
+
+def test_a_restatement_lists_what_each_correction_removed_and_added(spark, tmp_path):
+    def correction(number, trade_id, net=0, **changes):
+        return trade(trade_id, net, correction_id=number, is_cancelled=False) | changes
+
+    log = [trade(1, 10), trade(1, 10), trade(2, 5), trade(3, 4), trade(None, 1)]
+    issued = [correction(2, 1, 7), correction(2, 1, 7), correction(1, 1, 99), correction(3, 2, is_cancelled=True)]
+    issued += [correction(4, 3, direction="?"), correction(5, 9, 100)]
+    data = write_folder(tmp_path, trade_log=log, trade_corrections=issued)
+    assert cli.main(["restate", "--data", data, "--output", str(tmp_path / "out")]) == 0
+    release = latest(spark, str(tmp_path / "out"))
+    assert list(read_csv_folder(release.location("restated_profit")).iloc[0])[3:] == [5, 30, 4, 29, 2, 107, 3, 108]
+    changes = tuples(spark.read.parquet(release.location("changed_trades")).distinct(), "change", "correction_id")
+    assert changes == [("ADDED", 2), ("ADDED", 5), ("REMOVED", 2), ("REMOVED", 3), ("REMOVED", 4)]
+
+
+def test_the_open_book_meets_the_hours_in_which_all_pairs_moved(spark, tmp_path):
+    log = [trade(1, is_open=True, position_size=8.0), trade(2, is_open=True), trade(2)]
+    log += [trade(3, is_open=True, pair_name="usd/jpy", direction="SHORT", position_size=6.0, entry_price=None)]
+    bars = [bar(hour, close, pair_name=pair) for pair in SUPPORTED_PAIRS for hour, close in enumerate([2, 4, 2])]
+    data = write_folder(tmp_path, trade_log=log, price_bars=[*bars, bar(3, 10)])
+    assert cli.main(["open-book", "--data", data, "--output", str(tmp_path / "out")]) == 0
+    location = latest(spark, str(tmp_path / "out")).location
+    assert list(read_csv_folder(location("open_positions")).OpenPosition) == [0, 8, 0, 0, -6]
+    assert list(read_csv_folder(location("scenario_profits")).PortfolioPnL) == [80 - 3, -40 + 6]
+    portfolio = read_csv_folder(location("open_book_risk")).set_index("Book").loc["Portfolio"]
+    assert list(portfolio) == pytest.approx([2, -34, 28.45, 34, 32.89, 34])
+
+
 def test_strict_jobs_stop_and_publish_nothing(spark, tmp_path):
     inputs, output = write_csv_inputs(tmp_path), str(tmp_path / "out")
     for job, source in [
