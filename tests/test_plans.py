@@ -3,6 +3,7 @@
 import random
 import re
 from fractions import Fraction
+from unittest.mock import Mock
 
 import numpy as np
 import pandas as pd
@@ -13,15 +14,18 @@ from hypothesis import settings as hypothesis_settings
 from hypothesis import strategies as st
 
 from pipwise.jobs.performance import EQUITY_CURVE, write_equity_curve
-from pipwise.operators import equity, market, performance
+from pipwise.operators import equity, market, performance, risk
 from pipwise.operators.ranking import compare_groups, rank_groups
 from pipwise.plans import selection
-from pipwise.plans.blocks import BLOCK, MAX_BLOCK_ROWS, MAX_BLOCKS, MIN_BLOCK_ROWS, Blocks, nulls_last
+from pipwise.plans.blocks import BLOCK, MAX_BLOCK_ROWS, MIN_BLOCK_ROWS, PLAN_BLOCKS, Blocks, nulls_last, sample_share
 from pipwise.plans.joins import as_of_join, join_lookup, side_by_side, with_group_values
 from pipwise.plans.quantiles import quantiles
 from pipwise.plans.scans import number_rows, ranked, running_totals, summarize_path, with_lookback
+from pipwise.queries import files as file_queries
 from pipwise.queries import market as market_queries
+from pipwise.runtime import estimated_rows
 from pipwise.sources import tables
+from pipwise.sources.csv_tables import write_table
 from pipwise.sources.releases import publish
 from tests.helpers import only, plan_of, read_csv_folder, settings, tuples
 from tests.made_up import bar, frame
@@ -42,8 +46,10 @@ def in_order(df):
     return df.toPandas().fillna({"book": ""}).sort_values("time").groupby("book")
 
 
-def test_running_totals_equal_a_sequential_pass(strained):
-    blocks = Blocks.split(skewed_series(strained), ["time"], ["book"])
+@pytest.mark.parametrize("limits", [{}, {PLAN_BLOCKS.key: 4, MAX_BLOCK_ROWS.key: 20}], ids=["one level", "two levels"])
+def test_running_totals_equal_a_sequential_pass(strained, limits):
+    with settings(strained, limits):
+        blocks = Blocks.split(skewed_series(strained), ["time"], ["book"])
     assert blocks.is_split
     for _, rows in in_order(running_totals(blocks, "amount")):
         total = peak = peak_step = 0
@@ -113,6 +119,45 @@ def test_no_block_holds_a_large_share(spark, monkeypatch, time, cores):
     assert found["largest"] < rows / 20
 
 
+def test_the_sample_does_not_grow_with_the_input(spark, desk_dir):
+    def drawn(rows):
+        return rows * sample_share(spark, rows, per_core=64)
+
+    assert drawn(1e8) == pytest.approx(drawn(1e7), rel=0.6)
+    assert drawn(1e13) == pytest.approx(drawn(1e11)) == 64 * PLAN_BLOCKS.default
+    trades = tables.trades(spark, desk_dir)
+    assert 0.5 < estimated_rows(trades) / trades.count() < 2
+
+
+@pytest.mark.parametrize("time", ["id", "IF(id % 3 = 0, 7, id)"], ids=["distinct keys", "hot copies"])
+def test_the_number_of_blocks_follows_the_rows(spark, time):
+    counts = []
+    with settings(spark, {PLAN_BLOCKS.key: 4, MIN_BLOCK_ROWS.key: 64, MAX_BLOCK_ROWS.key: 1000}):
+        for rows in (6_000, 192_000):
+            blocks = Blocks.split(spark.range(rows).selectExpr(f"{time} AS time"), ["time"])
+            assert max(size for _, size in tuples(blocks.rows.groupBy(BLOCK).count())) <= 1000
+            counts.append(blocks.count)
+    assert counts == [16, 512]
+
+
+def test_a_cut_groups_median_and_measures_take_three_passes(strained):
+    rows_read = strained.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(batch.num_rows)
+            yield batch
+
+    rows = skewed_series(strained)
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr("pipwise.plans.blocks.estimated_rows", lambda df: 600)
+        middle, mean = {"middle": Fraction(1, 2)}, {"mean": "avg(time)"}
+        found = quantiles(rows.mapInArrow(counted, rows.schema), "time", middle, ["book"], measures=mean)
+    wanted = in_order(rows).time.agg(["median", "mean"])
+    assert tuples(found.fillna(""), "book", "middle.cutoff", "mean") == list(wanted.itertuples(name=None))
+    assert rows_read.value == 3 * 600
+
+
 def test_short_series_are_left_whole(spark):
     df = spark.range(100_000).selectExpr("id % 500 AS book", "id AS time")
     assert not Blocks.split(df, ["time"], ["book"]).is_split
@@ -124,7 +169,7 @@ def test_the_deepest_search_is_still_compiled_by_the_jvm(spark, desk_dir):
         blocks = Blocks.split(trades, [*equity.TRADE_ORDER, "copy"], keep_ties=True)
         last = blocks.rows.selectExpr(f"max({BLOCK}) AS block")
         method_sizes = [int(size) for size in re.findall(r"maxMethodCodeSize:(\d+)", plan_of(last, "codegen"))]
-        assert 2 ** only(last)["block"].bit_length() == MAX_BLOCKS
+        assert 2 ** only(last)["block"].bit_length() == blocks.count > 2**15
     assert 0 < max(method_sizes) < 8000
 
 
@@ -208,6 +253,18 @@ def test_market_filters_reach_the_scans(spark, desk_dir):
         assert pushed in plan
 
 
+def test_scenario_ranges_reach_the_scan(spark, desk_dir):
+    scenarios = tables.scenarios(spark, desk_dir)
+    for result in (risk.slice_scenarios(scenarios, 5, 9), risk.scenario_kpis(scenarios, {"few": (5, 9)})):
+        assert "GreaterThanOrEqual(scenario_id,5)" in plan_of(result)
+
+
+def test_daily_bars_and_type_violations_take_one_scan_and_no_sample(spark, desk_dir, monkeypatch):
+    monkeypatch.delattr(Blocks, "split")
+    for query in (market_queries.daily_price_bars, file_queries.type_violations):
+        assert plan_of(query(spark, desk_dir), "simple").count("FileScan") == 1
+
+
 def test_extreme_trades_are_cut_down_before_the_shuffle(spark, desk_dir):
     assert "5, Partial" in plan_of(performance.extreme_trades(tables.trades(spark, desk_dir), ["strategy_name"]))
 
@@ -256,10 +313,11 @@ def test_selected_percentiles_equal_a_full_sort(spark, monkeypatch, divisions):
             assert (percentile.cutoff, *percentile.sums) == wanted
 
 
-def test_the_equity_curve_is_written_in_order_without_another_shuffle(strained, awkward_dir, tmp_path):
-    trades = tables.trades(strained, awkward_dir)
+def test_the_equity_curve_is_written_in_order_without_another_shuffle(strained, awkward_dir, tmp_path, monkeypatch):
+    trades, writes = tables.trades(strained, awkward_dir), Mock(wraps=write_table)
+    monkeypatch.setattr("pipwise.sources.releases.write_table", writes)
     with publish(strained, str(tmp_path)) as release:
         write_equity_curve(release, trades)
-    assert "rangepartitioning" not in plan_of(release.tables[EQUITY_CURVE])
+    assert "rangepartitioning" not in plan_of(writes.call_args.args[0])
     assert len(list(tmp_path.rglob("*.csv"))) > 2
     assert list(read_csv_folder(release.location(EQUITY_CURVE)).TradeNumber) == list(range(trades.count() + 1))

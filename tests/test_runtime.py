@@ -5,8 +5,9 @@ from unittest.mock import Mock
 
 import pytest
 
+from pipwise import filesystem
 from pipwise.errors import PipwiseError
-from pipwise.runtime import CHECKPOINT_SETTING, cores, scratch_folder, shared_folder, together
+from pipwise.runtime import CHECKPOINT_SETTING, cores, scratch_folder, shared_folder, staging, together
 from tests.helpers import settings
 
 
@@ -51,6 +52,14 @@ def test_scratch_folders_are_new_and_shared(spark):
     assert first.startswith(spark.sparkContext.getCheckpointDir())
 
 
+def test_staged_tables_are_gone_after_their_block_even_if_it_fails(spark):
+    with pytest.raises(ZeroDivisionError), staging(spark, "steps") as stage:
+        assert stage(spark.range(3)).count() == 3
+        assert filesystem.names_in(spark, shared_folder(spark), "steps")
+        raise ZeroDivisionError
+    assert not filesystem.names_in(spark, shared_folder(spark), "steps")
+
+
 def test_a_failing_step_waits_for_the_others(spark):
     finished = []
     with pytest.raises(ZeroDivisionError):

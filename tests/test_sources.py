@@ -10,7 +10,9 @@ from pyspark.errors import PySparkException
 from pipwise.errors import InvalidDataError, MissingColumnsError, MissingSourceError
 from pipwise.functions.sql import extend
 from pipwise.operators.cleaning import clean_headers, coerce_types, missing_columns
-from pipwise.schemas import PRICES, SCENARIOS, TRADES
+from pipwise.operators.quality import type_violations
+from pipwise.queries.performance import pair_performance
+from pipwise.schemas import NORMALIZED_TRADES, PRICES, SCENARIOS, TRADES
 from pipwise.sources import csv_tables, readers, tables
 from tests import made_up
 from tests.helpers import read_csv_folder, settings, tuples
@@ -50,6 +52,11 @@ def test_malformed_cells_can_be_made_to_fail(spark):
         coerce_types(texts(spark, "tbd"), {"cell": "double"}, "raise").collect()
 
 
+def test_missing_and_malformed_cells_are_counted_apart(spark):
+    converted = coerce_types(texts(spark, "1", "NA", None, "tbd"), {"cell": "double"})
+    assert tuples(type_violations(converted, {"cell": "Cell"})) == [("Cell", 4, 2, 1, "FAILED")]
+
+
 def test_headers_are_trimmed_and_the_first_of_two_counts(spark):
     df = clean_headers(spark.sql("SELECT 1, 2, 3").toDF(" TradeID\t", "TradeID", "Desk "), TRADES.headers)
     assert df.columns == ["trade_id", "trade_id_2", "Desk"]
@@ -61,11 +68,10 @@ def test_headers_are_trimmed_and_the_first_of_two_counts(spark):
     [(TRADES, readers.read_trades), (PRICES, readers.read_prices), (SCENARIOS, readers.read_scenarios)],
 )
 def test_a_folder_reads_like_a_table_of_the_same_files(strained, tmp_path, dataset, read):
-    """Lines of only spaces are left out: in a folder, Spark's CSV reader skips them."""
     delivered = [file for file in made_up.awkward_tables()["source_files"] if file["dataset_name"] == dataset.name][:11]
     files = []
     for number, file in enumerate(delivered, start=1):
-        text = (file["csv_text"] or "").replace("\n \n", "\n")
+        text = file["csv_text"] or ""
         files.append(file | {"file_id": number, "file_name": f"day {number:02d}+.csv", "csv_text": text})
         (tmp_path / files[-1]["file_name"]).write_bytes(text.encode())
     from_folder, from_table = read(strained, str(tmp_path)), read(strained, frame(strained, "source_files", files))
@@ -83,13 +89,39 @@ def test_one_large_file_is_read_by_many_tasks(spark, tmp_path):
     assert len({task for _, task in rows}) > 4
 
 
+def test_a_header_is_found_behind_splits_of_empty_lines(spark, tmp_path):
+    (tmp_path / "log.csv").write_text("\r\n" * 5000 + csv_text(TRADES, [trade(1), trade(2)]))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": 2048}):
+        assert tuples(readers.read_trades(spark, str(tmp_path), strict=True).rows, "trade_id") == [(1,), (2,)]
+
+
+def test_files_that_spark_hides_are_reported(spark, tmp_path):
+    for name in ("log.csv", "_late 100%.csv", "march/.draft.CSV", "_temporary/_part.csv", "_SUCCESS"):
+        (tmp_path / name).parent.mkdir(exist_ok=True)
+        (tmp_path / name).write_text(csv_text(TRADES, [trade()]))
+    reading = readers.read_trades(spark, str(tmp_path))
+    assert reading.rows.count() == 1
+    assert tuples(reading.rejected_files, "file_name") == [(".draft.CSV",), ("_late 100%.csv",)]
+    with pytest.raises(MissingColumnsError, match="starts with an underscore"):
+        readers.open_source(spark, str(tmp_path / "_late 100%.csv"), TRADES)
+
+
+def test_files_may_have_thousands_of_different_extra_columns(spark, tmp_path):
+    for sender in range(3):
+        extras = {f"Note{sender}x{number}": f"n{number}" for number in range(700)}
+        (tmp_path / f"{sender}.csv").write_text(csv_text(TRADES, [trade(sender) | extras], [*extras, *TRADES.headers]))
+    typed = readers.open_source(spark, str(tmp_path), TRADES).typed
+    assert len(typed.columns) > 2115
+    assert tuples(typed, "trade_id", "Note1x699") == [(0, None), (1, "n699"), (2, None)]
+
+
 def test_bad_files_and_records_are_set_aside_or_stop_a_strict_reader(spark):
     garbled = made_up.delivered(1, csv_text(PRICES, [bar(0), bar(1, volume="3k", bar_time=None)]), "prices")
     incomplete = made_up.delivered(2, "DateTime,PairName,Open,High,Low\n", "prices")
     reading = readers.read_prices(spark, frame(spark, "source_files", [garbled, incomplete]))
     assert reading.rows.count() == 1
     assert tuples(reading.rejected_records, "file_id", "volume", "failed_columns") == [(1, "3k", "bar_time,volume")]
-    assert tuples(reading.rejected_files) == [(2, "file2.csv", "Close,Volume")]
+    assert tuples(reading.rejected_files) == [(2, "file2.csv", "Close,Volume", "lacks the columns Close,Volume")]
     with pytest.raises(InvalidDataError, match="bar_time,volume"):
         readers.read_prices(spark, frame(spark, "source_files", [garbled]), strict=True)
     with pytest.raises(MissingColumnsError, match="Close,Volume"):
@@ -106,12 +138,15 @@ def test_absent_inputs_and_columns_are_errors(spark, tmp_path):
         readers.open_source(spark, str(tmp_path / "bars"), TRADES)
 
 
-def test_a_checked_table_needs_all_its_columns(spark, tmp_path):
+def test_a_table_needs_all_its_columns(spark, tmp_path):
     made_up.write_file(tmp_path / "trade_corrections.parquet", "trade_log", [trade()])
     with pytest.raises(MissingSourceError):
-        tables.load_checked(spark, str(tmp_path), "trade_log")
+        tables.load(spark, str(tmp_path), "trade_log")
     with pytest.raises(MissingColumnsError, match="correction_id, is_cancelled"):
-        tables.load_checked(spark, str(tmp_path), "trade_corrections")
+        tables.load(spark, str(tmp_path), "trade_corrections")
+    frame(spark, "trade_log", [trade()]).drop("commission").write.parquet(str(tmp_path / "trade_log.parquet"))
+    with pytest.raises(MissingColumnsError, match="commission"):
+        pair_performance(spark, str(tmp_path))
 
 
 def test_times_with_a_zone_are_read_as_utc(spark, tmp_path):
@@ -158,3 +193,32 @@ def test_a_normalized_log_may_garble_a_time_but_not_money(spark, tmp_path):
         read("money.csv", NORMALIZED_HEADER + "lots,1,EUR/USD,A,2024-01-01,10,7\n")
     with pytest.raises(MissingColumnsError, match="commission_usd"):
         read("short.csv", NORMALIZED_HEADER.replace("Commission_USD", "Fee"))
+
+
+def test_each_file_of_a_normalized_log_has_its_own_layout_and_line_ends(spark, tmp_path):
+    columns = list(NORMALIZED_TRADES.headers)
+    amounts = {"gross_pnl_usd": 10.0, "commission_usd": 7.0, "net_pnl_usd": 3.0}
+    rows = [trade(strategy_name=name) | amounts for name in ("Plain", "a,b", "two,\nlines", "cr,\r\n\r\nlf")]
+    layouts = [("net_pnl_usd", "\r\n"), ("exit_time", "\r\n\r\n"), ("strategy_name", "\r\n"), ("trade_id", "\n")]
+    for last, line_end in layouts:
+        order = sorted(columns, key=last.__eq__)
+        (tmp_path / f"{last}.csv").write_bytes(csv_text(NORMALIZED_TRADES, rows, order, line_end).encode())
+    wanted = sorted(tuple(row[name] for name in columns) for row in rows)
+    assert tuples(csv_tables.read_normalized(spark, str(tmp_path))) == sorted(wanted * len(layouts))
+    assert tuples(csv_tables.read_normalized(spark, str(tmp_path / "exit_time.csv"))) == wanted
+
+
+def test_a_large_normalized_log_without_line_breaks_is_read_in_splits(spark, tmp_path):
+    records = "".join(f"3,{number},EUR/USD,A,2024-01-01,10,7\r\n\r\n" for number in range(2000))
+    (tmp_path / "large.csv").write_bytes((NORMALIZED_HEADER + records).encode())
+    (tmp_path / "small.csv").write_text(NORMALIZED_HEADER + '3,2000,EUR/USD,"A\nB",,10,7\n')
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": 8192}):
+        log = csv_tables.read_normalized(spark, str(tmp_path))
+        rows = tuples(log.selectExpr("trade_id", "commission_usd", "spark_partition_id()"))
+    assert [row[:2] for row in rows] == [(number, 7) for number in range(2001)]
+    assert len({row[2] for row in rows}) > 4
+
+
+def test_columns_that_would_share_a_header_are_not_written(spark, tmp_path):
+    with pytest.raises(InvalidDataError, match="NetPnL_USD, net_pnl_usd"):
+        csv_tables.write_table(spark.sql("SELECT 1 AS NetPnL_USD, 2 AS net_pnl_usd"), str(tmp_path / "out"))
