@@ -11,11 +11,11 @@ from collections.abc import Mapping, Sequence
 from fractions import Fraction
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from pipwise.functions.numbers import nan_to_null
 from pipwise.functions.sql import aggregate, as_rows, double, extend, literal, named, one_row
 from pipwise.plans.blocks import ALL_ROWS, BLOCK, Blocks, Carry
+from pipwise.plans.joins import side_by_side
 from pipwise.plans.scans import row_counts
 from pipwise.plans.selection import VALUE, Percentile, select_percentiles
 from pipwise.runtime import freeze
@@ -102,7 +102,7 @@ def _group_quantiles(
         for probability in probabilities.values()
     )
     if blocks.is_split and measures:
-        per_block, per_series = _summarize_cut_series(blocks, totals, measures)
+        per_block, per_series = _summarize(blocks, totals, measures)
         counted = blocks.carry_in(blocks.rows, {name: f"sum({name})" for name in totals}, carries, source=per_block)
     else:
         counted, per_series = blocks.carry_in(blocks.rows, totals, carries, source=blocks.cut_rows()), None
@@ -115,29 +115,18 @@ def _group_quantiles(
     running = {name: f"{name}_before + {total} {blocks.within()}" for name, total in totals.items()}
     running["_count"] = f"coalesce(_rows_in_all, {totals['_rows']} {blocks.within(ALL_ROWS)})"
     picks = {name: _pick(value, probability, sums) for name, probability in probabilities.items()}
-    groups = aggregate(extend(wanted, running), by, {"value_count": "coalesce(max(_count), 0)"} | picks | measures)
+    ranked, ranks = extend(wanted, running), {"value_count": "coalesce(max(_count), 0)"} | picks
     if per_series is None:
-        return groups
-    # Only some blocks of a cut series got here, so its measures are those that were taken while counting.
-    both = groups.join(F.broadcast(per_series), F.expr(f"struct({', '.join(by)}) = _series"), "left")
-    mended = extend(both, {name: f"IF(_series IS NULL, {name}, _measures.{name})" for name in measures})
-    return mended.drop("_series", "_measures")
-
-
-def _summarize_cut_series(
-    blocks: Blocks, totals: Mapping[str, str], measures: Mapping[str, str]
-) -> tuple[DataFrame, DataFrame]:
-    """In one pass, the `totals` of each block and the `_measures` of each `_series` that lies in several blocks."""
-    rows = extend(blocks.cut_rows(), {"_number": BLOCK})
-    about_series = {
-        "_is_series": f"grouping({BLOCK}) = 1",
-        "_is_cut": "min(_number) < max(_number)",
-        "_measures": f"struct({', '.join(named(measures))})",
-    }
-    levels = rows.groupingSets([blocks.partition, blocks.by], *blocks.partition)
-    both = freeze(levels.agg(*map(F.expr, named(totals | about_series))))
-    series = both.filter("_is_series AND _is_cut").selectExpr(f"struct({', '.join(blocks.by)}) AS _series", "_measures")
-    return both.filter("NOT _is_series"), series
+        return aggregate(ranked, by, ranks | measures)
+    return side_by_side([aggregate(ranked, by, ranks), per_series], by)
+
+
+def _summarize(blocks: Blocks, totals: Mapping[str, str], measures: Mapping[str, str]) -> tuple[DataFrame, DataFrame]:
+    """In one pass, the `totals` of each block of the cut series and the `measures` of every series."""
+    levels = blocks.rows.selectExpr("*", f"explode(IF({blocks.is_cut}, array(NULL, {BLOCK}), array(NULL))) AS _piece")
+    both = freeze(aggregate(levels, [*blocks.by, "_piece"], totals | measures))
+    per_block = both.filter("_piece IS NOT NULL").selectExpr(*blocks.by, f"_piece AS {BLOCK}", *totals)
+    return per_block, both.filter("_piece IS NULL").select(*blocks.by, *measures)
 
 
 def _pick(value: str, probability: Fraction, sums: Sequence[str]) -> str:
