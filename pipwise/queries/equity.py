@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pipwise.jobs.performance import write_equity_curve
+from pipwise.jobs.performance import EQUITY_CURVE, write_equity_curve
 from pipwise.operators import equity, risk
 from pipwise.operators.normalization import normalize_trades
 from pipwise.operators.performance import by_breakdown, with_keys
@@ -20,7 +20,8 @@ STRATEGY = ("strategy_name",)
 def equity_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole book's equity, peak and drawdown, trade by trade: published as CSV and read back from there."""
     with publish(spark, scratch_folder(spark, "equity")) as release:
-        return write_equity_curve(release, tables.trades(spark, data_dir))
+        write_equity_curve(release, tables.trades(spark, data_dir))
+    return release.tables[EQUITY_CURVE]
 
 
 def order_trades(spark: SparkSession, data_dir: str) -> DataFrame:

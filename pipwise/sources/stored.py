@@ -112,7 +112,7 @@ class StoredTable:
         self._commit([*self._state["layers"], layer], self.position if position is None else position)
         if len(layers := self._state["layers"]) > MAX_LAYERS:
             kept = len(layers) - 2
-            while kept and layers[kept - 1]["bytes"] <= _SIZE_RATIO * sum(layer["bytes"] for layer in layers[kept:]):
+            while kept and not _outweighs(layers[kept - 1], layers[kept:]):
                 kept -= 1
             self._commit([*layers[:kept], self._write(self._current(layers[kept:]))], self.position)
 
@@ -127,7 +127,8 @@ class StoredTable:
         if len(layers) < 2 or not self._state["keys"]:
             return self._scan(layers, partitions)
         oldest, newer = self._scan(layers[:1], partitions), self._scan(layers[1:], partitions)
-        if layers[0]["bytes"] > _SIZE_RATIO * sum(layer["bytes"] for layer in layers[1:]):
+        # Ranking all rows is the shorter plan, but it would shuffle a large layer and merge the copies in a log.
+        if _outweighs(layers[0], layers[1:]) or self._state["version"] != _VERSION:
             return revised(oldest, newer, self._state["keys"], self._state["version"])
         return newest_rows(oldest.unionByName(newer), self._state["keys"], self._state["version"])
 
@@ -160,6 +161,10 @@ class StoredTable:
         logger.info("committed change %d to %s", state["number"], self.location)
 
 
+def _outweighs(layer: dict, newer: Sequence[dict]) -> bool:
+    return layer["bytes"] > _SIZE_RATIO * sum(other["bytes"] for other in newer)
+
+
 def _commit_file(location: str, number: int) -> str:
     return f"{location}/commit-{number:012d}.json"
 
