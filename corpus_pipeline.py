@@ -7,13 +7,15 @@ operator describes, and an empty table stays empty.
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pipwise.llm import bpe, jaccard, language, line_dedup, mixing
 from pipwise.llm.columns import NOT_SPACE
 from pipwise.llm.queries import SOURCE_WEIGHTS, documents, standard_vocabulary
-from pipwise.runtime import scratch_folder, staging
+from pipwise.runtime import get_spark, scratch_folder, staging
 
 COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
@@ -57,12 +59,12 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """Apply the `STAGES` to the documents of a data folder, each reading the Parquet that the one before wrote.
 
-    The tables lie in the session's shared folder. Only the last is kept.
+    Only the last table is kept, in the new folder `output` or else in the session's shared folder.
     """
-    docs, result = documents(spark, sf_dir), scratch_folder(spark, "tokens")
+    docs, result = documents(spark, sf_dir), output or scratch_folder(spark, "tokens")
     *earlier, (_, last) = STAGES
     with staging(spark, "corpus") as stage:
         for _, step in earlier:
@@ -73,3 +75,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def _measured(docs: DataFrame) -> DataFrame:
     return docs.withColumn("n_chars", F.length("text").cast("long")).select(*COLUMNS)
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="Turn raw documents into token ids for training.")
+    parser.add_argument("data", help="the folder that holds documents.parquet")
+    parser.add_argument("output", help="a new folder for the token ids")
+    arguments = parser.parse_args()
+    run(get_spark(), arguments.data, arguments.output)
