@@ -78,7 +78,7 @@ def fingerprint_texts(texts: Sequence[bytes], layout: Layout) -> pa.ListArray:
 
 
 def _densify(minima: np.ndarray) -> None:
-    """An empty bin tries others in a random order of its own, the same for all texts, and copies the first filled one."""
+    """An empty bin copies the first filled one in a random order of its own, which is the same for all texts."""
     was_filled = minima != _EMPTY
     rows, bins = np.nonzero(~was_filled & was_filled.any(axis=1, keepdims=True))
     tried = 0

@@ -133,7 +133,8 @@ def _features(texts: Sequence[bytes], width: int) -> _Features:
     for place in range(_LONGEST_NGRAM):
         hashes = (hashes ^ (hashes >> 15) ^ folded[place:].take(starts)) * _MULTIPLIER
         buckets.append((hashes >> (33 - width.bit_length())).astype(np.intp))
-    return _Features(buckets, np.searchsorted(starts, bounds), np.logical_or.reduceat(letters.take(points), bounds[:-1]))
+    has_letter = np.logical_or.reduceat(letters.take(points), bounds[:-1])
+    return _Features(buckets, np.searchsorted(starts, bounds), has_letter)
 
 
 def _character_tables(points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -16,6 +16,7 @@ import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from pipwise.llm.batches import decoded, limit_batches, lots
 from pipwise.llm.license_texts import CUES, DECISIVE_WORDS, DENIALS, SPELLINGS, TEMPLATES, Template
@@ -40,7 +41,6 @@ _NOTICE = pa.struct(
         "added": pa.list_(pa.string()),
     }
 )
-_NOTICES = "array<struct<license string, start int, end int, saving double, missing array<string>, added array<string>>>"
 
 
 class _Match(NamedTuple):
@@ -78,7 +78,7 @@ def scan_licenses(
             yield pa.array([scanner.notices(text) for lot in lots(texts) for text in lot], pa.list_(_NOTICE))
 
     limit_batches(docs.sparkSession)
-    scanned = docs.withColumn("notices", F.arrow_udf(scan, _NOTICES)("text"))
+    scanned = docs.withColumn("notices", F.arrow_udf(scan, from_arrow_type(pa.list_(_NOTICE)))("text"))
     return scanned.withColumn("licenses", F.sort_array(F.array_distinct("notices.license")))
 
 

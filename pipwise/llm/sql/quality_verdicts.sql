@@ -4,11 +4,13 @@ WITH docs AS (
          list_filter(string_split(body, chr(10)), lambda line: regexp_matches(line, '[^\x20\x09-\x0D]')) AS lines
   FROM documents
 ), windows AS (
-  SELECT row_id, place, list(word) OVER (PARTITION BY row_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 4 FOLLOWING) AS five
+  SELECT row_id, place,
+         list(word) OVER (PARTITION BY row_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 4 FOLLOWING) AS five
   FROM (SELECT row_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM docs)
 ), repeats AS (
   SELECT row_id, count(DISTINCT place + step) AS repeat_words
-  FROM (SELECT * FROM windows WHERE len(five) = 5 QUALIFY count(*) OVER (PARTITION BY row_id, five) > 1), range(5) AS t(step)
+  FROM (SELECT * FROM windows WHERE len(five) = 5 QUALIFY count(*) OVER (PARTITION BY row_id, five) > 1),
+       range(5) AS t(step)
   GROUP BY row_id
 ), lines AS (
   SELECT row_id, source, digest, len(regexp_extract_all(line, '[^\x20\x09-\x0D]+')) AS words,

@@ -40,8 +40,10 @@ def test_the_filters_drop_what_they_should_and_nothing_else(outputs):
 
 
 def test_the_mix_keeps_the_number_of_words_and_all_of_it_is_encoded(outputs):
-    before, after = (sum(len(words_of(row.text)) for row in outputs[name]) for name in ("jaccard_join", "source_mixing"))
-    assert after == pytest.approx(before, abs=2)
+    def words_after(stage):
+        return sum(len(words_of(row.text)) for row in outputs[stage])
+
+    assert words_after("source_mixing") == pytest.approx(words_after("jaccard_join"), abs=2)
     assert ids(outputs["byte_bpe"]) == ids(outputs["source_mixing"]) == sorted([0, 1, 2, 9004, 9004] * 3 + [9003])
     assert all(row.round_trips and row.n_tokens == len(row.token_ids) > 0 for row in outputs["byte_bpe"])
 

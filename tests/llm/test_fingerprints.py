@@ -27,7 +27,8 @@ def test_a_fingerprint_depends_on_the_words_alone(spark):
     rows = [*odd_rows(), *(doc(*pair) for pair in enumerate(texts))]
     result = with_fingerprint(with_clashes(frame(spark, rows), "fingerprint")).collect()
     assert (len(result), kept_clashes(result)) == (len(rows), True)
-    assert all([row.fingerprint] == fingerprint_texts([(row.text or "").encode()], Layout()).to_pylist() for row in result)
+    for row in result:
+        assert [row.fingerprint] == fingerprint_texts([(row.text or "").encode()], Layout()).to_pylist()
     found = {row.doc_id: row.fingerprint for row in result}
     assert found[0] == found[1] != found[2] != found[9000] == found[9001] == found[9002]
     assert {len(words) for words in found.values()} == {16}

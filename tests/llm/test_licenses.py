@@ -21,7 +21,8 @@ def test_every_template_is_told_from_all_others(words_around):
     for seed, template in enumerate(TEMPLATES):
         before = f"{prose(seed, words_around, 'south')}\n"
         (notice,) = SCANNER.notices(f"{before}{template.text.upper()} {prose(-seed, words_around)}".encode())
-        assert (notice["license"], notice["start"], notice["missing"] + notice["added"]) == (template.license, len(before), [])
+        assert (notice["license"], notice["start"]) == (template.license, len(before))
+        assert notice["missing"] == notice["added"] == []
 
 
 @pytest.mark.parametrize(
@@ -63,7 +64,8 @@ def test_odd_rows_and_own_templates(spark):
 
 
 def test_the_given_documents_against_a_plain_search(spark, desk_dir):
-    names = {"Apache-2.0": "Apache", "CC-BY-NC-4.0": "BY-NC", "GPL-3.0": "GNU", TEMPLATES[6].license: "rights", "MIT": "MIT L"}
+    names = {"Apache-2.0": "Apache", "CC-BY-NC-4.0": "BY-NC", "GPL-3.0": "GNU"}
+    names |= {"LicenseRef-All-Rights-Reserved": "rights", "MIT": "MIT License"}
     docs = tuples(queries.documents(spark, desk_dir), "doc_id", "text")
     wanted = [(doc_id, [license for license, name in names.items() if name in text]) for doc_id, text in docs]
     assert tuples(queries.license_notices(spark, desk_dir), "doc_id", "licenses") == wanted

@@ -66,7 +66,8 @@ def test_removed_lines_equal_brute_force(request, session, rules):
     removed = {(row.doc_id, number): tuple(first) for row in rows for number, *first in row.removed_lines}
     assert removed == {place: first for place, first in firsts.items() if place != first}
     for row in rows:
-        assert row.clean_text == "\n".join(ln for at, ln in enumerate(texts[row.doc_id]) if (row.doc_id, at) not in removed)
+        kept = [line for at, line in enumerate(texts[row.doc_id]) if (row.doc_id, at) not in removed]
+        assert row.clean_text == "\n".join(kept)
 
 
 def test_odd_rows(spark):

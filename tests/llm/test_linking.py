@@ -16,8 +16,8 @@ from tests.llm.corpus import classes
 @pytest.mark.parametrize("links_per_task", [1000, 5])
 def test_components_of_chains_stars_and_loops(spark, links_per_task):
     chain = random.Random(0).sample(range(-20, 20), 40)
-    links = [*zip(chain, chain[1:]), *((500, leaf) for leaf in range(400, 450)), (7000, 7000), (2**62, 900), (900, 2**62)]
-    links += [(node, node + 1) for node in range(100, 112)]
+    links = [*zip(chain, chain[1:]), *((500, leaf) for leaf in range(400, 450))]
+    links += [(7000, 7000), (2**62, 900), (900, 2**62), *((node, node + 1) for node in range(100, 112))]
     with settings(spark, {LINKS_PER_TASK.key: links_per_task}), staging(spark, "test") as stage:
         table = stage(spark.createDataFrame(pa.table(dict(zip(("one", "other"), zip(*links))))))
         found = tuples(connected_components(table, stage), "node", "root")

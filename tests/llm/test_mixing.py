@@ -20,7 +20,8 @@ def by_source(rows, amount):
 
 
 def test_prefix_sums_equal_a_sequential_pass_and_split_a_hot_group(crowded):
-    rows = crowded.range(3000).select("id", F.expr("IF(id % 2 = 0, NULL, id % 7) AS g"), random_fraction(1, "id").alias("u"))
+    rows = crowded.range(3000).selectExpr("id", "IF(id % 2 = 0, NULL, id % 7) AS g")
+    rows = rows.withColumn("u", random_fraction(1, "id"))
     summed = prefix_sums(rows, "sums", F.col("g"), F.col("u"), F.col("id")).rows
     with settings(crowded, {"spark.sql.adaptive.enabled": "false"}):
         found = sorted(summed.withColumn("task", F.spark_partition_id()).collect(), key=lambda row: row.u)
