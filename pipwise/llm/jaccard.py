@@ -19,9 +19,10 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pipwise.functions.sql import spare_name
 from pipwise.llm import linking
 from pipwise.llm.batches import as_lists, bounds_of, count_cells, lots, text_function
-from pipwise.llm.columns import document_key, spare_name, with_findings
+from pipwise.llm.columns import document_key, with_findings
 from pipwise.llm.shingles import SHINGLE_WORDS, shingle_hashes
 from pipwise.plans.joins import join_lookup
 from pipwise.runtime import Setting, Stage, freeze, staging
@@ -136,16 +137,11 @@ class _Jaccard:
         return stage(described.select(node, "origin", "about.digest", "about.keys", profile))
 
     def could_link(self, one: Column, other: Column) -> Column:
-        """Each shingle flips one bit of a signature, so two of them differ in no more bits than the sets in shingles."""
+        """Each shingle flips one bit of a signature, so two differ in no more bits than the sets in shingles."""
         bits = linking.bits_apart(one["signature"], other["signature"], _SIGNATURE_WORDS)
         differing = F.greatest(F.abs(one["size"] - other["size"]), bits)
         return differing * (100 + self.percent) <= (one["size"] + other["size"]) * (100 - self.percent)
 
-    def is_match(self, one: Column, one_place: Column, other: Column, other_place: Column) -> Column:
-        """Once both sizes are known, so is the overlap needed, and the prefixes shrink to fit it."""
-        room = F.least(one["size"] - one_place, other["size"] - other_place) + self.matches_needed(one, other) - 1
-        return room * (100 + self.percent) >= (one["size"] + other["size"]) * self.percent
-
     def matches_needed(self, one: Column, other: Column) -> Column:
         return F.least(one["matches"], other["matches"])
 
@@ -167,6 +163,26 @@ class _Jaccard:
 
         return F.arrow_udf(verify, "boolean")(one_text, other_text)
 
+    def join_tiles(self, postings: DataFrame, items: DataFrame, stage: Stage) -> DataFrame:
+        """Count the prefix shingles that each likely pair shares, and verify the pairs that have enough."""
+        tiles = linking.tiled(stage(postings.join(items.select("node", "profile"), "node")))
+        posting = F.struct("node", "root", "is_outsider", "place", "profile")
+        ones = tiles.filter("probe").select("key", "tile", posting.alias("a"))
+        others = tiles.filter("probed").select("key", "tile", posting.alias("b"))
+        one, other = F.col("a.profile"), F.col("b.profile")
+        needed = self.matches_needed(one, other)
+
+        # Once both sizes are known, so is the overlap that a link takes, and the prefixes shrink to fit it.
+        room = F.least(one["size"] - F.col("a.place"), other["size"] - F.col("b.place")) + needed - 1
+        in_prefixes = room * (100 + self.percent) >= (one["size"] + other["size"]) * self.percent
+        meets_once = ~F.col("b.is_outsider") | (F.col("a.root") < F.col("b.root"))
+        met = ones.hint("merge").join(others, ["key", "tile"])
+        matches = met.filter(meets_once & in_prefixes & self.could_link(one, other))
+
+        pair = F.least("a.node", "b.node").alias("one"), F.greatest("a.node", "b.node").alias("other")
+        counted = matches.groupBy(*pair).agg((F.count("*") >= F.max(needed)).alias("enough"))
+        return linking.verified(counted.filter("enough").drop("enough"), items, self, stage)
+
     def _frequencies(self) -> tuple[np.ndarray, int]:
         """The documents per cell over the whole corpus, and the count that a cell shows for a shingle of just one."""
         cells, shingle_words = FREQUENCY_CELLS.of(self.docs.sparkSession), self.shingle_words

@@ -7,8 +7,10 @@ could hold a segment of a line no longer than itself (Li, Deng, Wang and Feng, 2
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import pairwise
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
@@ -29,8 +31,9 @@ _BAND = 8
 
 _INVERSE = np.uint64(pow(int(GOLDEN), -1, 2**64))
 _SIGNATURE_WORDS = 2
-_BIGRAMS_PER_EDIT = 4
-_LINES = "array<struct<number: int, digest: binary, keys: array<long>, length: int, edits: int, signature: array<long>>>"
+_LINES = "array<struct<number int, digest binary, keys array<long>, length int, edits int, signature array<long>>>"
+
+Number = TypeVar("Number", Column, np.ndarray)
 
 
 @dataclass(frozen=True)
@@ -53,6 +56,11 @@ class LineRules:
         """The edits that a line of this length allows."""
         return np.minimum(length // self.chars_per_edit, self.max_edits)
 
+    def alike(self, one: str, other: str) -> bool:
+        """Whether two lines lie within the edits that the shorter allows."""
+        limit = int(self.edits(min(len(one), len(other))))
+        return edit_distance(one, other, limit) <= limit
+
 
 def dedup_lines(docs: DataFrame, rules: LineRules = LineRules()) -> DataFrame:
     """Keep only the first line, by `doc_id` and line number, of each class of lines that likeness connects.
@@ -126,17 +134,8 @@ class _FewEdits:
         return stage(lines.select(node, origin.alias("origin"), "digest", "keys", profile.alias("profile")))
 
     def could_link(self, one: Column, other: Column) -> Column:
-        """Each pair of neighbouring characters flips one bit of a signature, and an edit changes only a few pairs."""
-        edits = F.least(one["edits"], other["edits"])
         bits = linking.bits_apart(one["signature"], other["signature"], _SIGNATURE_WORDS)
-        return (F.abs(one["length"] - other["length"]) <= edits) & (bits <= _BIGRAMS_PER_EDIT * edits)
-
-    def is_match(self, one: Column, one_place: Column, other: Column, other_place: Column) -> Column:
-        """Two probes that meet mean nothing: the key must be a segment of the shorter line."""
-        last_segment = self.rules.max_edits
-        return ((one["length"] <= other["length"]) & (one_place <= last_segment)) | (
-            (other["length"] <= one["length"]) & (other_place <= last_segment)
-        )
+        return _within_reach(F.abs(one["length"] - other["length"]), bits, F.least(one["edits"], other["edits"]))
 
     def matches_needed(self, one: Column, other: Column) -> Column:
         return F.lit(1)
@@ -146,23 +145,66 @@ class _FewEdits:
         holders = join_lookup(self.docs.select(document_key().alias("document"), "text"), wanted, ["document"])
 
         def picked(lines: Column) -> Column:
-            return F.transform("wanted", lambda it: F.struct(it["node"].alias("node"), lines[it["number"]].alias("text")))
+            return F.transform("wanted", lambda line: F.struct(line["node"], lines[line["number"]]))
 
-        return holders.select(F.inline(let(lines_of(F.col("text")), picked)))
+        return holders.select(F.inline(let(lines_of(F.col("text")), picked))).toDF("node", "text")
 
     def are_similar(self, one_text: Column, other_text: Column) -> Column:
         rules = self.rules
 
-        def alike(one: str, other: str) -> bool:
-            limit = int(rules.edits(min(len(one), len(other))))
-            return edit_distance(one, other, limit) <= limit
-
         def verify(ones: pa.Array, others: pa.Array) -> pa.Array:
-            sides = ((decoded(line).strip() for lot in lots(side) for line in lot) for side in (ones, others))
-            return pa.array(map(alike, *sides), pa.bool_())
+            return pa.array(map(rules.alike, _stripped(ones), _stripped(others)), pa.bool_())
 
         return F.arrow_udf(verify, "boolean")(one_text, other_text)
 
+    def join_tiles(self, postings: DataFrame, items: DataFrame, stage: Stage) -> DataFrame:
+        """One shared segment makes a candidate, so each tile is settled where it is, and no pair becomes a row."""
+        rules = self.rules
+
+        def settle(tiles: pa.Array) -> pa.Array:
+            return pa.array(_links_by_tile(tiles, rules), pa.list_(pa.list_(pa.int64())))
+
+        lines = postings.join(items.select("node", "profile.*"), "node")
+        lines = lines.join(linking.texts_of(postings, items, self), "node")
+        member = F.struct("node", "root", "is_outsider", "probe", "probed", "length", "edits", "signature", "text")
+        tiles = linking.tiled(lines).groupBy("key", "tile").agg(F.collect_list(member).alias("members"))
+        links = tiles.select(F.explode(F.arrow_udf(settle, "array<array<long>>")("members")).alias("ends"))
+        return stage(links.select(F.col("ends")[0].alias("one"), F.col("ends")[1].alias("other")))
+
+
+def _links_by_tile(tiles: pa.ListArray, rules: LineRules) -> Iterator[list[list[int]]]:
+    """For each tile, links that connect its similar lines. A pair that is connected already isn't compared."""
+    members = tiles.flatten()
+    node, root, is_outsider, probe, probed, length, edits = (
+        np.array(members.field(name)) for name in ("node", "root", "is_outsider", "probe", "probed", "length", "edits")
+    )
+    signature = np.asarray(members.field("signature").flatten()).view(np.uint64).reshape(-1, _SIGNATURE_WORDS)
+    lines = _stripped(members.field("text"))
+    for start, end in pairwise(bounds_of(np.asarray(tiles.value_lengths()))):
+        ones, others = start + np.flatnonzero(probe[start:end])[:, None], start + np.flatnonzero(probed[start:end])
+        limit = np.minimum(edits[ones], edits[others])
+        bits = np.bitwise_count(signature[ones] ^ signature[others]).sum(axis=2)
+        meets_once = ~is_outsider[others] | (root[ones] < root[others])
+        likely = np.nonzero(meets_once & _within_reach(abs(length[ones] - length[others]), bits, limit))
+        classes, links = root[start:end], []
+        for one, other in zip(ones[likely[0], 0].tolist(), others[likely[1]].tolist()):
+            if root[one] != root[other] and rules.alike(lines[one], lines[other]):
+                classes[classes == root[one]] = root[other]
+                links.append([node[one], node[other]])
+        yield links
+
+
+def _within_reach(length_gap: Number, bits_apart: Number, edits: Number) -> Number:
+    """Each pair of neighbouring characters flips one bit of a signature.
+
+    A replacement changes four such pairs, and each insertion or deletion, of which the gap takes so many, three.
+    """
+    return (length_gap <= edits) & (bits_apart <= 4 * edits - length_gap)
+
+
+def _stripped(lines: pa.Array) -> list[str]:
+    return [decoded(line).strip() for lot in lots(lines) for line in lot]
+
 
 def _describe(texts: Sequence[bytes], rules: LineRules) -> pa.ListArray:
     numbered = [enumerate(map(str.strip, decoded(text).split("\n"))) for text in texts]

@@ -38,11 +38,8 @@ class Similarity(Protocol):
     def could_link(self, one: Column, other: Column) -> Column:
         """False only if the two items can't be similar."""
 
-    def is_match(self, one: Column, one_place: Column, other: Column, other_place: Column) -> Column:
-        """Whether a key counts that the items hold at these places of their arrays."""
-
     def matches_needed(self, one: Column, other: Column) -> Column:
-        """How many keys count at least if the items are similar."""
+        """How many keys the items share at least if they are similar."""
 
     def texts(self, items: DataFrame) -> DataFrame:
         """The `node` and `text` of the items with the given `node` and `origin`."""
@@ -50,6 +47,9 @@ class Similarity(Protocol):
     def are_similar(self, one_text: Column, other_text: Column) -> Column:
         """The exact test."""
 
+    def join_tiles(self, postings: DataFrame, items: DataFrame, stage: Stage) -> DataFrame:
+        """Staged links, `one` and `other`, that connect all similar items which meet when `postings` are `tiled`."""
+
 
 def later_members(items: DataFrame, similarity: Similarity, stage: Stage) -> DataFrame:
     """The `node` and `origin` of each item that is not the first of its class, and the origin of that `first` one.
@@ -67,20 +67,54 @@ def later_members(items: DataFrame, similarity: Similarity, stage: Stage) -> Dat
 
 
 def all_links(items: DataFrame, similarity: Similarity, stage: Stage) -> DataFrame:
-    """The origins `one` and `other` of all similar pairs, but with each exact copy linked to its first only.
+    """The origins `one` and `other` of all links that the full join gives, without a round of leaders before it.
 
-    Those links are marked `is_copy`. The result itself grows with the square of a group of near copies.
+    Each exact copy is linked to its first only, and marked `is_copy`.
     """
     copies = _copies(items, F.min_by("node", "origin"), stage)
     postings, _ = _postings(items, copies, stage)
     postings, _ = _unsettled(postings, stage)
-    links = _verified(_tiled_pairs(postings, items, similarity, stage), items, similarity, stage)
+    links = similarity.join_tiles(postings, items, stage)
     links = links.withColumn("is_copy", F.lit(False)).union(copies.select("root", "node", F.lit(True)))
     pairs = _with_both(links, items, "origin")
     origins = "one_origin", "other_origin"
     return pairs.select(F.least(*origins).alias("one"), F.greatest(*origins).alias("other"), "is_copy")
 
 
+def tiled(postings: DataFrame) -> DataFrame:
+    """Repeat each posting in every `tile` of its key that it belongs to.
+
+    In a tile, the postings that `probe` are to meet those that are `probed`. Over all tiles, each outsider so meets
+    each holder of the key once.
+    """
+    side = TILE_SIDE.of(postings.sparkSession)
+    rows, columns = (F.ceil(F.col(count) / side) for count in ("holders", "outsiders"))
+    row, column = (F.pmod(F.xxhash64("node"), count) for count in (rows, columns))
+    as_holder = F.sequence(row * columns, row * columns + columns - 1)
+    as_outsider = F.sequence(column, rows * columns - 1, columns)
+    tiles = F.when(F.col("is_outsider"), F.array_union(as_holder, as_outsider)).otherwise(as_holder)
+    roles = {
+        "probe": F.col("is_outsider") & (F.col("tile") % columns == column),
+        "probed": F.call_function("div", F.col("tile"), columns) == row,
+    }
+    return postings.withColumn("tile", F.explode(tiles)).withColumns(roles)
+
+
+def verified(pairs: DataFrame, items: DataFrame, similarity: Similarity, stage: Stage) -> DataFrame:
+    """The `pairs` that are similar, staged. Only their texts are fetched and shuffled."""
+    pairs = stage(pairs)
+    if pairs.isEmpty():
+        return pairs
+    texts = stage(texts_of(pairs.select(F.explode(F.array("one", "other")).alias("node")), items, similarity))
+    similar = _with_both(pairs, texts, "text").filter(similarity.are_similar(F.col("one_text"), F.col("other_text")))
+    return stage(similar.select("one", "other"))
+
+
+def texts_of(nodes: DataFrame, items: DataFrame, similarity: Similarity) -> DataFrame:
+    """The `node` and `text` of the items that `nodes` names."""
+    return similarity.texts(items.select("node", "origin").join(nodes.select("node"), "node", "left_semi"))
+
+
 def bits_apart(one: Column, other: Column, words: int) -> Column:
     """In how many bits two arrays of bigints differ."""
     return sum(F.bit_count(one[word].bitwiseXOR(other[word])) for word in range(words))
@@ -106,15 +140,14 @@ def _classes(items: DataFrame, copies: DataFrame, similarity: Similarity, stage:
     postings = postings.withColumn("is_outsider", F.lit(True))
     links, earlier_pairs = None, math.inf
     for turn in itertools.count():
-        found = _verified(_leader_pairs(postings, items, similarity, turn, stage), items, similarity, stage)
+        found = verified(_leader_pairs(postings, items, similarity, turn, stage), items, similarity, stage)
         links = found if links is None else links.unionByName(found)
         rooted = to_roots(postings.select("key", "node", "place", "root"), "root", connected_components(links, stage))
         postings, pairs = _unsettled(stage(rooted), stage)
         if pairs <= PAIRS_PER_KEY.of(items.sparkSession) * key_count or pairs > earlier_pairs / 2:
             break
         earlier_pairs = pairs
-    found = _verified(_tiled_pairs(postings, items, similarity, stage), items, similarity, stage)
-    return connected_components(links.unionByName(found), stage)
+    return connected_components(links.unionByName(similarity.join_tiles(postings, items, stage)), stage)
 
 
 def _leader_pairs(postings: DataFrame, items: DataFrame, similarity: Similarity, turn: int, stage: Stage) -> DataFrame:
@@ -150,43 +183,8 @@ def _unsettled(postings: DataFrame, stage: Stage) -> tuple[DataFrame, float]:
     return postings.join(keys, "key").withColumn("is_outsider", F.col("root") != F.col("largest")), pairs
 
 
-def _tiled_pairs(postings: DataFrame, items: DataFrame, similarity: Similarity, stage: Stage) -> DataFrame:
-    """The pairs from different classes that share enough keys. Under each key, the outsiders meet all holders."""
-    side = TILE_SIDE.of(items.sparkSession)
-    profiled = stage(postings.join(items.select("node", "profile"), "node"))
-
-    def dealt(rows: DataFrame, name: str, own: str, opposite: str) -> DataFrame:
-        own_tile = F.pmod(F.xxhash64("node"), F.ceil(F.col(own) / side))
-        every_tile = F.explode(F.sequence(F.lit(0), F.ceil(F.col(opposite) / side) - 1))
-        fields = (F.col(field).alias(f"{name}_{field}") for field in ("root", "is_outsider", "place", "profile"))
-        return rows.select("key", own_tile.alias(own), every_tile.alias(opposite), F.col("node").alias(name), *fields)
-
-    outsiders = dealt(profiled.filter("is_outsider"), "one", "outsiders", "holders")
-    holders = dealt(profiled, "other", "holders", "outsiders")
-    one, other = F.col("one_profile"), F.col("other_profile")
-    matches = outsiders.hint("merge").join(holders, ["key", "outsiders", "holders"]).filter(
-        (~F.col("other_is_outsider") | (F.col("one_root") < F.col("other_root")))
-        & similarity.is_match(one, F.col("one_place"), other, F.col("other_place"))
-        & similarity.could_link(one, other)
-    )
-    pair = F.least("one", "other").alias("one"), F.greatest("one", "other").alias("other")
-    counted = matches.groupBy(*pair).agg((F.count("*") >= F.max(similarity.matches_needed(one, other))).alias("enough"))
-    return counted.filter("enough").drop("enough")
-
-
-def _verified(pairs: DataFrame, items: DataFrame, similarity: Similarity, stage: Stage) -> DataFrame:
-    """The `pairs` that are similar. Only their texts are fetched and shuffled."""
-    pairs = stage(pairs)
-    if pairs.isEmpty():
-        return pairs
-    paired = pairs.select(F.explode(F.array("one", "other")).alias("node"))
-    texts = stage(similarity.texts(items.select("node", "origin").join(paired, "node", "left_semi")))
-    similar = _with_both(pairs, texts, "text").filter(similarity.are_similar(F.col("one_text"), F.col("other_text")))
-    return stage(similar.select("one", "other"))
-
-
 def _with_both(pairs: DataFrame, by_node: DataFrame, column: str) -> DataFrame:
-    """Look up `column` for both ends. A leader may be the `other` of very many pairs, so it is joined while rows are slim."""
+    """Look up `column` for both ends. A leader is the `other` of many pairs, so that end goes while rows are slim."""
     for end in ("other", "one"):
         pairs = pairs.join(by_node.select(F.col("node").alias(end), F.col(column).alias(f"{end}_{column}")), end)
     return pairs
