@@ -98,7 +98,7 @@ def normalized_line(line: Column) -> Column:
 
 
 def _boilerplate(docs: DataFrame, page: Column, rules: QualityRules) -> DataFrame:
-    """For each `page` that has boilerplate: the `numbers` of those lines and their `words`. Only hashes are shuffled."""
+    """For each `page` that has boilerplate: the `numbers` of those lines and their `words`. No text is shuffled."""
     line = F.col("line")
     lines = freeze(
         docs.select(page.alias("key"), "text")
