@@ -227,11 +227,13 @@ def _sample_boundaries(placed: DataFrame, per_core: int) -> list[Row]:
     """
     spark = placed.sparkSession
     share = sample_share(spark, estimated_rows(placed), per_core)
-    boundaries = _draw_boundaries(placed, per_core, share)
-    rows = boundaries[0].block_rows * (len(boundaries) + 1) if boundaries else _SAMPLES_PER_BLOCK / share
-    needed = sample_share(spark, rows, per_core)
-    is_too_thin = needed / share > _MOST_SAMPLES_PER_BLOCK / _SAMPLES_PER_BLOCK
-    return _draw_boundaries(placed, per_core, needed) if is_too_thin else boundaries
+    while True:
+        boundaries = _draw_boundaries(placed, per_core, share)
+        rows = boundaries[0].block_rows * (len(boundaries) + 1) if boundaries else _SAMPLES_PER_BLOCK / share
+        needed = sample_share(spark, rows, per_core)
+        if needed * _SAMPLES_PER_BLOCK <= share * _MOST_SAMPLES_PER_BLOCK:
+            return boundaries
+        share = needed
 
 
 def _draw_boundaries(placed: DataFrame, per_core: int, share: float) -> list[Row]:
