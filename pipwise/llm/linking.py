@@ -146,7 +146,8 @@ def _classes(items: DataFrame, copies: DataFrame, similarity: Similarity, stage:
         postings, pairs = _unsettled(stage(rooted), stage)
         if pairs <= PAIRS_PER_KEY.of(items.sparkSession) * key_count or pairs > earlier_pairs / 2:
             break
-        earlier_pairs = pairs
+        # Staged, the join behind the postings is free to split a hot key before they are grouped by it.
+        postings, earlier_pairs = stage(postings), pairs
     return connected_components(links.unionByName(similarity.join_tiles(postings, items, stage)), stage)
 
 
