@@ -17,7 +17,7 @@ from pipwise.operators.cleaning import require_columns
 from pipwise.operators.screening import Screening
 from pipwise.plans.joins import join_lookup, stack
 from pipwise.schemas import NORMALIZED_TRADES, header_name
-from pipwise.sources.deliveries import OWN_FILE, cells_at_positions, positions_of, read_lines, survey_files
+from pipwise.sources.deliveries import OWN_FILE, cells_at_positions, inspect_files, positions_of, read_lines
 
 # Quotes are doubled, padding is kept, and line breaks inside a cell stay as they are.
 _DIALECT = {
@@ -68,7 +68,7 @@ def read_table(spark: SparkSession, location: str, types: Mapping[str, str]) ->
     one, has such a cell.
     """
     names = [header_name(name) for name in types]
-    files = extend(survey_files(read_lines(spark, location), names), {"positions": positions_of(names)})
+    files = extend(inspect_files(read_lines(spark, location), names), {"positions": positions_of(names)})
     files = extend(files, {"last": "IF(ends_in_crlf, size(header) - 1, -1)"})
     overall = {
         "width": "max(size(header))",

@@ -59,7 +59,7 @@ def read_lines(spark: SparkSession, location: str) -> DataFrame:
     return text.filter(r"value NOT IN ('', '\r')").selectExpr(*named(about | line))
 
 
-def survey_files(lines: DataFrame, names: Collection[str]) -> DataFrame:
+def inspect_files(lines: DataFrame, names: Collection[str]) -> DataFrame:
     """One row per file of `read_lines`: its `content` and `size`, and what it takes to read its records.
 
     That is the `header`, its `header_line` and the number of `header_copies`, whether any line `ends_in_crlf`, and
@@ -145,8 +145,9 @@ class FolderDelivery(Delivery):
             paths.selectExpr("replace(value, '%', '%25') AS content", "true AS is_hidden")
             for paths in filesystem.hidden_csv_files(spark, location)
         ]
-        surveyed = extend(survey_files(lines, dataset.required.values()), {"is_hidden": "false"})
-        listed = freeze(side_by_side([visible, surveyed, *hidden], ["content"]))
+        inspected = inspect_files(lines, dataset.required.values())
+        headers = inspected.selectExpr("content", "header", "header_line", "header_copies", "false AS is_hidden")
+        listed = freeze(side_by_side([visible, headers, *hidden], ["content"]))
         described = {
             "dataset_name": literal(dataset.name),
             "file_name": "url_decode(replace(substring_index(content, '/', -1), '+', '%2B'))",
