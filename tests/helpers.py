@@ -29,10 +29,10 @@ def settings(spark, values):
                 spark.conf.set(key, value)
 
 
-def run_sql(data_dir, sql):
+def run_sql(data_dir, sql, tables=tuple(TABLE_SCHEMAS)):
     """The result of DuckDB SQL over the tables of a data folder, as an Arrow table."""
     with duckdb.connect() as database:
-        for table in TABLE_SCHEMAS:
+        for table in tables:
             # DuckDB trusts Parquet statistics, which leave out NaN, so it is given the rows instead of the file.
             database.from_arrow(pq.read_table(f"{data_dir}/{table}.parquet")).create(table)
         return database.sql(expand_sql(sql)).to_arrow_table()
