@@ -3,13 +3,11 @@
 import random
 from itertools import combinations
 
-import duckdb
 import numpy as np
-import pyarrow.parquet as pq
 import pytest
 
 from pipwise.llm import jaccard, linking, queries
-from tests.helpers import assert_same_table, tuples
+from tests.helpers import assert_same_table, run_sql, tuples
 from tests.llm.corpus import classes, doc, frame, kept_clashes, odd_rows, prose, with_clashes
 
 
@@ -62,9 +60,7 @@ def test_pairs_equal_brute_force(request, session, percent):
 
 
 def test_groups_of_the_given_documents_match_their_sql(spark, desk_dir):
-    with duckdb.connect() as database:
-        database.register("documents", pq.read_table(f"{desk_dir}/documents.parquet"))
-        wanted = database.sql(queries.sql_definition("near_duplicates")).to_arrow_table()
+    wanted = run_sql(desk_dir, queries.sql_definition("near_duplicates"), ["documents"])
     assert_same_table(queries.near_duplicates(spark, desk_dir).toArrow(), wanted)
 
 

@@ -1,12 +1,10 @@
 """Text measures, and the removal of lines that a host repeats."""
 
-import duckdb
-import pyarrow.parquet as pq
 import pytest
 
 from pipwise.llm import queries
 from pipwise.llm.quality import MEASURES, QualityRules, apply_quality_rules, with_measures
-from tests.helpers import assert_same_table, plan_of, tuples
+from tests.helpers import assert_same_table, plan_of, run_sql, tuples
 from tests.llm.corpus import doc, frame, kept_clashes, odd_rows, prose, with_clashes, write_documents
 
 FOOTER = "Page {} of the archive. Subscribe to our letter today and never miss a story"
@@ -53,7 +51,5 @@ def test_a_line_must_also_be_a_share_of_its_host(spark):
 @pytest.mark.parametrize("rows", [None, odd_rows(), []], ids=["given", "odd", "empty"])
 def test_verdicts_match_their_sql(spark, desk_dir, tmp_path, rows):
     folder = desk_dir if rows is None else write_documents(tmp_path, rows)
-    with duckdb.connect() as database:
-        database.register("documents", pq.read_table(f"{folder}/documents.parquet"))
-        wanted = database.sql(queries.sql_definition("quality_verdicts")).to_arrow_table()
+    wanted = run_sql(folder, queries.sql_definition("quality_verdicts"), ["documents"])
     assert_same_table(queries.quality_verdicts(spark, folder).toArrow(), wanted)
