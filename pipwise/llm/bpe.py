@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pipwise.errors import InvalidDataError
+from pipwise.functions.sql import spare_name
 from pipwise.llm.batches import as_lists, bounds_of, decoded, limit_batches, places_within, text_function
 from pipwise.llm.shingles import GOLDEN
 
@@ -88,29 +89,50 @@ def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
 def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Add `decoded`, the bytes that `token_ids` spell. It is null if the ids are, or if one of them is no token."""
-    spellings = {rank: token for token, rank in vocabulary.ranks.items()}
-    by_id = pa.array([spellings.get(rank) for rank in range(max(spellings) + 1)], pa.binary())
-    shared = encoded.sparkSession.sparkContext.broadcast(by_id)
+    shared = encoded.sparkSession.sparkContext.broadcast(_spellings(vocabulary))
 
     def spell(ids: pa.Array) -> pa.Array:
-        flat = ids.flatten()
-        known = pc.if_else(pc.and_(pc.greater_equal(flat, 0), pc.less(flat, len(shared.value))), flat, None)
-        tokens = as_lists(shared.value.take(known), bounds_of(ids.value_lengths().fill_null(0).to_numpy()))
-        return pc.if_else(ids.is_valid(), pc.binary_join(tokens, b""), None)
+        return _spelt(ids, shared.value)
 
     limit_batches(encoded.sparkSession)
     return encoded.withColumn("decoded", F.arrow_udf(spell, "binary")("token_ids"))
 
 
+def round_trip(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """`encode` and `decode` in one step. One after the other, Spark would encode once for each of the two columns."""
+    context, name = docs.sparkSession.sparkContext, spare_name(docs, "round_trip")
+    tables, spellings = context.broadcast(tuple(vocabulary)), context.broadcast(_spellings(vocabulary))
+
+    def there_and_back(texts: Sequence[bytes]) -> pa.StructArray:
+        ids = encode_texts(texts, Vocabulary(*tables.value))
+        return pa.StructArray.from_arrays([ids, _spelt(ids, spellings.value)], ["token_ids", "decoded"])
+
+    both = text_function(docs.sparkSession, there_and_back, "token_ids array<int>, decoded binary")
+    results = {field: F.col(name)[field] for field in ("token_ids", "decoded")}
+    return docs.withColumn(name, both("text")).withColumns(results).drop(name)
+
+
 def encode_texts(texts: Sequence[bytes], vocabulary: Vocabulary) -> pa.ListArray:
     """The token ids of each of a few texts."""
     split = regex.compile(vocabulary.pattern).findall
-    pieces = [split(decoded(text)) for text in texts]
+    pieces = [split(decoded(text), concurrent=False) for text in texts]
     distinct = pa.array(list(chain.from_iterable(pieces)), pa.binary()).dictionary_encode()
     ids = _encode_pieces(distinct.dictionary.to_numpy(zero_copy_only=False), vocabulary).take(distinct.indices)
     return as_lists(ids.values, ids.offsets.to_numpy()[bounds_of(map(len, pieces))])
 
 
+def _spellings(vocabulary: Vocabulary) -> pa.BinaryArray:
+    by_id = {rank: token for token, rank in vocabulary.ranks.items()}
+    return pa.array([by_id.get(rank) for rank in range(max(by_id) + 1)], pa.binary())
+
+
+def _spelt(ids: pa.ListArray, spellings: pa.BinaryArray) -> pa.BinaryArray:
+    flat = ids.flatten()
+    known = pc.if_else(pc.and_(pc.greater_equal(flat, 0), pc.less(flat, len(spellings))), flat, None)
+    tokens = as_lists(spellings.take(known), bounds_of(ids.value_lengths().fill_null(0).to_numpy()))
+    return pc.if_else(ids.is_valid(), pc.binary_join(tokens, b""), None)
+
+
 def _encode_pieces(pieces: Sequence[bytes], vocabulary: Vocabulary) -> pa.ListArray:
     """Each piece's tokens overwrite the ids of its bytes, and the places left over are dropped at the end."""
     bounds = bounds_of(map(len, pieces))

@@ -67,9 +67,7 @@ def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's token count, with digests of its token ids and of the bytes that they decode to."""
-    vocabulary = standard_vocabulary()
-    round_trip = bpe.decode(bpe.encode(spread(documents(spark, data_dir)), vocabulary), vocabulary)
-    return round_trip.select(
+    return bpe.round_trip(spread(documents(spark, data_dir)), standard_vocabulary()).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
