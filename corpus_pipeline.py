@@ -43,8 +43,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace each text by its `token_ids`, and tell by `round_trips` that they decode to it. Null is empty."""
-    vocabulary = standard_vocabulary()
-    encoded = bpe.decode(bpe.encode(docs, vocabulary), vocabulary)
+    encoded = bpe.round_trip(docs, standard_vocabulary())
     round_trips = F.col("decoded") == F.coalesce("text", F.lit("")).cast("binary")
     n_tokens = F.size("token_ids").cast("long").alias("n_tokens")
     return encoded.select("doc_id", "lang", "source", n_tokens, "token_ids", round_trips.alias("round_trips"))
