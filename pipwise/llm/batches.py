@@ -10,10 +10,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
-_BATCH_BYTES = 2**22
+_BATCH_BYTES = 2**21
 
 # Working arrays take some tens of bytes per byte of text.
-_LOT_BYTES = 2**19
+_LOT_BYTES = 2**18
 
 _COUNTERS_PER_ROW = 2**12
 _COUNTER_ROWS = "start long, counts binary"
@@ -43,7 +43,10 @@ def text_function(
     """A column function from `compute`, which gives one value of the SQL type `returns` for each text of a lot."""
 
     def over_texts(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([compute(lot) for lot in lots(texts)])
+        values = pa.concat_arrays([compute(lot) for lot in lots(texts)])
+        # A worker outlives its task, and Arrow would keep the working memory for as long.
+        pa.default_memory_pool().release_unused()
+        return values
 
     limit_batches(spark)
     return F.arrow_udf(over_texts, returns)

@@ -183,7 +183,7 @@ def _links_by_tile(tiles: pa.ListArray, rules: LineRules) -> Iterator[list[list[
     for start, end in pairwise(bounds_of(np.asarray(tiles.value_lengths()))):
         ones, others = start + np.flatnonzero(probe[start:end])[:, None], start + np.flatnonzero(probed[start:end])
         limit = np.minimum(edits[ones], edits[others])
-        bits = np.bitwise_count(signature[ones] ^ signature[others]).sum(axis=2)
+        bits = sum(np.bitwise_count(word[ones] ^ word[others]) for word in signature.T)
         meets_once = ~is_outsider[others] | (root[ones] < root[others])
         likely = np.nonzero(meets_once & _within_reach(abs(length[ones] - length[others]), bits, limit))
         classes, links = root[start:end], []
