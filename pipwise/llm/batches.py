@@ -25,11 +25,11 @@ def limit_batches(spark: SparkSession) -> None:
         spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
 
 
-def lots(texts: pa.Array) -> Iterator[list[bytes]]:
+def lots(texts: pa.Array, lot_bytes: int = _LOT_BYTES) -> Iterator[list[bytes]]:
     """Whole texts in order as UTF-8, in at least one lot. Null is empty."""
     lot, size = [], 0
     for text in texts.cast(pa.large_binary()).fill_null(b"").to_pylist():
-        if lot and size + len(text) > _LOT_BYTES:
+        if lot and size + len(text) > lot_bytes:
             yield lot
             lot, size = [], 0
         lot.append(text)
@@ -74,6 +74,26 @@ def places_within(lengths: np.ndarray) -> np.ndarray:
     return np.arange(bounds[-1]) - np.repeat(bounds[:-1], lengths)
 
 
+def runs_of(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """So many consecutive numbers from each of the starts in turn."""
+    bounds = bounds_of(lengths)
+    return np.arange(bounds[-1]) + np.repeat(starts - bounds[:-1], lengths)
+
+
+def sliced(content: bytes | np.ndarray, bounds: np.ndarray) -> pa.LargeBinaryArray:
+    """The bytes between each two neighbouring `bounds`, without a copy."""
+    offsets = pa.py_buffer(np.ascontiguousarray(bounds, np.int64))
+    return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, [None, offsets, pa.py_buffer(content)])
+
+
+def joined(values: pa.Array) -> bytes:
+    """The bytes of an array of texts without nulls, end to end."""
+    _, offsets, content = values.buffers()
+    is_large = values.type in (pa.large_binary(), pa.large_string())
+    bounds = np.frombuffer(offsets, np.int64 if is_large else np.int32)
+    return content[bounds[values.offset] : bounds[values.offset + len(values)]].to_pybytes()
+
+
 def as_lists(values: np.ndarray | pa.Array, bounds: np.ndarray) -> pa.ListArray:
     """One list of `values` between each two neighbouring `bounds`."""
     return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), values)

@@ -6,18 +6,33 @@ import os
 from importlib import resources
 from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pipwise.errors import MissingSourceError
-from pipwise.llm import bpe, jaccard, language, licenses, line_dedup, mixing, quality, sharding
+from pipwise.llm import (
+    alignment,
+    bpe,
+    collocations,
+    jaccard,
+    language,
+    licenses,
+    line_dedup,
+    mixing,
+    personal_data,
+    quality,
+    sanitization,
+    sharding,
+)
 from pipwise.llm.columns import text_or_empty
-from pipwise.runtime import spread
+from pipwise.llm.token_pairs import TokenizerPair
+from pipwise.runtime import freeze, spread
 from pipwise.sources import tables
 
 SOURCE_WEIGHTS = (5, 2, 1)
 SHARDS = 8
 RANK_FILE = "byte_bpe_50k.tiktoken"
+TOKENIZER_FILES = ("byte_bpe_50k.json", "piece_bpe_32k.model")
 
 
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,10 +42,19 @@ def documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def standard_vocabulary(folder: str | None = None) -> bpe.Vocabulary:
     """The byte-level vocabulary of 50,000 tokens in `folder`, by default the one that TOKENIZER_DIR names."""
+    return bpe.read_vocabulary(_tokenizer_file(folder, RANK_FILE))
+
+
+def standard_tokenizers(folder: str | None = None) -> TokenizerPair:
+    """That vocabulary and the SentencePiece model of 32,000 tokens, from the same folder."""
+    return TokenizerPair.read(*(_tokenizer_file(folder, name) for name in TOKENIZER_FILES))
+
+
+def _tokenizer_file(folder: str | None, name: str) -> Path:
     folder = folder or os.environ.get("TOKENIZER_DIR")
     if not folder:
-        raise MissingSourceError(f"set TOKENIZER_DIR to the folder that holds {RANK_FILE}")
-    return bpe.read_vocabulary(Path(folder) / RANK_FILE)
+        raise MissingSourceError(f"set TOKENIZER_DIR to the folder that holds {name}")
+    return Path(folder) / name
 
 
 def sql_definition(query: str) -> str:
@@ -94,3 +118,36 @@ def shard_assignments(spark: SparkSession, data_dir: str) -> DataFrame:
     assigned = sharding.assign_shards(documents(spark, data_dir).withColumns(digests), SHARDS)
     law, grown_shard = F.lit("rows").alias("law"), F.lit(None).cast("int").alias("grown_shard")
     return assigned.select("doc_id", *digests, law, "shard", "slot", grown_shard, "source")
+
+
+def token_alignments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each document's byte-level and SentencePiece tokens line up, and how usual their links are in the corpus."""
+    aligned = alignment.align_tokens(spread(documents(spark, data_dir)), standard_tokenizers())
+    aligned = freeze(aligned.select("doc_id", *alignment.SIZES, "alignment"))
+    supported = alignment.with_group_text(alignment.with_link_support(aligned, alignment.count_links(aligned)))
+    digest = F.when(F.col("n_groups") > 0, F.sha2("group_text", 256)).otherwise("").alias("groups_sha256")
+    return supported.select("doc_id", *alignment.SIZES, *alignment.SUPPORT, digest)
+
+
+def sanitized_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document without its personal data and the terms that give it away, and where those stood."""
+
+    def written(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("spans", lambda span: span.kind.isin(*kinds))
+
+    docs = spread(documents(spark, data_dir))
+    return sanitization.sanitize(docs, sanitization.revealing_terms(docs)).select(
+        "doc_id",
+        *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in personal_data.KINDS),
+        F.sha2(written(of_kinds(*personal_data.KINDS)), 256).alias("base_sha256"),
+        written(F.col("spans")).alias("spans"),
+        "sanitized_text",
+    )
+
+
+def top_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's 2,000 most cohesive phrases of two or three words, among those that occur ten times."""
+    return collocations.mine_collocations(spread(documents(spark, data_dir)))
