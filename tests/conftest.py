@@ -39,7 +39,7 @@ def strained(spark):
 
 def data_folder(name):
     if not os.environ.get("TEST_DATA_DIR"):
-        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"]) / name)
 
 
@@ -53,6 +53,11 @@ def small_dir():
     return data_folder("sf0.001")
 
 
+@pytest.fixture(scope="session")
+def large_dir():
+    return data_folder("sf0.1")
+
+
 @pytest.fixture(scope="session")
 def awkward_dir(tmp_path_factory):
     return made_up.write_folder(tmp_path_factory.mktemp("awkward"), **made_up.awkward_tables())
