@@ -19,9 +19,8 @@ import zstandard
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pipwise.functions.sql import spare_name
 from pipwise.llm.batches import as_lists, bounds_of, joined, limit_batches, lots, text_function
-from pipwise.llm.columns import with_findings
+from pipwise.llm.columns import with_fields, with_findings
 from pipwise.llm.token_pairs import TokenizerPair, WordEncoder, Words
 from pipwise.plans.joins import BROADCAST_BYTES, join_lookup
 from pipwise.runtime import freeze
@@ -68,7 +67,7 @@ def align_tokens(docs: DataFrame, pair: TokenizerPair) -> DataFrame:
 
     limit_batches(docs.sparkSession)
     aligned = F.arrow_udf(align, "alignment binary, n_a long, n_b long, n_groups long")("text")
-    return _with_fields(docs, aligned, ("alignment", *SIZES))
+    return with_fields(docs, aligned, ("alignment", *SIZES))
 
 
 def count_links(aligned: DataFrame) -> DataFrame:
@@ -119,7 +118,7 @@ def with_link_support(aligned: DataFrame, counts: DataFrame) -> DataFrame:
         return pa.StructArray.from_arrays([np.diff(bounds_of(term)[bounds]) for term in terms], SUPPORT)
 
     supported = text_function(aligned.sparkSession, support, "n_links long, n_best long, count_sum long")
-    return _with_fields(aligned, supported("alignment"), SUPPORT)
+    return with_fields(aligned, supported("alignment"), SUPPORT)
 
 
 def with_token_groups(aligned: DataFrame) -> DataFrame:
@@ -171,11 +170,6 @@ def merge_in_lockstep(
         a_first[cuts], b_first[cuts] = closed[2:]
 
 
-def _with_fields(rows: DataFrame, struct: Column, fields: Sequence[str]) -> DataFrame:
-    name = spare_name(rows, "fields")
-    return rows.withColumn(name, struct).withColumns({field: F.col(name)[field] for field in fields}).drop(name)
-
-
 def _align(texts: Sequence[bytes], encoder: WordEncoder) -> pa.StructArray:
     words, text_bounds = encoder.split([text for text in texts if text])
     text_bounds = text_bounds[bounds_of(map(bool, texts))]

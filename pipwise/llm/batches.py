@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
+from typing import AnyStr
 
 import numpy as np
 import pyarrow as pa
@@ -27,9 +28,14 @@ def limit_batches(spark: SparkSession) -> None:
 
 def lots(texts: pa.Array, lot_bytes: int = _LOT_BYTES) -> Iterator[list[bytes]]:
     """Whole texts in order as UTF-8, in at least one lot. Null is empty."""
+    return in_lots(texts.cast(pa.large_binary()).fill_null(b"").to_pylist(), lot_bytes)
+
+
+def in_lots(texts: Iterable[AnyStr], lot_size: int = _LOT_BYTES) -> Iterator[list[AnyStr]]:
+    """The texts in order, in at least one lot. Only a lot of one text is longer than `lot_size`."""
     lot, size = [], 0
-    for text in texts.cast(pa.large_binary()).fill_null(b"").to_pylist():
-        if lot and size + len(text) > lot_bytes:
+    for text in texts:
+        if lot and size + len(text) > lot_size:
             yield lot
             lot, size = [], 0
         lot.append(text)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -45,6 +45,19 @@ def total(numbers: Column) -> Column:
     return F.aggregate(numbers, F.lit(0).cast("long"), lambda so_far, number: so_far + number)
 
 
+def running_sums(numbers: Column) -> Column:
+    """The sums of an array of whole numbers up to each element. Every step doubles how far back a sum reaches."""
+
+    def reach_further(sums: Column, step: Column) -> Column:
+        distance = F.call_function("shiftleft", F.lit(1), step)
+        return F.transform(sums, lambda own, index: own + F.zeroifnull(F.get(sums, index - distance)))
+
+    def summed(given: Column) -> Column:
+        return F.aggregate(F.sequence(F.lit(0), F.length(F.bin(F.array_size(given))) - 1), given, reach_further)
+
+    return let(numbers, summed)
+
+
 def without_lines(text: Column, numbers: Column) -> Column:
     """`text` less the lines with the given `numbers`, counted from 0. Null `numbers` leave it as it is."""
 
@@ -66,6 +79,12 @@ def random_fraction(seed: int, *columns: Column | str) -> Column:
     return F.shiftrightunsigned(F.xxhash64(F.lit(seed), *columns), 11) / float(2**53)
 
 
+def with_fields(rows: DataFrame, struct: Column, fields: Sequence[str]) -> DataFrame:
+    """Add some `fields` of a `struct` that is computed once."""
+    name = spare_name(rows, "fields")
+    return rows.withColumn(name, struct).withColumns({field: F.col(name)[field] for field in fields}).drop(name)
+
+
 def with_findings(
     docs: DataFrame, key: Column, findings: DataFrame, columns: Callable[[Column], Mapping[str, Column]]
 ) -> DataFrame:

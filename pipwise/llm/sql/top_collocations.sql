@@ -26,6 +26,7 @@ WITH clauses AS (
   FROM weakest AS w
   WHERE NOT EXISTS (FROM inner_pairs AS p WHERE p.lang = w.lang AND p.words = w.words AND 100 * p.f >= 50 * w.a)
 )
-SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank, phrase, a, l, r, n, score
+SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank,
+       phrase, a, l, r, n, score
 FROM kept JOIN (SELECT lang, sum(len(words))::BIGINT AS n FROM clauses GROUP BY lang) USING (lang)
 QUALIFY rank <= 2000

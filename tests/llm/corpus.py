@@ -2,6 +2,7 @@
 
 import random
 import re
+import tracemalloc
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -69,6 +70,15 @@ def odd_rows():
     ]
 
 
+def with_peak_memory(compute):
+    """What `compute` returns, and the most bytes that Python and NumPy held for it."""
+    tracemalloc.start()
+    try:
+        return compute(), tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+
 def classes(nodes, links):
     """The lowest node that each node can reach."""
     lowest = {node: node for node in nodes}

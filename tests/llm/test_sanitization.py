@@ -96,7 +96,8 @@ def test_disclosures_and_spans_equal_brute_force(request, monkeypatch, session,
     def text(number):
         person = rng.randrange(12)
         mention = rng.choice([f"p{person}@example.org", f"10.0.0.{person}", "", ""])
-        return f"{filler(number)} {prose(number, 2, 'east')}, Name{person * bool(mention or number % 9 == 0)} {mention}!"
+        name = f"Name{person * bool(mention or number % 9 == 0)}"
+        return f"{filler(number)} {prose(number, 2, 'east')}, {name} {mention}!"
 
     texts = [text(number) for number in range(300)]
     texts += texts[:20]
@@ -152,5 +153,6 @@ def test_the_given_documents_against_the_plain_patterns(spark, desk_dir):
         spans = plain_spans(texts[row.doc_id])
         written = ",".join(":".join(map(str, span)) for span in spans)
         assert [row[f"n_{kind}"] for kind in PATTERNS] == [[span[0] for span in spans].count(kind) for kind in PATTERNS]
-        assert (row.base_sha256, row.spans.split(",term:")[0]) == (hashlib.sha256(written.encode()).hexdigest(), written)
+        assert row.base_sha256 == hashlib.sha256(written.encode()).hexdigest()
+        assert row.spans.split(",term:")[0] == written
     assert any("term:" in row.spans for row in rows)
