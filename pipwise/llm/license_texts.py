@@ -6,39 +6,59 @@ from typing import NamedTuple
 
 
 class Template(NamedTuple):
-    """One wording of a `license`."""
+    """One wording of a `license`. If it `is_name`, it counts only where its sentence puts something under it."""
 
     license: str
     text: str
+    is_name: bool = False
 
 
-# How running text names a license, after the word "under".
+# Stands for whichever licenses the expression after the tag lists.
+TAG = Template("SPDX", "SPDX-License-Identifier")
+
+# Identifiers with this prefix are not on the SPDX list. Most of them name a license but not its version.
+UNLISTED = "LicenseRef-"
+
+# How running text names a license.
 _NAMES = {
-    "Apache-2.0": ("the Apache License, Version 2.0", "the Apache License 2.0", "the Apache 2.0 License"),
-    "BSD-2-Clause": ("the BSD 2-Clause License",),
-    "BSD-3-Clause": ("the BSD 3-Clause License",),
-    "BSL-1.0": ("the Boost Software License, Version 1.0",),
-    "CC0-1.0": ("CC0 1.0", "the Creative Commons Zero license"),
-    "EPL-2.0": ("the Eclipse Public License 2.0",),
-    "ISC": ("the ISC License",),
-    "MIT": ("the MIT License", "the terms of the MIT License"),
-    "MPL-2.0": ("the Mozilla Public License, Version 2.0",),
+    "0BSD": ("0BSD", "Zero-Clause BSD License", "BSD Zero Clause License"),
+    "Apache-2.0": ("Apache License, Version 2.0", "Apache Software License 2.0"),
+    "Artistic-2.0": ("Artistic License 2.0",),
+    "BSD-2-Clause": ("BSD 2-Clause License", "2-Clause BSD License", "BSD-2", "Simplified BSD License"),
+    "BSD-3-Clause": ("BSD 3-Clause License", "3-Clause BSD License", "BSD-3", "New BSD", "Modified BSD", "Revised BSD"),
+    "BSL-1.0": ("Boost Software License, Version 1.0", "Boost Software License", "BSL-1.0"),
+    "BUSL-1.1": ("Business Source License 1.1", "BUSL-1.1"),
+    "CC0-1.0": ("CC0 1.0", "CC0", "Creative Commons Zero version 1.0", "Creative Commons Zero"),
+    "CDDL-1.0": ("Common Development and Distribution License 1.0", "CDDL 1.0"),
+    "EPL-1.0": ("Eclipse Public License 1.0", "EPL 1.0"),
+    "EPL-2.0": ("Eclipse Public License 2.0", "EPL 2.0"),
+    "EUPL-1.2": ("European Union Public License 1.2", "EUPL 1.2"),
+    "ISC": ("ISC License",),
+    "MIT": ("MIT License", "Expat License"),
+    "MIT-0": ("MIT-0", "MIT No Attribution"),
+    "MPL-1.1": ("Mozilla Public License, Version 1.1", "MPL 1.1"),
+    "MPL-2.0": ("Mozilla Public License, Version 2.0", "MPL 2.0"),
+    "ODbL-1.0": ("Open Database License 1.0", "Open Database License", "ODbL 1.0", "ODbL"),
+    "OFL-1.1": ("SIL Open Font License, Version 1.1", "OFL 1.1"),
+    "Unlicense": ("Unlicense",),
+    "WTFPL": ("WTFPL",),
+    "Zlib": ("zlib License",),
+    f"{UNLISTED}Apache": ("Apache License", "Apache Software License"),
+    f"{UNLISTED}BSD": ("BSD License",),
+    f"{UNLISTED}MPL": ("Mozilla Public License",),
 }
 
-# The GNU licenses: the words of the title and the version.
+# The GNU licenses: the words of the title and the versions.
 _GNU = {
-    "GPL-2.0": ("General Public", "2"),
-    "GPL-3.0": ("General Public", "3"),
-    "LGPL-2.1": ("Lesser General Public", "2.1"),
-    "LGPL-3.0": ("Lesser General Public", "3"),
-    "AGPL-3.0": ("Affero General Public", "3"),
-    "GFDL-1.3": ("Free Documentation", "1.3"),
+    "GPL": ("General Public", ("2.0", "3.0")),
+    "LGPL": ("Lesser General Public", ("2.1", "3.0")),
+    "AGPL": ("Affero General Public", ("3.0",)),
+    "GFDL": ("Free Documentation", ("1.2", "1.3")),
 }
-_GNU_NOTICES = (
-    "under the GNU {title} License, version {version}",
-    "under the terms of the GNU {title} License, version {version}",
-    "you can redistribute it and/or modify it under the terms of the GNU {title} License as published by the Free"
-    " Software Foundation, either version {version} of the License",
+_GNU_NAMES = (
+    "{name}, version {version}",
+    "version {version} of the {name}",
+    "{name} as published by the Free Software Foundation, either version {version}",
 )
 
 # The Creative Commons conditions, short and in full.
@@ -50,17 +70,20 @@ _COMMONS = {
     "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
     "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
 }
-_COMMONS_VERSIONS = ("3.0", "4.0")
-_COMMONS_NOTICES = ("licensed under CC {short} {version}", "under a Creative Commons {full} {version}")
+_COMMONS_VERSIONS = ("2.0", "2.5", "3.0", "4.0")
+
+_MIT_GRANT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and
+associated documentation files (the "Software"), to deal in the Software without restriction, including without
+limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software,
+and to permit persons to whom the Software is furnished to do so"""
 
-_MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
-documentation files (the "Software"), to deal in the Software without restriction, including without limitation the
-rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit
-persons to whom the Software is furnished to do so, subject to the following conditions: The above copyright notice and
-this permission notice shall be included in all copies or substantial portions of the Software."""
+_MIT_CONDITION = """The above copyright notice and this permission notice shall be included in all copies or substantial
+portions of the Software."""
 
-_ISC = """Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby
-granted, provided that the above copyright notice and this permission notice appear in all copies."""
+_ISC_GRANT = """Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is
+hereby granted"""
+
+_ISC_CONDITION = "provided that the above copyright notice and this permission notice appear in all copies."
 
 _BSD = """Redistribution and use in source and binary forms, with or without modification, are permitted provided that
 the following conditions are met: Redistributions of source code must retain the above copyright notice, this list of
@@ -68,47 +91,99 @@ conditions and the following disclaimer. Redistributions in binary form must rep
 list of conditions and the following disclaimer in the documentation and/or other materials provided with the
 distribution."""
 
-_BSD_THIRD_CLAUSE = """Neither the name of the copyright holder nor the names of its contributors may be used to endorse
-or promote products derived from this software without specific prior written permission."""
-
-_WORDINGS = (
-    Template("MIT", _MIT),
-    Template("ISC", _ISC),
+_BSD_NAMES = (
+    "Neither the name of the copyright holder nor the names of its contributors may",
+    "The name of the author may not",
+)
+_BSD_ENDORSEMENT = "be used to endorse or promote products derived from this software without specific prior written"
+
+_GRANTS = (
+    Template("MIT", f"{_MIT_GRANT}, subject to the following conditions: {_MIT_CONDITION}"),
+    Template("MIT", f"{_MIT_GRANT}, subject to the following conditions"),
+    Template("MIT-0", _MIT_GRANT),
+    Template("ISC", f"{_ISC_GRANT}, {_ISC_CONDITION}"),
+    Template("0BSD", _ISC_GRANT),
     Template("BSD-2-Clause", _BSD),
-    Template("BSD-3-Clause", f"{_BSD} {_BSD_THIRD_CLAUSE}"),
-    Template("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
+    *(Template("BSD-3-Clause", f"{_BSD} {names} {_BSD_ENDORSEMENT} permission.") for names in _BSD_NAMES),
+    Template("CC0-1.0", "has waived all copyright and related or neighboring rights"),
     Template("Unlicense", "This is free and unencumbered software released into the public domain."),
-    Template("LicenseRef-All-Rights-Reserved", "All rights reserved."),
-    *(Template(license, f"under {name}") for license, names in _NAMES.items() for name in names),
+    Template(f"{UNLISTED}All-Rights-Reserved", "All rights reserved."),
+)
+
+
+def _gnu_names(short: str) -> tuple[str, ...]:
+    title, _ = _GNU[short]
+    return short, f"{title} License", f"{title} License ({short})"
+
+
+TEMPLATES = (
+    *_GRANTS,
+    TAG,
+    *(Template(license, name, True) for license, names in _NAMES.items() for name in names),
     *(
-        Template(license, notice.format(title=title, version=version))
-        for license, (title, version) in _GNU.items()
-        for notice in _GNU_NOTICES
+        Template(f"{short}-{version}", form.format(name=name, version=version), True)
+        for short, (_, versions) in _GNU.items()
+        for version in versions
+        for name in _gnu_names(short)
+        for form in _GNU_NAMES
     ),
+    *(Template(UNLISTED + short, name, True) for short in _GNU for name in _gnu_names(short)),
     *(
-        Template(f"CC-{short}-{version}", notice.format(short=short, full=full, version=version))
+        Template(f"CC-{short}-{version}" if version else f"{UNLISTED}CC-{short}", f"{name} {version}".strip(), True)
         for short, full in _COMMONS.items()
-        for version in _COMMONS_VERSIONS
-        for notice in _COMMONS_NOTICES
+        for version in (*_COMMONS_VERSIONS, "")
+        for name in (f"CC {short}", f"Creative Commons {short}", f"Creative Commons {full}")
     ),
 )
 
-TEMPLATES = (
-    *_WORDINGS,
-    *(Template(license, f"SPDX-License-Identifier: {license}") for license in sorted(dict(_WORDINGS))),
+# Every notice has, or stands next to, a word that starts with one of these. Those in capitals count only so.
+CUES = (
+    *"licen unlicen sublicen copyright reserved permission redistribut commons unencumbered apache".split(),
+    *"gpl lgpl agpl gfdl bsd cddl eupl odbl wtfpl cc0 cc-by MIT ISC MPL EPL CC".split(),
 )
 
-# Every notice has a word that starts with one of these.
-CUES = ("licen", "sublicen", "copyright", "reserved", "permission", "redistribut", "commons", "unencumbered", "cc")
+# Words that any wording may add or leave out.
+FILLERS = frozenset("the a an of either version gnu license licensed under terms".split())
+
+# Words that turn the name of one license into that of another.
+QUALIFIERS = frozenset("lesser library affero nc nd sa noncommercial noderivatives sharealike".split())
 
 # Words that change what a notice grants, so that it may neither gain nor lose one.
-DECISIVE_WORDS = frozenset(
-    "not no never neither non except lesser library affero general documentation"
-    " nc nd sa noncommercial noderivatives sharealike attribution zero mozilla eclipse boost".split()
+DECISIVE_WORDS = QUALIFIERS | {"not", "no", "never", "neither", "non", "except"}
+
+# Words that put something under the license whose name follows, and the words that may stand in between.
+INTRODUCTIONS = frozenset(
+    "under license licensed licensing terms governed covered subject pursuant accordance compliance"
+    " released distributed published uses".split()
+)
+CONNECTIVES = FILLERS | frozenset(
+    "and or both by to with is as at your option conditions following standard permissive open source osi approved"
+    " name type only later any".split()
+)
+
+# Words that name nothing but a license. A name without one needs a word of the second set in its sentence.
+LICENSE_WORDS = frozenset("gpl lgpl agpl gfdl cddl eupl odbl wtfpl unlicense clause cc commons".split())
+GRANT_WORDS = frozenset(
+    "license licensed licensing released distributed published available provided offered shared terms copyright"
+    " covered governed code software".split()
 )
 
-# Words just before a notice that deny it.
-DENIALS = frozenset({"not", "never", "longer"})
+# Words that deny a notice, and those that may stand between them and it.
+DENIALS = frozenset("not never longer no neither nor non without".split())
+DENIABLE = CONNECTIVES | INTRODUCTIONS | frozenset("available provided offered shared be been being made yet".split())
 
 # Spellings that count as the same word.
-SPELLINGS = {"licence": "license", "licenced": "licensed", "v": "version", "noderivs": "noderivatives"}
+SPELLINGS = {
+    "licence": "license",
+    "licences": "license",
+    "licenses": "license",
+    "licenced": "licensed",
+    "relicensed": "licensed",
+    "v": "version",
+    "ver": "version",
+    "two": "2",
+    "three": "3",
+    "cannot": "not",
+    "noderivs": "noderivatives",
+    "noderivativeworks": "noderivatives",
+}

@@ -1,7 +1,8 @@
 """Find license notices by conditional compression.
 
 The candidates are the blocks of text around cue words. A block compresses better with a template as its dictionary the
-more of that template's wording it holds. The templates that save most are then compared with the block word by word.
+more of that template's wording it holds. The templates that save most are then compared with the block word by word,
+and the sentence around the best one decides whether it is granted.
 """
 
 from __future__ import annotations
@@ -13,23 +14,26 @@ from itertools import takewhile
 from typing import NamedTuple
 
 import pyarrow as pa
+import xxhash
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from pipwise.llm.batches import decoded, limit_batches, lots
-from pipwise.llm.license_texts import CUES, DECISIVE_WORDS, DENIALS, SPELLINGS, TEMPLATES, Template
-
-_WORD = re.compile(r"\d+(?:\.\d+)*|[^\W\d_]+(?:['’]t\b)?")
-
-_DENIAL_REACH = 3
+from pipwise.llm.license_context import Passage, tagged_identifiers, words_of
+from pipwise.llm.license_texts import CUES, DECISIVE_WORDS, FILLERS, TAG, TEMPLATES, UNLISTED, Template
 
 # The ranking is followed down to the templates that save this share of what they save on themselves.
 _LEAST_SAVING = 0.4
 
+# Around a cue, this many times the length of the longest template is read, which allows for indents and comment signs.
+_PASSAGE_LENGTHS = 2
+
 # With these settings zstandard leaves unmatched bytes as they are, so only matches with the template save anything.
-_COMPRESSION = {"strategy": zstandard.STRATEGY_FAST, "target_length": 1, "min_match": 6, "hash_log": 14}
+_COMPRESSION = {"strategy": zstandard.STRATEGY_FAST, "target_length": 1, "min_match": 6, "hash_log": 12}
+
+_WHICH_VERSIONS = re.compile(r"(?:-only|-or-later|\+)$")
 
 _NOTICE = pa.struct(
     {
@@ -43,31 +47,23 @@ _NOTICE = pa.struct(
 )
 
 
-class _Match(NamedTuple):
-    """A template found from word `first` to word `last`."""
-
-    license: str
-    first: int
-    last: int
-    saving: float
-    missing: list[str]
-    added: list[str]
-
-    def words_explained(self) -> int:
-        return self.last + 1 - self.first - 2 * len(self.added) - len(self.missing)
-
-
 def scan_licenses(
     docs: DataFrame, templates: Sequence[Template] = TEMPLATES, cues: Sequence[str] = CUES, tolerance: float = 0.2
 ) -> DataFrame:
     """Add the `notices` in each whole text and their distinct `licenses`. No shuffle; every row gives one row.
 
     A notice has its `license`, its `start` and `end` in code points from 0, the `saving` as a share of what the
-    template saves on itself, and the template's words that are `missing` and the words that were `added`. These
-    differences are at most `tolerance` of the template, and none is a version, a name or a condition. A notice that is
-    denied ("not licensed under") doesn't count. Own templates need a word that starts with one of `cues`.
+    template saves on itself, and the template's words that are `missing` and the words that were `added`. Fillers
+    aside, these differences are at most `tolerance` of the template, and none is a version, a name or a condition.
+    Own templates need a word that starts with one of `cues`.
 
-    A null or empty text has no notices. Only the text counts, so repeated rows get equal results.
+    A notice doesn't count if its own sentence denies it ("not licensed under"), nor does a name that is only talked
+    about. An SPDX tag gives a notice for each license of its expression, known or not. `licenses` leaves out a name
+    without a version if the text also gives it with one.
+
+    Where templates tie in the words that they explain, the higher saving wins, and then the earlier template. A null
+    or empty text has no notices, and an empty table no rows. Only the text counts, so repeated rows get equal results.
+    Only the passage around one cue is held as words at a time, however long the text is.
     """
     if not templates or not cues:
         raise ValueError("a license scan needs templates and cues")
@@ -79,7 +75,19 @@ def scan_licenses(
 
     limit_batches(docs.sparkSession)
     scanned = docs.withColumn("notices", F.arrow_udf(scan, from_arrow_type(pa.list_(_NOTICE)))("text"))
-    return scanned.withColumn("licenses", F.sort_array(F.array_distinct("notices.license")))
+    named = scanned.withColumn("licenses", F.sort_array(F.array_distinct("notices.license")))
+    has_version = f"exists(licenses, other -> startswith('{UNLISTED}' || other, one || '-'))"
+    return named.withColumn("licenses", F.expr(f"filter(licenses, one -> NOT {has_version})"))
+
+
+class _Match(NamedTuple):
+    """A template found from word `first` to word `last` of a passage, and by how many words it `explains` that."""
+
+    wording: _Wording
+    first: int
+    last: int
+    saving: float
+    explains: int
 
 
 class Scanner:
@@ -88,40 +96,81 @@ class Scanner:
     def __init__(self, templates: Sequence[Template], cues: Sequence[str], tolerance: float) -> None:
         self._plain = _compressor(None)
         self._wordings = [_Wording(template, self._plain, tolerance) for template in templates]
-        self._cues = tuple(cues)
+        self._identifiers = {template.license.lower(): template.license for template in templates}
+        self._margin = _PASSAGE_LENGTHS * max(len(template.text) for template in (*templates, *TEMPLATES))
+        self._cues = [cue.encode() for cue in cues]
+        spelt = (re.escape(cue) if cue.isupper() else f"(?i:{re.escape(cue)})" for cue in cues)
+        self._cue_pattern = re.compile(rf"(?<![^\W\d_])(?:{'|'.join(spelt)})")
 
-    def notices(self, text: bytes) -> list[dict]:
+    def notices(self, content: bytes) -> list[dict]:
         """The notices of one text, in order."""
-        lowered = text.lower()
-        if not any(cue.encode() in lowered for cue in self._cues):
+        lowered = content.lower()
+        if not any(cue in (content if cue.isupper() else lowered) for cue in self._cues):
             return []
-        spans = list(_WORD.finditer(decoded(text)))
-        words, found = [_normal(span[0]) for span in spans], []
-        for cue in (place for place, word in enumerate(words) if word.startswith(self._cues)):
-            matches = (wording.confirm(words, cue, saving) for saving, wording in self._winners(words, cue))
-            if match := max(filter(None, matches), key=_Match.words_explained, default=None):
-                if DENIALS.isdisjoint(words[max(match.first - _DENIAL_REACH, 0) : match.first]):
-                    found.append(match)
-                words[match.first : match.last + 1] = [""] * (match.last + 1 - match.first)
-        return [one._asdict() | {"start": spans[one.first].start(), "end": spans[one.last].end()} for one in found]
-
-    def _winners(self, words: Sequence[str], cue: int) -> Iterator[tuple[float, _Wording]]:
-        """The templates by their saving, each on the block that reaches as far from the cue as it could itself."""
-        reaches = {wording.reach for wording in self._wordings}
-        blocks = {reach: _spelt(words[max(cue - reach, 0) : cue + reach + 1]) for reach in reaches}
+        text, found, done, counted = decoded(content), [], 0, False
+        for cue in (match.start() for match in self._cue_pattern.finditer(text)):
+            if cue < done:
+                continue
+            passage = Passage(text, max(cue - self._margin, 0), cue + self._margin)
+            if match := max(self._matches(passage, cue, done), key=lambda one: one.explains, default=None):
+                if counted := _counts(passage, match, done, counted):
+                    found += self._described(passage, match)
+                done = max(passage.spans[match.last][1], found[-1]["end"] if found else 0)
+        return found
+
+    def _matches(self, passage: Passage, cue: int, done: int) -> Iterator[_Match]:
+        """The templates that are confirmed at the cue or, if that is a filler, at the words on either side of it."""
+        places = [at for at, word in enumerate(passage.words) if word not in FILLERS and passage.spans[at][0] >= done]
+        words = [passage.words[place] for place in places]
+        after = sum(passage.spans[place][0] < cue for place in places)
+        is_filler = after == len(places) or passage.spans[places[after]][0] > cue
+        for anchor in range(max(after - is_filler, 0), min(after + 1, len(places))):
+            for saving, wording in self._winners(words, anchor):
+                for first, last, explains in wording.confirm(words, anchor):
+                    if not wording.template.is_name or passage.is_whole_name(places[first], places[last]):
+                        yield _Match(wording, *wording.widen(passage, places[first], places[last]), saving, explains)
+
+    def _winners(self, words: Sequence[str], anchor: int) -> Iterator[tuple[float, _Wording]]:
+        """The templates with the anchor's word by their saving, each on the block that it could reach from there."""
+        wordings = [wording for wording in self._wordings if words[anchor] in wording.words]
+        reaches = {wording.reach for wording in wordings}
+        blocks = {reach: _spelt(words[max(anchor - reach, 0) : anchor + reach + 1]) for reach in reaches}
         sizes = {reach: len(self._plain.compress(block)) for reach, block in blocks.items()}
-        savings = [(wording.saving(blocks[wording.reach], sizes[wording.reach]), wording) for wording in self._wordings]
+        savings = [(wording.saving(blocks[wording.reach], sizes[wording.reach]), wording) for wording in wordings]
         return takewhile(lambda entry: entry[0] >= _LEAST_SAVING, sorted(savings, key=lambda entry: -entry[0]))
 
+    def _described(self, passage: Passage, match: _Match) -> Iterator[dict]:
+        start, end = passage.spans[match.first][0], passage.spans[match.last][1]
+        missing, added = _differences(match.wording.all_words, passage.words[match.first : match.last + 1])
+        wording = {"saving": match.saving, "missing": missing, "added": added}
+        if match.wording.template != TAG:
+            yield {"license": match.wording.template.license, "start": start, "end": end} | wording
+            return
+        for first, last in tagged_identifiers(passage.text, end):
+            written = _WHICH_VERSIONS.sub("", passage.text[first:last])
+            yield {"license": self._identifiers.get(written.lower(), written), "start": first, "end": last} | wording
+
+
+def _counts(passage: Passage, match: _Match, earlier_end: int, earlier_counted: bool) -> bool:
+    """Whether the text grants what was found. In a list of names, each shares the fate of the one before it."""
+    if passage.is_denied(match.first):
+        return False
+    if not match.wording.template.is_name:
+        return True
+    if passage.continues_list(match.first, earlier_end):
+        return earlier_counted
+    return passage.grants(match.first, match.last)
+
 
 class _Wording:
-    """A template, ready to compress with and to compare."""
+    """A template, ready to compress with and to compare. Its `words` are `all_words` but the fillers."""
 
     def __init__(self, template: Template, plain: zstandard.ZstdCompressor, tolerance: float) -> None:
-        self.license, self.words = template.license, _words(template.text)
-        self._allowance = int(tolerance * len(self.words))
+        self.template, self.all_words = template, words_of(template.text)
+        self.words = [word for word in self.all_words if word not in FILLERS]
+        self._allowance = 0 if template.is_name else int(tolerance * len(self.words))
         self.reach = len(self.words) + self._allowance
-        self._needed = DECISIVE_WORDS | {*_words(self.license), *(word for word in self.words if word[0].isdigit())}
+        self._needed = DECISIVE_WORDS | {*words_of(template.license), *(w for w in self.words if w[0].isdigit())}
         content = _spelt(self.words)
         self._compressor = _compressor(zstandard.ZstdCompressionDict(content, zstandard.DICT_TYPE_RAWCONTENT))
         self._own_saving = max(len(plain.compress(content)) - len(self._compressor.compress(content)), 1)
@@ -129,35 +178,43 @@ class _Wording:
     def saving(self, block: bytes, plain_size: int) -> float:
         return (plain_size - len(self._compressor.compress(block))) / self._own_saving
 
-    def confirm(self, words: Sequence[str], cue: int, saving: float) -> _Match | None:
-        """Lay the template over the text so that the cue meets the same word in it, and list the differences."""
-        for start in (cue - place for place, word in enumerate(self.words) if word == words[cue]):
+    def confirm(self, words: Sequence[str], anchor: int) -> Iterator[tuple[int, int, int]]:
+        """Lay the template over the words so that the anchor meets the same word in it, and weigh the differences."""
+        for start in (anchor - place for place, word in enumerate(self.words) if word == words[anchor]):
             offset = max(start - self._allowance, 0)
             runs = SequenceMatcher(None, self.words, words[offset : start + self.reach], False).get_matching_blocks()
-            pairs = {own + step: offset + theirs + step for own, theirs, size in runs for step in range(size)}
-            shared = set(pairs.values())
-            missing = [word for place, word in enumerate(self.words) if place not in pairs]
-            added = [words[place] for place in range(min(shared), max(shared)) if place not in shared]
+            first, last = offset + runs[0].b, offset + runs[-2].b + runs[-2].size - 1
+            missing, added = _differences(self.words, words[first : last + 1])
             is_harmless = self._needed.isdisjoint(missing) and DECISIVE_WORDS.isdisjoint(added)
-            if cue in shared and is_harmless and len(missing + added) <= self._allowance:
-                return _Match(self.license, min(shared), max(shared), saving, missing, added)
-        return None
+            if first <= anchor <= last and is_harmless and len(missing + added) <= self._allowance:
+                yield first, last, len(self.words) - 2 * len(missing) - len(added)
 
+    def widen(self, passage: Passage, first: int, last: int) -> tuple[int, int]:
+        """Take in the fillers with which both the template and the passage begin and end."""
 
-def _compressor(dictionary: zstandard.ZstdCompressionDict | None) -> zstandard.ZstdCompressor:
-    settings = zstandard.ZstdCompressionParameters(**_COMPRESSION)
-    return zstandard.ZstdCompressor(dict_data=dictionary, compression_params=settings)
+        def agreeing(own: Sequence[str], theirs: Sequence[str]) -> int:
+            edge = list(takewhile(FILLERS.__contains__, own))[::-1]
+            return len(list(takewhile(lambda pair: pair[0] == pair[1], zip(edge, theirs))))
 
+        before = agreeing(self.all_words, passage.words[:first][::-1])
+        return first - before, last + agreeing(self.all_words[::-1], passage.words[last + 1 :])
 
-def _normal(word: str) -> str:
-    word = word.lower().removesuffix(".0")
-    return "not" if word.endswith(("n't", "n’t")) else SPELLINGS.get(word, word)
 
+def _differences(template: Sequence[str], found: Sequence[str]) -> tuple[list[str], list[str]]:
+    """The words that only the template has, and those that only the text has."""
+    changes = [change for change in SequenceMatcher(None, template, found, False).get_opcodes() if change[0] != "equal"]
+    missing = [word for _, start, end, _, _ in changes for word in template[start:end]]
+    return missing, [word for _, _, _, start, end in changes for word in found[start:end]]
 
-def _words(text: str) -> list[str]:
-    return [_normal(word) for word in _WORD.findall(text)]
+
+def _compressor(dictionary: zstandard.ZstdCompressionDict | None) -> zstandard.ZstdCompressor:
+    settings = zstandard.ZstdCompressionParameters(**_COMPRESSION)
+    return zstandard.ZstdCompressor(dict_data=dictionary, compression_params=settings)
 
 
 def _spelt(words: Sequence[str]) -> bytes:
-    """The compressor seeks no match in the last few bytes, so they are padding."""
-    return f" {' '.join(filter(None, words))} .,;:!?()[]".encode()
+    """Each word is followed by its hash, or one as short as "BSD" would be cheaper to spell out than to match.
+
+    The compressor seeks no match in the last few bytes, so they are padding.
+    """
+    return b"".join(word + xxhash.xxh3_128_digest(word) for word in map(str.encode, words)) + b".,;:!?()[]"

@@ -1,15 +1,23 @@
 """License notices are found wherever they stand, and look-alikes are not."""
 
+import random
+
 import pytest
 
-from pipwise.llm import queries
-from pipwise.llm.license_texts import CUES, TEMPLATES, Template
+from pipwise.llm import licenses, queries
+from pipwise.llm.license_texts import CUES, TAG, TEMPLATES, Template
 from pipwise.llm.licenses import Scanner, scan_licenses
 from tests.helpers import tuples
-from tests.llm.corpus import doc, frame, kept_clashes, odd_rows, prose, with_clashes
+from tests.llm.corpus import doc, frame, kept_clashes, odd_rows, prose, with_clashes, with_peak_memory
+from tests.llm.license_wordings import RESERVED, STATED, UNSTATED
 
 SCANNER = Scanner(TEMPLATES, CUES, tolerance=0.2)
 MIT_TEXT = TEMPLATES[0].text
+WORDINGS = [template for template in TEMPLATES if template != TAG]
+
+
+def introduction(template):
+    return "Licensed under " if template.is_name else ""
 
 
 def licenses_in(text):
@@ -18,8 +26,8 @@ def licenses_in(text):
 
 @pytest.mark.parametrize("words_around", [0, 3, 200])
 def test_every_template_is_told_from_all_others(words_around):
-    for seed, template in enumerate(TEMPLATES):
-        before = f"{prose(seed, words_around, 'south')}\n"
+    for seed, template in enumerate(WORDINGS):
+        before = f"{prose(seed, words_around, 'south')}\n{introduction(template)}"
         (notice,) = SCANNER.notices(f"{before}{template.text.upper()} {prose(-seed, words_around)}".encode())
         assert (notice["license"], notice["start"]) == (template.license, len(before))
         assert notice["missing"] == notice["added"] == []
@@ -40,6 +48,82 @@ def test_other_wordings_are_not_confirmed(text):
     assert licenses_in(text) == []
 
 
+@pytest.mark.parametrize(
+    ("text", "wanted"),
+    [
+        ("Do not copy. All rights reserved.", [RESERVED]),
+        ("Do not edit. Licensed under the MIT License.", ["MIT"]),
+        ("Do not edit, licensed under the MIT License", ["MIT"]),
+        ("Do not edit.\nSPDX-License-Identifier: GPL-3.0", ["GPL-3.0"]),
+        ("Like it or not. Under the MIT License.", ["MIT"]),
+        ("Licensed not only under the MIT License", ["MIT"]),
+        ("Licensed under the MIT License, not the GPL.", ["MIT"]),
+    ],
+)
+def test_a_denial_counts_only_for_what_it_leads_up_to(text, wanted):
+    assert licenses_in(text) == wanted
+
+
+@pytest.mark.parametrize(
+    ("expression", "wanted"),
+    [
+        ("MIT AND GPL-3.0-only", ["MIT", "GPL-3.0"]),
+        ("MIT OR Apache-2.0", ["MIT", "Apache-2.0"]),
+        ("MIT-0", ["MIT-0"]),
+        ("((gpl-2.0+ WITH Linux-syscall-note) OR BSD-3-Clause) */", ["GPL-2.0", "BSD-3-Clause"]),
+        ("BSD-3-Clause-Clear AND LicenseRef-Garden.\nORder of the day", ["BSD-3-Clause-Clear", "LicenseRef-Garden"]),
+        *((template.license, [template.license]) for template in WORDINGS[::25]),
+    ],
+)
+def test_every_identifier_of_an_expression_is_taken_whole(expression, wanted):
+    assert licenses_in(f"/* SPDX-License-Identifier: {expression}") == wanted
+
+
+@pytest.mark.parametrize(
+    ("text", "wanted"),
+    [
+        ("    GNU LESSER GENERAL PUBLIC LICENSE\n       Version 3, 29 June 2007\n\n Copyright (C)", "LGPL-3.0"),
+        ("Creative Commons Legal Code\n\nCC0 1.0 Universal\n\n    CREATIVE COMMONS CORPORATION IS", "CC0-1.0"),
+        ("MIT License\n\n0. Definitions", "MIT"),
+        ("License: MIT", "MIT"),
+        ("Licensed under GPLv3", "GPL-3.0"),
+    ],
+)
+def test_titles_and_short_forms(text, wanted):
+    assert licenses_in(text) == [wanted]
+
+
+def test_recall_and_precision_on_wordings_that_are_no_templates():
+    wanted = {(text, license) for text, own in STATED.items() for license in own}
+    found = {(text, license) for text in (*STATED, *UNSTATED) for license in licenses_in(text)}
+    assert len(found & wanted) >= 0.9 * len(wanted)
+    assert found <= wanted
+
+
+def test_the_ranking_loses_nothing_against_comparing_every_template(monkeypatch):
+    rng = random.Random(0)
+    texts = [*STATED, *UNSTATED]
+    for template in rng.choices(WORDINGS[:11], k=60):
+        words = [rng.choice(["", "thing", f"{word} thing", *[word] * 27]) for word in template.text.split()]
+        texts.append(" ".join(words))
+    ranked = [licenses_in(text) for text in texts]
+    monkeypatch.setattr(licenses, "_LEAST_SAVING", -float("inf"))
+    assert ranked == [licenses_in(text) for text in texts]
+
+
+def test_of_equally_good_templates_the_earlier_wins():
+    twins = [Template(name, "under the Garden Pact") for name in ("First", "Second")]
+    for order in (twins, twins[::-1]):
+        (notice,) = Scanner(order, ["pact"], 0.2).notices(b"Shared under the Garden Pact.")
+        assert notice["license"] == order[0].license
+
+
+def test_a_very_long_text_is_not_held_as_words():
+    text = f"{prose(0, 100) * 3000}. Licensed under the MIT License.".encode()
+    notices, peak = with_peak_memory(lambda: SCANNER.notices(text))
+    assert ([notice["license"] for notice in notices], peak < 3 * len(text)) == (["MIT"], True)
+
+
 def test_small_differences_are_listed():
     (notice,) = SCANNER.notices(MIT_TEXT.replace("any person", "anybody").replace("\n", "\n * ").encode())
     assert (notice["license"], notice["missing"], notice["added"]) == ("MIT", ["any", "person"], ["anybody"])
@@ -47,8 +131,8 @@ def test_small_differences_are_listed():
 
 
 def test_a_long_run_of_notices_is_read_to_its_end():
-    chosen = TEMPLATES[::2] * 2
-    text = "\n".join(f"{template.text} {prose(seed, 6)}" for seed, template in enumerate(chosen))
+    chosen = WORDINGS[::2] * 2
+    text = "\n".join(f"{introduction(one)}{one.text} {prose(seed, 6)}" for seed, one in enumerate(chosen))
     assert licenses_in(text) == [template.license for template in chosen]
 
 
