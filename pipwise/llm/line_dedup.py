@@ -3,6 +3,7 @@
 If a line is cut into one more segment than it may have edits, a similar line holds one of those segments unchanged
 and nearly in place. So lines are indexed by their segments and length, each probes the few substrings at which it
 could hold a segment of a line no longer than itself (Li, Deng, Wang and Feng, 2011), and edit distance decides.
+Where many lines share a segment yet differ elsewhere, that other text is segmented again (see `line_crowds`).
 """
 
 from __future__ import annotations
@@ -19,9 +20,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pipwise.llm import linking
-from pipwise.llm.batches import as_lists, bounds_of, code_points, decoded, lots, text_function
+from pipwise.llm.batches import as_lists, bounds_of, code_points, decoded, in_lots, lots, text_function
 from pipwise.llm.columns import document_key, let, lines_of, with_findings, without_lines
 from pipwise.llm.edit_distance import edit_distance
+from pipwise.llm.line_crowds import divide_crowds
 from pipwise.llm.shingles import GOLDEN, scrambled
 from pipwise.plans.joins import join_lookup
 from pipwise.runtime import Stage, staging
@@ -29,7 +31,12 @@ from pipwise.runtime import Stage, staging
 # Lines whose lengths fall into one band of this width are cut alike, so that one probe serves all those lengths.
 _BAND = 8
 
-_INVERSE = np.uint64(pow(int(GOLDEN), -1, 2**64))
+# Working arrays cover about this many characters at a time, however long a text or a line is.
+_STEP_CHARS = 2**17
+
+# Long lines meet in smaller tiles, with about this many characters on each side.
+_TILE_CHARS = 2**22
+
 _SIGNATURE_WORDS = 2
 _LINES = "array<struct<number int, digest binary, keys array<long>, length int, edits int, signature array<long>>>"
 
@@ -69,7 +76,8 @@ def dedup_lines(docs: DataFrame, rules: LineRules = LineRules()) -> DataFrame:
     `first_doc_id` and `first_number` of the line that stays. The search is done now.
 
     A null text stays null and has no lines; a text that loses all lines becomes empty. Null ids come last. Rows that
-    agree in id and text are one document, and each gets that document's result. Every input row gives one output row.
+    agree in id and text are one document, and each gets that document's result. Every input row gives one output row,
+    and an empty table none. A very long text takes a few copies of itself in memory, and some 200 bytes for each line.
     """
 
     def cleaned(found: Column) -> dict[str, Column]:
@@ -126,7 +134,7 @@ class _FewEdits:
 
     def items(self, stage: Stage) -> DataFrame:
         rules = self.rules
-        describe = text_function(self.docs.sparkSession, lambda texts: _describe(texts, rules), _LINES)
+        describe = text_function(self.docs.sparkSession, lambda texts: describe_texts(texts, rules), _LINES)
         described = self.docs.select(document_key().alias("document"), "text")
         lines = described.select("document", F.inline(describe("text")))
         origin, profile = F.struct("document", "number"), F.struct("length", "edits", "signature")
@@ -164,10 +172,17 @@ class _FewEdits:
         def settle(tiles: pa.Array) -> pa.Array:
             return pa.array(_links_by_tile(tiles, rules), pa.list_(pa.list_(pa.int64())))
 
-        lines = postings.join(items.select("node", "profile.*"), "node")
-        lines = lines.join(linking.texts_of(postings, items, self), "node")
+        roles = {"group": F.col("key"), "seek": F.col("is_outsider"), "sought": F.lit(True)}
+        members = postings.withColumns(roles).select(*roles, "node", "root", "is_outsider")
+        members = stage(members.join(items.select("node", "profile.*"), "node"))
+        lines = stage(linking.texts_of(members, items, self))
+
+        most_lines = F.lit(linking.TILE_SIDE.of(items.sparkSession))
+        side = F.least(most_lines, F.ceil(_TILE_CHARS / F.col("longest")))
+        grid = F.col("seek"), F.col("sought"), F.col("seekers") / side, F.col("targets") / side
+        tiled = linking.in_tiles(divide_crowds(members, lines, stage).join(lines, "node"), *grid)
         member = F.struct("node", "root", "is_outsider", "probe", "probed", "length", "edits", "signature", "text")
-        tiles = linking.tiled(lines).groupBy("key", "tile").agg(F.collect_list(member).alias("members"))
+        tiles = tiled.groupBy("group", "tile").agg(F.collect_list(member).alias("members"))
         links = tiles.select(F.explode(F.arrow_udf(settle, "array<array<long>>")("members")).alias("ends"))
         return stage(links.select(F.col("ends")[0].alias("one"), F.col("ends")[1].alias("other")))
 
@@ -206,37 +221,48 @@ def _stripped(lines: pa.Array) -> list[str]:
     return [decoded(line).strip() for lot in lots(lines) for line in lot]
 
 
-def _describe(texts: Sequence[bytes], rules: LineRules) -> pa.ListArray:
-    numbered = [enumerate(map(str.strip, decoded(text).split("\n"))) for text in texts]
-    by_text = [[(number, line) for number, line in lines if len(line) >= rules.min_chars] for lines in numbered]
-    lines = [line for found in by_text for _, line in found]
+def describe_texts(texts: Sequence[bytes], rules: LineRules) -> pa.ListArray:
+    """What the join needs to know of each line of each text. Working arrays cover only a lot of lines at a time."""
+    numbers, lines, bounds = [], [], [0]
+    for text in texts:
+        for number, line in enumerate(map(str.strip, decoded(text).split("\n"))):
+            if len(line) >= rules.min_chars:
+                numbers.append(number)
+                lines.append(line)
+        bounds.append(len(lines))
+    described = pa.concat_batches([_describe_lines(lot, rules) for lot in in_lots(lines, _STEP_CHARS)])
+    return as_lists(described.add_column(0, "number", pa.array(numbers, pa.int32())).to_struct_array(), bounds)
+
+
+def _describe_lines(lines: Sequence[str], rules: LineRules) -> pa.RecordBatch:
     lengths = np.fromiter(map(len, lines), np.int64)
-    points = code_points("\n".join(["", *lines, ""]))
-    starts = bounds_of(lengths + 1)[:-1] + 1
     columns = {
-        "number": pa.array([number for found in by_text for number, _ in found], pa.int32()),
         "digest": pa.array([xxhash.xxh3_128_digest(line.encode()) for line in lines], pa.binary()),
-        "keys": _keys(points, starts, lengths, rules),
+        "keys": _keys(lines, lengths, rules),
         "length": lengths.astype(np.int32),
         "edits": rules.edits(lengths).astype(np.int32),
-        "signature": _signatures(points, starts),
+        "signature": _signatures(lines, lengths),
     }
-    return as_lists(pa.record_batch(columns).to_struct_array(), bounds_of(map(len, by_text)))
+    return pa.record_batch(columns)
 
 
-def _keys(points: np.ndarray, starts: np.ndarray, lengths: np.ndarray, rules: LineRules) -> pa.ListArray:
-    """Hash the `segment_probes`. With running sums of a polynomial, a substring costs the same however long it is."""
+def _keys(lines: Sequence[str], lengths: np.ndarray, rules: LineRules) -> pa.ListArray:
+    """The hashes of the `segment_probes`."""
     line, start, size, index = segment_probes(lengths, rules)
-    start = start + starts[line]
-    powers, inverse_powers = (np.cumprod(np.broadcast_to(base, len(points))) for base in (GOLDEN, _INVERSE))
-    sums = np.cumsum(points * powers)
-    substrings = (sums[start + size - 1] - sums[start - 1]) * inverse_powers[start]
-    keys = scrambled(scrambled(substrings) + index.view(np.uint64))
-    return as_lists(keys.view(np.int64), np.searchsorted(line, np.arange(len(lengths) + 1)))
-
-
-def _signatures(points: np.ndarray, starts: np.ndarray) -> pa.ListArray:
-    multiplier = np.uint32(GOLDEN >> np.uint64(32))
-    bits = ((points[:-1] * multiplier + points[1:]) * multiplier >> 25).astype(np.uint64)
-    words = [np.bitwise_xor.reduceat(1 << (bits ^ 64 * word), starts - 1) for word in range(_SIGNATURE_WORDS)]
-    return as_lists(np.column_stack(words).view(np.int64).ravel(), np.arange(len(starts) + 1) * _SIGNATURE_WORDS)
+    spans = zip(line.tolist(), start.tolist(), (start + size).tolist())
+    substrings = (lines[number][first:end].encode() for number, first, end in spans)
+    keys = scrambled(np.fromiter(map(xxhash.xxh3_64_intdigest, substrings), np.uint64) + index.view(np.uint64))
+    return as_lists(keys.view(np.int64), np.searchsorted(line, np.arange(len(lines) + 1)))
+
+
+def _signatures(lines: Sequence[str], lengths: np.ndarray) -> pa.ListArray:
+    content, line_bounds = "\n".join(["", *lines, ""]), bounds_of(lengths + 1)
+    multiplier, words = np.uint32(GOLDEN >> np.uint64(32)), np.zeros((len(lines), _SIGNATURE_WORDS), np.uint64)
+    for offset in range(0, line_bounds[-1], 2 * _STEP_CHARS):
+        points = code_points(content[offset : offset + 2 * _STEP_CHARS + 1])
+        bits = ((points[:-1] * multiplier + points[1:]) * multiplier >> 25).astype(np.uint64)
+        bounds = (line_bounds - offset).clip(0, len(bits))
+        present = np.flatnonzero(np.diff(bounds))
+        for word in range(_SIGNATURE_WORDS):
+            words[present, word] ^= np.bitwise_xor.reduceat(1 << (bits ^ 64 * word), bounds[present])
+    return as_lists(words.view(np.int64).ravel(), np.arange(len(lines) + 1) * _SIGNATURE_WORDS)

@@ -87,17 +87,22 @@ def tiled(postings: DataFrame) -> DataFrame:
     In a tile, the postings that `probe` are to meet those that are `probed`. Over all tiles, each outsider so meets
     each holder of the key once.
     """
-    side = TILE_SIDE.of(postings.sparkSession)
-    rows, columns = (F.ceil(F.col(count) / side) for count in ("holders", "outsiders"))
+    side = F.lit(TILE_SIDE.of(postings.sparkSession))
+    return in_tiles(postings, F.col("is_outsider"), F.lit(True), F.col("outsiders") / side, F.col("holders") / side)
+
+
+def in_tiles(members: DataFrame, seek: Column, sought: Column, columns: Column, rows: Column) -> DataFrame:
+    """Deal a group's members that `seek` over `columns` of tiles and the `sought` over `rows`, both rounded up."""
+    rows, columns = F.ceil(rows), F.ceil(columns)
     row, column = (F.pmod(F.xxhash64("node"), count) for count in (rows, columns))
-    as_holder = F.sequence(row * columns, row * columns + columns - 1)
-    as_outsider = F.sequence(column, rows * columns - 1, columns)
-    tiles = F.when(F.col("is_outsider"), F.array_union(as_holder, as_outsider)).otherwise(as_holder)
+    own_row = F.sequence(row * columns, row * columns + columns - 1)
+    own_column = F.sequence(column, rows * columns - 1, columns)
+    tiles = F.when(seek & sought, F.array_union(own_row, own_column)).when(seek, own_column).otherwise(own_row)
     roles = {
-        "probe": F.col("is_outsider") & (F.col("tile") % columns == column),
-        "probed": F.call_function("div", F.col("tile"), columns) == row,
+        "probe": seek & (F.col("tile") % columns == column),
+        "probed": sought & (F.call_function("div", F.col("tile"), columns) == row),
     }
-    return postings.withColumn("tile", F.explode(tiles)).withColumns(roles)
+    return members.withColumn("tile", F.explode(tiles)).withColumns(roles)
 
 
 def verified(pairs: DataFrame, items: DataFrame, similarity: Similarity, stage: Stage) -> DataFrame:

@@ -1,16 +1,35 @@
 """Line deduplication against a comparison of all pairs."""
 
 import random
+import string
 from itertools import combinations
 
 import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
+from pipwise.llm import line_crowds, line_dedup, linking
 from pipwise.llm.edit_distance import edit_distance
-from pipwise.llm.line_dedup import LineRules, dedup_lines, segment_probes
-from tests.llm.corpus import classes, doc, frame, kept_clashes, odd_rows, prose, with_clashes
+from pipwise.llm.line_crowds import best_cuts, segments_of
+from pipwise.llm.line_dedup import LineRules, dedup_lines, describe_texts, segment_probes
+from tests.llm.corpus import classes, doc, frame, kept_clashes, odd_rows, prose, with_clashes, with_peak_memory
+
+TEMPLATES = [
+    lambda letters: f"https://www.example.org/catalogue/items/{letters(40)}",
+    lambda letters: f"INFO worker {letters(1)} finished request {letters(14)} of the nightly export without an error",
+    lambda letters: f"INFO worker {letters(1)} finished its queue and went to sleep, to be woken by {letters(13)}",
+]
+
+
+def templated(count, templates):
+    """Lines of a few templates. Every tenth is a slightly edited copy of the one before."""
+    rng, lines = random.Random(count), []
+    for number in range(count):
+        fresh = rng.choice(templates)(lambda size: "".join(rng.choices(string.ascii_lowercase, k=size)))
+        lines.append(edited(rng, lines[-1], rng.randrange(1, 5)) if number % 10 == 9 else fresh)
+    return lines
 
 
 def full_distance(one, other):
@@ -70,6 +89,55 @@ def test_removed_lines_equal_brute_force(request, session, rules):
         assert row.clean_text == "\n".join(kept)
 
 
+def test_a_similar_line_finds_a_segment_wherever_the_cuts_are():
+    rng = random.Random(3)
+    for _ in range(4000):
+        edits, line = rng.randrange(1, 5), "".join(rng.choices("abcdefgh", k=rng.randrange(1, 30)))
+        cuts = [0, *sorted(rng.sample(range(1, 36), edits + 1))]
+        own = {(number, text) for number, _, text in segments_of(line, cuts, seek=False)}
+        assert own & {(number, text) for number, _, text in segments_of(edited(rng, line, edits), cuts, seek=True)}
+
+
+def test_a_crowd_is_cut_where_its_lines_differ():
+    lines = [line for number, line in enumerate(templated(50, TEMPLATES[:1])) if number % 10 < 9]
+    cuts, share_left = best_cuts(lines, lines, edits=3)
+    assert cuts[1:-1] == pytest.approx([50, 60, 70], abs=3)
+    assert share_left < 1e-6
+
+
+@pytest.mark.parametrize("templates", [TEMPLATES[:1], TEMPLATES], ids=["one prefix", "mixed templates"])
+def test_templated_lines_cost_in_proportion_and_lose_no_link(spark, monkeypatch, templates):
+    in_tiles, groups, work = linking.in_tiles, line_crowds._groups, []
+
+    def counted_tiles(*grid):
+        tiled = in_tiles(*grid)
+        rows_and_pairs = F.count("*") + F.count_if("probe") * F.count_if("probed")
+        work[-1] += tiled.groupBy("group", "tile").agg(rows_and_pairs.alias("work")).agg(F.sum("work")).first()[0]
+        return tiled
+
+    def counted_groups(members):
+        work[-1] += members.count()
+        return groups(members)
+
+    monkeypatch.setattr(linking, "in_tiles", counted_tiles)
+    monkeypatch.setattr(line_crowds, "_groups", counted_groups)
+    for count in (1500, 6000):
+        work.append(0)
+        lines = templated(count, templates)
+        cleaned = dedup_lines(frame(spark, [doc(*pair) for pair in enumerate(lines)]))
+        planted = {number for number in range(9, count, 10) if LineRules().alike(lines[number - 1], lines[number])}
+        assert {row.doc_id for row in cleaned.filter("clean_text = ''").collect()} == planted
+    assert work[1] <= 5 * work[0] and work[1] < 250 * count
+
+
+def test_a_very_long_text_is_described_in_bounded_steps_to_the_same_result(monkeypatch):
+    texts = [(prose(0, 9) + "\n").encode() * 20_000, (prose(1, 300, "south") * 1000).encode()]
+    described, peak = with_peak_memory(lambda: describe_texts(texts, LineRules()))
+    assert peak < 6 * sum(map(len, texts))
+    monkeypatch.setattr(line_dedup, "_STEP_CHARS", 2**30)
+    assert describe_texts(texts, LineRules()) == described
+
+
 def test_odd_rows(spark):
     repeats = [doc(None, "Contact us"), doc(2, "}\n Contact us\r\n}\n\nContact us"), doc(3, "Contact us")]
     rows = dedup_lines(with_clashes(frame(spark, repeats + odd_rows()), "n_lines")).collect()
