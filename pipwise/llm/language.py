@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import unicodedata
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -13,27 +13,45 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pipwise.errors import InvalidDataError
-from pipwise.functions.sql import spare_name
-from pipwise.llm.batches import bounds_of, code_points, count_cells, decoded, lots, text_function
+from pipwise.llm.batches import bounds_of, code_points, decoded, limit_batches, lots, text_function
+from pipwise.llm.columns import with_fields
+from pipwise.runtime import freeze
 
 UNDETERMINED = "und"
 
-# The matrix never has more cells than this (32 MB): with over 32 languages, each gets fewer hash buckets.
-MAX_CELLS = 2**23
-MAX_LANGUAGES = 2**11
-_MOST_BUCKETS = 2**18
-
 _LONGEST_NGRAM = 4
 _MULTIPLIER = np.uint32(0x9E3779B1)
 _GAP = ord(" ")
+_RESULT = "lang_pred string, score double"
+
+# Working arrays cover this many characters at a time, however long a text is.
+_STEP_CHARS = 2**18
+
+# A task counts for this many languages at once, and hands its counts to Spark when it meets one more.
+_OPEN_LANGUAGES = 16
 
 
 class LanguageModel(NamedTuple):
-    """The log prior of each language, and one row per language of log probabilities by hash bucket."""
+    """A sparse matrix of log probabilities, with a row for each language and a column for each hash bucket.
+
+    Only the `buckets` that occur in a language are stored, with their `values`, between its `bounds`. All its other
+    buckets have the value `log_unseen`.
+    """
 
     languages: tuple[str, ...]
+    hash_bits: int
     log_priors: np.ndarray
-    log_probabilities: np.ndarray
+    log_unseen: np.ndarray
+    bounds: np.ndarray
+    buckets: np.ndarray
+    values: np.ndarray
+
+    def log_probabilities(self, language: int) -> np.ndarray:
+        """One whole row of the matrix."""
+        row = np.full(2**self.hash_bits, self.log_unseen[language], np.float32)
+        stored = slice(*self.bounds[language : language + 2])
+        row[self.buckets[stored]] = self.values[stored]
+        return row
 
 
 class _Features(NamedTuple):
@@ -44,31 +62,32 @@ class _Features(NamedTuple):
     has_letter: np.ndarray
 
 
-def train_language_model(docs: DataFrame, label: str = "lang", smoothing: float = 0.1) -> LanguageModel:
+def train_language_model(
+    docs: DataFrame, label: str = "lang", smoothing: float = 0.1, hash_bits: int = 18, max_cells: int = 2**26
+) -> LanguageModel:
     """Count the n-grams of one to four characters in all texts that have a `label` and a letter.
 
-    Repeated rows count again. Without any such row the model knows no language.
+    They are hashed into 2 ** `hash_bits` buckets, whatever the data. There may be any number of languages, each of
+    which costs eight bytes for every bucket that occurs in it. As the model is broadcast, more than `max_cells` of
+    those are an error; the default allows 256 languages that fill all buckets, and more that don't.
+
+    Repeated rows count again, and a very long text is counted piece by piece. Without any labelled row, as in an empty
+    table, the model knows no language.
     """
     labelled = docs.select(F.col(label).cast("string").alias("label"), "text").dropna()
-    labelled = labelled.filter(F.col("text").rlike(r"\p{L}"))
-    sizes = dict(labelled.groupBy("label").count().orderBy("label").limit(MAX_LANGUAGES + 1).collect())
-    if len(sizes) > MAX_LANGUAGES:
-        raise InvalidDataError(f"{label} has more than {MAX_LANGUAGES} values, so it can't be a language")
-    if not sizes:
-        return LanguageModel((), np.zeros(0), np.zeros((0, _MOST_BUCKETS), np.float32))
-    languages = tuple(sizes)
-    width = min(_MOST_BUCKETS, MAX_CELLS >> (len(languages) - 1).bit_length())
-
-    def cells(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
-        for language in batch["label"].unique().to_pylist():
-            for lot in lots(batch["text"].filter(pc.equal(batch["label"], language))):
-                for buckets in _features(lot, width).buckets:
-                    yield languages.index(language) * width + buckets
-
-    counts = count_cells(labelled, cells, len(languages) * width).reshape(-1, width) + smoothing
-    documents = np.array(list(sizes.values()))
-    log_probabilities = np.log(counts / counts.sum(axis=1, keepdims=True)).astype(np.float32)
-    return LanguageModel(languages, np.log(documents / documents.sum()), log_probabilities)
+    cells = freeze(_count_ngrams(labelled.filter(F.col("text").rlike(r"\p{L}")), hash_bits))
+    if (size := cells.count()) > max_cells:
+        raise InvalidDataError(f"the model of {label} has {size} cells: raise max_cells, or lower hash_bits")
+    table = cells.toArrow().sort_by([("label", "ascending"), ("bucket", "ascending")])
+    buckets, counts = table["bucket"].to_numpy(), table["count"].to_numpy()
+
+    is_last = buckets == 2**hash_bits
+    documents, buckets, counts = counts[is_last], buckets[~is_last], counts[~is_last]
+    bounds = np.append(0, np.flatnonzero(is_last) - np.arange(len(documents)))
+    totals = np.diff(bounds_of(counts)[bounds]) + smoothing * 2**hash_bits
+    values = np.log((counts + smoothing) / np.repeat(totals, np.diff(bounds))).astype(np.float32)
+    languages, log_priors = tuple(table["label"].filter(is_last).to_pylist()), np.log(documents / documents.sum())
+    return LanguageModel(languages, hash_bits, log_priors, np.log(smoothing / totals), bounds, buckets, values)
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -78,15 +97,12 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     the log odds by the root of the number of n-grams, which leaves short and mixed texts in doubt.
 
     Only the text counts, so equal texts get equal results. Tied languages go by code point order. A text that is null
-    or has no letter is `und` with score 0, and so is every text if the model knows no language.
+    or has no letter is `und` with score 0, and so is every text if the model knows no language. A very long text is
+    scored in overlapping pieces, to the same result. Every row gives one row, and an empty table none.
     """
     shared = docs.sparkSession.sparkContext.broadcast(tuple(model))
-    predict = text_function(
-        docs.sparkSession, lambda lot: _predict(lot, LanguageModel(*shared.value)), "lang_pred string, score double"
-    )
-    name = spare_name(docs, "prediction")
-    predicted = docs.withColumn(name, predict("text"))
-    return predicted.withColumns({field: F.col(name)[field] for field in ("lang_pred", "score")}).drop(name)
+    predict = text_function(docs.sparkSession, lambda lot: predict_texts(lot, LanguageModel(*shared.value)), _RESULT)
+    return with_fields(docs, predict("text"), ("lang_pred", "score"))
 
 
 def keep_languages(
@@ -103,38 +119,72 @@ def keep_languages(
     return identified.filter(wanted & (F.col("score") >= min_score))
 
 
-def _predict(texts: Sequence[bytes], model: LanguageModel) -> pa.StructArray:
-    names, scores = np.full(len(texts), UNDETERMINED, object), np.zeros(len(texts))
-    features = _features(texts, model.log_probabilities.shape[1])
-    if model.languages and features.has_letter.any():
-        lengths = np.diff(features.bounds)
-        filled = np.flatnonzero(lengths)
-        evidence = np.tile(model.log_priors, (len(texts), 1))
-        for language, row in enumerate(model.log_probabilities):
-            by_position = sum(row.take(buckets) for buckets in features.buckets)
+def predict_texts(texts: Sequence[bytes], model: LanguageModel) -> pa.StructArray:
+    """The `lang_pred` and `score` of each of a few texts."""
+    evidence = np.tile(model.log_priors, (len(texts), 1))
+    lengths, has_letter = np.zeros(len(texts), np.int64), np.zeros(len(texts), bool)
+    for features in _features(texts, model.hash_bits):
+        filled = np.flatnonzero(np.diff(features.bounds))
+        for language in range(len(model.languages)):
+            by_position = sum(map(model.log_probabilities(language).take, features.buckets))
             evidence[filled, language] += np.add.reduceat(by_position, features.bounds[filled], dtype=np.float64)
-        judged = features.has_letter
-        odds = evidence[judged] - evidence[judged].max(axis=1, keepdims=True)
-        names[judged] = np.array(model.languages, object)[odds.argmax(axis=1)]
-        scores[judged] = 1 / np.exp(odds / np.sqrt(_LONGEST_NGRAM * lengths[judged, None])).sum(axis=1)
+        lengths += np.diff(features.bounds)
+        has_letter |= features.has_letter
+
+    names, scores = np.full(len(texts), UNDETERMINED, object), np.zeros(len(texts))
+    if model.languages and has_letter.any():
+        odds = evidence[has_letter] - evidence[has_letter].max(axis=1, keepdims=True)
+        names[has_letter] = np.array(model.languages, object)[odds.argmax(axis=1)]
+        scores[has_letter] = 1 / np.exp(odds / np.sqrt(_LONGEST_NGRAM * lengths[has_letter, None])).sum(axis=1)
     return pa.StructArray.from_arrays([pa.array(names, pa.string()), pa.array(scores)], ["lang_pred", "score"])
 
 
-def _features(texts: Sequence[bytes], width: int) -> _Features:
-    """The n-grams that start in a word or just before one. Padding keeps them from reaching into the next text."""
+def _count_ngrams(labelled: DataFrame, hash_bits: int) -> DataFrame:
+    """The `count` of each `label` and `bucket` that occurs. One bucket beyond the last counts the documents."""
+
+    def cells(rows: Mapping[str, np.ndarray]) -> Iterator[pa.RecordBatch]:
+        for label, row in rows.items():
+            used = np.flatnonzero(row).astype(np.int32)
+            yield pa.record_batch({"label": pa.repeat(label, len(used)), "bucket": used, "count": row[used]})
+
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = {}
+        for batch, label in ((batch, label) for batch in batches for label in batch["label"].unique().to_pylist()):
+            if label not in rows:
+                if len(rows) == _OPEN_LANGUAGES:
+                    yield from cells(rows)
+                    rows = {}
+                rows[label] = np.zeros(2**hash_bits + 1, np.int64)
+            for lot in lots(batch["text"].filter(pc.equal(batch["label"], label))):
+                rows[label][-1] += len(lot)
+                for buckets in (buckets for features in _features(lot, hash_bits) for buckets in features.buckets):
+                    np.add.at(rows[label], buckets, 1)
+        yield from cells(rows)
+
+    limit_batches(labelled.sparkSession)
+    partial = labelled.mapInArrow(tally, "label string, bucket int, count long")
+    return partial.groupBy("label", "bucket").agg(F.sum("count").alias("count"))
+
+
+def _features(texts: Sequence[bytes], hash_bits: int) -> Iterator[_Features]:
+    """Piece by piece, the n-grams that start in a word or just before one. Padding keeps them within their text."""
     padded = [f" {decoded(text)}{' ' * _LONGEST_NGRAM}" for text in texts]
-    points = code_points("".join(padded) + " " * _LONGEST_NGRAM).astype(np.intp)
-    folding, letters = _character_tables(points)
-    folded, bounds = folding.take(points), bounds_of(map(len, padded))
-    in_word = folded != _GAP
-    starts = np.flatnonzero(in_word[:-1] | in_word[1:])
-
-    hashes, buckets = np.zeros(len(starts), np.uint32), []
-    for place in range(_LONGEST_NGRAM):
-        hashes = (hashes ^ (hashes >> 15) ^ folded[place:].take(starts)) * _MULTIPLIER
-        buckets.append((hashes >> (33 - width.bit_length())).astype(np.intp))
-    has_letter = np.logical_or.reduceat(letters.take(points), bounds[:-1])
-    return _Features(buckets, np.searchsorted(starts, bounds), has_letter)
+    content, text_bounds = "".join([*padded, " " * _LONGEST_NGRAM]), bounds_of(map(len, padded))
+    for offset in range(0, text_bounds[-1], _STEP_CHARS):
+        points = code_points(content[offset : offset + _STEP_CHARS + _LONGEST_NGRAM]).astype(np.intp)
+        folding, letters = _character_tables(points)
+        folded, size = folding.take(points), len(points) - _LONGEST_NGRAM
+        in_word = folded != _GAP
+        starts = np.flatnonzero(in_word[:size] | in_word[1 : size + 1])
+
+        hashes, buckets = np.zeros(len(starts), np.uint32), []
+        for place in range(_LONGEST_NGRAM):
+            hashes = (hashes ^ (hashes >> 15) ^ folded[place:].take(starts)) * _MULTIPLIER
+            buckets.append((hashes >> (32 - hash_bits)).astype(np.intp))
+        bounds, has_letter = (text_bounds - offset).clip(0, size), np.zeros(len(texts), bool)
+        present = np.flatnonzero(np.diff(bounds))
+        has_letter[present] = np.logical_or.reduceat(letters.take(points[:size]), bounds[present])
+        yield _Features(buckets, np.searchsorted(starts, bounds), has_letter)
 
 
 def _character_tables(points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

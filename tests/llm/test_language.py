@@ -1,12 +1,16 @@
 """Language identification: accuracy on unseen texts, and what it makes of odd ones."""
 
+import math
+import unicodedata
+from collections import Counter
+
 import numpy as np
 import pytest
 
 from pipwise.errors import InvalidDataError
 from pipwise.llm import language, queries
 from tests.helpers import only, tuples
-from tests.llm.corpus import SYLLABLES, doc, frame, kept_clashes, odd_rows, prose, with_clashes
+from tests.llm.corpus import SYLLABLES, doc, frame, kept_clashes, odd_rows, prose, with_clashes, with_peak_memory
 
 LABELLED = [doc(number, prose(number, 60, lang), lang=lang) for number, lang in enumerate(list(SYLLABLES) * 15)]
 
@@ -26,8 +30,53 @@ def test_held_out_documents_are_identified(spark, desk_dir):
 def test_the_model_does_not_depend_on_how_rows_are_divided(crowded, model):
     again = language.train_language_model(frame(crowded, LABELLED, partitions=7))
     assert again.languages == model.languages == ("east", "north", "south")
-    assert np.array_equal(again.log_probabilities, model.log_probabilities)
-    assert np.exp(model.log_probabilities.astype(float)).sum(axis=1) == pytest.approx(1, rel=1e-5)
+    for row in range(3):
+        assert np.array_equal(again.log_probabilities(row), model.log_probabilities(row))
+        assert np.exp(model.log_probabilities(row).astype(float)).sum() == pytest.approx(1, rel=1e-5)
+
+
+def plain_buckets(text):
+    folded = [ord(letter.lower()[0] if unicodedata.category(letter)[0] in "LM" else " ") for letter in f" {text}    "]
+    for start in range(len(text) + 1):
+        hashed = 0
+        for point in folded[start : start + 4] if folded[start : start + 2] != [32, 32] else ():
+            hashed = (hashed ^ hashed >> 15 ^ point) * 0x9E3779B1 % 2**32
+            yield hashed >> 14
+
+
+def test_predictions_equal_plain_naive_bayes(spark, model):
+    counts = {lang: Counter() for lang in SYLLABLES}
+    for row in LABELLED:
+        counts[row["lang"]].update(plain_buckets(row["text"]))
+    texts = ["al", "Er, EN 12 al!", "la ка th", "ñó", "alen skla", prose(7, 5, "south")]
+    predicted = language.identify_languages(frame(spark, [doc(*pair) for pair in enumerate(texts)]), model)
+    for text, (_, lang_pred, score) in zip(texts, tuples(predicted, "doc_id", "lang_pred", "score")):
+        buckets = list(plain_buckets(text))
+        evidence = {
+            lang: sum(math.log((own[bucket] + 0.1) / (own.total() + 0.1 * 2**18)) for bucket in buckets)
+            for lang, own in counts.items()
+        }
+        odds = [math.exp((own - evidence[lang_pred]) / math.sqrt(len(buckets))) for own in evidence.values()]
+        assert (max(odds), score) == (1, pytest.approx(1 / sum(odds), rel=1e-4))
+
+
+@pytest.mark.parametrize("languages", [33, 176, 2100])
+def test_further_languages_leave_the_rows_of_the_others_as_they_are(spark, model, languages):
+    strays = [doc(100 + number, prose(number, 2), lang=f"x{number}") for number in range(languages - 3)]
+    larger = language.train_language_model(frame(spark, LABELLED + strays))
+    assert len(larger.languages) == languages
+    assert all(np.array_equal(larger.log_probabilities(row), model.log_probabilities(row)) for row in range(3))
+    assert len(larger.values) < len(model.values) + 100 * languages
+
+
+def test_a_very_long_text_is_scored_in_pieces_to_the_same_result(monkeypatch, model):
+    text = (prose(1, 500) * 1500).encode()
+    _, peak = with_peak_memory(lambda: language.predict_texts([text], model))
+    assert peak < 3 * len(text) + 40 * 2**20
+    texts = [b"", "al en ка, er".encode(), b"12", b"la al", b"x"]
+    whole = language.predict_texts(texts, model).to_pylist()
+    monkeypatch.setattr(language, "_STEP_CHARS", 3)
+    assert language.predict_texts(texts, model).to_pylist() == [pytest.approx(one) for one in whole]
 
 
 def test_odd_rows_get_defined_predictions(spark, model):
@@ -58,7 +107,6 @@ def test_without_labels_nothing_is_identified_and_no_text_is_lost(spark):
     assert language.identify_languages(frame(spark, []), untrained).collect() == []
 
 
-def test_a_column_with_countless_values_is_refused(spark, monkeypatch):
-    monkeypatch.setattr(language, "MAX_LANGUAGES", 2)
+def test_a_model_too_large_to_broadcast_is_refused(spark, model):
     with pytest.raises(InvalidDataError):
-        language.train_language_model(frame(spark, LABELLED))
+        language.train_language_model(frame(spark, LABELLED), max_cells=len(model.values))
