@@ -11,24 +11,17 @@ from collections.abc import Iterator, Sequence
 from itertools import groupby
 from typing import NamedTuple
 
-from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pipwise.llm.columns import document_key, let, with_findings
+from pipwise.functions.sql import spare_name
+from pipwise.llm.columns import document_key, let, running_sums
+from pipwise.llm.secret_candidates import PASSWORD_WORDS, SECRET_WORDS, candidates_of, in_context
+from pipwise.plans.joins import stack
 from pipwise.runtime import freeze
 
-CONTEXT_CHARS = 40
-
-# Private keys, signed web tokens and long unbroken strings; then shorter values that are assigned or stand in a URL.
-_CANDIDATE = (
-    r"(?<![\w+/-])(?:-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----[A-Za-z0-9+/=\s]++-----END [A-Z ]{0,20}PRIVATE KEY-----"
-    r"|eyJ[\w-]++\.[\w-]++\.[\w-]++"
-    r"""|[\w+/-]{16,}+(?:={1,2}+(?![\w"']))?"""
-    r"""|(?<=["'=:])(?:(?<=[:=] ?["'])[^\s"']{6,}+|(?<==)[^\s"'&;]{6,}+|(?<=:)[^\s"':@/]{6,}+(?=@)))"""
-)
-
 # The prefixes that issuers give their credentials.
 KINDS = {
     "private_key": "-----BEGIN",
@@ -40,10 +33,11 @@ KINDS = {
 }
 
 # Words that speak for or against a secret, next to a candidate, inside it, and in the path of its document.
-_SECRET_WORDS = "secret|token|passw|pwd|key|credential|bearer|auth"
-_HARMLESS_WORDS = r"sha\d|md5|hash|checksum|digest|commit|revision|uuid|etag|\bid\b|_id\b"
+_HARMLESS_WORDS = r"sha\d|md5|hash|checksum|digest|commit|revision|uuid|etag|\bid\b|_id\b|public|author\b"
 _EXAMPLE_WORDS = "example|sample|dummy|fake|placeholder"
-_PLACEHOLDER = rf"{_EXAMPLE_WORDS}|your|changeme|xxxx|\*\*\*|^[$<%]|\{{"
+_KEYWORDS = "true|false|null|none|nil|undefined|string|required|optional|redacted|hidden|password"
+_PLACEHOLDER = rf"{_EXAMPLE_WORDS}|your|changeme|xxxx|\*\*\*|^[$%]?[<{{(\[].*[>}})\]]s?$|^\W*(?:{_KEYWORDS})\W*$"
+_REFERENCE = r"^[$%][A-Z_]+%?$|^[A-Za-z_]+(?:\.[A-Za-z_]+)++$|^[A-Za-z_.]+[(\[]|^(?:\w+://|[.~]?/[a-z.]+/)"
 _TEST_PATH = "test|fixture|example|sample|mock|docs?/|readme|lock"
 _CONFIG_PATH = r"\.env|config|secret|credential|settings|deploy"
 
@@ -51,11 +45,23 @@ _TREE_LINE = re.compile(r"If \(feature (\d+) <= (\S+)\)|Predict: (\S+)")
 
 
 class SecretFilter(NamedTuple):
-    """A forest: each of its `trees` is SQL that gives 1 for a secret, over features that use this `dictionary`."""
+    """A forest: each of its `trees` is SQL that gives 1 for a secret, over `features` that use this `dictionary`."""
 
     trees: tuple[str, ...]
     dictionary: tuple[str, ...]
 
+    @classmethod
+    def of_forest(cls, forest: RandomForestClassificationModel, dictionary: Sequence[str]) -> SecretFilter:
+        """Write out the trees that Spark ML has fitted to `feature_vectors`."""
+        names = list(_features(*map(F.col, ("value", "before", "after", "path")), ()))
+        nodes = (iter(_TREE_LINE.findall(tree.toDebugString)) for tree in forest.trees)
+        return cls(tuple(_tree_sql(tree, names) for tree in nodes), tuple(dictionary))
+
+    @property
+    def score(self) -> str:
+        """SQL for the share of the trees that take a candidate for a secret."""
+        return f"aggregate(array({', '.join(self.trees)}), 0, (votes, vote) -> votes + vote) / {len(self.trees)}"
+
 
 def common_words(docs: DataFrame, size: int = 2000) -> tuple[str, ...]:
     """The `size` most frequent runs of 3 to 12 ASCII letters in all texts, lower-cased; ties go alphabetically."""
@@ -66,31 +72,19 @@ def common_words(docs: DataFrame, size: int = 2000) -> tuple[str, ...]:
 
 
 def find_candidates(docs: DataFrame, path: str = "source") -> DataFrame:
-    """One row per candidate: its `value`, the text `before` and `after` it, and the `path` of its document.
+    """One row per candidate: its `document` and that one's `path`, its `value`, and the text `before` and `after` it.
 
-    `document` and `index` tell where it was found, and `skipped` how many characters lie since the one before. Add
-    `is_secret` to such rows to train on them.
+    Add `is_secret` to such rows to train on them.
     """
+    texts = docs.select(document_key().alias("document"), F.col(path).cast("string").alias("path"), "text")
+    return texts.select("document", "path", F.inline(let(candidates_of(F.col("text")), in_context)))
 
-    def described(values: Column, gaps: Column) -> Column:
-        def describe(value: Column, index: Column) -> Column:
-            earlier = F.concat_ws("", F.get(values, index - 1), gaps[index])
-            return F.struct(
-                index.alias("index"),
-                F.length(gaps[index]).alias("skipped"),
-                value.alias("value"),
-                F.right(earlier, F.lit(CONTEXT_CHARS)).alias("before"),
-                F.left(gaps[index + 1], F.lit(CONTEXT_CHARS)).alias("after"),
-            )
-
-        return F.transform(values, describe)
-
-    def with_context(values: Column) -> Column:
-        return F.when(F.size(values) > 0, let(F.split("text", _CANDIDATE), lambda gaps: described(values, gaps)))
 
-    texts = docs.select(document_key().alias("document"), F.col(path).cast("string").alias("path"), "text")
-    candidates = let(F.regexp_extract_all("text", F.lit(_CANDIDATE), 0), with_context)
-    return texts.select("document", "path", F.inline(candidates))
+def feature_vectors(candidates: DataFrame, dictionary: Sequence[str]) -> DataFrame:
+    """Each `candidate` as a struct, and its `features` as a vector for Spark ML. They are computed now."""
+    measured = freeze(_measured(candidates, dictionary).select("candidate", "features.*"))
+    assembler = VectorAssembler(inputCols=measured.columns[1:], outputCol="features")
+    return assembler.transform(measured).select("candidate", "features")
 
 
 def train_secret_filter(
@@ -106,24 +100,30 @@ def train_secret_filter(
     At most `max_examples` of them are used, chosen by hash. Those without a value or a label are ignored. Without
     examples of both kinds there is nothing to learn, and the filter passes every candidate.
     """
-    features = _features(dictionary)
     usable = labelled.select("value", "before", "after", "path", "is_secret").dropna(subset=["value", "is_secret"])
     sample = usable.orderBy(F.xxhash64(F.lit(seed), *usable.columns)).limit(max_examples)
-    examples = freeze(sample.select(F.col("is_secret").cast("double").alias("label"), *features))
+    examples = feature_vectors(sample, dictionary).selectExpr("features", "double(candidate.is_secret) AS label")
     if examples.select("label").distinct().count() < 2:
         return SecretFilter(("1",), tuple(dictionary))
-    names = examples.columns[1:]
-    vectors = VectorAssembler(inputCols=names, outputCol="features").transform(examples)
-    forest = RandomForestClassifier(numTrees=trees, maxDepth=depth, featureSubsetStrategy="0.5", seed=seed).fit(vectors)
-    nodes = (iter(_TREE_LINE.findall(tree.toDebugString)) for tree in forest.trees)
-    return SecretFilter(tuple(_tree_sql(tree, names) for tree in nodes), tuple(dictionary))
+    learner = RandomForestClassifier(numTrees=trees, maxDepth=depth, featureSubsetStrategy="0.5", seed=seed)
+    return SecretFilter.of_forest(learner.fit(examples), dictionary)
 
 
 def score_candidates(candidates: DataFrame, secret_filter: SecretFilter) -> DataFrame:
     """Add `score`, the share of the trees that take a candidate for a secret."""
-    measured = candidates.select(F.struct("*").alias("candidate"), *_features(secret_filter.dictionary))
-    votes = F.aggregate(F.array(*map(F.expr, secret_filter.trees)), F.lit(0), lambda so_far, vote: so_far + vote)
-    return measured.select("candidate.*", (votes / len(secret_filter.trees)).alias("score"))
+    return _measured(candidates, secret_filter.dictionary).selectExpr("candidate.*", f"{secret_filter.score} AS score")
+
+
+def score_held_out(labelled: DataFrame, dictionary: Sequence[str], by: str, folds: int = 4) -> DataFrame:
+    """Add to each finding the `score` of a forest that has seen no finding with the same value of the column `by`.
+
+    Split by the shape of the value, this tells how the scan fares on kinds of secret that nobody has labelled.
+    """
+    labelled, fold = freeze(labelled), F.pmod(F.xxhash64(by), F.lit(folds))
+    return stack(
+        score_candidates(labelled.filter(fold == own), train_secret_filter(labelled.filter(fold != own), dictionary))
+        for own in range(folds)
+    )
 
 
 def scan_secrets(
@@ -131,53 +131,67 @@ def scan_secrets(
 ) -> DataFrame:
     """Add `n_candidates`, the `secrets` among them, and `redacted_text`, in which each is replaced by its kind.
 
-    A secret has its `start` and `end` in code points from 0, its `kind` and its `score`. Values are never shuffled.
-    A null or empty text has no candidates and stays as it is, and a null path speaks neither for nor against. Ids may
-    be null or repeated: every input row gives one output row. The scan is done now.
+    A secret has its `start` and `end` in code points from 0, its `kind` and its `score`; a tie with `min_score` counts.
+    A null or empty text has no candidates and stays as it is, and a null path speaks neither for nor against. Only text
+    and path count, so repeated rows get equal results. A very long text is cut up once and joined again, however many
+    secrets it has. There is no shuffle: every row gives one row, and an empty table none.
     """
-    scored = score_candidates(find_candidates(docs, path), secret_filter)
-    kinds = (F.when(F.col("value").rlike(f"^(?:{prefix})"), kind) for kind, prefix in KINDS.items())
-    measured = scored.select(
-        F.struct("document", "path").alias("key"),
-        "index",
-        "skipped",
-        F.length("value").alias("chars"),
-        F.coalesce(*kinds, F.lit("secret")).alias("kind"),
-        "score",
-    ).distinct()
-    end = F.sum(F.col("skipped") + F.col("chars")).over(Window.partitionBy("key").orderBy("index")).cast("int")
-    secret = F.struct((F.col("end") - F.col("chars")).alias("start"), "end", "kind", "score")
-    secrets = F.sort_array(F.collect_list(F.when(F.col("score") >= min_score, secret)))
-    findings = measured.withColumn("end", end).groupBy("key").agg(F.count("*").alias("count"), secrets.alias("secrets"))
-
-    def report(found: Column) -> dict[str, Column]:
-        return {
-            "n_candidates": F.coalesce(found["count"], F.lit(0)),
-            "secrets": F.coalesce(found["secrets"], F.array()),
-            "redacted_text": F.coalesce(_redacted(F.col("text"), found["secrets"]), "text"),
-        }
-
-    key = F.struct(document_key().alias("document"), F.col(path).cast("string").alias("path"))
-    return with_findings(docs, key, findings, report)
-
-
-def _redacted(text: Column, secrets: Column) -> Column:
-    def since_the_last(secret: Column, index: Column) -> Column:
-        resumed = F.coalesce(F.get(secrets, index - 1)["end"], F.lit(0))
-        return F.concat(text.substr(resumed + 1, secret["start"] - resumed), F.lit("<"), secret["kind"], F.lit(">"))
-
-    rest = F.substr(text, F.get(secrets, F.size(secrets) - 1)["end"] + 1)
-    return F.concat(F.array_join(F.transform(secrets, since_the_last), ""), rest)
-
-
-def _features(dictionary: Sequence[str]) -> list[Column]:
-    value, length = F.col("value"), F.greatest(F.length("value"), F.lit(1))
-    before, after, path = (F.lower(F.coalesce(F.col(name), F.lit(""))) for name in ("before", "after", "path"))
+    pieces, findings = spare_name(docs, "pieces"), spare_name(docs, "findings")
+
+    def measure(found: Column) -> Column:
+        context = found["value"], found["before"], found["after"], F.col(path).cast("string")
+        return F.struct(*_features(*context, secret_filter.dictionary).values())
+
+    def report(both: Column) -> Column:
+        return _report(both["pieces"]["values"], both["pieces"]["gaps"], both["scores"], min_score)
+
+    rows = docs.withColumn(pieces, candidates_of(F.col("text")))
+    rows = rows.withColumn(findings, F.transform(let(F.col(pieces), in_context), measure))
+    scores = F.expr(f"transform({findings}, features -> {secret_filter.score})")
+    rows = rows.withColumn(findings, let(F.struct(F.col(pieces).alias("pieces"), scores.alias("scores")), report))
+    results = {
+        "n_candidates": F.coalesce(F.array_size(F.col(pieces)["values"]), F.lit(0)).cast("long"),
+        "secrets": F.coalesce(F.col(findings)["secrets"], F.array()),
+        "redacted_text": F.coalesce(F.col(findings)["redacted_text"], "text"),
+    }
+    return rows.withColumns(results).drop(pieces, findings)
+
+
+def _report(values: Column, gaps: Column, scores: Column, min_score: float) -> Column:
+    def kind_of(value: Column) -> Column:
+        kinds = (F.when(value.rlike(f"^(?:{prefix})"), kind) for kind, prefix in KINDS.items())
+        return F.coalesce(*kinds, F.lit("secret"))
+
+    def finding(end: Column, index: Column) -> Column:
+        start, kind = end - F.length(values[index]), kind_of(values[index])
+        return F.struct(start.alias("start"), end.alias("end"), kind.alias("kind"), scores[index].alias("score"))
+
+    def shown(value: Column, score: Column) -> Column:
+        return F.when(score >= min_score, F.concat(F.lit("<"), kind_of(value), F.lit(">"))).otherwise(value)
+
+    ends = running_sums(F.transform(values, lambda value, index: F.length(gaps[index]) + F.length(value)))
+    secrets = F.filter(F.transform(ends, finding), lambda found: found["score"] >= min_score)
+    rejoined = F.zip_with(gaps, F.zip_with(values, scores, shown), lambda gap, value: F.concat_ws("", gap, value))
+    return F.struct(secrets.alias("secrets"), F.array_join(rejoined, "").alias("redacted_text"))
+
+
+def _measured(candidates: DataFrame, dictionary: Sequence[str]) -> DataFrame:
+    features = _features(*map(F.col, ("value", "before", "after", "path")), dictionary)
+    return candidates.select(F.struct("*").alias("candidate"), F.struct(*features.values()).alias("features"))
+
+
+def _features(value: Column, before: Column, after: Column, path: Column, words: Sequence[str]) -> dict[str, Column]:
+    length = F.greatest(F.length(value), F.lit(1))
+    before, after, path = (F.lower(F.coalesce(text, F.lit(""))) for text in (before, after, path))
 
     def rate(pattern: str) -> Column:
         return F.regexp_count(value, F.lit(pattern)) / length
 
-    uncovered = F.regexp_replace(F.lower(value), _longest_of(sorted(set(dictionary))), "")
+    def follows(names: str) -> Column:
+        return before.rlike(rf"(?:{names})\w*\W*(?:(?:is|basic)\W+)?$")
+
+    uncovered = F.regexp_replace(F.lower(value), _longest_of(sorted(set(words))), "")
+    in_url = before.rlike(r"://[\w.-]*:$")
     features = {
         "chars": length,
         "class_changes": rate("[a-z]+|[A-Z]+|[0-9]+|[^a-zA-Z0-9]+") - 1 / length,
@@ -187,15 +201,16 @@ def _features(dictionary: Sequence[str]) -> list[Column]:
         "separators": rate("[-_/.]"),
         "dictionary_coverage": 1 - F.length(uncovered) / length,
         "has_issuer_prefix": value.rlike(f"^(?:{'|'.join(KINDS.values())})"),
-        "is_placeholder": F.lower(value).rlike(_PLACEHOLDER),
+        "stands_for_a_value": F.lower(value).rlike(_PLACEHOLDER) | value.rlike(_REFERENCE),
         "in_test_path": path.rlike(_TEST_PATH),
         "in_config_path": path.rlike(_CONFIG_PATH),
-        "is_assigned": before.rlike(r"""[:=]\s*["']?$"""),
-        "follows_secret_word": before.rlike(rf"(?:{_SECRET_WORDS})\w*\W*$|://\w+:$"),
-        "follows_harmless_word": before.rlike(rf"(?:{_HARMLESS_WORDS})\w*\W*$"),
+        "is_assigned": before.rlike(r"""(?:[:=>]|--[\w-]+)\s*\\?["']?$"""),
+        "follows_password_word": follows(PASSWORD_WORDS) | in_url,
+        "follows_secret_word": follows(SECRET_WORDS) | in_url,
+        "follows_harmless_word": follows(_HARMLESS_WORDS),
         "near_example_word": F.concat_ws(" ", before, after).rlike(rf"\b(?:{_EXAMPLE_WORDS})\b(?!\.\w)"),
     }
-    return [feature.cast("double").alias(name) for name, feature in features.items()]
+    return {name: feature.cast("double").alias(name) for name, feature in features.items()}
 
 
 def _longest_of(words: Sequence[str]) -> str:
@@ -212,4 +227,4 @@ def _tree_sql(nodes: Iterator[tuple[str, str, str]], names: Sequence[str]) -> st
     feature, threshold, verdict = next(nodes)
     if verdict:
         return str(int(float(verdict)))
-    return f"IF({names[int(feature)]} <= {threshold}D, {_tree_sql(nodes, names)}, {_tree_sql(nodes, names)})"
+    return f"IF(features.{names[int(feature)]} <= {threshold}D, {_tree_sql(nodes, names)}, {_tree_sql(nodes, names)})"
