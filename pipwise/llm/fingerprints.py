@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from pipwise.llm.batches import as_lists, text_function
 from pipwise.llm.columns import total
+from pipwise.llm.neighbours import with_predecessor
 from pipwise.llm.shingles import GOLDEN, SHINGLE_WORDS, scrambled, shingle_hashes
 
 _EMPTY = np.iinfo(np.uint64).max
@@ -41,12 +42,28 @@ def with_fingerprint(
     """Add the fingerprint of each whole `text` as an array of bigints. No shuffle; every row gives one row.
 
     It depends only on the text's set of shingles, with A to Z lower-cased. A text shorter than a shingle has one.
-    Texts that are null or have no word all share one fingerprint, which is unlike any other.
+    Texts that are null or have no word all share one fingerprint, which is unlike any other. Repeated rows get equal
+    results, and an empty table gives no rows. A very long text is hashed whole, in some 20 bytes of memory per byte.
     """
     fingerprint = text_function(docs.sparkSession, lambda lot: fingerprint_texts(lot, layout), "array<bigint>")
     return docs.withColumn(name, fingerprint(text))
 
 
+def compare_with_predecessor(docs: DataFrame, columns: Sequence[str] = (), layout: Layout = Layout()) -> DataFrame:
+    """Add each `fingerprint`, and as `near_predecessor` its `likeness` to that of the document with the next lower id.
+
+    This shows the runs of revisions and mirrored pages that a crawl fetched one after the other. `predecessor` holds
+    that document's id, fingerprint and other `columns`. See `with_predecessor` for the first document and for ties.
+    """
+    paired = with_predecessor(with_fingerprint(docs, layout=layout), ["doc_id", "fingerprint", *columns])
+    return paired.withColumn("near_predecessor", likeness(paired.fingerprint, paired.predecessor.fingerprint, layout))
+
+
+def as_hex(fingerprint: Column) -> Column:
+    """A fingerprint as text."""
+    return F.lower(F.array_join(F.transform(fingerprint, lambda word: F.lpad(F.hex(word), 16, "0")), ""))
+
+
 def likeness(one: Column, other: Column, layout: Layout = Layout()) -> Column:
     """The Jaccard similarity that two fingerprints suggest, from 0 to 1, less the bins that agree by chance."""
     lowest_bits = sum(1 << shift for shift in range(0, 64, layout.bits))

@@ -4,7 +4,9 @@ import pytest
 
 from pipwise.llm.components import LINKS_PER_TASK
 from pipwise.llm.jaccard import FREQUENCY_CELLS
+from pipwise.llm.line_crowds import CROWD_PAIRS
 from pipwise.llm.linking import PAIRS_PER_KEY, TILE_SIDE
+from pipwise.llm.neighbours import BLOCK_BYTES
 from pipwise.plans.joins import BROADCAST_BYTES
 
 
@@ -12,6 +14,7 @@ from pipwise.plans.joins import BROADCAST_BYTES
 def crowded(spark):
     session = spark.newSession()
     limits = {BROADCAST_BYTES: 0, LINKS_PER_TASK: 60, FREQUENCY_CELLS: 500, PAIRS_PER_KEY: 0, TILE_SIDE: 8}
+    limits |= {CROWD_PAIRS: 2, BLOCK_BYTES: 4000}
     for setting, value in limits.items():
         session.conf.set(setting.key, value)
     session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 50)

@@ -1,11 +1,16 @@
 """Fingerprints estimate the Jaccard similarity without bias, also of short texts."""
 
+from collections import Counter
+from itertools import count
+
 import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from pipwise.llm.fingerprints import Layout, fingerprint_texts, likeness, with_fingerprint
+from pipwise.llm.fingerprints import Layout, compare_with_predecessor, fingerprint_texts, likeness, with_fingerprint
+from pipwise.llm.neighbours import with_predecessor
+from pipwise.llm.shingles import GOLDEN, scrambled, shingle_hashes
 from tests.llm.corpus import doc, frame, kept_clashes, odd_rows, prose, with_clashes
 
 
@@ -35,6 +40,42 @@ def test_a_fingerprint_depends_on_the_words_alone(spark):
     assert with_fingerprint(frame(spark, [])).collect() == []
 
 
+def plain_fingerprint(text):
+    def mixed(number):
+        return int(scrambled(np.array([number % 2**64], np.uint64))[0])
+
+    minima = {}
+    for shingle in sorted(shingle_hashes([text])[0].tolist()):
+        minima.setdefault(shingle >> 56, shingle)
+    for own in range(256):
+        tries = (mixed((own << 32 | attempt) + int(GOLDEN)) % 256 for attempt in count())
+        donor = own if own in minima else next(other for other in tries if other in minima)
+        yield mixed(minima[donor] + own * int(GOLDEN)) % 16
+
+
+def test_fingerprints_equal_a_plain_pass_over_the_bins():
+    texts = [prose(words, words).encode() for words in (3, 12, 200, 3000)]
+    for text, words in zip(texts, fingerprint_texts(texts, Layout()).to_pylist()):
+        assert [word >> shift & 15 for word in words for shift in range(0, 64, 4)] == list(plain_fingerprint(text))
+
+
+@pytest.mark.parametrize("session", ["spark", "crowded"])
+def test_each_document_is_compared_with_the_one_before_it(request, session):
+    given = [doc(number, prose(number // 2, 60)) for number in range(-100, 100)] + odd_rows()
+    docs = with_clashes(frame(request.getfixturevalue(session), given), "predecessor")
+    rows = compare_with_predecessor(docs).collect()
+    ids = sorted((row["doc_id"] for row in given), key=lambda doc_id: (doc_id is not None, doc_id or 0))
+    assert Counter((row.doc_id, row.predecessor.doc_id) for row in rows) == Counter(zip(ids, [ids[-1], *ids]))
+    assert all((row.near_predecessor > 0.5) == row.doc_id % 2 for row in rows if row.doc_id in range(-100, 100))
+    assert kept_clashes(rows)
+
+
+def test_blocks_follow_the_bytes_and_not_the_rows(spark):
+    docs = frame(spark, [doc(number, "x" * (20_000 if number < 100 else 10)) for number in range(2000)])
+    tasks = with_predecessor(docs, ["doc_id"]).groupBy(F.spark_partition_id()).agg(F.sum(F.length("text"))).collect()
+    assert max(size for _, size in tasks) < 500_000
+
+
 def test_a_layout_must_fill_whole_words():
     with pytest.raises(ValueError):
         Layout(bins=10, bits=4)
