@@ -10,8 +10,17 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pipwise.functions.sql import spare_name
-from pipwise.llm.columns import NOT_SPACE, let, lines_of, text_or_empty, total, with_findings, without_lines, words_of
+from pipwise.llm.columns import (
+    NOT_SPACE,
+    let,
+    lines_of,
+    text_or_empty,
+    total,
+    with_fields,
+    with_findings,
+    without_lines,
+    words_of,
+)
 from pipwise.plans.joins import join_lookup
 from pipwise.runtime import freeze
 
@@ -19,6 +28,7 @@ MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words
 
 _SYMBOL = "[#*$%&|<>]"
 _WINDOW_WORDS = 5
+_FOOTER_NUMBERS = 2
 
 
 @dataclass(frozen=True)
@@ -44,10 +54,11 @@ def apply_quality_rules(docs: DataFrame, host: str = "source", rules: QualityRul
     Adds the `MEASURES` of the text as given (see `with_measures`), `base_failed`, `n_removed_lines`,
     `n_removed_words`, `clean_text`, `depleted`, and `kept`: neither failed nor depleted.
 
-    Lines are compared without regard to case, spacing, punctuation and the value of numbers; lines without a word
-    stay. Equal texts of a host count as one document, so neither copies nor repeated rows turn a text into its own
+    Lines are compared by `normalized_line`; those without a word stay, and so does one that only ties with a limit.
+    Equal texts of a host count as one document, so neither copies nor repeated rows turn a text into its own
     boilerplate, and ids play no part. A null host is a host of its own. A null or empty text measures 0 throughout,
-    stays as it is and fails. Every input row gives one output row.
+    stays as it is and fails. A very long text is judged whole, as an array of its words. Every input row gives one
+    output row, and an empty table none.
     """
     page = F.struct(F.xxhash64(host).alias("host"), F.xxhash64("text").alias("text"), F.length("text").alias("chars"))
     n_words = F.col("n_words")
@@ -75,7 +86,7 @@ def with_measures(docs: DataFrame) -> DataFrame:
     They count its words, the characters in words, the symbols `#*$%&|<>`, the lines with a word that equal an earlier
     line, and the words that lie in a five-word window which occurs more than once.
     """
-    text, name = text_or_empty(), spare_name(docs, "measures")
+    text = text_or_empty()
     worded_lines = F.filter(lines_of(text), lambda line: line.rlike(NOT_SPACE))
 
     def measures(words: Column) -> Column:
@@ -88,13 +99,21 @@ def with_measures(docs: DataFrame) -> DataFrame:
         )
         return F.struct(*(value.cast("long").alias(measure) for measure, value in zip(MEASURES, values)))
 
-    measured = docs.withColumn(name, let(words_of(text), measures))
-    return measured.withColumns({measure: F.col(name)[measure] for measure in MEASURES}).drop(name)
+    return with_fields(docs, let(words_of(text), measures), MEASURES)
 
 
 def normalized_line(line: Column) -> Column:
-    """The letters of a line in lower case, with a 0 for each number."""
-    return F.regexp_replace(F.regexp_replace(F.lower(line), r"[^\p{L}\p{M}\p{N}]+", ""), r"\p{N}+", "0")
+    """What a line is compared by.
+
+    A line of prose is its letters in lower case, with a 0 for each number, so that numbered and dated footers agree.
+    A line of data has no letter, or over two numbers and no more words than numbers. There the numbers and signs are
+    the content, and only case and spacing are evened out.
+    """
+    numbers = F.regexp_count(line, F.lit(r"\p{N}(?:[-.:/]?\p{N})*+"))
+    is_mostly_numbers = (numbers > _FOOTER_NUMBERS) & (numbers >= F.regexp_count(line, F.lit(r"[\p{L}\p{M}]+")))
+    as_data = F.concat(F.lit(" "), F.array_join(words_of(F.lower(line)), " "))
+    as_prose = F.regexp_replace(F.regexp_replace(F.lower(line), r"[^\p{L}\p{M}\p{N}]+", ""), r"\p{N}+", "0")
+    return F.when(~line.rlike(r"\p{L}") | is_mostly_numbers, as_data).otherwise(as_prose)
 
 
 def _boilerplate(docs: DataFrame, page: Column, rules: QualityRules) -> DataFrame:

@@ -14,6 +14,7 @@ from pipwise.llm import (
     alignment,
     bpe,
     collocations,
+    fingerprints,
     jaccard,
     language,
     licenses,
@@ -22,6 +23,8 @@ from pipwise.llm import (
     personal_data,
     quality,
     sanitization,
+    secret_examples,
+    secret_scan,
     sharding,
 )
 from pipwise.llm.columns import text_or_empty
@@ -63,11 +66,10 @@ def sql_definition(query: str) -> str:
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's measures, how much of it is its source's boilerplate, and whether it is kept."""
+    """Each document's measures, whether it is kept, and its text without its source's boilerplate."""
     judged = quality.apply_quality_rules(documents(spark, data_dir))
-    return judged.select(
-        "doc_id", *quality.MEASURES, "base_failed", "kept", "n_removed_lines", "n_removed_words", "depleted"
-    )
+    removal = "n_removed_lines", "n_removed_words", "depleted", "clean_text"
+    return judged.select("doc_id", *quality.MEASURES, "base_failed", "kept", *removal)
 
 
 def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,6 +91,14 @@ def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
     return licenses.scan_licenses(documents(spark, data_dir)).select("doc_id", "licenses", "notices")
 
 
+def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document without its credentials, and their places, kinds and scores, by the starter forest."""
+    docs = spread(documents(spark, data_dir))
+    scanned = secret_scan.scan_secrets(docs, secret_examples.starter_filter(docs))
+    n_secrets = F.size("secrets").cast("long").alias("n_secrets")
+    return scanned.select("doc_id", "n_candidates", n_secrets, "secrets", "redacted_text")
+
+
 def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's token count, with digests of its token ids and of the bytes that they decode to."""
     return bpe.round_trip(spread(documents(spark, data_dir)), standard_vocabulary()).select(
@@ -111,6 +121,14 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return jaccard.near_duplicate_groups(documents(spark, data_dir))
 
 
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's fingerprint, and how alike it is to that of the document before it."""
+    compared = fingerprints.compare_with_predecessor(documents(spark, data_dir).select("doc_id", "text"))
+    fingerprint = fingerprints.as_hex(F.col("fingerprint")).alias("fingerprint")
+    predecessor_id = F.col("predecessor.doc_id").alias("predecessor_id")
+    return compared.select("doc_id", fingerprint, predecessor_id, "near_predecessor")
+
+
 def shard_assignments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's place among eight shards of equal row count that all match the mixture of sources."""
     content = text_or_empty().cast("binary")

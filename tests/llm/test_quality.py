@@ -1,11 +1,15 @@
 """Text measures, and the removal of lines that a host repeats."""
 
+import random
+import re
+from collections import defaultdict
+
 import pytest
 
 from pipwise.llm import queries
 from pipwise.llm.quality import MEASURES, QualityRules, apply_quality_rules, with_measures
 from tests.helpers import assert_same_table, plan_of, run_sql, tuples
-from tests.llm.corpus import doc, frame, kept_clashes, odd_rows, prose, with_clashes, write_documents
+from tests.llm.corpus import doc, frame, kept_clashes, odd_rows, prose, with_clashes, words_of, write_documents
 
 FOOTER = "Page {} of the archive. Subscribe to our letter today and never miss a story"
 
@@ -42,13 +46,50 @@ def test_a_hosts_boilerplate_goes_and_depleted_pages_with_it(request, session):
     assert "Python" not in plan_of(judged)
 
 
+def tables():
+    rng = random.Random(0)
+
+    def row(form):
+        return form.format(*(rng.randrange(10**6) for _ in range(3)))
+
+    forms = ["{} {} {}", "{}", "| {} | {} | {} |", "EUR,{},{},{}", "width {} height {} depth {}"]
+    return [doc(n, "\n".join([prose(n, 12), *map(row, forms), "=-*~#+^"[n] * 3, f"Page {n} / 7"])) for n in range(7)]
+
+
+def test_unique_tables_stay_while_numbered_footers_go(spark):
+    judged = apply_quality_rules(frame(spark, tables())).collect()
+    assert all(row.kept and row.clean_text == row.text.rpartition("\n")[0] for row in judged)
+
+
+def plain_key(line):
+    numbers, words = re.findall(r"\d(?:[-.:/]?\d)*", line), re.findall(r"[^\W\d_]+", line)
+    if not words or len(numbers) >= max(3, len(words)):
+        return tuple(words_of(line.lower()))
+    return re.sub(r"\d+", "0", re.sub(r"[\W_]", "", line.lower()))
+
+
+def test_verdicts_equal_a_plain_count_of_lines(spark):
+    rng, holders = random.Random(1), defaultdict(set)
+    pool = ["", " ", "---", "- - -", "1 2 3", "1  2 3", "4 5 6", "Home | About", "HOME, ABOUT", FOOTER, "on {} May"]
+    pool += [prose(seed, 4) for seed in range(30)]
+    texts = ["\n".join(rng.choices(pool, k=rng.randrange(12))).format(*range(n, n + 12)) for n in range(90)]
+    rows = [doc(number, rng.choice(texts), rng.choice(["a", "a", "b", None])) for number in range(100)]
+    for row in rows:
+        for line in filter(words_of, row["text"].split("\n")):
+            holders[row["source"], plain_key(line)].add(row["text"])
+    for row in apply_quality_rules(frame(spark, rows)).collect():
+        rest = "\n".join(line for line in row.text.split("\n") if len(holders[row.source, plain_key(line)]) <= 5)
+        depleted = rest != row.text and len(words_of(rest)) < max(10, 0.3 * row.n_words)
+        assert (row.clean_text, row.kept) == (rest, not row.base_failed and not depleted)
+
+
 def test_a_line_must_also_be_a_share_of_its_host(spark):
     rows = [doc(number, prose(number, 12) + "\nshared line" * (number < 8)) for number in range(100)]
     judged = apply_quality_rules(frame(spark, rows), rules=QualityRules(max_line_share=0.08))
     assert judged.filter("n_removed_lines > 0").isEmpty()
 
 
-@pytest.mark.parametrize("rows", [None, odd_rows(), []], ids=["given", "odd", "empty"])
+@pytest.mark.parametrize("rows", [None, odd_rows() + tables(), []], ids=["given", "odd", "empty"])
 def test_verdicts_match_their_sql(spark, desk_dir, tmp_path, rows):
     folder = desk_dir if rows is None else write_documents(tmp_path, rows)
     wanted = run_sql(folder, queries.sql_definition("quality_verdicts"), ["documents"])
