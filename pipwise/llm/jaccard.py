@@ -45,7 +45,8 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 80, shingle_words: int
 
     Two documents link if their intersection is at least `percent` of their union. A text that is null or has no word
     has no shingles and links with nothing. Repeated rows link like any copies. A row with a null id links too, but
-    lends its group no id. The work is done now.
+    lends its group no id. A pair that just ties with `percent` links. A very long text is hashed whole, in some 20
+    bytes of memory per byte. An empty table gives no rows. The work is done now.
     """
     with staging(docs.sparkSession, "jaccard") as stage:
         similarity = _Jaccard(docs, percent, shingle_words)

@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pipwise.functions.sql import spare_name
 from pipwise.llm.columns import NOT_SPACE, SPACE, random_fraction, with_findings, word_count
-from pipwise.llm.ranges import prefix_sums
+from pipwise.llm.ranges import range_offsets, sum_within_ranges
 from pipwise.plans.blocks import nulls_last
 from pipwise.plans.scans import number_rows
 from pipwise.runtime import freeze
@@ -65,26 +65,28 @@ def plan_mix(
 
     Adds `size` (words), the `source_size` and `target` of its source (see `source_targets`), and `taken`. A source's
     budget is its target, rounded. Whole epochs take every document; the last, partial one takes documents in a random
-    order that follows from `seed`, and stops inside the one that reaches the budget.
+    order that follows from `seed`, and stops inside the one that reaches the budget. The sums of the ranges of that
+    order decide all documents but those of the range in which the budget ends, so only these are shuffled and sorted.
 
     A null or empty text has size 0. A null source is a source of its own, and null ids are like any other. Repeated
-    rows each count, and stand next to each other in the order. An empty table gives an empty plan.
+    rows each count, and stand next to each other in the order, where other ties go by id. A very long text is counted
+    whole, and cut like any other. An empty table gives an empty plan.
     """
     place, size = spare_name(docs, "place"), F.col("size")
-    order = random_fraction(seed, "doc_id", "text")
-    sized = docs.withColumn("size", word_count(F.col("text")))
-    rows, totals = prefix_sums(sized, place, F.col(source), order, size, ties=[F.col("doc_id"), size])
+    order, words = random_fraction(seed, "doc_id", "text"), word_count(F.col("text"))
+    rows, totals = range_offsets(docs, place, F.col(source), order, words)
     targets = source_targets(weigh(totals.toDF("source", "source_size")), share, max_epochs)
-
-    def allotment(found: Column) -> dict[str, Column]:
-        source_size, budget = F.col(place)["total"], F.round(found["target"]).cast("long")
-        epochs = F.call_function("div", budget, F.greatest(source_size, F.lit(1)))
-        left = budget - epochs * source_size - F.col(place)["before"]
-        taken = epochs * size + F.greatest(F.lit(0), F.least(size, left))
-        return {"source_size": source_size, "target": found["target"], "taken": taken}
-
     by_source = targets.select(F.struct("source").alias("key"), "target")
-    return with_findings(rows, F.struct(F.col(source).alias("source")), by_source, allotment).drop(place)
+    own_source = F.struct(F.col(source).alias("source"))
+    rows = with_findings(rows, own_source, by_source, lambda found: {"size": words, "target": found["target"]})
+
+    source_size, budget = F.col(place)["total"], F.round("target").cast("long")
+    epochs = F.call_function("div", budget, F.greatest(source_size, F.lit(1)))
+    left = budget - epochs * source_size - F.col(place)["before"]
+    ends_budget = (left > 0) & (left < F.col(place)["amount"])
+    placed = sum_within_ranges(rows.filter(ends_budget), place, size, [order, F.col("doc_id"), size])
+    taken = epochs * size + F.greatest(F.lit(0), F.least(size, left))
+    return rows.filter(~ends_budget).union(placed).withColumns({"source_size": source_size, "taken": taken}).drop(place)
 
 
 def mixed_documents(plan: DataFrame) -> DataFrame:

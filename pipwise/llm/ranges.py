@@ -12,7 +12,6 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pipwise.functions.sql import spare_name
 from pipwise.llm.columns import with_findings
 from pipwise.runtime import freeze
 
@@ -20,7 +19,7 @@ _RANGES_PER_TASK = 8
 
 
 class PrefixSums(NamedTuple):
-    """`rows` with one more column, a struct of `before` and `total`, and the `total` of each `group` as a table."""
+    """`rows` with one more column, a struct with `before` and `total`, and the `total` of each `group` as a table."""
 
     rows: DataFrame
     totals: DataFrame
@@ -33,22 +32,34 @@ def prefix_sums(
 
     `rows` is read twice, the first time now. A null group is a group like any other.
     """
+    offsets = range_offsets(rows, name, group, fraction, amount)
+    return offsets._replace(rows=sum_within_ranges(offsets.rows, name, amount, [fraction, *ties]))
+
+
+def range_offsets(rows: DataFrame, name: str, group: Column, fraction: Column, amount: Column) -> PrefixSums:
+    """The first half of `prefix_sums`, which sorts no row: `before` covers only the earlier ranges.
+
+    The struct also names the row's `range`, and has the `amount` of all its rows.
+    """
     ranges = _RANGES_PER_TASK * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    block = spare_name(rows, "block")
-    placed = rows.withColumn(block, F.struct(group.alias("group"), F.floor(fraction * ranges).alias("range")))
-    sums = freeze(placed.groupBy(F.col(block).alias("key")).agg(F.sum(amount).alias("amount")))
+    key = F.struct(group.alias("group"), F.floor(fraction * ranges).alias("number"))
+    sums = freeze(rows.select(key.alias("key"), amount.alias("amount")).groupBy("key").sum().toDF("key", "amount"))
 
     across = Window.partitionBy("key.group")
     offsets = sums.select(
-        "key",
-        (F.sum("amount").over(across.orderBy("key.range")) - F.col("amount")).alias("before"),
+        "*",
+        F.col("key").alias("range"),
+        (F.sum("amount").over(across.orderBy("key.number")) - F.col("amount")).alias("before"),
         F.sum("amount").over(across).alias("total"),
     )
-    within = Window.partitionBy(block).orderBy(fraction, *ties).rowsBetween(Window.unboundedPreceding, -1)
-    offset = F.col(name)
-    before = offset["before"] + F.coalesce(F.sum(amount).over(within), F.lit(0))
-    summed = with_findings(placed, F.col(block), offsets, lambda found: {name: found})
     return PrefixSums(
-        summed.withColumn(name, F.struct(before.alias("before"), offset["total"].alias("total"))).drop(block),
+        with_findings(rows, key, offsets, lambda found: {name: found}),
         sums.groupBy(F.col("key.group").alias("group")).agg(F.sum("amount").alias("total")),
     )
+
+
+def sum_within_ranges(rows: DataFrame, name: str, amount: Column, order: Sequence[Column]) -> DataFrame:
+    """The second half, for some or all ranges of `range_offsets`: add to `before` the earlier rows of the own range."""
+    place = F.col(name)
+    within = Window.partitionBy(place["range"]).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    return rows.withColumn(name, place.withField("before", place["before"] + F.zeroifnull(F.sum(amount).over(within))))

@@ -18,7 +18,8 @@ def assign_shards(docs: DataFrame, shards: int, source: str = "source", seed: in
     source starts at a phase of its own, or all sources of one row would meet in the middle.
 
     Null texts and ids are placed like any other, and a null source is a source of its own. Equal texts scatter over
-    the shards, and repeated rows each get a slot. With fewer rows than shards, some shards stay empty.
+    the shards, and repeated rows each get a slot. With fewer rows than shards, some shards stay empty, and an
+    empty table gives no rows. Ties go by id within a source and by source across them. Length plays no part.
     """
     if shards < 1:
         raise ValueError("there must be at least one shard")
@@ -37,8 +38,12 @@ def assign_shards(docs: DataFrame, shards: int, source: str = "source", seed: in
 def write_shards(assigned: DataFrame, location: str, rows_per_file: int = 100_000) -> None:
     """Write the result of `assign_shards` to a new folder, as Parquet files `shard=N/part=M` that follow the slots.
 
-    A part is one task's work, so a large shard is written by many.
+    A part is one task's work, so a large shard is written by many. If a column is called `part`, it is kept, and the
+    folders get a name with underscores appended.
     """
-    parts = assigned.withColumn("part", F.call_function("div", F.col("slot"), F.lit(rows_per_file)))
-    ordered = parts.repartition("shard", "part").sortWithinPartitions("shard", "part", "slot")
-    ordered.write.partitionBy("shard", "part").parquet(location)
+    part = "part"
+    while part in map(str.lower, assigned.columns):
+        part += "_"
+    parts = assigned.withColumn(part, F.call_function("div", F.col("slot"), F.lit(rows_per_file)))
+    ordered = parts.repartition("shard", part).sortWithinPartitions("shard", part, "slot")
+    ordered.write.partitionBy("shard", part).parquet(location)

@@ -65,6 +65,30 @@ def test_the_mix_holds_exactly_each_budget(request, spark, session):
     assert tuples(again, "doc_id", "taken") == tuples(plan, "doc_id", "taken")
 
 
+def test_every_document_is_taken_as_by_one_walk_through_its_source(spark):
+    docs = frame(spark, [doc(number, prose(number, number % 17), "aabc"[number % 4]) for number in range(1500)])
+    plan = mixing.plan_mix(docs, mixing.repeating_weights([1, 5, 2]))
+    rows = plan.orderBy(random_fraction(0, "doc_id", "text")).collect()
+    left, taken = {row.source: round(row.target) for row in rows}, Counter()
+    for row in rows * 3:
+        taken[row.doc_id] += (words := min(row.size, left[row.source]))
+        left[row.source] -= words
+    assert all(row.taken == taken[row.doc_id] for row in rows)
+
+
+def test_only_the_range_in_which_a_budget_ends_is_sorted(spark, monkeypatch):
+    counts, sum_within_ranges = [], mixing.sum_within_ranges
+
+    def counted(rows, *how):
+        counts.append(rows.count())
+        return sum_within_ranges(rows, *how)
+
+    monkeypatch.setattr(mixing, "sum_within_ranges", counted)
+    docs = frame(spark, [doc(number, "three short words", "ab"[number % 2]) for number in range(2000)])
+    mixing.plan_mix(docs, mixing.repeating_weights([4, 3]))
+    assert 0 < counts[0] < 80
+
+
 @pytest.mark.parametrize("rows", [[], [doc(1, None), doc(2, " ")]])
 def test_a_corpus_without_words_gives_an_empty_mix(spark, rows):
     plan = mixing.plan_mix(frame(spark, rows), mixing.repeating_weights([1]))

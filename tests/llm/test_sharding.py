@@ -4,8 +4,10 @@ from collections import Counter
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from pipwise.llm import queries
+from pipwise.llm.columns import random_fraction
 from pipwise.llm.sharding import assign_shards, write_shards
 from tests.helpers import tuples
 from tests.llm.corpus import doc, frame, kept_clashes, odd_rows, with_clashes, write_documents
@@ -26,6 +28,17 @@ def test_every_shard_matches_the_mixture(request, session):
         assert all(abs(sum(row.source == name for row in own) - count / 7) < 2.5 for name, count in overall.items())
 
 
+def test_the_places_equal_a_plain_sort_by_fractional_rank(spark):
+    draws = {"draw": random_fraction(0, "doc_id", "text"), "phase": random_fraction(0, "source")}
+    rows = assign_shards(frame(spark, ROWS[: len(SOURCES)]), 3).withColumns(draws).orderBy("draw").collect()
+    seen, fractions = Counter(), {}
+    for row in rows:
+        fractions[row.doc_id] = (seen[row.source] + row.phase) / SOURCES.count(row.source)
+        seen[row.source] += 1
+    places = [(row.shard, row.slot) for row in sorted(rows, key=lambda row: fractions[row.doc_id])]
+    assert places == [divmod(position, len(rows) // 3) for position in range(len(rows))]
+
+
 def test_only_the_seed_changes_the_order(spark):
     def places(partitions, seed):
         return tuples(assign_shards(frame(spark, ROWS, partitions), 4, seed=seed), "doc_id", "shard", "slot")
@@ -44,3 +57,8 @@ def test_written_parts_follow_the_slots(spark, tmp_path):
     files = sorted((tmp_path / "out" / "shard=1").rglob("*.parquet"))
     assert len(files) == 3
     assert [slot for file in files for slot in pq.ParquetFile(file).read()["slot"].to_pylist()] == list(range(45))
+
+
+def test_a_column_called_part_is_written_as_it_is(spark, tmp_path):
+    write_shards(assign_shards(frame(spark, ROWS[:4]).withColumn("Part", F.lit("given")), 2), str(tmp_path / "out"))
+    assert tuples(spark.read.parquet(str(tmp_path / "out")), "Part", "part_") == [("given", 0)] * 4
