@@ -12,7 +12,7 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pipwise.llm import bpe, jaccard, language, line_dedup, mixing
+from pipwise.llm import bpe, depletion, jaccard, language, line_dedup, mixing
 from pipwise.llm.columns import NOT_SPACE
 from pipwise.llm.queries import SOURCE_WEIGHTS, documents, standard_vocabulary
 from pipwise.runtime import get_spark, scratch_folder, staging
@@ -26,8 +26,12 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove the lines that repeat earlier ones within a few edits, and drop the documents left without a word."""
-    cleaned = line_dedup.dedup_lines(docs).withColumn("text", F.col("clean_text"))
+    """Remove the lines that repeat earlier ones within a few edits, and drop the documents that this depletes.
+
+    Those are the ones left without a word or with under 30% of their wording as their own, as near copies are.
+    """
+    cleaned = depletion.drop_depleted(line_dedup.dedup_lines(docs.select(*COLUMNS)))
+    cleaned = cleaned.withColumn("text", F.col("clean_text"))
     return _measured(cleaned.filter(F.col("text").rlike(NOT_SPACE)))
 
 
