@@ -4,6 +4,7 @@ import corpus_pipeline
 import pytest
 
 from pipwise.runtime import staging
+from tests.helpers import tuples
 from tests.llm.corpus import doc, frame, odd_rows, prose, with_clashes, words_of, write_documents
 
 FOOTER = "Subscribe to the weekly letter and never miss a story"
@@ -52,5 +53,19 @@ def test_all_stages_but_the_last_return_documents(outputs):
     assert {tuple(rows[0].asDict()) for rows in list(outputs.values())[:-1]} == {corpus_pipeline.COLUMNS}
 
 
+@pytest.mark.parametrize("session", ["spark", "crowded"])
+def test_near_copies_of_many_lines_leave_no_remains(request, session):
+    lines = [prose(f"line{number}", words) for number, words in enumerate([150, 120, 40, 40, 30, 20])]
+
+    def copy(*changed):
+        return "\n".join(f"{line} otherwise" if number in changed else line for number, line in enumerate(lines))
+
+    quoting = f"{prose('own', 60)}\n{lines[2]}\n{FOOTER}"
+    texts = [f"{FOOTER}\n{prose(0, 30)}", copy(), copy(5), f"{copy(0, 1)}\n{FOOTER}", copy(0, 1, 2, 3, 4), quoting]
+    spark = request.getfixturevalue(session)
+    kept = corpus_pipeline.remove_repeated_lines(spark, frame(spark, [doc(*pair) for pair in enumerate(texts)]), "")
+    assert tuples(kept, "doc_id", "text") == [(0, texts[0]), (1, texts[1]), (5, prose("own", 60))]
+
+
 def test_an_empty_table_passes_every_stage(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_documents(tmp_path, [])).collect() == []
