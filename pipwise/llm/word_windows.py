@@ -31,9 +31,9 @@ BUCKET_BYTES = Setting("spark.pipwise.windowBucketBytes", 2**21)
 _BUCKETS_PER_TASK = 4
 _BYTES_PER_WORD = 6
 
-# A prefix is hot if it would fill this share of a bucket. A sample that holds such a prefix so often is asked for them.
-_HOT_SHARE = 1 / 8
-_HOT_SIGHTINGS = 16
+# A prefix is hot if, by a sample of this share of the texts, it would take up that share of a full bucket.
+_SAMPLE_SHARE = 1 / 256
+_HOT_SHARE = 1 / 32
 _MOST_HOT_PREFIXES = 2**22
 
 # Working arrays cover this many words at a time, however long a text is.
@@ -70,7 +70,7 @@ def count_windows(texts: DataFrame, width: int, min_count: int) -> DataFrame:
     size = coded.select(F.sum(F.length("text"))).first()[0] or 0
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
     buckets = max(_BUCKETS_PER_TASK * tasks, size // BUCKET_BYTES.of(spark))
-    hot = spark.sparkContext.broadcast(_hot_prefixes(coded, width, _HOT_SHARE * size / _BYTES_PER_WORD / buckets))
+    hot = spark.sparkContext.broadcast(_hot_prefixes(coded, width))
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         task = TaskContext.get().partitionId()
@@ -88,17 +88,18 @@ def count_windows(texts: DataFrame, width: int, min_count: int) -> DataFrame:
     return counted.select(group, *(F.col(name).cast("string") for name in names), "count")
 
 
-def _hot_prefixes(coded: DataFrame, width: int, hot_count: float) -> np.ndarray:
-    """The sorted hashes of the prefixes that seem to begin at least `hot_count` windows."""
+def _hot_prefixes(coded: DataFrame, width: int) -> np.ndarray:
+    """The sorted hashes of the prefixes that seem to be hot."""
 
     def prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for windows in (windows for batch in batches for windows in _windows(batch, width)):
             for hashes in _prefix_hashes(windows):
                 yield pa.record_batch({"prefix": hashes, "count": windows.counts})
 
-    sample = coded.sample(_HOT_SIGHTINGS / max(hot_count, _HOT_SIGHTINGS), seed=1)
+    sample = coded.sample(_SAMPLE_SHARE, seed=1)
+    sightings = _SAMPLE_SHARE * _HOT_SHARE * BUCKET_BYTES.of(coded.sparkSession) / _BYTES_PER_WORD
     seen = sample.mapInArrow(prefixes, "prefix long, count long").groupBy("prefix").agg(F.sum("count").alias("count"))
-    hottest = seen.filter(F.col("count") >= _HOT_SIGHTINGS).select("prefix").limit(_MOST_HOT_PREFIXES)
+    hottest = seen.filter(F.col("count") >= sightings).select("prefix").limit(_MOST_HOT_PREFIXES)
     return np.sort(hottest.toArrow()["prefix"].to_numpy())
 
 
@@ -145,10 +146,10 @@ def _counted(words: pa.Array, columns: Sequence[np.ndarray], counts: np.ndarray)
 
 
 def _prefix_hashes(windows: _Windows) -> Iterator[np.ndarray]:
-    """For each length from the group alone to the whole window, a hash of every window's prefix."""
+    """For each length from one word to the whole window, a hash of every window's group and prefix."""
     by_word = np.append(np.uint64(0), word_hashes([joined(windows.words)])[0])
-    hashes = np.zeros(len(windows.counts), np.uint64)
-    for column in windows.columns:
+    hashes = by_word[windows.columns[0]]
+    for column in windows.columns[1:]:
         hashes = scrambled(hashes * GOLDEN + by_word[column])
         yield hashes.view(np.int64)
 
@@ -167,7 +168,7 @@ def _route(windows: _Windows, hot: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 def _parcels(windows: _Windows, hot: np.ndarray, buckets: int, task: int) -> pa.RecordBatch:
     """Only a window and the number of its task decide where it goes, so a task that is run again deals alike."""
     depths, addresses = _route(windows, hot)
-    addresses = (addresses % buckets + task * (depths == len(windows.columns))) % buckets
+    addresses = (addresses % buckets + task * (depths == len(windows.columns) - 1)) % buckets
     order = np.argsort(addresses.astype(np.min_scalar_type(buckets)), kind="stable")
     bounds = np.flatnonzero(np.diff(addresses[order], prepend=-1, append=buckets))
     written, counts = windows.words.take(windows.columns.T[order].ravel()), windows.counts[order].astype("<i4")
@@ -196,6 +197,6 @@ def _without_rare_endings(windows: _Windows, hot: np.ndarray, min_count: int) ->
     columns = [windows.columns[0]]
     for length in range(1, len(windows.columns)):
         totals = np.add.reduceat(windows.counts, np.flatnonzero(opens_prefix[length]))
-        may_be_frequent = (totals >= min_count)[np.cumsum(opens_prefix[length]) - 1] | (depths > length)
+        may_be_frequent = (totals >= min_count)[np.cumsum(opens_prefix[length]) - 1] | (depths >= length)
         columns.append(windows.columns[length] * may_be_frequent)
     return _counted(windows.words, columns, windows.counts)

@@ -64,10 +64,12 @@ def test_collocations_equal_brute_force(request, session, rules):
     assert tuples(mine_collocations(docs, rules)) == sorted(plain_collocations(corpus(), rules))
 
 
-@pytest.mark.parametrize("hot_prefixes", [0, 5, 1000])
+@pytest.mark.parametrize("hot_prefixes", [0, 300, 10**6])
 def test_counts_depend_neither_on_the_hot_prefixes_nor_on_the_steps(spark, monkeypatch, hot_prefixes):
     monkeypatch.setattr(word_windows, "_MOST_HOT_PREFIXES", hot_prefixes)
     monkeypatch.setattr(word_windows, "_STEP_WORDS", 211)
+    monkeypatch.setattr(word_windows, "_SAMPLE_SHARE", 0.5)
+    monkeypatch.setattr(word_windows, "_HOT_SHARE", 1e-5)
     counts = phrase_counts(frame(spark, corpus()), 3, 4)
     wanted = [(lang, " ".join(words), len(words), n) for (lang, words), n in plain_counts(corpus(), 3).items()]
     assert tuples(counts) == sorted(row for row in wanted if row[-1] >= 4)
