@@ -7,11 +7,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from pipwise.jobs.common import BY_POSITION, write_report
+from pipwise.operators.cleaning import without_stale
 from pipwise.operators.normalization import normalization_totals, normalize_trades, pair_audit, price_trades
 from pipwise.operators.screening import screen_trades
 from pipwise.runtime import cached, freeze, spread, together
 from pipwise.schemas import MINIMAL_TRADES, SUPPORTED_PAIRS, TRADES, Dataset
-from pipwise.sources.readers import open_source, read_delivery
+from pipwise.sources.readers import Reading, open_source, read_delivery
 from pipwise.sources.releases import Release, publish
 
 NORMALIZED_LOG = "normalized_trades"
@@ -54,14 +55,22 @@ def run_on_delivery(spark: SparkSession, files: str | DataFrame, output: str, st
     aside with the reason, or stop a `strict` run.
     """
     reading = read_delivery(spark, files, MINIMAL_TRADES, screen_trades, strict, keep_extras=True)
-    with cached(reading.screening.rows) as records, publish(spark, output) as release:
+    with publish(spark, output) as release:
+        write_delivery(release, reading)
+    return release
+
+
+def write_delivery(release: Release, reading: Reading, with_file_id: bool = True) -> DataFrame:
+    """Write the normalized log of some trade files and what was set aside, parsing them once. Returns the log."""
+    with cached(reading.screening.rows) as records:
+        log = normalize_trades(without_stale(records, ["file_id"]) if with_file_id else records.drop("file_id"))
         together(
-            spark,
-            log=lambda: release.write(NORMALIZED_LOG, normalize_trades(records)),
+            release.spark,
+            log=lambda: release.write(NORMALIZED_LOG, log),
             records=lambda: release.write_parquet(QUARANTINE, reading.rejected_records),
             files=lambda: release.write_parquet("rejected_files", reading.rejected_files),
         )
-    return release
+    return log
 
 
 def _write_log(release: Release, log: DataFrame, pairs: Sequence[str], as_parquet: bool) -> None:

@@ -10,6 +10,7 @@ from pipwise.errors import MissingColumnsError
 from pipwise.functions.cells import cell_text, parsed
 from pipwise.functions.labels import WHITESPACE, clean_label
 from pipwise.functions.sql import extend, literal, named, quoted
+from pipwise.operators.headers import headers_of
 from pipwise.schemas import header_name
 
 # After `coerce_types`, a struct with the text that each converted column held.
@@ -45,8 +46,8 @@ def require_columns(df: DataFrame, required: Iterable[str], source: str) -> Data
 
 def without_stale(df: DataFrame, computed: Iterable[str]) -> DataFrame:
     """Drop the columns that stand for one of `computed` under its CSV header, as those of an earlier export do."""
-    own_names = {header_name(name).lower(): name for name in computed}
-    return df.drop(*(column for column in df.columns if own_names.get(header_name(column).lower(), column) != column))
+    own_names = {header_name(name): name for name in computed}
+    return df.drop(*(column for column, header in headers_of(df).items() if own_names.get(header, column) != column))
 
 
 def clean_labels(df: DataFrame, columns: Sequence[str] = ("pair_name", "direction")) -> DataFrame:

@@ -17,9 +17,10 @@ from pipwise.functions.numbers import FLOAT_TYPES, is_finite, nan_to_null, total
 from pipwise.functions.sql import aggregate, all_of, extend, literal, quoted
 from pipwise.functions.times import hours_between, whole_seconds
 from pipwise.operators.cleaning import without_stale
+from pipwise.operators.headers import extra_headers, with_headers
 from pipwise.operators.ranking import rank_groups
 from pipwise.operators.screening import screen_trades, trade_checks
-from pipwise.schemas import DIRECTIONS, SUPPORTED_PAIRS, USD_AMOUNTS
+from pipwise.schemas import DIRECTIONS, SUPPORTED_PAIRS, TRADES, USD_AMOUNTS
 
 # Logged and recomputed profit agree if they are this close, in the quote currency.
 BOOKING_TOLERANCE = 0.01
@@ -52,7 +53,8 @@ def price_trades(trades: DataFrame, pairs: Sequence[str] = SUPPORTED_PAIRS) -> D
 def normalize_trades(trades: DataFrame, pairs: Sequence[str] = SUPPORTED_PAIRS) -> DataFrame:
     """The normalized log: `price_trades` with every step of the calculation, whole-second times and null for NaN.
 
-    Each computed column replaces any input column that has its name or its header.
+    Each computed column replaces any input column that has its name or its header. All other columns that the
+    library doesn't know stay, and are written under the header that they came with.
     """
     valid = with_clean_labels(screen_trades(trades, pairs).accepted, pairs)
     tidy = {name: nan_to_null(quoted(name), dtype) for name, dtype in valid.dtypes if dtype in FLOAT_TYPES}
@@ -67,7 +69,8 @@ def normalize_trades(trades: DataFrame, pairs: Sequence[str] = SUPPORTED_PAIRS)
         "quote_to_usd_divisor": pnl.usd_divisor(),
     }
     computed = steps | _USD_COLUMNS | {"pnl_unit": "'USD'"}
-    return extend(without_stale(valid, computed), tidy | computed)
+    extras = extra_headers(valid, {*TRADES.types, *computed, "file_id", "logged_at"})
+    return without_stale(with_headers(extend(valid, tidy | computed), extras), computed)
 
 
 def normalization_totals(priced: DataFrame) -> DataFrame:

@@ -24,6 +24,12 @@ SCENARIO_PNLS = (*COMPONENTS, PORTFOLIO)
 NET = "net_pnl_usd"
 USD_AMOUNTS = ("gross_pnl_usd", "commission_usd", NET)
 
+# What normalization adds to a trade.
+COMPUTED_COLUMNS = (
+    *("original_pnl", "original_pnl_pips", "signed_price_move", "pip_size", "corrected_pnl_pips", "gross_pnl_quote"),
+    *("quote_to_usd_divisor", *USD_AMOUNTS, "pnl_unit"),
+)
+
 
 class Field(NamedTuple):
     """A column: its name in tables, its name in CSV headers and its Spark type."""
@@ -175,7 +181,7 @@ _HEADER_WORDS = {"id": "ID", "pnl": "PnL", "usd": "_USD", "pct": "_Pct", "var":
 
 
 def header_name(column: str) -> str:
-    """A column's name in CSV headers: 'total_net_pnl_usd' becomes 'TotalNetPnL_USD'. Foreign names stay as they are."""
+    """The CSV header of one of the library's own columns: 'total_net_pnl_usd' becomes 'TotalNetPnL_USD'."""
     words = column.split("_")
     if column in _HEADERS or not column.islower() or not all(words):
         return _HEADERS.get(column, column)

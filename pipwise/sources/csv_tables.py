@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import json
+import uuid
 from collections import Counter
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pipwise import filesystem
@@ -14,6 +18,7 @@ from pipwise.functions.cells import cell_text, parsed
 from pipwise.functions.numbers import FLOAT_TYPES, is_finite
 from pipwise.functions.sql import aggregate, extend, literal, named, quoted
 from pipwise.operators.cleaning import require_columns
+from pipwise.operators.headers import headers_of
 from pipwise.operators.screening import Screening
 from pipwise.plans.joins import join_lookup, stack
 from pipwise.schemas import NORMALIZED_TRADES, header_name
@@ -36,24 +41,55 @@ _ROWS_PER_FILE = 1_000_000
 # A Unicode noncharacter. As the reader's null marker it keeps a quoted empty cell from turning into null.
 _NEVER_WRITTEN = "\uffff"
 
+# Readers of CSV folders pass over a name that starts with an underscore.
+_LAYOUT_FILE = "_layout.json"
+
+
+class Layout(NamedTuple):
+    """What the writer notes beside its files: their `header`, whether a cell `has_line_break`, and their `size`."""
+
+    header: list[str]
+    has_line_break: bool
+    size: int
+
 
 def write_table(df: DataFrame, location: str, decimals: int | None = None) -> None:
-    """Write a new folder of headed CSV files, which sort by name into the order of `df`.
+    """Write a new folder of headed CSV files, which sort by name into the order of `df`, and note their `Layout`.
 
     Times are cut to whole seconds. Numbers keep their full precision unless `decimals` is given. Two columns that
     would get the same header are an error, as a reader could take the wrong one.
     """
-    uses = Counter(header_name(name).lower() for name in df.columns)
-    if clashing := [name for name in df.columns if uses[header_name(name).lower()] > 1]:
+    spark, headers = df.sparkSession, headers_of(df)
+    uses = Counter(headers.values())
+    if clashing := [name for name, header in headers.items() if uses[header] > 1]:
         raise InvalidDataError(f"the columns {', '.join(clashing)} can't be told apart in a CSV header")
-    columns = {}
-    for name, dtype in df.dtypes:
-        value = quoted(name)
-        if decimals is not None and dtype in FLOAT_TYPES:
-            value = f"IF({value} IS NULL, NULL, format_string('%.{int(decimals)}f', {value}))"
-        columns[header_name(name)] = value
-    writer = df.selectExpr(*named(columns)).write
-    writer.options(**_DIALECT, timestampNTZFormat=_TIME_FORMAT, maxRecordsPerFile=_ROWS_PER_FILE).csv(location)
+    if decimals is not None:
+        numbers = {name: quoted(name) for name, dtype in df.dtypes if dtype in FLOAT_TYPES}
+        printed = f"IF({{0}} IS NULL, NULL, format_string('%.{int(decimals)}f', {{0}}))"
+        df = extend(df, {name: printed.format(number) for name, number in numbers.items()})
+    rows, seen = _renamed(df, list(uses)), Observation()
+    if texts := ", ".join(quoted(name) for name, dtype in rows.dtypes if dtype == "string"):
+        rows = rows.observe(seen, F.expr(rf"count_if(contains(concat_ws('', {texts}), '\n')) AS breaks"))
+    rows.write.options(**_DIALECT, timestampNTZFormat=_TIME_FORMAT, maxRecordsPerFile=_ROWS_PER_FILE).csv(location)
+    has_line_break = "\n" in "".join(uses) or bool(texts and seen.get["breaks"])
+    layout = Layout(list(uses), has_line_break, filesystem.size(spark, location))
+    filesystem.publish_text(spark, f"{location}/{_LAYOUT_FILE}", json.dumps(layout._asdict()))
+
+
+def _renamed(df: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Only a case-sensitive session writes names that differ in case alone, so such a table gets one of its own."""
+    if len({name.lower() for name in names}) == len(names):
+        return df.toDF(*names)
+    spark, view = df.sparkSession, f"renamed_{uuid.uuid4().hex}"
+    strict = spark.newSession()
+    for key, value in (spark.conf.getAll | {"spark.sql.caseSensitive": "true"}).items():
+        if strict.conf.isModifiable(key):
+            strict.conf.set(key, value)
+    df.toDF(*(f"column{place}" for place in range(len(names)))).createGlobalTempView(view)
+    try:
+        return strict.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}").toDF(*names)
+    finally:
+        spark.catalog.dropGlobalTempView(view)
 
 
 def read_back(spark: SparkSession, location: str, schema: StructType) -> DataFrame:
@@ -61,13 +97,38 @@ def read_back(spark: SparkSession, location: str, schema: StructType) -> DataFra
     return spark.read.schema(schema).options(**_DIALECT, mode="FAILFAST").csv(location)
 
 
-def read_table(spark: SparkSession, location: str, types: Mapping[str, str]) -> DataFrame:
+def read_table(
+    spark: SparkSession, location: str, types: Mapping[str, str], headers: Mapping[str, str] | None = None
+) -> DataFrame:
     """Some columns of headed CSV files, found by name in each. An absent column is an error; a malformed cell is null.
 
-    Lines end in LF or CRLF, and quoted cells may hold line breaks. A file is read in splits unless it, or a larger
-    one, has such a cell.
+    `headers` names the columns that are not the library's own. Lines end in LF or CRLF, and quoted cells may hold line
+    breaks. A file is read in splits unless it, or a larger one, has such a cell. A folder that is as `write_table` left
+    it is read in one pass; in any other, a first pass finds the layout of each file.
     """
-    names = [header_name(name) for name in types]
+    wanted = {name: (headers or {}).get(name, header_name(name)) for name in types}
+    layout = _noted_layout(spark, location)
+    texts = _as_noted(spark, location, wanted, layout) if layout else _as_found(spark, location, wanted)
+    return texts.selectExpr(*named({name: parsed(quoted(name), dtype) for name, dtype in types.items()}))
+
+
+def _noted_layout(spark: SparkSession, location: str) -> Layout | None:
+    """The writer's note, unless the size of the folder shows that files were added, changed or removed since."""
+    note = f"{location}/{_LAYOUT_FILE}"
+    if not filesystem.exists(spark, note):
+        return None
+    layout = Layout(**json.loads(filesystem.read_text(spark, note)))
+    return layout if layout.size == filesystem.size(spark, location) - filesystem.size(spark, note) else None
+
+
+def _as_noted(spark: SparkSession, location: str, headers: Mapping[str, str], layout: Layout) -> DataFrame:
+    _require(location, {name: header in layout.header for name, header in headers.items()})
+    cells = _cells(spark, location, len(layout.header), layout.has_line_break)
+    return cells.selectExpr(*named({name: f"cell{layout.header.index(header)}" for name, header in headers.items()}))
+
+
+def _as_found(spark: SparkSession, location: str, headers: Mapping[str, str]) -> DataFrame:
+    names = list(headers.values())
     files = extend(inspect_files(read_lines(spark, location), names), {"positions": positions_of(names)})
     files = extend(files, {"last": "IF(ends_in_crlf, size(header) - 1, -1)"})
     overall = {
@@ -76,10 +137,9 @@ def read_table(spark: SparkSession, location: str, types: Mapping[str, str]) ->
         "layout": "min(struct(positions, last))",
         "other_layout": "max(struct(positions, last))",
     }
-    present = {name: f"min(positions[{index}]) >= 0" for index, name in enumerate(types)}
+    present = {name: f"min(positions[{index}]) >= 0" for index, name in enumerate(headers)}
     found = aggregate(files, [], overall | {"present": f"struct({', '.join(named(present))})"}).collect()[0]
-    if absent := [name for name in types if not found.present[name]]:
-        raise MissingColumnsError(f"{location} lacks the columns {', '.join(absent)}")
+    _require(location, found.present.asDict())
 
     records = _records(spark, location, found.width, found.largest_unsplit)
     if found.layout == found.other_layout:
@@ -89,10 +149,19 @@ def read_table(spark: SparkSession, location: str, types: Mapping[str, str]) ->
         records = join_lookup(records, files.select("content", "positions", "last"), ["content"])
     texts = {
         name: rf"IF(positions[{index}] = last, regexp_replace({cell}, '\\r\\z', ''), {cell})"
-        for index, (name, cell) in enumerate(cells_at_positions(types).items())
+        for index, (name, cell) in enumerate(cells_at_positions(headers).items())
     }
-    filled = records.filter(r"last < 0 OR NOT (cells[0] <=> '\r' AND get(cells, 1) IS NULL)").selectExpr(*named(texts))
-    return extend(filled, {name: parsed(quoted(name), dtype) for name, dtype in types.items()})
+    return records.filter(r"last < 0 OR NOT (cells[0] <=> '\r' AND get(cells, 1) IS NULL)").selectExpr(*named(texts))
+
+
+def _require(location: str, is_present: Mapping[str, bool | None]) -> None:
+    if absent := [name for name in is_present if not is_present[name]]:
+        raise MissingColumnsError(f"{location} lacks the columns {', '.join(absent)}")
+
+
+def _cells(spark: SparkSession, location: str, width: int, whole_files: bool) -> DataFrame:
+    reader = spark.read.options(**_DIALECT, multiLine=whole_files, nullValue=_NEVER_WRITTEN)
+    return reader.csv(location, ", ".join(f"cell{index} string" for index in range(width)), recursiveFileLookup=True)
 
 
 def _records(spark: SparkSession, location: str, width: int, largest_unsplit: int) -> DataFrame:
@@ -100,9 +169,7 @@ def _records(spark: SparkSession, location: str, width: int, largest_unsplit: in
     columns = [f"cell{index}" for index in range(width)]
 
     def read(sizes: str, whole_files: bool) -> DataFrame:
-        reader = spark.read.options(**_DIALECT, multiLine=whole_files, nullValue=_NEVER_WRITTEN)
-        rows = reader.csv(location, ", ".join(f"{name} string" for name in columns), recursiveFileLookup=True)
-        chosen = rows.filter(f"_metadata.file_size {sizes} {largest_unsplit}")
+        chosen = _cells(spark, location, width, whole_files).filter(f"_metadata.file_size {sizes} {largest_unsplit}")
         return chosen.selectExpr(f"{OWN_FILE} AS content", *columns)
 
     parts = [read(">", False), read("<=", True)] if largest_unsplit else [read(">", False)]

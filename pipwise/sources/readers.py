@@ -14,21 +14,25 @@ from pipwise.functions.cells import cell_text
 from pipwise.functions.sql import extend, literal, named, quoted
 from pipwise.functions.times import utc_time
 from pipwise.operators.cleaning import (
+    SOURCE_TEXT,
     clean_headers,
     coerce_types,
     converted_columns,
     missing_columns,
     require_columns,
     was_malformed,
-    without_stale,
 )
+from pipwise.operators.headers import with_headers
 from pipwise.operators.screening import Screening, screen_bars, screen_scenarios
 from pipwise.runtime import cached, file_count
-from pipwise.schemas import PRICES, SCENARIOS, TRADES, Dataset, header_name
+from pipwise.schemas import COMPUTED_COLUMNS, PRICES, SCENARIOS, TRADES, Dataset
 from pipwise.sources.deliveries import Delivery, FolderDelivery, TableDelivery, absent_headers, is_complete
 
 _HIDDEN = "can't be read by Spark, as its name starts with an underscore or a dot"
 
+# An extra column gives way to the columns that reading, screening and normalization add.
+_RESERVED = ("file_id", "failed_columns", "_converted", SOURCE_TEXT, *COMPUTED_COLUMNS)
+
 
 @dataclass(frozen=True)
 class Reading:
@@ -65,11 +69,11 @@ def require_complete(delivery: Delivery, dataset: Dataset) -> None:
 def typed_records(delivery: Delivery, dataset: Dataset, keep_extras: bool = False) -> DataFrame:
     """The dataset's columns of every record of the complete files, converted by `coerce_types`.
 
-    With `keep_extras`, all their other columns follow as text.
+    With `keep_extras`, all their other columns follow as text, each with its header.
     """
     complete = delivery.where(is_complete(dataset))
-    texts = complete.text_columns(_all_headers(complete, dataset) if keep_extras else dataset.headers)
-    return coerce_types(without_stale(texts, ["file_id"]), dataset.types)
+    headers = _all_headers(complete, dataset) if keep_extras else dataset.headers
+    return coerce_types(with_headers(complete.text_columns(headers), headers), dataset.types)
 
 
 def read_delivery(
@@ -158,17 +162,18 @@ def _all_text_columns(spark: SparkSession, location: str, dataset: Dataset) -> D
     if not file_count(delivery.lines):
         raise MissingSourceError(f"no files at {location}")
     headers = _all_headers(delivery, dataset)
-    return delivery.text_columns(headers).selectExpr(*named({name: cell_text(quoted(name)) for name in headers}))
+    texts = delivery.text_columns(headers).selectExpr(*named({name: cell_text(quoted(name)) for name in headers}))
+    return with_headers(texts, headers)
 
 
 def _all_headers(delivery: Delivery, dataset: Dataset) -> dict[str, str]:
-    """Header name by column name: the dataset's own, and then every other that a file has."""
+    """Header name by column name: the dataset's own, and then every other that a file has, if it isn't empty."""
     names = {row.name for row in delivery.files.selectExpr("explode(header) AS name").distinct().collect()}
-    headers, taken = dataset.headers, {"", "file_id", *dataset.headers}
-    for extra in sorted(names - set(headers.values())):
+    headers, taken = dataset.headers, {*_RESERVED, *dataset.headers}
+    for extra in sorted(names - {"", *headers.values()}):
         # Spark matches names regardless of case, while headers are case-sensitive.
         name = extra
-        while name.lower() in taken or header_name(name).lower() in map(str.lower, dataset.headers.values()):
+        while name.lower() in taken:
             name += "_"
         headers[name] = extra
         taken.add(name.lower())
