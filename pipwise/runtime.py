@@ -142,6 +142,13 @@ def estimated_rows(df: DataFrame) -> int:
     return sum(files) // _STORED_ROW_BYTES
 
 
+def first_of_each_task(df: DataFrame) -> DataFrame:
+    """The first row of each partition, after which its task stops reading. This is `limit(1)` without its last step."""
+    per_task = df.limit(1)._jdf.queryExecution().analyzed().child()
+    datasets = getattr(df.sparkSession._jvm, "org.apache.spark.sql.classic.Dataset")
+    return DataFrame(datasets.ofRows(df.sparkSession._jsparkSession, per_task), df.sparkSession)
+
+
 def spread(df: DataFrame, splits_per_core: int = 1) -> DataFrame:
     """Share out the rows of a file scan that has too few splits to keep the cores busy. Others aren't shuffled."""
     slots = cores(df.sparkSession)

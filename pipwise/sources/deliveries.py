@@ -21,6 +21,7 @@ from pipwise.plans.joins import join_lookup, side_by_side
 from pipwise.plans.scans import number_rows
 from pipwise.runtime import freeze, spread
 from pipwise.schemas import Dataset
+from pipwise.sources.large_files import OPENS_TASK, peek_at_large_files
 
 # In a table of fewer splits per core, one file could be a large share of all lines, so the lines are shared out.
 _SPLITS_PER_CORE = 8
@@ -51,11 +52,12 @@ def cells_at_positions(columns: Iterable[str]) -> dict[str, str]:
 
 
 def read_lines(spark: SparkSession, location: str) -> DataFrame:
-    """Every `line` that isn't empty and whether it `ends_in_crlf`, with its file as `content`, `size` and `split`."""
+    """Every `line` that isn't empty and whether it `ends_in_crlf`, with its file (`content`, `size`) and `split`."""
     text = spark.read.options(recursiveFileLookup=True, lineSep="\n").text(filesystem.require(spark, location))
     ends_in_crlf = r"endswith(value, '\r')"
     line = {"line": f"IF({ends_in_crlf}, left(value, length(value) - 1), value)", "ends_in_crlf": ends_in_crlf}
     about = {"content": OWN_FILE, "size": "_metadata.file_size", "split": "_metadata.file_block_start"}
+    about |= {"split_size": "_metadata.file_block_length"}
     return text.filter(r"value NOT IN ('', '\r')").selectExpr(*named(about | line))
 
 
@@ -132,7 +134,10 @@ class TableDelivery(Delivery):
 
 @dataclass(frozen=True)
 class FolderDelivery(Delivery):
-    """Files on a file system. They are read in splits, so one huge file is shared among many tasks."""
+    """Files on a file system. They are read in splits, so one huge file is shared among many tasks.
+
+    A small file is read twice, first for its header. A large one is read once, after a glance at its first line.
+    """
 
     lines: DataFrame
 
@@ -145,13 +150,12 @@ class FolderDelivery(Delivery):
             paths.selectExpr("replace(value, '%', '%25') AS content", "true AS is_hidden")
             for paths in filesystem.hidden_csv_files(spark, location)
         ]
-        inspected = inspect_files(lines, dataset.required.values())
-        headers = inspected.selectExpr("content", "header", "header_line", "header_copies", "false AS is_hidden")
-        listed = freeze(side_by_side([visible, headers, *hidden], ["content"]))
+        headers, lines = _find_headers(lines, location, dataset)
+        listed = freeze(side_by_side([visible, extend(headers, {"is_hidden": "false"}), *hidden], ["content"]))
         described = {
             "dataset_name": literal(dataset.name),
             "file_name": "url_decode(replace(substring_index(content, '/', -1), '+', '%2B'))",
-            "header": "coalesce(header, array())",
+            "header": cells.header_names("header_line"),
             "is_hidden": "is_hidden IS TRUE",
         }
         return cls(extend(number_rows(listed, ["content"], name="file_id"), described), lines)
@@ -159,10 +163,27 @@ class FolderDelivery(Delivery):
     def records(self, per_file: Mapping[str, str]) -> DataFrame:
         """Join each line to its file, and split it into cells.
 
-        A line doesn't know its number, so all that equal the header are dropped, and all but one are put back.
+        A line doesn't know its number, so all that could be the header are dropped, and all but one are put back.
         """
         files = self.files.selectExpr("content", "file_id", "header_line", "header_copies", *named(per_file))
-        others = join_lookup(self.lines.select("content", "line"), files, ["content"])
+        others = join_lookup(self.lines.select("content", "line", "may_be_first"), files, ["content"])
         repeats = files.selectExpr("*", "explode(array_repeat(header_line, int(header_copies) - 1)) AS line")
-        records = others.filter("NOT line <=> header_line").unionByName(repeats)
+        records = others.filter("NOT (may_be_first AND line <=> header_line)").drop("may_be_first").unionByName(repeats)
         return records.selectExpr("file_id", *per_file, f"{cells.cells('line')} AS cells")
+
+
+def _find_headers(lines: DataFrame, location: str, dataset: Dataset) -> tuple[DataFrame, DataFrame]:
+    """Each file's `header_line` with its `header_copies` among the lines that `may_be_first`, and the marked lines."""
+
+    def searched_through(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+        files = inspect_files(lines, dataset.required.values())
+        return files.select("content", "header_line", "header_copies"), extend(lines, {"may_be_first": "true"})
+
+    if not (large := peek_at_large_files(lines, location, OWN_FILE)):
+        return searched_through(lines)
+    headers, small_lines = searched_through(lines.filter(f"NOT {large.condition}"))
+    may_be_first = f"({OPENS_TASK} OR split_size = size) AND split = 0"
+    return (
+        headers.unionByName(extend(large.headers, {"header_copies": "1L"})),
+        small_lines.unionByName(extend(lines.filter(large.condition), {"may_be_first": may_be_first})),
+    )

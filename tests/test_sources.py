@@ -89,6 +89,49 @@ def test_one_large_file_is_read_by_many_tasks(spark, tmp_path):
     assert len({task for _, task in rows}) > 4
 
 
+def bytes_read_by(spark, action):
+    """What `action` returns, and how many bytes Spark reads from local files meanwhile."""
+
+    def so_far():
+        statistics = spark._jvm.org.apache.hadoop.fs.FileSystem.getAllStatistics()
+        return max(one.getBytesRead() for one in statistics if one.getScheme() == "file")
+
+    before = so_far()
+    return action(), so_far() - before
+
+
+def test_a_large_file_is_read_once_and_keeps_a_repeated_header_as_a_record(spark, tmp_path):
+    text = csv_text(TRADES, [trade(number, strategy_name="x" * 900) for number in range(100)])
+    header, _, records = text.partition("\n")
+    (tmp_path / "large.csv").write_text(f"\ufeff\n{text}{header}\n{records * 100}{text}")
+    (tmp_path / "small.csv").write_text(csv_text(TRADES, [trade(7)], list(reversed(TRADES.headers))))
+
+    def count():
+        rows = readers.read_trades(spark, str(tmp_path)).rows.selectExpr("file_id", "trade_id IS NULL AS is_header")
+        return tuples(rows.groupBy("file_id", "is_header").count())
+
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": 2**21}):
+        counts, read = bytes_read_by(spark, count)
+    assert counts == [(1, False, 10_200), (1, True, 2), (2, False, 1)]
+    assert read < 1.15 * (tmp_path / "large.csv").stat().st_size
+
+
+def test_an_own_table_is_read_in_one_pass_until_a_file_is_added(spark, tmp_path):
+    table = spark.range(20_000).selectExpr("id AS trade_id", "'Steady' AS strategy_name")
+    csv_tables.write_table(table, str(tmp_path / "out"))
+    size = sum(file.stat().st_size for file in (tmp_path / "out").glob("*.csv"))
+
+    def ids():
+        return tuples(csv_tables.read_table(spark, str(tmp_path / "out"), {"trade_id": "bigint"}))
+
+    found, read = bytes_read_by(spark, ids)
+    assert found == tuples(table, "trade_id") and size <= read < 1.2 * size
+    with pytest.raises(MissingColumnsError, match="pnl"):
+        csv_tables.read_table(spark, str(tmp_path / "out"), {"pnl": "double"})
+    (tmp_path / "out" / "late.csv").write_text("StrategyName,TradeID\nOther,-1\n")
+    assert ids() == [(-1,), *found]
+
+
 def test_a_header_is_found_behind_splits_of_empty_lines(spark, tmp_path):
     (tmp_path / "log.csv").write_text("\r\n" * 5000 + csv_text(TRADES, [trade(1), trade(2)]))
     with settings(spark, {"spark.sql.files.maxPartitionBytes": 2048}):
