@@ -32,8 +32,8 @@ def scenario_validation(stored: DataFrame, valid: DataFrame) -> DataFrame:
 def run(spark: SparkSession, scenarios: str, output: str, strict: bool = False) -> Release:
     """Publish the risk metrics, the tail distribution, the stress sensitivity, the fitted line and a report.
 
-    Invalid scenarios go to `rejected_scenarios`. If a factor doesn't vary, the job stops short of the sensitivity
-    tables and its report says why. In a `strict` run either is an error, and nothing is published.
+    Invalid scenarios go to `rejected_scenarios`, or stop a `strict` run before anything is published. If a factor
+    doesn't vary, all but the sensitivity tables is published and the report says why; a `strict` run then stops.
     """
     source = open_source(spark, scenarios, SCENARIOS)
     screening = screen_scenarios(source.typed)
@@ -42,13 +42,13 @@ def run(spark: SparkSession, scenarios: str, output: str, strict: bool = False)
 
     with cached(screening.accepted.select(*SCENARIOS.types)) as valid, publish(spark, output) as release:
         validation = scenario_validation(source.stored, valid)
-        together(
+        done = together(
             spark,
             rejected=lambda: release.write_parquet("rejected_scenarios", screening.rejected),
             validation=lambda: release.write_small("scenario_validation", freeze(validation)),
             preview=lambda: release.write_small("preview", quality.preview(valid, "scenario_id"), ["scenario_id"]),
             profile=lambda: release.note("risk_profile", freeze(risk_profile(valid))),
-            sensitivity=lambda: _write_sensitivity(release, valid, strict),
+            sensitivity=lambda: _write_sensitivity(release, valid),
         )
         profile = release.tables["risk_profile"]
         together(
@@ -57,6 +57,8 @@ def run(spark: SparkSession, scenarios: str, output: str, strict: bool = False)
             bins=lambda: release.write_small("tail_histogram", tail_histogram(valid, profile=profile), ["bin_number"]),
             report=lambda: write_report(release),
         )
+    if strict and done["sensitivity"]:
+        raise done["sensitivity"]
     return release
 
 
@@ -73,16 +75,16 @@ def run_on_range(spark: SparkSession, scenarios: str, output: str, ids: Sequence
     return release
 
 
-def _write_sensitivity(release: Release, scenarios: DataFrame, strict: bool) -> None:
+def _write_sensitivity(release: Release, scenarios: DataFrame) -> ConstantFactorError | None:
+    """Write the sensitivity tables, or else the constant factors, and return what stood in the way."""
     try:
         factors = sensitivity.stress_sensitivity(scenarios, strict=True)
     except ConstantFactorError as error:
-        if strict:
-            raise
         logger.warning("stopping before the sensitivity table: %s", error)
         constant = sensitivity.constant_factors(scenarios).filter("is_constant")
         release.write_small("constant_factors", freeze(constant), ["risk_factor"])
-        return
+        return error
     release.note("dominant_factor", sensitivity.top_factor(factors))
     release.write_small("stress_sensitivity", factors, decimals=DECIMALS, **BY_POSITION)
     release.write_small("regression_line", sensitivity.regression_line(scenarios), ["point_number"])
+    return None
