@@ -51,7 +51,8 @@ def ingest(source_files: DataFrame, folder: str, every: str | None = None) -> Li
             return
         arrivals = freeze(extend(batch, {"fingerprint": _FINGERPRINT}).select(*_ENTRY))
         firsts = aggregate(arrivals, ["fingerprint"], {"file_id": "min(file_id)"})
-        known = ledger.look_up(lambda rows: rows.join(firsts, "fingerprint", "left_semi")).filter("status != 'RESENT'")
+        known = ledger.look_up(lambda rows: rows.join(firsts, "fingerprint", "left_semi"))
+        known = freeze(known.filter("status != 'RESENT'"))
         unseen = firsts.join(known, "fingerprint", "left_anti").select("file_id")
         delivery = TableDelivery.read(join_lookup(batch, unseen, ["file_id"], "left_semi"))
         with cached(typed_records(delivery, TRADES)) as records:
