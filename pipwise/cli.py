@@ -17,6 +17,8 @@ from pipwise.jobs import (
     corrections,
     daily_profit,
     dashboard,
+    extra_columns,
+    mark_to_market,
     normalize,
     open_book,
     performance,
@@ -31,7 +33,7 @@ from pipwise.schemas import MINIMAL_TRADES, SUPPORTED_PAIRS, TRADES
 from pipwise.sources import csv_tables, tables
 from pipwise.sources.releases import superseded
 from pipwise.sources.stored import StoredTable
-from pipwise.streaming import boards, drawdowns, feeds, trades
+from pipwise.streaming import alerts, boards, drawdowns, feeds, trades
 from pipwise.streaming.trade_files import ingest
 
 Arguments = argparse.Namespace
@@ -55,6 +57,7 @@ _STREAMS = {
     "strategy-performance": (boards.strategy_performance, "trade_log"),
     "hourly-pnl": (boards.hourly_pnl, "trade_log"),
     "drawdowns": (drawdowns.monitor, "trade_log"),
+    "loss-alerts": (alerts.loss_alerts, "trade_log"),
     "price-kpis": (boards.price_kpis, "price_bars"),
     "scenario-risk": (boards.scenario_risk, "risk_scenarios"),
     "trade-files": (ingest, "source_files"),
@@ -85,6 +88,11 @@ def _normalize_files(spark: SparkSession, args: Arguments) -> None:
     print(normalize.run_on_delivery(spark, args.files, args.output, args.strict).folder)
 
 
+def _extra_columns(spark: SparkSession, args: Arguments) -> None:
+    """Restate delivered trade files in USD, and report the profit by each of their senders' own columns."""
+    print(extra_columns.run(spark, args.files, args.output, args.strict).folder)
+
+
 def _performance(spark: SparkSession, args: Arguments) -> None:
     """Measure performance and drawdown from a normalized log."""
     print(performance.run(spark, args.normalized, args.output).folder)
@@ -106,6 +114,12 @@ def _open_book(spark: SparkSession, args: Arguments) -> None:
     print(open_book.run(log, bars, args.output).folder)
 
 
+def _mark_to_market(spark: SparkSession, args: Arguments) -> None:
+    """Value each strategy's closed and open trades at every day's closing price."""
+    log, bars = (tables.load(spark, args.data, table) for table in ("trade_log", "price_bars"))
+    print(mark_to_market.run(log, bars, args.output).folder)
+
+
 def _restate(spark: SparkSession, args: Arguments) -> None:
     """Restate profit after corrections, and list the trades that they removed and added."""
     log, issued = (tables.load(spark, args.data, table) for table in ("trade_log", "trade_corrections"))
@@ -143,7 +157,8 @@ def _stream(spark: SparkSession, args: Arguments) -> None:
         if not args.sessions:
             raise PipwiseError("hourly-pnl needs --sessions")
         inputs.append(spark.read.parquet(args.sessions))
-    job(*inputs, folder=args.output, every=args.every).result().show()
+    options = {"limit_cents": args.limit_cents} if job is alerts.loss_alerts else {}
+    job(*inputs, folder=args.output, every=args.every, **options).result().show()
 
 
 def _query(spark: SparkSession, args: Arguments) -> None:
@@ -191,6 +206,7 @@ def _parser() -> argparse.ArgumentParser:
     for options in (
         *normalizing,
         command(_normalize_files, "files", "output"),
+        command(_extra_columns, "files", "output"),
         command(_audit, "trades", "prices", "scenarios", "output"),
         command(_risk, "scenarios", "output"),
         command(_trade_files, "files", "output"),
@@ -199,7 +215,7 @@ def _parser() -> argparse.ArgumentParser:
     command(_performance, "normalized", "output")
     ranged = command(_scenario_range, "scenarios", "output")
     ranged.add_argument("--ids", nargs=2, type=int, metavar=("FROM", "TO"), help="by default the middle half")
-    for run in (_open_book, _restate, _dashboard, _daily_profit, _corrections):
+    for run in (_open_book, _mark_to_market, _restate, _dashboard, _daily_profit, _corrections):
         command(run, "data", "output")
     command(_unused, "folder")
 
@@ -208,6 +224,7 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--every", help="keep running, with a batch this often, e.g. '1 minute'; else catch up and end")
     stream.add_argument("--files-per-batch", type=int, help="take at most this many new files at a time")
     stream.add_argument("--sessions", help="the session_hours table, for hourly-pnl")
+    stream.add_argument("--limit-cents", type=int, default=alerts.LIMIT_CENTS, help="the daily limit, for loss-alerts")
 
     queries = all_queries()
     query = command(_query, "data")

@@ -12,6 +12,8 @@ from pipwise.jobs import (
     corrections,
     daily_profit,
     dashboard,
+    extra_columns,
+    mark_to_market,
     normalize,
     open_book,
     performance,
@@ -48,6 +50,12 @@ def normalize_minimal_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return log.select("file_id", *terms, "original_pnl", "original_pnl_pips", "corrected_pnl_pips", *USD_AMOUNTS)
 
 
+def extra_columns_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the delivered trades in USD with their senders' own columns, and return the profit by each of those."""
+    files = tables.load(spark, data_dir, "source_files")
+    return extra_columns.run(spark, files, scratch_folder(spark, "extra-columns")).tables[extra_columns.PROFIT_TABLE]
+
+
 def rejected_trades(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the trades that normalization refuses, and list them with the columns at fault."""
     release = normalize.quarantine(spark, tables.location(data_dir, "trade_log"), scratch_folder(spark, "quarantine"))
@@ -92,6 +100,12 @@ def open_book_risk_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return open_book.run(log, bars, scratch_folder(spark, "open-book")).tables[open_book.RISK_TABLE]
 
 
+def daily_mark_to_market_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish and return each strategy's realized and unrealized profit per pair at every day's closing price."""
+    log, bars = (tables.load(spark, data_dir, table) for table in ("trade_log", "price_bars"))
+    return mark_to_market.run(log, bars, scratch_folder(spark, "mark-to-market")).tables[mark_to_market.VALUATION]
+
+
 def profit_restatement_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish and return the profit per strategy, pair and month before and after corrections."""
     log, issued = (tables.load(spark, data_dir, table) for table in ("trade_log", "trade_corrections"))

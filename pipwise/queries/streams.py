@@ -9,13 +9,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pipwise.runtime import scratch_folder
 from pipwise.schemas import NET, USD_AMOUNTS
 from pipwise.sources import tables
-from pipwise.streaming import boards, drawdowns, feeds, trade_files, trades
+from pipwise.streaming import alerts, boards, drawdowns, feeds, trade_files, trades
 from pipwise.streaming.sinks import LiveJob
 
 
-def _backfill(spark: SparkSession, data_dir: str, table: str, job: Callable[..., LiveJob], **inputs) -> DataFrame:
+def _backfill(
+    spark: SparkSession, data_dir: str, table: str, job: Callable[..., LiveJob], order: str | None = None, **inputs
+) -> DataFrame:
     folder = scratch_folder(spark, job.__name__)
-    return job(feeds.replay(spark, data_dir, table, f"{folder}/landing"), folder=folder, **inputs).result()
+    return job(feeds.replay(spark, data_dir, table, f"{folder}/landing", order=order), folder=folder, **inputs).result()
 
 
 def stream_trade_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,6 +53,11 @@ def stream_drawdown_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     return _backfill(spark, data_dir, "trade_log", drawdowns.monitor)
 
 
+def stream_loss_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The moments at which a strategy's loss for one trading day first passed 1,000 USD."""
+    return _backfill(spark, data_dir, "trade_log", alerts.loss_alerts, order="logged_at")
+
+
 def stream_price_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live price board per feed and pair."""
     return _backfill(spark, data_dir, "price_bars", boards.price_kpis)

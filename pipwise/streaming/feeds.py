@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pipwise import filesystem
 from pipwise.runtime import cores, file_count
@@ -20,19 +21,29 @@ def watch(spark: SparkSession, landing: str, table: str, files_per_batch: int |
     return reader.parquet(str(landing))
 
 
-def replay(spark: SparkSession, data_dir: str, table: str, landing: str, batches: int = 3) -> DataFrame:
+def replay(
+    spark: SparkSession, data_dir: str, table: str, landing: str, batches: int = 3, order: str | None = None
+) -> DataFrame:
     """A whole stored table as a stream of at least `batches` batches, to backfill a live job from history.
 
     A table with enough files is streamed where it lies. A file stream can't divide a file among batches, so any other
     table is first cut into smaller files in the new folder `landing`, with its rows unchanged and in stored order.
+    For a job that needs its rows in the `order` of a column, every table is sorted into such files.
     """
     rows = tables.load(spark, data_dir, table)
-    if (files := file_count(rows)) >= max(batches, 2):
+    if not order and (files := file_count(rows)) >= max(batches, 2):
         return watch(spark, tables.location(data_dir, table), table, files // batches)
     pieces = max(batches * batches, cores(spark))
+    ordered = rows.orderBy(order, F.spark_partition_id()) if order else rows
     # The pieces are read once, so dictionaries would cost more to build than they save.
-    writer = rows.write.option("parquet.enable.dictionary", False)
+    writer = ordered.write.option("parquet.enable.dictionary", False)
     writer.option("maxRecordsPerFile", math.ceil(rows.count() / pieces)).parquet(landing)
-    names = filesystem.names_in(spark, landing, "part-")
+    names = sorted(filesystem.names_in(spark, landing, "part-"), key=_place_of_file)
     filesystem.date_in_order(spark, [f"{landing}/{name}" for name in names])
     return watch(spark, landing, table, math.ceil(len(names) / batches))
+
+
+def _place_of_file(name: str) -> tuple[int, int]:
+    """The number of the task that wrote a file, and the file's number among that task's."""
+    _, task, *_, count = name.partition(".")[0].split("-")
+    return int(task), int(count.removeprefix("c"))

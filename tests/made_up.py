@@ -252,7 +252,9 @@ def _files(rng, log, bars, scenarios):
     for dataset, rows in zip(DATASETS, (log, bars, scenarios)):
         rows = [row for row in rows if "\n" not in (row.get("strategy_name") or "")]
         faults = {field.name: garbled[field.dtype] for field in dataset.fields}
-        names = list(dataset.headers)
+        names, extras = list(dataset.headers), ["Desk", "desk", "broker_ref", "BrokerRef", "net_pnl_usd", "FileID"]
+        values = ["north", " north", "NA", None, 'a,"b"']
+        rows = [row | {name: values[(n + len(name)) % 5] for name in extras} for n, row in enumerate(rows)]
 
         def text(columns=None, line_end="\n", rows=rows, faults=faults, dataset=dataset):
             records = _spoil(rng, [dict(row) for row in rng.sample(rows, 40)], faults, 0.06)
@@ -261,7 +263,7 @@ def _files(rng, log, bars, scenarios):
         first = dataset.fields[0].header
         variants = [
             text(),
-            text([*rng.sample(names, len(names)), "Desk"]),
+            text([*rng.sample(names, len(names)), *extras]),
             "\ufeff\r\n" + text(line_end="\r\n\r\n"),
             text([*names, first]).replace(first, f'" {first}\t"', 1) + '1,2\n,,,\n"","NA"\n \n' + "9," * 40,
             text() + text(),

@@ -17,7 +17,7 @@ from pipwise.runtime import together
 from pipwise.schemas import TRADES
 from pipwise.sources import tables
 from pipwise.sources.stored import StoredTable
-from pipwise.streaming import boards, drawdowns, feeds, trade_files, trades
+from pipwise.streaming import alerts, boards, drawdowns, feeds, trade_files, trades
 from tests import made_up
 from tests.helpers import assert_same_table, run_sql, tuples
 from tests.made_up import START, bar, csv_text, delivered, frame, scenario, trade
@@ -136,7 +136,7 @@ GOOD_FILE = csv_text(TRADES, [trade(1, 5), trade(2, pnl="tbd")])
 DELIVERIES = {
     "trade_log": (
         [trade(1, 10), trade(2, -4, 9 * DAY), trade(3, 7, 20 * DAY), trade(4, 1, strategy_name="Other"), trade(None)],
-        [trade(5, -30, 5), trade(2, 3, 8 * DAY), trade(1, 10), trade(6, exit_time=None), trade(None, direction="?")],
+        [trade(5, -3e3, 5), trade(2, 3, 8 * DAY), trade(1, 10), trade(6, exit_time=None), trade(None, direction="?")],
     ),
     "price_bars": ([bar(5, 1.5), bar(1, feed_id=2**20)], [bar(1, 9.0), bar(5, 1.25), bar(2, feed_id=3)]),
     "risk_scenarios": (
@@ -154,6 +154,7 @@ LIVE_JOBS = {
     "stream_strategy_performance": (boards.strategy_performance, "trade_log"),
     "stream_hourly_pnl": (boards.hourly_pnl, "trade_log"),
     "stream_drawdown_monitor": (drawdowns.monitor, "trade_log"),
+    "stream_loss_alerts": (alerts.loss_alerts, "trade_log"),
     "stream_price_kpis": (boards.price_kpis, "price_bars"),
     "stream_scenario_risk": (boards.scenario_risk, "risk_scenarios"),
     "stream_trade_files": (trade_files.ingest, "source_files"),
@@ -238,6 +239,29 @@ def test_a_small_scattered_batch_writes_as_much_on_a_long_history_as_on_a_short_
     assert list(together(spark, **runs).values()) == [3, 3, 3, 3, 12, 12, 6, 6, 3, 3]
 
 
+def test_an_alert_is_raised_once_and_only_its_own_instant_can_restate_it(spark, tmp_path):
+    def logged(name, net, minute, exit_minute=0):
+        return trade(1, net, exit_minute, strategy_name=name, logged_at=START + timedelta(minutes=minute))
+
+    batches = [
+        [logged("Edge", -10, 1), logged("Back", -11, 1), logged("Back", 50, 2), logged("Tied", -12, 3)]
+        + [logged("Saved", -12, 3), logged(None, -99, 3)],
+        [logged("Tied", -1, 3), logged("Saved", 5, 3), logged("Edge", -9, 4, DAY), logged("Back", -500, 5)],
+        [logged("Edge", -0.014, 30 * DAY), logged("Tied", 99, 30 * DAY)],
+    ]
+    tables_so_far = []
+    for number, rows in enumerate(batches):
+        made_up.write_file(tmp_path / "landing" / f"{number}.parquet", "trade_log", rows)
+        log = feeds.watch(spark, tmp_path / "landing", "trade_log")
+        raised = alerts.loss_alerts(log, str(tmp_path), limit_cents=1000).result()
+        tables_so_far.append(tuples(raised, "strategy_name", "trades_at_alert", "net_at_alert_cents"))
+    assert tables_so_far == [
+        [("Back", 1, -1100), ("Saved", 1, -1200), ("Tied", 1, -1200)],
+        [("Back", 1, -1100), ("Tied", 2, -1300)],
+        [("Back", 1, -1100), ("Edge", 2, -1001), ("Tied", 2, -1300)],
+    ]
+
+
 def test_a_monitor_resumed_with_other_partitions_still_finds_its_trades(spark, tmp_path):
     for number, (net, days) in enumerate([(-5, 7), (-6, 1)]):
         made_up.write_file(tmp_path / "landing" / f"{number}.parquet", "trade_log", [trade(number, net)])

@@ -12,7 +12,7 @@ from pipwise.errors import (
     MissingSourceError,
     StageFailedError,
 )
-from pipwise.jobs import analysis, audit, dashboard, normalize, performance, risk, trade_files
+from pipwise.jobs import analysis, audit, dashboard, extra_columns, normalize, performance, risk, trade_files
 from pipwise.jobs.common import Inputs
 from pipwise.queries import jobs
 from pipwise.schemas import MINIMAL_TRADES, PRICES, SCENARIOS, SUPPORTED_PAIRS, TRADES
@@ -156,6 +156,40 @@ def test_delivered_files_need_eleven_columns_and_keep_the_others(spark, tmp_path
     assert tuples(spark.read.parquet(release.location("rejected_trades")), "failed_columns") == [("pnl",)]
 
 
+def test_extra_columns_keep_their_own_headers_however_alike_they_are(spark, tmp_path):
+    senders = {
+        "a": {"broker_ref": "x1", "Desk": "north", "net_pnl_usd": "own", "trade_id ": "t"},
+        "b": {"BrokerRef": "x1", "desk": "NA", "DESK": " south", "Desk": "north", "a.b`c": "odd"},
+    }
+    (tmp_path / "in").mkdir()
+    for net, (name, extras) in enumerate(senders.items(), start=1):
+        text = csv_text(TRADES, [trade(net, net) | extras], [*extras, *TRADES.headers])
+        (tmp_path / "in" / f"{name}.csv").write_text(text)
+    for job in (normalize.run, normalize.run_on_delivery, extra_columns.run):
+        release = job(spark, str(tmp_path / "in"), str(tmp_path / "out"))
+        log = read_csv_folder(release.location(normalize.NORMALIZED_LOG)).sort_values("TradeID").fillna("NA")
+        assert list(log.NetPnL_USD) == [1, 2]
+        for row, extras in zip(log.to_dict("records"), senders.values()):
+            assert {header: row[header.strip()] for header in extras} == extras
+    assert tuples(release.tables[extra_columns.PROFIT_TABLE]) == [
+        ("BrokerRef", "x1", 1, 2),
+        ("DESK", " south", 1, 2),
+        ("Desk", "north", 2, 3),
+        ("a.b`c", "odd", 1, 2),
+        ("broker_ref", "x1", 1, 1),
+        ("net_pnl_usd", "own", 1, 1),
+        ("trade_id", "t", 1, 1),
+    ]
+
+
+def test_extra_columns_of_a_parquet_log_keep_their_names(spark, tmp_path):
+    log = frame(spark, "trade_log", [trade()]).selectExpr("*", "0.5D AS swap_fee_usd", "'x1' AS broker_ref")
+    log.write.parquet(str(tmp_path / "log.parquet"))
+    release = normalize.run(spark, str(tmp_path / "log.parquet"), str(tmp_path / "out"))
+    (row,) = read_csv_folder(release.location(normalize.NORMALIZED_LOG)).to_dict("records")
+    assert (row["swap_fee_usd"], row["broker_ref"], row["NetPnL_USD"]) == (0.5, "x1", 10)
+
+
 def test_a_range_of_scenarios_is_published_with_its_key_figures(spark, tmp_path):
     options = ["--scenarios", write_csv_inputs(tmp_path).scenarios, "--output", str(tmp_path / "out")]
     assert cli.main(["scenario-range", *options, "--ids", "0", "3"]) == 0
@@ -235,7 +269,8 @@ def test_the_risk_job_stops_short_of_sensitivities_to_a_constant_factor(spark, t
     assert only(release.tables["scenario_validation"])["status"] == "WARNING"
     with pytest.raises(ConstantFactorError, match="CorrShock"):
         risk.run(spark, source, output, strict=True)
-    assert latest(spark, output).folder == release.folder
+    assert latest(spark, output).folder != release.folder
+    assert {path.name for path in Path(latest(spark, output).folder).iterdir()} == written
 
 
 def test_only_a_finished_rerun_replaces_the_earlier_output(spark, tmp_path, capsys):

@@ -235,3 +235,98 @@ def test_returns_are_correlated_over_the_hours_that_two_pairs_share(given):
 def test_the_middle_half_is_taken_of_all_ids_valid_or_not(given):
     rows = [*(scenario(number) for number in (1, 2, 3, 3, 8, 9, None)), scenario(10, vol_shock=None)]
     assert given(risk_scenarios=rows)("slice_scenarios", "scenario_id") == [(3,), (3,), (8,)]
+
+
+def test_the_tail_holds_every_scenario_at_or_below_its_runs_cut_off(given):
+    profits = {1: [-100, -60, -20, *range(28)], 2: [5, 5], 3: [-7, NAN]}
+    run = given(risk_scenarios=[scenario(None, pnl, run_id=run) for run, own in profits.items() for pnl in own])
+    assert run("tail_scenarios", "run_id portfolio_pnl cutoff_usd in_worst_1pct") == [
+        (1, -100, -40, True),
+        (1, -60, -40, False),
+        (2, 5, 5, True),
+        (2, 5, 5, True),
+        (3, -7, -7, True),
+    ]
+
+
+def test_the_current_price_is_that_of_the_newest_bar_as_last_restated(given):
+    restated = [bar(2, close, received_at=at(9)) for close in (2, 3)]
+    run = given(price_bars=[bar(1, 9), bar(2, 6), *restated, bar(3, NAN), bar(0, 0, pair_name="eur/usd")])
+    assert run("price_kpis") == [("EUR/USD", 4, at(2), 3, 9.002, 1.998, 5), ("eur/usd", 1, at(0), 0, 0.002, -0.002, 0)]
+
+
+def test_the_market_slice_takes_its_last_day_whole(given):
+    last_hour = 18 * 24 + 23
+    run = given(
+        price_bars=[bar(0, 1), bar(5, 2, feed_id=2), bar(last_hour + 1), bar(0, pair_name="GBP/USD")],
+        trade_log=[trade(1, 4, last_hour * HOUR + 59), trade(2, -1, last_hour * HOUR), trade(3, 9, 19 * DAY)],
+    )
+    assert run("slice_market") == [
+        ("EUR/USD", march(10), 2, 2.002, 0.998, 1.5, 0, 0),
+        ("EUR/USD", march(28), 0, None, None, None, 2, 3),
+    ]
+
+
+@pytest.fixture
+def by_signal(given):
+    nets = {
+        ("A", "STRONG_BUY"): [30, -10, 0],
+        ("B", "STRONG_SELL"): [20.001],
+        ("C", "STRONG_BUY"): [-5],
+        ("C", "BUY"): [500],
+        ("C", None): [1],
+        (None, "STRONG_BUY"): [2],
+    }
+    named = ({"strategy_name": name, "signal_type": signal} for name, signal in nets)
+    return given(trade_log=[trade(1, net, **labels) for labels, own in zip(named, nets.values()) for net in own])
+
+
+def test_strategies_are_ranked_by_cents_under_strong_signals(by_signal):
+    assert by_signal("strategy_comparison", "net_rank strategy_name total_trades net_pnl_usd profit_factor") == [
+        (1, "A", 3, 20, 3),
+        (1, "B", 1, 20.001, INF),
+        (3, "C", 1, -5, 0),
+    ]
+
+
+def test_each_strategy_has_a_scorecard_per_signal(by_signal):
+    assert by_signal("signal_performance") == [
+        ("A", "STRONG_BUY", 3, 1, 1, 100 / 3, 0, -20, 20, 20 / 3, 30, -10, 3),
+        ("B", "STRONG_SELL", 1, 1, 0, 100, 0, -20.001, 20.001, 20.001, 20.001, 20.001, INF),
+        ("C", "BUY", 1, 1, 0, 100, 0, -500, 500, 500, 500, 500, INF),
+        ("C", "STRONG_BUY", 1, 0, 1, 0, 0, 5, -5, -5, -5, -5, 0),
+    ]
+
+
+def test_null_is_a_signal_and_a_strategy_of_its_own_in_the_shares(by_signal):
+    signals = [("BUY", 1, 12.5), ("STRONG_BUY", 5, 62.5), ("STRONG_SELL", 1, 12.5), (None, 1, 12.5)]
+    assert by_signal("signal_distribution") == signals
+    assert by_signal("strategy_distribution") == [("A", 3, 37.5), ("B", 1, 12.5), ("C", 3, 37.5), (None, 1, 12.5)]
+
+
+def test_bands_of_volatility_include_their_left_edge_and_the_last_its_right(given):
+    points = [(0, 10), (0.25, -30), (0.5, 7), (9.5, 1), (10, 5)]
+    bands = given(risk_scenarios=[scenario(1, pnl, (0, shock, 0)) for shock, pnl in points])("risk_return")
+    assert bands[:3] == [(1, 0, 0.5, 2, -10, -30, 10), (2, 0.5, 1, 1, 7, 7, 7), (3, 1, 1.5, 0, None, None, None)]
+    assert bands[19:] == [(20, 9.5, 10, 2, 3, 1, 5)]
+
+
+def test_a_trade_is_marked_while_it_is_held_and_realized_from_its_exit(given):
+    yen = {"pair_name": "USD/JPY", "entry_price": 100.0, "position_size": 1000.0, "commission": 1.0}
+    still_open = {"exit_time": None, "exit_price": None, "is_open": True, "direction": "SHORT"}
+    closes = {-9: 1, 3: 7, 9: 125, 30: 80, 80: 250}
+    run = given(
+        trade_log=[
+            trade(1, **yen, entry_time=at(1), exit_time=at(50), exit_price=200.0),
+            trade(1, **yen, **still_open, entry_time=at(1)),
+            trade(2, **yen, **still_open, entry_time=at(25)),
+            trade(3, **yen, entry_time=at(73), exit_time=at(0), exit_price=50.0),
+        ],
+        price_bars=[bar(hour, close, pair_name="USD/JPY") for hour, close in closes.items()],
+    )
+    columns = "mark_date mark_price open_trades realized_usd unrealized_usd equity_usd"
+    assert run("daily_mark_to_market_job", columns) == [
+        (march(10), 125, 1, 0, 199, 199),
+        (march(11), 80, 2, 0, -2, -2),
+        (march(13), 250, 1, 499 - 1001, -601, -1103),
+    ]
