@@ -24,6 +24,7 @@ _WORD = re.compile(
     re.IGNORECASE,
 )
 _SENTENCE_END = re.compile(r"[.!?;]\S{0,3}\s")
+_CLAUSE_END = re.compile(r"[,:()–—|]| - ")
 _VERSION = re.compile(r"\d(?:\.\d+)*")
 
 # An identifier goes on after a hyphen, unless what follows only says which versions or what kind of license are meant.
@@ -60,15 +61,21 @@ class Passage:
                 begins_a_name = self.words[place + 1 : place + 2] in (["clause"], ["bsd"])
                 self.words[place] = word if begins_a_name or self.words[place - 1] == "version" else f"#{word}"
 
-    def is_denied(self, first: int) -> bool:
-        """Whether a denial leads up to the word at `first` within its sentence, as in "not released under the"."""
-        lead = self._lead(first, DENIABLE - {"only"})
-        return not self._opens_sentence(lead) and self.words[lead - 1] in DENIALS
+    def is_denied(self, first: int, is_name: bool) -> bool:
+        """Whether a denial leads up to the word at `first` within its clause, as in "not released under the".
 
-    def continues_list(self, first: int, earlier_end: int) -> bool:
-        """Whether only words such as "or the" lie between the character `earlier_end` and the word at `first`."""
+        A wording that is a statement by itself is denied only by the word just before it.
+        """
+        lead = self._lead(first, DENIABLE if is_name or self.words[first] in FILLERS else ())
+        if self._opens_sentence(lead) or self.words[lead - 1] not in DENIALS:
+            return False
+        return not _CLAUSE_END.search(self.text, self.spans[lead - 1][1], self.spans[first][0])
+
+    def link_to(self, earlier_end: int, first: int) -> Sequence[str] | None:
+        """The words such as "or the" that lead from the character `earlier_end` to `first`; None if others do."""
         lead = self._lead(first, CONNECTIVES)
-        return self.spans[lead if self._opens_sentence(lead) else lead - 1][0] < earlier_end
+        is_linked = self.spans[lead if self._opens_sentence(lead) else lead - 1][0] < earlier_end
+        return self.words[lead:first] if is_linked else None
 
     def is_whole_name(self, first: int, last: int) -> bool:
         """Whether the words from `first` to `last` are more than the start or the end of another license's name."""

@@ -105,6 +105,8 @@ _GRANTS = (
     Template("0BSD", _ISC_GRANT),
     Template("BSD-2-Clause", _BSD),
     *(Template("BSD-3-Clause", f"{_BSD} {names} {_BSD_ENDORSEMENT} permission.") for names in _BSD_NAMES),
+    Template("Apache-2.0", "apache.org/licenses/LICENSE-2.0"),
+    Template("CC0-1.0", "creativecommons.org/publicdomain/zero/1.0"),
     Template("CC0-1.0", "has waived all copyright and related or neighboring rights"),
     Template("Unlicense", "This is free and unencumbered software released into the public domain."),
     Template(f"{UNLISTED}All-Rights-Reserved", "All rights reserved."),
@@ -134,12 +136,17 @@ TEMPLATES = (
         for version in (*_COMMONS_VERSIONS, "")
         for name in (f"CC {short}", f"Creative Commons {short}", f"Creative Commons {full}")
     ),
+    *(
+        Template(f"CC-{short}-{version}", f"creativecommons.org/licenses/{short.lower()}/{version}")
+        for short in _COMMONS
+        for version in _COMMONS_VERSIONS
+    ),
 )
 
 # Every notice has, or stands next to, a word that starts with one of these. Those in capitals count only so.
 CUES = (
     *"licen unlicen sublicen copyright reserved permission redistribut commons unencumbered apache".split(),
-    *"gpl lgpl agpl gfdl bsd cddl eupl odbl wtfpl cc0 cc-by MIT ISC MPL EPL CC".split(),
+    *"creativecommons gpl lgpl agpl gfdl bsd cddl eupl odbl wtfpl cc0 cc-by MIT ISC MPL EPL CC".split(),
 )
 
 # Words that any wording may add or leave out.
@@ -154,7 +161,7 @@ DECISIVE_WORDS = QUALIFIERS | {"not", "no", "never", "neither", "non", "except"}
 # Words that put something under the license whose name follows, and the words that may stand in between.
 INTRODUCTIONS = frozenset(
     "under license licensed licensing terms governed covered subject pursuant accordance compliance"
-    " released distributed published uses".split()
+    " released distributed published provided marked comes ships has carries use uses adopts".split()
 )
 CONNECTIVES = FILLERS | frozenset(
     "and or both by to with is as at your option conditions following standard permissive open source osi approved"
@@ -162,15 +169,16 @@ CONNECTIVES = FILLERS | frozenset(
 )
 
 # Words that name nothing but a license. A name without one needs a word of the second set in its sentence.
-LICENSE_WORDS = frozenset("gpl lgpl agpl gfdl cddl eupl odbl wtfpl unlicense clause cc commons".split())
+LICENSE_WORDS = frozenset("gpl lgpl agpl gfdl mpl epl cddl eupl odbl wtfpl unlicense clause cc commons".split())
 GRANT_WORDS = frozenset(
     "license licensed licensing released distributed published available provided offered shared terms copyright"
-    " covered governed code software".split()
+    " covered governed subject code software".split()
 )
 
 # Words that deny a notice, and those that may stand between them and it.
 DENIALS = frozenset("not never longer no neither nor non without".split())
-DENIABLE = CONNECTIVES | INTRODUCTIONS | frozenset("available provided offered shared be been being made yet".split())
+DENIABLE = (CONNECTIVES - {"only"}) | INTRODUCTIONS
+DENIABLE |= frozenset("available provided offered shared be been being made yet currently actually".split())
 
 # Spellings that count as the same word.
 SPELLINGS = {

@@ -153,11 +153,12 @@ class Scanner:
 
 def _counts(passage: Passage, match: _Match, earlier_end: int, earlier_counted: bool) -> bool:
     """Whether the text grants what was found. In a list of names, each shares the fate of the one before it."""
-    if passage.is_denied(match.first):
+    if passage.is_denied(match.first, match.wording.template.is_name):
         return False
     if not match.wording.template.is_name:
         return True
-    if passage.continues_list(match.first, earlier_end):
+    link = passage.link_to(earlier_end, match.first)
+    if link is not None and (earlier_counted or "or" in link):
         return earlier_counted
     return passage.grants(match.first, match.last)
 

@@ -44,6 +44,11 @@ STATED = {
     "It is not under the GPL but under the MIT License.": ["MIT"],
     "DO NOT EDIT\nLicensed under the zlib license": ["Zlib"],
     "Believe it or not\nLicensed under the EUPL-1.2": ["EUPL-1.2"],
+    "This file is subject to the MPL-2.0.": ["MPL-2.0"],
+    "The dataset has a CC0 license.": ["CC0-1.0"],
+    "It comes with an MIT license.": ["MIT"],
+    "See https://creativecommons.org/licenses/by-nc/4.0/deed.en": ["CC-BY-NC-4.0"],
+    "We release our weights with the Apache 2.0 license.": ["Apache-2.0"],
     "We went with GPLv3 for this one.": ["GPL-3.0"],
     "Veröffentlicht unter der MIT-Lizenz.": ["MIT"],
 }
@@ -53,6 +58,7 @@ UNSTATED = [
     "She studied under MIT professors.",
     "The site runs under Apache 2.4 on a BSD host.",
     "Er kam mit License Plates aus Ohio.",
+    "Is it compatible with the GPL?",
     "Critics say that the GPL is viral.",
     "This file is not released under the GPLv3 or the MIT License.",
     "It is no longer distributed under the\nApache License 2.0.",

@@ -55,6 +55,11 @@ def test_other_wordings_are_not_confirmed(text):
         ("Do not edit. Licensed under the MIT License.", ["MIT"]),
         ("Do not edit, licensed under the MIT License", ["MIT"]),
         ("Do not edit.\nSPDX-License-Identifier: GPL-3.0", ["GPL-3.0"]),
+        ("Not open source, all rights reserved", [RESERVED]),
+        ("No license\nAll rights reserved", [RESERVED]),
+        ("Not to be published - licensed under CC BY-NC 4.0", ["CC-BY-NC-4.0"]),
+        ("Not GPL, licensed under MIT", ["MIT"]),
+        ("Not currently under the GPL license or the MIT license", []),
         ("Like it or not. Under the MIT License.", ["MIT"]),
         ("Licensed not only under the MIT License", ["MIT"]),
         ("Licensed under the MIT License, not the GPL.", ["MIT"]),
@@ -103,7 +108,7 @@ def test_recall_and_precision_on_wordings_that_are_no_templates():
 def test_the_ranking_loses_nothing_against_comparing_every_template(monkeypatch):
     rng = random.Random(0)
     texts = [*STATED, *UNSTATED]
-    for template in rng.choices(WORDINGS[:11], k=60):
+    for template in rng.choices(WORDINGS[:13], k=60):
         words = [rng.choice(["", "thing", f"{word} thing", *[word] * 27]) for word in template.text.split()]
         texts.append(" ".join(words))
     ranked = [licenses_in(text) for text in texts]
