@@ -16,7 +16,7 @@ from itertools import cycle, pairwise
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
@@ -118,6 +118,7 @@ def _groups(members: DataFrame) -> DataFrame:
         "longest": F.max("length"),
         "most_edits": F.max("edits"),
         "pairs_before": F.min("pairs_before"),
+        "lowest_hash": F.min(F.xxhash64("node")),
     }
     groups = members.groupBy("group").agg(
         *(size.alias(name) for name, size in sizes.items()),
@@ -148,7 +149,11 @@ def _with_cuts(crowds: DataFrame, members: DataFrame, lines: DataFrame) -> DataF
 
 
 def _parts(members: DataFrame, crowds: DataFrame, lines: DataFrame) -> DataFrame:
-    """The members of the groups that the `cuts` of each crowd make of it: one for each segment number and text."""
+    """The members of the groups that the `cuts` of each crowd make of it: one for each segment number and text.
+
+    The lines of a template share several segments, and so form several crowds of nearly the same members. Such crowds
+    mostly agree in the lowest hash of a member too. They are united first, which can only let more lines meet.
+    """
 
     def parts_of(group: int, text: bytes, cuts: Sequence[int], seek: bool) -> list[tuple[int, bool]]:
         parts = {}
@@ -160,7 +165,11 @@ def _parts(members: DataFrame, crowds: DataFrame, lines: DataFrame) -> DataFrame
     def divide(groups: pa.Array, texts: pa.Array, cuts: pa.Array, seek: pa.Array) -> pa.Array:
         return pa.array(map(parts_of, *(column.to_pylist() for column in (groups, texts, cuts, seek))), pa.list_(_PART))
 
-    in_crowds = members.join(crowds.select("group", "cuts", _pairs().alias("pairs_before")), "group")
+    largest = F.max(F.struct(_pairs().alias("pairs_before"), F.col("group").alias("united"), "cuts"))
+    unions = crowds.select("group", largest.over(Window.partitionBy("lowest_hash", "most_edits")).alias("largest"))
+    renamed = members.join(unions.select("group", "largest.*"), "group").withColumn("group", F.col("united"))
+    roles = ("seek", "sought")
+    in_crowds = renamed.groupBy(*renamed.drop(*roles).columns).agg(*(F.bool_or(role).alias(role) for role in roles))
     parts = F.arrow_udf(divide, from_arrow_type(pa.list_(_PART)))("group", F.col("text").cast("binary"), "cuts", "seek")
     divided = in_crowds.join(lines.select("node", "text"), "node").select("*", F.inline(parts))
     return divided.withColumns({"group": F.col("part"), "sought": F.col("sought") & F.col("is_own")})

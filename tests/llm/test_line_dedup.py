@@ -121,7 +121,7 @@ def test_templated_lines_cost_in_proportion_and_lose_no_link(spark, monkeypatch,
 
     monkeypatch.setattr(linking, "in_tiles", counted_tiles)
     monkeypatch.setattr(line_crowds, "_groups", counted_groups)
-    for count in (1500, 6000):
+    for count in (5000, 20_000):
         work.append(0)
         lines = templated(count, templates)
         cleaned = dedup_lines(frame(spark, [doc(*pair) for pair in enumerate(lines)]))
