@@ -43,7 +43,7 @@ def with_fingerprint(
 
     It depends only on the text's set of shingles, with A to Z lower-cased. A text shorter than a shingle has one.
     Texts that are null or have no word all share one fingerprint, which is unlike any other. Repeated rows get equal
-    results, and an empty table gives no rows. A very long text is hashed whole, in some 20 bytes of memory per byte.
+    results, and an empty table gives no rows. A very long text is hashed whole, in some 12 bytes of memory per byte.
     """
     fingerprint = text_function(docs.sparkSession, lambda lot: fingerprint_texts(lot, layout), "array<bigint>")
     return docs.withColumn(name, fingerprint(text))

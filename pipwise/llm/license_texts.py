@@ -161,7 +161,7 @@ DECISIVE_WORDS = QUALIFIERS | {"not", "no", "never", "neither", "non", "except"}
 # Words that put something under the license whose name follows, and the words that may stand in between.
 INTRODUCTIONS = frozenset(
     "under license licensed licensing terms governed covered subject pursuant accordance compliance"
-    " released distributed published provided marked comes ships has carries use uses adopts".split()
+    " released distributed published provided marked comes ships has carries uses adopts".split()
 )
 CONNECTIVES = FILLERS | frozenset(
     "and or both by to with is as at your option conditions following standard permissive open source osi approved"
