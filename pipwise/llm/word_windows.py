@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from pipwise.llm.batches import bounds_of, joined, limit_batches, sliced
 from pipwise.llm.shingles import GOLDEN, scrambled, word_hashes
-from pipwise.runtime import Setting
+from pipwise.runtime import Setting, freeze
 
 PADDING = ""
 
@@ -89,7 +89,7 @@ def count_windows(texts: DataFrame, width: int, min_count: int) -> DataFrame:
 
 
 def _hot_prefixes(coded: DataFrame, width: int) -> np.ndarray:
-    """The sorted hashes of the prefixes that seem to be hot."""
+    """The sorted hashes of the prefixes that seem to be hot, or of the hottest if they are too many to broadcast."""
 
     def prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for windows in (windows for batch in batches for windows in _windows(batch, width)):
@@ -99,8 +99,11 @@ def _hot_prefixes(coded: DataFrame, width: int) -> np.ndarray:
     sample = coded.sample(_SAMPLE_SHARE, seed=1)
     sightings = _SAMPLE_SHARE * _HOT_SHARE * BUCKET_BYTES.of(coded.sparkSession) / _BYTES_PER_WORD
     seen = sample.mapInArrow(prefixes, "prefix long, count long").groupBy("prefix").agg(F.sum("count").alias("count"))
-    hottest = seen.filter(F.col("count") >= sightings).select("prefix").limit(_MOST_HOT_PREFIXES)
-    return np.sort(hottest.toArrow()["prefix"].to_numpy())
+    hot = freeze(seen.filter(F.col("count") >= sightings))
+    while hot.count() > _MOST_HOT_PREFIXES:
+        sightings *= 2
+        hot = hot.filter(F.col("count") >= sightings)
+    return np.sort(hot.select("prefix").toArrow()["prefix"].to_numpy())
 
 
 def _windows(batch: pa.RecordBatch, width: int) -> Iterator[_Windows]:
