@@ -28,7 +28,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove the lines that repeat earlier ones within a few edits, and drop the documents that this depletes.
 
-    Those are the ones left without a word or with under 30% of their wording as their own, as near copies are.
+    Those are the ones left without a word or with under a fifth of their text, and the remains of near copies.
     """
     cleaned = depletion.drop_depleted(line_dedup.dedup_lines(docs.select(*COLUMNS)))
     cleaned = cleaned.withColumn("text", F.col("clean_text"))

@@ -1,60 +1,58 @@
 """Drop the documents that line deduplication leaves with little of their own.
 
 A near copy loses the lines that it shares with its original, and keeps those in which a word was changed. Such remains
-no longer look like the original to a Jaccard join, yet most of their wording is still the original's.
+can be most of the text, yet they no longer look like the original to a Jaccard join.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pipwise.functions.sql import spare_name
-from pipwise.llm.batches import limit_batches, lots
-from pipwise.llm.jaccard import shingle_sets
-from pipwise.llm.shingles import SHINGLE_WORDS
+from pipwise.llm.columns import document_key, with_findings
+from pipwise.llm.fingerprints import likeness, with_fingerprint
+from pipwise.llm.jaccard import are_similar
 from pipwise.plans.joins import join_lookup
+from pipwise.runtime import freeze
+
+# Fingerprints rule a pair out only if they fall this far short, which is about six standard errors.
+_MARGIN = 0.15
 
 
-def with_own_share(cleaned: DataFrame) -> DataFrame:
-    """Add to the result of `dedup_lines` each document's `own_share`, which is 1 if it lost no line.
+def with_originals(cleaned: DataFrame, percent: int = 80) -> DataFrame:
+    """Add to the result of `dedup_lines` the id of the document that each is the `remains_of`, if it has any.
 
-    That is the number of five-word shingles which it keeps and its likely original lacks, over the number that it had.
-    The likely original is the latest other document to which it lost a line, since all lines of a copy stand in the
-    original or earlier. If several documents have that id, the one with the highest hash of its text counts.
+    All lines of a copy stand in its original or earlier, so the suspect is the latest other document to which it lost a
+    line. It is confirmed if the two texts, as they were, share `percent` of their five-word shingles. If several
+    documents have that id, the one with the highest hash of its text counts.
 
-    Only the documents that lost lines and their originals are shuffled. Every row gives one row.
+    The search is done now, and only texts whose fingerprints are alike move. Every row gives one row.
     """
-    original_id, original = spare_name(cleaned, "original_id"), spare_name(cleaned, "original")
-    lost_lines = F.size("removed_lines") > 0
     others = F.filter("removed_lines.first_doc_id", lambda first: ~first.eqNullSafe(F.col("doc_id")))
-    damaged = cleaned.filter(lost_lines).withColumn(original_id, F.array_max(others))
-
-    texts = cleaned.select(F.col("doc_id").alias(original_id), "text")
-    wanted = join_lookup(texts, damaged.select(original_id).distinct(), [original_id], "left_semi")
-    originals = wanted.groupBy(original_id).agg(F.max_by("text", F.xxhash64("text")).alias(original))
+    remaining = cleaned.filter(F.col("n_lines") > F.size("removed_lines"))
+    suspects = remaining.select(document_key().alias("key"), F.array_max(others).alias("original_id"), "text")
+    texts = cleaned.select(F.col("doc_id").alias("original_id"), "text")
 
-    def shares(texts: pa.Array, remains: pa.Array, originals: pa.Array) -> pa.Array:
-        return pa.array(map(_own_share, _shingles(texts), _shingles(remains), _shingles(originals)), pa.float64())
+    def of_originals(pairs: DataFrame, value: str) -> DataFrame:
+        wanted = with_fingerprint(join_lookup(texts, pairs.select("original_id").distinct(), ["original_id"]))
+        return wanted.groupBy("original_id").agg(F.max_by(value, F.xxhash64("text")).alias("original"))
 
-    limit_batches(cleaned.sparkSession)
-    own_share = F.arrow_udf(shares, "double")("text", "clean_text", original)
-    judged = join_lookup(damaged, originals, [original_id], "left").withColumn("own_share", own_share)
-    return cleaned.filter(~lost_lines).withColumn("own_share", F.lit(1.0)).union(judged.drop(original_id, original))
+    pairs = freeze(with_fingerprint(suspects.dropna(subset="original_id")).drop("text"))
+    compared = join_lookup(pairs, of_originals(pairs, "fingerprint"), ["original_id"])
+    is_likely = likeness(F.col("fingerprint"), F.col("original")) >= percent / 100 - _MARGIN
+    likely = freeze(compared.filter(is_likely).select("key", "original_id").distinct())
 
+    copies = join_lookup(cleaned.select(document_key().alias("key"), "text"), likely, ["key"])
+    both = join_lookup(copies, of_originals(likely, "text"), ["original_id"], "left")
+    findings = both.filter(are_similar(F.col("text"), F.col("original"), percent)).select("key", "original_id")
+    return with_findings(cleaned, document_key(), findings.distinct(), lambda found: {"remains_of": found.original_id})
 
-def drop_depleted(cleaned: DataFrame, min_own_share: float = 0.3) -> DataFrame:
-    """The documents of `with_own_share` that have at least `min_own_share`. Repeated rows stay or go together."""
-    return with_own_share(cleaned).filter(F.col("own_share") >= min_own_share)
 
+def drop_depleted(cleaned: DataFrame, min_share: float = 0.2, percent: int = 80) -> DataFrame:
+    """The rows of `dedup_lines` that keep at least `min_share` of their bytes and are not the remains of a copy.
 
-def _shingles(texts: pa.Array) -> Iterator[np.ndarray]:
-    return (shingles for lot in lots(texts) for shingles in shingle_sets(lot, SHINGLE_WORDS))
-
-
-def _own_share(had: np.ndarray, keeps: np.ndarray, original: np.ndarray) -> float:
-    return min(len(np.setdiff1d(keeps, original, assume_unique=True)) / max(len(had), 1), 1)
+    Null and empty texts have lost nothing, and stay. Repeated rows stay or go together.
+    """
+    is_thin = F.octet_length("clean_text") < min_share * F.octet_length("text")
+    judged = with_originals(cleaned, percent)
+    return judged.filter(F.col("remains_of").isNull() & ~is_thin.eqNullSafe(True)).drop("remains_of")

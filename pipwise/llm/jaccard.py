@@ -45,7 +45,7 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 80, shingle_words: int
 
     Two documents link if their intersection is at least `percent` of their union. A text that is null or has no word
     has no shingles and links with nothing. Repeated rows link like any copies. A row with a null id links too, but
-    lends its group no id. A pair that just ties with `percent` links. A very long text is hashed whole, in some 20
+    lends its group no id. A pair that just ties with `percent` links. A very long text is hashed whole, in some 12
     bytes of memory per byte. An empty table gives no rows. The work is done now.
     """
     with staging(docs.sparkSession, "jaccard") as stage:
@@ -84,6 +84,22 @@ def similar_pairs(docs: DataFrame, percent: int = 80, shingle_words: int = SHING
         return freeze(links.select("one.doc_id", F.col("other.doc_id").alias("other_id"), "is_copy"))
 
 
+def are_similar(one_text: Column, other_text: Column, percent: int = 80, shingle_words: int = SHINGLE_WORDS) -> Column:
+    """Whether the shingles that two texts share are at least `percent` of all that they have."""
+
+    def sets(texts: pa.Array) -> Iterator[np.ndarray]:
+        return (shingles for lot in lots(texts) for shingles in shingle_sets(lot, shingle_words))
+
+    def overlap_enough(one: np.ndarray, other: np.ndarray) -> bool:
+        shared = len(np.intersect1d(one, other, assume_unique=True))
+        return 100 * shared >= percent * (len(one) + len(other) - shared)
+
+    def verify(ones: pa.Array, others: pa.Array) -> pa.Array:
+        return pa.array(map(overlap_enough, sets(ones), sets(others)), pa.bool_())
+
+    return F.arrow_udf(verify, "boolean")(one_text, other_text)
+
+
 def shingle_sets(texts: Sequence[bytes], shingle_words: int) -> Iterator[np.ndarray]:
     """The distinct shingle hashes of each text, sorted."""
     hashes, bounds = shingle_hashes(texts, shingle_words)
@@ -150,19 +166,7 @@ class _Jaccard:
         return join_lookup(self.docs.select(document_key().alias("origin"), "text"), items, ["origin"]).drop("origin")
 
     def are_similar(self, one_text: Column, other_text: Column) -> Column:
-        percent, shingle_words = self.percent, self.shingle_words
-
-        def sets(texts: pa.Array) -> Iterator[np.ndarray]:
-            return (shingles for lot in lots(texts) for shingles in shingle_sets(lot, shingle_words))
-
-        def overlap_enough(one: np.ndarray, other: np.ndarray) -> bool:
-            shared = len(np.intersect1d(one, other, assume_unique=True))
-            return 100 * shared >= percent * (len(one) + len(other) - shared)
-
-        def verify(ones: pa.Array, others: pa.Array) -> pa.Array:
-            return pa.array(map(overlap_enough, sets(ones), sets(others)), pa.bool_())
-
-        return F.arrow_udf(verify, "boolean")(one_text, other_text)
+        return are_similar(one_text, other_text, self.percent, self.shingle_words)
 
     def join_tiles(self, postings: DataFrame, items: DataFrame, stage: Stage) -> DataFrame:
         """Count the prefix shingles that each likely pair shares, and verify the pairs that have enough."""
