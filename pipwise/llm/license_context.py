@@ -28,7 +28,7 @@ _CLAUSE_END = re.compile(r"[,:()–—|]| - ")
 _VERSION = re.compile(r"\d(?:\.\d+)*")
 
 # An identifier goes on after a hyphen, unless what follows only says which versions or what kind of license are meant.
-_GOES_ON = re.compile(r"-(?!only|or-later|licen|style|like)\w", re.IGNORECASE)
+_GOES_ON = re.compile(r"-(?!only|or-later|licen|lizenz|style|like)\w", re.IGNORECASE)
 _IDENTIFIER = r"""[\s("']*([A-Za-z0-9](?:[\w.:-]*\w)?\+?)[)"']*"""
 _FIRST_IDENTIFIER = re.compile(rf"""["']?[ \t]*[:=]{_IDENTIFIER}""")
 _NEXT_IDENTIFIER = re.compile(rf"[ \t)]*(?:(?:AND|OR|and|or|(?P<exception>WITH|with))\b|/){_IDENTIFIER}")
@@ -54,7 +54,10 @@ class Passage:
     def __init__(self, text: str, start: int, end: int) -> None:
         self.text = text
         self.spans = [match.span() for match in _WORD.finditer(text, start, end)]
-        self.words = [_normal(text[start:end]) for start, end in self.spans]
+        # Where a license is called by its German name, "mit" is that language's "with" unless it is in capitals.
+        prepositions = ("mit", "Mit") if "lizenz" in text[start:end].lower() else ()
+        written = (text[start:end] for start, end in self.spans)
+        self.words = ["with" if word in prepositions else _normal(word) for word in written]
         for place, word in enumerate(self.words):
             # A number that opens a line or a sentence counts a section, and is no version of a name before it.
             if place and word[0].isdigit() and ("\n" in self._gap(place) or self._opens_sentence(place)):

@@ -97,6 +97,18 @@ _BSD_NAMES = (
 )
 _BSD_ENDORSEMENT = "be used to endorse or promote products derived from this software without specific prior written"
 
+# In English, German, French (also as typed without accents), Spanish, Portuguese, Italian and Dutch.
+_RESERVATIONS = (
+    "All rights reserved.",
+    "Alle Rechte vorbehalten.",
+    "Tous droits réservés.",
+    "Tous droits reserves.",
+    "Todos los derechos reservados.",
+    "Todos os direitos reservados.",
+    "Tutti i diritti riservati.",
+    "Alle rechten voorbehouden.",
+)
+
 _GRANTS = (
     Template("MIT", f"{_MIT_GRANT}, subject to the following conditions: {_MIT_CONDITION}"),
     Template("MIT", f"{_MIT_GRANT}, subject to the following conditions"),
@@ -109,7 +121,7 @@ _GRANTS = (
     Template("CC0-1.0", "creativecommons.org/publicdomain/zero/1.0"),
     Template("CC0-1.0", "has waived all copyright and related or neighboring rights"),
     Template("Unlicense", "This is free and unencumbered software released into the public domain."),
-    Template(f"{UNLISTED}All-Rights-Reserved", "All rights reserved."),
+    *(Template(f"{UNLISTED}All-Rights-Reserved", wording) for wording in _RESERVATIONS),
 )
 
 
@@ -147,6 +159,7 @@ TEMPLATES = (
 CUES = (
     *"licen unlicen sublicen copyright reserved permission redistribut commons unencumbered apache".split(),
     *"creativecommons gpl lgpl agpl gfdl bsd cddl eupl odbl wtfpl cc0 cc-by MIT ISC MPL EPL CC".split(),
+    *"lizenz vorbehalten droits reservados riservati voorbehouden".split(),
 )
 
 # Words that any wording may add or leave out.
@@ -180,8 +193,25 @@ DENIALS = frozenset("not never longer no neither nor non without".split())
 DENIABLE = (CONNECTIVES - {"only"}) | INTRODUCTIONS
 DENIABLE |= frozenset("available provided offered shared be been being made yet currently actually".split())
 
+# The words that grant or deny a license in German, French, Spanish, Portuguese, Italian and Dutch.
+_TRANSLATIONS = {
+    "license": "lizenz licencia licença licenza licentie",
+    "licensed": "lizenziert licencié licenciée licenciado licenciada gelicentieerd",
+    "published": "veröffentlicht publié publiée publicado publicada pubblicato pubblicata gepubliceerd",
+    "distributed": "verbreitet distribué distribuée distribuido distribuye distribuído distribuito verspreid",
+    "under": "unter sous bajo sob sotto onder",
+    "terms": "bedingungen termes términos termos termini voorwaarden",
+    "the": "der den la les",
+    "a": "einer une una uma een",
+    "of": "de da della van",
+    "or": "oder ou",
+    "not": "nicht pas não niet",
+    "version": "versión versão versione versie",
+}
+
 # Spellings that count as the same word.
 SPELLINGS = {
+    **{word: english for english, words in _TRANSLATIONS.items() for word in words.split()},
     "licence": "license",
     "licences": "license",
     "licenses": "license",

@@ -59,7 +59,8 @@ def scan_licenses(
 
     A notice doesn't count if its own sentence denies it ("not licensed under"), nor does a name that is only talked
     about. An SPDX tag gives a notice for each license of its expression, known or not. `licenses` leaves out a name
-    without a version if the text also gives it with one.
+    without a version if the text also gives it with one. Grants, denials and reserved rights are read in English,
+    German, French, Spanish, Portuguese, Italian and Dutch; the licenses' own names and texts only in English.
 
     Where templates tie in the words that they explain, the higher saving wins, and then the earlier template. A null
     or empty text has no notices, and an empty table no rows. Only the text counts, so repeated rows get equal results.

@@ -98,6 +98,27 @@ def test_titles_and_short_forms(text, wanted):
     assert licenses_in(text) == [wanted]
 
 
+@pytest.mark.parametrize(
+    ("text", "wanted"),
+    [
+        ("© 2021 Beispiel GmbH. Alle Rechte vorbehalten.", [RESERVED]),
+        ("Ne pas copier. TOUS DROITS RÉSERVÉS", [RESERVED]),
+        ("Ejemplo S.A. - Todos los derechos reservados", [RESERVED]),
+        ("Der Quelltext steht unter der MIT-Lizenz oder der GPLv3.", ["MIT", "GPL-3.0"]),
+        ("Ce logiciel est distribué sous licence Apache 2.0.", ["Apache-2.0"]),
+        ("Se distribuye bajo los términos de la GPL versión 2.", ["GPL-2.0"]),
+        ("Obra sob uma licença CC BY-NC 4.0", ["CC-BY-NC-4.0"]),
+        ("Rilasciato sotto licenza MIT.", ["MIT"]),
+        ("Die Bilder stehen nicht unter der MIT-Lizenz.", []),
+        ("Ce fichier n'est pas publié sous la licence GPL.", []),
+        ("Er hat eine Lizenz mit Auflagen. Mit Lizenz.", []),
+        ("Irrtümer vorbehalten. Les droits de l'homme. Asientos reservados.", []),
+    ],
+)
+def test_notices_in_other_languages(text, wanted):
+    assert licenses_in(text) == wanted
+
+
 def test_recall_and_precision_on_wordings_that_are_no_templates():
     wanted = {(text, license) for text, own in STATED.items() for license in own}
     found = {(text, license) for text in (*STATED, *UNSTATED) for license in licenses_in(text)}
