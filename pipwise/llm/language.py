@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import unicodedata
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pipwise.errors import InvalidDataError
-from pipwise.llm.batches import bounds_of, code_points, decoded, limit_batches, lots, text_function
+from pipwise.llm.batches import as_lists, bounds_of, code_points, decoded, limit_batches, lots, text_function
 from pipwise.llm.columns import with_fields
 from pipwise.runtime import freeze
 
@@ -29,6 +29,7 @@ _STEP_CHARS = 2**18
 
 # A task counts for this many languages at once, and hands its counts to Spark when it meets one more.
 _OPEN_LANGUAGES = 16
+_SLICE_BUCKETS = 2**12
 
 
 class LanguageModel(NamedTuple):
@@ -140,30 +141,55 @@ def predict_texts(texts: Sequence[bytes], model: LanguageModel) -> pa.StructArra
 
 
 def _count_ngrams(labelled: DataFrame, hash_bits: int) -> DataFrame:
-    """The `count` of each `label` and `bucket` that occurs. One bucket beyond the last counts the documents."""
+    """The `count` of each `label` and `bucket` that occurs. One bucket beyond the last counts the documents.
 
-    def cells(rows: Mapping[str, np.ndarray]) -> Iterator[pa.RecordBatch]:
-        for label, row in rows.items():
-            used = np.flatnonzero(row).astype(np.int32)
-            yield pa.record_batch({"label": pa.repeat(label, len(used)), "bucket": used, "count": row[used]})
+    Nearly every task meets nearly every common n-gram, so its counts are shuffled in slices rather than one by one.
+    """
+
+    def count(row: np.ndarray, documents: pa.RecordBatch) -> None:
+        row[-1] += len(documents)
+        for features in (features for lot in lots(documents["text"]) for features in _features(lot, hash_bits)):
+            for buckets in features.buckets:
+                np.add.at(row, buckets, 1)
+
+    def add(row: np.ndarray, slices: pa.RecordBatch) -> None:
+        np.add.at(row, slices["buckets"].flatten().to_numpy(), slices["counts"].flatten().to_numpy())
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = {}
-        for batch, label in ((batch, label) for batch in batches for label in batch["label"].unique().to_pylist()):
-            if label not in rows:
-                if len(rows) == _OPEN_LANGUAGES:
-                    yield from cells(rows)
-                    rows = {}
-                rows[label] = np.zeros(2**hash_bits + 1, np.int64)
-            for lot in lots(batch["text"].filter(pc.equal(batch["label"], label))):
-                rows[label][-1] += len(lot)
-                for buckets in (buckets for features in _features(lot, hash_bits) for buckets in features.buckets):
-                    np.add.at(rows[label], buckets, 1)
-        yield from cells(rows)
+        for label, buckets, counts in _sparse_rows(batches, count, hash_bits):
+            slices, firsts = np.unique(buckets // _SLICE_BUCKETS, return_index=True)
+            cells = (as_lists(values, np.append(firsts, len(buckets))) for values in (buckets, counts))
+            yield pa.record_batch([pa.repeat(label, len(slices)), slices, *cells], ["label", "at", "buckets", "counts"])
+
+    def combine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for label, buckets, counts in _sparse_rows(batches, add, hash_bits):
+            yield pa.record_batch({"label": pa.repeat(label, len(buckets)), "bucket": buckets, "count": counts})
 
     limit_batches(labelled.sparkSession)
-    partial = labelled.mapInArrow(tally, "label string, bucket int, count long")
-    return partial.groupBy("label", "bucket").agg(F.sum("count").alias("count"))
+    partial = labelled.mapInArrow(tally, "label string, at int, buckets array<int>, counts array<long>")
+    gathered = partial.repartition("label", "at").sortWithinPartitions("label")
+    return gathered.mapInArrow(combine, "label string, bucket int, count long")
+
+
+def _sparse_rows(
+    batches: Iterator[pa.RecordBatch], fill: Callable[[np.ndarray, pa.RecordBatch], None], hash_bits: int
+) -> Iterator[tuple[str, np.ndarray, np.ndarray]]:
+    """Labels with the buckets and counts that `fill` adds up from their rows. If those are sorted, each comes once."""
+    rows = {}
+
+    def emptied() -> Iterator[tuple[str, np.ndarray, np.ndarray]]:
+        while rows:
+            label, row = rows.popitem()
+            buckets = np.flatnonzero(row).astype(np.int32)
+            yield label, buckets, row[buckets]
+
+    for batch, label in ((batch, label) for batch in batches for label in batch["label"].unique().to_pylist()):
+        if label not in rows:
+            if len(rows) == _OPEN_LANGUAGES:
+                yield from emptied()
+            rows[label] = np.zeros(2**hash_bits + 1, np.int64)
+        fill(rows[label], batch.filter(pc.equal(batch["label"], label)))
+    yield from emptied()
 
 
 def _features(texts: Sequence[bytes], hash_bits: int) -> Iterator[_Features]:
