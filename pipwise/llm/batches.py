@@ -92,6 +92,11 @@ def sliced(content: bytes | np.ndarray, bounds: np.ndarray) -> pa.LargeBinaryArr
     return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, [None, offsets, pa.py_buffer(content)])
 
 
+def packed(numbers: np.ndarray, bounds: np.ndarray) -> pa.BinaryArray:
+    """The numbers between each two neighbouring `bounds` as bytes, which Spark moves whole rather than one by one."""
+    return sliced(numbers, bounds * numbers.itemsize).cast(pa.binary())
+
+
 def joined(values: pa.Array) -> bytes:
     """The bytes of an array of texts without nulls, end to end."""
     _, offsets, content = values.buffers()

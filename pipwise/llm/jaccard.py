@@ -37,7 +37,7 @@ _VERIFY_COST = 0.25
 _STRAY_HOLDERS = 0.01
 
 _SIGNATURE_WORDS = 8
-_DESCRIPTION = "digest binary, keys array<long>, size long, matches int, signature array<long>"
+_DESCRIPTION = "digest binary, keys binary, size long, matches int, signature array<long>"
 
 
 def near_duplicate_groups(docs: DataFrame, percent: int = 80, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
@@ -207,12 +207,12 @@ def _describe(sets: Sequence[np.ndarray], counts: np.ndarray, background: int, p
         frequencies = counts[shingles % len(counts)]
         order = np.argsort(frequencies, kind="stable")
         length, needed = choose_prefix(np.maximum(frequencies[order] - float(background), 0), percent)
-        prefixes.append(shingles[order[:length]])
+        prefixes.append(shingles[order[:length]].tobytes())
         matches.append(needed)
         parities[:] = np.bincount(shingles & (len(parities) - 1), minlength=len(parities)) & 1
     columns = {
         "digest": pa.array([xxhash.xxh3_128_digest(shingles.tobytes()) for shingles in sets], pa.binary()),
-        "keys": pa.array(prefixes, pa.list_(pa.int64())),
+        "keys": pa.array(prefixes, pa.binary()),
         "size": pa.array(map(len, sets), pa.int64()),
         "matches": pa.array(matches, pa.int32()),
         "signature": as_lists(np.packbits(bits).view(np.int64), bounds_of([_SIGNATURE_WORDS] * len(sets))),

@@ -20,11 +20,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pipwise.llm import linking
-from pipwise.llm.batches import as_lists, bounds_of, code_points, decoded, in_lots, lots, text_function
+from pipwise.llm.batches import as_lists, bounds_of, code_points, decoded, in_lots, lots, packed, text_function
 from pipwise.llm.columns import document_key, let, lines_of, with_findings, without_lines
 from pipwise.llm.edit_distance import edit_distance
 from pipwise.llm.line_crowds import divide_crowds
-from pipwise.llm.shingles import GOLDEN, scrambled
+from pipwise.llm.shingles import GOLDEN, scrambled, substring_hashes
 from pipwise.plans.joins import join_lookup
 from pipwise.runtime import Stage, staging
 
@@ -38,7 +38,7 @@ _STEP_CHARS = 2**17
 _TILE_CHARS = 2**22
 
 _SIGNATURE_WORDS = 2
-_LINES = "array<struct<number int, digest binary, keys array<long>, length int, edits int, signature array<long>>>"
+_LINES = "array<struct<number int, digest binary, keys binary, length int, edits int, signature array<long>>>"
 
 Number = TypeVar("Number", Column, np.ndarray)
 
@@ -246,13 +246,13 @@ def _describe_lines(lines: Sequence[str], rules: LineRules) -> pa.RecordBatch:
     return pa.record_batch(columns)
 
 
-def _keys(lines: Sequence[str], lengths: np.ndarray, rules: LineRules) -> pa.ListArray:
+def _keys(lines: Sequence[str], lengths: np.ndarray, rules: LineRules) -> pa.BinaryArray:
     """The hashes of the `segment_probes`."""
     line, start, size, index = segment_probes(lengths, rules)
-    spans = zip(line.tolist(), start.tolist(), (start + size).tolist())
-    substrings = (lines[number][first:end].encode() for number, first, end in spans)
-    keys = scrambled(np.fromiter(map(xxhash.xxh3_64_intdigest, substrings), np.uint64) + index.view(np.uint64))
-    return as_lists(keys.view(np.int64), np.searchsorted(line, np.arange(len(lines) + 1)))
+    start += bounds_of(lengths)[line]
+    hashes = substring_hashes("".join(lines), start, start + size, _STEP_CHARS)
+    keys = scrambled(scrambled(hashes) + index.view(np.uint64))
+    return packed(keys, np.searchsorted(line, np.arange(len(lines) + 1)))
 
 
 def _signatures(lines: Sequence[str], lengths: np.ndarray) -> pa.ListArray:
@@ -260,9 +260,9 @@ def _signatures(lines: Sequence[str], lengths: np.ndarray) -> pa.ListArray:
     multiplier, words = np.uint32(GOLDEN >> np.uint64(32)), np.zeros((len(lines), _SIGNATURE_WORDS), np.uint64)
     for offset in range(0, line_bounds[-1], 2 * _STEP_CHARS):
         points = code_points(content[offset : offset + 2 * _STEP_CHARS + 1])
-        bits = ((points[:-1] * multiplier + points[1:]) * multiplier >> 25).astype(np.uint64)
+        bits = ((points[:-1] * multiplier + points[1:]) * multiplier >> 25).astype(np.uint8)
         bounds = (line_bounds - offset).clip(0, len(bits))
         present = np.flatnonzero(np.diff(bounds))
         for word in range(_SIGNATURE_WORDS):
-            words[present, word] ^= np.bitwise_xor.reduceat(1 << (bits ^ 64 * word), bounds[present])
+            words[present, word] ^= np.bitwise_xor.reduceat(np.uint64(1) << (bits ^ 64 * word), bounds[present])
     return as_lists(words.view(np.int64).ravel(), np.arange(len(lines) + 1) * _SIGNATURE_WORDS)

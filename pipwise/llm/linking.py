@@ -4,7 +4,7 @@ An item is a row with these columns:
 
 - `node`, a unique bigint, and `origin`, which says where the item comes from and orders the items;
 - `digest`, equal for exact copies;
-- `keys`, an array of hashes, of which similar items are sure to share some;
+- `keys`, 64-bit hashes packed into one binary value, of which similar items are sure to share some;
 - `profile`, a small struct from which most dissimilar pairs can be told without their texts.
 
 Exact copies are set aside first. To find classes, each item is then compared with one leader of its keys, which
@@ -22,7 +22,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pipwise.llm.components import connected_components, to_roots
-from pipwise.llm.postings import shared_postings
+from pipwise.llm.postings import KEY_BYTES, shared_postings
+from pipwise.plans.joins import split_by_id
 from pipwise.runtime import Setting, Stage
 
 # The holders of a key meet in tiles with about this many on each side.
@@ -135,8 +136,8 @@ def _copies(items: DataFrame, choice: Column, stage: Stage) -> DataFrame:
 
 def _postings(items: DataFrame, copies: DataFrame, stage: Stage) -> tuple[DataFrame, int]:
     """The shared keys of the items that aren't copies, each item its own `root`; and the number of all keys."""
-    key_count = items.select(F.sum(F.size("keys"))).first()[0] or 0
-    originals = items.select("node", "keys").join(copies, "node", "left_anti")
+    key_count = (items.select(F.sum(F.octet_length("keys"))).first()[0] or 0) // KEY_BYTES
+    _, originals = split_by_id(items.select("node", "keys"), copies, "node")
     return stage(shared_postings(originals, key_count)).withColumn("root", F.col("node")), key_count
 
 

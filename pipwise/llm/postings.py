@@ -9,18 +9,21 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from pipwise.llm.batches import as_lists, limit_batches, places_within
+from pipwise.llm.batches import joined, limit_batches, packed, places_within
 from pipwise.llm.shingles import scrambled
 
+KEY_BYTES = 8
+
 _KEYS_PER_BUCKET = 2**19
 _BUCKETS_PER_TASK = 4
 
-_PARCELS = "bucket long, key array<long>, node array<long>, place array<int>, is_shared array<boolean>"
+_CONTENTS = {"key": np.int64, "node": np.int64, "place": np.int32, "is_shared": np.bool_}
+_PARCELS = "bucket long, key binary, node binary, place binary, is_shared binary"
 _POSTINGS = "key long, node long, place int"
 
 
 def shared_postings(items: DataFrame, key_count: int) -> DataFrame:
-    """One row of `key`, `node` and `place` in the item's array of `keys`, for each key that occurs more than once.
+    """One row of `key`, `node` and `place` among the item's packed `keys`, for each key that occurs more than once.
 
     The keys are hashes, `key_count` in all. They cross the shuffle in one parcel per batch and bucket, which costs far
     less than a row each. Of equal keys in a batch only the first goes to the key's bucket. The others are known to be
@@ -40,26 +43,32 @@ def shared_postings(items: DataFrame, key_count: int) -> DataFrame:
 
 
 def _parcels(items: pa.RecordBatch, buckets: int) -> pa.RecordBatch:
-    keys, lengths = items["keys"].flatten().to_numpy(), items["keys"].value_lengths().to_numpy()
+    keys = np.frombuffer(joined(items["keys"]), np.int64)
+    lengths = pc.binary_length(items["keys"]).to_numpy() // KEY_BYTES
     nodes = np.repeat(items["node"].to_numpy(), lengths)
     is_repeat, is_shared = _repeats(keys)
     addresses = np.where(is_repeat, scrambled((keys ^ nodes).view(np.uint64)).view(np.int64), keys) % buckets
     order = np.argsort(addresses.astype(np.min_scalar_type(buckets)), kind="stable")
     bounds = np.flatnonzero(np.diff(addresses[order], prepend=-1, append=buckets))
-    contents = {"key": keys, "node": nodes, "place": places_within(lengths).astype(np.int32), "is_shared": is_shared}
-    packed = {name: as_lists(values[order], bounds) for name, values in contents.items()}
-    return pa.record_batch({"bucket": addresses[order[bounds[:-1]]]} | packed)
+    contents = {"key": keys, "node": nodes, "place": places_within(lengths), "is_shared": is_shared}
+    columns = {name: packed(contents[name].astype(kind, copy=False)[order], bounds) for name, kind in _CONTENTS.items()}
+    return pa.record_batch({"bucket": addresses[order[bounds[:-1]]]} | columns)
 
 
 def _shared(parcels: pa.Table) -> pa.Table:
-    postings = pa.table({name: pc.list_flatten(parcels[name]) for name in ("key", "node", "place", "is_shared")})
-    _, is_shared = _repeats(postings["key"].to_numpy())
-    return postings.filter(is_shared | postings["is_shared"].to_numpy()).drop_columns("is_shared")
+    postings = {name: np.frombuffer(joined(parcels[name].combine_chunks()), kind) for name, kind in _CONTENTS.items()}
+    is_shared = _repeats(postings["key"])[1] | postings.pop("is_shared")
+    return pa.table(postings).filter(is_shared)
 
 
 def _repeats(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Two masks: all but the first of each set of equal keys, and all of each such set."""
-    order = np.argsort(keys, kind="stable")
+    # Sorting values is many times faster than a stable ordering, so only keys that end like a repeated one get that.
+    ordered, low_bits = np.sort(keys), 2 ** len(keys).bit_length() - 1
+    sieve = np.zeros(low_bits + 1, bool)
+    sieve[ordered[1:][ordered[1:] == ordered[:-1]] & low_bits] = True
+    suspects = np.flatnonzero(sieve[keys & low_bits])
+    order = suspects[np.argsort(keys[suspects], kind="stable")]
     same = np.flatnonzero(np.diff(keys[order]) == 0)
     is_repeat = np.zeros(len(keys), bool)
     is_repeat[order[same + 1]] = True

@@ -1,4 +1,4 @@
-"""64-bit hashes of the words and word shingles of many texts at once."""
+"""64-bit hashes of many words, word shingles or substrings at once."""
 
 from __future__ import annotations
 
@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 import numpy as np
 
-from pipwise.llm.batches import bounds_of, places_within
+from pipwise.llm.batches import bounds_of, code_points, places_within
 
 SHINGLE_WORDS = 5
 
@@ -59,3 +59,30 @@ def shingle_hashes(texts: Sequence[bytes], width: int = SHINGLE_WORDS) -> tuple[
     counts = np.maximum(lengths - width + 1, np.minimum(lengths, 1))
     firsts = np.repeat(bounds_of(lengths + width)[:-1], counts) + places_within(counts)
     return scrambled(windows[firsts]), bounds_of(counts)
+
+
+def substring_hashes(text: str, starts: np.ndarray, ends: np.ndarray, step: int) -> np.ndarray:
+    """Each `text[start:end]` read as the digits of a number, modulo 2^64. Equal substrings agree wherever they stand.
+
+    The numbers are differences of one running sum, taken `step` characters at a time, so overlaps cost nothing.
+    Collisions can be provoked: these hashes may propose candidates, but must not decide.
+    """
+    powers = _powers(GOLDEN, min(step, len(text)) + 1)
+    hashes = np.zeros(len(starts), np.uint64)
+    for offset in range(0, len(text), step):
+        points = code_points(text[offset : offset + step])
+        sums = np.zeros(len(points) + 1, np.uint64)
+        np.cumsum(points * powers[len(points) - 1 :: -1], out=sums[1:])
+        first, last = (starts - offset).clip(0, len(points)), (ends - offset).clip(0, len(points))
+        to_units = powers[last] * np.uint64(pow(int(GOLDEN), -len(points), 2**64))
+        hashes = hashes * powers[last - first] + (sums[last] - sums[first]) * to_units
+    return hashes
+
+
+def _powers(base: np.uint64, count: int) -> np.ndarray:
+    """The first powers of `base` modulo 2^64, from 1."""
+    powers = np.ones(count, np.uint64)
+    for known in 2 ** np.arange((count - 1).bit_length()):
+        following = powers[known : 2 * known]
+        np.multiply(powers[: len(following)], np.uint64(pow(int(base), int(known), 2**64)), out=following)
+    return powers

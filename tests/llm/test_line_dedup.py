@@ -14,6 +14,7 @@ from pipwise.llm import line_crowds, line_dedup, linking
 from pipwise.llm.edit_distance import edit_distance
 from pipwise.llm.line_crowds import best_cuts, segments_of
 from pipwise.llm.line_dedup import LineRules, dedup_lines, describe_texts, segment_probes
+from pipwise.llm.shingles import GOLDEN, substring_hashes
 from tests.llm.corpus import classes, doc, frame, kept_clashes, odd_rows, prose, with_clashes, with_peak_memory
 
 TEMPLATES = [
@@ -54,6 +55,16 @@ def test_the_banded_distance_equals_the_full_table(one, other, limit):
     assert edit_distance(one, other, limit) == min(full_distance(one, other), limit + 1)
 
 
+@settings(max_examples=200, deadline=None, derandomize=True, database=None)
+@given(st.text("ab\0é\U0001fa81", max_size=20), st.integers(1, 24))
+def test_a_substring_hash_follows_from_its_characters_alone(text, step):
+    def as_number(digits):
+        return sum(ord(digit) * int(GOLDEN) ** place for place, digit in enumerate(reversed(digits))) % 2**64
+
+    starts, ends = np.triu_indices(len(text) + 1)
+    assert substring_hashes(text, starts, ends, step).tolist() == [as_number(text[a:b]) for a, b in zip(starts, ends)]
+
+
 @pytest.mark.parametrize("rules", [LineRules(), LineRules(8, 3), LineRules(1, 1)])
 def test_a_similar_line_always_probes_a_segment(rules):
     def substrings(line):

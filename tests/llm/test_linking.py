@@ -3,6 +3,7 @@
 import random
 from collections import Counter
 
+import numpy as np
 import pyarrow as pa
 import pytest
 
@@ -29,7 +30,8 @@ def test_exactly_the_shared_keys_come_back_and_a_hot_one_is_spread(crowded):
     rng = random.Random(1)
     keys = [[-7] * (node % 2) + rng.sample(range(5000), rng.randrange(4)) for node in range(2000)]
     holders = Counter(key for own in keys for key in own)
-    items = crowded.createDataFrame(pa.table({"node": range(2000), "keys": keys}))
+    packed = [np.array(own, np.int64).tobytes() for own in keys]
+    items = crowded.createDataFrame(pa.table({"node": range(2000), "keys": packed}))
     with settings(crowded, {"spark.sql.adaptive.enabled": "false"}):
         found = tuples(shared_postings(items, holders.total()).selectExpr("*", "spark_partition_id()"))
     wanted = [(key, node, place) for node, own in enumerate(keys) for place, key in enumerate(own) if holders[key] > 1]
