@@ -2,8 +2,10 @@
 
 A late trade changes the whole path after it, so running totals are not enough. The monitor stores the trades, and
 five-number summaries of each strategy's path per slot, which is an exit day, and per period of slots. A batch replays
-only the slots in which a strategy gained trades, chains the slots of those periods, and then that strategy's periods.
-No strategy's trades are ever held in one piece of state.
+only the slots in which a strategy gained trades, and chains the slots of those periods.
+
+The whole path is kept as a few stretches: one for each recent period, and one for all periods before those. So the
+older periods are read only when a very late trade falls among them. No strategy's trades are ever held in one piece.
 """
 
 from __future__ import annotations
@@ -11,12 +13,14 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from pipwise.functions.sql import extend
 from pipwise.functions.times import second_number
 from pipwise.operators.equity import equity_paths
 from pipwise.operators.normalization import price_trades
 from pipwise.operators.performance import with_keys
+from pipwise.plans.blocks import over
 from pipwise.plans.joins import join_lookup
 from pipwise.plans.scans import chain_paths
 from pipwise.runtime import freeze, together
@@ -27,6 +31,7 @@ from pipwise.streaming.sinks import LiveJob, each_batch
 _STRATEGY = ["strategy_name"]
 _PERIOD = [*_STRATEGY, "period"]
 _SLOT = [*_PERIOD, "slot"]
+_STRETCH = [*_STRATEGY, "first_period", "last_period"]
 
 # Trades without an exit time close after all others, by id and failing that by profit. Their slots are ranges of those.
 _SLOT_NUMBER = (
@@ -35,6 +40,10 @@ _SLOT_NUMBER = (
 )
 _SLOTS_PER_PERIOD = 64
 
+# Times and ids each move on, so each has recent periods of its own. The fifty or so periods by profit never grow old.
+_SEQUENCE = f"IF(period < {2**49 // _SLOTS_PER_PERIOD}, int(period > {2**46 // _SLOTS_PER_PERIOD}), period)"
+_RECENT_PERIODS = 2
+
 # Partition numbers wrap around, which for weeks takes twenty years.
 _PARTITIONS = 1024
 
@@ -59,6 +68,7 @@ def monitor(log: DataFrame, folder: str, every: str | None = None, days_per_part
     history = table("trades", trades.schema, partition=f"slot DIV {int(days_per_partition)}")
     slots = table("slots", f"strategy_name string, period bigint, slot bigint, {_PATH}", _SLOT, partition="period")
     periods = table("periods", f"strategy_name string, period bigint, {_PATH}", _PERIOD)
+    stretches = table("stretches", f"strategy_name string, first_period bigint, last_period bigint, {_PATH}", _STRATEGY)
     states = table("table", _STATE_SCHEMA, _STRATEGY)
 
     def update(batch: DataFrame, batch_id: int) -> None:
@@ -69,8 +79,17 @@ def monitor(log: DataFrame, folder: str, every: str | None = None, days_per_part
         of_trades, of_slots = touched.selectExpr(*places).collect()[0]
 
         slots.append(equity_paths(join_lookup(history.read(of_trades), touched, _SLOT, "left_semi"), _SLOT))
-        periods.append(chain_paths(slots.look_up(_among(touched, _PERIOD), of_slots), ["slot"], _PERIOD))
-        states.append(_states(periods.look_up(_among(touched, _STRATEGY))))
+        changed = freeze(chain_paths(slots.look_up(_among(touched, _PERIOD), of_slots), ["slot"], _PERIOD))
+        periods.append(changed)
+        if stretches.position is None:
+            paths = _as_stretches(periods.read())
+        else:
+            paths = _revised(freeze(stretches.look_up(_among(touched, _STRATEGY))), changed, periods)
+        together(
+            spark,
+            stretches=lambda: stretches.append(_folded(paths), batch_id),
+            states=lambda: states.append(_states(paths)),
+        )
 
     return each_batch(trades, update, states, folder, every)
 
@@ -79,8 +98,33 @@ def _among(touched: DataFrame, keys: Sequence[str]) -> Callable[[DataFrame], Dat
     return lambda summaries: summaries.join(touched.select(*keys), list(keys), "left_semi")
 
 
-def _states(periods: DataFrame) -> DataFrame:
-    return chain_paths(periods, ["period"], _STRATEGY).selectExpr(
+def _as_stretches(periods: DataFrame) -> DataFrame:
+    return extend(periods, {"first_period": "period", "last_period": "period"}).drop("period")
+
+
+def _revised(stretches: DataFrame, changed: DataFrame, periods: StoredTable) -> DataFrame:
+    """Put the `changed` periods in their places. If one falls within a longer stretch, its strategy is read anew."""
+    hits = changed.selectExpr("strategy_name AS hit_strategy", "period AS hit_period")
+    is_hit = F.expr("strategy_name = hit_strategy AND hit_period BETWEEN first_period AND last_period")
+    revised = stretches.join(hits, is_hit, "left_anti").unionByName(_as_stretches(changed))
+    reopened = stretches.filter("first_period < last_period").join(hits, is_hit, "left_semi").select(*_STRATEGY)
+    if reopened.isEmpty():
+        return revised
+    read_anew = _as_stretches(periods.look_up(_among(reopened, _STRATEGY)))
+    return revised.join(reopened, _STRATEGY, "left_anti").unionByName(read_anew)
+
+
+def _folded(stretches: DataFrame) -> DataFrame:
+    """The same paths, with all stretches of a sequence but the recent ones chained into one."""
+    pieces = stretches.withColumnsRenamed({"first_period": "start", "last_period": "period"})
+    age = f"least(row_number() {over([*_STRATEGY, _SEQUENCE], ['period DESC'])}, {_RECENT_PERIODS + 1})"
+    of_that_age = f"OVER (PARTITION BY strategy_name, {_SEQUENCE}, age)"
+    ends = {"first_period": f"min(start) {of_that_age}", "last_period": f"max(period) {of_that_age}"}
+    return chain_paths(extend(extend(pieces.repartition(*_STRATEGY), {"age": age}), ends), ["period"], _STRETCH)
+
+
+def _states(stretches: DataFrame) -> DataFrame:
+    return chain_paths(stretches, ["last_period"], _STRATEGY).selectExpr(
         *_STRATEGY,
         "steps AS total_trades",
         "final AS equity_usd",

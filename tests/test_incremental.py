@@ -3,6 +3,7 @@
 from contextlib import contextmanager
 from datetime import timedelta
 from functools import partial
+from itertools import accumulate
 
 import pyarrow.parquet as pq
 import pytest
@@ -236,7 +237,7 @@ def test_a_small_scattered_batch_writes_as_much_on_a_long_history_as_on_a_short_
 
     names = ["stream_latest_trades", "stream_strategy_performance", "stream_drawdown_monitor", "stream_trade_files"]
     runs = {f"{name}{n}": partial(written_by_the_batch, name, n) for name in (*names, "book") for n in (20, 200)}
-    assert list(together(spark, **runs).values()) == [3, 3, 3, 3, 12, 12, 6, 6, 3, 3]
+    assert list(together(spark, **runs).values()) == [3, 3, 3, 3, 15, 15, 6, 6, 3, 3]
 
 
 def test_an_alert_is_raised_once_and_only_its_own_instant_can_restate_it(spark, tmp_path):
@@ -270,6 +271,36 @@ def test_a_monitor_resumed_with_other_partitions_still_finds_its_trades(spark, t
     assert tuples(states, "total_trades", "max_drawdown_usd") == [(2, 11)]
 
 
+def test_the_monitor_reads_old_periods_only_for_a_trade_that_falls_among_them(spark, tmp_path, monkeypatch):
+    def in_period(period, net, name="Steady"):
+        return trade(1, net, 64 * DAY * period, strategy_name=name)
+
+    def state(name, rows):
+        ordered = sorted(rows, key=lambda row: (row["exit_time"] is None, row["exit_time"], row["trade_id"] is None))
+        equity = [0, *accumulate(-row["commission"] for row in ordered if row["strategy_name"] == name)]
+        falls = [peak - level for peak, level in zip(accumulate(equity, max), equity)]
+        return name, len(equity) - 1, equity[-1], max(equity), -falls[-1], max(falls)
+
+    scanned, scan = [], StoredTable._scan
+    monkeypatch.setattr(StoredTable, "_scan", lambda table, *rest: scanned.append(table.location) or scan(table, *rest))
+    history = [in_period(2 * number, net) for number, net in enumerate([30, -50, 10, 70, -20, -5])]
+    batches = [
+        [*history, in_period(9, -4, "Other"), trade(5, -8, exit_time=None), trade(None, 3, exit_time=None)],
+        [in_period(10, 2), in_period(7, -40), in_period(11, 90), trade(6, -9, exit_time=None)],
+        [in_period(3, -60), in_period(12, 1, "Other")],
+    ]
+    so_far, read_periods = [], []
+    for number, rows in enumerate(batches):
+        so_far += rows
+        scanned.clear()
+        made_up.write_file(tmp_path / "landing" / f"{number}.parquet", "trade_log", rows)
+        states = drawdowns.monitor(feeds.watch(spark, tmp_path / "landing", "trade_log"), str(tmp_path)).result()
+        assert tuples(states) == [state(name, so_far) for name in ("Other", "Steady")]
+        read_periods.append(str(tmp_path / "periods") in scanned)
+    assert read_periods == [True, False, True]
+    assert StoredTable(spark, str(tmp_path / "stretches")).read().filter("strategy_name = 'Steady'").count() == 5
+
+
 @pytest.mark.parametrize("files", [1, 4])
 def test_a_replay_gives_every_row_once_in_several_batches(spark, tmp_path, files):
     for number in range(files):
